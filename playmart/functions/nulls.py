@@ -1,0 +1,12 @@
+"""Tests for missing values."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def filled(*columns: str) -> Column:
+    """True where none of `columns` is null.
+
+    Unlike `DataFrame.dropna` this counts NaN as a value and is pushed down to the scan.
+    """
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns) or "true")

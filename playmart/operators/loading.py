@@ -1,0 +1,72 @@
+"""Ways to bring new rows into a stored table. Each is one commit."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playmart.operators.ranking import first_per_key, last_per_key
+from playmart.sources.store import Store
+from playmart.sources.table import Table
+
+
+def _values(table: Table) -> list[str]:
+    return [column for column in table.columns if column not in table.key]
+
+
+def load_table(store: Store, table: Table, rows: DataFrame, mode: str = "append") -> None:
+    """Add `rows` to the table in mode 'append', or make them its content in mode 'truncate'."""
+    writers = {"append": store.append, "truncate": store.replace}
+    if mode not in writers:
+        raise ValueError(f"unknown load mode {mode!r}; expected one of {sorted(writers)}")
+    writers[mode](table, rows)
+
+
+def insert_absent(store: Store, table: Table, rows: DataFrame, order: Sequence[str]) -> None:
+    """Append the first row, by `order`, of each key that the table lacks. Stored rows stay."""
+    with store.transaction():
+        store.create(table)
+        firsts = first_per_key(rows, table.key, order, _values(table))
+        store.append(table, firsts.join(store.read(table.name), list(table.key), "left_anti"))
+
+
+def overlay(stored: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `newer` rows, and the `stored` rows whose keys they do not have."""
+    return stored.join(newer, list(key), "left_anti").unionByName(newer)
+
+
+def overwrite_by_key(store: Store, table: Table, rows: DataFrame, order: Sequence[str]) -> None:
+    """Write the last row, by `order`, of each key over the stored row of that key, if any."""
+    with store.transaction():
+        store.create(table)
+        lasts = last_per_key(rows, table.key, order, _values(table))
+        store.replace(table, overlay(store.read(table.name), lasts, table.key))
+
+
+def in_partitions_of(table: Table, rows: DataFrame) -> Column:
+    """A filter that prunes a scan of `table` to the folders that `rows` fall into.
+
+    It collects one name per folder.
+    """
+    folder = F.to_json(F.struct(*table.partition_by))
+    names = rows.select(*table.partition_by).distinct().select(folder).collect()
+    return folder.isin([name for (name,) in names])
+
+
+def merge_partitions(
+    store: Store,
+    table: Table,
+    rows: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> Column:
+    """Rewrite the folders that `rows` fall into as `merge(their stored rows, rows)`.
+
+    No other folder is read or written. `rows` is evaluated twice, so checkpoint it if it is
+    costly. Returns a filter that selects the rewritten folders.
+    """
+    touched = in_partitions_of(table, rows)
+    with store.transaction():
+        store.create(table)
+        stored = store.read(table.name).where(touched)
+        store.replace_partitions(table, merge(stored, table.conform(rows)))
+    return touched

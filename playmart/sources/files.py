@@ -1,0 +1,74 @@
+"""Small-file operations on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+_GLOB_CHARACTERS = "\\*?[]{}"
+
+
+def escape_glob(path: str) -> str:
+    """Quote the characters that Spark's readers would take for a pattern."""
+    return "".join(f"\\{char}" if char in _GLOB_CHARACTERS else char for char in path)
+
+
+class Folder:
+    """A folder on a Hadoop file system. Methods take paths relative to it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = location.rstrip("/")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._path_class(self.location)
+        self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _path(self, relative: str):
+        return self._path_class(f"{self.location}/{relative}")
+
+    def absolute_path(self) -> str:
+        """The folder's path from the root of its file system, without scheme or host."""
+        return self._system.makeQualified(self._root).toUri().getPath()
+
+    def exists(self, relative: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._system.exists(self._path(relative))
+
+    def is_folder(self, relative: str) -> bool:
+        """Whether there is a folder of this name."""
+        return self._system.isDirectory(self._path(relative))
+
+    def _glob(self, pattern: str):
+        path = self._path_class(f"{escape_glob(self.location)}/{pattern}")
+        return self._system.globStatus(path) or []
+
+    @staticmethod
+    def _relative(status, pattern: str) -> str:
+        parts = status.getPath().toString().split("/")
+        return "/".join(parts[-len(pattern.split("/")) :])
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, in name order."""
+        return [self._relative(status, pattern) for status in self._glob(pattern)]
+
+    def last_matching(self, pattern: str) -> str | None:
+        """The last path in name order that matches a glob pattern."""
+        found = self._glob(pattern)
+        return self._relative(found[-1], pattern) if found else None
+
+    def read_text(self, relative: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._system.open(self._path(relative))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, relative: str, text: str) -> None:
+        """Make a small file appear whole or not at all; raise FileExistsError if it is there."""
+        draft, target = self._path(f"{relative}.{uuid.uuid4().hex}"), self._path(relative)
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._system.exists(target) or not self._system.rename(draft, target):
+            raise FileExistsError(f"{self.location}/{relative}")

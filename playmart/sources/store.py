@@ -1,0 +1,234 @@
+"""Named tables in one folder, changed all at once or not at all.
+
+Spark's own overwrite deletes a table before writing it, and its append can be seen half done.
+Here every write goes to a fresh folder, `<table>/load=<id>/`, and counts only once a small
+numbered file in `_commits/` lists it. A job that stops at any point leaves the earlier tables
+readable, and a DataFrame that was read keeps its rows whatever is committed later.
+
+Nothing is ever deleted: replacing or dropping a table only stops listing its folders.
+A store takes one writing job at a time.
+"""
+
+import copy
+import json
+import threading
+import time
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from playmart.schemas import ddl
+from playmart.scratch import scratch_folder
+from playmart.sources.files import Folder, escape_glob
+from playmart.sources.table import Table
+
+
+class TableExistsError(RuntimeError):
+    """A table that may be written only once is there already."""
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job committed to the store during this transaction."""
+
+
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:012d}.json"
+
+
+def _partition_of(folder: str) -> str:
+    return folder.split("/", 2)[2]
+
+
+class Store:
+    """The tables at one location."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self._folder = Folder(spark, location)
+        self.location = self._folder.location
+        self._committed = {"version": 0, "tables": {}, "marks": {}}
+        self._pending: dict | None = None
+        self._lock = threading.RLock()
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "Store":
+        """A new, empty store in the session's shared scratch folder."""
+        return cls(spark, scratch_folder(spark, "store"))
+
+    def _state(self) -> dict:
+        with self._lock:
+            if self._pending is not None:
+                return self._pending
+            if self._folder.exists(_commit_file(self._committed["version"] + 1)):
+                latest = self._folder.last_matching("_commits/*.json")
+                self._committed = json.loads(self._folder.read_text(latest))
+            return self._committed
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Commit all changes of the block together, or none of them if it raises.
+
+        The block sees its own changes. Nested blocks, and threads started inside it, join it.
+        """
+        if self._pending is not None:
+            yield
+            return
+        self._pending = copy.deepcopy(self._state())
+        try:
+            yield
+            if self._pending != self._committed:
+                self._commit(self._pending)
+        finally:
+            self._pending = None
+
+    def _commit(self, state: dict) -> None:
+        state["version"] += 1
+        try:
+            self._folder.create_text(_commit_file(state["version"]), json.dumps(state))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"another job has written to {self.location}") from error
+        self._committed = state
+
+    def names(self) -> list[str]:
+        """The names of the tables in the store."""
+        return sorted(self._state()["tables"])
+
+    def _entry(self, name: str) -> dict:
+        tables = self._state()["tables"]
+        if name not in tables:
+            raise KeyError(f"no table {name!r} in {self.location}")
+        return tables[name]
+
+    def definition(self, name: str) -> Table:
+        """A table's declaration as the store recorded it."""
+        return Table(**self._entry(name)["definition"])
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold a table's current rows."""
+        return [f"{self.location}/{folder}" for folder in self._entry(name)["folders"]]
+
+    def unused_folders(self) -> list[str]:
+        """The loads that no table lists: replaced, dropped, or left behind by a stopped job."""
+        listed = (name for entry in self._state()["tables"].values() for name in entry["folders"])
+        in_use = {"/".join(folder.split("/")[:2]) for folder in listed}
+        loads = self._folder.matching("*/load=*")
+        return [f"{self.location}/{load}" for load in loads if load not in in_use]
+
+    def read(self, name: str, last_load_only: bool = False) -> DataFrame:
+        """A table's current rows, or only those of the latest append."""
+        table, folders = self.definition(name), self.folders(name)
+        if not folders:
+            return table.empty(self.spark)
+        reader = self.spark.read.format(table.format).schema(ddl(table.columns))
+        if table.partition_by:
+            reader = reader.option("basePath", f"{self.location}/{name}")
+        paths = [escape_glob(folder) for folder in (folders[-1:] if last_load_only else folders)]
+        rows = reader.options(**table.options).load(paths)
+        return rows.selectExpr(*table.columns) if table.partition_by else rows
+
+    def sql(self, query: str) -> DataFrame:
+        """Register every table as a temporary view under its name, and run `query`."""
+        for name in self.names():
+            self.read(name).createOrReplaceTempView(name)
+        return self.spark.sql(query)
+
+    def mark(self, name: str) -> int | None:
+        """A progress number that a job committed along with its rows."""
+        return self._state()["marks"].get(name)
+
+    def set_mark(self, name: str, value: int) -> None:
+        """Record a progress number."""
+        with self._lock, self.transaction():
+            self._pending["marks"][name] = value
+
+    def _record(self, table: Table, update: Callable[[list[str]], Sequence[str]]) -> None:
+        with self._lock, self.transaction():
+            tables = self._pending["tables"]
+            folders = update(tables.get(table.name, {}).get("folders", []))
+            tables[table.name] = {"definition": asdict(table), "folders": list(folders)}
+
+    def create(self, *tables: Table) -> None:
+        """Create the tables that are missing, empty."""
+        with self._lock, self.transaction():
+            for table in tables:
+                if table.name not in self.names():
+                    self._record(table, lambda _: [])
+
+    def drop(self, *tables: Table) -> None:
+        """Drop the tables where they exist."""
+        with self._lock, self.transaction():
+            for table in tables:
+                self._pending["tables"].pop(table.name, None)
+
+    def reset(self, *tables: Table) -> None:
+        """Drop the tables and create them empty."""
+        with self._lock, self.transaction():
+            self.drop(*tables)
+            self.create(*tables)
+
+    def _write(self, table: Table, rows: DataFrame, arranged: bool = False) -> str:
+        stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+        load = f"{table.name}/load={stamp}-{uuid.uuid4().hex[:12]}"
+        rows = table.conform(rows)
+        (rows if arranged else table.arrange(rows)).write.save(
+            f"{self.location}/{load}",
+            format=table.format,
+            partitionBy=list(table.partition_by) or None,
+            **table.options,
+        )
+        return load
+
+    def _require_same_shape(self, table: Table) -> None:
+        def shape(definition: Table) -> tuple:
+            return dict(definition.columns), list(definition.partition_by), definition.format
+
+        if table.name in self.names() and shape(self.definition(table.name)) != shape(table):
+            raise ValueError(f"the stored table {table.name!r} has other columns or folders")
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table, creating it if need be."""
+        self._require_same_shape(table)
+        load = self._write(table, rows)
+        self._record(table, lambda folders: [*folders, load])
+
+    def replace(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
+        """Make `rows` a table's only content. `arranged` rows went through `Table.arrange`."""
+        load = self._write(table, rows, arranged)
+        self._record(table, lambda _: [load])
+
+    def write_once(self, table: Table, rows: DataFrame) -> None:
+        """Write a new table; refuse if it exists, leaving it intact."""
+        if table.name in self.names():
+            raise TableExistsError(f"table {table.name!r} exists in {self.location}")
+        self.replace(table, rows)
+
+    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+        """Replace the partitions that occur in `rows`; the files of the others stay in use."""
+        if not table.partition_by:
+            raise ValueError(f"table {table.name!r} has no partitions")
+        self._require_same_shape(table)
+        pattern = "/".join(f"{column}=*" for column in table.partition_by)
+
+        def partitions(folder: str) -> list[str]:
+            is_whole_load = folder.count("/") == 1
+            return self._folder.matching(f"{folder}/{pattern}") if is_whole_load else [folder]
+
+        def latest_of_each(folders: list[str]) -> list[str]:
+            leaves = (leaf for folder in folders for leaf in partitions(folder))
+            return list({_partition_of(leaf): leaf for leaf in leaves}.values())
+
+        load = self._write(table, rows)
+        self._record(table, lambda folders: latest_of_each([*folders, load]))
+
+    def split(self, rows: DataFrame, main: Table, aside: Table, goes_aside: Column) -> None:
+        """Replace two unpartitioned tables in one pass, each row going to exactly one of them."""
+        both = Table(
+            main.name, {**main.columns, **aside.columns, "aside": "boolean"}, partition_by=["aside"]
+        )
+        load = self._write(both, rows.withColumn("aside", goes_aside.eqNullSafe(True)), True)
+        with self._lock, self.transaction():
+            self._record(main, lambda _: self._folder.matching(f"{load}/aside=false"))
+            self._record(aside, lambda _: self._folder.matching(f"{load}/aside=true"))

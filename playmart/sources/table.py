@@ -1,0 +1,53 @@
+"""The declaration of a stored table."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table's columns, constraints and layout.
+
+    Files enforce no constraints: `key`, `required` and `max_chars` are declarations that loads
+    and checks act on. `partition_by` names the columns that become folders, and `sort_by` those
+    that rows are clustered by, so that a filter on them skips most row groups.
+    """
+
+    name: str
+    columns: Mapping[str, str]
+    key: Sequence[str] = ()
+    required: Sequence[str] = ()
+    max_chars: Mapping[str, int] = field(default_factory=dict)
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def variant(self, columns: Mapping[str, str] | None = None, **changes) -> "Table":
+        """A copy with some columns added or retyped and other attributes replaced."""
+        return replace(self, columns={**self.columns, **(columns or {})}, **changes)
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Take this table's columns from `rows` by name, in its order and with its types."""
+        return rows.selectExpr(
+            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+        )
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """This table without rows."""
+        return spark.range(0).selectExpr(
+            *(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+        )
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Distribute `rows` so that each folder gets few files and no task a whole hot value."""
+        if self.sort_by:
+            # The input partition breaks ties, so that a range can end inside a hot value.
+            tagged = rows.withColumn("_origin", F.spark_partition_id())
+            return tagged.orderBy(*self.partition_by, *self.sort_by, "_origin").drop("_origin")
+        if self.partition_by:
+            return rows.hint("rebalance", *self.partition_by)
+        return rows
