@@ -6,13 +6,16 @@ import pytest
 
 from playmart.session import build_session
 from playmart.sources.store import Store
+from tests.feeds import hostile_tables, write_landed
+
+_MADE_UP = {"hostile": hostile_tables, "empty": dict}
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--data",
-        default="sf0.01",
-        help="data sets for the SQL comparisons: folders in TEST_DATA_DIR, or 'hostile'",
+        default="sf0.01,hostile",
+        help="comma-separated data sets: folders in TEST_DATA_DIR, 'hostile' or 'empty'",
     )
 
 
@@ -47,8 +50,10 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, data_root) -> str:
-    return f"{data_root}/{request.param}"
+def data_dir(request, tmp_path_factory) -> str:
+    if request.param in _MADE_UP:
+        return write_landed(tmp_path_factory.mktemp(request.param), **_MADE_UP[request.param]())
+    return f"{request.getfixturevalue('data_root')}/{request.param}"
 
 
 @pytest.fixture

@@ -8,9 +8,10 @@ from playmart.plans import expected_sql as plans_sql
 from playmart.plans import queries as plans
 from playmart.quality import expected_sql as quality_sql
 from playmart.quality import queries as quality
+from playmart.quality.checks import QualityError
 from playmart.streaming import expected_sql as streaming_sql
 from playmart.streaming import queries as streaming
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, rows_of, sql_rows
 
 CASES = {
     plans.star_load_resume: plans_sql.LOADED_FILES,
@@ -89,4 +90,24 @@ CASES = {
 
 @pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
 def test_query_returns_what_its_sql_states(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), CASES[query], data_dir)
+    if query is plans.hourly_star_refresh and not sql_rows("FROM log_lines LIMIT 1", data_dir):
+        with pytest.raises(QualityError, match="users_present"):
+            query(spark, data_dir)
+    else:
+        assert_matches_sql(query(spark, data_dir), CASES[query], data_dir)
+
+
+def test_strict_load_numbers_its_plays_from_one_without_gaps(spark, data_dir):
+    songplays = plans.star_load_from_json(spark, data_dir)
+    expected = plans_sql.STRICT_SONGPLAYS_WITHOUT_IDS
+    assert_matches_sql(songplays.drop("songplay_id"), expected, data_dir)
+    ids = [number for (number,) in rows_of(songplays, "songplay_id")]
+    assert ids == list(range(1, len(ids) + 1))
+
+
+def test_lake_export_gives_its_plays_unique_ids(spark, data_dir):
+    songplays = plans.lake_log_export(spark, data_dir)
+    expected = plans_sql.LAKE_SONGPLAYS_WITHOUT_IDS
+    assert_matches_sql(songplays.drop("songplay_id"), expected, data_dir)
+    ids = [number for (number,) in rows_of(songplays, "songplay_id")]
+    assert len(set(ids) - {None}) == len(ids)
