@@ -216,12 +216,14 @@ class Store:
             is_whole_load = folder.count("/") == 1
             return self._folder.matching(f"{folder}/{pattern}") if is_whole_load else [folder]
 
-        def latest_of_each(folders: list[str]) -> list[str]:
+        fresh = partitions(self._write(table, rows))
+        replaced = set(map(_partition_of, fresh))
+
+        def with_fresh(folders: list[str]) -> list[str]:
             leaves = (leaf for folder in folders for leaf in partitions(folder))
-            return list({_partition_of(leaf): leaf for leaf in leaves}.values())
+            return [leaf for leaf in leaves if _partition_of(leaf) not in replaced] + fresh
 
-        load = self._write(table, rows)
-        self._record(table, lambda folders: latest_of_each([*folders, load]))
+        self._record(table, with_fresh)
 
     def split(self, rows: DataFrame, main: Table, aside: Table, goes_aside: Column) -> None:
         """Replace two unpartitioned tables in one pass, each row going to exactly one of them."""
