@@ -1,43 +1,51 @@
 """How many users listen, come back and upgrade.
 
 The log is reduced to one row per user and day or week before any window runs, so even a shared
-account contributes no more rows than the calendar has.
+account contributes no more rows than the calendar has. Days are UTC, and weeks start on Monday.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import HOUR, utc_date, utc_week_start
+from playmart.functions.columns import total
 from playmart.operators.joins import spread_join
 from playmart.scratch import checkpointed
 from playmart.star.plays import play_rows
 
+UPGRADE_PAGE = "Upgrade"
+SUBMIT_UPGRADE_PAGE = "Submit Upgrade"
+
 
 def daily_listeners(events: DataFrame) -> DataFrame:
-    """Per day with a play: all, paying and first-time listeners, and those of the last 7 days."""
-    by_date = "OVER (PARTITION BY user_id ORDER BY day)"
-    # A user's day counts for a week or until their next day, so nobody is counted twice.
+    """Per day with a play: all, paying and first-time listeners, and those of the last 7 days.
+
+    The counts are exact. A user's day counts toward the following week only until their next
+    day, so nobody is counted twice and the seven-day figure is a plain sum.
+    """
+    by_day = Window.partitionBy("user_id").orderBy("day")
     counts = (
         play_rows(events, "ts", "user_id")
         .groupBy("user_id", utc_date("ts").alias("day"))
-        .agg(F.expr("bool_or(level = 'paid') AS paid"))
-        .selectExpr(
-            "day",
-            "paid",
-            f"lag(day) {by_date} IS NULL AS is_new",
-            f"least(7, datediff(lead(day) {by_date}, day)) AS lasts",
+        .agg(F.bool_or(F.col("level") == "paid").alias("is_paid"))
+        .withColumns(
+            {
+                "is_new": F.lag("day").over(by_day).isNull(),
+                "lasts": F.least(F.lit(7), F.datediff(F.lead("day").over(by_day), "day")),
+            }
         )
-        .groupBy("day", "paid", "is_new", "lasts")
+        .groupBy("day", "is_paid", "is_new", "lasts")
         .count()
     )
+    that_day = F.col("age") == 0
     return (
-        counts.selectExpr("*", "explode(sequence(0, lasts - 1)) AS age")
-        .groupBy(F.expr("date_add(day, age) AS play_date"))
+        counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("lasts") - 1)))
+        .groupBy(F.date_add("day", "age").alias("play_date"))
         .agg(
-            F.expr("sum(IF(age = 0, count, 0)) AS listeners"),
-            F.expr("sum(IF(age = 0 AND paid, count, 0)) AS paid_listeners"),
-            F.expr("sum(IF(age = 0 AND is_new, count, 0)) AS new_listeners"),
-            F.expr("sum(count) AS listeners_7d"),
+            total("count", where=that_day).alias("listeners"),
+            total("count", where=that_day & F.col("is_paid")).alias("paid_listeners"),
+            total("count", where=that_day & F.col("is_new")).alias("new_listeners"),
+            total("count").alias("listeners_7d"),
         )
         .where("listeners > 0")
     )
@@ -45,59 +53,62 @@ def daily_listeners(events: DataFrame) -> DataFrame:
 
 def weekly_retention(events: DataFrame) -> DataFrame:
     """The share of each week's first-time listeners who play again in each later week."""
-    weeks = play_rows(events, "ts", "user_id").select("user_id", utc_week_start("ts").alias("week"))
+    weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int")
+    # All of a cohort is active in its first week, so that is its largest.
+    cohort_size = F.max("active_users").over(Window.partitionBy("cohort_week"))
     return (
-        weeks.distinct()
-        .selectExpr("week", "min(week) OVER (PARTITION BY user_id) AS cohort_week")
-        .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) DIV 7) AS weeks_since"))
-        .count()
-        .selectExpr(
-            "cohort_week",
-            "weeks_since",
-            "max(count) OVER (PARTITION BY cohort_week) AS cohort_size",
-            "count AS active_users",
-        )
-        .selectExpr("*", "active_users / cohort_size AS retention")
+        play_rows(events, "ts", "user_id")
+        .select("user_id", utc_week_start("ts").alias("week"))
+        .distinct()
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+        .groupBy("cohort_week", weeks_since.alias("weeks_since"))
+        .agg(F.count("*").alias("active_users"))
+        .select("cohort_week", "weeks_since", cohort_size.alias("cohort_size"), "active_users")
+        .withColumn("retention", F.col("active_users") / F.col("cohort_size"))
     )
 
 
 def upgrade_funnel(events: DataFrame) -> DataFrame:
     """Follow free listeners to the upgrade page, the upgrade and a paid play, by starting week.
 
-    Each step is the user's earliest fitting event strictly after the step before.
+    A user starts with their earliest free play. Each further step is their earliest fitting
+    event strictly after the step before, in any session, and no step can be skipped.
     """
-
-    def next_step(reached: DataFrame, page: str) -> DataFrame:
-        visits = events.where(F.col("page") == page).where("user_id IS NOT NULL")
-        return (
-            spread_join(visits.select("user_id", "ts"), reached, ["user_id"])
-            .where("ts > reached_at")
-            .groupBy("user_id", "began", "last_paid_play")
-            .agg(F.expr("min(ts) AS reached_at"))
-        )
-
+    level, ts, step = F.col("level"), F.col("ts"), F.col("step")
     listened = checkpointed(
         play_rows(events, "ts", "user_id")
         .groupBy("user_id")
         .agg(
-            F.expr("min(ts) FILTER (WHERE level = 'free') AS began"),
-            F.expr("max(ts) FILTER (WHERE level = 'paid') AS last_paid_play"),
+            F.min(F.when(level == "free", ts)).alias("began"),
+            F.max(F.when(level == "paid", ts)).alias("last_paid_play"),
         )
         .where("began IS NOT NULL")
-        .selectExpr("*", "began AS reached_at")
+        .withColumns({"step": F.lit(1), "reached_at": F.col("began")})
     )
-    viewed = next_step(listened, "Upgrade")
-    submitted = next_step(viewed, "Submit Upgrade")
-    steps = (
-        listened.selectExpr("*", "1 AS step")
-        .union(viewed.selectExpr("*", "2"))
-        .union(submitted.selectExpr("*", "3"))
+    viewed = _next_step(listened, events, UPGRADE_PAGE)
+    submitted = _next_step(viewed, events, SUBMIT_UPGRADE_PAGE)
+    hours = (F.col("reached_at").cast("double") - F.col("began")) / HOUR
+    plays_as_paid = F.col("last_paid_play") > F.col("reached_at")
+    return (
+        listened.unionByName(viewed)
+        .unionByName(submitted)
+        .groupBy(utc_week_start("began").alias("start_week"))
+        .agg(
+            F.count_if(step == 1).alias("free_listeners"),
+            F.count_if(step == 2).alias("viewed"),
+            F.count_if(step == 3).alias("submitted"),
+            F.count_if((step == 3) & plays_as_paid).alias("paid_listeners"),
+            F.avg(F.when(step == 3, hours)).alias("mean_hours_to_upgrade"),
+        )
     )
-    hours = f"(double(reached_at) - began) / {HOUR}"
-    return steps.groupBy(utc_week_start("began").alias("start_week")).agg(
-        F.expr("count_if(step = 1) AS free_listeners"),
-        F.expr("count_if(step = 2) AS viewed"),
-        F.expr("count_if(step = 3) AS submitted"),
-        F.expr("count_if(step = 3 AND last_paid_play > reached_at) AS paid_listeners"),
-        F.expr(f"avg({hours}) FILTER (WHERE step = 3) AS mean_hours_to_upgrade"),
+
+
+def _next_step(reached: DataFrame, events: DataFrame, page: str) -> DataFrame:
+    """The users who open `page` after the step they have `reached`, and when they first do."""
+    visits = events.where(F.col("page") == page).select("user_id", "ts")
+    return (
+        spread_join(visits, reached, ["user_id"])
+        .where("ts > reached_at")
+        .groupBy("user_id", "began", "last_paid_play", (F.col("step") + 1).alias("step"))
+        .agg(F.min("ts").alias("reached_at"))
     )

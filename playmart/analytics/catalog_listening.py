@@ -1,108 +1,117 @@
 """Questions on the plays that match the catalog, and so belong in the fact.
 
-A play that was delivered twice counts once, and repeated catalog records never multiply it.
+A play needs a time and a user, and takes the exactly matching record with the smallest song id.
+One that was delivered twice counts once, and repeated catalog records never multiply it. Titles
+and artist names are the first that the catalog gives for an id, and may differ from the log's.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import utc_weekday
-from playmart.functions.nulls import filled
-from playmart.operators.joins import spread_join
-from playmart.operators.loading import overlay
+from playmart.functions.columns import filled
+from playmart.operators.joins import overlay, spread_join
 from playmart.operators.ranking import first_per_key, top_per_group
 from playmart.schemas import FILE_ORDER
-from playmart.star.matching import MATCH_KEY, SONG_IDS, first_match, listened_plays, song_lookup
+from playmart.star.matching import SONG_IDS, matched_plays, song_lookup
 from playmart.star.plays import play_rows
 
 
-def _matched_plays(events: DataFrame, records: DataFrame) -> DataFrame:
-    return first_match(listened_plays(events, "user_id"), song_lookup(records))
-
-
-def _first_known(records: DataFrame, key: str, text: str) -> DataFrame:
-    return first_per_key(records.where(filled(key, text)), [key], ["source_file"], [text])
-
-
-def _with_artist_name(rows: DataFrame, records: DataFrame) -> DataFrame:
-    return spread_join(rows, _first_known(records, "artist_id", "artist_name"), ["artist_id"])
-
-
-def _with_song_title(rows: DataFrame, records: DataFrame) -> DataFrame:
-    titles = _first_known(records, "song_id", "title").withColumnRenamed("title", "song_title")
-    return spread_join(rows, titles, ["song_id"])
-
-
 def plays_per_user(events: DataFrame, records: DataFrame, stored_users: DataFrame) -> DataFrame:
     """Each user's number of matched plays, highest first.
 
-    Names come from the stored users table, or else from the user's first play.
+    Names come from the stored users table, or else from the user's first play, so a change of
+    name or level never splits a user's count.
     """
     names = ["first_name", "last_name"]
     plays = play_rows(events, "ts", "user_id")
     logged = first_per_key(plays, ["user_id"], ["ts", *FILE_ORDER], names)
     users = overlay(logged, stored_users.select("user_id", *names), ["user_id"])
-    counts = _matched_plays(events, records).groupBy("user_id")
-    return users.join(counts.agg(F.expr("count(*) AS count_songs")), "user_id").orderBy(
-        F.desc("count_songs"), "user_id"
+    counts = (
+        matched_plays(events, song_lookup(records), "user_id")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("count_songs"))
     )
-
-
-def _weekday_counts(events: DataFrame, records: DataFrame) -> DataFrame:
-    # Counting before the match leaves even a hit song with seven rows to join.
-    plays = listened_plays(events, "ts").groupBy(*MATCH_KEY, utc_weekday("ts").alias("weekday"))
-    return first_match(plays.count(), song_lookup(records))
+    return users.join(counts, "user_id").orderBy(F.desc("count_songs"), "user_id")
 
 
 def song_plays_by_weekday(events: DataFrame, records: DataFrame) -> DataFrame:
     """Plays per catalog title, artist name and weekday (Monday = 0), highest first."""
-    named = _with_artist_name(_with_song_title(_weekday_counts(events, records), records), records)
     keys = ["song_title", "artist_name", "weekday"]
-    counts = named.groupBy(*keys).agg(F.expr("sum(count) AS count_plays"))
-    return counts.orderBy(F.desc("count_plays"), *keys)
+    return (
+        _with_artist_name(_with_song_title(_weekday_counts(events, records), records), records)
+        .groupBy(*keys)
+        .agg(F.sum("count_plays").alias("count_plays"))
+        .orderBy(F.desc("count_plays"), *keys)
+    )
 
 
 def top_song_per_artist_weekday(events: DataFrame, records: DataFrame) -> DataFrame:
     """Each artist's most played song on each weekday; ties go to the smallest song id."""
-    per_song = _weekday_counts(events, records).groupBy(*SONG_IDS, "weekday")
-    counts = per_song.agg(F.expr("sum(count) AS count_plays"))
-    best = top_per_group(counts, ["artist_id", "weekday"], "count_plays DESC, song_id", 1)
-    return _with_artist_name(_with_song_title(best, records), records).selectExpr(
+    counts = _weekday_counts(events, records)
+    best = top_per_group(counts, ["artist_id", "weekday"], [F.desc("count_plays"), "song_id"], 1)
+    return _with_artist_name(_with_song_title(best, records), records).select(
         "artist_id", "weekday", "artist_name", "song_id", "song_title", "count_plays"
     )
 
 
 def listening_time_per_artist(events: DataFrame, records: DataFrame) -> DataFrame:
-    """The plays and seconds that each user has spent on each catalog artist."""
+    """The plays and seconds that each user has spent on each catalog artist.
+
+    A play counts with its full length, even if the next one starts early.
+    """
     return (
-        _matched_plays(events, records)
+        matched_plays(events, song_lookup(records), "user_id", "artist_id", "length")
         .groupBy("user_id", "artist_id")
-        .agg(F.expr("count(*) AS plays"), F.expr("sum(length) AS listening_seconds"))
+        .agg(F.count("*").alias("plays"), F.sum("length").alias("listening_seconds"))
     )
 
 
 def favourite_artists(events: DataFrame, records: DataFrame, count: int = 3) -> DataFrame:
     """Each user's most played artists, with their share of the user's matched plays."""
     heard = listening_time_per_artist(events, records).drop("listening_seconds")
-    totals = heard.groupBy("user_id").agg(F.expr("sum(plays) AS all_plays"))
-    best = top_per_group(heard, ["user_id"], "plays DESC, artist_id", count).join(totals, "user_id")
-    return _with_artist_name(best, records).selectExpr(
-        "user_id", "position", "artist_id", "artist_name", "plays", "plays / all_plays AS share"
+    totals = heard.groupBy("user_id").agg(F.sum("plays").alias("all_plays"))
+    best = top_per_group(heard, ["user_id"], [F.desc("plays"), "artist_id"], count)
+    share = F.col("plays") / F.col("all_plays")
+    return _with_artist_name(best.join(totals, "user_id"), records).select(
+        "user_id", "position", "artist_id", "artist_name", "plays", share.alias("share")
     )
 
 
 def listening_by_decade(events: DataFrame, records: DataFrame) -> DataFrame:
-    """Listening per release decade (0 if unknown) and subscription level."""
+    """Plays, listeners, songs and time per release decade (0 if unknown) and subscription level."""
+    year = F.col("year")
+    decade = F.when(year > 0, year - year % 10).otherwise(0).alias("decade")
+    level = F.coalesce("level", F.lit("unknown")).alias("level")
+    lookup = song_lookup(records, "year")
     return (
-        first_match(listened_plays(events, "user_id", "level"), song_lookup(records, "year"))
-        .groupBy(
-            F.expr("IF(year > 0, year - year % 10, 0) AS decade"),
-            F.expr("coalesce(level, 'unknown') AS level"),
-        )
+        matched_plays(events, lookup, decade, level, "user_id", "song_id", "length")
+        .groupBy("decade", "level")
         .agg(
-            F.expr("count(*) AS plays"),
-            F.expr("count(DISTINCT user_id) AS listeners"),
-            F.expr("count(DISTINCT song_id) AS songs"),
-            F.expr("sum(length) AS listening_seconds"),
+            F.count("*").alias("plays"),
+            F.count_distinct("user_id").alias("listeners"),
+            F.count_distinct("song_id").alias("songs"),
+            F.sum("length").alias("listening_seconds"),
         )
     )
+
+
+def _weekday_counts(events: DataFrame, records: DataFrame) -> DataFrame:
+    return (
+        matched_plays(events, song_lookup(records), *SONG_IDS, utc_weekday("ts").alias("weekday"))
+        .groupBy(*SONG_IDS, "weekday")
+        .agg(F.count("*").alias("count_plays"))
+    )
+
+
+def _first_known(records: DataFrame, key: str, text: str) -> DataFrame:
+    return first_per_key(records.where(filled(key, text)), [key], ["source_file"], [text])
+
+
+def _with_artist_name(rows: DataFrame, records: DataFrame) -> DataFrame:
+    return spread_join(rows, _first_known(records, "artist_id", "artist_name"), ["artist_id"])
+
+
+def _with_song_title(rows: DataFrame, records: DataFrame) -> DataFrame:
+    titles = _first_known(records, "song_id", "title").withColumnRenamed("title", "song_title")
+    return spread_join(rows, titles, ["song_id"])

@@ -1,4 +1,7 @@
-"""Charts of songs and artists, under the names that the log has for them."""
+"""Charts of songs and artists, under the names that the log has for them.
+
+They rank by listeners rather than plays, so one account on repeat cannot make a hit.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +13,8 @@ from playmart.operators.ranking import top_per_group
 from playmart.scratch import checkpointed, written
 from playmart.star.plays import distinct_events, play_rows
 
+_ENTRY = ["week_start", "artist", "song"]
+
 
 def weekly_song_chart(events: DataFrame, length: int = 20) -> DataFrame:
     """Each week's top songs by listeners, then plays, with their place in the week before.
@@ -17,42 +22,40 @@ def weekly_song_chart(events: DataFrame, length: int = 20) -> DataFrame:
     That place may lie far down the full ranking. It is found by counting the songs ahead of
     each chart entry, which spares sorting a week's songs in one task.
     """
-    fields = ("ts", "user_id", "artist", "song")
-    key = ["week_start", "artist", "song"]
+    plays = play_rows(events, "ts", "user_id", "artist", "song")
+    standing = F.struct(-F.col("listeners"), -F.col("plays"), "artist", "song")
     songs = checkpointed(
-        distinct_events(play_rows(events, *fields), *fields)
-        .groupBy(utc_week_start("ts").alias("week_start"), "artist", "song")
-        .agg(F.expr("count(DISTINCT user_id) AS listeners"), F.expr("count(*) AS plays"))
+        distinct_events(plays, utc_week_start("ts").alias("week_start"), "artist", "song", "user_id")
+        .groupBy(*_ENTRY)
+        .agg(F.count_distinct("user_id").alias("listeners"), F.count("*").alias("plays"))
     )
-    # Once written the chart has a known size, so Spark can join it without shuffling the songs.
-    order = "listeners DESC, plays DESC, artist, song"
+    order = [F.desc("listeners"), F.desc("plays"), "artist", "song"]
+    # Once written these few rows have a known size, and join the songs without shuffling them.
     chart = written(top_per_group(songs, ["week_start"], order, length))
-    week_before = songs.selectExpr(
-        "date_add(week_start, 7) AS week_start",
-        "artist",
-        "song",
-        "(-listeners, -plays, artist, song) AS standing",
-    )
-    entries = week_before.join(chart, key, "left_semi")
+    week_before = songs.withColumn("week_start", F.date_add("week_start", 7))
+    entries = written(week_before.join(chart, _ENTRY, "left_semi").select(*_ENTRY, standing.alias("own")))
     places = (
-        spread_join(week_before.selectExpr("week_start", "standing AS rival"), entries, key[:1])
-        .where("rival <= standing")
-        .groupBy(*key)
-        .agg(F.expr("count(*) AS previous_position"))
+        spread_join(week_before.select("week_start", standing.alias("rival")), entries, ["week_start"])
+        .where("rival <= own")
+        .groupBy(*_ENTRY)
+        .agg(F.count("*").alias("previous_position"))
     )
-    return chart.join(places, key, "left").selectExpr(
+    return chart.join(places, _ENTRY, "left").select(
         "week_start", "position", "artist", "song", "listeners", "plays", "previous_position"
     )
 
 
 def top_artists_by_region(events: DataFrame, count: int = 5) -> DataFrame:
-    """Each region's artists with the most listeners, and their share of its listeners."""
-    heard = play_rows(events, "user_id", "artist").select(
-        region_of("location").alias("region"), "artist", "user_id"
-    )
-    audience = heard.groupBy("region").agg(F.expr("count(DISTINCT user_id) AS audience"))
-    artists = heard.groupBy("region", "artist").agg(F.expr("count(DISTINCT user_id) AS listeners"))
-    best = top_per_group(artists, ["region"], "listeners DESC, artist", count)
-    return best.join(audience, "region").selectExpr(
-        "region", "position", "artist", "listeners", "listeners / audience AS reach"
+    """Each region's artists with the most listeners, and the share of its listeners they reach.
+
+    The region comes from the location of each play, so a user who moved counts in both.
+    """
+    heard = play_rows(events, "user_id", "artist").withColumn("region", region_of("location"))
+    users = F.count_distinct("user_id")
+    audience = heard.groupBy("region").agg(users.alias("audience"))
+    artists = heard.groupBy("region", "artist").agg(users.alias("listeners"))
+    best = top_per_group(artists, ["region"], [F.desc("listeners"), "artist"], count)
+    reach = F.col("listeners") / F.col("audience")
+    return best.join(audience, "region").select(
+        "region", "position", "artist", "listeners", reach.alias("reach")
     )

@@ -1,21 +1,23 @@
-"""Estimates from mergeable summaries of bounded size, where exact answers cost a full shuffle."""
+"""Audience figures for which an estimate is good enough.
+
+Distinct users and quantiles come from mergeable summaries of bounded size, which spare the
+shuffle of every user id. Heavy songs are counted exactly, since that costs no more.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import utc_date, utc_month
-from playmart.operators.similar_sets import similar_sets
-from playmart.sources.store import Store
-from playmart.sources.table import Table
+from playmart.functions.clock import utc_date
+from playmart.sinks.store import Store
+from playmart.sinks.table import Table
 from playmart.star.plays import artist_plays, distinct_events, play_rows
 
-# A theta sketch keeps the 2^13 smallest hashes, 64 KB at most. It is exact up to that many users,
-# about 1% off beyond, and does not depend on the order or repetition of rows.
+# A theta sketch keeps about the 2^13 smallest hashes of the user ids. It is exact up to that many
+# users and about 1% off beyond, and repeated rows do not change it.
 _SKETCH_BITS = 13
-_USERS_SKETCH = f"theta_sketch_agg(user_id, {_SKETCH_BITS}) AS users"
-_USERS_ESTIMATE = f"theta_sketch_estimate(theta_union_agg(users, {_SKETCH_BITS}))"
+_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
 DAILY_LISTENER_SKETCHES = Table(
     "daily_listener_sketches",
@@ -24,14 +26,24 @@ DAILY_LISTENER_SKETCHES = Table(
 )
 
 
+def _users_sketch() -> Column:
+    return F.theta_sketch_agg("user_id", _SKETCH_BITS).alias("users")
+
+
+def _users_estimate() -> Column:
+    return F.theta_sketch_estimate(F.theta_union_agg("users", _SKETCH_BITS))
+
+
 def write_daily_sketches(store: Store, events: DataFrame) -> None:
     """Replace the summaries of each day's listeners, for the segments 'all', 'free' and 'paid'."""
-    segments = "IF(level IN ('free', 'paid'), array('all', level), array('all'))"
+    level = F.when(F.col("level").isin("free", "paid"), F.col("level"))
     sketches = (
         play_rows(events, "ts", "user_id")
-        .selectExpr("ts", "user_id", f"explode({segments}) AS segment")
-        .groupBy(utc_date("ts").alias("play_date"), "segment")
-        .agg(F.expr(_USERS_SKETCH))
+        .groupBy(utc_date("ts").alias("play_date"), level.alias("level"))
+        .agg(_users_sketch())
+        .withColumn("segment", F.explode(F.array_compact(F.array(F.lit("all"), "level"))))
+        .groupBy("play_date", "segment")
+        .agg(F.theta_union_agg("users", _SKETCH_BITS).alias("users"))
     )
     store.replace(DAILY_LISTENER_SKETCHES, sketches)
 
@@ -39,30 +51,31 @@ def write_daily_sketches(store: Store, events: DataFrame) -> None:
 def listeners_between(store: Store, first: date, last: date) -> DataFrame:
     """Estimate each segment's listeners in any range of days, from the summaries alone."""
     days = store.read(DAILY_LISTENER_SKETCHES.name).where(F.col("play_date").between(first, last))
-    return days.groupBy("segment").agg(F.expr(f"{_USERS_ESTIMATE} AS listeners"))
+    return days.groupBy("segment").agg(_users_estimate().alias("listeners"))
 
 
 def rolling_listeners(store: Store, days: int = 28) -> DataFrame:
     """Estimate the listeners of the `days` days that end on each day with a play."""
     return (
         store.read(DAILY_LISTENER_SKETCHES.name)
-        .selectExpr("*", f"explode(sequence(0, {days - 1:d})) AS age")
-        .groupBy(F.expr("date_add(play_date, age) AS play_date"), "segment")
-        .agg(F.expr(f"{_USERS_ESTIMATE} AS listeners_{days:d}d"), F.expr("min(age) AS youngest"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .groupBy(F.date_add("play_date", "age").alias("play_date"), "segment")
+        .agg(_users_estimate().alias(f"listeners_{days}d"), F.min("age").alias("youngest"))
         .where("youngest = 0")
         .drop("youngest")
     )
 
 
 def artist_reach(events: DataFrame) -> DataFrame:
-    """Each artist's exact plays and estimated listeners, per month and for 'all'."""
+    """Each artist's exact play rows and estimated listeners, per month and for 'all'."""
+    periods = F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))
     return (
         artist_plays(events, "ts", "user_id")
-        .groupBy("artist", utc_month("ts").alias("month"))
-        .agg(F.expr("count(*) AS plays"), F.expr(_USERS_SKETCH))
-        .selectExpr("*", "explode(array(month, 'all')) AS period")
+        .groupBy("artist", F.trunc(utc_date("ts"), "month").alias("month"))
+        .agg(F.count("*").alias("plays"), _users_sketch())
+        .withColumn("period", F.explode(periods))
         .groupBy("artist", "period")
-        .agg(F.expr("sum(plays) AS plays"), F.expr(f"{_USERS_ESTIMATE} AS listeners"))
+        .agg(F.sum("plays").alias("plays"), _users_estimate().alias("listeners"))
     )
 
 
@@ -71,23 +84,16 @@ def listening_quantiles(events: DataFrame, accuracy: int = 2000) -> DataFrame:
 
     An estimate's rank is off by at most 1 / `accuracy` of the user days.
     """
-    fields = ("ts", "user_id", "level", "length")
+    plays = play_rows(events, "ts", "user_id", "level", "length")
+    cuts = F.percentile_approx("seconds", list(_QUANTILES.values()), accuracy)
     return (
-        distinct_events(play_rows(events, *fields), *fields)
-        .groupBy("user_id", "level", utc_date("ts").alias("day"))
-        .agg(F.expr("sum(length) AS seconds"))
-        .groupBy(F.expr("date_format(day, 'yyyy-MM') AS month"), "level")
+        distinct_events(plays, "user_id", "level", utc_date("ts").alias("day"), "length")
+        .groupBy("user_id", "level", "day")
+        .agg(F.sum("length").alias("seconds"))
+        .groupBy(F.date_format("day", "yyyy-MM").alias("month"), "level")
         .agg(
-            F.expr("count(*) AS user_days"),
-            F.expr(f"percentile_approx(seconds, array(0.5, 0.9, 0.99), {accuracy:d}) AS cuts"),
-        )
-        .selectExpr(
-            "month",
-            "level",
-            "user_days",
-            "cuts[0] AS p50_seconds",
-            "cuts[1] AS p90_seconds",
-            "cuts[2] AS p99_seconds",
+            F.count("*").alias("user_days"),
+            *(cuts[index].alias(name) for index, name in enumerate(_QUANTILES)),
         )
     )
 
@@ -98,19 +104,8 @@ def heavy_songs(events: DataFrame, one_in: int = 1000) -> DataFrame:
     Every task adds up its own rows before the shuffle, which makes exact counts cheap enough to
     serve as the estimate.
     """
-    counts = play_rows(events, "artist", "song").groupBy("artist", "song").count()
-    total = counts.selectExpr("sum(count)").scalar()
-    return (
-        counts.withColumnRenamed("count", "estimated_plays")
-        .withColumn("total_plays", total)
-        .where(f"estimated_plays * {one_in:d} >= total_plays")
+    plays = play_rows(events, "artist", "song")
+    counts = plays.groupBy("artist", "song").agg(F.count("*").alias("estimated_plays"))
+    return counts.withColumn("total_plays", plays.groupBy().count().scalar()).where(
+        F.col("estimated_plays") * one_in >= F.col("total_plays")
     )
-
-
-def similar_listeners(
-    events: DataFrame, threshold: float = 0.4, min_artists: int = 10
-) -> DataFrame:
-    """Pairs of users who play largely the same artists. About 1% of borderline pairs are missed."""
-    heard = artist_plays(events, "user_id").selectExpr("user_id AS owner", "artist AS member")
-    pairs = similar_sets(heard, threshold, min_artists)
-    return pairs.toDF("user_a", "user_b", "shared_artists", "similarity")

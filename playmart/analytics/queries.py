@@ -11,7 +11,7 @@ from playmart.analytics import (
     traffic,
 )
 from playmart.sources.landed import read_landed, read_log_and_catalog
-from playmart.sources.store import Store
+from playmart.sinks.store import Store
 
 
 def plays_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,4 +139,4 @@ def approx_heavy_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of users with largely the same artists, such as households or duplicate accounts."""
-    return estimates.similar_listeners(read_landed(spark, data_dir, "log_events"))
+    return artist_network.similar_listeners(read_landed(spark, data_dir, "log_events"))

@@ -1,127 +1,134 @@
-"""How much is played, and when. Lengths are summed as logged, and copies of an event count once."""
+"""How much is played, and when.
 
-from pyspark.sql import DataFrame
+These reports need no catalog match. Copies of an event count once, lengths are summed as logged,
+and times are UTC.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions import clock
-from playmart.functions.nulls import filled
-from playmart.operators.sequences import with_previous
-from playmart.star.plays import IS_PLAY, distinct_events, play_rows
+from playmart.functions.clock import HOUR, SECOND, instant, utc_date, utc_hour, utc_weekday
+from playmart.functions.columns import filled, floor_div, total
+from playmart.operators.sequences import with_close_follower
+from playmart.star.plays import distinct_events, is_play, play_rows
+
+SKIP_WITHIN = 30 * SECOND
 
 
 def listening_totals(events: DataFrame) -> DataFrame:
     """Plays, listeners and listening time for each day, each month and 'all'."""
-    per_user_day = (
-        distinct_events(play_rows(events, "ts"), "ts", "user_id", "length")
-        .groupBy(clock.utc_date("ts").alias("day"), "user_id")
-        .agg(F.expr("count(*) AS plays"), F.expr("sum(length) AS seconds"))
-    )
-    periods = "array(string(day), date_format(day, 'yyyy-MM'), 'all')"
+    day = F.col("day")
+    periods = F.array(day.cast("string"), F.date_format(day, "yyyy-MM"), F.lit("all"))
     return (
-        per_user_day.selectExpr("*", f"explode({periods}) AS period")
+        distinct_events(play_rows(events, "ts"), utc_date("ts").alias("day"), "user_id", "length")
+        .groupBy(day, "user_id")
+        .agg(F.count("*").alias("plays"), F.sum("length").alias("seconds"))
+        .withColumn("period", F.explode(periods))
         .groupBy("period")
         .agg(
-            F.expr("sum(plays) AS plays"),
-            F.expr("count(DISTINCT user_id) AS listeners"),
-            F.expr("coalesce(sum(seconds), 0) AS listening_seconds"),
+            F.sum("plays").alias("plays"),
+            F.count_distinct("user_id").alias("listeners"),
+            total("seconds").alias("listening_seconds"),
         )
     )
 
 
 def weekly_heatmap(events: DataFrame) -> DataFrame:
-    """Listening in each of the 168 hours of the week (Monday = 0), with the paid share."""
+    """Listening in each of the 168 hours of the week (Monday = 0), with the paid share of plays."""
+    slot = (utc_weekday("ts") * 24 + utc_hour("ts")).alias("slot")
+    is_paid = (F.col("level") == "paid").alias("is_paid")
     busy_hours = (
-        distinct_events(play_rows(events, "ts"), "ts", "user_id", "length", "level")
-        .groupBy(clock.utc_weekday("ts").alias("weekday"), clock.utc_hour("ts").alias("hour"))
+        distinct_events(play_rows(events, "ts"), slot, is_paid, "user_id", "length")
+        .groupBy("slot")
         .agg(
-            F.expr("count(*) AS plays"),
-            F.expr("count(DISTINCT user_id) AS listeners"),
-            F.expr("sum(length) AS seconds"),
-            F.expr("count_if(level = 'paid') / count(*) AS paid_share"),
+            F.count("*").alias("plays"),
+            F.count_distinct("user_id").alias("listeners"),
+            F.sum("length").alias("listening_seconds"),
+            (F.count_if("is_paid") / F.count("*")).alias("paid_share"),
         )
     )
-    week = events.sparkSession.range(7 * 24, numPartitions=1)
-    hours = week.selectExpr("int(id DIV 24) AS weekday", "int(id % 24) AS hour")
-    return hours.join(busy_hours, ["weekday", "hour"], "left").selectExpr(
-        "weekday",
-        "hour",
-        "coalesce(plays, 0) AS plays",
-        "coalesce(listeners, 0) AS listeners",
-        "coalesce(seconds, 0) AS listening_seconds",
+    week = events.sparkSession.range(7 * 24, numPartitions=1).toDF("slot")
+    return week.join(busy_hours, "slot", "left").select(
+        (F.col("slot") / 24).cast("int").alias("weekday"),
+        (F.col("slot") % 24).cast("int").alias("hour"),
+        *(F.zeroifnull(name).alias(name) for name in ("plays", "listeners", "listening_seconds")),
         "paid_share",
     )
 
 
-def session_summaries(events: DataFrame, skip_within: int = 30 * clock.SECOND) -> DataFrame:
-    """One row per session: its user, its span, and its events, plays and skips.
+def session_summaries(events: DataFrame, skip_within: int = SKIP_WITHIN) -> DataFrame:
+    """One row per session: whose it was, how long it ran, and its events, plays and skips.
 
-    A play is skipped if the session's next play starts less than `skip_within` later.
+    A session belongs to the user of its earliest event that has one. A play is skipped if a
+    later play of the session starts less than `skip_within` milliseconds after it.
     """
     timed = events.where(filled("session_id", "ts"))
     owners = (
         timed.where("user_id IS NOT NULL")
         .groupBy("session_id", "user_id")
-        .agg(F.expr("min(ts) AS since"))
+        .agg(F.min("ts").alias("since"))
         .groupBy("session_id")
         .agg(
-            F.expr("min_by(user_id, (since, user_id)) AS user_id"), F.expr("count(*) AS user_count")
+            F.min_by("user_id", F.struct("since", "user_id")).alias("user_id"),
+            F.count("*").alias("user_count"),
         )
     )
+    plays = F.col("is_play")
     moments = (
-        distinct_events(timed, "session_id", "ts", "length", f"({IS_PLAY}) IS TRUE AS is_play")
-        .groupBy("session_id", "is_play", "ts")
-        .agg(F.expr("count(*) AS events"), F.expr("sum(length) AS seconds"))
+        distinct_events(timed, "session_id", "ts", "length", is_play().alias("is_play"))
+        .groupBy("session_id", plays, "ts")
+        .agg(F.count("*").alias("events"), F.sum("length").alias("seconds"))
     )
-    hour = clock.period_number("ts", clock.HOUR)
-    cut_short = f"is_play AND try_subtract(ts, previous.ts) < {skip_within:d}"
     figures = (
-        with_previous(moments, ["session_id", "is_play"], ["ts"], hour, ["ts", "events"])
+        with_close_follower(moments, ["session_id", "is_play"], "ts", skip_within)
         .groupBy("session_id")
         .agg(
-            clock.instant("min(ts)").alias("started_at"),
-            clock.instant("max(ts)").alias("ended_at"),
-            F.expr("sum(events) AS event_count"),
-            F.expr("sum(IF(is_play, events, 0)) AS plays"),
-            F.expr("coalesce(sum(IF(is_play, seconds, 0)), 0) AS listening_seconds"),
-            F.expr(f"sum(IF({cut_short}, previous.events, 0)) AS skips"),
+            instant(F.min("ts")).alias("started_at"),
+            instant(F.max("ts")).alias("ended_at"),
+            total("events").alias("event_count"),
+            total("events", where=plays).alias("plays"),
+            total("seconds", where=plays).alias("listening_seconds"),
+            total("events", where=plays & F.col("followed")).alias("skips"),
         )
     )
-    sessions = figures.join(owners, "session_id", "left").fillna(0, "user_count")
-    return sessions.selectExpr(*owners.columns, *figures.columns[1:])
+    return owners.join(figures, "session_id", "right").fillna(0, "user_count")
 
 
 def peak_concurrency(events: DataFrame) -> DataFrame:
     """Per day, the greatest number of plays running at any play's start, and when that was.
 
-    Every play adds 1 to the load when it starts and takes 1 away when it ends. The running sum
-    is taken within each hour, and the hours' net changes then carry the load from one to the next.
+    A play runs for its length in whole seconds: it adds 1 to the load when it starts and takes 1
+    away when it ends. The running sum is taken within each hour, and the hours' net changes then
+    carry the load from one to the next, so no task sees more than an hour's instants.
     """
     plays = distinct_events(play_rows(events, "ts").where("length >= 1"), "ts", "length")
     # An end beyond the clock's range is null: that play never ends.
-    end = f"try_add(ts, try_multiply(floor(length), {clock.SECOND}))"
+    end = F.try_add("ts", F.try_multiply(F.floor("length"), F.lit(SECOND)))
+    has_starts = F.col("starts") > 0
     hours = (
-        plays.selectExpr(f"stack(2, ts, 1, {end}, -1) AS (ts, change)")
+        plays.select(F.stack(F.lit(2), "ts", F.lit(1), end, F.lit(-1)).alias("ts", "change"))
         .where("ts IS NOT NULL")
         .groupBy("ts")
-        .agg(F.expr("sum(change) AS change"), F.expr("count_if(change = 1) AS starts"))
-        .withColumn("hour", clock.period_number("ts", clock.HOUR))
-        .selectExpr("*", "sum(change) OVER (PARTITION BY hour ORDER BY ts) AS rise")
+        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") == 1).alias("starts"))
+        .withColumn("hour", floor_div("ts", HOUR))
+        .withColumn("rise", F.sum("change").over(Window.partitionBy("hour").orderBy("ts")))
         .groupBy("hour")
         .agg(
-            F.expr("sum(change) AS change"),
-            F.expr("sum(starts) AS starts"),
-            F.expr("min_by((rise, ts), (-rise, ts)) FILTER (WHERE starts > 0) AS peak"),
+            F.sum("change").alias("change"),
+            F.sum("starts").alias("starts"),
+            F.max(F.when(has_starts, F.col("rise"))).alias("rise"),
+            F.min_by("ts", F.when(has_starts, F.struct(-F.col("rise"), "ts"))).alias("ts"),
         )
     )
     # This window has no partitions, but only one row per hour, however busy the service is.
-    carried = "sum(change) OVER (ORDER BY hour) - change"
+    carried = F.sum("change").over(Window.orderBy("hour")) - F.col("change")
     return (
-        hours.selectExpr("starts", "peak.ts", f"peak.rise + {carried} AS load")
-        .where("starts > 0")
-        .groupBy(clock.utc_date("ts").alias("play_date"))
+        hours.withColumn("load", carried + F.col("rise"))
+        .where(has_starts)
+        .groupBy(utc_date("ts").alias("play_date"))
         .agg(
-            F.expr("sum(starts) AS plays"),
-            F.expr("max(load) AS peak_plays"),
-            clock.instant("min_by(ts, (-load, ts))").alias("peak_at"),
+            F.sum("starts").alias("plays"),
+            F.max("load").alias("peak_plays"),
+            instant(F.min_by("ts", F.struct(-F.col("load"), "ts"))).alias("peak_at"),
         )
     )

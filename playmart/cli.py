@@ -20,7 +20,7 @@ from playmart.quality.checks import QualityError
 from playmart.quality.inspection import describe_store, sanity_report
 from playmart.session import build_session
 from playmart.sources.folders import list_files
-from playmart.sources.store import Store
+from playmart.sinks.store import Store
 from playmart.star.tables import STAR_TABLES
 from playmart.streaming import queries as stream_queries
 

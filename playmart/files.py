@@ -1,6 +1,8 @@
-"""Small-file operations on any file system that Spark can reach."""
+"""Small-file operations on any file system that Spark can reach, through Hadoop's API."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,21 +14,40 @@ def escape_glob(path: str) -> str:
     return "".join(f"\\{char}" if char in _GLOB_CHARACTERS else char for char in path)
 
 
+def _hadoop_path(spark: SparkSession, location: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+
+
+def _file_system(spark: SparkSession, location: str):
+    return _hadoop_path(spark, location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+@contextmanager
+def temporary_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a random name in `parent`, and remove that folder after the block."""
+    made = f"{parent}/spool-{uuid.uuid4().hex}"
+    system, path = _file_system(spark, made), _hadoop_path(spark, made)
+    system.mkdirs(path)
+    try:
+        yield made
+    finally:
+        system.delete(path, True)
+
+
 class Folder:
-    """A folder on a Hadoop file system. Methods take paths relative to it."""
+    """A folder to list, and to read and add small files in. Methods take relative paths."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._path_class(self.location)
-        self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._system = _file_system(spark, self.location)
 
     def _path(self, relative: str):
-        return self._path_class(f"{self.location}/{relative}")
+        return _hadoop_path(self._spark, f"{self.location}/{relative}")
 
     def absolute_path(self) -> str:
         """The folder's path from the root of its file system, without scheme or host."""
-        return self._system.makeQualified(self._root).toUri().getPath()
+        return self._system.makeQualified(self._path("")).toUri().getPath()
 
     def exists(self, relative: str) -> bool:
         """Whether there is a file or folder of this name."""
@@ -37,7 +58,7 @@ class Folder:
         return self._system.isDirectory(self._path(relative))
 
     def _glob(self, pattern: str):
-        path = self._path_class(f"{escape_glob(self.location)}/{pattern}")
+        path = _hadoop_path(self._spark, f"{escape_glob(self.location)}/{pattern}")
         return self._system.globStatus(path) or []
 
     @staticmethod
@@ -56,19 +77,13 @@ class Folder:
 
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._system.open(self._path(relative))
-        try:
+        with closing(self._system.open(self._path(relative))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, relative: str, text: str) -> None:
         """Make a small file appear whole or not at all; raise FileExistsError if it is there."""
         draft, target = self._path(f"{relative}.{uuid.uuid4().hex}"), self._path(relative)
-        stream = self._system.create(draft, False)
-        try:
+        with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.location}/{relative}")

@@ -1,8 +1,8 @@
 """UTC calendar fields of epoch milliseconds.
 
-Each function takes a column name or SQL expression. The fields come from arithmetic on the
-epoch value, so the session's time zone never matters. A value that no timestamp can hold gives
-null instead of failing the job.
+The fields come from arithmetic on the epoch value, so the session's time zone never matters.
+Clients' clocks can say anything: a value that no timestamp can hold gives null instead of
+failing the job.
 """
 
 from datetime import date
@@ -11,6 +11,8 @@ from enum import Enum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playmart.functions.columns import ColumnOrName, as_column, floor_div
+
 SECOND = 1000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
@@ -21,11 +23,17 @@ _MAX_MILLIS = 2**63 // 1000 // DAY * DAY
 
 
 class Weekdays(Enum):
-    """Ways to number the days of the week, as (days from its start to Thursday, first number)."""
+    """The ways in which the loads number the days of the week."""
+
+    MONDAY_0 = "Monday 0 to Sunday 6"
+    SUNDAY_0 = "Sunday 0 to Saturday 6"
+    SUNDAY_1 = "Sunday 1 to Saturday 7"
 
-    MONDAY_0 = (3, 0)
-    SUNDAY_0 = (4, 0)
-    SUNDAY_1 = (4, 1)
+    def of(self, day: Column) -> Column:
+        """The number of a date's weekday."""
+        if self is Weekdays.MONDAY_0:
+            return F.weekday(day)
+        return F.dayofweek(day) - 1 if self is Weekdays.SUNDAY_0 else F.dayofweek(day)
 
 
 def epoch_millis(day: date) -> int:
@@ -33,83 +41,72 @@ def epoch_millis(day: date) -> int:
     return (day - date(1970, 1, 1)).days * DAY
 
 
-def _period(millis: str, span: int) -> str:
-    return f"(({millis}) DIV {span} - IF(({millis}) % {span} < 0, 1, 0))"
-
-
-def _if_in_range(millis: str, value: str) -> str:
-    return f"IF(({millis}) >= -{_MAX_MILLIS} AND ({millis}) <= {_MAX_MILLIS}, {value}, NULL)"
-
-
-def _date(millis: str) -> str:
-    return f"date_from_unix_date(CAST({_if_in_range(millis, _period(millis, DAY))} AS int))"
-
-
-def _part(millis: str, unit: int, within: int) -> str:
-    return f"CAST(pmod({millis}, {within}) DIV {unit} AS int)"
-
-
-def _weekday(millis: str, numbering: Weekdays) -> str:
-    days_to_thursday, first = numbering.value
-    # The epoch began on a Thursday.
-    return f"CAST(pmod({_period(millis, DAY)} + {days_to_thursday}, 7) + {first} AS int)"
+def _if_in_range(millis: ColumnOrName, value: Column) -> Column:
+    return F.when(as_column(millis).between(-_MAX_MILLIS, _MAX_MILLIS), value)
 
 
-def period_number(millis: str, span: int) -> Column:
-    """Number the periods of `span` milliseconds, from 0 at the epoch."""
-    return F.expr(_period(millis, span))
+def _clock_part(millis: ColumnOrName, unit: int, within: int) -> Column:
+    return (F.pmod(millis, F.lit(within)) / unit).cast("int")
 
 
-def instant(millis: str, cut_to: int = 1) -> Column:
+def instant(millis: ColumnOrName, cut_to: int = 1) -> Column:
     """The timestamp, cut down to a multiple of `cut_to` milliseconds."""
-    kept = millis if cut_to == 1 else f"({millis}) - pmod({millis}, {cut_to})"
-    return F.expr(f"timestamp_millis({_if_in_range(millis, kept)})")
+    millis = as_column(millis)
+    kept = millis if cut_to == 1 else millis - F.pmod(millis, F.lit(cut_to))
+    return F.timestamp_millis(_if_in_range(millis, kept))
 
 
-def utc_date(millis: str) -> Column:
+def utc_date(millis: ColumnOrName) -> Column:
     """The calendar date."""
-    return F.expr(_date(millis))
+    return F.date_from_unix_date(_if_in_range(millis, floor_div(millis, DAY)).cast("int"))
 
 
-def utc_hour(millis: str) -> Column:
+def utc_hour(millis: ColumnOrName) -> Column:
     """The hour of the day, 0 to 23."""
-    return F.expr(_part(millis, HOUR, DAY))
+    return _clock_part(millis, HOUR, DAY)
 
 
-def utc_weekday(millis: str, numbering: Weekdays = Weekdays.MONDAY_0) -> Column:
+def utc_weekday(millis: ColumnOrName, numbering: Weekdays = Weekdays.MONDAY_0) -> Column:
     """The day of the week in the given numbering."""
-    return F.expr(_weekday(millis, numbering))
+    return numbering.of(utc_date(millis))
 
 
-def utc_week_start(millis: str) -> Column:
+def utc_week_start(millis: ColumnOrName) -> Column:
     """The date of the week's Monday."""
-    return F.expr(f"date_sub({_date(millis)}, {_weekday(millis, Weekdays.MONDAY_0)})")
+    return F.trunc(utc_date(millis), "week")
 
 
-def utc_month(millis: str) -> Column:
+def utc_month(millis: ColumnOrName) -> Column:
     """The month as 'yyyy-MM'."""
-    return F.expr(f"date_format({_date(millis)}, 'yyyy-MM')")
+    return F.date_format(utc_date(millis), "yyyy-MM")
 
 
-def utc_text(millis: str, with_millis: bool = False) -> Column:
+def utc_text(millis: ColumnOrName, with_millis: bool = False) -> Column:
     """The time as 'yyyy-MM-dd HH:mm:ss', followed by '.SSS' if asked for."""
-    units = ((HOUR, DAY), (MINUTE, HOUR), (SECOND, MINUTE))
-    clock = ", ':', ".join(f"lpad({_part(millis, *unit)}, 2, '0')" for unit in units)
-    fraction = f", '.', lpad({_part(millis, 1, SECOND)}, 3, '0')" if with_millis else ""
-    return F.expr(f"concat(CAST({_date(millis)} AS string), ' ', {clock}{fraction})")
+    pieces = [utc_date(millis).cast("string")]
+    for separator, unit, within in ((" ", HOUR, DAY), (":", MINUTE, HOUR), (":", SECOND, MINUTE)):
+        pieces += [F.lit(separator), F.lpad(_clock_part(millis, unit, within), 2, "0")]
+    if with_millis:
+        pieces += [F.lit("."), F.lpad(_clock_part(millis, 1, SECOND), 3, "0")]
+    return F.concat(*pieces)
 
 
-def year_and_month(millis: str) -> dict[str, Column]:
+def year_and_month(millis: ColumnOrName) -> dict[str, Column]:
     """The columns that name a monthly folder."""
-    return {part: F.expr(f"{part}({_date(millis)})") for part in ("year", "month")}
+    day = utc_date(millis)
+    return {"year": F.year(day), "month": F.month(day)}
 
 
-def calendar_fields(millis: str, numbering: Weekdays = Weekdays.MONDAY_0) -> dict[str, Column]:
-    """Hour, day of the month, ISO week, calendar year, month and weekday."""
+def calendar_fields(
+    millis: ColumnOrName, numbering: Weekdays = Weekdays.MONDAY_0
+) -> dict[str, Column]:
+    """Hour, day of the month, ISO week, month, calendar year and weekday."""
+    day = utc_date(millis)
     return {
         "hour": utc_hour(millis),
-        "day": F.expr(f"dayofmonth({_date(millis)})"),
-        "week": F.expr(f"weekofyear({_date(millis)})"),
-        **year_and_month(millis),
-        "weekday": utc_weekday(millis, numbering),
+        "day": F.dayofmonth(day),
+        "week": F.weekofyear(day),
+        "month": F.month(day),
+        "year": F.year(day),
+        "weekday": numbering.of(day),
     }

@@ -6,27 +6,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import utc_text
+from playmart.functions.columns import ColumnOrName, as_column
 
 FINGERPRINT_TYPE = "struct<high:bigint,low:bigint>"
 
 
-def fingerprint(columns: Iterable[str]) -> Column:
-    """A 128-bit digest that is equal for rows equal in `columns`, nulls counting as equal.
+def fingerprint(names: Iterable[str]) -> Column:
+    """A 128-bit digest that is equal for rows equal in the named columns, nulls included.
 
-    It lets a shuffle or a state store compare whole events while carrying 16 bytes for each.
+    It lets a shuffle or a stored table compare whole events while carrying 16 bytes for each.
     Among a trillion different rows, the chance that any two share one is about 1e-15.
     """
     # Spark's hash skips nulls, so without the flags (null, 'a') would equal ('a', null).
-    content = ", ".join(f"{column} IS NULL, {column}" for column in columns)
+    content = ", ".join(f"{name} IS NULL, {name}" for name in names)
     return F.expr(f"struct(xxhash64(1, {content}) AS high, xxhash64(2, {content}) AS low)")
 
 
-def set_fingerprint(member: str) -> Column:
+def set_fingerprint(member: ColumnOrName) -> Column:
     """Aggregate a group's distinct members into a 128-bit digest, without collecting them."""
-    high, low = (f"bit_xor(xxhash64({seed}, {member}))" for seed in (1, 2))
-    return F.expr(f"struct({high} AS high, {low} AS low)")
+    return F.struct(
+        F.bit_xor(F.xxhash64(F.lit(1), member)).alias("high"),
+        F.bit_xor(F.xxhash64(F.lit(2), member)).alias("low"),
+    )
 
 
-def play_key(session_id: str, millis: str, with_millis: bool = False) -> Column:
+def play_key(session_id: ColumnOrName, millis: ColumnOrName, with_millis: bool = False) -> Column:
     """The hex MD5 of a session id directly followed by the play's UTC time as text."""
-    return F.md5(F.concat(F.col(session_id).cast("string"), utc_text(millis, with_millis)))
+    return F.md5(F.concat(as_column(session_id).cast("string"), utc_text(millis, with_millis)))

@@ -3,36 +3,39 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal or exponent notation. A plain cast would also take ' 1', '1d', 'NaN' and 'Infinity'.
-_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?0*[0-9]{1,4})?\z"
-_MAX_ID_DIGITS = 18
+from playmart.functions.columns import ColumnOrName, as_column
 
+# A plain cast would also take ' 1', '1d', 'NaN' and 'Infinity'.
+_DECIMAL_OR_EXPONENT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?0*[0-9]{1,4})?\z"
+_DIGITS = r"\A[0-9]+\z"
+_ACCOUNT_DIGITS = r"\A[0-9]{1,18}\z"
 
-def _if_number(text: str) -> str:
-    return f"IF({text} RLIKE r'{_NUMBER}', {text}, NULL)"
 
+def _cast_if_like(text: ColumnOrName, pattern: str, sql_type: str) -> Column:
+    text = as_column(text)
+    return F.when(text.rlike(pattern), text).try_cast(sql_type)
 
-def whole_number(text: str, sql_type: str) -> Column:
+
+def whole_number(text: ColumnOrName, sql_type: str) -> Column:
     """The value of a text that is all digits and fits `sql_type`."""
-    return F.expr(f"try_cast(IF({text} RLIKE '[^0-9]', NULL, {text}) AS {sql_type})")
+    return _cast_if_like(text, _DIGITS, sql_type)
 
 
-def account_number(text: str) -> Column:
+def account_number(text: ColumnOrName) -> Column:
     """The value of a user id of 1 to 18 digits; logged-out and junk ids are null."""
-    junk = f"length({text}) > {_MAX_ID_DIGITS} OR {text} RLIKE '[^0-9]'"
-    return F.expr(f"try_cast(IF({junk}, NULL, {text}) AS bigint)")
+    return _cast_if_like(text, _ACCOUNT_DIGITS, "bigint")
 
 
-def real_number(text: str, sql_type: str = "double") -> Column:
+def real_number(text: ColumnOrName, sql_type: str = "double") -> Column:
     """The value of a text in decimal or exponent notation."""
-    return F.expr(f"try_cast({_if_number(text)} AS {sql_type})")
+    return _cast_if_like(text, _DECIMAL_OR_EXPONENT, sql_type)
 
 
-def truncated_number(text: str) -> Column:
+def truncated_number(text: ColumnOrName) -> Column:
     """Like `real_number` without the fraction, and exact: '1.54321E+12' is 1543210000000."""
-    return F.expr(f"try_cast(try_cast({_if_number(text)} AS decimal(38,18)) AS bigint)")
+    return real_number(text, "decimal(38,18)").try_cast("bigint")
 
 
-def rounded_whole(number: str) -> Column:
+def rounded_whole(number: ColumnOrName) -> Column:
     """A number rounded to a whole decimal, halves away from zero."""
-    return F.expr(f"try_cast({number} AS decimal(18,0))")
+    return as_column(number).try_cast("decimal(18,0)")

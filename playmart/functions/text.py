@@ -3,32 +3,41 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playmart.functions.columns import ColumnOrName, as_column
+
 # The ICU library that Spark ships for its collations; calling it keeps the work in the JVM.
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
-def loose_form(text: str) -> Column:
+def loose_form(text: ColumnOrName) -> Column:
     """A text in Unicode NFC and lower case, without outer spaces or runs of spaces."""
-    is_ascii = f"coalesce(octet_length({text}) = length({text}), true)"
-    composed = f"IF({is_ascii}, {text}, reflect('{_NORMALIZER}', 'compose', {text}, false))"
-    return F.expr(f"regexp_replace(trim(lower({composed})), '  +', ' ')")
+    text = as_column(text)
+    composed = F.reflect(F.lit(_NORMALIZER), F.lit("compose"), text, F.lit(False))
+    beyond_ascii = F.octet_length(text) > F.length(text)
+    return F.regexp_replace(F.trim(F.lower(F.when(beyond_ascii, composed).otherwise(text))), "  +", " ")
 
 
-def region_of(location: str) -> Column:
+def region_of(location: ColumnOrName) -> Column:
     """The text after the last comma of 'Town, REGION', or 'unknown' if there is none."""
-    tail = f"trim(substring_index({location}, ',', -1))"
-    return F.expr(f"IF(contains({location}, ',') AND {tail} <> '', {tail}, 'unknown')")
+    location = as_column(location)
+    tail = F.trim(F.substring_index(location, ",", -1))
+    return F.when(location.contains(",") & (tail != ""), tail).otherwise("unknown")
+
+
+def path_depth(path: ColumnOrName) -> Column:
+    """The number of folders in a relative path."""
+    return F.size(F.split(path, "/")) - 1
 
 
-def path_parts(path: str) -> dict[str, Column]:
+def path_parts(path: ColumnOrName) -> dict[str, Column]:
     """The folder, depth and extension of a relative path; a missing part is empty."""
     return {
         "folder": F.regexp_extract(path, r"(?s)\A(.*)/", 1),
-        "depth": F.expr(f"length({path}) - length(replace({path}, '/'))"),
+        "depth": path_depth(path),
         "extension": F.regexp_extract(path, r"\.([^./]*)\z", 1),
     }
 
 
-def lies_below(path: str, root: str, folders: int) -> Column:
+def lies_below(path: ColumnOrName, root: str, folders: int) -> Column:
     """True for files exactly `folders` folders below the top folder `root`."""
-    return F.col(path).startswith(f"{root}/") & (F.size(F.split(path, "/")) == folders + 2)
+    return as_column(path).startswith(f"{root}/") & (path_depth(path) == folders + 1)

@@ -3,7 +3,10 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from playmart.functions.columns import ColumnOrName, as_column
 
 log = logging.getLogger(__name__)
 
@@ -20,3 +23,8 @@ def reported(model: str, predictions: DataFrame, metrics: dict) -> Evaluated:
     """Log a model's metrics and bundle them with its predictions."""
     log.info("%s: %s", model, ", ".join(f"{name} = {value}" for name, value in metrics.items()))
     return Evaluated(predictions, metrics)
+
+
+def mean_absolute_error(estimate: ColumnOrName, actual: ColumnOrName) -> Column:
+    """The aggregate of that name, over the rows in which both values are known."""
+    return F.avg(F.abs(as_column(estimate) - as_column(actual)))

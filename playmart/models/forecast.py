@@ -1,12 +1,13 @@
-"""A forecast of the plays in each hour of a week."""
+"""A forecast of the plays in each hour of a week, for capacity planning."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import DAY, HOUR, epoch_millis, period_number
-from playmart.models.evaluation import Evaluated, reported
+from playmart.functions.clock import HOUR, epoch_millis, instant
+from playmart.functions.columns import floor_div, total
+from playmart.models.evaluation import Evaluated, mean_absolute_error, reported
 from playmart.scratch import measured
 from playmart.star.plays import distinct_events, play_rows
 
@@ -19,46 +20,49 @@ def forecast_week(events: DataFrame, first_day: date) -> Evaluated:
     """Forecast the 168 hours from `first_day` on, from the plays before it alone.
 
     The forecast is the recent plays per week, times the share of the hour's weekday, times the
-    share of its hour of the day. The shares come from all history, old weeks counting less.
+    share of its hour of the day. The shares come from all history, old weeks counting less. The
+    error is reported beside that of a flat forecast at the mean of the last four weeks.
     """
     start = epoch_millis(first_day)
-    hours = (
-        distinct_events(play_rows(events).where(f"ts < {start + 7 * DAY}"), "ts")
-        .groupBy((period_number("ts", HOUR) - start // HOUR).alias("hour"))
-        .agg(F.expr("count(*) AS plays"))
-    )
-    recent = f"hour < 0 AND hour >= -{_RECENT_HOURS}"
-    weight = f"pow(2, floor(hour / {_WEEK_HOURS}) / {_HALF_LIFE_WEEKS})"
-    silent_week = events.sparkSession.range(_WEEK_HOURS, numPartitions=1).selectExpr("id", "0L")
-    slots = (
-        hours.union(silent_week)
-        .groupBy(F.expr(f"pmod(hour, {_WEEK_HOURS}) AS slot"))
-        .agg(
-            F.expr("sum(IF(hour >= 0, plays, 0)) AS actual_plays"),
-            F.expr(f"sum(IF(hour < 0, plays * {weight}, 0)) AS usual"),
-            F.expr(f"sum(IF({recent}, plays, 0)) AS recent_plays"),
-            F.expr(f"max(IF({recent}, -hour, 1)) AS recent_hours"),
-        )
-    )
     # A service younger than four weeks is averaged over the hours that it has existed.
     slots, totals = measured(
-        slots,
-        per_week=f"{_WEEK_HOURS} * sum(recent_plays) / max(recent_hours)",
-        baseline=f"sum(recent_plays) / {_RECENT_HOURS}",
-        usual="sum(usual)",
-    )
-    day_share, hour_share = (
-        F.try_divide(F.expr(f"sum(usual) OVER (PARTITION BY {part})"), F.lit(totals["usual"]))
-        for part in ("slot DIV 24", "slot % 24")
+        _hours_of_the_week(events, start),
+        per_week=_WEEK_HOURS * F.sum("recent_plays") / F.max("recent_hours"),
+        flat=F.sum("recent_plays") / _RECENT_HOURS,
+        usual=F.sum("usual"),
     )
-    forecast = slots.select(
-        F.expr(f"timestamp_millis({start} + slot * {HOUR}) AS hour_start"),
-        "actual_plays",
-        F.coalesce(totals["per_week"] * day_share * hour_share, F.lit(0.0)).alias("forecast_plays"),
+
+    def share_of(part: Column) -> Column:
+        return F.sum("usual").over(Window.partitionBy(part)) / (totals["usual"] or 1.0)
+
+    slot = F.col("slot")
+    forecast = totals["per_week"] * share_of(floor_div(slot, 24)) * share_of(slot % 24)
+    hour_start = instant(start + slot * HOUR)
+    week, errors = measured(
+        slots.select(hour_start.alias("hour_start"), "actual_plays", forecast.alias("forecast_plays")),
+        mean_absolute_error=mean_absolute_error("forecast_plays", "actual_plays"),
+        flat_baseline_error=mean_absolute_error(F.lit(totals["flat"]), "actual_plays"),
     )
-    forecast, errors = measured(
-        forecast,
-        mean_absolute_error="avg(abs(actual_plays - forecast_plays))",
-        flat_baseline_error=f"avg(abs(actual_plays - {totals['baseline']!r}D))",
+    return reported("hourly plays", week, errors)
+
+
+def _hours_of_the_week(events: DataFrame, start: int) -> DataFrame:
+    """For each `slot` of the week from `start`: its plays, and those of that hour in earlier weeks."""
+    plays = play_rows(events).where(F.col("ts") < start + _WEEK_HOURS * HOUR)
+    hours_from_start = floor_div("ts", HOUR) - start // HOUR
+    counts = distinct_events(plays, hours_from_start.alias("hour")).groupBy("hour").count()
+    silent_week = events.sparkSession.range(_WEEK_HOURS, numPartitions=1).select("id", F.lit(0))
+
+    hour = F.col("hour")
+    is_recent = hour.between(-_RECENT_HOURS, -1)
+    weight = F.pow(2.0, floor_div(hour, _WEEK_HOURS) / _HALF_LIFE_WEEKS)
+    return (
+        counts.union(silent_week)
+        .groupBy(F.pmod(hour, F.lit(_WEEK_HOURS)).alias("slot"))
+        .agg(
+            total("count", where=hour >= 0).alias("actual_plays"),
+            total(F.col("count") * weight, where=hour < 0).alias("usual"),
+            total("count", where=is_recent).alias("recent_plays"),
+            F.max(F.when(is_recent, -hour).otherwise(1)).alias("recent_hours"),
+        )
     )
-    return reported("hourly plays", forecast, errors)

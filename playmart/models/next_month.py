@@ -1,7 +1,8 @@
 """Who will upgrade, and who will be gone, next month.
 
 Both models are logistic regressions. They learn from the month before the scored one, whose
-outcome is known by the end of the scored month, so later events never reach a prediction.
+outcome is known by the end of the scored month, so later events never reach a prediction. The
+month after supplies only what then happened, and with it the area under the ROC curve.
 """
 
 from collections.abc import Sequence
@@ -10,94 +11,109 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.analytics.audience import SUBMIT_UPGRADE_PAGE, UPGRADE_PAGE
 from playmart.functions.clock import epoch_millis, utc_date
 from playmart.models.evaluation import Evaluated, reported
 from playmart.scratch import measured
-from playmart.star.plays import IS_PLAY, distinct_events
+from playmart.star.plays import distinct_events, is_play
 
-_TRAINING, _SCORED = -1, 0
+_TRAINING, _SCORED, _HELD_OUT = -1, 0, 1
 _REGULARISATION = 0.02
 
 
 def upgrade_propensity(events: DataFrame, month: date) -> Evaluated:
-    """Score the users who were only ever free in `month` by their chance to upgrade in the next."""
-    monthly = (
-        distinct_events(_three_months(events, month), "user_id", "month", "page", "level")
+    """Score the users who were only ever free in `month` by their chance to upgrade in the next.
+
+    The evidence is how much they played and how often they looked at the upgrade page.
+    """
+    page, level = F.col("page"), F.col("level")
+    users = (
+        distinct_events(_three_months(events, month), "user_id", "month", page, level)
         .groupBy("user_id", "month")
         .agg(
-            F.expr(f"count_if({IS_PLAY}) AS plays"),
-            F.expr("count_if(page = 'Upgrade') AS upgrade_views"),
-            F.expr("count_if(page = 'Submit Upgrade') > 0 AS submits"),
-            F.expr("bool_or(level = 'free') AND count_if(level = 'paid') = 0 AS is_free"),
+            F.count_if(is_play()).alias("plays"),
+            F.count_if(page == UPGRADE_PAGE).alias("upgrade_views"),
+            F.bool_or(page == SUBMIT_UPGRADE_PAGE).alias("submits"),
+            (F.bool_or(level == "free") & ~F.bool_or(level == "paid")).alias("is_free"),
         )
+        .withColumn("upgraded", _in_next_month(F.col("submits")))
+        .where("is_free")
+        .drop("submits", "is_free")
     )
-    users = monthly.selectExpr("*", f"{_next_month('submits')} AS upgraded").where("is_free")
-    features = ["log1p(upgrade_views)", "log1p(plays)"]
-    return _learn_and_score(users.drop("submits", "is_free"), "upgraded", features)
+    return _learn_and_score(users, "upgraded", [F.log1p("upgrade_views"), F.log1p("plays")])
 
 
 def churn_risk(events: DataFrame, month: date) -> Evaluated:
-    """Score the users active in `month` by their chance to have no event in the next."""
-    monthly = (
+    """Score the users active in `month` by their chance to have no event in the next.
+
+    The evidence is on how many days they came, and how long they were silent at the month's end.
+    """
+    last_seen = F.max("day")
+    users = (
         _three_months(events, month)
+        .withColumn("day", utc_date("ts"))
         .groupBy("user_id", "month")
         .agg(
-            F.expr("int(bit_count(bit_or(shiftleft(1L, dayofmonth(day))))) AS active_days"),
-            F.expr("datediff(last_day(max(day)), max(day)) AS idle_days"),
+            F.count_distinct("day").cast("int").alias("active_days"),
+            F.datediff(F.last_day(last_seen), last_seen).alias("idle_days"),
         )
+        .withColumn("churned", ~_in_next_month(F.lit(True)))
     )
-    users = monthly.selectExpr("*", f"NOT {_next_month('true')} AS churned")
+    active_days, idle_days = F.col("active_days"), F.col("idle_days")
     # Silence says more about someone who used to come often.
-    visits_missed = "idle_days * active_days / (32 - idle_days)"
-    features = ["idle_days", "log(active_days)", f"log1p({visits_missed})"]
-    return _learn_and_score(users, "churned", features)
+    visits_missed = idle_days * active_days / (32 - idle_days)
+    return _learn_and_score(users, "churned", [idle_days, F.log(active_days), F.log1p(visits_missed)])
 
 
 def _three_months(events: DataFrame, month: date) -> DataFrame:
-    """The users' events in and next to `month`, with their `day` and a `month` of -1, 0 or 1."""
+    """The users' events in and next to `month`, with the part that their `month` plays."""
 
     def start(offset: int) -> int:
         year, index = divmod(12 * month.year + month.month - 1 + offset, 12)
         return epoch_millis(date(year, index + 1, 1))
 
-    return (
-        events.where(f"user_id IS NOT NULL AND ts >= {start(-1)} AND ts < {start(2)}")
-        .withColumn("day", utc_date("ts"))
-        .selectExpr("*", f"int(ts >= {start(1)}) - int(ts < {start(0)}) AS month")
-    )
+    ts = F.col("ts")
+    part = F.when(ts < start(_SCORED), _TRAINING).when(ts < start(_HELD_OUT), _SCORED)
+    in_range = (ts >= start(_TRAINING)) & (ts < start(_HELD_OUT + 1))
+    return events.where(F.isnotnull("user_id") & in_range).withColumn("month", part.otherwise(_HELD_OUT))
 
 
-def _next_month(flag: str) -> str:
-    following = "PARTITION BY user_id ORDER BY month RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING"
-    return f"coalesce(max({flag}) OVER ({following}), false)"
+def _in_next_month(flag: Column) -> Column:
+    """Whether the user has a row for the following month in which `flag` is true."""
+    following = Window.partitionBy("user_id").orderBy("month").rangeBetween(1, 1)
+    return F.max(flag).over(following).eqNullSafe(True)
 
 
-def _learn_and_score(users: DataFrame, outcome: str, features: Sequence[str]) -> Evaluated:
+def _learn_and_score(users: DataFrame, outcome: str, features: Sequence[Column]) -> Evaluated:
+    month, label = F.col("month"), F.col(outcome).cast("double")
     users, rates = measured(
-        users.where(f"month <= {_SCORED}"),
-        training=f"avg(IF(month = {_TRAINING}, int({outcome}), NULL))",
-        scored=f"avg(IF(month = {_SCORED}, int({outcome}), NULL))",
+        users.where(month != _HELD_OUT),
+        training=F.avg(F.when(month == _TRAINING, label)),
+        scored=F.avg(F.when(month == _SCORED, label)),
     )
-    if rates["training"] in (None, 0, 1):
-        # With one outcome or none there is nothing to tell users apart by.
-        probability = F.lit(rates["training"] or 0.0)
+    if _has_both_outcomes(rates["training"]):
+        probability = _fit(users.where(month == _TRAINING), label, features)
     else:
-        probability = _fit(users.where(f"month = {_TRAINING}"), outcome, features)
-    scored = users.where(f"month = {_SCORED}").drop("month").withColumn("probability", probability)
+        probability = F.lit(rates["training"] or 0.0)
+    scored = users.where(month == _SCORED).drop("month").withColumn("probability", probability)
     area = None
-    if rates["scored"] not in (None, 0, 1):
-        labelled = scored.selectExpr("probability AS rawPrediction", f"double({outcome}) AS label")
-        area = BinaryClassificationEvaluator().evaluate(labelled)
+    if _has_both_outcomes(rates["scored"]):
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+        area = evaluator.evaluate(scored.withColumn("label", label))
     return reported(f"{outcome} next month", scored, {"area_under_roc": area})
 
 
-def _fit(examples: DataFrame, outcome: str, features: Sequence[str]) -> Column:
+def _has_both_outcomes(rate: float | None) -> bool:
+    return rate is not None and 0 < rate < 1
+
+
+def _fit(examples: DataFrame, label: Column, features: Sequence[Column]) -> Column:
     """Fit the regression and return it as a plain expression, which scores without any UDF."""
-    vectors = array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features")
-    labelled = examples.select(vectors, F.expr(f"double({outcome}) AS label"))
+    vectors = array_to_vector(F.array(*features))
+    labelled = examples.select(vectors.alias("features"), label.alias("label"))
     model = LogisticRegression(regParam=_REGULARISATION, tol=1e-5).fit(labelled)
-    terms = (F.expr(feature) * float(w) for feature, w in zip(features, model.coefficients))
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -1,4 +1,8 @@
-"""Songs that fit after a song, learned from the order of plays in sessions."""
+"""Songs that fit after a song, learned from the order of plays in sessions.
+
+A song is an artist and a title as logged. While the model is built, songs go by codes that rise
+as their popularity falls, which keeps the shuffles narrow and breaks ties toward the hits.
+"""
 
 from datetime import date
 
@@ -9,81 +13,77 @@ from playmart.functions.clock import epoch_millis
 from playmart.models.evaluation import Evaluated, reported
 from playmart.operators.joins import spread_join
 from playmart.operators.ranking import top_per_group
+from playmart.operators.serial import with_codes
 from playmart.scratch import checkpointed
-from playmart.star.plays import consecutive_plays
+from playmart.star.plays import session_plays, session_steps
 
+_SONG = ["artist", "song"]
 # What usually follows a song's artist counts as much as this many plays of the song itself.
 _ARTIST_EVIDENCE = 100
 
 
-def song_steps(events: DataFrame) -> DataFrame:
-    """One row per step in a session from a `seed` song to the `next`, each an (artist, song)."""
-    steps = consecutive_plays(events.where("song <> ''"), "artist", "song")
-    return steps.selectExpr("ts", "previous AS seed", "struct(artist, song) AS next")
-
-
-def song_neighbours(steps: DataFrame, count: int = 10) -> DataFrame:
-    """The `count` likeliest songs after each played song; `score` estimates that likelihood.
+def song_neighbours(events: DataFrame, count: int = 10) -> DataFrame:
+    """The `count` likeliest songs after each played song, to continue a session automatically.
 
-    Most songs have been followed too rarely to go by their own steps, so these are blended with
-    the favourites after any song of the same artist. Ties go to the more popular song.
+    `transitions` is how often the neighbour came right after the song, and `score` estimates the
+    chance that it does. Most songs have been followed too rarely to go by their own steps, so
+    these are blended with the favourites after any song of the same artist.
     """
-    moves = checkpointed(steps.groupBy("seed", "next").agg(F.expr("count(*) AS transitions")))
-    songs = checkpointed(
-        moves.selectExpr("stack(2, seed, transitions, 0L, next, 0L, transitions)")
-        .toDF("song", "left", "reached")
-        .groupBy("song")
-        .agg(F.expr("sum(left) AS departures"), F.expr("sum(reached) AS popularity"))
-    )
-    popularity = songs.selectExpr("song AS next", "popularity")
-    moves = spread_join(moves, popularity, ["next"])
-    seeds = songs.selectExpr("song AS seed", "song.artist")
-    borrowed = spread_join(seeds, _artist_favourites(moves, count + 1), ["artist"]).selectExpr(
-        "seed", "next", "0L AS transitions", "popularity", f"{_ARTIST_EVIDENCE} * share AS evidence"
-    )
+    plays = _song_plays(events)
+    songs = with_codes(plays.groupBy(*_SONG).count(), [F.desc("count"), *_SONG])
+    seeds = songs.select(F.col("code").alias("source"), *_SONG)
+    steps = session_steps(spread_join(plays, songs, _SONG), "code")
+    moves = checkpointed(steps.groupBy("source", "target").agg(F.count("*").alias("transitions")))
+
+    favourites = _artist_favourites(spread_join(moves, seeds, ["source"]), count + 1)
+    borrowed = spread_join(seeds, favourites, ["artist"]).where("source <> target")
     candidates = (
-        borrowed.where("seed <> next")
-        .unionByName(moves.selectExpr("*", "transitions AS evidence"))
-        .groupBy("seed", "next", "popularity")
-        .agg(F.expr("sum(transitions) AS transitions"), F.expr("sum(evidence) AS evidence"))
+        moves.unionByName(borrowed.select("source", "target", "share"), allowMissingColumns=True)
+        .fillna(0)
+        .groupBy("source", "target")
+        .agg(
+            F.sum("transitions").alias("transitions"),
+            (F.sum("transitions") + _ARTIST_EVIDENCE * F.sum("share")).alias("evidence"),
+        )
     )
-    best = top_per_group(candidates, ["seed"], "evidence DESC, popularity DESC, next", count)
-    return best.join(songs.selectExpr("song AS seed", "departures"), "seed").selectExpr(
-        "seed.artist",
-        "seed.song",
-        "position",
-        "next.artist AS next_artist",
-        "next.song AS next_song",
-        "transitions",
-        f"evidence / (departures + {_ARTIST_EVIDENCE}) AS score",
+    departures = moves.groupBy("source").agg(F.sum("transitions").alias("departures"))
+    best = top_per_group(candidates, ["source"], [F.desc("evidence"), "target"], count)
+    best = best.join(departures, "source", "left").join(seeds, "source")
+    neighbours = songs.select("code", *_SONG).toDF("target", "next_artist", "next_song")
+    score = F.col("evidence") / (F.zeroifnull("departures") + _ARTIST_EVIDENCE)
+    return spread_join(best, neighbours, ["target"]).select(
+        *_SONG, "position", "next_artist", "next_song", "transitions", score.alias("score")
     )
 
 
+def _song_plays(events: DataFrame) -> DataFrame:
+    return session_plays(events).where("song <> ''")
+
+
 def _artist_favourites(moves: DataFrame, count: int) -> DataFrame:
-    after_artist = moves.groupBy("seed.artist", "next", "popularity")
-    followers = after_artist.agg(F.expr("sum(transitions) AS steps"))
-    totals = followers.groupBy("artist").agg(F.expr("sum(steps) AS all_steps"))
-    best = top_per_group(followers, ["artist"], "steps DESC, popularity DESC, next", count)
-    return best.join(totals, "artist").selectExpr("*", "steps / all_steps AS share")
+    """The songs that most often follow each artist, with their `share` of all that follow."""
+    followers = moves.groupBy("artist", "target").agg(F.sum("transitions").alias("steps"))
+    totals = followers.groupBy("artist").agg(F.sum("steps").alias("all_steps"))
+    best = top_per_group(followers, ["artist"], [F.desc("steps"), "target"], count)
+    return best.join(totals, "artist").withColumn("share", F.col("steps") / F.col("all_steps"))
 
 
 def evaluate_radio(events: DataFrame, learn_before: date, count: int = 10) -> Evaluated:
-    """Learn from the steps before a date, and count how many later steps the lists foresee.
+    """Learn from the plays before a date, and count how many later steps the lists foresee.
 
     The baseline offers the same `count` most played songs after every song.
     """
-    steps = checkpointed(song_steps(events))
     is_past = F.col("ts") < epoch_millis(learn_before)
-    lists = checkpointed(song_neighbours(steps.where(is_past), count))
-    offered = lists.selectExpr(
-        "struct(artist, song) AS seed",
-        "struct(next_artist AS artist, next_song AS song) AS next",
-        "position",
-    )
-    hits = steps.where(is_past).groupBy("next").count().orderBy(F.desc("count"), "next")
-    later = spread_join(steps.where(~is_past), offered, ["seed", "next"], "left")
-    rates = spread_join(later, hits.limit(count), ["next"], "left").selectExpr(
-        "avg(int(position IS NOT NULL)) AS hit_rate",
-        "avg(int(count IS NOT NULL)) AS popularity_hit_rate",
+    lists = checkpointed(song_neighbours(events.where(is_past), count))
+    next_song = ["next_artist", "next_song"]
+    played = _song_plays(events.where(is_past)).groupBy(*_SONG).count()
+    hits = played.orderBy(F.desc("count"), *_SONG).limit(count).toDF(*next_song, "hit_plays")
+
+    later_plays = _song_plays(events.where(~is_past)).withColumn("heard", F.struct(*_SONG))
+    later = session_steps(later_plays, "heard").select("source.*", "target.*").toDF(*_SONG, *next_song)
+    later = spread_join(spread_join(later, lists, later.columns, "left"), hits, next_song, "left")
+    rates = later.agg(
+        F.try_divide(F.count("position"), F.count("*")).alias("hit_rate"),
+        F.try_divide(F.count("hit_plays"), F.count("*")).alias("popularity_hit_rate"),
     )
     return reported("song radio", lists, rates.first().asDict())

@@ -1,8 +1,12 @@
-"""Artists that a user has not heard yet and is likely to play."""
+"""Artists that a user has not heard yet and is likely to play.
+
+While the model is built, artists go by their `rank` in the number of listeners, from 0. That
+keeps the shuffles narrow, and makes the holes in a user's ranks their most popular unheard ones.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.analytics.artist_network import artist_affinity
@@ -12,13 +16,15 @@ from playmart.operators.joins import spread_join
 from playmart.operators.ranking import top_per_group
 from playmart.operators.sequences import missing_ranges
 from playmart.operators.serial import with_serial
-from playmart.scratch import checkpointed
+from playmart.scratch import checkpointed, written
 from playmart.star.plays import artist_plays
 from playmart.steps import in_parallel
 
-_KEY = ["user_id", "artist"]
+_KEY = ["user_id", "rank"]
 # Added to an artist's total weight, so that one or two sessions are weak evidence.
 _SHRINKAGE = 5
+# Votes are whole millionths, which add up the same in any order and so keep reruns stable.
+_VOTE_UNITS = 1e6
 
 
 def recommend_artists(
@@ -33,65 +39,65 @@ def recommend_artists(
     """
     plays = artist_plays(events, "ts", "user_id")
     is_past = F.col("ts") < epoch_millis(learn_before)
-    heard = checkpointed(plays.where(is_past).groupBy(*_KEY).count())
+    play_counts = checkpointed(plays.where(is_past).groupBy("user_id", "artist").count())
+    audiences = play_counts.groupBy("artist").count()
+    ranks = written(with_serial(audiences, "rank", 0, [F.desc("count"), "artist"]).drop("count"))
+    heard = spread_join(play_counts, ranks, ["artist"]).drop("artist")
+    ranked_plays = spread_join(plays, ranks, ["artist"])
+
     voted, popular = in_parallel(
         events.sparkSession,
-        lambda: checkpointed(_best_voted(plays.where(is_past), heard, count, neighbours)),
-        lambda: checkpointed(_most_popular_unheard(heard, count)),
+        lambda: checkpointed(_best_voted(ranked_plays.where(is_past), heard, count, neighbours)),
+        lambda: checkpointed(_most_popular_unheard(heard, ranks.count(), count)),
     )
     candidates = voted.join(popular, _KEY, "full").fillna(0.0, "score")
-    best = top_per_group(candidates, ["user_id"], "score DESC, rank NULLS LAST, artist", count)
-    best = checkpointed(best.selectExpr("user_id", "position", "artist", "score"))
-    rates = _hit_rates(plays.where(~is_past), heard, best, popular)
-    return reported("artist recommendations", best, rates)
+    best = checkpointed(top_per_group(candidates, ["user_id"], [F.desc("score"), "rank"], count))
+    rates = _hit_rates(later=ranked_plays.where(~is_past), heard=heard, model=best, popular=popular)
+    lists = spread_join(best, ranks, ["rank"]).select("user_id", "position", "artist", "score")
+    return reported("artist recommendations", lists, rates)
 
 
 def _best_voted(plays: DataFrame, heard: DataFrame, count: int, neighbours: int) -> DataFrame:
-    nearest = top_per_group(artist_affinity(plays), ["source"], "weight DESC, target", neighbours)
-    strength = f"weight / ({_SHRINKAGE} + sum(weight) OVER (PARTITION BY source)) AS strength"
+    """Each user's unheard artists with the most votes from the artists that they have heard."""
+    affinity = artist_affinity(plays, artist="rank")
+    nearest = top_per_group(affinity, ["source"], [F.desc("weight"), "target"], neighbours)
+    strength = F.col("weight") / (_SHRINKAGE + F.sum("weight").over(Window.partitionBy("source")))
+    voters = nearest.select(F.col("source").alias("rank"), "target", strength.alias("strength"))
+    vote = F.ceil(_VOTE_UNITS * F.col("strength") * F.log1p("count"))
     votes = (
-        spread_join(heard, nearest.selectExpr("source AS artist", "target", strength), ["artist"])
-        .groupBy("user_id", F.expr("target AS artist"))
-        # Whole millionths add up the same in any order, which keeps ties and reruns stable.
-        .agg(F.expr("sum(ceil(1e6 * strength * log1p(count))) / 1e6 AS score"))
+        spread_join(heard, voters, ["rank"])
+        .groupBy("user_id", F.col("target").alias("rank"))
+        .agg((F.sum(vote) / _VOTE_UNITS).alias("score"))
     )
     unheard = votes.join(heard, _KEY, "left").where("count IS NULL")
-    return top_per_group(unheard, ["user_id"], "score DESC, artist", count).select(*_KEY, "score")
+    best = top_per_group(unheard, ["user_id"], [F.desc("score"), "rank"], count)
+    return best.select(*_KEY, "score")
 
 
-def _most_popular_unheard(heard: DataFrame, count: int) -> DataFrame:
-    """The unheard artists with the most listeners: the first holes in a user's popularity ranks."""
-    audiences = heard.groupBy("artist").agg(F.expr("-count(*) AS obscurity"))
-    ranks = with_serial(audiences, "rank", 0, ["obscurity", "artist"]).select("artist", "rank")
+def _most_popular_unheard(heard: DataFrame, artist_count: int, count: int) -> DataFrame:
+    """The unheard artists with the most listeners: the first holes in a user's ranks."""
     # One rank past the last closes the final hole.
-    past_the_end = heard.select("user_id", ranks.groupBy().count().scalar())
-    taken = spread_join(heard, ranks, ["artist"]).select("user_id", "rank").union(past_the_end)
-    holes = missing_ranges(taken, "user_id", "rank")
-    free = top_per_group(holes, ["user_id"], "first_missing", count).selectExpr(
-        "user_id",
-        f"explode(sequence(first_missing, least(last_missing, first_missing + {count:d}))) AS rank",
-    )
-    first_free = top_per_group(free, ["user_id"], "rank", count)
-    return spread_join(first_free, ranks, ["rank"]).select(*_KEY, "rank")
+    past_the_end = heard.select("user_id", F.lit(artist_count)).distinct()
+    holes = missing_ranges(heard.select(*_KEY).union(past_the_end), "user_id", "rank")
+    hole_start = F.sequence("first_missing", F.least("last_missing", F.col("first_missing") + count))
+    first_holes = top_per_group(holes, ["user_id"], ["first_missing"], count)
+    unheard = first_holes.select("user_id", F.explode(hole_start).alias("rank"))
+    return top_per_group(unheard, ["user_id"], ["rank"], count).select(*_KEY)
 
 
 def _hit_rates(later: DataFrame, heard: DataFrame, model: DataFrame, popular: DataFrame) -> dict:
     """Among known users who later play a known artist that is new to them, the share foreseen."""
-    played = later.select(*_KEY).distinct()
-    for column in _KEY:
-        played = spread_join(played, heard.select(column).distinct(), [column])
-    return (
-        played.join(heard, _KEY, "left")
-        .where("count IS NULL")
-        .join(model, _KEY, "left")
-        .join(popular, _KEY, "left")
+    discoveries = later.select(*_KEY).distinct().join(heard, _KEY, "left").where("count IS NULL")
+    tested = (
+        discoveries.join(model, _KEY, "left")
+        .join(popular.withColumn("is_popular", F.lit(True)), _KEY, "left")
         .groupBy("user_id")
-        .agg(F.expr("count(score) > 0 AS by_model"), F.expr("count(rank) > 0 AS by_popularity"))
-        .selectExpr(
-            "count(*) AS test_users",
-            "avg(int(by_model)) AS hit_rate",
-            "avg(int(by_popularity)) AS popularity_hit_rate",
-        )
-        .first()
-        .asDict()
+        .agg(F.count("score").alias("by_model"), F.count("is_popular").alias("by_popularity"))
+        .join(model.where("position = 1").select("user_id"), "user_id")
+    )
+    rates = tested.agg(
+        F.count("*").alias("test_users"),
+        F.avg(F.sign("by_model")).alias("hit_rate"),
+        F.avg(F.sign("by_popularity")).alias("popularity_hit_rate"),
     )
+    return rates.first().asDict()

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.models.evaluation import Evaluated, reported
+from playmart.models.evaluation import Evaluated, mean_absolute_error, reported
 from playmart.operators.joins import spread_join
 from playmart.operators.ranking import first_per_key
 from playmart.scratch import measured
+from playmart.sources.landed import landed_before
 
 # From weak evidence to strong: each group refines the estimate that the ones before it gave.
 _GROUPS = ("artist_name", "artist_id")
@@ -21,37 +22,36 @@ def estimate_years(records: DataFrame, learn_before: date) -> Evaluated:
 
     An artist's songs cluster in time. The estimate starts at the median year and moves toward
     the mean of the songs with the same credited name, and then of those with the same artist id.
+    Later songs with a known year measure its error, beside that of always answering the median.
     """
-    songs = first_per_key(
-        records.where("song_id IS NOT NULL"),
-        ["song_id"],
-        ["source_file"],
-        ["year", "landed_at", *_GROUPS],
-    ).selectExpr(
-        "song_id",
-        *_GROUPS,
-        "IF(year > 0, year, NULL) AS known_year",
-        f"(year > 0 AND landed_at < TIMESTAMP_NTZ '{learn_before}') IS TRUE AS is_training",
+    identified = records.where("song_id IS NOT NULL")
+    songs = first_per_key(identified, ["song_id"], ["source_file"], ["year", "landed_at", *_GROUPS])
+    is_training = F.isnotnull("known_year") & landed_before(learn_before)
+    songs, years = measured(
+        songs.withColumn("known_year", F.when(F.col("year") > 0, F.col("year"))),
+        median=F.percentile_approx(F.when(is_training, F.col("known_year")), 0.5),
     )
-    songs, years = measured(songs, median="percentile_approx(IF(is_training, known_year, NULL), .5)")
-    estimates = songs.where("NOT is_training").withColumns(
-        dict.fromkeys(["baseline", "estimated_year"], F.lit(years["median"]).cast("double"))
-    )
-    step = f"(mean_year - estimated_year) * examples / (examples + {_PRIOR_SONGS}D)"
+    median = F.lit(years["median"]).cast("double")
+    estimates = songs.where(~is_training).withColumn("estimated_year", median)
     for group in _GROUPS:
-        evidence = (
-            songs.where("is_training")
-            .groupBy(group)
-            .agg(F.expr("avg(known_year) AS mean_year"), F.expr("count(*) AS examples"))
-        )
-        estimates = (
-            spread_join(estimates, evidence, [group], "left")
-            .withColumn("estimated_year", F.expr(f"estimated_year + coalesce({step}, 0)"))
-            .drop("mean_year", "examples")
-        )
+        estimates = _refine(estimates, songs.where(is_training), group)
     estimates, errors = measured(
-        estimates.select("song_id", "known_year", "estimated_year", "baseline"),
-        mean_absolute_error="avg(abs(estimated_year - known_year))",
-        median_baseline_error="avg(abs(baseline - known_year))",
+        estimates.select("song_id", "known_year", "estimated_year"),
+        mean_absolute_error=mean_absolute_error("estimated_year", "known_year"),
+        median_baseline_error=mean_absolute_error(median, "known_year"),
+    )
+    return reported("release years", estimates, errors)
+
+
+def _refine(estimates: DataFrame, training: DataFrame, group: str) -> DataFrame:
+    """Move each estimate toward its group's mean year, the further the more songs that has."""
+    evidence = training.groupBy(group).agg(
+        F.avg("known_year").alias("mean_year"), F.count("*").alias("examples")
+    )
+    estimate, examples = F.col("estimated_year"), F.col("examples")
+    step = (F.col("mean_year") - estimate) * examples / (examples + _PRIOR_SONGS)
+    return (
+        spread_join(estimates, evidence, [group], "left")
+        .withColumn("estimated_year", estimate + F.zeroifnull(step))
+        .drop("mean_year", "examples")
     )
-    return reported("release years", estimates.drop("baseline"), errors)

@@ -17,16 +17,17 @@ DAY_PARTS = ("night", "morning", "afternoon", "evening")
 def listener_segments(events: DataFrame, segments: int = 4, seed: int = 1) -> Evaluated:
     """Cluster users by k-means on the shares of their plays in each part of the day.
 
-    Every user weighs the same, however much they play.
+    Every user weighs the same, however much they play. The metric is the part of the variance
+    between users that the segments explain.
     """
-    shares = (
-        distinct_events(play_rows(events, "ts", "user_id"), "user_id", "ts")
-        .withColumn("hour", utc_hour("ts"))
+    day_part = (utc_hour("ts") / 6).cast("int").alias("day_part")
+    in_part = {name: (F.col("day_part") == index).cast("int") for index, name in enumerate(DAY_PARTS)}
+    shares, overall = measured(
+        distinct_events(play_rows(events, "ts", "user_id"), "user_id", day_part)
         .groupBy("user_id")
-        .agg(*(F.expr(f"avg(int(hour DIV 6 = {i})) AS {part}") for i, part in enumerate(DAY_PARTS)))
+        .agg(*(F.avg(flag).alias(name) for name, flag in in_part.items())),
+        scatter=F.count("*") * sum(map(F.var_pop, DAY_PARTS)),
     )
-    variance = " + ".join(f"var_pop({part})" for part in DAY_PARTS)
-    shares, overall = measured(shares, scatter=f"count(*) * ({variance})")
     if not overall["scatter"]:
         alike = shares.withColumn("segment", F.lit(0))
         return reported("listener segments", alike, {"explained_variance": None})

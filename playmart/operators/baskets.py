@@ -1,20 +1,35 @@
 """Exact co-occurrence of items in baskets of any size.
 
 Input rows are (`basket`, `item`). Items too rare to qualify are removed first. In an ordinary
-basket the remaining items meet directly, at most `ORDINARY_BASKET` of them. A larger basket is
-never expanded like that: it is only probed for the pairs that can still be in the result.
+basket the remaining items meet directly, at most `ORDINARY_BASKET` of them, so the work stays
+proportional to the input. A larger basket is never expanded like that: it is only probed for the
+pairs that can still be in the result. The limit changes the plan and never the answer.
 """
 
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.keys import set_fingerprint
-from playmart.operators.joins import spread_join, with_group_totals
+from playmart.operators.joins import spread_join
 from playmart.operators.ranking import top_per_group
+from playmart.operators.serial import with_codes
 from playmart.scratch import checkpointed, measured
 
 ORDINARY_BASKET = 256
 
+# Items meet within a basket, and only if they extend the same smaller set, their `stem`.
+_GROUP = ["basket", "stem"]
+
+
+class _Groups(NamedTuple):
+    """The ordinary groups as sorted arrays of `items`; the large ones, if any, as rows."""
+
+    ordinary: DataFrame
+    large: DataFrame | None
+
 
 def most_similar_items(
     rows: DataFrame, count: int, min_shared: int, ordinary_basket: int = ORDINARY_BASKET
@@ -25,17 +40,18 @@ def most_similar_items(
     `min_shared` baskets. Ties go to the smaller partner.
     """
     codes, members = _encode(rows, min_shared)
-    pairs = _count_pairs(_pair_occurrences(members, min_shared, ordinary_basket, count), min_shared)
+    occurrences = _pair_occurrences(_by_size(members, ordinary_basket), min_shared, count)
+    pairs = _count_pairs(occurrences, min_shared)
     for side in ("item", "partner"):
-        decoded = codes.selectExpr(f"code AS {side}", f"struct(item AS name, support) AS {side}_is")
+        decoded = codes.select("code", "name", "support").toDF(side, f"{side}_name", f"{side}_support")
         pairs = spread_join(pairs, decoded, [side])
     both_ways = pairs.selectExpr(
-        "stack(2, item_is.name, partner_is.name, partner_is.name, item_is.name) AS (item, partner)",
+        "stack(2, item_name, partner_name, partner_name, item_name) AS (item, partner)",
         "shared",
-        "shared / (item_is.support + partner_is.support - shared) AS similarity",
+        "shared / (item_support + partner_support - shared) AS similarity",
     )
-    best = top_per_group(both_ways, ["item"], "similarity DESC, partner", count)
-    return best.selectExpr("item", "position", "partner", "shared", "similarity")
+    best = top_per_group(both_ways, ["item"], [F.desc("similarity"), "partner"], count)
+    return best.select("item", "position", "partner", "shared", "similarity")
 
 
 def frequent_item_sets(
@@ -43,66 +59,80 @@ def frequent_item_sets(
 ) -> DataFrame:
     """The sorted sets of 2 to `max_size` `items` that are `shared` by `min_shared` or more baskets.
 
-    Sets grow an item at a time, rarest item first (Zaki's Eclat, 2000): two frequent sets that
-    differ only in their last item are a pair, in the baskets that hold them both.
+    Sets grow an item at a time (Zaki's Eclat, 2000). Every frequent pair becomes an item of the
+    next level, where two of them with the same stem make a set that is one item larger.
     """
     codes, members = _encode(rows, min_shared)
-    members = members.selectExpr("struct(basket AS id) AS basket", "array(item) AS item")
-    grown = "array_append(item, element_at(partner, -1))"
-    found = None
-    for _ in range(2, max_size + 1):
-        occurrences = _pair_occurrences(members, min_shared, ordinary_basket)
-        frequent = checkpointed(_count_pairs(occurrences, min_shared))
-        found = frequent if found is None else found.union(frequent)
-        members = spread_join(occurrences, frequent, ["item", "partner"]).selectExpr(
-            "struct(basket.id, item AS stem) AS basket", f"{grown} AS item"
-        )
-    listed = found.selectExpr("item AS stem", "partner", "shared", f"explode({grown}) AS code")
-    return (
-        spread_join(listed, codes, ["code"])
-        .groupBy("stem", "partner", "shared")
-        .agg(F.expr("sort_array(collect_list(item)) AS items"))
-        .select("items", "shared")
-    )
+    groups = _by_size(members, ordinary_basket)
+    sets = codes.select("code", F.array("name").alias("items"))
+    levels = []
+    for size in range(2, max_size + 1):
+        occurrences = _pair_occurrences(groups, min_shared)
+        sets = with_codes(_with_items(_count_pairs(occurrences, min_shared), sets))
+        levels.append(sets.select("items", "shared"))
+        if size < max_size:
+            frequent = spread_join(occurrences, sets.select("item", "partner", "code"), ["item", "partner"])
+            members = frequent.select("basket", "item", "code").toDF(*_GROUP, "item")
+            # Groups only shrink, so once none is large there is no need to measure them again.
+            groups = _by_size(members, None if groups.large is None else ordinary_basket)
+    return reduce(DataFrame.union, levels)
 
 
 def _encode(rows: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
-    """Number the items in enough baskets by (`support`, item), and restate the rows in codes."""
-    members = checkpointed(rows.select("basket", "item").distinct())
-    supported = members.groupBy("item").agg(F.expr("count(*) AS support"))
-    ordered = supported.where(f"support >= {min_shared:d}").orderBy("support", "item")
-    codes = checkpointed(ordered.selectExpr("*", "monotonically_increasing_id() AS code"))
-    return codes, spread_join(members, codes, ["item"]).selectExpr("basket", "code AS item")
+    """Code the items in enough baskets by (`support`, `name`), and restate the rows in codes."""
+    named = checkpointed(rows.select("basket", F.col("item").alias("name")).distinct())
+    supports = named.groupBy("name").agg(F.count("*").alias("support"))
+    codes = with_codes(supports.where(F.col("support") >= min_shared), ["support", "name"])
+    members = spread_join(named, codes, ["name"]).select("basket", F.lit(0), "code")
+    return codes, members.toDF(*_GROUP, "item")
+
+
+def _with_items(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add `items`: the union of the two `sets` that each pair's codes stand for."""
+    for side in ("item", "partner"):
+        pairs = spread_join(pairs, sets.select("code", "items").toDF(side, f"in_{side}"), [side])
+    items = F.sort_array(F.array_union("in_item", "in_partner"))
+    return pairs.select("item", "partner", "shared", items.alias("items"))
+
+
+def _by_size(members: DataFrame, ordinary_size: int | None) -> _Groups:
+    """Set apart the groups beyond `ordinary_size`; None says that there cannot be any."""
+    large = None
+    if ordinary_size is not None:
+        sizes = members.groupBy(*_GROUP).agg(F.count("*").alias("size"))
+        oversized, found = measured(sizes.where(F.col("size") > ordinary_size), groups=F.count("*"))
+        if found["groups"]:
+            sized = checkpointed(spread_join(members, oversized, _GROUP, "left"))
+            members, large = sized.where("size IS NULL"), sized.where("size IS NOT NULL")
+    arrays = members.groupBy(*_GROUP).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return _Groups(checkpointed(arrays.where(F.size("items") > 1)), large)
 
 
 def _count_pairs(occurrences: DataFrame, min_shared: int) -> DataFrame:
-    counted = occurrences.groupBy("item", "partner").agg(F.expr("count(*) AS shared"))
-    return counted.where(f"shared >= {min_shared:d}")
+    counted = occurrences.groupBy("item", "partner").agg(F.count("*").alias("shared"))
+    return counted.where(F.col("shared") >= min_shared)
 
 
 def _as_partners(members: DataFrame) -> DataFrame:
-    return members.selectExpr("basket", "item AS partner")
+    return members.select(*_GROUP, F.col("item").alias("partner"))
 
 
-def _pair_occurrences(
-    members: DataFrame, min_shared: int, ordinary_basket: int, best: int | None = None
-) -> DataFrame:
+def _pair_occurrences(groups: _Groups, min_shared: int, best: int | None = None) -> DataFrame:
     """(`basket`, `item`, `partner`) with item < partner, complete for every pair that it lists.
 
     It lists all pairs in at least `min_shared` baskets or, if `best` is given, those of them
     that can be among an item's `best` most similar partners.
     """
-    sized = with_group_totals(members, ["basket"], F.expr("count(*) AS size"))
-    sized, sizes = measured(sized.where("size > 1"), largest="coalesce(max(size), 0)")
-    ordinary = sized.where(f"size <= {ordinary_basket:d}").select("basket", "item")
-    direct = ordinary.join(_as_partners(ordinary), "basket").where("item < partner")
-    if sizes["largest"] <= ordinary_basket:
+    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
+    direct = groups.ordinary.select("*", F.posexplode("items").alias("place", "item")).select(
+        "basket", "item", F.explode(later_items).alias("partner")
+    )
+    if groups.large is None:
         return direct
-
-    large = sized.where(f"size > {ordinary_basket:d}")
-    candidates = direct.drop("basket").union(_large_only_pairs(large, min_shared, best)).distinct()
-    probes = spread_join(candidates, large.drop("size"), ["item"])
-    return direct.unionByName(spread_join(probes, _as_partners(large), ["basket", "partner"]))
+    candidates = direct.drop("basket").union(_large_only_pairs(groups.large, min_shared, best))
+    probes = spread_join(candidates.distinct(), groups.large, ["item"])
+    found = spread_join(probes, _as_partners(groups.large), [*_GROUP, "partner"])
+    return direct.union(checkpointed(found.select(*direct.columns)))
 
 
 def _large_only_pairs(large: DataFrame, min_shared: int, best: int | None) -> DataFrame:
@@ -112,12 +142,12 @@ def _large_only_pairs(large: DataFrame, min_shared: int, best: int | None) -> Da
     `min_shared` - 1 largest. And of items that lie in exactly the same large baskets, those with
     the least support, that is the smallest codes, make the best partners for everyone.
     """
-    largest = top_per_group(large, ["item"], "size DESC, basket", min_shared - 1)
-    remaining = large.join(largest, ["basket", "item"], "left_anti")
+    largest = top_per_group(large, ["item"], [F.desc("size"), "basket"], min_shared - 1)
+    remaining = checkpointed(large.join(largest, ["basket", "item"], "left_anti"))
     partners = remaining
     if best is not None:
         twins = large.groupBy("item").agg(set_fingerprint("basket").alias("baskets"))
-        leaders = top_per_group(twins, ["baskets"], "item", best + 1)
+        leaders = top_per_group(twins, ["baskets"], ["item"], best + 1)
         partners = spread_join(remaining, leaders.select("item"), ["item"])
-    pairs = spread_join(remaining, _as_partners(partners), ["basket"]).where("item <> partner")
-    return pairs.selectExpr("least(item, partner)", "greatest(item, partner)")
+    pairs = spread_join(remaining, _as_partners(partners), _GROUP).where("item <> partner")
+    return pairs.select(F.least("item", "partner"), F.greatest("item", "partner"))

@@ -1,42 +1,72 @@
 """Graph algorithms as repeated joins and aggregations.
 
-Neighbours are never gathered into lists, so a node of any degree is fine. Every iteration is
-checkpointed: losing an executor costs at most that iteration.
+Neighbours are never gathered into lists, so a node of any degree is fine. The iterations are
+checkpointed, so plans stay short and losing an executor costs at most a few of them.
 """
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import spread_join, with_group_totals
+from playmart.operators.joins import broadcast_if_small, spread_join, with_group_totals
+from playmart.operators.serial import with_codes
 from playmart.scratch import checkpointed, measured
 
+_ITERATIONS_PER_CHECKPOINT = 4
+# An extra node for the score that is spread evenly over all nodes. Real codes are never negative.
+_POOL = -1
+
+
+class _CodedGraph(NamedTuple):
+    """A graph with numbers in place of its nodes: the `codes`, their `size` and the `edges`."""
+
+    codes: DataFrame
+    size: int
+    edges: DataFrame
+
+    def join_nodes(self, rows: DataFrame, per_node: DataFrame, key: str) -> DataFrame:
+        """Join a table of numbers with at most one row per node, whose size is therefore known."""
+        byte_bound = (self.size + 1) * 8 * (len(per_node.columns) + 1)
+        return spread_join(rows, broadcast_if_small(per_node, byte_bound), [key])
+
+
+def _encode(nodes: DataFrame, edges: DataFrame) -> _CodedGraph:
+    codes = with_codes(nodes, ["node"])
+    for end in ("source", "target"):
+        coded = spread_join(edges, codes.select(F.col("node").alias(end), "code"), [end])
+        edges = coded.drop(end).withColumnRenamed("code", end)
+    return _CodedGraph(codes, codes.count(), edges.select("source", "target", "weight"))
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map the nodes of undirected (`source`, `target`) edges to their component's smallest node.
 
     Returns (`node`, `component`) for every node but those smallest ones. This is the alternating
     algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which
-    folds a chain of n nodes in about log n iterations.
+    folds a chain of n nodes in about log n iterations. It runs until nothing moves.
     """
-    links = edges.where("source <> target").selectExpr(
-        "greatest(source, target) AS high", "least(source, target) AS low"
+    high, low, least = F.col("high"), F.col("low"), F.col("least")
+    links = checkpointed(
+        edges.where("source <> target").select(
+            F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
+        )
     )
-    links, moving = checkpointed(links), True
-    while moving:
+    while True:
         # Every link skips ahead to the smallest neighbour of its low end.
-        smallest = links.groupBy(F.expr("high AS low")).agg(F.expr("min(low) AS least"))
-        lowered = spread_join(links, smallest, ["low"], "left").selectExpr(
-            "high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved"
+        smallest = links.groupBy("high").agg(F.min(low)).toDF("low", "least")
+        lowered = spread_join(links, smallest, ["low"], "left").select(
+            high, F.coalesce(least, low).alias("low"), least.isNotNull().alias("moved")
         )
         # A node keeps its smallest neighbour, and links its other small neighbours to that one.
         gathered = (
-            with_group_totals(lowered, ["high"], F.expr("min(low) AS least"))
-            .groupBy(F.expr("IF(low = least, high, low) AS high"), F.expr("least AS low"))
-            .agg(F.expr("bool_or(moved OR low <> least) AS moved"))
+            with_group_totals(lowered, ["high"], F.min(low).alias("least"))
+            .groupBy(F.when(low == least, high).otherwise(low).alias("high"), least.alias("low"))
+            .agg(F.bool_or(F.col("moved") | (low != least)).alias("moved"))
         )
-        links, counts = measured(gathered, moves="count_if(moved)")
-        moving = counts["moves"] > 0
-    return links.selectExpr("high AS node", "low AS component")
+        links, counts = measured(gathered, moves=F.count_if("moved"))
+        if not counts["moves"]:
+            return links.select(high.alias("node"), low.alias("component"))
 
 
 def page_rank(
@@ -44,28 +74,40 @@ def page_rank(
 ) -> DataFrame:
     """The `score` of each `node` after a fixed number of iterations of weighted PageRank.
 
-    `edges` has `source`, `target` and `weight`. A node without outgoing edges passes its score
-    to all nodes equally, so the scores always add up to 1.
+    `edges` has `source`, `target` and `weight`. All nodes start equal. A node without outgoing
+    edges passes its score to all nodes equally, so the scores always add up to 1.
     """
-    shares = with_group_totals(edges, ["source"], F.expr("sum(weight) AS total"))
-    # A loop without weight keeps a node that nothing leads to among the rows.
-    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS share")
-    links, sizes = measured(
-        loops.union(shares.selectExpr("source", "target", "weight / total")),
-        nodes="count_if(source = target AND share = 0)",
-    )
-    node_count = max(sizes["nodes"], 1)
-    scores = links.where("source = target AND share = 0").selectExpr(
-        "source", f"{1 / node_count!r}D AS score"
-    )
-    inflow = F.expr(f"{damping!r}D * sum(score * share) AS inflow")
-    for _ in range(iterations):
-        received = spread_join(links, scores, ["source"]).groupBy("target").agg(inflow)
-        received, totals = measured(received, passed="coalesce(sum(inflow), 0)")
-        # Whatever did not travel along an edge is shared by all.
-        even_share = (1 - totals["passed"]) / node_count
-        scores = received.selectExpr("target AS source", f"inflow + {even_share!r}D AS score")
-    return scores.withColumnRenamed("source", "node")
+    graph = _encode(nodes, edges)
+    flows = checkpointed(_flows(graph, damping).hint("rebalance", "target"))
+    scores = nodes.sparkSession.range(_POOL, _POOL + 1, numPartitions=1).select("id", F.lit(1.0))
+    scores = scores.toDF("source", "score")
+    inflow = F.sum(F.col("score") * F.col("share"))
+    for done in range(1, iterations + 1):
+        received = graph.join_nodes(flows, scores, "source").groupBy("target").agg(inflow)
+        scores = received.toDF("source", "score")
+        if done % _ITERATIONS_PER_CHECKPOINT == 0 and done < iterations:
+            scores = checkpointed(scores)
+    scores, totals = measured(scores, pooled=F.sum(F.when(F.col("source") == _POOL, F.col("score"))))
+    score = F.coalesce("score", F.lit(0.0)) + (totals["pooled"] or 0.0) / max(graph.size, 1)
+    scored = graph.codes.join(scores.withColumnRenamed("source", "code"), "code", "left")
+    return scored.select("node", score.alias("score"))
+
+
+def _flows(graph: _CodedGraph, damping: float) -> DataFrame:
+    """The `share` of its score that each `source` passes to each `target` in one iteration.
+
+    What a node does not pass along an edge goes to the pool. The pool stands for an equal part
+    at every node, so it flows on as the average node does. That makes an iteration one join and
+    one sum, with no total to fetch in between.
+    """
+    weighted = with_group_totals(graph.edges, ["source"], F.sum("weight").alias("outgoing"))
+    share = damping * F.col("weight") / F.col("outgoing")
+    along_edges = checkpointed(weighted.select("source", "target", share.alias("share")))
+    passed_on = along_edges.select("source", "share").union(graph.codes.select("code", F.lit(0.0)))
+    to_pool = passed_on.groupBy("source", F.lit(_POOL).alias("target")).agg(1 - F.sum("share"))
+    from_nodes = along_edges.union(to_pool)
+    from_pool = from_nodes.groupBy("target").agg((F.sum("share") / graph.size).alias("share"))
+    return from_nodes.unionByName(from_pool.withColumn("source", F.lit(_POOL)))
 
 
 def communities(edges: DataFrame, max_iterations: int = 10, settled: float = 0.02) -> DataFrame:
@@ -76,35 +118,40 @@ def communities(edges: DataFrame, max_iterations: int = 10, settled: float = 0.0
     label's size alone would give, which keeps hubs from drawing everything into one group. It
     ends once at most the share `settled` of the nodes still move.
     """
-    edges, totals = measured(edges, weight="coalesce(sum(weight), 1)")
-    degrees = edges.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS degree"))
-    labels = checkpointed(degrees.selectExpr("*", "node AS label"))
-    # While all nodes are alone the penalty would pair off obscure ones, so hubs go first.
-    gain = "tie"
-    for _ in range(max_iterations):
-        labels, moves = measured(_best_labels(edges, labels, gain), share="avg(int(moved))")
-        if (moves["share"] or 0) <= settled:
+    edges, totals = measured(edges, weight=F.sum("weight"))
+    degrees = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+    graph = _encode(degrees, edges)
+    # A loop without weight lets every node consider keeping its own label.
+    links = graph.edges.union(graph.codes.select("code", "code", F.lit(0)))
+    graph = graph._replace(edges=checkpointed(links.hint("rebalance", "source")))
+
+    degree, is_own = F.col("degree"), F.col("label") == F.col("own_label")
+    others = F.col("volume") - F.when(is_own, degree).otherwise(0)
+    penalised_tie = F.col("tie") - degree / (totals["weight"] or 1) * others
+    labels = graph.codes.select(F.col("code").alias("source"), "degree", F.col("code").alias("label"))
+    for done in range(max_iterations):
+        # While all nodes are alone the penalty would pair off obscure ones, so hubs go first.
+        best = _best_labels(graph, labels, penalised_tie if done else F.col("tie"))
+        labels, counts = measured(best, moves=F.count_if(~is_own))
+        if counts["moves"] <= settled * graph.size:
             break
-        others = "volume - IF(label = own_label, degree, 0)"
-        gain = f"tie - degree / {totals['weight']} * ({others})"
-    return labels.select("node", "degree", "label")
+    labelled = graph.codes.join(labels.select(F.col("source").alias("code"), "label"), "code")
+    return labelled.select("node", "degree", "label")
 
 
-def _best_labels(edges: DataFrame, labels: DataFrame, gain: str) -> DataFrame:
-    sized = with_group_totals(labels, ["label"], F.expr("sum(degree) AS volume"))
-    offers = spread_join(edges, sized.selectExpr("node AS target", "label", "volume"), ["target"])
+def _best_labels(graph: _CodedGraph, labels: DataFrame, gain: Column) -> DataFrame:
+    """Give every `source` the `label` among its neighbours' that has the highest `gain`."""
+    volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
+    sized = graph.join_nodes(labels, volumes, "label").select("source", "label", "volume", "degree")
     ties = (
-        offers.selectExpr("source AS node", "label", "volume", "weight")
-        .union(sized.selectExpr("node", "label", "volume", "0"))
-        .groupBy("node", "label", "volume")
-        .agg(F.expr("sum(weight) AS tie"))
+        graph.join_nodes(graph.edges, sized.withColumnRenamed("source", "target"), "target")
+        .groupBy("source", "label", "volume")
+        .agg(F.sum("weight").alias("tie"))
     )
-    own = sized.selectExpr("node", "degree", "label AS own_label", "volume AS own_volume")
     return (
-        spread_join(ties, own, ["node"])
+        graph.join_nodes(ties, sized.toDF("source", "own_label", "own_volume", "degree"), "source")
         # Two lone nodes would swap labels for ever, so a lone node only joins a larger group.
         .where("own_volume > degree OR (volume, label) >= (own_volume, own_label)")
-        .groupBy("node", "degree", "own_label")
-        .agg(F.expr(f"max_by(label, ({gain}, volume, label)) AS label"))
-        .selectExpr("node", "degree", "label", "label <> own_label AS moved")
+        .groupBy("source", "degree", "own_label")
+        .agg(F.max_by("label", F.struct(gain, "volume", "label")).alias("label"))
     )

@@ -1,27 +1,31 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.nulls import filled
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def spread_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on equal, non-null `keys` in a way that lets Spark split the hot keys of `rows`.
+    """Join on equal, non-null `keys` so that a hot key of `rows` is split over many tasks.
 
-    Nothing is forced into a broadcast: Spark broadcasts a side only when its size is under the
-    threshold, and otherwise shuffles both and cuts oversized partitions into many tasks. It does
-    the latter only if the join has both shuffles to itself, which is not so when `other` was
-    just grouped by the same keys, as a lookup table usually is. Comparing the keys as one struct
-    keeps the join from sharing a shuffle with the steps before or after it.
+    Nothing is forced into a broadcast. Beyond its size threshold Spark shuffles both sides, and
+    adaptive execution cuts oversized partitions into pieces. It does so only if the join has
+    both shuffles to itself, which a plain join has not when `other` was just grouped by the same
+    keys, as a lookup table usually is, or when the result is grouped by them next. Joining on a
+    hash of the keys as well gives the join shuffles of its own, and a cheap first sort key.
     """
-    names = ", ".join(keys)
-    packed = other.where(filled(*keys)).selectExpr(f"struct({names}) AS _key", "*").drop(*keys)
-    return rows.join(packed, F.expr(f"struct({names}) = _key"), how).drop("_key")
+    types, other_types = dict(rows.dtypes), dict(other.dtypes)
+    if mismatched := [key for key in keys if types[key] != other_types[key]]:
+        raise TypeError(f"the join keys {mismatched} differ in type, and so would their hashes")
+    key_hash = {"_key_hash": F.xxhash64(*keys)}
+    joined = rows.withColumns(key_hash).join(other.withColumns(key_hash), [*key_hash, *keys], how)
+    return joined.drop(*key_hash)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
@@ -30,3 +34,20 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
     Rows with a null key belong to no group and are dropped.
     """
     return spread_join(rows, rows.groupBy(*keys).agg(*totals), keys)
+
+
+def overlay(stored: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `newer` rows, and the `stored` rows whose keys they do not have."""
+    return stored.join(newer, list(key), "left_anti").unionByName(newer)
+
+
+def broadcast_if_small(rows: DataFrame, byte_bound: int) -> DataFrame:
+    """Mark `rows` for broadcast if `byte_bound` is within the session's broadcast threshold.
+
+    This is for rows whose size the caller has counted while Spark can only guess it. Beyond the
+    threshold they are returned as they are, and a join shuffles them.
+    """
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    threshold = int(number) * 1024 ** _SIZE_UNITS.index(unit)
+    return F.broadcast(rows) if byte_bound <= threshold else rows

@@ -2,36 +2,35 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _one_per_key(
-    pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
-) -> DataFrame:
-    winner = f"{pick}(struct({', '.join(values)}), struct({', '.join(order)})) AS _winner"
-    return rows.groupBy(*keys).agg(F.expr(winner)).selectExpr(*keys, "_winner.*")
+from playmart.functions.columns import ColumnOrName
 
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """One row per key with the `values` of its first row in `order`, nulls included."""
-    return _one_per_key("min_by", rows, keys, order, values)
+    winner = F.min_by(F.struct(*values), F.struct(*order)).alias("_winner")
+    return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*")
 
 
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """One row per key with the `values` of its last row in `order`, nulls included."""
-    return _one_per_key("max_by", rows, keys, order, values)
+    winner = F.max_by(F.struct(*values), F.struct(*order)).alias("_winner")
+    return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*")
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order_by: str, count: int) -> DataFrame:
-    """The first `count` rows of each group by the SQL `order_by`, with their `position` from 1.
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int
+) -> DataFrame:
+    """The first `count` rows of each group in `order`, with their `position` from 1.
 
     For counts under 1000 Spark applies the limit before the shuffle too, so a hot group sends
     at most `count` rows from each task.
     """
-    position = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order_by})"
-    return rows.selectExpr("*", f"{position} AS position").where(f"position <= {count:d}")
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= count)

@@ -1,19 +1,22 @@
-"""Gapless row numbers without a single-partition window."""
+"""Numbering rows without sending them, or any group of them, through one task."""
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.scratch import checkpointed
+from playmart.functions.columns import ColumnOrName
+from playmart.operators.joins import with_group_totals
+from playmart.scratch import checkpointed, written
 
 # `monotonically_increasing_id` keeps a row's place within its partition in its low 33 bits.
 _ROW_BITS = 33
 
 
-def with_serial(rows: DataFrame, name: str, start: int = 1, order: Sequence[str] = ()) -> DataFrame:
+def with_serial(
+    rows: DataFrame, name: str, start: int = 1, order: Sequence[ColumnOrName] = ()
+) -> DataFrame:
     """Number the rows `start`, `start` + 1, ... in `order`, or as they lie if there is none.
 
     Each partition numbers its own rows and adds the sizes of the partitions before it; only
@@ -21,11 +24,38 @@ def with_serial(rows: DataFrame, name: str, start: int = 1, order: Sequence[str]
     hand out other numbers.
     """
     ordered = rows.orderBy(*order) if order else rows
-    stamped = checkpointed(ordered.selectExpr("*", "monotonically_increasing_id() AS _stamp"))
-    partition = F.expr(f"CAST(shiftright(_stamp, {_ROW_BITS}) AS int)")
+    stamped = checkpointed(ordered.withColumn("_stamp", F.monotonically_increasing_id()))
+    partition = F.shiftright("_stamp", _ROW_BITS).cast("int")
+    place = F.col("_stamp").bitwiseAND(2**_ROW_BITS - 1)
+
     sizes = dict(stamped.groupBy(partition).count().collect())
-    earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    firsts = json.dumps(list(accumulate(earlier, initial=start)))
-    first = F.get(F.from_json(F.lit(firsts), "array<bigint>"), partition)
-    place = F.expr(f"_stamp & {2**_ROW_BITS - 1}")
-    return stamped.withColumn(name, first + place).drop("_stamp")
+    earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    # One expression, since a literal per partition would be a call into the JVM for each.
+    firsts = ", ".join(f"{first}L" for first in accumulate(earlier_sizes, initial=start))
+    return stamped.withColumn(name, F.expr(f"array({firsts})")[partition] + place).drop("_stamp")
+
+
+def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add each row's `position` in its group, from 1, and the `group_size`.
+
+    This is `row_number` for groups too large for one task: the rows are sorted in ranges, which
+    a large group simply spans several of.
+    """
+    numbered = with_group_totals(
+        with_serial(rows, "_serial", order=[*keys, *order]),
+        keys,
+        F.min("_serial").alias("_first"),
+        F.count("*").alias("group_size"),
+    )
+    position = F.col("_serial") - F.col("_first") + 1
+    return numbered.withColumn("position", position).drop("_serial", "_first")
+
+
+def with_codes(rows: DataFrame, order: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """Give each row a unique number, `code`, that rises along `order` but may skip values.
+
+    Codes stand in for long texts in jobs that shuffle them many times. The result is written
+    out, which fixes the codes and lets Spark broadcast it when it is small.
+    """
+    ordered = rows.orderBy(*order) if order else rows
+    return written(ordered.withColumn("code", F.monotonically_increasing_id()))

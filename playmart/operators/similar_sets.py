@@ -1,93 +1,78 @@
-"""Finding similar sets by MinHash bands (Broder, 1997), with every find verified exactly.
+"""Finding all pairs of similar sets without comparing all pairs.
+
+List every set with its rarest members first. Two sets that overlap enough must then share members
+near the start of both lists, so only those rare members are joined on, and members that nearly
+everyone has never bring two sets together. This is the filter of Xiao et al., "Efficient
+Similarity Joins for Near Duplicate Detection" (2008), asking for several shared members as Wang
+et al. (2012) do. It loses no pair, and every candidate is verified on the whole sets.
 
 A set stays spread over rows from start to end, so sets of any size take part in full.
 """
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.keys import set_fingerprint
 from playmart.operators.joins import spread_join, with_group_totals
+from playmart.operators.serial import with_position
 from playmart.scratch import checkpointed
 
-_MEMBERS_PER_TASK = 1024
+# How many rare members two sets must share to be compared. More prune better but join on more.
+_EVIDENCE = 4
+# Keeps a bound that is a whole number from being rounded up by floating-point error.
+_SLACK = 1e-6
 
 
-def similar_sets(
-    rows: DataFrame,
-    threshold: float,
-    min_size: int = 1,
-    miss_rate: float = 0.01,
-    hashes_per_band: int = 4,
-) -> DataFrame:
+def similar_sets(rows: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """Pairs of owners whose sets of members have a Jaccard similarity of `threshold` or more.
 
-    Takes (`owner`, `member`) rows and returns (`owner_a`, `owner_b`, `shared`, `similarity`).
-    A pair right at the threshold is missed with probability `miss_rate`, closer pairs far less
-    often. More `hashes_per_band` cost more hashing and bring fewer false candidates, which pays
-    off as the number of sets grows.
+    Takes (`owner`, `member`) rows and returns (`owner_a`, `owner_b`, `shared`, `similarity`),
+    the smaller owner first. Sets with fewer than `min_size` members are left out.
     """
-    members = checkpointed(rows.select("owner", "member").distinct())
-    sets = members.groupBy("owner").agg(
-        F.expr("count(*) AS size"), set_fingerprint("member").alias("content")
+    members = rows.select("owner", "member").distinct()
+    counted = checkpointed(with_group_totals(members, ["member"], F.count("*").alias("owners")))
+    listed = checkpointed(
+        with_position(counted, ["owner"], ["owners", "member"])
+        .select("owner", "member", "position", F.col("group_size").alias("size"))
+        .where(F.col("size") >= min_size)
     )
-    # Equal sets would collide in every band, so one of them stands for all.
-    sets = sets.where(f"size >= {min_size:d}")
-    sets = checkpointed(with_group_totals(sets, ["content"], F.expr("min(owner) AS proxy")))
-    members = spread_join(members, sets.where("owner = proxy").select("owner", "size"), ["owner"])
-
-    hit_per_band = threshold**hashes_per_band
-    bands = math.ceil(math.log(miss_rate, 1 - hit_per_band)) if hit_per_band < 1 else 1
-    buckets = checkpointed(_band_buckets(members, bands, hashes_per_band))
-    verified = _verify(_colliding_pairs(buckets, threshold), members, threshold)
-    equal = sets.where("owner <> proxy").selectExpr("proxy", "proxy AS same", "size", "1D")
-    pairs = verified.union(equal.distinct())
-    for side in ("a", "b"):
-        stood_for = sets.selectExpr(f"proxy AS {side}", f"owner AS owner_{side}")
-        pairs = spread_join(pairs, stood_for, [side])
-    return pairs.where("a <> b OR owner_a < owner_b").selectExpr(
-        "least(owner_a, owner_b) AS owner_a",
-        "greatest(owner_a, owner_b) AS owner_b",
-        "shared",
-        "similarity",
+    probes = spread_join(
+        _candidates(listed, threshold), listed.select(F.col("owner").alias("a"), "member"), ["a"]
     )
-
-
-def _band_buckets(members: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
-    # Bringing a set's rows together first lets the minima shrink them before the next shuffle.
-    piece = F.expr(f"pmod(xxhash64(member), size DIV {_MEMBERS_PER_TASK} + 1)")
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    minima = ", ".join(f"min(xxhash64(code, band, {row}))" for row in range(hashes_per_band))
+    either = F.col("size_a") + F.col("size_b") - F.col("shared")
     return (
-        members.repartition(tasks, "owner", piece)
-        .selectExpr("owner", "size", "xxhash64(member) AS code")
-        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .groupBy("owner", "size", "band")
-        .agg(F.expr(f"xxhash64({minima}) AS bucket"))
-        .drop("band")
+        spread_join(probes, listed.select(F.col("owner").alias("b"), "member"), ["b", "member"])
+        .groupBy("a", "b", "size_a", "size_b")
+        .agg(F.count("*").alias("shared"))
+        .select(
+            F.least("a", "b").alias("owner_a"),
+            F.greatest("a", "b").alias("owner_b"),
+            "shared",
+            (F.col("shared") / either).alias("similarity"),
+        )
+        .where(F.col("similarity") >= threshold)
     )
 
 
-def _colliding_pairs(buckets: DataFrame, threshold: float) -> DataFrame:
-    """Sets `a` and `b` in a common bucket, `a` being smaller but not too small to qualify."""
-    smaller = buckets.selectExpr("bucket", "owner AS a", "size AS size_a")
-    larger = buckets.selectExpr("bucket", "owner AS b", "size AS size_b")
-    return (
-        smaller.join(larger, "bucket")
-        .where(f"(size_a, a) < (size_b, b) AND size_a / size_b >= {threshold!r}D")
-        .drop("bucket")
-        .distinct()
-    )
+def _is_early(side: str, overlap: Column) -> Column:
+    """Whether a member can be among the first `_EVIDENCE` of `overlap` members that two sets share."""
+    return F.col(f"position_{side}") <= F.col(f"size_{side}") - overlap + _EVIDENCE + _SLACK
 
 
-def _verify(pairs: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    probes = spread_join(pairs, members.selectExpr("owner AS a", "member"), ["a"])
+def _candidates(listed: DataFrame, threshold: float) -> DataFrame:
+    """The sets `a` and `b`, `a` being the smaller, that share enough of their rarest members."""
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    needed = (size_a + size_b) * (threshold / (1 + threshold))
+    smaller = listed.toDF("a", "member", "position_a", "size_a")
+    larger = listed.toDF("b", "member", "position_b", "size_b")
+    # Before the partner is known, each side assumes the one that needs the least overlap.
+    smaller = smaller.where(_is_early("a", size_a * (2 * threshold / (1 + threshold))))
+    larger = larger.where(_is_early("b", size_b * threshold))
     return (
-        spread_join(probes, members.selectExpr("owner AS b", "member"), ["b", "member"])
+        spread_join(smaller, larger, ["member"])
+        .where("(size_a, a) < (size_b, b)")
+        .where((size_a + _SLACK >= needed) & _is_early("a", needed) & _is_early("b", needed))
         .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.expr("count(*) AS shared"))
-        .selectExpr("a", "b", "shared", "shared / (size_a + size_b - shared) AS similarity")
-        .where(f"similarity >= {threshold!r}D")
+        .count()
+        .where(F.col("count") + _SLACK >= F.least(needed, F.lit(_EVIDENCE)))
+        .drop("count")
     )

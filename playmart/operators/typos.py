@@ -7,7 +7,7 @@ the edit distance of the whole texts then decides.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import spread_join
@@ -15,14 +15,17 @@ from playmart.operators.joins import spread_join
 _SEGMENTS = 3
 
 
-def _remainders(text: str, length_changes: Sequence[int]) -> Column:
-    """Hashes of the text around each segment, cut as for a text longer by `length_changes`."""
-    before = f"size * segment DIV {_SEGMENTS}"
-    after = f"size - size * (segment + 1) DIV {_SEGMENTS}"
-    remainder = f"xxhash64(size, segment, left({text}, {before}), right({text}, {after}))"
-    sizes = ", ".join(f"length({text}) + {change}" for change in length_changes)
-    per_size = f"transform(sequence(0, {_SEGMENTS - 1}), segment -> {remainder})"
-    return F.expr(f"explode(flatten(transform(array({sizes}), size -> {per_size})))")
+def _with_remainders(rows: DataFrame, text: str, length_changes: Sequence[int]) -> DataFrame:
+    """Add a hash of the text around each segment, cut as for a text longer by `length_changes`."""
+    size, segment = F.length(text) + F.col("_change"), F.col("_segment")
+    before = F.left(text, F.floor(size * segment / _SEGMENTS))
+    after = F.right(text, size - F.floor(size * (segment + 1) / _SEGMENTS))
+    return (
+        rows.withColumn("_change", F.explode(F.lit(list(length_changes))))
+        .withColumn("_segment", F.explode(F.lit(list(range(_SEGMENTS)))))
+        .withColumn("_remainder", F.xxhash64(size, segment, before, after))
+        .drop("_change", "_segment")
+    )
 
 
 def join_within_one_edit(
@@ -30,8 +33,8 @@ def join_within_one_edit(
 ) -> DataFrame:
     """Join rows with equal `keys` whose texts are 0 or 1 `edits` apart. A pair can repeat."""
     pairs = spread_join(
-        rows.withColumn("_remainder", _remainders(text, (-1, 0, 1))),
-        other.withColumn("_remainder", _remainders(other_text, (0,))),
+        _with_remainders(rows, text, (-1, 0, 1)),
+        _with_remainders(other, other_text, (0,)),
         [*keys, "_remainder"],
     )
     edits = F.levenshtein(text, other_text, threshold=1)

@@ -1,12 +1,19 @@
-"""Loads that enforce the star's constraints and quarantine the offenders with a reason."""
+"""Loads that enforce the star's constraints and quarantine the offenders with a reason.
+
+A database would abort on the first bad row. Here every row lands either in the table or, uncut,
+in its quarantine; `strict` brings back the abort, before anything is written.
+"""
+
+import operator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from playmart.functions.clock import instant
-from playmart.operators import constraints
 from playmart.schemas import EVENT_TYPES, LINE_FACTS
-from playmart.sources.store import Store
-from playmart.sources.table import Table
+from playmart.sinks import constraints
+from playmart.sinks.store import Store
+from playmart.sinks.table import Table
 from playmart.star.plays import play_rows
 from playmart.star.tables import SONGPLAYS, SONGS
 
@@ -32,7 +39,7 @@ def load_checked_songs(store: Store, records: DataFrame, strict: bool = False) -
     """
     rules = {
         **constraints.not_null_rules([*SONGS.key, *SONGS.required]),
-        "too_long": " OR ".join(constraints.length_rules(SONGS.max_chars).values()),
+        "too_long": reduce(operator.or_, constraints.length_rules(SONGS.max_chars).values()),
     }
     checked = constraints.with_first_violation(records, rules)
     checked = constraints.with_duplicate_keys(checked, SONGS.key, ["source_file"])

@@ -1,15 +1,19 @@
-"""Merging the daily event CSV files into one data set of the rows that name an artist."""
+"""Merging the daily event CSV files into one data set of the rows that name an artist.
+
+The result has the eleven fields that the serving tables need, for tools that read only CSV.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.schemas import camel_case
-from playmart.scratch import written
+from playmart.scratch import spooled
+from playmart.sinks.store import Store
+from playmart.sinks.table import Table
 from playmart.sources.event_csv import CSV_DIALECT, read_event_csv
 from playmart.sources.rejects import REJECT_COLUMNS, rejected, rejects_table
-from playmart.sources.store import Store
-from playmart.sources.table import Table
 from playmart.steps import in_parallel
 
 log = logging.getLogger(__name__)
@@ -35,8 +39,6 @@ CONSOLIDATED_EVENTS = Table(
     options={**CSV_DIALECT, "header": "true", "quoteAll": "true", "multiLine": "true"},
 )
 
-_IS_KEPT = "reason IS NULL AND artist IS NOT NULL"
-
 
 def consolidate_csv_folder(spark: SparkSession, csv_folder: str, location: str) -> dict[str, int]:
     """Run `consolidate_events` on every file below `csv_folder`."""
@@ -49,19 +51,19 @@ def consolidate_events(store: Store, records: DataFrame) -> dict[str, int]:
     Values stay the text they were, junk included. Malformed records are set aside. Returns the
     number of files that held records, of records read and of records written.
     """
-    records = written(records.selectExpr(*REJECT_COLUMNS, *KEPT_FIELDS))
-    kept = records.where(_IS_KEPT).selectExpr(*KEPT_FIELDS).toDF(*CONSOLIDATED_EVENTS.columns)
-    counts = records.selectExpr(
-        "count(DISTINCT source_file) AS files_read",
-        "count(*) AS records_read",
-        f"count_if({_IS_KEPT}) AS records_written",
-    )
-    with store.transaction():
+    is_kept = F.isnull("reason") & F.isnotnull("artist")
+    with spooled(records.select(*REJECT_COLUMNS, *KEPT_FIELDS)) as parsed, store.transaction():
+        kept = parsed.where(is_kept).select(*KEPT_FIELDS).toDF(*CONSOLIDATED_EVENTS.columns)
+        counts = parsed.agg(
+            F.count_distinct("source_file").alias("files_read"),
+            F.count("*").alias("records_read"),
+            F.count_if(is_kept).alias("records_written"),
+        )
         report, *_ = in_parallel(
             store.spark,
             lambda: counts.first().asDict(),
             lambda: store.replace(CONSOLIDATED_EVENTS, kept),
-            lambda: store.replace(rejects_table(CONSOLIDATED_EVENTS.name), rejected(records)),
+            lambda: store.replace(rejects_table(CONSOLIDATED_EVENTS.name), rejected(parsed)),
         )
     log.info("kept %(records_written)d of %(records_read)d records in %(files_read)d files", report)
     return report

@@ -1,16 +1,14 @@
-"""Incremental loads of the dimensions. A load that stops leaves the earlier table readable."""
+"""Loads of single dimensions. A load that stops leaves the earlier table readable."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions.clock import HOUR, instant, period_number
-from playmart.functions.nulls import filled
-from playmart.operators.loading import insert_absent
-from playmart.operators.ranking import last_per_key
-from playmart.operators.sequences import runs_of
+from playmart.functions.columns import filled
 from playmart.schemas import FILE_ORDER
+from playmart.sinks.load_modes import insert_absent, stored_rows
+from playmart.sinks.store import Store
+from playmart.sinks.table import Table
 from playmart.sources import rejects
-from playmart.sources.store import Store
-from playmart.sources.table import Table
 from playmart.star import dimensions
 from playmart.star.plays import complete_plays
 from playmart.star.tables import ARTISTS, BY_MONTH, SONGS, TIME, USERS
@@ -50,66 +48,58 @@ def upsert_users(store: Store, events: DataFrame) -> DataFrame:
     of their last play by event time. Returns the merged table with each user's `action`:
     'inserted', 'updated' or 'unchanged'.
     """
-    with store.transaction():
-        store.create(USERS)
-        before = store.read(USERS.name).alias("stored")
-        seen = dimensions.current_users(complete_plays(events)).alias("seen")
-        merged = before.join(seen, "user_id", "full").selectExpr(
-            "user_id",
-            *(
-                f"IF(stored.user_id IS NULL, seen.{name}, stored.{name}) AS {name}"
-                for name in dimensions.USER_IDENTITY
-            ),
-            "coalesce(seen.level, stored.level) AS level",
-        )
-        store.replace(USERS, merged)
-    action = """
-        CASE WHEN stored.user_id IS NULL THEN 'inserted'
-             WHEN merged.level IS DISTINCT FROM stored.level THEN 'updated'
-             ELSE 'unchanged' END AS action"""
-    after = store.read(USERS.name).alias("merged")
-    return after.join(before, "user_id", "left").selectExpr("merged.*", action)
+    stored = stored_rows(store, USERS).alias("stored")
+    seen = dimensions.current_users(complete_plays(events)).alias("seen")
+    is_new = F.isnull("stored.user_id")
+    identity = (
+        F.when(is_new, F.col(f"seen.{name}")).otherwise(F.col(f"stored.{name}")).alias(name)
+        for name in dimensions.USER_IDENTITY
+    )
+    level = F.coalesce("seen.level", "stored.level").alias("level")
+    store.replace(USERS, stored.join(seen, "user_id", "full").select("user_id", *identity, level))
 
+    action = (
+        F.when(is_new, "inserted")
+        .when(F.equal_null("merged.level", "stored.level"), "unchanged")
+        .otherwise("updated")
+    )
+    merged = store.read(USERS.name).alias("merged")
+    return merged.join(stored, "user_id", "left").select("merged.*", action.alias("action"))
 
-def write_level_history(store: Store, events: DataFrame) -> None:
-    """Replace the history of subscription levels: one row per unbroken run of a user's level.
 
-    Of a user's events at the same instant the one delivered last counts, and late events take
-    their place by event time. A user's periods neither overlap nor leave gaps.
-    """
-    known = events.where(filled("user_id", "ts", "level"))
-    levels = last_per_key(known, ["user_id", "ts"], FILE_ORDER, ["level"])
-    periods = (
-        runs_of(levels, "user_id", "ts", "level", period_number("ts", HOUR))
-        .withColumns({"valid_from": instant("starts"), "valid_to": instant("ends")})
-        .selectExpr("*", "run AS version", "ends IS NULL AS is_current")
-    )
-    store.replace(LEVEL_HISTORY, periods)
+def write_level_history(store: Store, events: DataFrame) -> None:
+    """Replace the history of subscription levels, by which a play gets the level then held."""
+    store.replace(LEVEL_HISTORY, dimensions.level_periods(events))
 
 
 def write_event_times(store: Store, events: DataFrame) -> None:
-    """Replace the time dimension of all event times, in month folders."""
+    """Replace the time dimension of all event times, in year and month folders."""
     store.replace(EVENT_TIMES, dimensions.event_times(events))
 
 
-def merge_songs(store: Store, records: DataFrame) -> None:
-    """Add the song ids of a delivery that the songs table lacks, each from its first file."""
+def merge_songs(store: Store, records: DataFrame) -> DataFrame:
+    """Add the song ids of a delivery that the songs table lacks, and return the added rows.
+
+    An id's first file by name wins whole. A stored row never changes, even where the new record
+    is fuller. Unreadable records, and those without id, title or duration, are set aside.
+    """
     records = rejects.with_reject_columns(records)
-    _merge_delivery(store, SONGS, dimensions.song_rows(records, *rejects.REJECT_COLUMNS))
+    return _merge_delivery(store, SONGS, dimensions.song_rows(records, *rejects.REJECT_COLUMNS))
 
 
-def merge_artists(store: Store, records: DataFrame) -> None:
-    """Add the artist ids of a delivery that the artists table lacks, each from its first file."""
+def merge_artists(store: Store, records: DataFrame) -> DataFrame:
+    """Like `merge_songs` for the artists table, whose records need an artist id and a name."""
     records = rejects.with_reject_columns(records)
-    _merge_delivery(store, ARTISTS, dimensions.artist_rows(records, *rejects.REJECT_COLUMNS))
+    return _merge_delivery(store, ARTISTS, dimensions.artist_rows(records, *rejects.REJECT_COLUMNS))
 
 
-def _merge_delivery(store: Store, table: Table, rows: DataFrame) -> None:
+def _merge_delivery(store: Store, table: Table, rows: DataFrame) -> DataFrame:
     checked = rejects.reject_unless(rows, filled(*table.key, *table.required), "incomplete")
     aside = rejects.rejects_table(table.name)
     with store.transaction():
-        in_parallel(
+        added, _ = in_parallel(
             store.spark,
             lambda: insert_absent(store, table, rejects.usable(checked), FILE_ORDER),
             lambda: insert_absent(store, aside, rejects.rejected(checked), FILE_ORDER),
         )
+    return store.read_load(table, added)

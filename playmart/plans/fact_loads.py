@@ -1,30 +1,28 @@
-"""Incremental loads of the songplays fact. Each kind keeps its own variant of the table."""
+"""Incremental loads of the songplays fact.
 
-from pyspark.sql import Column, DataFrame
+All of them take the plays with a time and a user, and give each the exactly matching record with
+the smallest song id. They differ in how new rows meet stored ones, and each keeps its own variant
+of the table, so a store is loaded in one of these ways only.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import instant
-from playmart.functions.keys import FINGERPRINT_TYPE
-from playmart.operators.loading import merge_partitions
 from playmart.operators.serial import with_serial
-from playmart.schemas import EVENT_TYPES
-from playmart.scratch import written
-from playmart.sources.store import Store
-from playmart.sources.table import Table
+from playmart.schemas import EVENT_TYPES, FILE_ORDER
+from playmart.scratch import spooled
+from playmart.sinks.load_modes import merge_partitions
+from playmart.sinks.store import Store
+from playmart.sinks.table import Table
 from playmart.star.facts import FACT_FIELDS, songplay_rows, with_month
-from playmart.star.matching import MATCH_KEY, first_match, listened_plays, song_lookup
-from playmart.star.plays import play_rows
-from playmart.star.tables import BY_MONTH, MONTH_COLUMNS, PLAY_COLUMNS, SONGPLAYS
+from playmart.star.matching import MATCH_KEY, SONG_IDS, first_match, matched_plays, song_lookup
+from playmart.star.plays import distinct_events, play_rows
+from playmart.star.tables import MONTHLY_SONGPLAYS, PLAY_COLUMNS, SONGPLAYS
 from playmart.steps import in_parallel
 
-ARRIVAL_ORDER = ("landed_at", "source_file", "line_no")
+ARRIVAL_ORDER = ("landed_at", *FILE_ORDER)
 
-MONTHLY_SONGPLAYS = Table(
-    SONGPLAYS.name,
-    {"event_key": FINGERPRINT_TYPE, **PLAY_COLUMNS, **MONTH_COLUMNS},
-    key=["event_key"],
-    partition_by=BY_MONTH,
-)
 MATCHED_PLAYS = Table(SONGPLAYS.name, PLAY_COLUMNS)
 UNMATCHED_PLAYS = Table(
     "unmatched_plays", {name: EVENT_TYPES[name] for name in (*MATCH_KEY, *FACT_FIELDS)}
@@ -39,31 +37,41 @@ def append_with_serial(store: Store, events: DataFrame, records: DataFrame) -> N
     matched = first_match(play_rows(events, "ts", "user_id"), song_lookup(records))
     rows = songplay_rows(matched, *ARRIVAL_ORDER)
     with store.transaction():
-        store.create(SONGPLAYS)
-        (last_id,) = store.read(SONGPLAYS.name).selectExpr("coalesce(max(songplay_id), 0)").first()
-        store.append(SONGPLAYS, with_serial(rows, "songplay_id", last_id + 1, ARRIVAL_ORDER))
+        first_id = _greatest_songplay_id(store) + 1
+        store.append(SONGPLAYS, with_serial(rows, "songplay_id", first_id, ARRIVAL_ORDER))
+
 
+def _greatest_songplay_id(store: Store) -> int:
+    """Ids rise from load to load, so only the latest load that has rows needs to be read."""
+    for load in reversed(store.loads(SONGPLAYS.name)):
+        (greatest,) = store.read_load(SONGPLAYS, load).agg(F.max("songplay_id")).first()
+        if greatest is not None:
+            return greatest
+    return 0
 
-def backfill_months(store: Store, events: DataFrame, records: DataFrame) -> Column:
+
+def backfill_months(store: Store, events: DataFrame, records: DataFrame) -> DataFrame:
     """Bring matched plays into the monthly fact, rewriting only the months they fall into.
 
     A play that is stored already is not stored again, so any sequence of backfills ends in the
-    same rows as one full build. Returns a filter that selects the rewritten months.
+    same rows as one full build. Returns the rows of the rewritten months.
     """
 
     def add_absent(stored: DataFrame, new: DataFrame) -> DataFrame:
         return stored.unionByName(new.join(stored, "event_key", "left_anti"))
 
-    matched = first_match(listened_plays(events, *FACT_FIELDS), song_lookup(records))
-    rows = written(with_month(songplay_rows(matched, "event_key")))
-    return merge_partitions(store, MONTHLY_SONGPLAYS, rows, add_absent)
+    matched = matched_plays(events, song_lookup(records), *SONG_IDS, *FACT_FIELDS)
+    rows = with_month(songplay_rows(matched, "event_key"))
+    rewritten = merge_partitions(store, MONTHLY_SONGPLAYS, rows, add_absent)
+    return store.read_load(MONTHLY_SONGPLAYS, rewritten)
 
 
 def load_keeping_unmatched(store: Store, events: DataFrame, records: DataFrame) -> None:
     """Replace the fact by the distinct matched plays, and keep the others for `repair_fact`."""
-    plays = first_match(listened_plays(events, *FACT_FIELDS), song_lookup(records), "left")
-    timed = plays.withColumn("start_time", instant("ts"))
-    store.split(timed, MATCHED_PLAYS, UNMATCHED_PLAYS, F.col("song_id").isNull())
+    plays = distinct_events(play_rows(events, "ts", "user_id"), *UNMATCHED_PLAYS.columns)
+    looked_up = first_match(plays, song_lookup(records), "left")
+    timed = looked_up.withColumn("start_time", instant("ts"))
+    store.split(timed, MATCHED_PLAYS, UNMATCHED_PLAYS, F.isnull("song_id"))
 
 
 def repair_fact(store: Store, new_records: DataFrame) -> DataFrame:
@@ -71,12 +79,11 @@ def repair_fact(store: Store, new_records: DataFrame) -> DataFrame:
 
     Stored fact rows are neither read nor changed, and a second repair finds nothing to move.
     """
-    lookup = written(song_lookup(new_records))
-    with store.transaction():
+    with spooled(song_lookup(new_records)) as lookup, store.transaction():
         waiting = store.read(UNMATCHED_PLAYS.name)
-        in_parallel(
+        added, _ = in_parallel(
             store.spark,
             lambda: store.append(MATCHED_PLAYS, songplay_rows(first_match(waiting, lookup))),
             lambda: store.replace(UNMATCHED_PLAYS, first_match(waiting, lookup, "left_anti")),
         )
-    return store.read(MATCHED_PLAYS.name, last_load_only=True)
+    return store.read_load(MATCHED_PLAYS, added)

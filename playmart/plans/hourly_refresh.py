@@ -8,7 +8,7 @@ from playmart.functions.clock import Weekdays
 from playmart.plans import staging
 from playmart.quality.checks import Check, run_checks
 from playmart.sources.folders import read_lines, read_whole_files
-from playmart.sources.store import Store
+from playmart.sinks.store import Store
 from playmart.star import dimensions
 from playmart.star.facts import hash_keyed_songplays
 from playmart.star.plays import play_rows
@@ -55,6 +55,10 @@ def refresh_star(
 ) -> None:
     """Stage both feeds, load the fact and the four dimensions, and check the result.
 
+    The fact pairs each play with every record of equal title, artist name and rounded length.
+    Users (from plays), songs and artists are the distinct staged rows that have an id, and time
+    is derived from the fact.
+
     A step that fails leaves no rows behind, so retrying it cannot double any. The seven tables
     are committed together and only if all checks pass; until then readers see the last refresh.
     """

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import Weekdays
 from playmart.functions.text import lies_below
-from playmart.scratch import written
+from playmart.scratch import spooled
 from playmart.sources.folders import read_lines, read_whole_files
 from playmart.sources.json_feeds import parse_log, parse_songs
 from playmart.sources.rejects import usable
-from playmart.sources.store import Store
+from playmart.sinks.store import Store
 from playmart.star.dimensions import artist_rows, song_rows, time_rows, user_rows
 from playmart.star.facts import FACT_FIELDS, songplay_rows, with_month
 from playmart.star.matching import artist_matches, songs_by_artist_name
@@ -67,14 +67,14 @@ def export_songs(store: Store, song_files: DataFrame, artist_folders: bool = Fal
     Artists are written once and refused afterwards.
     """
     # A folder name cannot tell an empty id from a missing one, so neither do the tables.
-    records = _song_records(song_files).withColumn("artist_id", F.expr("nullif(artist_id, '')"))
-    records = written(records)
+    parsed = _song_records(song_files).withColumn("artist_id", F.nullif("artist_id", F.lit("")))
     songs_table = SONGS_IN_ARTIST_FOLDERS if artist_folders else SONGS_BY_YEAR
-    _export(
-        store,
-        songs=lambda: store.replace(songs_table, song_rows(records)),
-        artists=lambda: store.write_once(ARTISTS, artist_rows(records)),
-    )
+    with spooled(parsed) as records:
+        _export(
+            store,
+            songs=lambda: store.replace(songs_table, song_rows(records)),
+            artists=lambda: store.write_once(ARTISTS, artist_rows(records)),
+        )
 
 
 def export_logs(store: Store, song_files: DataFrame, log_lines: DataFrame) -> None:
@@ -86,13 +86,13 @@ def export_logs(store: Store, song_files: DataFrame, log_lines: DataFrame) -> No
     lines = log_lines.where(lies_below("source_file", LOG_ROOT, LOG_DEPTH))
     fields = dict.fromkeys(["artist", *FACT_FIELDS, *USERS.columns])
     events = usable(parse_log(lines, text_columns=["page", *fields]))
-    plays = written(play_rows(events).selectExpr(*fields))
-    _export(
-        store,
-        songplays=lambda: _write_songplays(store, plays, _song_records(song_files)),
-        users=lambda: store.write_once(USERS, user_rows(plays)),
-        time=lambda: store.replace(TIME_BY_MONTH, time_rows(plays, Weekdays.SUNDAY_1)),
-    )
+    with spooled(play_rows(events).select(*fields)) as plays:
+        _export(
+            store,
+            songplays=lambda: _write_songplays(store, plays, _song_records(song_files)),
+            users=lambda: store.write_once(USERS, user_rows(plays)),
+            time=lambda: store.replace(TIME_BY_MONTH, time_rows(plays, Weekdays.SUNDAY_1)),
+        )
 
 
 def _song_records(song_files: DataFrame) -> DataFrame:

@@ -3,13 +3,15 @@
 Each runs its job into a new scratch store and returns what the job wrote, read back.
 """
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.constraints import read_verdicts
-from playmart.operators.loading import load_table
+from playmart.sinks.constraints import read_verdicts
+from playmart.sinks.load_modes import load_table
 from playmart.plans import (
     checked_loads,
     csv_consolidation,
@@ -21,17 +23,17 @@ from playmart.plans import (
     serving,
     staging,
 )
+from playmart.plans.schema_reset import reset_star
 from playmart.plans.star_load import load_star
 from playmart.plans.warehouse_load import load_warehouse
-from playmart.quality.inspection import describe_store
 from playmart.sources.event_csv import parse_event_csv
 from playmart.sources.json_feeds import parse_log, parse_songs
-from playmart.sources.landed import read_landed, read_log_and_catalog
+from playmart.sources.landed import delivered, read_landed, read_log_and_catalog
 from playmart.sources.rejects import usable
-from playmart.sources.store import Store
+from playmart.sinks.store import Store
 from playmart.star import dimensions
 from playmart.star.facts import hash_keyed_songplays
-from playmart.star.tables import ARTISTS, BY_MONTH, SONGPLAYS, SONGS, STAR_TABLES, USERS
+from playmart.star.tables import ARTISTS, BY_MONTH, SONGPLAYS, SONGS, USERS
 from playmart.steps import in_parallel
 
 # The delivery dates at which the incremental queries go from one load to the next.
@@ -40,12 +42,6 @@ JANUARY = date(2019, 1, 1)
 MID_JANUARY = date(2019, 1, 15)
 
 
-def _delivered(rows: DataFrame, since: date | None = None, before: date | None = None) -> DataFrame:
-    if since:
-        rows = rows.where(f"landed_at >= TIMESTAMP_NTZ '{since}'")
-    return rows.where(f"landed_at < TIMESTAMP_NTZ '{before}'") if before else rows
-
-
 def _json_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_landed(spark, data_dir, "song_files"), read_landed(spark, data_dir, "log_lines")
 
@@ -55,16 +51,16 @@ def _csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stacked(label: str, **parts: DataFrame) -> DataFrame:
-    first, second = (rows.selectExpr(f"'{name}' AS {label}", "*") for name, rows in parts.items())
-    return first.unionByName(second, allowMissingColumns=True)
+    """The rows of all `parts`, with the name of their part in the column `label`."""
+    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
 
 
 def star_schema_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a store that holds the stored users, and describe its five empty tables."""
     store = Store.scratch(spark)
     store.replace(USERS, read_landed(spark, data_dir, "stored_users"))
-    store.reset(*STAR_TABLES)
-    return describe_store(store)
+    return reset_star(spark, store.location)
 
 
 def star_load_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +174,7 @@ def user_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_listener_table(spark: SparkSession, data_dir: str, cutoff: date = JANUARY) -> DataFrame:
     """Who listened to each song, with the files from `cutoff` on written over the earlier ones."""
     records = _csv_records(spark, data_dir)
-    loads = _delivered(records, before=cutoff), _delivered(records, since=cutoff)
+    loads = delivered(records, before=cutoff), delivered(records, since=cutoff)
     return _serving_table(serving.SONG_LISTENERS, *loads)
 
 
@@ -196,23 +192,23 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(dimension_loads.LEVEL_HISTORY.name)
 
 
-def _after_two_deliveries(spark: SparkSession, data_dir: str, merge, name: str) -> DataFrame:
+def _after_two_deliveries(
+    spark: SparkSession, data_dir: str, merge: Callable[[Store, DataFrame], DataFrame]
+) -> DataFrame:
     store = Store.scratch(spark)
-    merge(store, read_landed(spark, data_dir, "song_records"))
-    stored = store.read(name)
-    merge(store, parse_songs(read_landed(spark, data_dir, "song_files")))
-    both = _stacked("origin", stored=stored, inserted=store.read(name, last_load_only=True))
-    return both.selectExpr(*stored.columns, "origin")
+    stored = merge(store, read_landed(spark, data_dir, "song_records"))
+    inserted = merge(store, parse_songs(read_landed(spark, data_dir, "song_files")))
+    return _stacked("origin", stored=stored, inserted=inserted).select(*stored.columns, "origin")
 
 
 def songs_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs table after both catalog deliveries, with the origin of each row."""
-    return _after_two_deliveries(spark, data_dir, dimension_loads.merge_songs, SONGS.name)
+    return _after_two_deliveries(spark, data_dir, dimension_loads.merge_songs)
 
 
 def artists_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artists table after both catalog deliveries, with the origin of each row."""
-    return _after_two_deliveries(spark, data_dir, dimension_loads.merge_artists, ARTISTS.name)
+    return _after_two_deliveries(spark, data_dir, dimension_loads.merge_artists)
 
 
 def artists_load_modes(spark: SparkSession, data_dir: str, cutoff: date = DECEMBER) -> DataFrame:
@@ -221,7 +217,7 @@ def artists_load_modes(spark: SparkSession, data_dir: str, cutoff: date = DECEMB
 
     def loaded_twice(mode: str) -> DataFrame:
         store = Store.scratch(spark)
-        for load in (_delivered(records, before=cutoff), records):
+        for load in (delivered(records, before=cutoff), records):
             load_table(store, ARTISTS, dimensions.distinct_artists(load), mode)
         return store.read(ARTISTS.name)
 
@@ -257,7 +253,7 @@ def songplays_append_serial(
     store = Store.scratch(spark)
     events, records = read_log_and_catalog(spark, data_dir)
     for since, before in zip((None, *cutoffs), (*cutoffs, None)):
-        fact_loads.append_with_serial(store, _delivered(events, since, before), records)
+        fact_loads.append_with_serial(store, delivered(events, since, before), records)
     return store.read(SONGPLAYS.name)
 
 
@@ -267,17 +263,14 @@ def songplays_month_backfill(
     """Each month's fact rows before and after backfilling the files from `cutoff` on."""
     store = Store.scratch(spark)
     events, records = read_log_and_catalog(spark, data_dir)
-    fact_loads.backfill_months(store, _delivered(events, before=cutoff), records)
+    fact_loads.backfill_months(store, delivered(events, before=cutoff), records)
     before = store.read(SONGPLAYS.name)
-    rewritten = fact_loads.backfill_months(store, _delivered(events, since=cutoff), records)
-    return (
-        _stacked("moment", before=before, after=store.read(SONGPLAYS.name))
-        .groupBy(*BY_MONTH)
-        .agg(
-            F.expr("count_if(moment = 'before') AS rows_before"),
-            F.expr("count_if(moment = 'after') AS rows_after"),
-        )
-        .withColumn("rewritten", rewritten)
+    rewritten = fact_loads.backfill_months(store, delivered(events, since=cutoff), records)
+    rows = _stacked("part", before=before, after=store.read(SONGPLAYS.name), rewritten=rewritten)
+    return rows.groupBy(*BY_MONTH).agg(
+        F.count_if(F.col("part") == "before").alias("rows_before"),
+        F.count_if(F.col("part") == "after").alias("rows_after"),
+        F.bool_or(F.col("part") == "rewritten").alias("rewritten"),
     )
 
 

@@ -9,18 +9,20 @@ import logging
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from playmart.functions.nulls import filled
+from playmart.functions.columns import filled
 from playmart.schemas import EVENT_FIELDS
-from playmart.sources.store import Store
-from playmart.sources.table import Table
+from playmart.sinks.store import Store
+from playmart.sinks.table import Table
 from playmart.star.facts import FACT_FIELDS, songplay_rows
-from playmart.star.matching import MATCH_KEY, first_match, song_lookup
-from playmart.star.plays import IS_PLAY, complete_plays, distinct_events, with_event_key
+from playmart.star.matching import SONG_IDS, matched_plays, song_lookup
+from playmart.star.plays import complete_plays, is_play, with_event_key
 from playmart.star.tables import PLAY_COLUMNS, SONGPLAYS
 from playmart.steps import in_parallel
 
 log = logging.getLogger(__name__)
 
+COMMITS = 8
+
 SONGPLAYS_BY_FILE = Table(SONGPLAYS.name, {**PLAY_COLUMNS, "source_file": "string"})
 LOADED_FILES = Table(
     "loaded_files",
@@ -33,13 +35,13 @@ def load_unfinished_files(
     store: Store,
     events: DataFrame,
     records: DataFrame,
-    commits: int = 8,
+    commits: int = COMMITS,
     stop_after: int | None = None,
 ) -> int:
     """Load the log files that are not finished yet, in up to `commits` groups.
 
-    `stop_after` ends the run after that many commits, to fit it into a time slot. Returns the
-    number of commits made.
+    A file contributes its distinct complete plays that match a song exactly. `stop_after` ends
+    the run after that many commits, to fit it into a time slot. Returns the number made.
     """
     store.create(SONGPLAYS_BY_FILE, LOADED_FILES)
     finished = store.read(LOADED_FILES.name)
@@ -61,24 +63,24 @@ def _name_ranges(files: DataFrame, count: int) -> list[Row]:
 
 
 def _commit_files(store: Store, events: DataFrame, records: DataFrame) -> None:
-    plays = distinct_events(complete_plays(events), "source_file", *MATCH_KEY, *FACT_FIELDS)
-    songplays = songplay_rows(first_match(plays, song_lookup(records)), "source_file")
-    play = F.when(F.expr(IS_PLAY) & filled(*EVENT_FIELDS), F.col("event_key"))
+    fields = ("source_file", *SONG_IDS, *FACT_FIELDS)
+    matched = matched_plays(complete_plays(events), song_lookup(records), *fields)
+    complete_play = F.when(is_play() & filled(*EVENT_FIELDS), F.col("event_key"))
     files = (
         with_event_key(events)
         .groupBy("source_file")
-        .agg(F.count("*").alias("line_count"), F.count_distinct(play).alias("play_count"))
+        .agg(F.count("*").alias("line_count"), F.count_distinct(complete_play).alias("play_count"))
     )
     with store.transaction():
         in_parallel(
             store.spark,
-            lambda: store.append(SONGPLAYS_BY_FILE, songplays),
+            lambda: store.append(SONGPLAYS_BY_FILE, songplay_rows(matched, "source_file")),
             lambda: store.append(LOADED_FILES, files),
         )
 
 
 def loaded_file_report(store: Store) -> DataFrame:
     """Each finished file with its lines, its plays, and the fact rows that came from it."""
-    stored = store.read(SONGPLAYS_BY_FILE.name).groupBy("source_file").count()
-    report = store.read(LOADED_FILES.name).join(stored, "source_file", "left")
-    return report.selectExpr(*LOADED_FILES.columns, "coalesce(count, 0) AS stored_count")
+    songplays = store.read(SONGPLAYS_BY_FILE.name)
+    stored = songplays.groupBy("source_file").agg(F.count("*").alias("stored_count"))
+    return store.read(LOADED_FILES.name).join(stored, "source_file", "left").fillna(0)

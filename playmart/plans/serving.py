@@ -5,6 +5,7 @@ lookup opens one folder and skips the row groups of other keys, while a very pop
 spreads over many files.
 """
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -12,17 +13,16 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.nulls import filled
+from playmart.functions.columns import filled
 from playmart.functions.numbers import account_number
-from playmart.operators.joins import with_group_totals
-from playmart.operators.loading import overwrite_by_key
-from playmart.operators.serial import with_serial
+from playmart.sinks.load_modes import overwrite_by_key
+from playmart.operators.serial import with_position
 from playmart.schemas import EVENT_TYPES, FILE_ORDER
-from playmart.scratch import written
+from playmart.scratch import spooled
 from playmart.sources.event_csv import read_event_csv, with_numbers
 from playmart.sources.rejects import REJECT_COLUMNS, reject_unless, rejected, rejects_table, usable
-from playmart.sources.store import Store
-from playmart.sources.table import Table
+from playmart.sinks.store import Store
+from playmart.sinks.table import Table
 from playmart.steps import in_parallel
 
 BUCKETS = 8
@@ -33,7 +33,8 @@ _TYPES = {**EVENT_TYPES, "length": "decimal(18,5)", "bucket": "int"}
 class ServingTable:
     """A table that is asked by `lookup_key` and holds one row for each `ordered_by` within it.
 
-    `user_field` says which reading of the logged user id the table takes.
+    `answers` are the columns that a lookup returns. `user_field` names the reading of the logged
+    user id that the table takes: 'user_id' is any number in range, 'account' one of 1 to 18 digits.
     """
 
     name: str
@@ -111,12 +112,11 @@ def load_serving_tables(
     Malformed records and those without a usable key are set aside. A new table gets `buckets`
     folders, and an existing one keeps the number it has.
     """
-    fields = [name for t in tables for name in [*t.table.key, *t.answers, t.user_field]]
+    fields = {name for t in tables for name in [*t.table.key, *t.answers, t.user_field]}
     heard = records.where("reason IS NOT NULL OR artist IS NOT NULL")
     typed = with_numbers(heard.withColumn("account", account_number("user_id")), _TYPES["length"])
-    typed = written(typed.selectExpr(*REJECT_COLUMNS, *dict.fromkeys(fields)))
-    with store.transaction():
-        in_parallel(store.spark, *(partial(_load, store, t, typed, buckets) for t in tables))
+    with spooled(typed.select(*REJECT_COLUMNS, *sorted(fields))) as parsed, store.transaction():
+        in_parallel(store.spark, *(partial(_load, store, t, parsed, buckets) for t in tables))
 
 
 def _load(store: Store, serving: ServingTable, records: DataFrame, buckets: int) -> None:
@@ -145,7 +145,7 @@ def look_up(store: Store, serving: ServingTable, **key: int | str) -> DataFrame:
     """The rows with the given key values, which must include the whole lookup key."""
     values = {name: F.lit(value).cast(_TYPES[name]) for name, value in key.items()}
     values["bucket"] = _bucket(store, serving, [values[name] for name in serving.lookup_key])
-    matches = reduce(Column.__and__, (F.col(name) == value for name, value in values.items()))
+    matches = reduce(operator.and_, (F.col(name) == value for name, value in values.items()))
     return store.read(serving.name).where(matches).drop("bucket")
 
 
@@ -162,16 +162,15 @@ def answer_questions(store: Store, questions: Questions = Questions()) -> DataFr
         {"song": questions.song},
     )
     answers = [
-        look_up(store, serving, **key).selectExpr(
-            f"{number} AS question", f"bigint({serving.ordered_by}) AS place", *serving.answers
+        look_up(store, serving, **key).select(
+            F.lit(number).alias("question"),
+            F.col(serving.ordered_by).cast("bigint").alias("place"),
+            *serving.answers,
         )
         for number, (serving, key) in enumerate(zip(SERVING_TABLES, keys), start=1)
     ]
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers)
+    answer_columns = dict.fromkeys(name for serving in SERVING_TABLES for name in serving.answers)
     # A hit song can have too many listeners for a window over its question.
-    numbered = with_serial(stacked, "serial", order=["question", "place"])
-    return with_group_totals(numbered, ["question"], F.min("serial").alias("first")).selectExpr(
-        "question",
-        "serial - first + 1 AS position",
-        *dict.fromkeys(name for serving in SERVING_TABLES for name in serving.answers),
-    )
+    numbered = with_position(stacked, ["question"], ["place"])
+    return numbered.select("question", "position", *answer_columns)

@@ -15,8 +15,8 @@ from playmart.schemas import CSV_FIELDS, EVENT_KEYS, EVENT_TYPES, SONG_TYPES
 from playmart.sources.event_csv import with_numbers
 from playmart.sources.json_feeds import parse_log, parse_songs
 from playmart.sources.rejects import REJECT_COLUMNS, rejected, rejects_table, with_reject_columns
-from playmart.sources.store import Store
-from playmart.sources.table import Table
+from playmart.sinks.store import Store
+from playmart.sinks.table import Table
 
 _WHOLE = "decimal(18,0)"
 _ROUNDED_SONG_FIELDS = ("artist_latitude", "artist_longitude", "duration")
@@ -39,7 +39,7 @@ JSON_QUARANTINE = Table(
 
 def stage(store: Store, table: Table, records: DataFrame) -> None:
     """Replace `table` by the usable parsed `records`, and its rejects table by the others."""
-    has_fault = F.col("reason").isNotNull()
+    has_fault = F.isnotnull("reason")
     store.split(with_reject_columns(records), table, rejects_table(table.name), has_fault)
 
 
@@ -50,7 +50,7 @@ def stage_events(store: Store, lines: DataFrame, field_map: Mapping[str, str] =
     """
     typed = {
         "length": rounded_whole("length"),
-        "registration": instant("floor(registration)"),
+        "registration": instant(F.floor("registration")),
         "ts": instant("ts"),
     }
     stage(store, STAGING_EVENTS, parse_log(lines, field_map).withColumns(typed))

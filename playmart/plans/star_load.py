@@ -1,29 +1,32 @@
-"""The strict full load: one row per key in every dimension, and plays matched exactly."""
+"""The strict full load: one row per key in the dimensions, and plays matched exactly.
+
+This is the load to run for a star that reports can join without multiplying rows.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.nulls import filled
-from playmart.operators.loading import insert_absent
+from playmart.functions.columns import filled
+from playmart.operators.joins import spread_join
 from playmart.operators.serial import with_serial
 from playmart.plans.staging import quarantine_json
-from playmart.scratch import written
+from playmart.scratch import spooled
+from playmart.sinks.load_modes import insert_absent
+from playmart.sinks.store import Store
 from playmart.sources.folders import read_lines, read_whole_files
 from playmart.sources.json_feeds import parse_log, parse_songs
 from playmart.sources.rejects import reject_unless, usable
-from playmart.sources.store import Store
 from playmart.star.dimensions import artist_rows, current_users, song_rows, time_rows
 from playmart.star.facts import FACT_FIELDS, songplay_rows
-from playmart.star.matching import MATCH_KEY, first_match, song_lookup
+from playmart.star.matching import SONG_IDS, matched_plays, song_lookup
 from playmart.star.plays import complete_plays, distinct_events
 from playmart.star.tables import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS
 from playmart.steps import in_parallel
 
 log = logging.getLogger(__name__)
 
-_IS_JSON_FILE = "endswith(source_file, '.json')"
 _COMPLETE_SONG = ("song_id", "title", "duration", "artist_id", "artist_name")
 
 
@@ -36,34 +39,49 @@ def load_star_from_folders(
 
 
 def load_star(store: Store, song_files: DataFrame, log_lines: DataFrame) -> dict[str, int]:
-    """Rebuild the five star tables from the files named *.json, in one commit.
+    """Parse the files named *.json once and `rebuild_star` from them, all in one commit.
 
-    The first complete song file of an id defines that song or artist. Plays need all 18 event
-    fields; copies within a file count once, copies in other files again. Unreadable texts and
-    incomplete song files go to the quarantine. Returns the number of files of each feed.
+    Unreadable texts and incomplete song files go to the quarantine. Returns the number of files
+    processed of each feed.
     """
-    spark = store.spark
-    songs = parse_songs(song_files.where(_IS_JSON_FILE))
-    songs, events = in_parallel(
-        spark,
-        lambda: written(reject_unless(songs, filled(*_COMPLETE_SONG), "incomplete")),
-        lambda: written(parse_log(log_lines.where(_IS_JSON_FILE))),
-    )
-    plays = complete_plays(usable(events))
-    with store.transaction():
-        store.reset(*STAR_TABLES)
+    is_json_file = F.col("source_file").endswith(".json")
+    parsed_songs = parse_songs(song_files.where(is_json_file))
+    with (
+        spooled(reject_unless(parsed_songs, filled(*_COMPLETE_SONG), "incomplete")) as songs,
+        spooled(parse_log(log_lines.where(is_json_file))) as events,
+        store.transaction(),
+    ):
         files, *_ = in_parallel(
-            spark,
+            store.spark,
             lambda: {"song_files": _count_files(songs), "log_files": _count_files(events)},
-            lambda: _load_catalog_and_fact(store, usable(songs), plays),
-            lambda: store.append(USERS, current_users(plays)),
-            lambda: store.append(TIME, time_rows(distinct_events(plays, "source_file", "ts"))),
+            lambda: rebuild_star(store, usable(events), usable(songs)),
             lambda: quarantine_json(store, events, songs),
         )
     log.info("loaded %(song_files)d song files and %(log_files)d log files", files)
     return files
 
 
+def rebuild_star(store: Store, events: DataFrame, records: DataFrame) -> None:
+    """Empty the five star tables and fill them from typed events and song records.
+
+    * songs and artists: the first complete record of an id, by file name, defines it;
+    * plays need all 18 event fields; copies within a file count once, in other files again;
+    * users: names and gender of the earliest play, level of the latest;
+    * time: one row per play, with ISO weeks and Monday = 0;
+    * songplays: the plays whose title, length and artist name are those of a defined song, the
+      smallest song id winning, numbered from 1 without gaps.
+    """
+    plays = complete_plays(events)
+    with store.transaction():
+        store.reset(*STAR_TABLES)
+        in_parallel(
+            store.spark,
+            lambda: _load_catalog_and_fact(store, records.where(filled(*_COMPLETE_SONG)), plays),
+            lambda: store.append(USERS, current_users(plays)),
+            lambda: store.append(TIME, time_rows(distinct_events(plays, "source_file", "ts"))),
+        )
+
+
 def _count_files(records: DataFrame) -> int:
     return records.select("source_file").distinct().count()
 
@@ -76,7 +94,6 @@ def _load_catalog_and_fact(store: Store, records: DataFrame, plays: DataFrame) -
         lambda: insert_absent(store, ARTISTS, artist_rows(records, *order), order),
     )
     names = store.read(ARTISTS.name).select("artist_id", F.col("name").alias("artist_name"))
-    lookup = song_lookup(store.read(SONGS.name).join(names, "artist_id"), order=["song_id"])
-    once_per_file = distinct_events(plays, "source_file", *MATCH_KEY, *FACT_FIELDS)
-    songplays = songplay_rows(first_match(once_per_file, lookup))
-    store.append(SONGPLAYS, with_serial(songplays, "songplay_id"))
+    lookup = song_lookup(spread_join(store.read(SONGS.name), names, ["artist_id"]), order=["song_id"])
+    once_per_file = matched_plays(plays, lookup, "source_file", *SONG_IDS, *FACT_FIELDS)
+    store.append(SONGPLAYS, with_serial(songplay_rows(once_per_file), "songplay_id"))

@@ -1,13 +1,17 @@
-"""The warehouse load: stage both feeds, then fill the star with distinct rows by artist name."""
+"""The warehouse load: stage both feeds, then fill the star with distinct rows by artist name.
+
+It asks little of the data, since an event only has to name an artist in the catalog. In return
+the fact has a row for every song of that artist, and an id can have several dimension rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.clock import Weekdays
-from playmart.functions.nulls import filled
+from playmart.functions.columns import filled
 from playmart.operators.serial import with_serial
 from playmart.plans import staging
+from playmart.sinks.store import Store
 from playmart.sources.folders import read_lines, read_whole_files
-from playmart.sources.store import Store
 from playmart.star import dimensions
 from playmart.star.facts import FACT_FIELDS, songplay_rows
 from playmart.star.matching import artist_matches, identified, songs_by_artist_name
@@ -26,7 +30,11 @@ def load_warehouse_from_folders(
 def load_warehouse(store: Store, song_files: DataFrame, log_lines: DataFrame) -> None:
     """Rebuild the two staging tables and the five star tables in one commit.
 
-    Keys are not enforced: the dimensions hold distinct rows, so an id can have several.
+    * songplays: see `artist_songplays`;
+    * users: the distinct profiles with an id, from all pages;
+    * songs: the distinct rows with an id, a title and a duration;
+    * artists: the distinct rows, located where their listeners are;
+    * time: the distinct event times, with Sunday = 0.
     """
     with store.transaction():
         store.reset(staging.STAGING_EVENTS, staging.STAGING_SONGS, *STAR_TABLES)
@@ -57,7 +65,7 @@ def artist_songplays(events: DataFrame, records: DataFrame) -> DataFrame:
     """
     attributed = events.where(filled("ts", "user_id", "session_id", "artist"))
     pairs = artist_matches(
-        attributed.selectExpr("artist", *FACT_FIELDS).distinct(),
+        attributed.select("artist", *FACT_FIELDS).distinct(),
         songs_by_artist_name(identified(records)).distinct(),
     )
     by_time = songplay_rows(pairs).repartitionByRange(*PLAY_COLUMNS).distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import instant, utc_date
+from playmart.functions.columns import total
 from playmart.functions.text import path_parts
 from playmart.operators.ranking import last_per_key
 from playmart.operators.sequences import missing_ranges
@@ -14,32 +15,42 @@ from playmart.schemas import EVENT_FIELDS, FILE_ORDER
 from playmart.star.plays import complete_plays, play_rows
 
 _ITEM_KEY = ["session_id", "item_in_session"]
+# A day's file arrives after the day has ended, so a delay of one day is still on time.
+_LATE_FROM_DAYS = 2
 
 
 def file_inventory(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per file of each named raw feed, with its records, bytes and arrival time."""
-
-    def files(feed: str) -> DataFrame:
-        return feeds[feed].groupBy(F.lit(feed).alias("feed"), "source_file").agg(
-            F.expr("count(*) AS record_count"),
-            F.expr("sum(octet_length(raw_text)) AS byte_count"),
-            F.expr("max(landed_at) AS landed_at"),
-        )
+    """One row per file of each named raw feed, with its records, bytes and arrival time.
 
+    Nothing is parsed, so headers, blank and broken records all count.
+    """
+    sized = (
+        rows.select(F.lit(feed).alias("feed"), "source_file", "landed_at", "raw_text")
+        for feed, rows in feeds.items()
+    )
     parts = path_parts("source_file")
     return (
-        reduce(DataFrame.union, map(files, feeds))
+        reduce(DataFrame.union, sized)
+        .groupBy("feed", "source_file")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.sum(F.octet_length("raw_text")).alias("byte_count"),
+            F.max("landed_at").alias("landed_at"),
+        )
         .withColumns(parts)
-        .selectExpr("feed", "source_file", *parts, "record_count", "byte_count", "landed_at")
+        .select("feed", "source_file", *parts, "record_count", "byte_count", "landed_at")
     )
 
 
 def delivered_plays(events: DataFrame) -> DataFrame:
-    """The complete, distinct plays, with how many `copies` came and in how many `files`."""
+    """The complete, distinct plays, with how many `copies` came and in how many `files`.
+
+    The sum of `files` is what a load that removes repeats only within each file would keep.
+    """
     return (
         complete_plays(events)
         .groupBy(*EVENT_FIELDS)
-        .agg(F.expr("count(*) AS copies"), F.expr("count(DISTINCT source_file) AS files"))
+        .agg(F.count("*").alias("copies"), F.count_distinct("source_file").alias("files"))
         .withColumn("ts", instant("ts"))
         .withColumnRenamed("ts", "start_time")
     )
@@ -50,51 +61,59 @@ def reconcile_feeds(json_events: DataFrame, csv_events: DataFrame) -> DataFrame:
 
     In each feed the last record of an item counts, and an empty text is the same as none.
     """
-
-    def last_plays(events: DataFrame, feed: str) -> DataFrame:
-        plays = play_rows(events).where("session_id >= 0 AND item_in_session >= 0")
-        return last_per_key(plays, _ITEM_KEY, FILE_ORDER, ["artist", "song"]).selectExpr(
-            *_ITEM_KEY, f"struct(nullif(artist, '') AS artist, nullif(song, '') AS song) AS {feed}"
-        )
-
-    status = """
-        CASE WHEN csv IS NULL THEN 'json_only' WHEN json IS NULL THEN 'csv_only'
-             ELSE 'different' END AS status"""
+    status = (
+        F.when(F.isnull("csv"), "json_only").when(F.isnull("json"), "csv_only").otherwise("different")
+    )
+    sides = (
+        F.col(f"{feed}.{field}").alias(f"{feed}_{field}")
+        for feed in ("json", "csv")
+        for field in ("artist", "song")
+    )
     return (
-        last_plays(json_events, "json")
-        .join(last_plays(csv_events, "csv"), _ITEM_KEY, "full")
+        _last_plays(json_events, "json")
+        .join(_last_plays(csv_events, "csv"), _ITEM_KEY, "full")
         .where("json IS DISTINCT FROM csv")
-        .selectExpr(
-            *_ITEM_KEY,
-            status,
-            "json.artist AS json_artist",
-            "json.song AS json_song",
-            "csv.artist AS csv_artist",
-            "csv.song AS csv_song",
-        )
+        .select(*_ITEM_KEY, status.alias("status"), *sides)
     )
 
 
+def _last_plays(events: DataFrame, feed: str) -> DataFrame:
+    plays = play_rows(events).where("session_id >= 0 AND item_in_session >= 0")
+    heard = F.struct(*(F.nullif(name, F.lit("")).alias(name) for name in ("artist", "song")))
+    last = last_per_key(plays, _ITEM_KEY, FILE_ORDER, ["artist", "song"])
+    return last.select(*_ITEM_KEY, heard.alias(feed))
+
+
 def late_arrivals(events: DataFrame) -> DataFrame:
-    """Per delivery day, how many events were on time, late, ahead of the clock or undated."""
-    delay = F.datediff(F.to_date("landed_at"), utc_date("ts"))
+    """Per delivery day, how many events were on time, late, ahead of the clock or undated.
+
+    `max_delay_days` and `days_reopened` tell how far back an incremental load has to reach.
+    """
+    landed_date = F.col("landed_at").cast("date")
+    delay = F.col("delay")
+    is_late = delay >= _LATE_FROM_DAYS
     return (
-        events.groupBy(F.to_date("landed_at").alias("landed_date"), delay.alias("delay"))
+        events.groupBy(
+            landed_date.alias("landed_date"), F.datediff(landed_date, utc_date("ts")).alias("delay")
+        )
         .count()
         .groupBy("landed_date")
         .agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(IF(delay IN (0, 1), count, 0)) AS on_time"),
-            F.expr("sum(IF(delay >= 2, count, 0)) AS late"),
-            F.expr("sum(IF(delay < 0, count, 0)) AS ahead"),
-            F.expr("sum(IF(delay IS NULL, count, 0)) AS undated"),
-            F.expr("max(delay) AS max_delay_days"),
-            F.expr("count_if(delay >= 2) AS days_reopened"),
+            total("count").alias("row_count"),
+            total("count", where=(delay >= 0) & ~is_late).alias("on_time"),
+            total("count", where=is_late).alias("late"),
+            total("count", where=delay < 0).alias("ahead"),
+            total("count", where=delay.isNull()).alias("undated"),
+            F.max(delay).alias("max_delay_days"),
+            F.count_if(is_late).alias("days_reopened"),
         )
     )
 
 
 def item_gaps(events: DataFrame) -> DataFrame:
-    """The runs of item numbers that are missing from each session, which mark lost events."""
+    """The runs of item numbers that are missing from each session, which mark lost events.
+
+    Losses after a session's greatest number cannot be seen.
+    """
     gaps = missing_ranges(events, "session_id", "item_in_session")
-    return gaps.selectExpr("*", "last_missing - first_missing + 1 AS missing_count")
+    return gaps.withColumn("missing_count", F.col("last_missing") - F.col("first_missing") + 1)

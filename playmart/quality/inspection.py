@@ -7,10 +7,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.nulls import filled
+from playmart.functions.columns import filled, total
 from playmart.scratch import checkpointed
-from playmart.sources.store import Store
-from playmart.sources.table import Table
+from playmart.sinks.store import Store
+from playmart.sources.literals import literal_rows
 from playmart.steps import in_parallel
 
 log = logging.getLogger(__name__)
@@ -24,35 +24,28 @@ ALLOWED_TYPES = {
     "start_time": {"timestamp", "timestamp_ntz"},
 }
 
-_DESCRIPTION = Table(
-    "description",
-    {
-        "table_name": "string",
-        "column_name": "string",
-        "position": "int",
-        "data_type": "string",
-        "is_key": "boolean",
-        "required": "boolean",
-        "row_count": "bigint",
-    },
-)
+_DESCRIPTION_TYPES = {
+    "table_name": "string",
+    "column_name": "string",
+    "position": "int",
+    "data_type": "string",
+    "is_key": "boolean",
+    "required": "boolean",
+}
 _FAULT_COUNTS = ("null_keys", "repeated_keys", "null_required")
 
 
 def describe_store(store: Store) -> DataFrame:
     """One row per column of every table in the store, with the table's number of rows."""
-    described = (_describe_table(store, name) for name in store.names())
-    return reduce(DataFrame.union, described, _DESCRIPTION.empty(store.spark))
-
-
-def _describe_table(store: Store, name: str) -> DataFrame:
-    table, rows = store.definition(name), store.read(name)
-    required = {*table.key, *table.required}
-    columns = ", ".join(
-        f"struct('{column}', {position}, '{kind}', {column in table.key}, {column in required})"
-        for position, (column, kind) in enumerate(rows.dtypes, start=1)
-    )
-    return rows.groupBy().count().selectExpr(f"'{name}'", f"inline(array({columns}))", "count")
+    described, row_count = [], F.lit(None).cast("bigint")
+    for name in store.names():
+        table, rows = store.definition(name), store.read(name)
+        required = {*table.key, *table.required}
+        for position, (column, kind) in enumerate(rows.dtypes, start=1):
+            described.append((name, column, position, kind, column in table.key, column in required))
+        counted = rows.groupBy().count().scalar()
+        row_count = F.when(F.col("table_name") == name, counted).otherwise(row_count)
+    return literal_rows(store.spark, described, _DESCRIPTION_TYPES).withColumn("row_count", row_count)
 
 
 def preview(store: Store, name: str, count: int = 5) -> DataFrame:
@@ -62,10 +55,12 @@ def preview(store: Store, name: str, count: int = 5) -> DataFrame:
 
 
 def sanity_report(store: Store, names: Sequence[str]) -> DataFrame:
-    """Count the rows of each table that break its declared key or lack a required column.
+    """Check each table against its declaration, to see whether a load can be trusted.
 
-    Faults and wrong types are logged as warnings, never raised. A preview of each table is
-    logged along with them.
+    One row per table: its `row_count`, the rows with a null in the key (`null_keys`), the key
+    values that several rows hold (`repeated_keys`), the rows that lack a required column
+    (`null_required`), whether the column types are allowed ones, and whether the counts `passed`.
+    Faults are logged as warnings, never raised, and a preview of each table is logged with them.
     """
     counts = reduce(DataFrame.union, (_count_faults(store, name) for name in names))
     report, *_ = in_parallel(
@@ -89,18 +84,18 @@ def _log_preview(store: Store, name: str) -> None:
 def _count_faults(store: Store, name: str) -> DataFrame:
     table, rows = store.definition(name), store.read(name)
     types_ok = all(kind in ALLOWED_TYPES.get(column, {kind}) for column, kind in rows.dtypes)
-    per_key = rows.groupBy(*table.key).agg(
-        F.count("*").alias("holders"), F.count_if(~filled(*table.required)).alias("lacking")
-    )
+    has_whole_key = filled(*table.key)
+    is_repeated = has_whole_key & (F.col("holders") > 1) if table.key else F.lit(False)
     return (
-        per_key.withColumn("whole_key", filled(*table.key))
-        .selectExpr(
-            f"'{name}' AS table_name",
-            "coalesce(sum(holders), 0) AS row_count",
-            "coalesce(sum(holders) FILTER (WHERE NOT whole_key), 0) AS null_keys",
-            f"count_if({bool(table.key)} AND whole_key AND holders > 1) AS repeated_keys",
-            "coalesce(sum(lacking), 0) AS null_required",
-            f"{types_ok} AS types_ok",
+        rows.groupBy(*table.key)
+        .agg(F.count("*").alias("holders"), F.count_if(~filled(*table.required)).alias("lacking"))
+        .select(
+            F.lit(name).alias("table_name"),
+            total("holders").alias("row_count"),
+            total("holders", where=~has_whole_key).alias("null_keys"),
+            F.count_if(is_repeated).alias("repeated_keys"),
+            total("lacking").alias("null_required"),
+            F.lit(types_ok).alias("types_ok"),
         )
-        .withColumn("passed", F.expr(f"{' + '.join(_FAULT_COUNTS)} = 0"))
+        .withColumn("passed", F.greatest(*_FAULT_COUNTS) == 0)
     )

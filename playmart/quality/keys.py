@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import SECOND, instant
+from playmart.functions.columns import filled, floor_div
 from playmart.functions.keys import play_key
-from playmart.functions.nulls import filled
-from playmart.operators.joins import with_group_totals
-from playmart.star.plays import IS_PLAY, distinct_events, play_rows
+from playmart.operators.joins import spread_join, with_group_totals
+from playmart.star.plays import is_play, play_rows, with_event_key
 from playmart.star.tables import SONGS, USERS
 
 _SONG_ATTRIBUTES = ("artist_id", "duration", "title", "year")
@@ -17,23 +17,29 @@ _ARTIST_ATTRIBUTES = ("artist_latitude", "artist_location", "artist_longitude",
 
 
 def profiles_per_user(events: DataFrame) -> DataFrame:
-    """The distinct user profiles, whether each occurs in a play, and how many its user has."""
+    """The distinct user profiles, whether each occurs in a play, and how many its user has.
+
+    A `profile_count` above 1 marks a user whose plays a join with this dimension would multiply.
+    """
     profiles = (
         events.where("user_id IS NOT NULL")
         .groupBy(*USERS.columns)
-        .agg(F.expr(f"count_if({IS_PLAY}) > 0 AS in_plays"))
+        .agg((F.count_if(is_play()) > 0).alias("in_plays"))
     )
-    return with_group_totals(profiles, ["user_id"], F.expr("count(*) AS profile_count"))
+    return with_group_totals(profiles, ["user_id"], F.count("*").alias("profile_count"))
 
 
 def song_versions(records: DataFrame) -> DataFrame:
     """The distinct song rows, whether each is complete, and how many records stand behind it."""
     complete = filled(*SONGS.key, *SONGS.required).alias("complete")
-    return records.groupBy(*SONGS.columns, complete).agg(F.expr("count(*) AS record_count"))
+    return records.groupBy(*SONGS.columns, complete).agg(F.count("*").alias("record_count"))
 
 
 def key_conflicts(records: DataFrame) -> DataFrame:
-    """The song and artist ids whose records disagree, and in which attributes."""
+    """The song and artist ids whose records disagree, and in which attributes.
+
+    Exact repeats are no conflict, while null counts as a value of its own.
+    """
     songs = _conflicts(records, "song", _SONG_ATTRIBUTES)
     return songs.union(_conflicts(records, "artist", _ARTIST_ATTRIBUTES))
 
@@ -41,51 +47,57 @@ def key_conflicts(records: DataFrame) -> DataFrame:
 def _conflicts(records: DataFrame, entity: str, attributes: Sequence[str]) -> DataFrame:
     key = f"{entity}_id"
     # Inside a struct, null is a value like any other.
-    differing = ", ".join(
-        f"IF(min(struct({name})) <> max(struct({name})), '{name}', NULL)" for name in attributes
-    )
+    differing = (F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in attributes)
     return (
         records.where(filled(key))
         .groupBy(key, *attributes)
         .count()
         .groupBy(F.lit(entity).alias("entity"), F.col(key).alias("entity_id"))
         .agg(
-            F.expr("sum(count) AS record_count"),
-            F.expr("count(*) AS version_count"),
-            F.expr(f"concat_ws(',', {differing}) AS differing"),
+            F.sum("count").alias("record_count"),
+            F.count("*").alias("version_count"),
+            F.concat_ws(",", *differing).alias("differing"),
         )
         .where("version_count > 1")
     )
 
 
 def duplicate_songs(records: DataFrame) -> DataFrame:
-    """Map song ids that agree in artist, title and rounded duration to the smallest of them."""
+    """Map song ids that agree in artist, title and rounded duration to the smallest of them.
+
+    The hourly refresh compares songs that way, so it stores a play once for each such id.
+    """
     recording = ["artist_name", "title", "seconds"]
-    entries = records.selectExpr(
-        "artist_name", "title", "try_cast(round(duration) AS bigint) AS seconds", "song_id"
-    )
+    timed = records.withColumn("seconds", F.round("duration").try_cast("bigint"))
+    entries = timed.where(filled(*recording, "song_id")).select(*recording, "song_id").distinct()
     return with_group_totals(
-        entries.where(filled(*entries.columns)).distinct(),
-        recording,
-        F.expr("min(song_id) AS kept_song_id"),
-        F.expr("count(*) AS id_count"),
+        entries, recording, F.min("song_id").alias("kept_song_id"), F.count("*").alias("id_count")
     ).where("id_count > 1")
 
 
 def colliding_play_keys(events: DataFrame) -> DataFrame:
-    """The hashed play keys that different plays share, to the second and to the millisecond."""
-    plays = distinct_events(play_rows(events, "ts", "session_id"), "session_id", "ts", "song")
-    precisions = f"stack(2, 'second', ts - pmod(ts, {SECOND}), 'millisecond', ts)"
-    key = F.when(F.col("time_precision") == "second", play_key("session_id", "ts")).otherwise(
+    """The hashed play keys that different plays share, to the second and to the millisecond.
+
+    Nearly every play has its session's second to itself. A count over two columns finds the few
+    seconds that are shared, and only their plays are compared in full.
+    """
+    plays = play_rows(events, "ts", "session_id").withColumn("second", floor_div("ts", SECOND))
+    shared_seconds = plays.groupBy("session_id", "second").count().where("count > 1")
+    suspects = spread_join(with_event_key(plays), shared_seconds, ["session_id", "second"])
+
+    to_the_second = F.col("time_precision") == "second"
+    hashed_time = F.when(to_the_second, F.try_multiply("second", F.lit(SECOND))).otherwise(F.col("ts"))
+    key = F.when(to_the_second, play_key("session_id", "ts")).otherwise(
         play_key("session_id", "ts", with_millis=True)
     )
     return (
-        plays.selectExpr("session_id", "song", f"{precisions} AS (time_precision, ts)")
-        .groupBy("time_precision", "session_id", "ts")
-        .agg(F.expr("count(*) AS play_count"), F.expr("count(DISTINCT song) AS song_count"))
+        suspects.withColumn("time_precision", F.explode(F.lit(["second", "millisecond"])))
+        .groupBy("time_precision", "session_id", hashed_time.alias("ts"))
+        .agg(
+            F.count_distinct("event_key").alias("play_count"),
+            F.count_distinct("song").alias("song_count"),
+        )
         .where("play_count > 1")
         .withColumns({"play_key": key, "start_time": instant("ts")})
-        .selectExpr(
-            "time_precision", "play_key", "session_id", "start_time", "play_count", "song_count"
-        )
+        .select("time_precision", "play_key", "session_id", "start_time", "play_count", "song_count")
     )

@@ -4,40 +4,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import utc_date
+from playmart.functions.columns import filled, total
 from playmart.functions.keys import fingerprint, set_fingerprint
-from playmart.functions.nulls import filled
 from playmart.functions.text import loose_form
 from playmart.operators.joins import spread_join, with_group_totals
 from playmart.operators.ranking import first_per_key
 from playmart.operators.typos import join_within_one_edit
 from playmart.star.facts import FACT_FIELDS
 from playmart.star.matching import MATCH_KEY, SONG_IDS, Lengths, as_logged, identified
-from playmart.star.plays import distinct_events, play_rows
+from playmart.star.plays import play_rows, with_event_key
+
+# For each rule that keeps all pairs, the columns in which a play and a record must be equal.
+_PAIRING_RULES = {
+    "exact_all": MATCH_KEY,
+    "rounded_all": ("artist", "song", "rounded"),
+    "floored_all": ("artist", "song", "floored"),
+    "artist_all": ("artist",),
+}
 
 
 def compare_match_rules(events: DataFrame, records: DataFrame) -> DataFrame:
     """Per day, the number of fact rows that each matching rule would produce.
 
+    It explains why the loads disagree about the size of the fact. Repeats count on both sides.
     The pairs are counted, never built: each side is reduced to counts per key, and multiplied.
     """
     plays = play_rows(events, "ts", "user_id").withColumn("play_date", utc_date("ts"))
     songs = as_logged(records.where("song_id IS NOT NULL"), *SONG_IDS)
     seconds = {"rounded": Lengths.ROUNDED.compared(), "floored": Lengths.FLOORED.compared()}
-    rules = {
-        "exact_all": MATCH_KEY,
-        "rounded_all": ("artist", "song", "rounded"),
-        "floored_all": ("artist", "song", "floored"),
-        "artist_all": ("artist",),
-    }
     counted = plays.groupBy("play_date", *MATCH_KEY).count().withColumns(seconds)
-    timed_songs = songs.withColumns(seconds)
-    for rule, keys in rules.items():
-        partners = timed_songs.groupBy(*keys).agg(F.expr(f"count(*) AS {rule}"))
+    for rule, keys in _PAIRING_RULES.items():
+        partners = songs.withColumns(seconds).groupBy(*keys).agg(F.count("*").alias(rule))
         counted = spread_join(counted, partners, keys, "left")
     totals = counted.groupBy("play_date").agg(
-        F.expr("sum(count) AS plays"),
-        F.expr("sum(IF(exact_all > 0, count, 0)) AS exact_first"),
-        *(F.expr(f"sum(count * {rule}) AS {rule}") for rule in rules),
+        total("count").alias("plays"),
+        total("count", where=F.col("exact_all") > 0).alias("exact_first"),
+        *(total(F.col("count") * F.col(rule)).alias(rule) for rule in _PAIRING_RULES),
     )
     return totals.join(_distinct_artist_pairs(plays, songs), "play_date", "left").fillna(0)
 
@@ -49,9 +51,9 @@ def _distinct_artist_pairs(plays: DataFrame, songs: DataFrame) -> DataFrame:
     Songs with the same set of names behave alike, so each such bundle is joined once and
     weighted by its size.
     """
-    credits = songs.where(filled("artist")).select("artist", F.struct(*SONG_IDS).alias("ids"))
+    credited = songs.where(filled("artist")).select("artist", F.struct(*SONG_IDS).alias("ids"))
     bundles = (
-        with_group_totals(credits.distinct(), ["ids"], set_fingerprint("artist").alias("bundle"))
+        with_group_totals(credited.distinct(), ["ids"], set_fingerprint("artist").alias("bundle"))
         .groupBy("artist", "bundle")
         .count()
     )
@@ -61,27 +63,38 @@ def _distinct_artist_pairs(plays: DataFrame, songs: DataFrame) -> DataFrame:
         .drop("artist")
         .distinct()
         .groupBy("play_date")
-        .agg(F.expr("sum(count) AS artist_distinct"))
+        .agg(F.sum("count").alias("artist_distinct"))
     )
 
 
 def unmatched_songs(events: DataFrame, records: DataFrame) -> DataFrame:
-    """The played songs that the exact match drops, with the reason and the audience lost."""
+    """The played songs that the exact match drops, with the plays and listeners lost.
+
+    `reason` tells what the catalog lacks: 'unknown_artist', 'unknown_title' of a known artist,
+    or a known title at some 'other_length'.
+    """
     songs = as_logged(identified(records))
-    plays = play_rows(events, "artist", "song")
-    heard = distinct_events(plays, *MATCH_KEY, "user_id").groupBy(*MATCH_KEY, "user_id").count()
+    plays = with_event_key(play_rows(events, "artist", "song")).select("event_key", "user_id", *MATCH_KEY)
     lost = (
-        spread_join(heard, songs.distinct().withColumn("listed", F.lit(True)), MATCH_KEY, "left")
-        .where("listed IS NULL")
+        _with_flag(plays, songs, "is_listed")
+        .where("is_listed IS NULL")
+        .distinct()
         .groupBy("artist", "song")
-        .agg(F.expr("sum(count) AS plays"), F.expr("count(DISTINCT user_id) AS listeners"))
+        .agg(F.count("*").alias("plays"), F.count_distinct("user_id").alias("listeners"))
+    )
+    lost = _with_flag(lost, songs.select("artist"), "has_artist")
+    lost = _with_flag(lost, songs.select("artist", "song"), "has_title")
+    reason = (
+        F.when(F.col("has_title"), "other_length")
+        .when(F.col("has_artist"), "unknown_title")
+        .otherwise("unknown_artist")
     )
-    for flag, keys in {"known_artist": ["artist"], "known_title": ["artist", "song"]}.items():
-        lost = spread_join(lost, songs.selectExpr(*keys, f"true AS {flag}").distinct(), keys, "left")
-    reason = """
-        CASE WHEN known_title THEN 'other_length' WHEN known_artist THEN 'unknown_title'
-             ELSE 'unknown_artist' END AS reason"""
-    return lost.selectExpr("artist", "song", reason, "plays", "listeners")
+    return lost.select("artist", "song", reason.alias("reason"), "plays", "listeners")
+
+
+def _with_flag(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add `flag`: true for the rows whose values occur in `keys`, and null for the others."""
+    return spread_join(rows, keys.distinct().withColumn(flag, F.lit(True)), keys.columns, "left")
 
 
 def loose_matches(events: DataFrame, records: DataFrame, max_gap: float = 2.0) -> DataFrame:
@@ -89,32 +102,29 @@ def loose_matches(events: DataFrame, records: DataFrame, max_gap: float = 2.0) -
 
     Case, spacing and Unicode form are ignored, the title may be off by one code point, and the
     length by `max_gap` seconds. The fewest edits win, then the smallest gap, then the song id.
+    Plays and songs meet only if they agree in artist, nearly in length and nearly in title, so
+    a prolific artist's songs are not all compared with each other.
     """
     songs = as_logged(records, "song_id").where(filled(*MATCH_KEY, "song_id"))
-    songs = songs.groupBy(*MATCH_KEY).agg(F.expr("min(song_id) AS song_id"))
+    songs = songs.groupBy(*MATCH_KEY).agg(F.min("song_id").alias("song_id"))
     played = play_rows(events, *MATCH_KEY).select(*MATCH_KEY).distinct()
     missed = played.join(songs, list(MATCH_KEY), "left").where("song_id IS NULL").drop("song_id")
 
-    # Lengths meet in cells a little over two gaps wide, so a song reaches into at most two.
-    width = 2 * max_gap + 1
-    probes = missed.withColumns(
-        {
-            "name": loose_form("artist"),
-            "heard_title": loose_form("song"),
-            "cell": F.floor(F.col("length") / width),
-        }
-    )
-    cells = F.array(*(F.floor(F.col("length") / width + side) for side in (-0.5, 0.5)))
+    # Lengths meet in cells a little over two gaps wide, so a play reaches into at most two.
+    cell = F.col("length") / (2 * max_gap + 1)
+    probes = missed.withColumns({"name": loose_form("artist"), "heard_title": loose_form("song")})
+    probes = probes.withColumn("cell", F.explode(F.array(F.floor(cell - 0.5), F.floor(cell + 0.5))))
     listed = songs.select(
         "song_id",
         F.col("length").alias("duration"),
         loose_form("artist").alias("name"),
         loose_form("song").alias("title"),
-        F.array_distinct(cells).alias("cell"),
-    ).withColumn("cell", F.explode("cell"))
+        F.floor(cell).alias("cell"),
+    )
     candidates = (
         join_within_one_edit(probes, "heard_title", listed, "title", ["name", "cell"])
-        .selectExpr("*", "edits AS title_edits", "abs(length - duration) AS length_gap")
+        .withColumnRenamed("edits", "title_edits")
+        .withColumn("length_gap", F.abs(F.col("length") - F.col("duration")))
         .where(F.col("length_gap") <= max_gap)
     )
     order = ["title_edits", "length_gap", "song_id"]

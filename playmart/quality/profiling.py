@@ -1,87 +1,86 @@
 """Profiles of what the data holds, for sizing and checking the target tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.sources.json_feeds import with_members
+from playmart.functions.columns import total
+from playmart.sources.json_feeds import member_key, member_type, with_member_types
+from playmart.sources.literals import literal_rows
 
-# The type in which the values of each kind of column are compared.
-_CARRIERS = {"string": "string", "int": "bigint", "bigint": "bigint", "double": "double"}
-
-# JSON types by the first two letters of Spark's name for a variant's type; the rest are numbers.
-_JSON_TYPES = {"ST": "string", "BO": "boolean", "OB": "object", "AR": "array", "VO": "null"}
+# The type in which the values of each kind of column are compared; any other counts as text.
+_CARRIERS = {"int": "bigint", "bigint": "bigint", "double": "double"}
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: its type, nulls, exact distinct values, longest text and extremes.
 
-    One scan turns rows into (column, value) counts, from which every figure follows. Columns
-    that are neither text nor numbers are profiled as text.
+    One scan turns the rows into counts per column and value, from which every figure follows.
     """
     types = {name: dict(rows.dtypes)[name] for name in columns}
-
-    def cell(index: int, name: str) -> str:
-        own = _CARRIERS.get(types[name], "string")
-        carriers = ("string", "bigint", "double")
-        slots = (f"CAST({f'`{name}`' if kind == own else 'NULL'} AS {kind})" for kind in carriers)
-        return f"{index}, {', '.join(slots)}"
-
-    cells = ", ".join(cell(index, name) for index, name in enumerate(columns))
+    number = F.coalesce(F.col("whole").cast("double"), "real")
+    is_present = F.isnotnull("text") | number.isNotNull()
     figures = (
-        rows.selectExpr(f"stack({len(columns)}, {cells}) AS (slot, text, whole, real)")
+        rows.select(_cells(types))
         .groupBy("slot", "text", "whole", "real")
         .count()
-        .selectExpr("*", "coalesce(double(whole), real) AS number")
-        .selectExpr("*", "text IS NOT NULL OR number IS NOT NULL AS present")
         .groupBy("slot")
         .agg(
-            F.expr("sum(count) FILTER (WHERE present) AS filled"),
-            F.expr("sum(count) FILTER (WHERE NOT present) AS missing"),
-            F.expr("count_if(present) AS different"),
-            F.expr("sum(count) FILTER (WHERE text = '') AS blank"),
-            F.expr("max(length(text)) AS max_chars"),
-            F.expr("min(number) AS min_value"),
-            F.expr("max(number) AS max_value"),
+            total("count", where=is_present).alias("non_null_count"),
+            total("count", where=~is_present).alias("null_count"),
+            F.count_if(is_present).alias("distinct_count"),
+            total("count", where=F.col("text") == "").alias("empty_count"),
+            F.max(F.length("text")).alias("max_chars"),
+            F.min(number).alias("min_value"),
+            F.max(number).alias("max_value"),
         )
     )
-    listed = ", ".join(f"({i}, '{name}', '{types[name]}')" for i, name in enumerate(columns))
-    names = rows.sparkSession.sql(f"VALUES {listed} AS names(slot, column_name, data_type)")
-    return names.join(figures, "slot", "left").selectExpr(
-        "column_name",
-        "data_type",
-        "coalesce(filled, 0) AS non_null_count",
-        "coalesce(missing, 0) AS null_count",
-        "coalesce(different, 0) AS distinct_count",
-        "IF(data_type = 'string', coalesce(blank, 0), NULL) AS empty_count",
-        "max_chars",
-        "min_value",
-        "max_value",
+    names = literal_rows(
+        rows.sparkSession,
+        [(slot, name, kind) for slot, (name, kind) in enumerate(types.items())],
+        {"slot": "int", "column_name": "string", "data_type": "string"},
+    )
+    return (
+        names.join(figures, "slot", "left")
+        .fillna(0, ["non_null_count", "null_count", "distinct_count", "empty_count"])
+        .withColumn("empty_count", F.when(F.col("data_type") == "string", F.col("empty_count")))
+        .drop("slot")
     )
 
 
+def _cells(types: Mapping[str, str]) -> Column:
+    """A row for each column: its `slot` number, and its value as `text`, `whole` or `real`."""
+    arguments = [F.lit(len(types))]
+    blanks = {kind: F.lit(None).cast(kind) for kind in ("string", "bigint", "double")}
+    for slot, (name, kind) in enumerate(types.items()):
+        carrier = _CARRIERS.get(kind, "string")
+        arguments += [F.lit(slot), *{**blanks, carrier: F.col(name).cast(carrier)}.values()]
+    return F.stack(*arguments).alias("slot", "text", "whole", "real")
+
+
 def discover_json_fields(texts: DataFrame, declared: Iterable[str]) -> DataFrame:
     """One row per top-level key and JSON type found in `raw_text`, with when it first arrived.
 
-    Every well-formed object counts, so a rare key is found where a sampled schema would miss it.
+    Every well-formed object counts, so a new key or a changed type is found where a sampled
+    schema would miss it. `declared` are the keys that the loads know.
     """
-    tag = "left(coalesce(schema_of_variant(member.value), 'VOID'), 2)"
-    tagged = f"array_distinct(transform(map_entries(members), member -> {tag} || member.key))"
-    json_types = ", ".join(f"'{prefix}', '{name}'" for prefix, name in _JSON_TYPES.items())
+    member = F.col("member")
+    shapes = (
+        with_member_types(texts)
+        .groupBy("members", "source_file")
+        .agg(F.count("*").alias("lines"), F.min("landed_at").alias("landed_at"))
+    )
+    spelled_out = F.transform(
+        "members", lambda tag: F.struct(member_key(tag).alias("field"), member_type(tag).alias("type"))
+    )
     return (
-        with_members(texts)
-        .selectExpr("source_file", "landed_at", f"explode({tagged}) AS tagged_key")
-        .groupBy("tagged_key", "source_file")
-        .agg(F.expr("count(*) AS lines"), F.expr("min(landed_at) AS landed_at"))
-        .groupBy(
-            F.expr("substring(tagged_key, 3) AS field"),
-            F.expr(f"decode(left(tagged_key, 2), {json_types}, 'number') AS json_type"),
-        )
+        shapes.withColumn("member", F.explode(F.array_distinct(spelled_out)))
+        .groupBy(member["field"].alias("field"), member["type"].alias("json_type"))
         .agg(
-            F.expr("sum(lines) AS line_count"),
-            F.expr("count(DISTINCT source_file) AS file_count"),
-            F.expr("date(min(landed_at)) AS first_landed"),
+            F.sum("lines").alias("line_count"),
+            F.count_distinct("source_file").alias("file_count"),
+            F.min("landed_at").cast("date").alias("first_landed"),
         )
         .withColumn("declared", F.col("field").isin(*declared))
     )

@@ -10,8 +10,8 @@ from playmart.sources.event_csv import parse_event_csv, with_numbers
 from playmart.sources.json_feeds import parse_log
 from playmart.sources.landed import read_landed, read_log_and_catalog
 from playmart.sources.rejects import usable
-from playmart.sources.store import Store
-from playmart.sources.table import Table
+from playmart.sinks.store import Store
+from playmart.sinks.table import Table
 from playmart.star.dimensions import artist_rows, song_rows, user_rows
 from playmart.star.facts import songplay_rows
 from playmart.star.matching import all_matches

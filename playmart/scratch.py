@@ -1,6 +1,7 @@
 """Intermediate results that outlive any executor.
 
-Everything here is written below the shared folder named in `spark.checkpoint.dir`.
+Everything here is written below the shared folder named in `spark.checkpoint.dir`, so a job that
+loses an executor reads it again instead of failing or starting over.
 """
 
 import atexit
@@ -8,9 +9,12 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from playmart.files import escape_glob, temporary_subfolder
 
 _ROOT_LOCK = threading.Lock()
 
@@ -23,12 +27,10 @@ def shared_root(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _ROOT_LOCK:
-        root = context.getCheckpointDir()
-        if root is None:
+        if context.getCheckpointDir() is None:
             configured = spark.conf.get("spark.checkpoint.dir", None)
             context.setCheckpointDir(configured or _temporary_root(context.master))
-            root = context.getCheckpointDir()
-    return root
+        return context.getCheckpointDir()
 
 
 def _temporary_root(master: str) -> str:
@@ -50,16 +52,30 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
-    """Checkpoint `rows` and evaluate the SQL aggregates `measures` in the same pass."""
+def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint `rows`, and evaluate the aggregates `measures` over them in the same pass."""
     observation = Observation()
-    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
+    aggregates = [measure.alias(name) for name, measure in measures.items()]
     return checkpointed(rows.observe(observation, *aggregates)), observation.get
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into Parquet, for wide rows of which each reader needs a few columns."""
+    """Compute `rows` once into Parquet.
+
+    Unlike a checkpoint this lets readers skip columns, and it tells Spark the true size of the
+    rows, so that a join broadcasts them exactly if they are small enough.
+    """
+    return _through_parquet(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `written`, for rows that are needed only inside the block and take no space after it."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    with temporary_subfolder(spark, shared_root(spark)) as folder:
+        yield _through_parquet(rows, f"{folder}/rows")
+
+
+def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))

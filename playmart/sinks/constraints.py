@@ -1,40 +1,44 @@
-"""Enforcing a table's declared constraints at load time, since files enforce none."""
+"""Enforcing a table's declared constraints at load time, since files enforce none.
+
+A rule is a name and the condition under which a row breaks it. A checked row has a `reason`:
+the name of the first rule that it breaks, or null.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import spread_join
-from playmart.sources.store import Store
-from playmart.sources.table import Table
+from playmart.sinks.store import Store
+from playmart.sinks.table import Table
 
 
 class ConstraintError(ValueError):
     """A strict load met rows that break a constraint."""
 
 
-def not_null_rules(columns: Iterable[str]) -> dict[str, str]:
-    """For each column, the rule 'null_<column>' with the SQL condition that breaks it."""
-    return {f"null_{column}": f"{column} IS NULL" for column in columns}
+def not_null_rules(columns: Iterable[str]) -> dict[str, Column]:
+    """For each column, the rule 'null_<column>'."""
+    return {f"null_{name}": F.isnull(name) for name in columns}
 
 
-def length_rules(max_chars: Mapping[str, int]) -> dict[str, str]:
+def length_rules(max_chars: Mapping[str, int]) -> dict[str, Column]:
     """For each limit in code points, the rule '<column>_too_long'. A null breaks none."""
-    return {f"{name}_too_long": f"length({name}) > {limit}" for name, limit in max_chars.items()}
+    return {f"{name}_too_long": F.length(name) > limit for name, limit in max_chars.items()}
 
 
-def with_first_violation(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """Add `reason`: the name of the first rule that a row breaks, or null."""
-    broken = [F.when(F.expr(condition), reason) for reason, condition in rules.items()]
+def with_first_violation(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Check `rows` against `rules`, in their order."""
+    broken = [F.when(condition, reason) for reason, condition in rules.items()]
     return rows.withColumn("reason", F.coalesce(*broken, F.lit(None).cast("string")))
 
 
 def with_duplicate_keys(checked: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Give the reason 'duplicate_key' to all but the first faultless row of each key."""
-    place = f"struct({', '.join(order)})"
-    owners = checked.where("reason IS NULL").groupBy(*key).agg(F.expr(f"min({place}) AS _owner"))
-    reason = F.expr(f"coalesce(reason, IF({place} > _owner, 'duplicate_key', NULL))")
+    place = F.struct(*order)
+    owners = checked.where("reason IS NULL").groupBy(*key).agg(F.min(place).alias("_owner"))
+    reason = F.coalesce("reason", F.when(place > F.col("_owner"), "duplicate_key"))
     return spread_join(checked, owners, key, "left").withColumn("reason", reason).drop("_owner")
 
 
@@ -46,13 +50,13 @@ def quarantine_of(table: Table) -> Table:
 def write_checked(store: Store, table: Table, checked: DataFrame, strict: bool = False) -> None:
     """Write the rows without a `reason` to `table`, and the others to its quarantine.
 
-    In strict mode any such row raises ConstraintError before anything is written.
+    In strict mode a row with a reason raises ConstraintError before anything is written.
     """
-    is_rejected = F.col("reason").isNotNull()
+    is_rejected = F.isnotnull("reason")
     if strict:
-        faults = dict(checked.where(is_rejected).groupBy("reason").count().collect())
-        if faults:
-            raise ConstraintError(f"rows rejected from {table.name}: {sorted(faults.items())}")
+        rows_by_reason = sorted(map(tuple, checked.where(is_rejected).groupBy("reason").count().collect()))
+        if rows_by_reason:
+            raise ConstraintError(f"rows rejected from {table.name}: {rows_by_reason}")
     store.split(checked, table, quarantine_of(table), is_rejected)
 
 
@@ -60,4 +64,4 @@ def read_verdicts(store: Store, table: Table) -> DataFrame:
     """Stack a checked table and its quarantine, with `accepted` telling them apart."""
     rejects = store.read(quarantine_of(table).name)
     both = store.read(table.name).unionByName(rejects, allowMissingColumns=True)
-    return both.withColumn("accepted", F.col("reason").isNull())
+    return both.withColumn("accepted", F.isnull("reason"))

@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 class Table:
     """A table's columns, constraints and layout.
 
-    Files enforce no constraints: `key`, `required` and `max_chars` are declarations that loads
-    and checks act on. `partition_by` names the columns that become folders, and `sort_by` those
-    that rows are clustered by, so that a filter on them skips most row groups.
+    Files enforce no constraints, so these are declarations that loads and checks act on.
+
+    Attributes:
+        columns: Column names and their Spark SQL types, in order.
+        key: The columns that should identify a row.
+        required: Further columns that should never be null.
+        max_chars: Length limits of text columns, in code points.
+        partition_by: The columns that become folders.
+        sort_by: The columns that rows are clustered by, so that filters skip most row groups.
+        format: The Spark data source that reads and writes the files, with its `options`.
     """
 
     name: str
@@ -26,10 +33,23 @@ class Table:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def attributes(self) -> list[str]:
+        """The columns outside the key."""
+        return [name for name in self.columns if name not in self.key]
+
     def variant(self, columns: Mapping[str, str] | None = None, **changes) -> "Table":
         """A copy with some columns added or retyped and other attributes replaced."""
         return replace(self, columns={**self.columns, **(columns or {})}, **changes)
 
+    def can_share_files_with(self, other: "Table") -> bool:
+        """Whether files written for the two declarations can be read as one table."""
+        return (
+            dict(self.columns) == dict(other.columns)
+            and list(self.partition_by) == list(other.partition_by)
+            and self.format == other.format
+        )
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Take this table's columns from `rows` by name, in its order and with its types."""
         return rows.selectExpr(
@@ -37,10 +57,9 @@ class Table:
         )
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        """This table without rows."""
-        return spark.range(0).selectExpr(
-            *(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
-        )
+        """This table without rows. The optimizer knows it is empty and removes joins with it."""
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+        return spark.sql(f"SELECT {nulls} LIMIT 0")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute `rows` so that each folder gets few files and no task a whole hot value."""

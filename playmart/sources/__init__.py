@@ -1 +1 @@
-"""Readers for the raw feeds, and the store that jobs write their tables to."""
+"""Reading the feeds: landed tables, folders of raw files, and strict JSON and CSV parsing."""

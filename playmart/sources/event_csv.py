@@ -7,9 +7,9 @@ with another number of fields has the `reason` 'malformed' and keeps its `raw_te
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.files import escape_glob
 from playmart.functions.numbers import real_number, truncated_number, whole_number
 from playmart.schemas import CSV_FIELDS, EVENT_TYPES, LINE_FACTS, ddl
-from playmart.sources.files import escape_glob
 from playmart.sources.folders import tree_reader, with_line_facts
 
 # RFC 4180 quoting: inner quotes are doubled and no other character is special.
@@ -29,10 +29,10 @@ def _options(delimiter: str) -> dict[str, str]:
 
 
 def _with_reason(fields: DataFrame) -> DataFrame:
-    return fields.selectExpr(
+    return fields.select(
         *LINE_FACTS,
-        "IF(_malformed IS NULL, NULL, 'malformed') AS reason",
-        "_malformed AS raw_text",
+        F.when(F.isnotnull("_malformed"), "malformed").alias("reason"),
+        F.col("_malformed").alias("raw_text"),
         *CSV_FIELDS,
     )
 
@@ -41,7 +41,7 @@ def parse_event_csv(lines: DataFrame, delimiter: str = ",", header_records: int
     """Parse landed CSV records, skipping the first `header_records` of each file."""
     # Behind a generator the optimizer cannot copy the parse into every later filter.
     fields = F.inline(F.array(F.from_csv("raw_text", _SCHEMA, _options(delimiter))))
-    records = lines.where(f"line_no > {header_records:d}").select("*", fields)
+    records = lines.where(F.col("line_no") > header_records).select("*", fields)
     # The parser passes over a blank record without a word.
     is_malformed = F.col("_malformed").isNotNull() | ~F.col("raw_text").contains(delimiter)
     return _with_reason(records.withColumn("_malformed", F.when(is_malformed, F.col("raw_text"))))
@@ -56,7 +56,7 @@ def read_event_csv(
     """
     reader = tree_reader(spark).schema(_SCHEMA).options(multiLine=True, **_options(delimiter))
     records = with_line_facts(reader.csv(escape_glob(folder)), folder)
-    return _with_reason(records.where(f"line_no > {header_records:d}"))
+    return _with_reason(records.where(F.col("line_no") > header_records))
 
 
 def with_numbers(records: DataFrame, length_type: str = "double") -> DataFrame:

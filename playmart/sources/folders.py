@@ -5,13 +5,15 @@ and `landed_at` is the file's modification time. Spark lists neither empty files
 names start with '.' or '_'.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.files import Folder, escape_glob
 from playmart.operators.joins import spread_join
 from playmart.schemas import LINE_FACTS
 from playmart.scratch import written
-from playmart.sources.files import Folder, escape_glob
+
+_SCHEME_AND_HOST = "^[^:]+:(//[^/]*)?"
 
 
 def tree_reader(spark: SparkSession, names: str = "*") -> DataFrameReader:
@@ -22,13 +24,13 @@ def tree_reader(spark: SparkSession, names: str = "*") -> DataFrameReader:
 def with_file_facts(scan: DataFrame, folder: str) -> DataFrame:
     """Add `source_file` and `landed_at` to a scan of the files below `folder`."""
     parent, _, _ = Folder(scan.sparkSession, folder).absolute_path().rpartition("/")
-    encoded = "regexp_replace(_metadata.file_path, '^[^:]+:(//[^/]*)?', '')"
+    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
     # In a path, unlike in a web form, '+' does not stand for a space.
-    path = f"url_decode(replace({encoded}, '+', '%2B'))"
-    modified = "CAST(_metadata.file_modification_time AS timestamp_ntz)"
-    return scan.selectExpr(
-        f"substring({path}, {len(parent) + 2}) AS source_file",
-        f"convert_timezone('UTC', {modified}) AS landed_at",
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return scan.select(
+        F.substr(path, F.lit(len(parent) + 2)).alias("source_file"),
+        F.convert_timezone(None, F.lit("UTC"), modified).alias("landed_at"),
         "*",
     )
 
@@ -38,19 +40,21 @@ def with_line_facts(scan: DataFrame, folder: str) -> DataFrame:
 
     A large file is read in many splits. Each split counts its own records, and the sizes of
     the splits before it turn these counts into line numbers, so no task needs a whole file.
+    The records are written out first, because a second scan might cut the files elsewhere.
     """
-    stamped = scan.selectExpr(
-        "*", "_metadata.file_block_start AS _split", "monotonically_increasing_id() AS _row"
+    stamped = scan.withColumns(
+        {"_split": F.col("_metadata.file_block_start"), "_row": F.monotonically_increasing_id()}
     )
     records = written(with_file_facts(stamped, folder))
-    split_ends = (
+    up_to_this_split = Window.partitionBy("source_file").orderBy("_split")
+    split_ends = written(
         records.groupBy("source_file", "_split")
         .agg(F.count("*").alias("_size"), F.max("_row").alias("_last_row"))
-        .selectExpr("*", "sum(_size) OVER (PARTITION BY source_file ORDER BY _split) AS _last_line")
+        .withColumn("_last_line", F.sum("_size").over(up_to_this_split))
     )
     return (
         spread_join(records, split_ends, ["source_file", "_split"])
-        .withColumn("line_no", F.expr("_last_line - (_last_row - _row)"))
+        .withColumn("line_no", F.col("_last_line") - (F.col("_last_row") - F.col("_row")))
         .select(*LINE_FACTS, *scan.columns)
     )
 
@@ -67,6 +71,15 @@ def read_whole_files(spark: SparkSession, folder: str, names: str = "*") -> Data
     return with_file_facts(reader.text(escape_glob(folder), wholetext=True), folder)
 
 
+def read_unknown_json(spark: SparkSession, folder: str, names: str = "*.json") -> DataFrame:
+    """Read JSON lines with a schema inferred from all of them, for a first look at a new feed.
+
+    Inference costs a pass of its own, and one stray value changes a column's type, so the loads
+    use declared schemas instead.
+    """
+    return tree_reader(spark, names).json(escape_glob(folder))
+
+
 def stream_lines(
     spark: SparkSession, folder: str, names: str = "*", files_per_batch: int = 1000
 ) -> DataFrame:
@@ -82,4 +95,4 @@ def list_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     """One row per file with its `byte_count`, from the listing alone: no file is opened."""
     scan = tree_reader(spark, names).format("binaryFile").load(escape_glob(folder))
     files = with_file_facts(scan, folder)
-    return files.selectExpr("source_file", "length AS byte_count", "landed_at")
+    return files.select("source_file", F.col("length").alias("byte_count"), "landed_at")

@@ -10,11 +10,13 @@ readable and otherwise one of:
 `raw_text` is kept only for unreadable texts. Missing keys are null and extra keys are ignored.
 """
 
+import math
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.columns import ColumnOrName
 from playmart.functions.numbers import account_number
 from playmart.schemas import EVENT_KEYS, EVENT_TYPES, SONG_TYPES, ddl
 
@@ -23,55 +25,57 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+_BLANK = r"\A[ \t\r\n]*\z"
+_STRING_LITERAL = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
+# The JSON types by the first character of a value in `with_member_types`; the rest are numbers.
+_JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
-def _parse(record_type: str) -> Column:
-    """Parse `raw_text` inside an envelope that reveals whether it is exactly one value.
+
+def _parse_enveloped(text: ColumnOrName, record_type: str) -> Column:
+    """Parse a text inside an envelope that reveals whether it is exactly one value.
 
     On its own, `from_json` stops after the first object and ignores whatever follows it.
     """
-    envelope = F.expr("""concat('{"records":[', raw_text, '],"whole":true}')""")
+    envelope = F.concat(F.lit('{"records":['), text, F.lit('],"whole":true}'))
     schema = f"records array<{record_type}>, whole boolean, malformed string"
     return F.from_json(envelope, schema, _STRICT)
 
 
-def _is_one_record(parsed: str) -> str:
-    return (
-        f"{parsed}.malformed IS NULL AND {parsed}.whole AND size({parsed}.records) = 1"
-        f" AND get({parsed}.records, 0) IS NOT NULL"
+def _only_record(envelope: Column) -> Column:
+    """The record in an envelope, or null unless the text was exactly one of the wanted type."""
+    is_one = envelope["malformed"].isNull() & envelope["whole"] & (F.size(envelope["records"]) == 1)
+    return F.when(is_one, F.get(envelope["records"], 0))
+
+
+def _with_record(texts: DataFrame, text: ColumnOrName, record_type: str) -> DataFrame:
+    # Behind a generator the optimizer cannot copy an expression into every later use of it.
+    parsed = texts.withColumn("_record", F.explode(F.array(_parse_enveloped(text, record_type))))
+    return parsed.withColumn("_record", F.explode(F.array(_only_record(F.col("_record")))))
+
+
+def parse_objects(texts: DataFrame, columns: Mapping[str, str], types: Mapping[str, str]) -> DataFrame:
+    """Parse `raw_text` by `columns`, a map from top-level JSON key to a column of `types`."""
+    record = F.col("_record")
+    values = {column: record[key] for key, column in columns.items()}
+    is_readable = record.isNotNull()
+    for column, value in values.items():
+        if types[column] == "double":
+            is_readable &= ~F.abs(value).eqNullSafe(math.inf)
+    # Only the few unreadable texts are parsed a second time, to tell why they are.
+    is_object = _only_record(_parse_enveloped("raw_text", "struct<_ string>")).isNotNull()
+    reason = (
+        F.when(is_readable, None)
+        .when(F.col("raw_text").rlike(_BLANK), "blank")
+        .when(is_object, "bad_type")
+        .otherwise("not_json")
     )
-
-
-def _with_parsed(texts: DataFrame, record_type: str) -> DataFrame:
-    # Behind a generator the optimizer cannot copy the parse into every later filter.
-    return texts.withColumn("_parsed", F.explode(F.array(_parse(record_type))))
-
-
-def parse_objects(texts: DataFrame, fields: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Parse `raw_text` by `fields`, a map from top-level JSON key to (column, SQL type)."""
-    key_types = {key: sql_type for key, (_, sql_type) in fields.items()}
-    values = {key: f"get(_parsed.records, 0).`{key}`" for key in fields}
-    finite = [
-        f"abs({values[key]}) IS DISTINCT FROM double('inf')"
-        for key, sql_type in key_types.items()
-        if sql_type == "double"
-    ]
-    is_readable = " AND ".join([_is_one_record("_parsed"), *finite])
-    reason = rf"""
-        CASE WHEN _readable THEN NULL
-             WHEN raw_text RLIKE r'\A[ \t\r\n]*\z' THEN 'blank'
-             WHEN {_is_one_record("_untyped")} THEN 'bad_type'
-             ELSE 'not_json' END"""
-    return (
-        _with_parsed(texts, f"struct<{ddl(key_types)}>")
-        .selectExpr("*", f"coalesce({is_readable}, false) AS _readable")
-        .withColumn("_untyped", F.when(F.expr("NOT _readable"), _parse("struct<_ string>")))
-        .selectExpr(
-            *(column for column in texts.columns if column != "raw_text"),
-            f"{reason} AS reason",
-            "IF(_readable, NULL, raw_text) AS raw_text",
-            *(f"{values[key]} AS {column}" for key, (column, _) in fields.items()),
-        )
+    key_types = {key: types[column] for key, column in columns.items()}
+    return _with_record(texts, "raw_text", f"struct<{ddl(key_types)}>").select(
+        *(name for name in texts.columns if name != "raw_text"),
+        reason.alias("reason"),
+        F.when(~is_readable, F.col("raw_text")).alias("raw_text"),
+        *(value.alias(column) for column, value in values.items()),
     )
 
 
@@ -87,27 +91,46 @@ def parse_log(
     """
     # The user id is text in the log, and junk in it is no reason to refuse a line.
     types = {**EVENT_TYPES, "user_id": "string"}
-    fields = {
-        key: (column, types[column])
+    wanted = {
+        key: column
         for key, column in field_map.items()
         if text_columns is None or column in text_columns or EVENT_TYPES[column] != "string"
     }
-    mapped = {column for column, _ in fields.values()}
-    unmapped = [f"CAST(NULL AS {types[name]}) AS {name}" for name in types if name not in mapped]
-    events = parse_objects(lines, fields).selectExpr("*", *unmapped)
+    unmapped = {name: F.lit(None).cast(types[name]) for name in types if name not in wanted.values()}
+    events = parse_objects(lines, wanted, types).withColumns(unmapped)
     return events.withColumn("user_id", account_number("user_id"))
 
 
 def parse_songs(files: DataFrame) -> DataFrame:
     """Parse song files into the song fields, matching keys to columns by name."""
-    return parse_objects(files, {name: (name, sql_type) for name, sql_type in SONG_TYPES.items()})
+    return parse_objects(files, {name: name for name in SONG_TYPES}, SONG_TYPES)
+
 
+def with_member_types(texts: DataFrame) -> DataFrame:
+    """Keep the texts that are one JSON object, adding its top-level keys and their values' types.
 
-def with_members(texts: DataFrame) -> DataFrame:
-    """Keep the texts that are one JSON object, adding `members`: a map of its keys to variants."""
+    `members` is an array of tags, each a key with a type in short; `member_key` and `member_type`
+    spell them out. Lines of the same shape have equal arrays, which makes them cheap to count.
+    """
+    # Read as text, "1" and 1 look alike, so every string gets an 's' in front beforehand.
+    marked = F.regexp_replace("raw_text", _STRING_LITERAL, '"s$1"')
+    first_characters = F.transform_values("_record", lambda _, value: F.substring(value, 1, 1))
     return (
-        _with_parsed(texts, "map<string, variant>")
-        .where(_is_one_record("_parsed"))
-        .withColumn("members", F.expr("get(_parsed.records, 0)"))
-        .drop("_parsed")
+        _with_record(texts, marked, "map<string, string>")
+        .where("_record IS NOT NULL")
+        .withColumn("members", F.map_entries(first_characters))
+        .drop("_record")
     )
+
+
+def member_key(member: Column) -> Column:
+    """The JSON key of one of the `members`."""
+    return F.substr(member["key"], F.lit(2))
+
+
+def member_type(member: Column) -> Column:
+    """The JSON type of one of the `members`, as 'string', 'number', 'null' and so on."""
+    json_type = F.when(member["value"].isNull(), "null")
+    for character, name in _JSON_TYPES.items():
+        json_type = json_type.when(member["value"] == character, name)
+    return json_type.otherwise("number")

@@ -1,9 +1,16 @@
-"""The feeds as a collector lands them: one Parquet file or folder, `<name>.parquet`, for each."""
+"""The feeds as a collector lands them: one Parquet file or folder, `<name>.parquet`, for each.
 
-from pyspark.sql import DataFrame, SparkSession
+`log_events` and `song_records` are typed but not cleaned. `log_lines`, `event_csv_lines` and
+`song_files` hold raw text. `stored_users` is the users table as it stood before the logs begin.
+"""
 
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playmart.files import Folder, escape_glob
 from playmart.schemas import EVENT_TYPES, FILE_FACTS, LINE_FACTS, SONG_TYPES, USER_TYPES, ddl
-from playmart.sources.files import Folder, escape_glob
 
 LANDED_TABLES = {
     "log_events": {**LINE_FACTS, **EVENT_TYPES},
@@ -26,6 +33,18 @@ def read_log_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_landed(spark, data_dir, "log_events"), read_landed(spark, data_dir, "song_records")
 
 
+def landed_before(day: date) -> Column:
+    """True for the rows whose file arrived before `day` began."""
+    return F.col("landed_at") < F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
+def delivered(rows: DataFrame, since: date | None = None, before: date | None = None) -> DataFrame:
+    """The rows that arrived from the day `since` on and before the day `before`: one load's share."""
+    if since:
+        rows = rows.where(~landed_before(since))
+    return rows.where(landed_before(before)) if before else rows
+
+
 def stream_landed(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:

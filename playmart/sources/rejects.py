@@ -1,10 +1,14 @@
-"""Records that a load sets aside. A parsed record is usable exactly if its `reason` is null."""
+"""Records that a load sets aside.
+
+Parsers drop nothing: they give a faulty record a `reason`. A record is usable exactly if its
+reason is null, and loads keep the others in a rejects table so that they can be repaired.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.schemas import FILE_ORDER
-from playmart.sources.table import Table
+from playmart.sinks.table import Table
 
 REJECT_COLUMNS = {
     "source_file": "string",
@@ -15,15 +19,19 @@ REJECT_COLUMNS = {
 
 
 def rejects_table(name: str) -> Table:
-    """The table that keeps what the load of `name` set aside, for repair."""
+    """The table that keeps what the load of `name` set aside."""
     return Table(f"{name}_rejects", REJECT_COLUMNS, key=FILE_ORDER)
 
 
 def with_reject_columns(records: DataFrame) -> DataFrame:
     """Fill in the reject columns that `records` lack; a whole file counts as its line 1."""
-    defaults = {"line_no": "1L", "reason": "string(NULL)", "raw_text": "string(NULL)"}
-    missing = [f"{sql} AS {name}" for name, sql in defaults.items() if name not in records.columns]
-    return records.selectExpr("*", *missing) if missing else records
+    defaults = {"line_no": 1, "reason": None, "raw_text": None}
+    missing = {
+        name: F.lit(value).cast(REJECT_COLUMNS[name])
+        for name, value in defaults.items()
+        if name not in records.columns
+    }
+    return records.withColumns(missing) if missing else records
 
 
 def reject_unless(records: DataFrame, condition: Column, reason: str) -> DataFrame:
@@ -39,4 +47,4 @@ def usable(records: DataFrame) -> DataFrame:
 
 def rejected(records: DataFrame) -> DataFrame:
     """The records with a fault, as rows of a rejects table."""
-    return with_reject_columns(records).where("reason IS NOT NULL").selectExpr(*REJECT_COLUMNS)
+    return with_reject_columns(records).where("reason IS NOT NULL").select(*REJECT_COLUMNS)

@@ -3,18 +3,20 @@
 The `*_rows` functions keep repeats. Loads make them distinct, or keep one row per key.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.clock import Weekdays, calendar_fields, instant, utc_weekday
+from playmart.functions.clock import HOUR, Weekdays, calendar_fields, instant, utc_date
+from playmart.functions.columns import filled, floor_div
 from playmart.operators.joins import spread_join
-from playmart.star.plays import IS_PLAY
+from playmart.operators.ranking import last_per_key
+from playmart.operators.sequences import runs_of
+from playmart.schemas import FILE_ORDER
+from playmart.star.plays import is_play
 from playmart.star.tables import ARTISTS, SONGS, TIME, USERS
 
 # The order of a user's plays: event time decides, and arrival only breaks ties.
-PLAY_ORDER = ("ts", "item_in_session", "source_file", "line_no")
+PLAY_ORDER = ("ts", "item_in_session", *FILE_ORDER)
 
 # What is fixed about a user once they are stored.
 USER_IDENTITY = ("first_name", "last_name", "gender")
@@ -22,7 +24,7 @@ USER_IDENTITY = ("first_name", "last_name", "gender")
 
 def user_rows(events: DataFrame) -> DataFrame:
     """The user fields of each event."""
-    return events.selectExpr(*USERS.columns)
+    return events.select(*USERS.columns)
 
 
 def user_profiles(events: DataFrame) -> DataFrame:
@@ -30,28 +32,47 @@ def user_profiles(events: DataFrame) -> DataFrame:
     return user_rows(events).where("user_id IS NOT NULL").distinct()
 
 
-def current_users(events: DataFrame, order: Sequence[str] = PLAY_ORDER) -> DataFrame:
-    """One row per user, with the names and gender of their first event and their last level."""
-    place = f"struct({', '.join(order)})"
+def current_users(plays: DataFrame) -> DataFrame:
+    """One row per user, with the names and gender of their first play and their last level."""
+    place = F.struct(*PLAY_ORDER)
     return (
-        events.groupBy("user_id")
+        plays.groupBy("user_id")
         .agg(
-            F.expr(f"min_by(struct({', '.join(USER_IDENTITY)}), {place}) AS identity"),
-            F.expr(f"max_by(level, {place}) AS level"),
+            F.min_by(F.struct(*USER_IDENTITY), place).alias("identity"),
+            F.max_by("level", place).alias("level"),
         )
-        .selectExpr("user_id", "identity.*", "level")
+        .select("user_id", "identity.*", "level")
+    )
+
+
+def level_periods(events: DataFrame) -> DataFrame:
+    """One row per unbroken run of a user's subscription level, numbered by `version` from 1.
+
+    Of a user's events at the same instant the one delivered last counts, and late events take
+    their place by event time. A period is valid until the next begins, so a user's periods
+    neither overlap nor leave gaps.
+    """
+    known = events.where(filled("user_id", "ts", "level"))
+    levels = last_per_key(known, ["user_id", "ts"], FILE_ORDER, ["level"])
+    return runs_of(levels, "user_id", "ts", "level", floor_div("ts", HOUR)).select(
+        "user_id",
+        F.col("run").alias("version"),
+        "level",
+        instant("starts").alias("valid_from"),
+        instant("ends").alias("valid_to"),
+        F.isnull("ends").alias("is_current"),
     )
 
 
 def song_rows(records: DataFrame, *keep: str) -> DataFrame:
     """The song fields of each record."""
-    return records.selectExpr(*SONGS.columns, *keep)
+    return records.select(*SONGS.columns, *keep)
 
 
 def artist_rows(records: DataFrame, *keep: str) -> DataFrame:
     """The artist fields of each record, under the dimension's names."""
-    attributes = (f"artist_{name} AS {name}" for name in ARTISTS.columns if name != "artist_id")
-    return records.selectExpr("artist_id", *attributes, *keep)
+    attributes = (F.col(f"artist_{name}").alias(name) for name in ARTISTS.attributes)
+    return records.select("artist_id", *attributes, *keep)
 
 
 def distinct_artists(records: DataFrame) -> DataFrame:
@@ -65,30 +86,35 @@ def artists_by_listener_location(records: DataFrame, events: DataFrame) -> DataF
     Both sides are made distinct first, so the join emits only rows of the result.
     """
     artists = artist_rows(records).where("artist_id IS NOT NULL").drop("location").distinct()
-    places = events.selectExpr("artist AS name", "location").distinct()
-    return spread_join(artists, places, ["name"]).selectExpr(*ARTISTS.columns)
+    places = events.select(F.col("artist").alias("name"), "location").distinct()
+    return spread_join(places, artists, ["name"]).select(*ARTISTS.columns)
 
 
 def time_rows(events: DataFrame, numbering: Weekdays = Weekdays.MONDAY_0) -> DataFrame:
     """The calendar fields of each event's `ts`."""
     fields = {"start_time": instant("ts"), **calendar_fields("ts", numbering)}
-    return events.withColumns(fields).selectExpr(*TIME.columns)
+    return events.withColumns(fields).select(*TIME.columns)
 
 
 def time_rows_of_fact(songplays: DataFrame, numbering: Weekdays) -> DataFrame:
     """The calendar fields of each fact row, so that only matched plays are covered."""
-    return time_rows(songplays.selectExpr("unix_millis(start_time) AS ts"), numbering)
+    return time_rows(songplays.select(F.unix_millis("start_time").alias("ts")), numbering)
 
 
 def event_times(events: DataFrame) -> DataFrame:
     """One row per event time, with all three weekday numberings and its number of play rows."""
-    times = events.where("ts IS NOT NULL").groupBy("ts")
-    return times.agg(F.expr(f"count_if({IS_PLAY}) AS play_rows")).withColumns(
-        {
-            "start_time": instant("ts"),
-            **calendar_fields("ts"),
-            "weekday_mon0": utc_weekday("ts", Weekdays.MONDAY_0),
-            "weekday_sun0": utc_weekday("ts", Weekdays.SUNDAY_0),
-            "weekday_sun1": utc_weekday("ts", Weekdays.SUNDAY_1),
-        }
+    day = utc_date("ts")
+    return (
+        events.where("ts IS NOT NULL")
+        .groupBy("ts")
+        .agg(F.count_if(is_play()).alias("play_rows"))
+        .withColumns(
+            {
+                "start_time": instant("ts"),
+                **calendar_fields("ts"),
+                "weekday_mon0": Weekdays.MONDAY_0.of(day),
+                "weekday_sun0": Weekdays.SUNDAY_0.of(day),
+                "weekday_sun1": Weekdays.SUNDAY_1.of(day),
+            }
+        )
     )

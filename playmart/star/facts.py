@@ -1,6 +1,7 @@
 """Rows of the songplays fact."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.functions.clock import SECOND, instant, year_and_month
 from playmart.functions.keys import play_key
@@ -14,12 +15,12 @@ FACT_FIELDS = ("ts", "user_id", "level", "session_id", "location", "user_agent")
 
 def songplay_rows(matched: DataFrame, *keep: str, cut_to: int = 1) -> DataFrame:
     """Fact rows for plays that have their catalog ids, timed to `cut_to` milliseconds."""
-    return matched.withColumn("start_time", instant("ts", cut_to)).selectExpr(*PLAY_COLUMNS, *keep)
+    return matched.withColumn("start_time", instant("ts", cut_to)).select(*PLAY_COLUMNS, *keep)
 
 
 def with_month(songplays: DataFrame) -> DataFrame:
     """Add the UTC `year` and `month` of `start_time`."""
-    return songplays.withColumns(year_and_month("unix_millis(start_time)"))
+    return songplays.withColumns(year_and_month(F.unix_millis("start_time")))
 
 
 def hash_keyed_songplays(events: DataFrame, records: DataFrame) -> DataFrame:

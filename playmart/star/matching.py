@@ -1,8 +1,14 @@
 """Rules that tie plays to the catalog.
 
-The log carries no catalog ids, only the artist's name, the song's title and its length. Text
-compares exactly, and a null never matches. The catalog grows with the service, so it is never
-forced into a broadcast.
+The log carries no catalog ids, only the artist's name, the song's title and its length. Loads
+choose between three rules, which give very different numbers of fact rows:
+
+* `first_match`: the one best record that is equal in all three;
+* `all_matches`: every record equal in all three, with lengths exact or in whole seconds;
+* `artist_matches`: every song of the named artist.
+
+Text compares exactly, and a null never matches. The catalog grows with the service, so it is
+never forced into a broadcast, and a hit song is split over many tasks.
 """
 
 from collections.abc import Sequence
@@ -11,29 +17,31 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.columns import ColumnOrName
 from playmart.operators.joins import spread_join
 from playmart.operators.ranking import first_per_key
-from playmart.star.plays import distinct_events, play_rows
+from playmart.star.plays import play_rows, with_event_key
 
 MATCH_KEY = ("artist", "song", "length")
 SONG_IDS = ("song_id", "artist_id")
 
 
 class Lengths(Enum):
-    """How a play's length and a song's duration are compared: as they are, or in whole seconds."""
+    """How a play's length and a song's duration are compared."""
 
-    EXACT = "length"
-    ROUNDED = "round(length)"
-    FLOORED = "floor(length)"
+    EXACT = "as they are"
+    ROUNDED = "in whole seconds, halves away from zero"
+    FLOORED = "in whole seconds, rounded down"
 
     def compared(self) -> Column:
         """The value of `length` that has to be equal on both sides."""
-        return F.expr(self.value)
+        convert = {Lengths.EXACT: F.col, Lengths.ROUNDED: F.round, Lengths.FLOORED: F.floor}
+        return convert[self]("length")
 
 
 def as_logged(records: DataFrame, *keep: str) -> DataFrame:
     """Song records under the log's names for the match key, with the columns in `keep`."""
-    return records.selectExpr("artist_name AS artist", "title AS song", "duration AS length", *keep)
+    return records.select("artist_name", "title", "duration", *keep).toDF(*MATCH_KEY, *keep)
 
 
 def identified(records: DataFrame) -> DataFrame:
@@ -55,6 +63,15 @@ def first_match(plays: DataFrame, lookup: DataFrame, how: str = "inner") -> Data
     return spread_join(plays, lookup, MATCH_KEY, how)
 
 
+def matched_plays(events: DataFrame, lookup: DataFrame, *keep: ColumnOrName) -> DataFrame:
+    """The distinct plays with a time, a user and a `first_match`, reduced to the values in `keep`.
+
+    Matching comes first, so that titles and unmatched plays stay out of the search for copies.
+    """
+    plays = with_event_key(play_rows(events, "ts", "user_id"))
+    return first_match(plays, lookup).select("event_key", *keep).distinct()
+
+
 def all_matches(
     plays: DataFrame, records: DataFrame, lengths: Lengths = Lengths.EXACT
 ) -> DataFrame:
@@ -69,14 +86,9 @@ def all_matches(
 
 def songs_by_artist_name(records: DataFrame) -> DataFrame:
     """The side of `artist_matches` that comes from the catalog."""
-    return records.selectExpr("artist_name AS artist", *SONG_IDS)
+    return records.select(F.col("artist_name").alias("artist"), *SONG_IDS)
 
 
 def artist_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Pair each event with every song of the artist it names, whatever title or length."""
     return spread_join(events, songs, ["artist"])
-
-
-def listened_plays(events: DataFrame, *keep: str) -> DataFrame:
-    """The distinct plays with a time and a user, with their match key and the fields in `keep`."""
-    return distinct_events(play_rows(events, "ts", "user_id"), *MATCH_KEY, *keep)

@@ -1,19 +1,26 @@
-"""Picking the plays out of the activity log."""
+"""Picking the plays out of the activity log, and recognising events that were sent twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playmart.functions.clock import HOUR, period_number
+from playmart.functions.clock import HOUR
+from playmart.functions.columns import ColumnOrName, filled, floor_div
 from playmart.functions.keys import fingerprint
-from playmart.functions.nulls import filled
 from playmart.operators.sequences import with_previous
 from playmart.schemas import EVENT_FIELDS
 
-IS_PLAY = "page = 'NextSong'"
+# The page on which the player reports that a song starts.
+PLAY_PAGE = "NextSong"
+
+
+def is_play() -> Column:
+    """True for the log rows that are plays."""
+    return F.col("page") == PLAY_PAGE
 
 
 def play_rows(events: DataFrame, *required: str) -> DataFrame:
     """The log rows that are plays and have the `required` fields. Repeats stay."""
-    return events.where(IS_PLAY).where(filled(*required))
+    return events.where(is_play() & filled(*required))
 
 
 def complete_plays(events: DataFrame) -> DataFrame:
@@ -31,21 +38,29 @@ def with_event_key(events: DataFrame) -> DataFrame:
     return events.withColumn("event_key", fingerprint(EVENT_FIELDS))
 
 
-def distinct_events(events: DataFrame, *keep: str) -> DataFrame:
-    """One row per distinct event, with its `event_key` and the event fields in `keep`.
+def distinct_events(events: DataFrame, *keep: ColumnOrName) -> DataFrame:
+    """One row per distinct event, with its `event_key` and the values in `keep`.
 
     The other fields take part only through the key, so long texts stay out of the shuffle.
     """
-    return with_event_key(events).selectExpr("event_key", *keep).distinct()
+    return with_event_key(events).select("event_key", *keep).distinct()
+
+
+def session_plays(events: DataFrame) -> DataFrame:
+    """The plays that name an artist and whose place in a session is known."""
+    return artist_plays(events, "session_id", "ts", "item_in_session")
 
 
-def consecutive_plays(events: DataFrame, *what: str) -> DataFrame:
-    """The steps within sessions from one play to the next at which the fields `what` change.
+def session_steps(plays: DataFrame, value: str) -> DataFrame:
+    """The steps within sessions from one of the `session_plays` to the next with another `value`.
 
-    Each row has the later play's `session_id`, `ts` and `what`, and in `previous` the earlier
-    play's `what`. Repeated log rows add no steps.
+    Returns `session_id`, the later play's `ts`, and the two values as `source` and `target`.
+    Plays go by time, then item number, then value. Repeated log rows add no steps.
     """
-    order = ["ts", "item_in_session", *what]
-    plays = artist_plays(events, "session_id", *order).selectExpr("session_id", *order).distinct()
-    steps = with_previous(plays, ["session_id"], order, period_number("ts", HOUR), what)
-    return steps.where(f"previous <> struct({', '.join(what)})")
+    order = ["ts", "item_in_session", "target"]
+    distinct = plays.select("session_id", "ts", "item_in_session", F.col(value).alias("target")).distinct()
+    return (
+        with_previous(distinct, ["session_id"], order, floor_div("ts", HOUR), ["target"])
+        .select("session_id", "ts", F.col("previous.target").alias("source"), "target")
+        .where("source <> target")
+    )

@@ -1,7 +1,13 @@
 """The five tables of the star schema: one fact and four dimensions."""
 
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from playmart.functions.keys import FINGERPRINT_TYPE
 from playmart.schemas import USER_TYPES
-from playmart.sources.table import Table
+from playmart.sinks.store import Store
+from playmart.sinks.table import Table
 
 # What every variant of the fact says about a play, whatever its key.
 PLAY_COLUMNS = {
@@ -68,3 +74,28 @@ TIME = Table(
 )
 
 STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
+
+# The fact for loads that may meet a play again: keyed by the event, and in month folders.
+MONTHLY_SONGPLAYS = Table(
+    SONGPLAYS.name,
+    {"event_key": FINGERPRINT_TYPE, **PLAY_COLUMNS, **MONTH_COLUMNS},
+    key=["event_key"],
+    required=SONGPLAYS.required,
+    partition_by=BY_MONTH,
+)
+
+
+class Star(NamedTuple):
+    """The rows of the five tables, whichever load filled them."""
+
+    songplays: DataFrame
+    users: DataFrame
+    songs: DataFrame
+    artists: DataFrame
+    time: DataFrame
+
+
+def read_star(store: Store) -> Star:
+    """Read the five tables from a store, all as of the same commit."""
+    with store.transaction():
+        return Star(*(store.read(table.name) for table in STAR_TABLES))

@@ -7,17 +7,17 @@ change plays that landed from `WAIT_DAYS` before it on, so only those weeks are
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.nulls import filled
-from playmart.operators.joins import spread_join
-from playmart.operators.loading import merge_partitions, overlay
+from playmart.functions.columns import filled
+from playmart.operators.joins import overlay, spread_join
 from playmart.schemas import EVENT_TYPES, FILE_FACTS, FILE_ORDER, LINE_FACTS
-from playmart.scratch import measured
-from playmart.sources.store import Store
-from playmart.sources.table import Table
+from playmart.scratch import spooled
+from playmart.sinks.load_modes import merge_partitions
+from playmart.sinks.store import Store
+from playmart.sinks.table import Table
 from playmart.star.matching import MATCH_KEY, SONG_IDS, as_logged, identified
 from playmart.star.plays import play_rows
 from playmart.streaming.runner import start_stream
@@ -37,62 +37,74 @@ PLAY_MATCHES = Table(
     partition_by=["week"],
 )
 
-_IN_TIME = f"earliest.landed_at <= landed_at + INTERVAL {WAIT_DAYS} DAYS"
-
 
 def start_catalog_match(
     store: Store, events: DataFrame, records: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Give every play its earliest matching record, unless that landed over a week after it."""
-    plays = play_rows(events).selectExpr(*LINE_FACTS, *MATCH_KEY)
+    plays = play_rows(events).select(*LINE_FACTS, *MATCH_KEY)
     songs = (
         as_logged(identified(records), *FILE_FACTS, *SONG_IDS)
         .where(filled(*MATCH_KEY))
-        .selectExpr(*MATCH_KEY, "struct(landed_at, source_file, song_id, artist_id) AS record")
+        .select(*MATCH_KEY, F.struct("landed_at", "source_file", *SONG_IDS).alias("record"))
     )
     arrivals = plays.unionByName(songs, allowMissingColumns=True)
     store.create(EARLIEST_RECORDS, PLAY_MATCHES)
     return start_stream(store, "catalog_match", arrivals, _apply_arrivals, every)
 
 
+def read_catalog_matches(store: Store) -> DataFrame:
+    """Each play so far with its song, and whether that was 'ready', 'waited' or 'unmatched'."""
+    outcome = (
+        F.when(F.isnull("record"), "unmatched")
+        .when(F.col("record.landed_at") <= F.col("landed_at"), "ready")
+        .otherwise("waited")
+    )
+    plays = store.read(PLAY_MATCHES.name)
+    return plays.select(*FILE_ORDER, "record.song_id", "record.artist_id", outcome.alias("outcome"))
+
+
 def _apply_arrivals(store: Store, arrivals: DataFrame) -> None:
-    records = arrivals.where("record IS NOT NULL").select(*_KEY_AND_RECORD)
-    (first_day,) = records.selectExpr("date(min(record.landed_at))").first()
-    if first_day is not None:
-        known = store.read(EARLIEST_RECORDS.name).unionByName(records)
-        store.replace(EARLIEST_RECORDS, _earliest(known).withColumnRenamed("earliest", "record"))
-        if store.folders(PLAY_MATCHES.name):
-            open_weeks = F.col("week") > first_day - timedelta(days=WAIT_DAYS, weeks=1)
-            _revise_plays(store, store.read(PLAY_MATCHES.name).where(open_weeks), records)
-
-    catalog = store.read(EARLIEST_RECORDS.name).withColumnRenamed("record", "earliest")
-    plays = spread_join(arrivals.where("record IS NULL"), catalog, MATCH_KEY, "left")
-    answers = {
-        "record": F.expr(f"IF({_IN_TIME}, earliest, NULL)"),
-        "week": F.expr("trunc(date(landed_at), 'week')"),
-    }
-    store.append(PLAY_MATCHES, plays.withColumns(answers))
+    with spooled(_earliest(arrivals.where("record IS NOT NULL"))) as records:
+        _add_records(store, records)
+    _add_plays(store, arrivals.where("record IS NULL"))
 
 
 def _earliest(records: DataFrame) -> DataFrame:
-    return records.groupBy(*MATCH_KEY).agg(F.expr("min(record) AS earliest"))
+    return records.groupBy(*MATCH_KEY).agg(F.min("record").alias("record"))
 
 
-def _revise_plays(store: Store, plays: DataFrame, new_records: DataFrame) -> None:
-    revised, counts = measured(
-        spread_join(plays, _earliest(new_records), MATCH_KEY)
-        .where(f"{_IN_TIME} AND (record IS NULL OR earliest < record)")
-        .withColumn("record", F.col("earliest")),
-        plays="count(*)",
+def _with_offer(plays: DataFrame, records: DataFrame, how: str) -> DataFrame:
+    return spread_join(plays, records.withColumnRenamed("record", "offer"), MATCH_KEY, how)
+
+
+def _offer_is_in_time() -> Column:
+    return F.col("offer.landed_at") <= F.col("landed_at") + F.make_dt_interval(F.lit(WAIT_DAYS))
+
+
+def _add_records(store: Store, records: DataFrame) -> None:
+    """Take new records into the catalog, and give them to the stored plays that they improve."""
+    (first_day,) = records.agg(F.min("record.landed_at").cast("date")).first()
+    if first_day is None:
+        return
+    store.replace(EARLIEST_RECORDS, _earliest(records.unionByName(store.read(EARLIEST_RECORDS.name))))
+    if not store.folders(PLAY_MATCHES.name):
+        return
+    still_open = F.col("week") > first_day - timedelta(days=WAIT_DAYS, weeks=1)
+    improved = (
+        _with_offer(store.read(PLAY_MATCHES.name).where(still_open), records, "inner")
+        .where(_offer_is_in_time())
+        .where("record IS NULL OR offer < record")
+        .withColumn("record", F.col("offer"))
     )
-    if counts["plays"]:
+    with spooled(improved) as revised:
         merge_partitions(store, PLAY_MATCHES, revised, lambda old, new: overlay(old, new, FILE_ORDER))
 
 
-def read_catalog_matches(store: Store) -> DataFrame:
-    """Each play so far with its song, and whether that was 'ready', 'waited' for or 'unmatched'."""
-    outcome = """
-        CASE WHEN record IS NULL THEN 'unmatched' WHEN record.landed_at <= landed_at THEN 'ready'
-             ELSE 'waited' END AS outcome"""
-    plays = store.read(PLAY_MATCHES.name)
-    return plays.selectExpr(*FILE_ORDER, "record.song_id", "record.artist_id", outcome)
+def _add_plays(store: Store, plays: DataFrame) -> None:
+    answers = {
+        "record": F.when(_offer_is_in_time(), F.col("offer")),
+        "week": F.trunc(F.col("landed_at").cast("date"), "week"),
+    }
+    offered = _with_offer(plays, store.read(EARLIEST_RECORDS.name), "left")
+    store.append(PLAY_MATCHES, offered.withColumns(answers))

@@ -4,25 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.clock import instant
-from playmart.functions.keys import fingerprint
-from playmart.functions.nulls import filled
+from playmart.functions.clock import instant, year_and_month
+from playmart.functions.columns import filled
+from playmart.functions.keys import FINGERPRINT_TYPE
 from playmart.schemas import EVENT_FIELDS, EVENT_TYPES, FILE_ORDER
-from playmart.scratch import written
+from playmart.scratch import spooled, written
+from playmart.sinks.load_modes import append_unseen
+from playmart.sinks.store import Store
+from playmart.sinks.table import Table
 from playmart.sources.json_feeds import parse_log
-from playmart.sources.rejects import REJECT_COLUMNS, rejected, rejects_table, usable
-from playmart.sources.store import Store
-from playmart.sources.table import Table
+from playmart.sources.rejects import rejected, rejects_table, usable
 from playmart.star.dimensions import USER_IDENTITY
 from playmart.star.facts import FACT_FIELDS, songplay_rows, with_month
-from playmart.star.matching import MATCH_KEY, first_match, song_lookup
-from playmart.star.plays import IS_PLAY, with_event_key
-from playmart.star.tables import BY_MONTH, MONTH_COLUMNS, PLAY_COLUMNS, SONGPLAYS, USERS
+from playmart.star.matching import SONG_IDS, matched_plays, song_lookup
+from playmart.star.plays import with_event_key
+from playmart.star.tables import BY_MONTH, MONTH_COLUMNS, MONTHLY_SONGPLAYS, USERS
 from playmart.steps import in_parallel
 from playmart.streaming.runner import start_stream
 
-DISTINCT_EVENTS = Table("distinct_events", EVENT_TYPES)
-LIVE_SONGPLAYS = Table(SONGPLAYS.name, {**PLAY_COLUMNS, **MONTH_COLUMNS}, partition_by=BY_MONTH)
+DISTINCT_EVENTS = Table(
+    "distinct_events",
+    {"event_key": FINGERPRINT_TYPE, **EVENT_TYPES, **MONTH_COLUMNS},
+    key=["event_key"],
+    partition_by=BY_MONTH,
+)
 
 # The places in the log of the events that a user's names and level came from. They are null for
 # values from the stored table, and null comes before every event.
@@ -30,23 +35,19 @@ _PLACE = "struct<ts:bigint,source_file:string,line_no:bigint>"
 LIVE_USERS = USERS.variant({"level_as_of": "timestamp", "names_from": _PLACE, "level_from": _PLACE})
 
 
-def first_copies(events: DataFrame, *keep: str) -> DataFrame:
-    """Let the fields `keep` of each event through once, however late a copy of it comes.
+def start_event_dedup(store: Store, events: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Append the first copy of every event to the table of distinct events.
 
-    The state is one 16-byte key per event, and a batch touches only its own keys.
+    A copy has the time of its original, however late it comes. So a batch is compared only with
+    the stored keys of its own months, and the rest of the table is not opened.
     """
-    keyed = with_event_key(events).selectExpr("event_key", *keep)
-    return keyed.dropDuplicates(["event_key"]).drop("event_key")
-
-
-def start_event_dedup(store: Store, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append the first copy of every event to the table of distinct events."""
 
-    def append(writer: Store, batch: DataFrame) -> None:
-        writer.append(DISTINCT_EVENTS, batch)
+    def append_first_copies(writer: Store, batch: DataFrame) -> None:
+        distinct = with_event_key(batch.distinct()).withColumns(year_and_month("ts"))
+        append_unseen(writer, DISTINCT_EVENTS, distinct)
 
     store.create(DISTINCT_EVENTS)
-    return start_stream(store, "event_dedup", first_copies(events, *EVENT_FIELDS), append, every)
+    return start_stream(store, "event_dedup", events.select(*EVENT_FIELDS), append_first_copies, every)
 
 
 def start_songplays_load(
@@ -54,31 +55,24 @@ def start_songplays_load(
 ) -> StreamingQuery:
     """Append each matched play of the JSON log to the fact once, and set unreadable lines aside.
 
-    Plays are matched against the catalog as it is when the stream starts.
+    Plays are matched against the catalog as it is when the stream starts. The fact is the same
+    monthly table that the batch backfill keeps, so the two can take turns on one store.
     """
-    aside = rejects_table(LIVE_SONGPLAYS.name)
+    aside = rejects_table(MONTHLY_SONGPLAYS.name)
     lookup = written(song_lookup(records))
 
-    def append(writer: Store, batch: DataFrame) -> None:
-        songplays = with_month(songplay_rows(first_match(usable(batch), lookup)))
-        in_parallel(
-            writer.spark,
-            lambda: writer.append(LIVE_SONGPLAYS, songplays),
-            lambda: writer.append(aside, rejected(batch)),
-        )
+    def append_plays(writer: Store, batch: DataFrame) -> None:
+        with spooled(batch) as parsed:
+            matched = matched_plays(usable(parsed), lookup, *SONG_IDS, *FACT_FIELDS)
+            songplays = with_month(songplay_rows(matched, "event_key"))
+            in_parallel(
+                writer.spark,
+                lambda: append_unseen(writer, MONTHLY_SONGPLAYS, songplays),
+                lambda: writer.append(aside, rejected(parsed).distinct()),
+            )
 
-    identity = F.when(F.expr("reason IS NULL"), fingerprint(EVENT_FIELDS)).otherwise(
-        fingerprint(REJECT_COLUMNS)
-    )
-    rows = (
-        parse_log(lines)
-        .where(f"reason IS NOT NULL OR ({IS_PLAY} AND ts IS NOT NULL AND user_id IS NOT NULL)")
-        .withColumn("identity", identity)
-        .selectExpr("identity", *REJECT_COLUMNS, *MATCH_KEY, *FACT_FIELDS)
-        .dropDuplicates(["identity"])
-    )
-    store.create(LIVE_SONGPLAYS, aside)
-    return start_stream(store, "songplays_load", rows, append, every)
+    store.create(MONTHLY_SONGPLAYS, aside)
+    return start_stream(store, "songplays_load", parse_log(lines), append_plays, every)
 
 
 def start_users_upsert(
@@ -92,24 +86,21 @@ def start_users_upsert(
     if LIVE_USERS.name not in store.names():
         unknown = dict.fromkeys(["level_as_of", "names_from", "level_from"], F.lit(None))
         store.replace(LIVE_USERS, stored_users.withColumns(unknown))
-    place = f"struct(ts, {', '.join(FILE_ORDER)})"
-    sightings = events.where(filled("user_id", "ts", "level")).selectExpr(
-        *USERS.columns, f"{place} AS names_from", f"{place} AS level_from"
+    place = F.struct("ts", *FILE_ORDER)
+    sightings = events.where(filled("user_id", "ts", "level")).select(
+        *USERS.columns, place.alias("names_from"), place.alias("level_from")
     )
     return start_stream(store, "users_upsert", sightings, _merge_users, every)
 
 
 def _merge_users(store: Store, sightings: DataFrame) -> None:
-    names = f"struct({', '.join(USER_IDENTITY)}, names_from)"
+    # Inside a struct a null place is compared, as the smallest, instead of being skipped.
+    earliest = F.min_by(F.struct(*USER_IDENTITY, "names_from"), F.struct("names_from"))
+    latest = F.max_by(F.struct("level", "level_from"), F.struct("level_from"))
     merged = (
-        store.read(LIVE_USERS.name)
-        .drop("level_as_of")
-        .unionByName(sightings)
+        sightings.unionByName(store.read(LIVE_USERS.name), allowMissingColumns=True)
         .groupBy("user_id")
-        .agg(
-            F.expr(f"min_by({names}, struct(names_from)) AS earliest"),
-            F.expr("max_by(struct(level, level_from), struct(level_from)) AS latest"),
-        )
-        .selectExpr("user_id", "earliest.*", "latest.*")
+        .agg(earliest.alias("earliest"), latest.alias("latest"))
+        .select("user_id", "earliest.*", "latest.*")
     )
     store.replace(LIVE_USERS, merged.withColumn("level_as_of", instant("level_from.ts")))

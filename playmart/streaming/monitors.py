@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.clock import HOUR, instant
-from playmart.operators.loading import overlay
+from playmart.functions.columns import filled, total
+from playmart.operators.joins import overlay
+from playmart.scratch import spooled
 from playmart.sources.json_feeds import parse_log
-from playmart.sources.store import Store
-from playmart.sources.table import Table
-from playmart.star.plays import IS_PLAY
+from playmart.sinks.store import Store
+from playmart.sinks.table import Table
+from playmart.star.plays import is_play
 from playmart.streaming.runner import start_stream
 
 HOURLY_ACTIVITY = Table(
@@ -42,16 +44,19 @@ FILE_QUALITY = Table(
 def start_hourly_activity(
     store: Store, events: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the traffic per hour of event time and level, correcting it as late events arrive."""
+    """Keep the traffic per hour of event time and level, correcting it as late events arrive.
+
+    Every row with a time counts, resent ones too. An error is a status of 400 or more.
+    """
     figures = (
         events.withColumn("hour_start", instant("ts", cut_to=HOUR))
         .where("hour_start IS NOT NULL")
-        .groupBy("hour_start", F.expr("coalesce(level, 'unknown') AS level"))
+        .groupBy("hour_start", F.coalesce("level", F.lit("unknown")).alias("level"))
         .agg(
-            F.expr("count(*) AS event_count"),
-            F.expr(f"count_if({IS_PLAY}) AS plays"),
-            F.expr("count_if(status >= 400) AS errors"),
-            F.expr(f"coalesce(sum(IF({IS_PLAY}, length, 0)), 0) AS listening_seconds"),
+            F.count("*").alias("event_count"),
+            F.count_if(is_play()).alias("plays"),
+            F.count_if(F.col("status") >= 400).alias("errors"),
+            total("length", where=is_play()).alias("listening_seconds"),
         )
     )
     return _keep_current(store, HOURLY_ACTIVITY, figures, every)
@@ -65,19 +70,19 @@ def start_file_quality(
     A file passes if it has a play, and at most one in `lines_per_fault` of its lines is
     unreadable or is a play without a time, a session or a user.
     """
-    is_play = f"reason IS NULL AND {IS_PLAY}"
-    lacks_a_key = "ts IS NULL OR session_id IS NULL OR user_id IS NULL"
-    few_faults = f"(unreadable + incomplete) * {lines_per_fault:d} <= line_count"
+    is_readable_play = F.isnull("reason") & is_play()
+    faults = F.col("unreadable") + F.col("incomplete")
+    passed = (F.col("plays") > 0) & (faults * lines_per_fault <= F.col("line_count"))
     figures = (
         parse_log(lines, text_columns=["page"])
         .groupBy("source_file")
         .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("count(reason) AS unreadable"),
-            F.expr(f"count_if({is_play}) AS plays"),
-            F.expr(f"count_if({is_play} AND ({lacks_a_key})) AS incomplete"),
+            F.count("*").alias("line_count"),
+            F.count("reason").alias("unreadable"),
+            F.count_if(is_readable_play).alias("plays"),
+            F.count_if(is_readable_play & ~filled("ts", "session_id", "user_id")).alias("incomplete"),
         )
-        .selectExpr("*", f"plays > 0 AND {few_faults} AS passed")
+        .withColumn("passed", passed)
     )
     return _keep_current(store, FILE_QUALITY, figures, every)
 
@@ -87,8 +92,9 @@ def _keep_current(
 ) -> StreamingQuery:
     """Write the groups that each batch changes in a streaming aggregation over their old rows."""
 
-    def upsert(writer: Store, changed: DataFrame) -> None:
-        writer.replace(table, overlay(writer.read(table.name), changed, table.key))
+    def upsert(writer: Store, batch: DataFrame) -> None:
+        with spooled(batch) as changed:
+            writer.replace(table, overlay(writer.read(table.name), changed, table.key))
 
     store.create(table)
     return start_stream(store, table.name, figures, upsert, every, output_mode="update")

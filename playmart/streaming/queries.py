@@ -6,11 +6,12 @@ with the same store `location`, it resumes where it stopped; without one it star
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.schemas import EVENT_FIELDS
 from playmart.sources.json_feeds import parse_songs
 from playmart.sources.landed import read_landed, stream_landed
 from playmart.sources.rejects import usable
-from playmart.sources.store import Store
-from playmart.star.tables import PLAY_COLUMNS, USERS
+from playmart.sinks.store import Store
+from playmart.star.tables import PLAY_COLUMNS, SONGPLAYS, USERS
 from playmart.streaming import late_catalog, loads, monitors, sessions, trending
 
 
@@ -26,7 +27,7 @@ def stream_songplays_load(
     lines = stream_landed(spark, data_dir, "log_lines")
     records = usable(parse_songs(read_landed(spark, data_dir, "song_files")))
     loads.start_songplays_load(store, lines, records).awaitTermination()
-    return store.read(loads.LIVE_SONGPLAYS.name).select(*PLAY_COLUMNS)
+    return store.read(SONGPLAYS.name).select(*PLAY_COLUMNS)
 
 
 def stream_users_upsert(
@@ -46,7 +47,7 @@ def stream_event_dedup(
     """The event stream without resent events."""
     store = _open(spark, location)
     loads.start_event_dedup(store, stream_landed(spark, data_dir, "log_events")).awaitTermination()
-    return store.read(loads.DISTINCT_EVENTS.name)
+    return store.read(loads.DISTINCT_EVENTS.name).select(*EVENT_FIELDS)
 
 
 def stream_hourly_activity(
@@ -86,7 +87,7 @@ def stream_trending_artists(
     store = _open(spark, location)
     events = stream_landed(spark, data_dir, "log_events")
     trending.start_trending_artists(store, events).awaitTermination()
-    return trending.read_trending_artists(store)
+    return store.read(trending.TRENDING_ARTISTS.name)
 
 
 def stream_late_catalog_match(

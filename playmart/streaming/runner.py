@@ -1,23 +1,17 @@
-"""Running a stream into a store, exactly once."""
+"""Running a stream into a store, exactly once.
 
-import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+No event may be dropped for being late, so these streams have no watermark, and whatever they
+remember they remember for good. Memory that grows with the traffic is therefore kept in the
+store's tables, of which a batch reads only the weeks or months that it touches. Spark's own
+state holds only the small aggregates per hour and per file.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from collections.abc import Callable
 
-from playmart.scratch import checkpointed
-from playmart.sources.store import Store
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-# No event may be dropped for being late, so state outgrows the heap and has to live on disk.
-_STATE_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from playmart.sinks.store import Store
 
 
 def start_stream(
@@ -40,39 +34,16 @@ def start_stream(
     progress = f"stream/{name}"
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        # A replayed batch is computed too: that is what rebuilds the state of its operators.
-        batch = _settled(store.spark, batch)
         writer = Store(store.spark, store.location)
         with writer.transaction():
             applied = writer.mark(progress)
             if applied is None or number > applied:
                 apply_batch(writer, batch)
                 writer.set_mark(progress, number)
+            else:
+                # Computing a replayed batch is what rebuilds the state of its aggregations.
+                batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     sink = rows.writeStream.foreachBatch(commit_batch).outputMode(output_mode).trigger(**trigger)
-    with _defaults(store.spark, _STATE_SETTINGS):
-        return sink.start(checkpointLocation=f"{store.location}/_streams/{name}")
-
-
-def _settled(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """Compute a batch once, and move it out of the stream's session, which cannot split skew."""
-    view = f"batch_{uuid.uuid4().hex}"
-    batch.createGlobalTempView(view)
-    try:
-        return checkpointed(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"))
-    finally:
-        spark.catalog.dropGlobalTempView(view)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not set. A stream copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return sink.start(checkpointLocation=f"{store.location}/_streams/{name}")

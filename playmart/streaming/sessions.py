@@ -9,17 +9,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.clock import MINUTE, instant, period_number, utc_week_start
-from playmart.operators.loading import merge_partitions
+from playmart.functions.clock import MINUTE, instant, utc_week_start
+from playmart.functions.columns import floor_div, total
+from playmart.functions.keys import FINGERPRINT_TYPE
 from playmart.operators.sequences import merge_spans
-from playmart.sources.store import Store
-from playmart.sources.table import Table
-from playmart.star.plays import play_rows
-from playmart.streaming.loads import first_copies
+from playmart.sinks.load_modes import append_unseen, merge_partitions
+from playmart.sinks.store import Store
+from playmart.sinks.table import Table
+from playmart.star.plays import play_rows, with_event_key
 from playmart.streaming.runner import start_stream
 
 MAX_PAUSE = 30 * MINUTE
 
+# The plays that are in a session already, by which a resent one is recognised.
+COUNTED_PLAYS = Table(
+    "counted_plays",
+    {
+        "event_key": FINGERPRINT_TYPE,
+        "user_id": "bigint",
+        "ts": "bigint",
+        "length": "double",
+        "week": "date",
+    },
+    key=["event_key"],
+    partition_by=["week"],
+)
 WEEKLY_SESSIONS = Table(
     "weekly_sessions",
     {
@@ -39,9 +53,13 @@ _SUMS = ("plays", "listening_seconds")
 def start_listening_sessions(
     store: Store, events: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the sessions current. Every late play counts, and can join two sessions into one."""
-    plays = first_copies(play_rows(events, "ts", "user_id"), "user_id", "ts", "length")
-    store.create(WEEKLY_SESSIONS)
+    """Keep the sessions current: a pause of more than `MAX_PAUSE` between two plays ends one.
+
+    The logged session id plays no part. Every late play counts, and can join two sessions.
+    """
+    plays = with_event_key(play_rows(events, "ts", "user_id"))
+    plays = plays.withColumn("week", utc_week_start("ts")).select(*COUNTED_PLAYS.columns)
+    store.create(COUNTED_PLAYS, WEEKLY_SESSIONS)
     return start_stream(store, "listening_sessions", plays, _merge_plays, every)
 
 
@@ -49,14 +67,17 @@ def _merge_plays(store: Store, plays: DataFrame) -> None:
     def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
         return merge_spans(stored.unionByName(new), ["user_id", "week"], MAX_PAUSE, _SUMS)
 
+    first_copies = append_unseen(store, COUNTED_PLAYS, plays.distinct())
     # Plays in one half-hour slot are always one session, so a user has 336 slots a week at most.
-    slots = plays.groupBy(
-        "user_id", utc_week_start("ts").alias("week"), period_number("ts", MAX_PAUSE)
-    ).agg(
-        F.expr("min(ts) AS starts"),
-        F.expr("max(ts) AS ends"),
-        F.expr("count(*) AS plays"),
-        F.expr("coalesce(sum(length), 0) AS listening_seconds"),
+    slots = (
+        store.read_load(COUNTED_PLAYS, first_copies)
+        .groupBy("user_id", "week", floor_div("ts", MAX_PAUSE).alias("slot"))
+        .agg(
+            F.min("ts").alias("starts"),
+            F.max("ts").alias("ends"),
+            F.count("*").alias("plays"),
+            total("length").alias("listening_seconds"),
+        )
     )
     merge_partitions(store, WEEKLY_SESSIONS, slots, merge)
 

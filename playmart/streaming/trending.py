@@ -1,27 +1,39 @@
-"""The artists with the most listeners in sliding windows of the play stream."""
+"""The artists with the most listeners in sliding windows of the play stream.
 
-from pyspark.sql import DataFrame
+Time is cut into slots, one per step of the window, and a table remembers who heard which artist
+in which slot. A batch counts again only the artists and windows that it brings a new listener
+to. Counts never fall, so an artist outside a list cannot enter it without being counted again.
+"""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.clock import DAY, HOUR, instant, utc_week_start
-from playmart.operators.loading import merge_partitions
+from playmart.functions.clock import HOUR, instant, utc_week_start
+from playmart.functions.columns import floor_div
+from playmart.operators.joins import spread_join
 from playmart.operators.ranking import top_per_group
-from playmart.sources.store import Store
-from playmart.sources.table import Table
+from playmart.sinks.load_modes import append_unseen, in_partitions_of
+from playmart.sinks.store import Store
+from playmart.sinks.table import Table
 from playmart.star.plays import artist_plays
 from playmart.streaming.runner import start_stream
 
-WINDOW, SLIDE = DAY, 6 * HOUR
+SLOT = 6 * HOUR
+SLOTS_PER_WINDOW = 4
 
-WINDOW_LISTENERS = Table(
-    "window_listeners",
-    {"window_start": "timestamp", "artist": "string", "listeners": "bigint", "week": "date"},
-    key=["window_start", "artist"],
+SLOT_LISTENERS = Table(
+    "slot_listeners",
+    {"slot": "bigint", "artist": "string", "user_id": "bigint", "week": "date"},
+    key=["slot", "artist", "user_id"],
     partition_by=["week"],
 )
-TRENDING_ARTISTS = WINDOW_LISTENERS.variant(
-    {"position": "int"}, name="trending_artists", key=["window_start", "position"], partition_by=[]
+TRENDING_ARTISTS = Table(
+    "trending_artists",
+    {"window_start": "timestamp", "position": "int", "artist": "string", "listeners": "bigint"},
+    key=["window_start", "position"],
 )
 
 
@@ -30,36 +42,53 @@ def start_trending_artists(
 ) -> StreamingQuery:
     """Keep the top `count` artists of every 24-hour window that starts at 0, 6, 12 or 18 UTC.
 
-    The stream lets each listener of an artist through once per window, however late. A batch adds
-    them to the stored counts and ranks again only the weeks that it touched.
+    A play counts by its own time, however late it comes. Ties go to the smaller name.
     """
+    heard = artist_plays(events, "ts", "user_id").withColumn("slot", floor_div("ts", SLOT))
+    store.create(SLOT_LISTENERS, TRENDING_ARTISTS)
+    rank_again = partial(_rank_again, count=count)
+    return start_stream(store, "trending_artists", heard.select(*SLOT_LISTENERS.key), rank_again, every)
+
 
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.unionByName(new).groupBy(*WINDOW_LISTENERS.key, "week")
-        return both.agg(F.expr("sum(listeners) AS listeners"))
-
-    def rank_again(writer: Store, newcomers: DataFrame) -> None:
-        counts = newcomers.groupBy(*WINDOW_LISTENERS.key).agg(F.expr("count(*) AS listeners"))
-        counts = counts.withColumn("week", utc_week_start("unix_millis(window_start)"))
-        touched = merge_partitions(writer, WINDOW_LISTENERS, counts, add_up)
-        current = writer.read(WINDOW_LISTENERS.name).where(touched)
-        ranked = top_per_group(current, ["window_start"], "listeners DESC, artist", count)
-        kept = writer.read(TRENDING_ARTISTS.name).where(~touched)
-        writer.replace(TRENDING_ARTISTS, kept.unionByName(ranked))
-
-    slides_back = f"explode(sequence(0, {WINDOW // SLIDE - 1})) AS back"
-    listeners = (
-        artist_plays(events, "ts", "user_id")
-        .selectExpr("artist", "user_id", "ts", slides_back)
-        .withColumn("window_start", instant(f"try_subtract(ts, back * {SLIDE})", cut_to=SLIDE))
-        .select("window_start", "artist", "user_id")
-        .dropDuplicates()
+def _rank_again(store: Store, heard: DataFrame, count: int) -> None:
+    has_history = bool(store.folders(SLOT_LISTENERS.name))
+    history = store.read(SLOT_LISTENERS.name)
+    added = append_unseen(store, SLOT_LISTENERS, _with_week(heard.distinct()))
+    relevant = store.read_load(SLOT_LISTENERS, added)
+    if has_history:
+        relevant = relevant.unionByName(_sharing_a_window(history, relevant))
+
+    # A window at the edge of what was read comes out too low, so a listed count prevails.
+    order = [F.desc("listeners"), "artist"]
+    contenders = (
+        top_per_group(_window_listeners(relevant), ["window_start"], order, count)
+        .unionByName(store.read(TRENDING_ARTISTS.name))
+        .groupBy("window_start", "artist")
+        .agg(F.max("listeners").alias("listeners"))
     )
-    store.create(WINDOW_LISTENERS, TRENDING_ARTISTS)
-    return start_stream(store, TRENDING_ARTISTS.name, listeners, rank_again, every)
+    store.replace(TRENDING_ARTISTS, top_per_group(contenders, ["window_start"], order, count))
+
 
+def _with_week(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("week", utc_week_start(F.try_multiply("slot", F.lit(SLOT))))
 
-def read_trending_artists(store: Store) -> DataFrame:
-    """The current list of every window."""
-    lists = store.read(TRENDING_ARTISTS.name)
-    return lists.select("window_start", "position", "artist", "listeners")
+
+def _sharing_a_window(history: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of `history` that lie in a window together with a `new` row of their artist."""
+    slot, reach = F.col("slot"), SLOTS_PER_WINDOW - 1
+    touched = new.select("artist", slot).distinct()
+    nearby = _with_week(touched.withColumn("slot", F.explode(F.sequence(slot - reach, slot + reach))))
+    in_reach = history.where(in_partitions_of(SLOT_LISTENERS, nearby))
+    return spread_join(in_reach, nearby, ["artist", "slot"], "left_semi")
+
+
+def _window_listeners(heard: DataFrame) -> DataFrame:
+    """Count each artist's distinct listeners per window: a user by their first slot in it."""
+    slot = F.col("slot")
+    slot_before = F.lag(slot).over(Window.partitionBy("user_id", "artist").orderBy(slot))
+    return (
+        heard.withColumn("first_window", F.greatest(slot - SLOTS_PER_WINDOW, slot_before) + 1)
+        .withColumn("window", F.explode(F.sequence("first_window", slot)))
+        .groupBy(instant(F.try_multiply("window", F.lit(SLOT))).alias("window_start"), "artist")
+        .agg(F.count("*").alias("listeners"))
+    )

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from playmart.session import build_session
-from playmart.sources.store import Store
+from playmart.sinks.store import Store
 from tests.feeds import hostile_tables, write_landed
 
 _MADE_UP = {"hostile": hostile_tables, "empty": dict}

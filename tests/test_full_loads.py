@@ -12,7 +12,7 @@ from playmart.plans.warehouse_load import load_warehouse
 from playmart.quality.checks import QualityError
 from playmart.quality.inspection import describe_store
 from playmart.sources.event_csv import parse_event_csv
-from playmart.sources.store import Store, TableExistsError
+from playmart.sinks.store import Store, TableExistsError
 from playmart.star.tables import STAR_TABLES, USERS
 from tests.compare import rows_of
 from tests.feeds import CSV_HEADER, csv_line, frame, log_line, millis, song_file

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from playmart.functions import clock, keys, numbers, text
 from playmart.functions.clock import Weekdays
-from playmart.functions.nulls import filled
+from playmart.functions.columns import filled
 from tests.compare import rows_of
 from tests.feeds import millis
 

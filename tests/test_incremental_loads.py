@@ -2,10 +2,10 @@
 
 import pytest
 
-from playmart.operators.constraints import ConstraintError
+from playmart.sinks.constraints import ConstraintError
 from playmart.plans import checked_loads, dimension_loads, fact_loads, resumable_load
 from playmart.sources.json_feeds import parse_songs
-from playmart.sources.store import Store
+from playmart.sinks.store import Store
 from playmart.star.tables import USERS
 from tests.compare import rows_of
 from tests.feeds import event, frame, millis, song, song_file

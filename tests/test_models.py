@@ -180,7 +180,7 @@ def test_radio_lists_are_ranked_and_never_repeat_their_seed(spark, data_dir):
 def test_radio_follows_the_direction_of_play(spark):
     order = [("Ada", "Tide"), ("Bo", "Ebb"), ("Cy", "Flow")]
     plays = [event(artist=a, song=s, ts=ts) for ts, (a, s) in enumerate(order)] * 2
-    lists = radio.song_neighbours(radio.song_steps(frame(spark, "log_events", plays)))
+    lists = radio.song_neighbours(frame(spark, "log_events", plays))
     assert rows_of(lists, "song", "next_song", "transitions") == [
         ("Ebb", "Flow", 1),
         ("Tide", "Ebb", 1),

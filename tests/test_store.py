@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart import scratch
-from playmart.operators import loading
-from playmart.sources.store import ConcurrentWriteError, Store, TableExistsError
-from playmart.sources.table import Table
+from playmart.sinks import load_modes
+from playmart.sinks.manifest import ConcurrentWriteError
+from playmart.sinks.store import Store, TableExistsError
+from playmart.sinks.table import Table
 from playmart.steps import in_parallel, retrying
 from tests.compare import rows_of
 
@@ -61,7 +62,7 @@ def test_writes_that_do_not_fit_are_refused(spark, store):
     with pytest.raises(ValueError, match="other columns"):
         store.append(PLAIN.variant({"id": "string"}), rows)
     with pytest.raises(ValueError, match="unknown load mode"):
-        loading.load_table(store, PLAIN, rows, "merge")
+        load_modes.load_table(store, PLAIN, rows, "merge")
     with pytest.raises(KeyError, match="no table"):
         store.read("other")
     assert rows_of(store.read("plain")) == [(1, "a")]
@@ -72,7 +73,7 @@ def test_only_touched_partitions_are_rewritten(spark, tmp_path):
     store.append(FOLDERED, table(spark, "(1, '007'), (2, 'a/b %*'), (3, NULL)"))
     store.append(FOLDERED, table(spark, "(4, '007'), (5, NULL)"))
     untouched = {name for name in store.read("foldered").inputFiles() if "value=007" in name}
-    loading.merge_partitions(
+    load_modes.merge_partitions(
         store,
         FOLDERED,
         table(spark, "(6, 'a/b %*'), (7, NULL)"),
@@ -99,11 +100,11 @@ def test_keyed_loads_can_be_repeated(spark, store):
     first = table(spark, "(1, 'a', 1), (1, NULL, 2)", "id, value, place")
     second = table(spark, "(1, 'c', 0), (2, 'd', 0)", "id, value, place")
     latest = PLAIN.variant(name="latest")
-    loading.overwrite_by_key(store, latest, first, ["place"])
+    load_modes.overwrite_by_key(store, latest, first, ["place"])
     assert rows_of(store.read("latest")) == [(1, None)]
     for rows in (first, second, second):
-        loading.insert_absent(store, PLAIN, rows, ["place"])
-        loading.overwrite_by_key(store, latest, rows, ["place"])
+        load_modes.insert_absent(store, PLAIN, rows, ["place"])
+        load_modes.overwrite_by_key(store, latest, rows, ["place"])
     assert rows_of(store.read("plain")) == [(1, "a"), (2, "d")]
     assert rows_of(store.read("latest")) == [(1, "c"), (2, "d")]
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playmart.sources.folders import stream_lines
-from playmart.sources.store import Store
+from playmart.sinks.store import Store
 from playmart.streaming import expected_sql, loads, queries
 from tests.compare import assert_matches_sql, rows_of, spark_settings
 from tests.feeds import arrow_table, event, frame, hostile_tables, log_line, millis, song
@@ -56,7 +56,7 @@ def test_shuffled_arrivals_and_crashes_change_nothing(spark, tmp_path, monkeypat
     for part, after_commit in enumerate([False, True]):
 
         def crash_at_this_batch(store, state):
-            is_due = part in state["marks"].values()
+            is_due = part in state.marks.values()
             if after_commit or not is_due:
                 commit(store, state)
             if is_due:
@@ -92,4 +92,4 @@ def test_the_fact_loads_from_a_folder_of_raw_log_files(spark, store, tmp_path):
     assert rows_of(store.read("songplays_rejects"), "source_file", "raw_text") == [
         (f"log_data/2018/{user}.json", "{") for user in (1, 2)
     ]
-    assert list(Path(store.location).rglob("*.changelog")), "state is kept in RocksDB"
+    assert not list(Path(store.location).glob("_streams/*/state")), "no state grows with the plays"
