@@ -53,4 +53,4 @@ def hourly_plays_forecast(
 
 def song_radio_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten songs that fit best after each song, to continue a session automatically."""
-    return radio.song_neighbours(radio.song_steps(read_landed(spark, data_dir, "log_events")))
+    return radio.song_neighbours(read_landed(spark, data_dir, "log_events"))
