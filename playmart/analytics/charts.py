@@ -17,32 +17,37 @@ _ENTRY = ["week_start", "artist", "song"]
 
 
 def weekly_song_chart(events: DataFrame, length: int = 20) -> DataFrame:
-    """Each week's top songs by listeners, then plays, with their place in the week before.
-
-    That place may lie far down the full ranking. It is found by counting the songs ahead of
-    each chart entry, which spares sorting a week's songs in one task.
-    """
+    """Each week's top songs by listeners, then plays, with their place in the week before."""
     plays = play_rows(events, "ts", "user_id", "artist", "song")
-    standing = F.struct(-F.col("listeners"), -F.col("plays"), "artist", "song")
     songs = checkpointed(
-        distinct_events(plays, utc_week_start("ts").alias("week_start"), "artist", "song", "user_id")
+        distinct_events(plays.withColumn("week_start", utc_week_start("ts")), *_ENTRY, "user_id")
         .groupBy(*_ENTRY)
         .agg(F.count_distinct("user_id").alias("listeners"), F.count("*").alias("plays"))
     )
     order = [F.desc("listeners"), F.desc("plays"), "artist", "song"]
     # Once written these few rows have a known size, and join the songs without shuffling them.
     chart = written(top_per_group(songs, ["week_start"], order, length))
-    week_before = songs.withColumn("week_start", F.date_add("week_start", 7))
-    entries = written(week_before.join(chart, _ENTRY, "left_semi").select(*_ENTRY, standing.alias("own")))
-    places = (
-        spread_join(week_before.select("week_start", standing.alias("rival")), entries, ["week_start"])
+    return chart.join(_previous_positions(chart, songs), _ENTRY, "left").select(
+        "week_start", "position", "artist", "song", "listeners", "plays", "previous_position"
+    )
+
+
+def _previous_positions(chart: DataFrame, songs: DataFrame) -> DataFrame:
+    """The place of each chart entry among all songs of the week before, if it was played then.
+
+    That place may lie far down the ranking. It is found by counting the songs ahead of each of
+    the few entries, which spares sorting a week's songs in one task.
+    """
+    standing = F.struct(-F.col("listeners"), -F.col("plays"), "artist", "song")
+    earlier = songs.withColumn("week_start", F.date_add("week_start", 7))
+    rivals = earlier.select("week_start", standing.alias("rival"))
+    entries = earlier.join(chart, _ENTRY, "left_semi").select(*_ENTRY, standing.alias("own"))
+    return (
+        spread_join(rivals, written(entries), ["week_start"])
         .where("rival <= own")
         .groupBy(*_ENTRY)
         .agg(F.count("*").alias("previous_position"))
     )
-    return chart.join(places, _ENTRY, "left").select(
-        "week_start", "position", "artist", "song", "listeners", "plays", "previous_position"
-    )
 
 
 def top_artists_by_region(events: DataFrame, count: int = 5) -> DataFrame:

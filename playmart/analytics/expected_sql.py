@@ -3,6 +3,7 @@
 The statements named `EXACT_*` give the true values that an estimate has to come close to.
 """
 
+from playmart.plans.expected_sql import strict_star
 from playmart.sources.expected_sql import (
     DISTINCT_EVENTS,
     IS_EXACT_MATCH,
@@ -14,12 +15,14 @@ _MATCHED = f"""(
     SELECT *, isodow(epoch_ms(ts))::int - 1 AS weekday
     FROM {DISTINCT_EVENTS} JOIN {winning_records()} ON {IS_EXACT_MATCH} WHERE {IS_USER_PLAY})"""
 _TITLES = "(SELECT song_id, arg_min(title, source_file) AS song_title FROM song_records GROUP BY 1)"
-_NAMES = "(SELECT artist_id, arg_min(artist_name, source_file) AS name FROM song_records GROUP BY 1)"
+_NAMES = """(
+    SELECT artist_id, arg_min(artist_name, source_file) AS name FROM song_records GROUP BY 1)"""
 _TIMED_PLAYS = f"""(
     SELECT *, epoch_ms(ts) AS start_time FROM {DISTINCT_EVENTS}
     WHERE page = 'NextSong' AND ts IS NOT NULL)"""
 _USER_DAYS = f"""(
-    SELECT DISTINCT user_id, epoch_ms(ts)::date AS day, level FROM log_events WHERE {IS_USER_PLAY})"""
+    SELECT DISTINCT user_id, epoch_ms(ts)::date AS day, level
+    FROM log_events WHERE {IS_USER_PLAY})"""
 _SESSION_ARTISTS = """(
     SELECT DISTINCT session_id, artist FROM log_events
     WHERE page = 'NextSong' AND session_id IS NOT NULL AND artist <> '')"""
@@ -45,6 +48,23 @@ GROUP BY 1, 2, 3, 4, 5
 QUALIFY row_number() OVER (PARTITION BY artist_id, weekday ORDER BY count_plays DESC, song_id) = 1
 """
 
+STAR_SONGS_PER_USER = f"""
+{strict_star("log_events", "song_records")},
+users AS (
+    SELECT user_id, first_name, last_name FROM plays
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id ORDER BY ts, item_in_session, source_file, line_no) = 1)
+SELECT users.*, count(*) AS count_songs FROM matched JOIN users USING (user_id)
+GROUP BY ALL ORDER BY count_songs DESC"""
+
+STAR_TOP_SONGS_BY_WEEKDAY = f"""
+{strict_star("log_events", "song_records")}
+SELECT artist_id, isodow(epoch_ms(ts))::int - 1 AS weekday, artist_name, song_id,
+       title AS song_title, count(*) AS count_plays
+FROM matched GROUP BY 1, 2, 3, 4, 5
+QUALIFY row_number() OVER (PARTITION BY artist_id, weekday ORDER BY count_plays DESC, song_id) = 1
+"""
+
 LISTENING_TIME_PER_ARTIST = f"""
 SELECT user_id, artist_id, count(*) AS plays, sum(length) AS listening_seconds
 FROM {_MATCHED} GROUP BY ALL"""
@@ -52,7 +72,8 @@ FROM {_MATCHED} GROUP BY ALL"""
 FAVOURITE_ARTISTS = f"""
 SELECT user_id,
        (row_number() OVER (PARTITION BY user_id ORDER BY plays DESC, artist_id))::int AS position,
-       artist_id, name AS artist_name, plays, plays / sum(plays) OVER (PARTITION BY user_id) AS share
+       artist_id, name AS artist_name, plays,
+       plays / sum(plays) OVER (PARTITION BY user_id) AS share
 FROM ({LISTENING_TIME_PER_ARTIST}) JOIN {_NAMES} USING (artist_id) QUALIFY position <= 3"""
 
 LISTENING_BY_DECADE = f"""

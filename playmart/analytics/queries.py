@@ -8,10 +8,13 @@ from playmart.analytics import (
     catalog_listening,
     charts,
     estimates,
+    star_reports,
     traffic,
 )
-from playmart.sources.landed import read_landed, read_log_and_catalog
+from playmart.plans.star_load import rebuild_star
 from playmart.sinks.store import Store
+from playmart.sources.landed import read_landed, read_log_and_catalog
+from playmart.star.tables import Star, read_star
 
 
 def plays_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +33,22 @@ def top_song_per_artist_weekday(spark: SparkSession, data_dir: str) -> DataFrame
     return catalog_listening.top_song_per_artist_weekday(*read_log_and_catalog(spark, data_dir))
 
 
+def _loaded_star(spark: SparkSession, data_dir: str) -> Star:
+    store = Store.scratch(spark)
+    rebuild_star(store, *read_log_and_catalog(spark, data_dir))
+    return read_star(store)
+
+
+def star_songs_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs per user, asked of the written fact and users tables of a strict load."""
+    return star_reports.songs_per_user(_loaded_star(spark, data_dir))
+
+
+def star_top_songs_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's top song per weekday, asked of four written tables of a strict load."""
+    return star_reports.top_songs_by_weekday(_loaded_star(spark, data_dir))
+
+
 def listening_time_user_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time that each user has spent listening to each catalog artist."""
     return catalog_listening.listening_time_per_artist(*read_log_and_catalog(spark, data_dir))

@@ -31,7 +31,8 @@ def top_songs_by_weekday(star: Star) -> DataFrame:
         .groupBy("song_id", "weekday")
         .agg(F.count("*").alias("count_plays"))
     )
-    credited = counts.join(_one_row_per_key(star.songs, "song_id", "title", "artist_id"), "song_id")
+    songs = _one_row_per_key(star.songs, "song_id", "title", "artist_id")
+    credited = counts.join(songs, "song_id")
     best = top_per_group(credited, ["artist_id", "weekday"], [F.desc("count_plays"), "song_id"], 1)
     return best.join(_one_row_per_key(star.artists, "artist_id", "name"), "artist_id").select(
         "artist_id",

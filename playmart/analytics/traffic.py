@@ -62,36 +62,33 @@ def session_summaries(events: DataFrame, skip_within: int = SKIP_WITHIN) -> Data
     A session belongs to the user of its earliest event that has one. A play is skipped if a
     later play of the session starts less than `skip_within` milliseconds after it.
     """
-    timed = events.where(filled("session_id", "ts"))
-    owners = (
-        timed.where("user_id IS NOT NULL")
+    timed = events.where(filled("session_id", "ts")).withColumn("is_play", is_play())
+    distinct = distinct_events(timed, "session_id", "user_id", "ts", "length", "is_play")
+    plays = F.col("is_play")
+    sums = {
+        "event_count": F.count("*"),
+        "plays": F.count_if(plays),
+        "listening_seconds": total("length", where=plays),
+        "skips": F.count_if(plays & F.col("followed")),
+    }
+    first_seen = F.when(filled("user_id"), F.struct("first_ts", "user_id"))
+    return (
+        with_close_follower(distinct, ["session_id", "is_play"], "ts", skip_within)
         .groupBy("session_id", "user_id")
-        .agg(F.min("ts").alias("since"))
-        .groupBy("session_id")
         .agg(
-            F.min_by("user_id", F.struct("since", "user_id")).alias("user_id"),
-            F.count("*").alias("user_count"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            *(value.alias(name) for name, value in sums.items()),
         )
-    )
-    plays = F.col("is_play")
-    moments = (
-        distinct_events(timed, "session_id", "ts", "length", is_play().alias("is_play"))
-        .groupBy("session_id", plays, "ts")
-        .agg(F.count("*").alias("events"), F.sum("length").alias("seconds"))
-    )
-    figures = (
-        with_close_follower(moments, ["session_id", "is_play"], "ts", skip_within)
         .groupBy("session_id")
         .agg(
-            instant(F.min("ts")).alias("started_at"),
-            instant(F.max("ts")).alias("ended_at"),
-            total("events").alias("event_count"),
-            total("events", where=plays).alias("plays"),
-            total("seconds", where=plays).alias("listening_seconds"),
-            total("events", where=plays & F.col("followed")).alias("skips"),
+            F.min_by("user_id", first_seen).alias("user_id"),
+            F.count("user_id").alias("user_count"),
+            instant(F.min("first_ts")).alias("started_at"),
+            instant(F.max("last_ts")).alias("ended_at"),
+            *(F.sum(name).alias(name) for name in sums),
         )
     )
-    return owners.join(figures, "session_id", "right").fillna(0, "user_count")
 
 
 def peak_concurrency(events: DataFrame) -> DataFrame:
@@ -102,33 +99,47 @@ def peak_concurrency(events: DataFrame) -> DataFrame:
     carry the load from one to the next, so no task sees more than an hour's instants.
     """
     plays = distinct_events(play_rows(events, "ts").where("length >= 1"), "ts", "length")
+    # This window has no partitions, but only one row per hour, however busy the service is.
+    carried = F.sum("change").over(Window.orderBy("hour")) - F.col("change")
+    return (
+        _hourly_peaks(_load_changes(plays))
+        .withColumn("load", carried + F.col("rise"))
+        .where("starts > 0")
+        .groupBy(utc_date("ts").alias("play_date"))
+        .agg(
+            F.sum("starts").alias("plays"),
+            F.max("load").alias("peak_plays"),
+            instant(F.min_by("ts", F.struct(-F.col("load"), "ts"))).alias("peak_at"),
+        )
+    )
+
+
+def _load_changes(plays: DataFrame) -> DataFrame:
+    """Per instant `ts`, the net `change` in the load and the number of `starts`."""
     # An end beyond the clock's range is null: that play never ends.
     end = F.try_add("ts", F.try_multiply(F.floor("length"), F.lit(SECOND)))
-    has_starts = F.col("starts") > 0
-    hours = (
+    return (
         plays.select(F.stack(F.lit(2), "ts", F.lit(1), end, F.lit(-1)).alias("ts", "change"))
         .where("ts IS NOT NULL")
         .groupBy("ts")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") == 1).alias("starts"))
-        .withColumn("hour", floor_div("ts", HOUR))
-        .withColumn("rise", F.sum("change").over(Window.partitionBy("hour").orderBy("ts")))
+    )
+
+
+def _hourly_peaks(changes: DataFrame) -> DataFrame:
+    """Each hour's totals, and the earliest start `ts` with the greatest `rise` since it began."""
+    so_far = Window.partitionBy("hour").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    # Rise and time left in the hour, as one number: its maximum needs no sort, a struct's does.
+    standing = F.col("rise") * HOUR + (HOUR - 1 - F.pmod("ts", F.lit(HOUR)))
+    peak_at = F.col("hour") * HOUR + (HOUR - 1 - F.pmod("best", F.lit(HOUR)))
+    return (
+        changes.withColumn("hour", floor_div("ts", HOUR))
+        .withColumn("rise", F.sum("change").over(so_far))
         .groupBy("hour")
         .agg(
             F.sum("change").alias("change"),
             F.sum("starts").alias("starts"),
-            F.max(F.when(has_starts, F.col("rise"))).alias("rise"),
-            F.min_by("ts", F.when(has_starts, F.struct(-F.col("rise"), "ts"))).alias("ts"),
-        )
-    )
-    # This window has no partitions, but only one row per hour, however busy the service is.
-    carried = F.sum("change").over(Window.orderBy("hour")) - F.col("change")
-    return (
-        hours.withColumn("load", carried + F.col("rise"))
-        .where(has_starts)
-        .groupBy(utc_date("ts").alias("play_date"))
-        .agg(
-            F.sum("starts").alias("plays"),
-            F.max("load").alias("peak_plays"),
-            instant(F.min_by("ts", F.struct(-F.col("load"), "ts"))).alias("peak_at"),
+            F.max(F.when(F.col("starts") > 0, standing)).alias("best"),
         )
+        .withColumns({"rise": floor_div("best", HOUR), "ts": peak_at})
     )

@@ -1,156 +1,94 @@
-"""The command line: `python -m playmart <command> ...`."""
+"""The command line: `python -m playmart <command> ...`.
+
+Arguments and help come from the functions in `playmart.commands`: a parameter without a default
+is positional, and one with a default is an option.
+"""
 
 import argparse
+import dataclasses
 import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from playmart.analytics import queries as analytics_queries
-from playmart.models import queries as model_queries
-from playmart.plans import csv_consolidation, hourly_refresh, lake_export, serving
-from playmart.plans import queries as load_queries
-from playmart.plans.star_load import load_star_from_folders
-from playmart.plans.warehouse_load import load_warehouse_from_folders
-from playmart.quality import queries as quality_queries
+from playmart.commands import CHOICES, COMMANDS, QUERIES
+from playmart.plans.lake_export import ExportError
 from playmart.quality.checks import QualityError
-from playmart.quality.inspection import describe_store, sanity_report
 from playmart.session import build_session
-from playmart.sources.folders import list_files
-from playmart.sinks.store import Store
-from playmart.star.tables import STAR_TABLES
-from playmart.streaming import queries as stream_queries
+from playmart.sinks.manifest import StoreError
 
 log = logging.getLogger("playmart")
 
-_QUERY_MODULES = (load_queries, quality_queries, analytics_queries, stream_queries, model_queries)
-
-
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every query on a folder of landed tables, by name."""
-    return {
-        name: function
-        for module in _QUERY_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def _reset(spark: SparkSession, location: str) -> DataFrame:
-    store = Store(spark, location)
-    store.reset(*STAR_TABLES)
-    return describe_store(store)
-
-
-def _describe(spark: SparkSession, location: str) -> DataFrame:
-    return describe_store(Store(spark, location))
-
-
-def _check(spark: SparkSession, location: str) -> DataFrame:
-    return sanity_report(Store(spark, location), [table.name for table in STAR_TABLES])
-
 
-def _unused(spark: SparkSession, location: str) -> list[str]:
-    return Store(spark, location).unused_folders()
-
-
-def _sql(spark: SparkSession, location: str, statement: str) -> DataFrame:
-    return Store(spark, location).sql(statement)
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    options = _parser().parse_args(argv)
+    if options.command == "queries":
+        for name, query in QUERIES.items():
+            print(f"{name}: {_summary(query)}")
+        return 0
 
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    job = COMMANDS[options.command]
+    try:
+        result = job(build_session(), *(_value(options, p) for p in _parameters(job)))
+    except (QualityError, ExportError, StoreError) as error:
+        log.error("%s", error)
+        return 1
+    _present(result, options)
+    return 0
 
-def _serve(spark: SparkSession, csv_folder: str, location: str, buckets: int, **values) -> DataFrame:
-    questions = serving.Questions(**values)
-    return serving.serve_from_folder(spark, csv_folder, location, questions, buckets)
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="playmart", description="Star schema jobs on Spark.")
+    parser.add_argument("--output", help="write a resulting table to this new Parquet folder")
+    parser.add_argument("--rows", type=int, default=40, help="rows to print without --output")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, job in COMMANDS.items():
+        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
+        for parameter in _parameters(job):
+            _add_argument(command, parameter.name, parameter.default)
+    commands.add_parser("queries", help="List the queries on landed tables.")
+    return parser
 
-def _look_up(spark: SparkSession, location: str, **values) -> DataFrame:
-    return serving.answer_questions(Store(spark, location), serving.Questions(**values))
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
 
-def _drop_serving(spark: SparkSession, location: str) -> None:
-    serving.drop_serving_tables(Store(spark, location))
 
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    """A command's parameters after the session."""
+    return list(inspect.signature(job).parameters.values())[1:]
 
-def _query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
-    return named_queries()[name](spark, data_dir)
 
+def _add_argument(command: argparse.ArgumentParser, name: str, default: Any) -> None:
+    option = "--" + name.replace("_", "-")
+    if default is inspect.Parameter.empty:
+        command.add_argument(name, choices=CHOICES.get(name), metavar=name)
+    elif dataclasses.is_dataclass(default):
+        for field, value in dataclasses.asdict(default).items():
+            _add_argument(command, field, value)
+    elif default is False:
+        command.add_argument(option, action="store_true")
+    else:
+        command.add_argument(option, type=type(default), default=default, help="[%(default)s]")
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="playmart", description="Star schema jobs on Spark.")
-    parser.add_argument("--output", help="write a resulting table to this new Parquet folder")
-    parser.add_argument("--rows", type=int, default=40, help="rows to print without --output")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(name: str, job: Callable | None, summary: str, *arguments: str):
-        sub = commands.add_parser(name, help=summary, description=summary)
-        sub.set_defaults(job=job)
-        for argument in arguments:
-            sub.add_argument(argument)
-        return sub
-
-    feeds = ("song_folder", "log_folder", "location")
-    command("reset", _reset, "drop and recreate the five star tables", "location")
-    command("load-star", load_star_from_folders, "load the star, matching exactly", *feeds)
-    command("load-warehouse", load_warehouse_from_folders, "load it by artist name", *feeds)
-    refresh = command(
-        "refresh", hourly_refresh.refresh_star_from_folders, "reload it behind checks", *feeds
-    )
-    refresh.add_argument("--retries", type=int, default=hourly_refresh.RETRIES)
-    refresh.add_argument(
-        "--retry-delay-seconds", type=float, default=hourly_refresh.RETRY_DELAY_SECONDS
-    )
-
-    roots = ("input_root", "output_root")
-    songs = command("export-songs", lake_export.export_songs_from_root, "songs to a lake", *roots)
-    songs.add_argument("--artist-folders", action="store_true", help="one folder per artist")
-    command("export-logs", lake_export.export_logs_from_root, "logs to a lake", *roots)
-
-    export = ("csv_folder", "location")
-    command("consolidate", csv_consolidation.consolidate_csv_folder, "merge CSV files", *export)
-    serve = command("serve", _serve, "load the serving tables and ask them", *export)
-    serve.add_argument("--buckets", type=int, default=serving.BUCKETS, help="folders per table")
-    look_up = command("look-up", _look_up, "ask the loaded serving tables", "location")
-    for sub in (serve, look_up):
-        for value in fields(serving.Questions):
-            option = "--" + value.name.replace("_", "-")
-            sub.add_argument(option, type=value.type, default=value.default)
-    command("drop-serving", _drop_serving, "drop the serving tables", "location")
-
-    command("describe", _describe, "list a store's tables and columns", "location")
-    command("check", _check, "count what breaks the star's keys", "location")
-    command("sql", _sql, "run SQL on a store's tables", "location", "statement")
-    command("unused", _unused, "list a store's folders that no table uses", "location")
-    command("files", list_files, "list the files below a folder", "folder")
-    command("queries", None, "list the queries on landed tables")
-    query = command("query", _query, "run a query on a folder of landed tables")
-    query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("data_dir")
-    return parser
 
+def _value(options: argparse.Namespace, parameter: inspect.Parameter) -> Any:
+    if not dataclasses.is_dataclass(parameter.default):
+        return getattr(options, parameter.name)
+    given = {field: getattr(options, field) for field in dataclasses.asdict(parameter.default)}
+    return dataclasses.replace(parameter.default, **given)
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
-    arguments = vars(_parser().parse_args(argv))
-    job, output, rows = (arguments.pop(name) for name in ("job", "output", "rows"))
-    if job is None:
-        for name, function in named_queries().items():
-            print(f"{name}: {inspect.getdoc(function)}")
-        return 0
 
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    log.setLevel(logging.INFO)
-    try:
-        result = job(build_session(), **arguments)
-    except (QualityError, lake_export.ExportError) as error:
-        log.error("%s", error)
-        return 1
-    if isinstance(result, DataFrame) and output:
-        result.write.parquet(output)
+def _present(result: Any, options: argparse.Namespace) -> None:
+    if isinstance(result, DataFrame) and options.output:
+        result.write.parquet(options.output)
     elif isinstance(result, DataFrame):
-        result.show(rows, truncate=False)
+        result.show(options.rows, truncate=False)
     elif result is not None:
         print(json.dumps(result, indent=2))
-    return 0

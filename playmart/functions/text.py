@@ -14,7 +14,8 @@ def loose_form(text: ColumnOrName) -> Column:
     text = as_column(text)
     composed = F.reflect(F.lit(_NORMALIZER), F.lit("compose"), text, F.lit(False))
     beyond_ascii = F.octet_length(text) > F.length(text)
-    return F.regexp_replace(F.trim(F.lower(F.when(beyond_ascii, composed).otherwise(text))), "  +", " ")
+    normalised = F.when(beyond_ascii, composed).otherwise(text)
+    return F.regexp_replace(F.trim(F.lower(normalised)), "  +", " ")
 
 
 def region_of(location: ColumnOrName) -> Column:

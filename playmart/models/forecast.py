@@ -37,9 +37,9 @@ def forecast_week(events: DataFrame, first_day: date) -> Evaluated:
 
     slot = F.col("slot")
     forecast = totals["per_week"] * share_of(floor_div(slot, 24)) * share_of(slot % 24)
-    hour_start = instant(start + slot * HOUR)
+    hour_start = instant(start + slot * HOUR).alias("hour_start")
     week, errors = measured(
-        slots.select(hour_start.alias("hour_start"), "actual_plays", forecast.alias("forecast_plays")),
+        slots.select(hour_start, "actual_plays", forecast.alias("forecast_plays")),
         mean_absolute_error=mean_absolute_error("forecast_plays", "actual_plays"),
         flat_baseline_error=mean_absolute_error(F.lit(totals["flat"]), "actual_plays"),
     )
@@ -47,7 +47,7 @@ def forecast_week(events: DataFrame, first_day: date) -> Evaluated:
 
 
 def _hours_of_the_week(events: DataFrame, start: int) -> DataFrame:
-    """For each `slot` of the week from `start`: its plays, and those of that hour in earlier weeks."""
+    """For each `slot` of the week from `start`: its plays, and that hour's in earlier weeks."""
     plays = play_rows(events).where(F.col("ts") < start + _WEEK_HOURS * HOUR)
     hours_from_start = floor_div("ts", HOUR) - start // HOUR
     counts = distinct_events(plays, hours_from_start.alias("hour")).groupBy("hour").count()

@@ -65,7 +65,8 @@ def churn_risk(events: DataFrame, month: date) -> Evaluated:
     active_days, idle_days = F.col("active_days"), F.col("idle_days")
     # Silence says more about someone who used to come often.
     visits_missed = idle_days * active_days / (32 - idle_days)
-    return _learn_and_score(users, "churned", [idle_days, F.log(active_days), F.log1p(visits_missed)])
+    features = [idle_days, F.log(active_days), F.log1p(visits_missed)]
+    return _learn_and_score(users, "churned", features)
 
 
 def _three_months(events: DataFrame, month: date) -> DataFrame:
@@ -78,7 +79,8 @@ def _three_months(events: DataFrame, month: date) -> DataFrame:
     ts = F.col("ts")
     part = F.when(ts < start(_SCORED), _TRAINING).when(ts < start(_HELD_OUT), _SCORED)
     in_range = (ts >= start(_TRAINING)) & (ts < start(_HELD_OUT + 1))
-    return events.where(F.isnotnull("user_id") & in_range).withColumn("month", part.otherwise(_HELD_OUT))
+    known = events.where(F.isnotnull("user_id") & in_range)
+    return known.withColumn("month", part.otherwise(_HELD_OUT))
 
 
 def _in_next_month(flag: Column) -> Column:

@@ -80,7 +80,8 @@ def evaluate_radio(events: DataFrame, learn_before: date, count: int = 10) -> Ev
     hits = played.orderBy(F.desc("count"), *_SONG).limit(count).toDF(*next_song, "hit_plays")
 
     later_plays = _song_plays(events.where(~is_past)).withColumn("heard", F.struct(*_SONG))
-    later = session_steps(later_plays, "heard").select("source.*", "target.*").toDF(*_SONG, *next_song)
+    steps = session_steps(later_plays, "heard")
+    later = steps.select("source.*", "target.*").toDF(*_SONG, *next_song)
     later = spread_join(spread_join(later, lists, later.columns, "left"), hits, next_song, "left")
     rates = later.agg(
         F.try_divide(F.count("position"), F.count("*")).alias("hit_rate"),

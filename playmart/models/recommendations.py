@@ -79,7 +79,8 @@ def _most_popular_unheard(heard: DataFrame, artist_count: int, count: int) -> Da
     # One rank past the last closes the final hole.
     past_the_end = heard.select("user_id", F.lit(artist_count)).distinct()
     holes = missing_ranges(heard.select(*_KEY).union(past_the_end), "user_id", "rank")
-    hole_start = F.sequence("first_missing", F.least("last_missing", F.col("first_missing") + count))
+    first = F.col("first_missing")
+    hole_start = F.sequence(first, F.least("last_missing", first + count))
     first_holes = top_per_group(holes, ["user_id"], ["first_missing"], count)
     unheard = first_holes.select("user_id", F.explode(hole_start).alias("rank"))
     return top_per_group(unheard, ["user_id"], ["rank"], count).select(*_KEY)

@@ -21,11 +21,11 @@ def listener_segments(events: DataFrame, segments: int = 4, seed: int = 1) -> Ev
     between users that the segments explain.
     """
     day_part = (utc_hour("ts") / 6).cast("int").alias("day_part")
-    in_part = {name: (F.col("day_part") == index).cast("int") for index, name in enumerate(DAY_PARTS)}
+    in_part = {name: F.col("day_part") == index for index, name in enumerate(DAY_PARTS)}
     shares, overall = measured(
         distinct_events(play_rows(events, "ts", "user_id"), "user_id", day_part)
         .groupBy("user_id")
-        .agg(*(F.avg(flag).alias(name) for name, flag in in_part.items())),
+        .agg(*(F.avg(flag.cast("int")).alias(name) for name, flag in in_part.items())),
         scatter=F.count("*") * sum(map(F.var_pop, DAY_PARTS)),
     )
     if not overall["scatter"]:

@@ -43,8 +43,8 @@ def most_similar_items(
     occurrences = _pair_occurrences(_by_size(members, ordinary_basket), min_shared, count)
     pairs = _count_pairs(occurrences, min_shared)
     for side in ("item", "partner"):
-        decoded = codes.select("code", "name", "support").toDF(side, f"{side}_name", f"{side}_support")
-        pairs = spread_join(pairs, decoded, [side])
+        names = {"code": side, "name": f"{side}_name", "support": f"{side}_support"}
+        pairs = spread_join(pairs, codes.withColumnsRenamed(names), [side])
     both_ways = pairs.selectExpr(
         "stack(2, item_name, partner_name, partner_name, item_name) AS (item, partner)",
         "shared",
@@ -71,7 +71,7 @@ def frequent_item_sets(
         sets = with_codes(_with_items(_count_pairs(occurrences, min_shared), sets))
         levels.append(sets.select("items", "shared"))
         if size < max_size:
-            frequent = spread_join(occurrences, sets.select("item", "partner", "code"), ["item", "partner"])
+            frequent = spread_join(occurrences, sets, ["item", "partner"])
             members = frequent.select("basket", "item", "code").toDF(*_GROUP, "item")
             # Groups only shrink, so once none is large there is no need to measure them again.
             groups = _by_size(members, None if groups.large is None else ordinary_basket)

@@ -9,7 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import broadcast_if_small, spread_join, with_group_totals
+from playmart.functions.columns import total
+from playmart.operators.joins import (
+    broadcast_if_small,
+    fits_a_broadcast,
+    spread_join,
+    with_group_totals,
+)
 from playmart.operators.serial import with_codes
 from playmart.scratch import checkpointed, measured
 
@@ -25,10 +31,14 @@ class _CodedGraph(NamedTuple):
     size: int
     edges: DataFrame
 
+    def byte_bound(self, columns: int) -> int:
+        """The most that a table of numbers can take if it has at most one row per node."""
+        return (self.size + 1) * 8 * (columns + 2)
+
     def join_nodes(self, rows: DataFrame, per_node: DataFrame, key: str) -> DataFrame:
-        """Join a table of numbers with at most one row per node, whose size is therefore known."""
-        byte_bound = (self.size + 1) * 8 * (len(per_node.columns) + 1)
-        return spread_join(rows, broadcast_if_small(per_node, byte_bound), [key])
+        """Join such a table, by broadcast if that bound allows it."""
+        sized = broadcast_if_small(per_node, self.byte_bound(len(per_node.columns)))
+        return spread_join(rows, sized, [key])
 
 
 def _encode(nodes: DataFrame, edges: DataFrame) -> _CodedGraph:
@@ -78,19 +88,34 @@ def page_rank(
     edges passes its score to all nodes equally, so the scores always add up to 1.
     """
     graph = _encode(nodes, edges)
-    flows = checkpointed(_flows(graph, damping).hint("rebalance", "target"))
-    scores = nodes.sparkSession.range(_POOL, _POOL + 1, numPartitions=1).select("id", F.lit(1.0))
-    scores = scores.toDF("source", "score")
+    flows = checkpointed(_flows(graph, damping))
+    if fits_a_broadcast(nodes.sparkSession, graph.byte_bound(columns=2)):
+        # The scores will be broadcast, so flows that lie by target are never shuffled again. The
+        # same bound holds for the flows into any one node.
+        flows = flows.repartition("target").persist()
+    try:
+        scores, pooled = _iterate_scores(graph, flows, iterations)
+    finally:
+        flows.unpersist()
+    scored = graph.codes.join(scores.withColumnRenamed("source", "code"), "code", "left")
+    score = F.zeroifnull("score") + pooled / max(graph.size, 1)
+    return scored.select("node", score.alias("score"))
+
+
+def _iterate_scores(
+    graph: _CodedGraph, flows: DataFrame, iterations: int
+) -> tuple[DataFrame, float]:
+    """Start with everything in the pool; return each `source`'s last `score`, and the pool's."""
+    pool = flows.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
+    scores = pool.select("id", F.lit(1.0)).toDF("source", "score")
     inflow = F.sum(F.col("score") * F.col("share"))
     for done in range(1, iterations + 1):
         received = graph.join_nodes(flows, scores, "source").groupBy("target").agg(inflow)
         scores = received.toDF("source", "score")
         if done % _ITERATIONS_PER_CHECKPOINT == 0 and done < iterations:
             scores = checkpointed(scores)
-    scores, totals = measured(scores, pooled=F.sum(F.when(F.col("source") == _POOL, F.col("score"))))
-    score = F.coalesce("score", F.lit(0.0)) + (totals["pooled"] or 0.0) / max(graph.size, 1)
-    scored = graph.codes.join(scores.withColumnRenamed("source", "code"), "code", "left")
-    return scored.select("node", score.alias("score"))
+    scores, totals = measured(scores, pooled=total("score", where=F.col("source") == _POOL))
+    return scores, totals["pooled"]
 
 
 def _flows(graph: _CodedGraph, damping: float) -> DataFrame:
@@ -128,7 +153,7 @@ def communities(edges: DataFrame, max_iterations: int = 10, settled: float = 0.0
     degree, is_own = F.col("degree"), F.col("label") == F.col("own_label")
     others = F.col("volume") - F.when(is_own, degree).otherwise(0)
     penalised_tie = F.col("tie") - degree / (totals["weight"] or 1) * others
-    labels = graph.codes.select(F.col("code").alias("source"), "degree", F.col("code").alias("label"))
+    labels = graph.codes.select("code", "degree", "code").toDF("source", "degree", "label")
     for done in range(max_iterations):
         # While all nodes are alone the penalty would pair off obscure ones, so hubs go first.
         best = _best_labels(graph, labels, penalised_tie if done else F.col("tie"))

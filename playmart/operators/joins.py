@@ -1,12 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+# The most that is broadcast on the strength of a size that was counted, not estimated.
+MAX_BROADCAST_BYTES = 128 * 2**20
 
 
 def spread_join(
@@ -41,13 +41,25 @@ def overlay(stored: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFram
     return stored.join(newer, list(key), "left_anti").unionByName(newer)
 
 
+def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows` whose keys a much larger `stored` table lacks.
+
+    A plain anti join would shuffle all stored keys. Narrowing them to the keys of `rows` first
+    lets Spark only scan them whenever `rows` are few enough to broadcast.
+    """
+    seen = stored.select(*key).join(rows.select(*key), list(key), "left_semi")
+    return rows.join(seen, list(key), "left_anti")
+
+
+def fits_a_broadcast(spark: SparkSession, byte_bound: int) -> bool:
+    """Whether `byte_bound` is within `MAX_BROADCAST_BYTES`, in a session that broadcasts at all."""
+    is_switched_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return byte_bound <= MAX_BROADCAST_BYTES and not is_switched_off
+
+
 def broadcast_if_small(rows: DataFrame, byte_bound: int) -> DataFrame:
-    """Mark `rows` for broadcast if `byte_bound` is within the session's broadcast threshold.
+    """Mark `rows` for broadcast if `byte_bound` allows it; otherwise a join shuffles them.
 
-    This is for rows whose size the caller has counted while Spark can only guess it. Beyond the
-    threshold they are returned as they are, and a join shuffles them.
+    This is for rows whose size the caller has counted while Spark can only guess it.
     """
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    threshold = int(number) * 1024 ** _SIZE_UNITS.index(unit)
-    return F.broadcast(rows) if byte_bound <= threshold else rows
+    return F.broadcast(rows) if fits_a_broadcast(rows.sparkSession, byte_bound) else rows

@@ -16,8 +16,9 @@ from playmart.operators.joins import spread_join, with_group_totals
 from playmart.operators.serial import with_position
 from playmart.scratch import checkpointed
 
-# How many rare members two sets must share to be compared. More prune better but join on more.
-_EVIDENCE = 4
+# Two sets are compared if they share this part of the smaller one among their rarest members.
+# Asking for more would prune better, but would also join on more common members.
+_EVIDENCE = 0.1
 # Keeps a bound that is a whole number from being rounded up by floating-point error.
 _SLACK = 1e-6
 
@@ -53,26 +54,28 @@ def similar_sets(rows: DataFrame, threshold: float, min_size: int = 1) -> DataFr
     )
 
 
-def _is_early(side: str, overlap: Column) -> Column:
-    """Whether a member can be among the first `_EVIDENCE` of `overlap` members that two sets share."""
-    return F.col(f"position_{side}") <= F.col(f"size_{side}") - overlap + _EVIDENCE + _SLACK
+def _is_early(side: str, overlap: Column, evidence: Column) -> Column:
+    """Whether a member can be among the first `evidence` of the `overlap` that two sets share."""
+    return F.col(f"position_{side}") <= F.col(f"size_{side}") - overlap + evidence + _SLACK
 
 
 def _candidates(listed: DataFrame, threshold: float) -> DataFrame:
     """The sets `a` and `b`, `a` being the smaller, that share enough of their rarest members."""
     size_a, size_b = F.col("size_a"), F.col("size_b")
     needed = (size_a + size_b) * (threshold / (1 + threshold))
+    evidence = F.ceil(size_a * _EVIDENCE)
     smaller = listed.toDF("a", "member", "position_a", "size_a")
     larger = listed.toDF("b", "member", "position_b", "size_b")
-    # Before the partner is known, each side assumes the one that needs the least overlap.
-    smaller = smaller.where(_is_early("a", size_a * (2 * threshold / (1 + threshold))))
-    larger = larger.where(_is_early("b", size_b * threshold))
+    # Before the partner is known, each side assumes the least overlap and the most evidence.
+    smaller = smaller.where(_is_early("a", size_a * (2 * threshold / (1 + threshold)), evidence))
+    larger = larger.where(_is_early("b", size_b * threshold, F.ceil(size_b * _EVIDENCE)))
     return (
         spread_join(smaller, larger, ["member"])
         .where("(size_a, a) < (size_b, b)")
-        .where((size_a + _SLACK >= needed) & _is_early("a", needed) & _is_early("b", needed))
+        .where(size_a + _SLACK >= needed)
+        .where(_is_early("a", needed, evidence) & _is_early("b", needed, evidence))
         .groupBy("a", "b", "size_a", "size_b")
         .count()
-        .where(F.col("count") + _SLACK >= F.least(needed, F.lit(_EVIDENCE)))
+        .where(F.col("count") + _SLACK >= F.least(needed, evidence))
         .drop("count")
     )

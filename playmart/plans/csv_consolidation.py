@@ -41,7 +41,7 @@ CONSOLIDATED_EVENTS = Table(
 
 
 def consolidate_csv_folder(spark: SparkSession, csv_folder: str, location: str) -> dict[str, int]:
-    """Run `consolidate_events` on every file below `csv_folder`."""
+    """Merge the CSV files below a folder into one data set of the rows that name an artist."""
     return consolidate_events(Store(spark, location), read_event_csv(spark, csv_folder))
 
 

@@ -77,6 +77,14 @@ def write_event_times(store: Store, events: DataFrame) -> None:
     store.replace(EVENT_TIMES, dimensions.event_times(events))
 
 
+def merge_catalog(store: Store, records: DataFrame) -> None:
+    """Run `merge_songs` and `merge_artists` on one delivery, as one commit."""
+    with store.transaction():
+        in_parallel(
+            store.spark, lambda: merge_songs(store, records), lambda: merge_artists(store, records)
+        )
+
+
 def merge_songs(store: Store, records: DataFrame) -> DataFrame:
     """Add the song ids of a delivery that the songs table lacks, and return the added rows.
 

@@ -30,11 +30,13 @@ def _rounded_songplays(events: str, records: str) -> str:
     WHERE {IS_USER_PLAY} AND session_id IS NOT NULL AND song_id IS NOT NULL)"""
 
 
-STRICT_SONGPLAYS_WITHOUT_IDS = f"""
+def strict_star(events: str, records: str) -> str:
+    """A WITH clause that states the strict load's `songs`, `artists`, `plays` and `matched`."""
+    return f"""
 WITH records AS (
-    SELECT * FROM {READABLE_SONGS}
-    WHERE source_file LIKE '%.json' AND song_id IS NOT NULL AND title IS NOT NULL
-      AND duration IS NOT NULL AND artist_id IS NOT NULL AND artist_name IS NOT NULL),
+    SELECT * FROM {records}
+    WHERE song_id IS NOT NULL AND title IS NOT NULL AND duration IS NOT NULL
+      AND artist_id IS NOT NULL AND artist_name IS NOT NULL),
 songs AS (
     SELECT song_id, title, artist_id, duration FROM records
     QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY source_file) = 1),
@@ -44,9 +46,18 @@ winners AS (
     SELECT * FROM songs JOIN artists USING (artist_id)
     QUALIFY row_number() OVER (PARTITION BY title, artist_name, duration ORDER BY song_id) = 1),
 plays AS (
-    SELECT DISTINCT source_file, {EVENT_COLUMNS} FROM {READABLE_LOG}
-    WHERE source_file LIKE '%.json' AND {IS_COMPLETE_PLAY})
-SELECT {FACT_COLUMNS} FROM plays JOIN winners ON {IS_EXACT_MATCH}"""
+    SELECT source_file, {EVENT_COLUMNS}, min(line_no) AS line_no FROM {events}
+    WHERE {IS_COMPLETE_PLAY} GROUP BY ALL),
+matched AS (SELECT * FROM plays JOIN winners ON {IS_EXACT_MATCH})"""
+
+
+def _json_files(feed: str) -> str:
+    return f"(SELECT * FROM {feed} WHERE source_file LIKE '%.json')"
+
+
+STRICT_SONGPLAYS_WITHOUT_IDS = f"""
+{strict_star(_json_files(READABLE_LOG), _json_files(READABLE_SONGS))}
+SELECT {FACT_COLUMNS} FROM matched"""
 
 LOADED_FILES = f"""
 WITH plays AS (

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import instant
+from playmart.operators.joins import unseen
 from playmart.operators.serial import with_serial
 from playmart.schemas import EVENT_TYPES, FILE_ORDER
 from playmart.scratch import spooled
@@ -37,6 +38,7 @@ def append_with_serial(store: Store, events: DataFrame, records: DataFrame) -> N
     matched = first_match(play_rows(events, "ts", "user_id"), song_lookup(records))
     rows = songplay_rows(matched, *ARRIVAL_ORDER)
     with store.transaction():
+        store.require_same_shape(SONGPLAYS)
         first_id = _greatest_songplay_id(store) + 1
         store.append(SONGPLAYS, with_serial(rows, "songplay_id", first_id, ARRIVAL_ORDER))
 
@@ -58,7 +60,7 @@ def backfill_months(store: Store, events: DataFrame, records: DataFrame) -> Data
     """
 
     def add_absent(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new.join(stored, "event_key", "left_anti"))
+        return stored.unionByName(unseen(new, stored, MONTHLY_SONGPLAYS.key))
 
     matched = matched_plays(events, song_lookup(records), *SONG_IDS, *FACT_FIELDS)
     rows = with_month(songplay_rows(matched, "event_key"))

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.functions.clock import Weekdays
 from playmart.plans import staging
 from playmart.quality.checks import Check, run_checks
-from playmart.sources.folders import read_lines, read_whole_files
 from playmart.sinks.store import Store
+from playmart.sources.folders import read_lines, read_whole_files
 from playmart.star import dimensions
 from playmart.star.facts import hash_keyed_songplays
 from playmart.star.plays import play_rows
@@ -35,7 +35,7 @@ def refresh_star_from_folders(
     retries: int = RETRIES,
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
 ) -> None:
-    """Run `refresh_star` on all files below two folders, whatever their names."""
+    """Rebuild the star from all files below two folders, and publish it if its checks pass."""
     song_files, log_lines = in_parallel(
         spark,
         retrying(lambda: read_whole_files(spark, song_folder), retries, retry_delay_seconds),

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import Weekdays
 from playmart.functions.text import lies_below
 from playmart.scratch import spooled
-from playmart.sources.folders import read_lines, read_whole_files
+from playmart.sinks.store import Store
+from playmart.sources.folders import LOG_ROOT, SONG_ROOT, read_lines, read_whole_files
 from playmart.sources.json_feeds import parse_log, parse_songs
 from playmart.sources.rejects import usable
-from playmart.sinks.store import Store
 from playmart.star.dimensions import artist_rows, song_rows, time_rows, user_rows
 from playmart.star.facts import FACT_FIELDS, songplay_rows, with_month
 from playmart.star.matching import artist_matches, songs_by_artist_name
@@ -27,11 +27,10 @@ from playmart.steps import Step, in_parallel
 
 log = logging.getLogger(__name__)
 
-SONG_ROOT, SONG_DEPTH = "song_data", 3
-LOG_ROOT, LOG_DEPTH = "log_data", 2
+SONG_DEPTH, LOG_DEPTH = 3, 2
 
 SONGS_BY_YEAR = SONGS.variant(partition_by=["year"], sort_by=["artist_id"])
-SONGS_IN_ARTIST_FOLDERS = SONGS.variant(partition_by=["year", "artist_id"])
+SONGS_IN_ARTIST_FOLDERS = SONGS.variant(partition_by=["year", "artist_id"], sort_by=["song_id"])
 TIME_BY_MONTH = TIME.variant(partition_by=BY_MONTH)
 SONGPLAYS_BY_MONTH = SONGPLAYS.variant(MONTH_COLUMNS, partition_by=BY_MONTH)
 
@@ -47,13 +46,13 @@ class ExportError(RuntimeError):
 def export_songs_from_root(
     spark: SparkSession, input_root: str, output_root: str, artist_folders: bool = False
 ) -> None:
-    """Run `export_songs` on the song files under `input_root`."""
+    """Turn the song files under `input_root` into a lake's songs and artists tables."""
     song_files = read_whole_files(spark, f"{input_root}/{SONG_ROOT}")
     export_songs(Store(spark, output_root), song_files, artist_folders)
 
 
 def export_logs_from_root(spark: SparkSession, input_root: str, output_root: str) -> None:
-    """Run `export_logs` on the song and log files under `input_root`."""
+    """Turn the logs under `input_root` into a lake's users, time and songplays tables."""
     song_files = read_whole_files(spark, f"{input_root}/{SONG_ROOT}")
     log_lines = read_lines(spark, f"{input_root}/{LOG_ROOT}")
     export_logs(Store(spark, output_root), song_files, log_lines)
@@ -101,10 +100,9 @@ def _song_records(song_files: DataFrame) -> DataFrame:
 
 def _write_songplays(store: Store, plays: DataFrame, records: DataFrame) -> None:
     pairs = artist_matches(plays.where("user_id IS NOT NULL"), songs_by_artist_name(records))
-    arranged = SONGPLAYS_BY_MONTH.arrange(with_month(songplay_rows(pairs)))
-    # Ids given before a shuffle could repeat if only a part of it were recomputed.
-    numbered = arranged.withColumn("songplay_id", F.monotonically_increasing_id())
-    store.replace(SONGPLAYS_BY_MONTH, numbered, arranged=True)
+    # The task that writes a row also numbers it, so a retried task cannot repeat an id.
+    numbered = songplay_rows(pairs).withColumn("songplay_id", F.monotonically_increasing_id())
+    store.replace(SONGPLAYS_BY_MONTH, with_month(numbered))
 
 
 def _export(store: Store, **writes: Step) -> None:

@@ -10,8 +10,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.sinks.constraints import read_verdicts
-from playmart.sinks.load_modes import load_table
 from playmart.plans import (
     checked_loads,
     csv_consolidation,
@@ -26,11 +24,14 @@ from playmart.plans import (
 from playmart.plans.schema_reset import reset_star
 from playmart.plans.star_load import load_star
 from playmart.plans.warehouse_load import load_warehouse
+from playmart.scratch import spooled
+from playmart.sinks.constraints import read_verdicts
+from playmart.sinks.load_modes import load_table
+from playmart.sinks.store import Store
 from playmart.sources.event_csv import parse_event_csv
 from playmart.sources.json_feeds import parse_log, parse_songs
-from playmart.sources.landed import delivered, read_landed, read_log_and_catalog
+from playmart.sources.landed import delivered, read_json_feeds, read_landed, read_log_and_catalog
 from playmart.sources.rejects import usable
-from playmart.sinks.store import Store
 from playmart.star import dimensions
 from playmart.star.facts import hash_keyed_songplays
 from playmart.star.tables import ARTISTS, BY_MONTH, SONGPLAYS, SONGS, USERS
@@ -42,10 +43,6 @@ JANUARY = date(2019, 1, 1)
 MID_JANUARY = date(2019, 1, 15)
 
 
-def _json_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_landed(spark, data_dir, "song_files"), read_landed(spark, data_dir, "log_lines")
-
-
 def _csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_event_csv(read_landed(spark, data_dir, "event_csv_lines"))
 
@@ -66,7 +63,7 @@ def star_schema_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_load_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songplays of the strict full load."""
     store = Store.scratch(spark)
-    load_star(store, *_json_feeds(spark, data_dir))
+    load_star(store, *read_json_feeds(spark, data_dir))
     return store.read(SONGPLAYS.name)
 
 
@@ -83,14 +80,14 @@ def star_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_stage_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songplays of the warehouse load."""
     store = Store.scratch(spark)
-    load_warehouse(store, *_json_feeds(spark, data_dir))
+    load_warehouse(store, *read_json_feeds(spark, data_dir))
     return store.read(SONGPLAYS.name)
 
 
 def hourly_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songplays of the hourly refresh."""
     store = Store.scratch(spark)
-    hourly_refresh.refresh_star(store, *_json_feeds(spark, data_dir))
+    hourly_refresh.refresh_star(store, *read_json_feeds(spark, data_dir))
     return store.read(SONGPLAYS.name)
 
 
@@ -104,7 +101,7 @@ def lake_song_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's songplays table."""
     store = Store.scratch(spark)
-    lake_export.export_logs(store, *_json_feeds(spark, data_dir))
+    lake_export.export_logs(store, *read_json_feeds(spark, data_dir))
     return store.read(SONGPLAYS.name)
 
 
@@ -142,7 +139,7 @@ def stage_event_csv(
 def unreadable_json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log lines and song files that cannot be loaded, with the reason."""
     store = Store.scratch(spark)
-    song_files, log_lines = _json_feeds(spark, data_dir)
+    song_files, log_lines = read_json_feeds(spark, data_dir)
     staging.quarantine_json(store, parse_log(log_lines, text_columns=()), parse_songs(song_files))
     return store.read(staging.JSON_QUARANTINE.name)
 
@@ -197,7 +194,8 @@ def _after_two_deliveries(
 ) -> DataFrame:
     store = Store.scratch(spark)
     stored = merge(store, read_landed(spark, data_dir, "song_records"))
-    inserted = merge(store, parse_songs(read_landed(spark, data_dir, "song_files")))
+    with spooled(parse_songs(read_landed(spark, data_dir, "song_files"))) as delivery:
+        inserted = merge(store, delivery)
     return _stacked("origin", stored=stored, inserted=inserted).select(*stored.columns, "origin")
 
 

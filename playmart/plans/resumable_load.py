@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import filled
+from playmart.operators.joins import spread_join
 from playmart.schemas import EVENT_FIELDS
+from playmart.scratch import spooled
 from playmart.sinks.store import Store
 from playmart.sinks.table import Table
 from playmart.star.facts import FACT_FIELDS, songplay_rows
@@ -47,11 +49,13 @@ def load_unfinished_files(
     finished = store.read(LOADED_FILES.name)
     pending = events.select("source_file").distinct().join(finished, "source_file", "left_anti")
     groups = _name_ranges(pending, commits)[:stop_after]
-    for first, last in groups:
-        # A range of names reaches the scan, which then skips the other groups' data.
-        in_range = events.where(F.col("source_file").between(first, last))
-        _commit_files(store, in_range.join(finished, "source_file", "left_anti"), records)
-        log.info("committed the log files from %s to %s", first, last)
+    with spooled(song_lookup(records)) as lookup:
+        for first, last in groups:
+            # A range of names reaches the scan, which then skips the other groups' data.
+            in_range = events.where(F.col("source_file").between(first, last))
+            unfinished = spread_join(in_range, finished, ["source_file"], "left_anti")
+            _commit_files(store, unfinished, lookup)
+            log.info("committed the log files from %s to %s", first, last)
     return len(groups)
 
 
@@ -62,9 +66,9 @@ def _name_ranges(files: DataFrame, count: int) -> list[Row]:
     return sorted(ends.select("first", "last").collect())
 
 
-def _commit_files(store: Store, events: DataFrame, records: DataFrame) -> None:
+def _commit_files(store: Store, events: DataFrame, lookup: DataFrame) -> None:
     fields = ("source_file", *SONG_IDS, *FACT_FIELDS)
-    matched = matched_plays(complete_plays(events), song_lookup(records), *fields)
+    matched = matched_plays(complete_plays(events), lookup, *fields)
     complete_play = F.when(is_play() & filled(*EVENT_FIELDS), F.col("event_key"))
     files = (
         with_event_key(events)

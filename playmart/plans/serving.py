@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from playmart.functions.columns import filled
 from playmart.functions.numbers import account_number
-from playmart.sinks.load_modes import overwrite_by_key
 from playmart.operators.serial import with_position
 from playmart.schemas import EVENT_TYPES, FILE_ORDER
 from playmart.scratch import spooled
-from playmart.sources.event_csv import read_event_csv, with_numbers
-from playmart.sources.rejects import REJECT_COLUMNS, reject_unless, rejected, rejects_table, usable
+from playmart.sinks.load_modes import overwrite_by_key
 from playmart.sinks.store import Store
 from playmart.sinks.table import Table
+from playmart.sources.event_csv import read_event_csv, with_numbers
+from playmart.sources.rejects import REJECT_COLUMNS, reject_unless, rejected, rejects_table, usable
 from playmart.steps import in_parallel
 
 BUCKETS = 8
@@ -77,11 +77,14 @@ class Questions:
     song: str = "Lanterns Over Quillmere"
 
 
+STANDING_QUESTIONS = Questions()
+
+
 def serve_from_folder(
     spark: SparkSession,
     csv_folder: str,
     location: str,
-    questions: Questions = Questions(),
+    questions: Questions = STANDING_QUESTIONS,
     buckets: int = BUCKETS,
 ) -> DataFrame:
     """Rebuild the three serving tables from the CSV files and answer the standing questions."""
@@ -149,7 +152,7 @@ def look_up(store: Store, serving: ServingTable, **key: int | str) -> DataFrame:
     return store.read(serving.name).where(matches).drop("bucket")
 
 
-def answer_questions(store: Store, questions: Questions = Questions()) -> DataFrame:
+def answer_questions(store: Store, questions: Questions = STANDING_QUESTIONS) -> DataFrame:
     """Stack the answers to the three questions, each numbered by `position` in its table's order.
 
     1. Which song was heard at an item of a session?

@@ -33,7 +33,7 @@ _COMPLETE_SONG = ("song_id", "title", "duration", "artist_id", "artist_name")
 def load_star_from_folders(
     spark: SparkSession, song_folder: str, log_folder: str, location: str
 ) -> dict[str, int]:
-    """Run `load_star` on the *.json files at any depth below two folders."""
+    """Rebuild the star from the *.json files below two folders, matching plays exactly."""
     song_files = read_whole_files(spark, song_folder, "*.json")
     return load_star(Store(spark, location), song_files, read_lines(spark, log_folder, "*.json"))
 
@@ -94,6 +94,7 @@ def _load_catalog_and_fact(store: Store, records: DataFrame, plays: DataFrame) -
         lambda: insert_absent(store, ARTISTS, artist_rows(records, *order), order),
     )
     names = store.read(ARTISTS.name).select("artist_id", F.col("name").alias("artist_name"))
-    lookup = song_lookup(spread_join(store.read(SONGS.name), names, ["artist_id"]), order=["song_id"])
+    defined = spread_join(store.read(SONGS.name), names, ["artist_id"])
+    lookup = song_lookup(defined, order=["song_id"])
     once_per_file = matched_plays(plays, lookup, "source_file", *SONG_IDS, *FACT_FIELDS)
     store.append(SONGPLAYS, with_serial(songplay_rows(once_per_file), "songplay_id"))

@@ -22,7 +22,7 @@ from playmart.steps import in_parallel
 def load_warehouse_from_folders(
     spark: SparkSession, song_folder: str, log_folder: str, location: str
 ) -> None:
-    """Run `load_warehouse` on all files below two folders, whatever their names."""
+    """Stage all files below two folders and rebuild the star, matching plays by artist name."""
     song_files = read_whole_files(spark, song_folder)
     load_warehouse(Store(spark, location), song_files, read_lines(spark, log_folder))
 

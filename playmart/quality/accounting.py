@@ -13,7 +13,12 @@ from playmart.star.plays import is_play, with_event_key
 from playmart.star.tables import SONGS, Star
 
 # The column by which the fact refers to each dimension.
-_REFERENCES = {"users": "user_id", "songs": "song_id", "artists": "artist_id", "time": "start_time"}
+_FOREIGN_KEYS = {
+    "users": "user_id",
+    "songs": "song_id",
+    "artists": "artist_id",
+    "time": "start_time",
+}
 
 
 def account_for_rows(events: DataFrame, records: DataFrame) -> DataFrame:
@@ -28,9 +33,10 @@ def account_for_rows(events: DataFrame, records: DataFrame) -> DataFrame:
         .otherwise("play")
     )
     is_whole_play = F.col("fate") == "play"
-    lines = first_match(with_event_key(events).withColumn("fate", fate), song_lookup(records), "left")
+    lines = with_event_key(events).withColumn("fate", fate)
     return (
-        lines.groupBy(
+        first_match(lines, song_lookup(records), "left")
+        .groupBy(
             "source_file",
             "fate",
             F.when(is_whole_play, F.col("event_key")).alias("event_key"),
@@ -83,7 +89,7 @@ def _defining_records(records: DataFrame, name: str) -> DataFrame:
     return firsts.select(*SONGS.key, F.struct(*fields).alias(name))
 
 
-def check_references(star: Star) -> DataFrame:
+def check_foreign_keys(star: Star) -> DataFrame:
     """For each dimension, what an inner join with it would do to the fact.
 
     Files enforce no foreign keys. `orphans` are the fact rows that the join would lose,
@@ -91,13 +97,13 @@ def check_references(star: Star) -> DataFrame:
     is counted without building it. The dimension is `safe_to_join` if the first two are 0.
     """
     reports = (
-        _check_reference(star.songplays, getattr(star, dimension), dimension, key)
-        for dimension, key in _REFERENCES.items()
+        _check_foreign_key(star.songplays, getattr(star, dimension), dimension, key)
+        for dimension, key in _FOREIGN_KEYS.items()
     )
     return reduce(DataFrame.union, reports)
 
 
-def _check_reference(fact: DataFrame, dimension: DataFrame, name: str, key: str) -> DataFrame:
+def _check_foreign_key(fact: DataFrame, dimension: DataFrame, name: str, key: str) -> DataFrame:
     uses = fact.groupBy(key).agg(F.count("*").alias("uses"))
     holders = dimension.groupBy(key).agg(F.count("*").alias("holders"))
     return (

@@ -1,5 +1,6 @@
 """The quality reports as DuckDB SQL over the landed tables, for the tests to compare with."""
 
+from playmart.plans.expected_sql import LOADED_FILES, WAREHOUSE_SONGPLAYS
 from playmart.schemas import EVENT_KEYS, EVENT_TYPES
 from playmart.sources.expected_sql import (
     CSV_RECORDS,
@@ -9,6 +10,7 @@ from playmart.sources.expected_sql import (
     IS_EXACT_MATCH,
     IS_USER_PLAY,
     READABLE_LOG,
+    READABLE_SONGS,
     digits,
 )
 
@@ -235,3 +237,58 @@ WHERE length_gap <= 2 AND list_bool_or(list_transform(
         OR substr(a, i + 1) = substr(b, i) OR substr(a, i) = substr(b, i + 1))))
 QUALIFY row_number() OVER (
     PARTITION BY artist, song, length ORDER BY title_edits, length_gap, song_id) = 1"""
+
+ROW_ACCOUNTS = f"""
+SELECT source_file, line_count, line_count - plays AS other_pages, plays - complete AS incomplete,
+       complete - play_count AS copies, play_count - stored_count AS unmatched,
+       stored_count AS stored
+FROM ({LOADED_FILES})
+JOIN (SELECT source_file, count(*) FILTER (page = 'NextSong') AS plays,
+             count(*) FILTER ({IS_COMPLETE_PLAY}) AS complete
+      FROM log_events GROUP BY 1) USING (source_file)"""
+
+
+def _song_attributes(records: str) -> str:
+    return f"""(
+    SELECT song_id, source_file, unnest(['title', 'artist_id', 'year', 'duration']) AS attribute,
+           unnest([title, artist_id, nullif(year, 0)::varchar, duration::varchar]) AS value
+    FROM (SELECT * FROM {records}
+          WHERE song_id IS NOT NULL AND title IS NOT NULL AND duration IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY source_file) = 1))"""
+
+
+IGNORED_SONG_CHANGES = f"""
+SELECT song_id, later.source_file, attribute,
+       CASE WHEN kept.value IS NULL THEN 'filled' WHEN later.value IS NULL THEN 'cleared'
+            ELSE 'changed' END AS change
+FROM {_song_attributes("song_records")} kept
+JOIN {_song_attributes(READABLE_SONGS)} later USING (song_id, attribute)
+WHERE kept.value IS DISTINCT FROM later.value"""
+
+
+def _join_effect(dimension: str, key: str) -> str:
+    return f"""
+    SELECT '{dimension}' AS dimension, count(*) AS fact_rows,
+           count(*) FILTER (partners = 0) AS orphans, count(*) FILTER (partners > 1) AS ambiguous,
+           coalesce(sum(partners), 0)::bigint AS joined_rows
+    FROM (SELECT (SELECT count(*) FROM "{dimension}" d WHERE d.{key} = f.{key}) AS partners
+          FROM songplays f)"""
+
+
+WAREHOUSE_JOIN_EFFECTS = f"""
+WITH events AS MATERIALIZED {READABLE_LOG},
+records AS MATERIALIZED {READABLE_SONGS},
+songplays AS MATERIALIZED ({WAREHOUSE_SONGPLAYS}),
+users AS (SELECT DISTINCT user_id, first_name, last_name, gender, level FROM events),
+songs AS (
+    SELECT DISTINCT song_id, title, artist_id, year, round(duration) FROM records
+    WHERE title IS NOT NULL AND duration IS NOT NULL),
+artists AS (
+    SELECT DISTINCT artist_id, artist, location, round(artist_latitude), round(artist_longitude)
+    FROM records JOIN events ON artist = artist_name),
+"time" AS (SELECT DISTINCT epoch_ms(ts) AS start_time FROM events)
+SELECT *, orphans + ambiguous = 0 AS safe_to_join
+FROM ({_join_effect("users", "user_id")}
+      UNION ALL {_join_effect("songs", "song_id")}
+      UNION ALL {_join_effect("artists", "artist_id")}
+      UNION ALL {_join_effect("time", "start_time")})"""

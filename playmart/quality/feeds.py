@@ -62,7 +62,9 @@ def reconcile_feeds(json_events: DataFrame, csv_events: DataFrame) -> DataFrame:
     In each feed the last record of an item counts, and an empty text is the same as none.
     """
     status = (
-        F.when(F.isnull("csv"), "json_only").when(F.isnull("json"), "csv_only").otherwise("different")
+        F.when(F.isnull("csv"), "json_only")
+        .when(F.isnull("json"), "csv_only")
+        .otherwise("different")
     )
     sides = (
         F.col(f"{feed}.{field}").alias(f"{feed}_{field}")

@@ -41,11 +41,14 @@ def describe_store(store: Store) -> DataFrame:
     for name in store.names():
         table, rows = store.definition(name), store.read(name)
         required = {*table.key, *table.required}
-        for position, (column, kind) in enumerate(rows.dtypes, start=1):
-            described.append((name, column, position, kind, column in table.key, column in required))
+        described += [
+            (name, column, position, kind, column in table.key, column in required)
+            for position, (column, kind) in enumerate(rows.dtypes, start=1)
+        ]
         counted = rows.groupBy().count().scalar()
         row_count = F.when(F.col("table_name") == name, counted).otherwise(row_count)
-    return literal_rows(store.spark, described, _DESCRIPTION_TYPES).withColumn("row_count", row_count)
+    columns = literal_rows(store.spark, described, _DESCRIPTION_TYPES)
+    return columns.withColumn("row_count", row_count)
 
 
 def preview(store: Store, name: str, count: int = 5) -> DataFrame:

@@ -47,7 +47,9 @@ def key_conflicts(records: DataFrame) -> DataFrame:
 def _conflicts(records: DataFrame, entity: str, attributes: Sequence[str]) -> DataFrame:
     key = f"{entity}_id"
     # Inside a struct, null is a value like any other.
-    differing = (F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in attributes)
+    differing = (
+        F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in attributes
+    )
     return (
         records.where(filled(key))
         .groupBy(key, *attributes)
@@ -85,11 +87,11 @@ def colliding_play_keys(events: DataFrame) -> DataFrame:
     shared_seconds = plays.groupBy("session_id", "second").count().where("count > 1")
     suspects = spread_join(with_event_key(plays), shared_seconds, ["session_id", "second"])
 
-    to_the_second = F.col("time_precision") == "second"
-    hashed_time = F.when(to_the_second, F.try_multiply("second", F.lit(SECOND))).otherwise(F.col("ts"))
-    key = F.when(to_the_second, play_key("session_id", "ts")).otherwise(
-        play_key("session_id", "ts", with_millis=True)
-    )
+    with_millis = F.col("time_precision") == "millisecond"
+    whole_second = F.try_multiply("second", F.lit(SECOND))
+    hashed_time = F.when(with_millis, F.col("ts")).otherwise(whole_second)
+    fine_key = play_key("session_id", "ts", with_millis=True)
+    key = F.when(with_millis, fine_key).otherwise(play_key("session_id", "ts"))
     return (
         suspects.withColumn("time_precision", F.explode(F.lit(["second", "millisecond"])))
         .groupBy("time_precision", "session_id", hashed_time.alias("ts"))
@@ -98,6 +100,12 @@ def colliding_play_keys(events: DataFrame) -> DataFrame:
             F.count_distinct("song").alias("song_count"),
         )
         .where("play_count > 1")
-        .withColumns({"play_key": key, "start_time": instant("ts")})
-        .select("time_precision", "play_key", "session_id", "start_time", "play_count", "song_count")
+        .select(
+            "time_precision",
+            key.alias("play_key"),
+            "session_id",
+            instant("ts").alias("start_time"),
+            "play_count",
+            "song_count",
+        )
     )

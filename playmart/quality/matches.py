@@ -74,9 +74,9 @@ def unmatched_songs(events: DataFrame, records: DataFrame) -> DataFrame:
     or a known title at some 'other_length'.
     """
     songs = as_logged(identified(records))
-    plays = with_event_key(play_rows(events, "artist", "song")).select("event_key", "user_id", *MATCH_KEY)
+    plays = with_event_key(play_rows(events, "artist", "song"))
     lost = (
-        _with_flag(plays, songs, "is_listed")
+        _with_flag(plays.select("event_key", "user_id", *MATCH_KEY), songs, "is_listed")
         .where("is_listed IS NULL")
         .distinct()
         .groupBy("artist", "song")

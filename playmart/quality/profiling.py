@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import total
-from playmart.sources.json_feeds import member_key, member_type, with_member_types
+from playmart.sources.json_feeds import spell_out_member, with_member_types
 from playmart.sources.literals import literal_rows
 
 # The type in which the values of each kind of column are compared; any other counts as text.
@@ -51,12 +51,12 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _cells(types: Mapping[str, str]) -> Column:
     """A row for each column: its `slot` number, and its value as `text`, `whole` or `real`."""
-    arguments = [F.lit(len(types))]
-    blanks = {kind: F.lit(None).cast(kind) for kind in ("string", "bigint", "double")}
+    cells = []
     for slot, (name, kind) in enumerate(types.items()):
-        carrier = _CARRIERS.get(kind, "string")
-        arguments += [F.lit(slot), *{**blanks, carrier: F.col(name).cast(carrier)}.values()]
-    return F.stack(*arguments).alias("slot", "text", "whole", "real")
+        values = dict.fromkeys(["string", "bigint", "double"], "NULL")
+        values[_CARRIERS.get(kind, "string")] = f"`{name}`"
+        cells += [str(slot), *(f"CAST({value} AS {carrier})" for carrier, value in values.items())]
+    return F.expr(f"stack({len(types)}, {', '.join(cells)}) AS (slot, text, whole, real)")
 
 
 def discover_json_fields(texts: DataFrame, declared: Iterable[str]) -> DataFrame:
@@ -65,18 +65,12 @@ def discover_json_fields(texts: DataFrame, declared: Iterable[str]) -> DataFrame
     Every well-formed object counts, so a new key or a changed type is found where a sampled
     schema would miss it. `declared` are the keys that the loads know.
     """
-    member = F.col("member")
-    shapes = (
+    return (
         with_member_types(texts)
         .groupBy("members", "source_file")
         .agg(F.count("*").alias("lines"), F.min("landed_at").alias("landed_at"))
-    )
-    spelled_out = F.transform(
-        "members", lambda tag: F.struct(member_key(tag).alias("field"), member_type(tag).alias("type"))
-    )
-    return (
-        shapes.withColumn("member", F.explode(F.array_distinct(spelled_out)))
-        .groupBy(member["field"].alias("field"), member["type"].alias("json_type"))
+        .select("*", F.inline(F.array_distinct(F.transform("members", spell_out_member))))
+        .groupBy("field", "json_type")
         .agg(
             F.sum("lines").alias("line_count"),
             F.count_distinct("source_file").alias("file_count"),

@@ -2,21 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.quality import feeds, keys, matches, profiling
+from playmart.plans.warehouse_load import load_warehouse
+from playmart.quality import accounting, feeds, keys, matches, profiling
 from playmart.quality.checks import Check, run_checks
 from playmart.quality.inspection import sanity_report
 from playmart.schemas import EVENT_FIELDS, EVENT_KEYS
-from playmart.sources.event_csv import parse_event_csv, with_numbers
-from playmart.sources.json_feeds import parse_log
-from playmart.sources.landed import read_landed, read_log_and_catalog
-from playmart.sources.rejects import usable
 from playmart.sinks.store import Store
 from playmart.sinks.table import Table
+from playmart.sources.event_csv import parse_event_csv, with_numbers
+from playmart.sources.json_feeds import parse_log, parse_songs
+from playmart.sources.landed import read_json_feeds, read_landed, read_log_and_catalog
+from playmart.sources.rejects import usable
 from playmart.star.dimensions import artist_rows, song_rows, user_rows
 from playmart.star.facts import songplay_rows
 from playmart.star.matching import all_matches
 from playmart.star.plays import play_rows
-from playmart.star.tables import ARTISTS, PLAY_COLUMNS, SONGPLAYS, SONGS, USERS
+from playmart.star.tables import ARTISTS, PLAY_COLUMNS, SONGPLAYS, SONGS, USERS, read_star
 from playmart.steps import in_parallel
 
 LANDED_CHECKS = (
@@ -140,3 +141,21 @@ def unmatched_plays_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def loose_song_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The songs recovered for plays that miss the catalog only narrowly."""
     return matches.loose_matches(*read_log_and_catalog(spark, data_dir))
+
+
+def load_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each log file's lines go on the way to the fact."""
+    return accounting.account_for_rows(*read_log_and_catalog(spark, data_dir))
+
+
+def ignored_song_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections in the second catalog delivery that the songs table will never take."""
+    delivery = usable(parse_songs(read_landed(spark, data_dir, "song_files")))
+    return accounting.ignored_song_changes(read_landed(spark, data_dir, "song_records"), delivery)
+
+
+def warehouse_join_safety(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After the warehouse load, the fact rows that each dimension would lose or multiply."""
+    store = Store.scratch(spark)
+    load_warehouse(store, *read_json_feeds(spark, data_dir))
+    return accounting.check_foreign_keys(read_star(store))

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Iterations and micro-batches checkpoint often; let Spark reclaim what is out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has several hundred generated classes, many of them needed again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

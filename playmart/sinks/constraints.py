@@ -53,10 +53,8 @@ def write_checked(store: Store, table: Table, checked: DataFrame, strict: bool =
     In strict mode a row with a reason raises ConstraintError before anything is written.
     """
     is_rejected = F.isnotnull("reason")
-    if strict:
-        rows_by_reason = sorted(map(tuple, checked.where(is_rejected).groupBy("reason").count().collect()))
-        if rows_by_reason:
-            raise ConstraintError(f"rows rejected from {table.name}: {rows_by_reason}")
+    if strict and (counts := checked.where(is_rejected).groupBy("reason").count().collect()):
+        raise ConstraintError(f"rows rejected from {table.name}: {dict(sorted(counts))}")
     store.split(checked, table, quarantine_of(table), is_rejected)
 
 

@@ -3,13 +3,15 @@
 Each is one commit, and all but a plain append can be repeated without changing the result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import overlay
+from playmart.operators.joins import overlay, unseen
 from playmart.operators.ranking import first_per_key, last_per_key
+from playmart.scratch import spooled
 from playmart.sinks.store import Store
 from playmart.sinks.table import Table
 
@@ -37,26 +39,33 @@ def in_partitions_of(table: Table, rows: DataFrame) -> Column:
     return partition.isin([name for (name,) in touched])
 
 
-def _stored_beside(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    """The stored rows of the partitions that `rows` fall into."""
-    stored = stored_rows(store, table)
-    can_prune = table.partition_by and store.folders(table.name)
-    return stored.where(in_partitions_of(table, rows)) if can_prune else stored
+@contextmanager
+def _side_by_side(
+    store: Store, table: Table, rows: DataFrame
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The stored rows of the partitions that `rows` fall into, and `rows`, computed only once."""
+    store.require_same_shape(table)
+    if not store.folders(table.name):
+        yield table.empty(store.spark), table.conform(rows)
+        return
+    with spooled(table.conform(rows)) as new:
+        yield store.read(table.name).where(in_partitions_of(table, new)), new
 
 
 def append_unseen(store: Store, table: Table, rows: DataFrame) -> str:
-    """Append those of `rows`, which have no key twice, whose keys the table lacks.
+    """Append those of `rows`, which have no key twice, whose keys a partitioned table lacks.
 
     A key must always fall into the same partition, since only the partitions of `rows` are
     searched. Returns the name of the load, from which the added rows can be read.
     """
-    known = _stored_beside(store, table, rows)
-    return store.append(table, rows.join(known, list(table.key), "left_anti"))
+    with _side_by_side(store, table, rows) as (stored, new):
+        return store.append(table, unseen(new, stored, table.key))
 
 
 def insert_absent(store: Store, table: Table, rows: DataFrame, order: Sequence[str]) -> str:
     """Append the first row, by `order`, of each key that the table lacks. Stored rows stay."""
-    return append_unseen(store, table, first_per_key(rows, table.key, order, table.attributes))
+    firsts = first_per_key(rows, table.key, order, table.attributes)
+    return store.append(table, firsts.join(stored_rows(store, table), list(table.key), "left_anti"))
 
 
 def overwrite_by_key(store: Store, table: Table, rows: DataFrame, order: Sequence[str]) -> str:
@@ -75,12 +84,11 @@ def merge_partitions(
 
     No other folder is read or written. Returns the name of the load that holds them now.
     """
-    stored = _stored_beside(store, table, rows)
-    return store.replace_partitions(table, merge(stored, table.conform(rows)))
+    with _side_by_side(store, table, rows) as (stored, new):
+        return store.replace_partitions(table, merge(stored, new))
 
 
 def compact(store: Store, name: str) -> None:
-    """Rewrite a table that many small appends have built up as one load of well-sized files."""
+    """Rewrite a table that has built up many small files as one load of well-sized ones."""
     table, rows = store.definition(name), store.read(name)
-    has_layout = table.partition_by or table.sort_by
-    store.replace(table, rows if has_layout else rows.hint("rebalance"))
+    store.replace(table, rows if table.sort_by else rows.hint("rebalance", *table.partition_by))

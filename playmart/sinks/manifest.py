@@ -7,7 +7,11 @@ from playmart.files import Folder
 from playmart.sinks.table import Table
 
 
-class ConcurrentWriteError(RuntimeError):
+class StoreError(Exception):
+    """A store refused a request and is unchanged."""
+
+
+class ConcurrentWriteError(StoreError):
     """Another job committed to the store during this transaction."""
 
 

@@ -21,14 +21,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from playmart.files import Folder, escape_glob
 from playmart.schemas import ddl
 from playmart.scratch import scratch_folder
-from playmart.sinks.manifest import Manifest, latest_manifest, publish_manifest
+from playmart.sinks.manifest import Manifest, StoreError, latest_manifest, publish_manifest
 from playmart.sinks.table import Table
 
 
-class TableExistsError(RuntimeError):
+class TableExistsError(StoreError):
     """A table that may be written only once is there already."""
 
 
+class NoSuchTableError(StoreError, KeyError):
+    """The store has no table of that name."""
+
+
+class TableMismatchError(StoreError, ValueError):
+    """Rows cannot be added to a table that was stored with other columns or folders."""
+
+
 def _load_of(folder: str) -> str:
     """'songs/load=1' of 'songs/load=1/year=1999'."""
     return "/".join(folder.split("/")[:2])
@@ -97,9 +105,15 @@ class Store:
         """A table's declaration as the store recorded it."""
         tables = self._manifest().tables
         if name not in tables:
-            raise KeyError(f"no table {name!r} in {self.location}")
+            raise NoSuchTableError(f"no table {name!r} in {self.location}")
         return tables[name]
 
+    def require_same_shape(self, table: Table) -> None:
+        """Raise TableMismatchError if the store has a different table under this one's name."""
+        stored = self._manifest().tables.get(table.name, table)
+        if not table.can_share_files_with(stored):
+            raise TableMismatchError(f"stored table {table.name!r} has other columns or folders")
+
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's current rows, for readers outside this library."""
         return [f"{self.location}/{folder}" for folder in self._manifest().folders.get(name, [])]
@@ -169,26 +183,28 @@ class Store:
             self.drop(*tables)
             self.create(*tables)
 
-    def append(self, table: Table, rows: DataFrame, arranged: bool = False) -> str:
-        """Add rows to a table, creating it if need be, and return the name of this load.
-
-        `arranged` rows are written as they lie, without going through `Table.arrange`.
-        """
-        self._require_same_shape(table)
-        load = self._write(table, rows, arranged)
+    def append(self, table: Table, rows: DataFrame) -> str:
+        """Add rows to a table, creating it if need be, and return the name of this load."""
+        self.require_same_shape(table)
+        load = self._write(table, rows)
         with self._editing() as manifest:
             self._list(table, [*manifest.folders.get(table.name, []), load])
         return load
 
-    def replace(self, table: Table, rows: DataFrame, arranged: bool = False) -> str:
+    def replace(self, table: Table, rows: DataFrame) -> str:
         """Make `rows` a table's only content, and return the name of this load."""
-        load = self._write(table, rows, arranged)
+        load = self._write(table, rows)
         self._list(table, [load])
         return load
 
     def write_once(self, table: Table, rows: DataFrame) -> str:
-        """Write a new table; refuse if it exists, leaving it intact."""
-        if table.name in self.names():
+        """Write a new table; refuse if it exists, even as another tool's files, leaving it intact.
+
+        Loads that were dropped, or that a stopped job never committed, do not stand in the way.
+        """
+        found = self._root.matching(f"{table.name}/*")
+        has_other_files = any(not path.startswith(f"{table.name}/load=") for path in found)
+        if table.name in self.names() or has_other_files:
             raise TableExistsError(f"table {table.name!r} exists in {self.location}")
         return self.replace(table, rows)
 
@@ -196,8 +212,8 @@ class Store:
         """Replace the partitions that occur in `rows`; the files of the others stay in use."""
         if not table.partition_by:
             raise ValueError(f"table {table.name!r} has no partitions")
-        self._require_same_shape(table)
-        load = self._write(table, rows, False)
+        self.require_same_shape(table)
+        load = self._write(table, rows)
         fresh = self._partition_folders(table, load)
         replaced = set(map(_partition_of, fresh))
         with self._editing() as manifest:
@@ -214,16 +230,15 @@ class Store:
         """Replace two unpartitioned tables in one pass, each row going to exactly one of them."""
         columns = {**main.columns, **aside.columns, "aside": "boolean"}
         both = Table(main.name, columns, partition_by=["aside"])
-        load = self._write(both, rows.withColumn("aside", goes_aside.eqNullSafe(True)), True)
+        load = self._write(both, rows.withColumn("aside", goes_aside.eqNullSafe(True)))
         with self._editing():
             self._list(main, self._root.matching(f"{load}/aside=false"))
             self._list(aside, self._root.matching(f"{load}/aside=true"))
 
-    def _write(self, table: Table, rows: DataFrame, arranged: bool) -> str:
+    def _write(self, table: Table, rows: DataFrame) -> str:
         stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
         load = f"{table.name}/load={stamp}-{uuid.uuid4().hex[:12]}"
-        rows = table.conform(rows)
-        (rows if arranged else table.arrange(rows)).write.save(
+        table.arrange(table.conform(rows)).write.save(
             f"{self.location}/{load}",
             format=table.format,
             partitionBy=list(table.partition_by) or None,
@@ -241,8 +256,3 @@ class Store:
             return [folder]
         levels = (f"{column}=*" for column in table.partition_by)
         return self._root.matching("/".join([folder, *levels]))
-
-    def _require_same_shape(self, table: Table) -> None:
-        stored = self._manifest().tables.get(table.name, table)
-        if not table.can_share_files_with(stored):
-            raise ValueError(f"the stored table {table.name!r} has other columns or folders")

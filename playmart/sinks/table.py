@@ -58,15 +58,17 @@ class Table:
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """This table without rows. The optimizer knows it is empty and removes joins with it."""
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
-        return spark.sql(f"SELECT {nulls} LIMIT 0")
+        nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+        return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Distribute `rows` so that each folder gets few files and no task a whole hot value."""
-        if self.sort_by:
-            # The input partition breaks ties, so that a range can end inside a hot value.
-            tagged = rows.withColumn("_origin", F.spark_partition_id())
-            return tagged.orderBy(*self.partition_by, *self.sort_by, "_origin").drop("_origin")
-        if self.partition_by:
-            return rows.hint("rebalance", *self.partition_by)
-        return rows
+        """Cluster `rows` in ranges of `sort_by`, so that no task gets a whole hot value.
+
+        Folders alone are not worth a shuffle: a load spans few months or weeks, and each task
+        writes its share of them as it lies.
+        """
+        if not self.sort_by:
+            return rows
+        # The input partition breaks ties, so that a range can end inside a hot value.
+        tagged = rows.withColumn("_origin", F.spark_partition_id())
+        return tagged.orderBy(*self.partition_by, *self.sort_by, "_origin").drop("_origin")

@@ -59,6 +59,12 @@ def read_event_csv(
     return _with_reason(records.where(F.col("line_no") > header_records))
 
 
+def as_csv_lines(records: DataFrame) -> DataFrame:
+    """Parsed records as one `raw_text` each, from which `parse_event_csv` gets them back."""
+    text = F.coalesce("raw_text", F.to_csv(F.struct(*CSV_FIELDS), CSV_DIALECT))
+    return records.select(*LINE_FACTS, text.alias("raw_text"))
+
+
 def with_numbers(records: DataFrame, length_type: str = "double") -> DataFrame:
     """Give the numeric fields their types. Junk becomes null and never drops a record.
 

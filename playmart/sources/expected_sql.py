@@ -9,15 +9,18 @@ from collections.abc import Mapping
 from playmart.schemas import CSV_FIELDS, EVENT_FIELDS, EVENT_KEYS, EVENT_TYPES, SONG_TYPES
 
 
+def _cast_if_like(text: str, pattern: str, sql_type: str) -> str:
+    return f"IF(regexp_full_match({text}, '{pattern}'), TRY_CAST({text} AS {sql_type}), NULL)"
+
+
 def digits(text: str, sql_type: str, count: str = "+") -> str:
     """SQL for the value of a text of `count` digits."""
-    return f"CASE WHEN regexp_full_match({text}, '[0-9]{count}') THEN TRY_CAST({text} AS {sql_type}) END"
+    return _cast_if_like(text, f"[0-9]{count}", sql_type)
 
 
 def number(text: str, sql_type: str) -> str:
     """SQL for the value of a text in decimal or exponent notation."""
-    pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {sql_type}) END"
+    return _cast_if_like(text, r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", sql_type)
 
 
 def _parsed_json(table: str, keys: Mapping[str, str], types: Mapping[str, str]) -> str:

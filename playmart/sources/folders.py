@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.files import Folder, escape_glob
-from playmart.operators.joins import spread_join
+from playmart.functions.columns import total
+from playmart.operators.joins import broadcast_if_small, spread_join
 from playmart.schemas import LINE_FACTS
-from playmart.scratch import written
+from playmart.scratch import measured, written
+
+# The folders in which the three raw feeds arrive, below one input root.
+SONG_ROOT, LOG_ROOT, CSV_ROOT = "song_data", "log_data", "event_data"
 
 _SCHEME_AND_HOST = "^[^:]+:(//[^/]*)?"
+_SPLIT = ("source_file", "_split")
+# What the row of a split takes besides its file name.
+_SPLIT_ROW_BYTES = 48
 
 
 def tree_reader(spark: SparkSession, names: str = "*") -> DataFrameReader:
@@ -46,15 +53,16 @@ def with_line_facts(scan: DataFrame, folder: str) -> DataFrame:
         {"_split": F.col("_metadata.file_block_start"), "_row": F.monotonically_increasing_id()}
     )
     records = written(with_file_facts(stamped, folder))
-    up_to_this_split = Window.partitionBy("source_file").orderBy("_split")
-    split_ends = written(
-        records.groupBy("source_file", "_split")
+    last_line = F.sum("_size").over(Window.partitionBy("source_file").orderBy("_split"))
+    shifts, size = measured(
+        records.groupBy(*_SPLIT)
         .agg(F.count("*").alias("_size"), F.max("_row").alias("_last_row"))
-        .withColumn("_last_line", F.sum("_size").over(up_to_this_split))
+        .select(*_SPLIT, (last_line - F.col("_last_row")).alias("_shift")),
+        bytes=total(F.octet_length("source_file") + _SPLIT_ROW_BYTES),
     )
     return (
-        spread_join(records, split_ends, ["source_file", "_split"])
-        .withColumn("line_no", F.col("_last_line") - (F.col("_last_row") - F.col("_row")))
+        spread_join(records, broadcast_if_small(shifts, size["bytes"]), _SPLIT)
+        .withColumn("line_no", F.col("_row") + F.col("_shift"))
         .select(*LINE_FACTS, *scan.columns)
     )
 

@@ -10,7 +10,6 @@ readable and otherwise one of:
 `raw_text` is kept only for unreadable texts. Missing keys are null and extra keys are ignored.
 """
 
-import math
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -42,40 +41,43 @@ def _parse_enveloped(text: ColumnOrName, record_type: str) -> Column:
     return F.from_json(envelope, schema, _STRICT)
 
 
-def _only_record(envelope: Column) -> Column:
-    """The record in an envelope, or null unless the text was exactly one of the wanted type."""
-    is_one = envelope["malformed"].isNull() & envelope["whole"] & (F.size(envelope["records"]) == 1)
-    return F.when(is_one, F.get(envelope["records"], 0))
+def _holds_one_record(envelope: Column) -> Column:
+    """Whether the enveloped text was exactly one value of the wanted type."""
+    return envelope["malformed"].isNull() & envelope["whole"] & (F.size(envelope["records"]) == 1)
 
 
 def _with_record(texts: DataFrame, text: ColumnOrName, record_type: str) -> DataFrame:
-    # Behind a generator the optimizer cannot copy an expression into every later use of it.
-    parsed = texts.withColumn("_record", F.explode(F.array(_parse_enveloped(text, record_type))))
-    return parsed.withColumn("_record", F.explode(F.array(_only_record(F.col("_record")))))
+    """Add `_record`: the parsed text, or null unless it is exactly one value of `record_type`."""
+    envelope = F.col("_envelope")
+    # Behind a generator the optimizer cannot copy the parse into every later filter.
+    record = F.explode_outer(F.when(_holds_one_record(envelope), envelope["records"]))
+    parsed = texts.withColumn("_envelope", _parse_enveloped(text, record_type))
+    return parsed.select(*texts.columns, record.alias("_record"))
 
 
-def parse_objects(texts: DataFrame, columns: Mapping[str, str], types: Mapping[str, str]) -> DataFrame:
+def _fault(text: Column) -> Column:
+    """Why a text is unreadable. Only those few texts pay for this second parse."""
+    untyped = _parse_enveloped(text, "struct<_ string>")
+    is_object = _holds_one_record(untyped) & F.get(untyped["records"], 0).isNotNull()
+    return F.when(text.rlike(_BLANK), "blank").when(is_object, "bad_type").otherwise("not_json")
+
+
+def parse_objects(
+    texts: DataFrame, columns: Mapping[str, str], types: Mapping[str, str]
+) -> DataFrame:
     """Parse `raw_text` by `columns`, a map from top-level JSON key to a column of `types`."""
-    record = F.col("_record")
-    values = {column: record[key] for key, column in columns.items()}
-    is_readable = record.isNotNull()
-    for column, value in values.items():
-        if types[column] == "double":
-            is_readable &= ~F.abs(value).eqNullSafe(math.inf)
-    # Only the few unreadable texts are parsed a second time, to tell why they are.
-    is_object = _only_record(_parse_enveloped("raw_text", "struct<_ string>")).isNotNull()
-    reason = (
-        F.when(is_readable, None)
-        .when(F.col("raw_text").rlike(_BLANK), "blank")
-        .when(is_object, "bad_type")
-        .otherwise("not_json")
-    )
     key_types = {key: types[column] for key, column in columns.items()}
-    return _with_record(texts, "raw_text", f"struct<{ddl(key_types)}>").select(
+    # The parser reads a number too large for a double as infinity, without complaint.
+    overflows = (
+        f"abs(_record.`{key}`) = double('inf')" for key in columns if key_types[key] == "double"
+    )
+    is_unreadable = F.expr(" OR ".join(["_record IS NULL", *overflows]))
+    text = F.col("raw_text")
+    return _with_record(texts, text, f"struct<{ddl(key_types)}>").select(
         *(name for name in texts.columns if name != "raw_text"),
-        reason.alias("reason"),
-        F.when(~is_readable, F.col("raw_text")).alias("raw_text"),
-        *(value.alias(column) for column, value in values.items()),
+        F.when(is_unreadable, _fault(text)).alias("reason"),
+        F.when(is_unreadable, text).alias("raw_text"),
+        *(F.expr(f"_record.`{key}` AS `{column}`") for key, column in columns.items()),
     )
 
 
@@ -96,8 +98,9 @@ def parse_log(
         for key, column in field_map.items()
         if text_columns is None or column in text_columns or EVENT_TYPES[column] != "string"
     }
-    unmapped = {name: F.lit(None).cast(types[name]) for name in types if name not in wanted.values()}
-    events = parse_objects(lines, wanted, types).withColumns(unmapped)
+    unmapped = (name for name in types if name not in wanted.values())
+    nulls = (f"CAST(NULL AS {types[name]}) AS `{name}`" for name in unmapped)
+    events = parse_objects(lines, wanted, types).selectExpr("*", *nulls)
     return events.withColumn("user_id", account_number("user_id"))
 
 
@@ -109,8 +112,8 @@ def parse_songs(files: DataFrame) -> DataFrame:
 def with_member_types(texts: DataFrame) -> DataFrame:
     """Keep the texts that are one JSON object, adding its top-level keys and their values' types.
 
-    `members` is an array of tags, each a key with a type in short; `member_key` and `member_type`
-    spell them out. Lines of the same shape have equal arrays, which makes them cheap to count.
+    `members` is an array of tags, each a key with a type in short; see `spell_out_member`.
+    Lines of the same shape have equal arrays, which makes them cheap to count.
     """
     # Read as text, "1" and 1 look alike, so every string gets an 's' in front beforehand.
     marked = F.regexp_replace("raw_text", _STRING_LITERAL, '"s$1"')
@@ -123,14 +126,10 @@ def with_member_types(texts: DataFrame) -> DataFrame:
     )
 
 
-def member_key(member: Column) -> Column:
-    """The JSON key of one of the `members`."""
-    return F.substr(member["key"], F.lit(2))
-
-
-def member_type(member: Column) -> Column:
-    """The JSON type of one of the `members`, as 'string', 'number', 'null' and so on."""
+def spell_out_member(member: Column) -> Column:
+    """One of the `members` as its key, `field`, and its `json_type`: 'string', 'null' and so on."""
     json_type = F.when(member["value"].isNull(), "null")
     for character, name in _JSON_TYPES.items():
         json_type = json_type.when(member["value"] == character, name)
-    return json_type.otherwise("number")
+    key = F.substr(member["key"], F.lit(2))
+    return F.struct(key.alias("field"), json_type.otherwise("number").alias("json_type"))

@@ -22,9 +22,14 @@ LANDED_TABLES = {
 }
 
 
+def landed_path(data_dir: str, name: str) -> str:
+    """Where a landed table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a landed table with its declared schema."""
-    path = escape_glob(f"{data_dir}/{name}.parquet")
+    path = escape_glob(landed_path(data_dir, name))
     return spark.read.schema(ddl(LANDED_TABLES[name])).parquet(path)
 
 
@@ -33,13 +38,18 @@ def read_log_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_landed(spark, data_dir, "log_events"), read_landed(spark, data_dir, "song_records")
 
 
+def read_json_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Read the song files and the log lines, both still as text."""
+    return read_landed(spark, data_dir, "song_files"), read_landed(spark, data_dir, "log_lines")
+
+
 def landed_before(day: date) -> Column:
     """True for the rows whose file arrived before `day` began."""
     return F.col("landed_at") < F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
 def delivered(rows: DataFrame, since: date | None = None, before: date | None = None) -> DataFrame:
-    """The rows that arrived from the day `since` on and before the day `before`: one load's share."""
+    """One load's share: the rows that arrived from the day `since` up to the day `before`."""
     if since:
         rows = rows.where(~landed_before(since))
     return rows.where(landed_before(before)) if before else rows

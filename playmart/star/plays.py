@@ -58,7 +58,7 @@ def session_steps(plays: DataFrame, value: str) -> DataFrame:
     Plays go by time, then item number, then value. Repeated log rows add no steps.
     """
     order = ["ts", "item_in_session", "target"]
-    distinct = plays.select("session_id", "ts", "item_in_session", F.col(value).alias("target")).distinct()
+    distinct = plays.withColumn("target", F.col(value)).select("session_id", *order).distinct()
     return (
         with_previous(distinct, ["session_id"], order, floor_div("ts", HOUR), ["target"])
         .select("session_id", "ts", F.col("previous.target").alias("source"), "target")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from playmart.functions.keys import FINGERPRINT_TYPE
 from playmart.schemas import USER_TYPES
+from playmart.sinks.load_modes import stored_rows
 from playmart.sinks.store import Store
 from playmart.sinks.table import Table
 
@@ -96,6 +97,7 @@ class Star(NamedTuple):
 
 
 def read_star(store: Store) -> Star:
-    """Read the five tables from a store, all as of the same commit."""
+    """Read the five tables as of one commit. A dimension that was never loaded is empty."""
+    fact, *dimensions = STAR_TABLES
     with store.transaction():
-        return Star(*(store.read(table.name) for table in STAR_TABLES))
+        return Star(store.read(fact.name), *(stored_rows(store, table) for table in dimensions))

@@ -6,6 +6,7 @@ change plays that landed from `WAIT_DAYS` before it on, so only those weeks are
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,7 +88,8 @@ def _add_records(store: Store, records: DataFrame) -> None:
     (first_day,) = records.agg(F.min("record.landed_at").cast("date")).first()
     if first_day is None:
         return
-    store.replace(EARLIEST_RECORDS, _earliest(records.unionByName(store.read(EARLIEST_RECORDS.name))))
+    catalog = store.read(EARLIEST_RECORDS.name).unionByName(records)
+    store.replace(EARLIEST_RECORDS, _earliest(catalog))
     if not store.folders(PLAY_MATCHES.name):
         return
     still_open = F.col("week") > first_day - timedelta(days=WAIT_DAYS, weeks=1)
@@ -97,8 +99,7 @@ def _add_records(store: Store, records: DataFrame) -> None:
         .where("record IS NULL OR offer < record")
         .withColumn("record", F.col("offer"))
     )
-    with spooled(improved) as revised:
-        merge_partitions(store, PLAY_MATCHES, revised, lambda old, new: overlay(old, new, FILE_ORDER))
+    merge_partitions(store, PLAY_MATCHES, improved, partial(overlay, key=PLAY_MATCHES.key))
 
 
 def _add_plays(store: Store, plays: DataFrame) -> None:

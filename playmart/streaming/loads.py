@@ -47,7 +47,8 @@ def start_event_dedup(store: Store, events: DataFrame, every: str | None = None)
         append_unseen(writer, DISTINCT_EVENTS, distinct)
 
     store.create(DISTINCT_EVENTS)
-    return start_stream(store, "event_dedup", events.select(*EVENT_FIELDS), append_first_copies, every)
+    fields = events.select(*EVENT_FIELDS)
+    return start_stream(store, "event_dedup", fields, append_first_copies, every)
 
 
 def start_songplays_load(

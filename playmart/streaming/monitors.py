@@ -8,9 +8,9 @@ from playmart.functions.clock import HOUR, instant
 from playmart.functions.columns import filled, total
 from playmart.operators.joins import overlay
 from playmart.scratch import spooled
-from playmart.sources.json_feeds import parse_log
 from playmart.sinks.store import Store
 from playmart.sinks.table import Table
+from playmart.sources.json_feeds import parse_log
 from playmart.star.plays import is_play
 from playmart.streaming.runner import start_stream
 
@@ -71,6 +71,7 @@ def start_file_quality(
     unreadable or is a play without a time, a session or a user.
     """
     is_readable_play = F.isnull("reason") & is_play()
+    is_complete = filled("ts", "session_id", "user_id")
     faults = F.col("unreadable") + F.col("incomplete")
     passed = (F.col("plays") > 0) & (faults * lines_per_fault <= F.col("line_count"))
     figures = (
@@ -80,7 +81,7 @@ def start_file_quality(
             F.count("*").alias("line_count"),
             F.count("reason").alias("unreadable"),
             F.count_if(is_readable_play).alias("plays"),
-            F.count_if(is_readable_play & ~filled("ts", "session_id", "user_id")).alias("incomplete"),
+            F.count_if(is_readable_play & ~is_complete).alias("incomplete"),
         )
         .withColumn("passed", passed)
     )

@@ -44,10 +44,10 @@ def start_trending_artists(
 
     A play counts by its own time, however late it comes. Ties go to the smaller name.
     """
-    heard = artist_plays(events, "ts", "user_id").withColumn("slot", floor_div("ts", SLOT))
+    plays = artist_plays(events, "ts", "user_id")
+    heard = plays.withColumn("slot", floor_div("ts", SLOT)).select(*SLOT_LISTENERS.key)
     store.create(SLOT_LISTENERS, TRENDING_ARTISTS)
-    rank_again = partial(_rank_again, count=count)
-    return start_stream(store, "trending_artists", heard.select(*SLOT_LISTENERS.key), rank_again, every)
+    return start_stream(store, "trending_artists", heard, partial(_rank_again, count=count), every)
 
 
 def _rank_again(store: Store, heard: DataFrame, count: int) -> None:
@@ -76,8 +76,8 @@ def _with_week(rows: DataFrame) -> DataFrame:
 def _sharing_a_window(history: DataFrame, new: DataFrame) -> DataFrame:
     """The rows of `history` that lie in a window together with a `new` row of their artist."""
     slot, reach = F.col("slot"), SLOTS_PER_WINDOW - 1
-    touched = new.select("artist", slot).distinct()
-    nearby = _with_week(touched.withColumn("slot", F.explode(F.sequence(slot - reach, slot + reach))))
+    slots_in_reach = F.explode(F.sequence(slot - reach, slot + reach))
+    nearby = _with_week(new.select("artist", slot).distinct().withColumn("slot", slots_in_reach))
     in_reach = history.where(in_partitions_of(SLOT_LISTENERS, nearby))
     return spread_join(in_reach, nearby, ["artist", "slot"], "left_semi")
 

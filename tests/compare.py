@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from playmart.sources.landed import LANDED_TABLES
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 _DUCKDB_NAMES = {"varchar": "string", "integer": "int", "varchar[]": "array<string>"}
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from playmart.session import build_session
 from playmart.sinks.store import Store
+from tests.compare import NO_BROADCASTS, spark_settings
 from tests.feeds import hostile_tables, write_landed
 
 _MADE_UP = {"hostile": hostile_tables, "empty": dict}
@@ -33,6 +34,9 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
+            # One JVM plans and executes, so it need not compile every generated class twice.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Off by half an hour and with summer time, so that nothing can lean on UTC.
@@ -56,6 +60,17 @@ def data_dir(request, tmp_path_factory) -> str:
     return f"{request.getfixturevalue('data_root')}/{request.param}"
 
 
+@pytest.fixture(autouse=True)
+def hostile_data_is_never_broadcast(request):
+    """So one data set takes the joins of small tables, and the other those of very large ones."""
+    parameters = getattr(request.node, "callspec", None)
+    if parameters and parameters.params.get("data_dir") == "hostile":
+        with spark_settings(request.getfixturevalue("spark"), NO_BROADCASTS):
+            yield
+    else:
+        yield
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -93,7 +93,7 @@ def csv_line(**changes) -> str:
 
 
 def arrow_table(name: str, rows) -> pa.Table:
-    """A landed table of dicts or raw texts, with the file facts filled in where they are missing."""
+    """A landed table of dicts or raw texts, with missing file facts filled in."""
     columns = LANDED_TABLES[name]
     completed = [
         {
@@ -238,7 +238,7 @@ def hostile_tables(seed: int = 7) -> dict[str, list[dict]]:
             for place in range(120)
         ],
         "stored_users": [
-            {"user_id": user, "first_name": hot([None, "Old"]), "level": hot([None, "free", "paid"])}
-            for user in range(0, 40, 2)
+            {"user_id": n, "first_name": hot([None, "Old"]), "level": hot([None, "free", "paid"])}
+            for n in range(0, 40, 2)
         ],
     }

@@ -57,9 +57,14 @@ CASES = {
     quality.match_rule_comparison: quality_sql.ROWS_BY_MATCH_RULE,
     quality.unmatched_plays_report: quality_sql.UNMATCHED_SONGS,
     quality.loose_song_match: quality_sql.LOOSE_MATCHES,
+    quality.load_row_accounting: quality_sql.ROW_ACCOUNTS,
+    quality.ignored_song_changes: quality_sql.IGNORED_SONG_CHANGES,
+    quality.warehouse_join_safety: quality_sql.WAREHOUSE_JOIN_EFFECTS,
     analytics.plays_per_user: analytics_sql.PLAYS_PER_USER,
     analytics.song_plays_by_weekday: analytics_sql.SONG_PLAYS_BY_WEEKDAY,
     analytics.top_song_per_artist_weekday: analytics_sql.TOP_SONG_PER_ARTIST_WEEKDAY,
+    analytics.star_songs_per_user: analytics_sql.STAR_SONGS_PER_USER,
+    analytics.star_top_songs_by_weekday: analytics_sql.STAR_TOP_SONGS_BY_WEEKDAY,
     analytics.listening_time_user_artist: analytics_sql.LISTENING_TIME_PER_ARTIST,
     analytics.favourite_artists: analytics_sql.FAVOURITE_ARTISTS,
     analytics.release_decade_listening: analytics_sql.LISTENING_BY_DECADE,

@@ -5,10 +5,13 @@ import json
 import pytest
 
 from playmart.cli import main
-from playmart.plans import expected_sql
+from playmart.plans import expected_sql, queries
 from playmart.plans.csv_consolidation import read_consolidated
-from tests.compare import assert_matches_sql, sql_rows
-from tests.feeds import write_raw_files
+from playmart.sources.expected_sql import EVENT_COLUMNS, READABLE_LOG, READABLE_SONGS
+from playmart.sources.landed import read_landed
+from playmart.streaming.expected_sql import LIVE_USERS
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.feeds import log_line, song_file, write_raw_files
 
 
 @pytest.fixture(scope="module")
@@ -54,11 +57,85 @@ def test_csv_jobs_from_a_folder(spark, store, raw, landed, tmp_path, capsys):
     answers = str(tmp_path / "answers")
     assert main(["--output", answers, "serve", f"{raw}/event_data", store.location]) == 0
     assert_matches_sql(spark.read.parquet(answers), expected_sql.STANDING_ANSWERS, landed)
+    commands = ("look-up", "drop-serving", "look-up")
+    assert [main([command, store.location]) for command in commands] == [0, 0, 1]
+
+
+def test_landing_keeps_every_record_once(spark, raw, landed, tmp_path):
+    for _ in range(2):
+        assert main(["land", raw, str(tmp_path)]) == 0
+    events = read_landed(spark, str(tmp_path), "log_events").drop("landed_at")
+    readable = f"SELECT source_file, line_no, {EVENT_COLUMNS} FROM {READABLE_LOG}"
+    assert_matches_sql(events, readable, landed)
+    records = read_landed(spark, str(tmp_path), "song_records").select("source_file", "title")
+    assert_matches_sql(records, f"SELECT source_file, title FROM {READABLE_SONGS}", landed)
+    staged = queries.stage_event_csv(spark, str(tmp_path))
+    assert_matches_sql(staged, expected_sql.STAGED_CSV_EVENTS, landed)
+
+
+def test_landing_and_following_pick_up_later_files(spark, store, tmp_path):
+    songs, logs, data_dir = tmp_path / "song_data", tmp_path / "log_data", str(tmp_path / "landed")
+    songs.mkdir()
+    logs.mkdir()
+    (songs / "one.json").write_text(song_file())
+    for user in (1, 2):
+        (logs / f"{user}.json").write_text(log_line(user_id=user))
+        assert main(["land", str(tmp_path), data_dir]) == 0
+        assert main(["catch-up", "stream_users_upsert", data_dir, store.location]) == 0
+        assert main(["follow-logs", str(songs), str(logs), store.location]) == 0
+    assert_matches_sql(store.read("users").drop("names_from", "level_from"), LIVE_USERS, data_dir)
+    assert rows_of(store.read("songplays"), "user_id") == [(1,), (2,)]
+
+
+def test_a_star_can_be_built_up_table_by_table(spark, store, landed, tmp_path):
+    for command in ("merge-catalog", "upsert-users", "append-plays"):
+        assert main([command, landed, store.location]) == 0
+    assert_matches_sql(store.read("songplays"), expected_sql.SERIAL_SONGPLAYS, landed)
+    report = str(tmp_path / "report")
+    assert main(["--output", report, "report", "songs_per_user", store.location]) == 0
+    users = {user for (user,) in rows_of(store.read("users"), "user_id")}
+    counts = f"SELECT user_id, count(*) FROM ({expected_sql.SERIAL_SONGPLAYS}) GROUP BY 1"
+    assert_same_rows(
+        rows_of(spark.read.parquet(report), "user_id", "count_songs"),
+        [(user, count) for user, count in sql_rows(counts, landed) if user in users],
+    )
+
+
+def test_a_load_is_refused_by_a_fact_of_another_kind(store, landed, caplog):
+    assert main(["resume", "--commits", "1", landed, store.location]) == 0
+    stored = store.read("songplays").count()
+    assert main(["backfill", landed, store.location]) == 1
+    assert "other columns" in caplog.text and store.read("songplays").count() == stored
+
+
+def test_other_tools_can_read_the_listed_folders(spark, store, landed, capsys):
+    main(["backfill", landed, store.location])
+    main(["compact", store.location, "songplays"])
+    main(["folders", store.location, "songplays"])
+    folders = json.loads(capsys.readouterr().out)
+    months = f"SELECT year, month, rows_after AS count FROM ({expected_sql.BACKFILLED_MONTHS})"
+    stored = spark.read.parquet(*folders)
+    assert_matches_sql(stored.groupBy("year", "month").count(), months, landed)
+    main(["unused", store.location])
+    assert len(set(json.loads(capsys.readouterr().out)) - set(folders)) == 1
+
+
+def test_an_unknown_feed_is_listed_and_profiled(spark, tmp_path, capsys):
+    (tmp_path / "new.json").write_text('{"a b": 1, "tags": ["x"]}\n{"a b": 3}\n')
+    main(["files", str(tmp_path)])
+    assert "new.json" in capsys.readouterr().out
+    main(["--output", str(tmp_path / "profile"), "explore", str(tmp_path)])
+    profile = spark.read.parquet(str(tmp_path / "profile"))
+    assert rows_of(profile, "column_name", "data_type", "null_count", "max_value") == [
+        ("a b", "bigint", 0, 3.0),
+        ("tags", "array<string>", 1, None),
+    ]
 
 
 def test_a_reset_store_answers_sql(store, capsys):
     main(["reset", store.location])
-    main(["sql", store.location, "SELECT count(*) + 42 AS answer FROM songplays JOIN time USING (start_time)"])
+    statement = "SELECT count(*) + 42 AS answer FROM songplays JOIN time USING (start_time)"
+    main(["sql", store.location, statement])
     assert "|42 " in capsys.readouterr().out
 
 

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from playmart.analytics import estimates, expected_sql, queries
-from tests.compare import rows_of, sql_rows
+from tests.compare import assert_matches_sql, rows_of, sql_rows
 
 
 def assert_counts_are_close(estimated: list[tuple], exact: list[tuple]) -> None:
@@ -52,8 +52,6 @@ def test_listening_quantiles(spark, data_dir):
             assert low - 1e-6 <= cut <= high + 1e-6
 
 
-def test_similar_listeners(spark, data_dir):
-    exact = set(sql_rows(expected_sql.EXACT_SIMILAR_LISTENERS, data_dir))
-    found = rows_of(queries.approx_similar_listeners(spark, data_dir))
-    assert len(set(found)) == len(found) and set(found) <= exact
-    assert len(exact) - len(found) <= math.ceil(len(exact) / 10)
+def test_no_similar_listeners_are_missed(spark, data_dir):
+    found = queries.approx_similar_listeners(spark, data_dir)
+    assert_matches_sql(found, expected_sql.EXACT_SIMILAR_LISTENERS, data_dir)

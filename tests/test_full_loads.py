@@ -11,8 +11,8 @@ from playmart.plans.star_load import load_star
 from playmart.plans.warehouse_load import load_warehouse
 from playmart.quality.checks import QualityError
 from playmart.quality.inspection import describe_store
-from playmart.sources.event_csv import parse_event_csv
 from playmart.sinks.store import Store, TableExistsError
+from playmart.sources.event_csv import parse_event_csv
 from playmart.star.tables import STAR_TABLES, USERS
 from tests.compare import rows_of
 from tests.feeds import CSV_HEADER, csv_line, frame, log_line, millis, song_file
@@ -51,7 +51,8 @@ def test_reset_empties_the_star_and_nothing_else(spark, store):
     once = rows_of(describe_store(store))
     store.reset(*STAR_TABLES)
     assert rows_of(describe_store(Store(spark, store.location))) == once
-    counts = "SELECT (SELECT count(*) FROM time), (SELECT count(*) FROM users), count(*) FROM archive"
+    counts = """
+        SELECT (SELECT count(*) FROM time), (SELECT count(*) FROM users), count(*) FROM archive"""
     assert tuple(store.sql(counts).first()) == (0, 0, 1)
 
 
@@ -89,7 +90,8 @@ def test_warehouse_load_keeps_distinct_rows(store, feeds):
     assert rows_of(store.read("songplays"), "songplay_id", "start_time") == list(
         enumerate([SUNDAY] * 3 + [MONDAY] * 3)
     )
-    assert rows_of(store.read("users"), "user_id", "level") == [(1, "free"), (1, "paid"), (2, "free")]
+    levels = rows_of(store.read("users"), "user_id", "level")
+    assert levels == [(1, "free"), (1, "paid"), (2, "free")]
     assert rows_of(store.read("songs"), "song_id") == [("S0",), ("S1",), ("S2",), ("S2",)]
     assert rows_of(store.read("artists")) == [("A1", "Ada", "Town, QB", 2.0, -3.0)]
     assert rows_of(store.read("time"), "start_time", "weekday") == [(SUNDAY, 0), (MONDAY, 1)]

@@ -108,7 +108,8 @@ def test_nan_counts_as_filled(spark):
 
 def test_loose_form_folds_case_spaces_and_composition_only(spark):
     texts = ["  A   b ", "CÉLINE", "Céline", "a\t\tb ", "が", ""]
-    expected = [re.sub(" +", " ", unicodedata.normalize("NFC", t).lower().strip(" ")) for t in texts]
+    composed = (unicodedata.normalize("NFC", value) for value in texts)
+    expected = [re.sub(" +", " ", value.lower().strip(" ")) for value in composed]
     assert evaluate(spark, [*texts, None], text.loose_form("v")) == [*expected, None]
 
 

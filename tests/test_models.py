@@ -115,7 +115,8 @@ def test_segments_are_tight(spark, data_root, scale):
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(4)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == segments).mean() >= 0.95
-    assert ((points - means[segments]) ** 2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
+    scatter = ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[segments]) ** 2).sum() <= scatter / 2
 
 
 def test_every_other_song_gets_a_year_within_the_training_years(spark, data_dir):

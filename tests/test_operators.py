@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.operators import baskets, graphs, sequences
-from playmart.operators.serial import with_serial
+from playmart.operators.serial import with_position, with_serial
 from playmart.operators.similar_sets import similar_sets
 from playmart.operators.typos import join_within_one_edit
-from tests.compare import assert_same_rows, rows_of, spark_settings
+from tests.compare import NO_BROADCASTS, assert_same_rows, rows_of, spark_settings
 
 
 def table(spark, rows, *columns: str):
@@ -36,6 +36,41 @@ def test_serial_numbers_follow_the_order_across_partitions(spark):
     assert rows_of(unordered, "serial") == [(number,) for number in range(1, 31)]
 
 
+def test_serial_numbers_stay_fixed_when_their_input_would_not(spark):
+    fickle = spark.range(200).selectExpr("reflect('java.lang.Math', 'random') AS r")
+    numbered = with_serial(fickle.repartition(3, "r"), "serial")
+    assert rows_of(numbered, "serial", "r") == rows_of(numbered, "serial", "r")
+
+
+def test_positions_run_across_partitions_within_each_group(spark):
+    rows = spark.range(3000, numPartitions=5).selectExpr("least(id % 9, 2) AS key", "-id AS value")
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = with_position(rows, ["key"], ["value"])
+    assert rows_of(numbered, "key", "value", "position", "group_size") == [
+        (key, value, position, len(values))
+        for key, values in sorted(grouped(rows_of(rows)).items())
+        for position, value in enumerate(sorted(values), start=1)
+    ]
+
+
+@pytest.mark.parametrize("reach", [1, 3, 50])
+def test_close_followers_are_found_across_blocks_but_not_among_ties(spark, reach):
+    rng = random.Random(reach)
+    rows = [(rng.randrange(2), rng.randrange(-400, 400)) for _ in range(600)]
+    times = grouped(rows)
+    marked = sequences.with_close_follower(table(spark, rows, "k", "time"), ["k"], "time", reach)
+    assert rows_of(marked) == sorted(
+        (key, time, any(0 < other - time < reach for other in times[key])) for key, time in rows
+    )
+
+
+def test_missing_ranges_span_blocks(spark):
+    numbers = [-1, None, 2, 2, 3, 4095, 4096, 20_000]
+    rows = [*((1, number) for number in numbers), (2, 0), (None, 5)]
+    gaps = sequences.missing_ranges(table(spark, rows, "key", "number"), "key", "number")
+    assert rows_of(gaps) == [(1, 0, 1), (1, 4, 4094), (1, 4097, 19_999)]
+
+
 @pytest.mark.parametrize("block_size", [1, 7, 1000])
 def test_sequences_do_not_depend_on_the_blocks(spark, block_size):
     rng = random.Random(block_size)
@@ -56,7 +91,8 @@ def test_sequences_do_not_depend_on_the_blocks(spark, block_size):
 
 def test_spans_merge_through_a_long_one(spark):
     spans = [(1, 0, 100, 1), (1, 10, 20, 1), (1, 110, 110, 1), (1, 121, 130, 1), (2, 0, 0, 1)]
-    merged = sequences.merge_spans(table(spark, spans, "k", "starts", "ends", "n"), ["k"], 10, ["n"])
+    rows = table(spark, spans, "k", "starts", "ends", "n")
+    merged = sequences.merge_spans(rows, ["k"], 10, ["n"])
     assert rows_of(merged) == [(1, 0, 110, 3), (1, 121, 130, 1), (2, 0, 0, 1)]
 
 
@@ -84,7 +120,8 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     ]
 
 
-def test_page_rank_equals_the_matrix_iteration(spark):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_page_rank_equals_the_matrix_iteration(spark, settings):
     edges = [(0, 1, 3), (0, 2, 1), (1, 2, 1), (2, 0, 5), (2, 3, 1), (5, 0, 2)]
     flow = np.zeros((6, 6))
     for source, target, weight in edges:
@@ -94,14 +131,16 @@ def test_page_rank_equals_the_matrix_iteration(spark):
     for _ in range(7):
         scores = 0.15 / 6 + 0.85 * scores @ (flow / flow.sum(axis=1, keepdims=True))
     links = table(spark, edges, "source", "target", "weight")
-    ranked = graphs.page_rank(spark.range(6).toDF("node"), links, iterations=7)
+    with spark_settings(spark, settings):
+        ranked = graphs.page_rank(spark.range(6).toDF("node"), links, iterations=7)
     assert_same_rows(rows_of(ranked), list(enumerate(scores.tolist())))
 
 
 def test_communities_are_not_merged_by_a_hub(spark):
     rng = random.Random(2)
     groups = [range(start, start + 25) for start in (0, 25, 50)]
-    inside = [(*pair, 2) for g in groups for pair in itertools.combinations(g, 2) if rng.random() < 0.4]
+    pairs = (pair for group in groups for pair in itertools.combinations(group, 2))
+    inside = [(*pair, 2) for pair in pairs if rng.random() < 0.4]
     edges = inside + [(99, node, 1) for node in range(75)]
     both_ways = edges + [(b, a, weight) for a, b, weight in edges]
     labels = graphs.communities(table(spark, both_ways, "source", "target", "weight"))
@@ -114,7 +153,8 @@ def random_baskets() -> list[tuple[int, str]]:
     rng = random.Random(5)
     items = [f"i{number:02}" for number in range(30)]
     weights = [1 / place for place in range(1, 31)]
-    rows = [(b, item) for b in range(60) for item in rng.choices(items, weights, k=rng.randint(1, 7))]
+    small = (rng.choices(items, weights, k=rng.randint(1, 7)) for _ in range(60))
+    rows = [(b, item) for b, basket in enumerate(small) for item in basket]
     return rows + [(b, item) for b in range(100, 104) for item in rng.sample(items, b - 78)]
 
 
@@ -153,7 +193,8 @@ def test_two_huge_baskets_are_not_expanded_into_pairs(spark):
     assert rows_of(found) == [(0, 1.0, 99_999), (1, 1.0, 99_999), (2, 1.0, 2)]
 
 
-def test_similar_sets_are_verified_and_nearly_all_found(spark):
+@pytest.mark.parametrize("threshold", [0.04, 0.4, 0.5])
+def test_similar_sets_are_exactly_those_of_brute_force(spark, threshold):
     rng = random.Random(6)
     sets = {owner: set(rng.sample(range(30), rng.randint(3, 20))) for owner in range(80)}
     sets |= {100: set(range(12)), 101: set(range(12)), 102: set(range(12))}
@@ -163,8 +204,15 @@ def test_similar_sets_are_verified_and_nearly_all_found(spark):
         for a, b in itertools.combinations(sorted(sets), 2)
         if min(len(sets[a]), len(sets[b])) >= 5
     }
-    exact = {pair for pair in exact if pair[3] >= 0.4}
     rows = [(owner, member) for owner, members in sets.items() for member in members] * 2
-    found = rows_of(similar_sets(table(spark, rows, "owner", "member"), 0.4, min_size=5))
-    assert len(found) == len(set(found)) >= 0.95 * len(exact)
-    assert {(100, 102, 12, 1.0), (101, 102, 12, 1.0), (200, 201, 2000, 0.5)} <= set(found) <= exact
+    found = rows_of(similar_sets(table(spark, rows, "owner", "member"), threshold, min_size=5))
+    assert found == sorted(pair for pair in exact if pair[3] >= threshold)
+    assert {(100, 102, 12, 1.0), (101, 102, 12, 1.0), (200, 201, 2000, 0.5)} <= set(found)
+
+
+def test_members_that_everyone_has_bring_no_sets_together(spark):
+    """All 100,000 sets share half of their members, so comparing them would never end."""
+    rows = spark.range(1_000_000).selectExpr(
+        "id DIV 10 AS owner", "IF(id % 10 < 5 OR id < 16, id % 10, id) AS member"
+    )
+    assert rows_of(similar_sets(rows, 0.4)) == [(0, 1, 6, 6 / 14)]

@@ -57,7 +57,12 @@ def test_sanity_report_warns_without_failing(spark, store, caplog):
 
 
 def test_schema_discovery_counts_a_line_once_per_key_and_type(spark):
-    lines = ['{"a": 1, "a": 2.5, "a": "x"}', '{"a": {"b": 1, "b": 2}, "": null}', '{"a": 1e400}', "[]"]
+    lines = [
+        '{"a": 1, "a": 2.5, "a": "x"}',
+        '{"a": {"b": 1, "b": 2}, "": null}',
+        '{"a": 1e400}',
+        "[]",
+    ]
     fields = discover_json_fields(frame(spark, "log_lines", lines), declared=["a"])
     assert rows_of(fields, "field", "json_type", "line_count", "declared") == [
         *(("", "null", 1, False), ("a", "number", 2, True)),

@@ -40,7 +40,8 @@ def test_each_kind_of_unreadable_line_gets_its_reason(spark):
 def test_user_id_may_be_text_or_a_bare_number(spark):
     values = ['"12"', "12", '""', '"guest"', "12.5", "-3", "[1]", '"1234567890123456789"']
     parsed = parse_log(frame(spark, "log_lines", [f'{{"userId": {value}}}' for value in values]))
-    assert [user for _, user in rows_of(usable(parsed), "line_no", "user_id")] == [12, 12] + [None] * 6
+    users = [user for _, user in rows_of(usable(parsed), "line_no", "user_id")]
+    assert users == [12, 12] + [None] * 6
 
 
 def test_field_map_chooses_the_keys(spark):
@@ -74,7 +75,9 @@ def test_csv_parsing_agrees_with_the_standard_library(spark):
     parsed = parse_event_csv(lines, header_records=0)
     numbered = list(enumerate(records, start=1))
     assert rows_of(usable(parsed), "line_no", *CSV_FIELDS) == [
-        (n, *(field or None for field in fields)) for n, (_, fields) in numbered if len(fields) == 17
+        (n, *(field or None for field in fields))
+        for n, (_, fields) in numbered
+        if len(fields) == 17
     ]
     assert rows_of(rejected(parsed), "line_no", "raw_text") == [
         (n, text) for n, (text, fields) in numbered if len(fields) != 17
@@ -114,4 +117,5 @@ def test_files_are_listed_and_read_whole(spark, tmp_path):
     facts = "song_data/A/one.json", datetime(2018, 10, 9, 4, 4, 48)
     listed = folders.list_files(spark, f"{tmp_path}/song_data/")
     assert rows_of(listed, "source_file", "landed_at", "byte_count") == [(*facts, 3)]
-    assert rows_of(folders.read_whole_files(spark, f"file://{tmp_path}/song_data")) == [(*facts, "{\n}")]
+    texts = folders.read_whole_files(spark, f"file://{tmp_path}/song_data")
+    assert rows_of(texts) == [(*facts, "{\n}")]

@@ -68,6 +68,22 @@ def test_writes_that_do_not_fit_are_refused(spark, store):
     assert rows_of(store.read("plain")) == [(1, "a")]
 
 
+def test_output_of_another_tool_is_refused_and_left_intact(spark, store):
+    table(spark, "(7, 'theirs')").write.parquet(f"{store.location}/plain")
+    with pytest.raises(TableExistsError):
+        store.write_once(PLAIN, table(spark, "(1, 'a')"))
+    assert rows_of(spark.read.parquet(f"{store.location}/plain")) == [(7, "theirs")]
+
+
+def test_unseen_keys_are_appended_and_compacted(spark, store):
+    for values in ("(1, 'a'), (2, NULL)", "(1, 'a'), (2, NULL), (3, 'a')"):
+        added = load_modes.append_unseen(store, FOLDERED, table(spark, values))
+    assert rows_of(store.read_load(FOLDERED, added)) == [(3, "a")]
+    load_modes.compact(store, "foldered")
+    assert rows_of(store.read("foldered")) == [(1, "a"), (2, None), (3, "a")]
+    assert len(store.read("foldered").inputFiles()) == 2
+
+
 def test_only_touched_partitions_are_rewritten(spark, tmp_path):
     store = Store(spark, str(tmp_path / "odd [name] é"))
     store.append(FOLDERED, table(spark, "(1, '007'), (2, 'a/b %*'), (3, NULL)"))
