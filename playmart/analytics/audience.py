@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import HOUR, utc_date, utc_week_start
 from playmart.functions.columns import total
-from playmart.operators.joins import spread_join
+from playmart.operators.joins import lookup_join
 from playmart.scratch import checkpointed
 from playmart.star.plays import play_rows
 
@@ -107,7 +107,7 @@ def _next_step(reached: DataFrame, events: DataFrame, page: str) -> DataFrame:
     """The users who open `page` after the step they have `reached`, and when they first do."""
     visits = events.where(F.col("page") == page).select("user_id", "ts")
     return (
-        spread_join(visits, reached, ["user_id"])
+        lookup_join(visits, reached, ["user_id"])
         .where("ts > reached_at")
         .groupBy("user_id", "began", "last_paid_play", (F.col("step") + 1).alias("step"))
         .agg(F.min("ts").alias("reached_at"))

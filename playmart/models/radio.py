@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import epoch_millis
 from playmart.models.evaluation import Evaluated, reported
-from playmart.operators.joins import spread_join
+from playmart.operators.joins import lookup_join, spread_join
 from playmart.operators.ranking import top_per_group
 from playmart.operators.serial import with_codes
 from playmart.scratch import checkpointed
@@ -32,7 +32,7 @@ def song_neighbours(events: DataFrame, count: int = 10) -> DataFrame:
     plays = _song_plays(events)
     songs = with_codes(plays.groupBy(*_SONG).count(), [F.desc("count"), *_SONG])
     seeds = songs.select(F.col("code").alias("source"), *_SONG)
-    steps = session_steps(spread_join(plays, songs, _SONG), "code")
+    steps = session_steps(lookup_join(plays, songs, _SONG), "code")
     moves = checkpointed(steps.groupBy("source", "target").agg(F.count("*").alias("transitions")))
 
     favourites = _artist_favourites(spread_join(moves, seeds, ["source"]), count + 1)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.analytics.artist_network import artist_affinity
 from playmart.functions.clock import epoch_millis
 from playmart.models.evaluation import Evaluated, reported
-from playmart.operators.joins import spread_join
+from playmart.operators.joins import lookup_join, spread_join
 from playmart.operators.ranking import top_per_group
 from playmart.operators.sequences import missing_ranges
 from playmart.operators.serial import with_serial
@@ -43,17 +43,19 @@ def recommend_artists(
     audiences = play_counts.groupBy("artist").count()
     ranks = written(with_serial(audiences, "rank", 0, [F.desc("count"), "artist"]).drop("count"))
     heard = spread_join(play_counts, ranks, ["artist"]).drop("artist")
-    ranked_plays = spread_join(plays, ranks, ["artist"])
+    past_plays = lookup_join(plays.where(is_past), ranks, ["artist"])
 
     voted, popular = in_parallel(
         events.sparkSession,
-        lambda: checkpointed(_best_voted(ranked_plays.where(is_past), heard, count, neighbours)),
+        lambda: checkpointed(_best_voted(past_plays, heard, count, neighbours)),
         lambda: checkpointed(_most_popular_unheard(heard, ranks.count(), count)),
     )
     candidates = voted.join(popular, _KEY, "full").fillna(0.0, "score")
     best = checkpointed(top_per_group(candidates, ["user_id"], [F.desc("score"), "rank"], count))
-    rates = _hit_rates(later=ranked_plays.where(~is_past), heard=heard, model=best, popular=popular)
     lists = spread_join(best, ranks, ["rank"]).select("user_id", "position", "artist", "score")
+
+    later = plays.where(~is_past).select("user_id", "artist").distinct()
+    rates = _hit_rates(spread_join(later, ranks, ["artist"]), heard, model=best, popular=popular)
     return reported("artist recommendations", lists, rates)
 
 
@@ -88,7 +90,7 @@ def _most_popular_unheard(heard: DataFrame, artist_count: int, count: int) -> Da
 
 def _hit_rates(later: DataFrame, heard: DataFrame, model: DataFrame, popular: DataFrame) -> dict:
     """Among known users who later play a known artist that is new to them, the share foreseen."""
-    discoveries = later.select(*_KEY).distinct().join(heard, _KEY, "left").where("count IS NULL")
+    discoveries = later.join(heard, _KEY, "left").where("count IS NULL")
     tested = (
         discoveries.join(model, _KEY, "left")
         .join(popular.withColumn("is_popular", F.lit(True)), _KEY, "left")

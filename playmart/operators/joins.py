@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.columns import filled
+
 # The most that is broadcast on the strength of a size that was counted, not estimated.
 MAX_BROADCAST_BYTES = 128 * 2**20
 
@@ -28,6 +30,18 @@ def spread_join(
     return joined.drop(*key_hash)
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner `spread_join` in which only `lookup` can ever be broadcast.
+
+    Spark weighs a scan by its compressed files and a grouped table by its plain bytes, so it can
+    take a whole log for the smaller side. A left join leaves it no such choice, and a filter
+    that compares both sides does not get it turned back into an inner join.
+    """
+    key = F.col(keys[0])
+    joined = spread_join(rows.where(filled(*keys)), lookup.withColumn("_found", key), keys, "left")
+    return joined.where(key.eqNullSafe(F.col("_found"))).drop("_found")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group, as a window would, but without one task per group.
 

@@ -7,7 +7,7 @@ from playmart.functions.clock import utc_date
 from playmart.functions.columns import filled, total
 from playmart.functions.keys import fingerprint, set_fingerprint
 from playmart.functions.text import loose_form
-from playmart.operators.joins import spread_join, with_group_totals
+from playmart.operators.joins import lookup_join, spread_join, with_group_totals
 from playmart.operators.ranking import first_per_key
 from playmart.operators.typos import join_within_one_edit
 from playmart.star.facts import FACT_FIELDS
@@ -59,7 +59,7 @@ def _distinct_artist_pairs(plays: DataFrame, songs: DataFrame) -> DataFrame:
     )
     facts = plays.select("play_date", "artist", fingerprint(FACT_FIELDS).alias("fact"))
     return (
-        spread_join(facts, bundles, ["artist"])
+        lookup_join(facts, bundles, ["artist"])
         .drop("artist")
         .distinct()
         .groupBy("play_date")

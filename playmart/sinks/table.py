@@ -19,6 +19,8 @@ class Table:
         required: Further columns that should never be null.
         max_chars: Length limits of text columns, in code points.
         partition_by: The columns that become folders.
+        rebalance: Whether a write first shuffles each folder's rows together. That pays for
+            narrow rows in many folders, where every task would leave a tiny file in each.
         sort_by: The columns that rows are clustered by, so that filters skip most row groups.
         format: The Spark data source that reads and writes the files, with its `options`.
     """
@@ -29,6 +31,7 @@ class Table:
     required: Sequence[str] = ()
     max_chars: Mapping[str, int] = field(default_factory=dict)
     partition_by: Sequence[str] = ()
+    rebalance: bool = False
     sort_by: Sequence[str] = ()
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
@@ -62,13 +65,9 @@ class Table:
         return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Cluster `rows` in ranges of `sort_by`, so that no task gets a whole hot value.
-
-        Folders alone are not worth a shuffle: a load spans few months or weeks, and each task
-        writes its share of them as it lies.
-        """
-        if not self.sort_by:
-            return rows
-        # The input partition breaks ties, so that a range can end inside a hot value.
-        tagged = rows.withColumn("_origin", F.spark_partition_id())
-        return tagged.orderBy(*self.partition_by, *self.sort_by, "_origin").drop("_origin")
+        """Distribute `rows` as the layout asks, and never so that a task gets a whole hot value."""
+        if self.sort_by:
+            # The input partition breaks ties, so that a range can end inside a hot value.
+            tagged = rows.withColumn("_origin", F.spark_partition_id())
+            return tagged.orderBy(*self.partition_by, *self.sort_by, "_origin").drop("_origin")
+        return rows.hint("rebalance", *self.partition_by) if self.rebalance else rows

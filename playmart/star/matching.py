@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import ColumnOrName
-from playmart.operators.joins import spread_join
+from playmart.operators.joins import lookup_join, spread_join
 from playmart.operators.ranking import first_per_key
 from playmart.star.plays import play_rows, with_event_key
 
@@ -60,6 +60,8 @@ def song_lookup(
 
 def first_match(plays: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
     """Give each play its one song from `song_lookup`. A 'left' join keeps unmatched plays."""
+    if how == "inner":
+        return lookup_join(plays, lookup, MATCH_KEY)
     return spread_join(plays, lookup, MATCH_KEY, how)
 
 

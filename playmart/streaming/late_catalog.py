@@ -36,6 +36,7 @@ PLAY_MATCHES = Table(
     {**LINE_FACTS, **_KEY_AND_RECORD, "week": "date"},
     key=FILE_ORDER,
     partition_by=["week"],
+    rebalance=True,
 )
 
 

@@ -33,6 +33,7 @@ COUNTED_PLAYS = Table(
     },
     key=["event_key"],
     partition_by=["week"],
+    rebalance=True,
 )
 WEEKLY_SESSIONS = Table(
     "weekly_sessions",
@@ -46,6 +47,7 @@ WEEKLY_SESSIONS = Table(
     },
     key=["user_id", "starts"],
     partition_by=["week"],
+    rebalance=True,
 )
 _SUMS = ("plays", "listening_seconds")
 

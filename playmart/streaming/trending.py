@@ -29,6 +29,7 @@ SLOT_LISTENERS = Table(
     {"slot": "bigint", "artist": "string", "user_id": "bigint", "week": "date"},
     key=["slot", "artist", "user_id"],
     partition_by=["week"],
+    rebalance=True,
 )
 TRENDING_ARTISTS = Table(
     "trending_artists",

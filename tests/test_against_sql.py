@@ -82,6 +82,7 @@ CASES = {
     analytics.session_artist_sets: analytics_sql.FREQUENT_ARTIST_SETS,
     analytics.artist_transition_rank: analytics_sql.TRANSITION_RANK,
     analytics.approx_heavy_songs: analytics_sql.HEAVY_SONGS,
+    analytics.approx_similar_listeners: analytics_sql.EXACT_SIMILAR_LISTENERS,
     streaming.stream_songplays_load: streaming_sql.LIVE_SONGPLAYS,
     streaming.stream_users_upsert: streaming_sql.LIVE_USERS,
     streaming.stream_event_dedup: streaming_sql.FIRST_COPIES,

@@ -15,7 +15,7 @@ from playmart.sinks.table import Table
 from playmart.sources.event_csv import parse_event_csv
 from playmart.sources.folders import read_lines
 from playmart.star.matching import first_match, song_lookup
-from tests.compare import NO_BROADCASTS, spark_settings
+from tests.compare import NO_BROADCASTS, rows_of, spark_settings
 from tests.feeds import CSV_HEADER, csv_line, frame
 
 ROWS = 300_000
@@ -91,6 +91,12 @@ def test_only_sizes_within_the_bound_are_broadcast(spark):
         assert joins.broadcast_if_small(rows, 1) is rows
 
 
+def test_a_lookup_never_broadcasts_the_rows_however_small_they_look(spark, plan_of):
+    rows = spark.sql("VALUES (1L), (1L), (-5L), (NULL) AS rows(id)")
+    joined = joins.lookup_join(rows, spark.range(100_000), ["id"])
+    assert "BuildLeft" not in plan_of(joined) and rows_of(joined) == [(1,), (1,)]
+
+
 def test_filters_and_columns_reach_the_scan(spark, data_root, plan_of):
     plan = plan_of(analytics.weekly_retention(spark, f"{data_root}/sf0.001"))
     assert "EqualTo(page,NextSong)" in plan
