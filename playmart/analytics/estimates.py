@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import utc_date
+from playmart.sinks.load_modes import stored_rows
 from playmart.sinks.store import Store
 from playmart.sinks.table import Table
 from playmart.star.plays import artist_plays, distinct_events, play_rows
@@ -34,14 +35,19 @@ def _users_estimate() -> Column:
     return F.theta_sketch_estimate(F.theta_union_agg("users", _SKETCH_BITS))
 
 
-def write_daily_sketches(store: Store, events: DataFrame) -> None:
-    """Replace the summaries of each day's listeners, for the segments 'all', 'free' and 'paid'."""
+def update_daily_sketches(store: Store, events: DataFrame) -> None:
+    """Add `events` to the summaries of each day's listeners: 'all', 'free' and 'paid'.
+
+    Earlier events need not be read again, and adding some a second time changes nothing.
+    """
     level = F.when(F.col("level").isin("free", "paid"), F.col("level"))
     sketches = (
         play_rows(events, "ts", "user_id")
         .groupBy(utc_date("ts").alias("play_date"), level.alias("level"))
         .agg(_users_sketch())
         .withColumn("segment", F.explode(F.array_compact(F.array(F.lit("all"), "level"))))
+        .select(*DAILY_LISTENER_SKETCHES.columns)
+        .union(stored_rows(store, DAILY_LISTENER_SKETCHES))
         .groupBy("play_date", "segment")
         .agg(F.theta_union_agg("users", _SKETCH_BITS).alias("users"))
     )

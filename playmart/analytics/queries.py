@@ -137,7 +137,7 @@ def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated 28-day listeners of each day and level, from written daily summaries."""
     store = Store.scratch(spark)
-    estimates.write_daily_sketches(store, read_landed(spark, data_dir, "log_events"))
+    estimates.update_daily_sketches(store, read_landed(spark, data_dir, "log_events"))
     return estimates.rolling_listeners(store)
 
 

@@ -4,24 +4,23 @@ Neighbours are never gathered into lists, so a node of any degree is fine. The i
 checkpointed, so plans stay short and losing an executor costs at most a few of them.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import total
-from playmart.operators.joins import (
-    broadcast_if_small,
-    fits_a_broadcast,
-    spread_join,
-    with_group_totals,
-)
+from playmart.operators.joins import fits_a_broadcast, sized_join, spread_join, with_group_totals
 from playmart.operators.serial import with_codes
 from playmart.scratch import checkpointed, measured
 
 _ITERATIONS_PER_CHECKPOINT = 4
 # An extra node for the score that is spread evenly over all nodes. Real codes are never negative.
 _POOL = -1
+# The most that a row of any table of numbers per node takes.
+_NODE_BYTES = 48
 
 
 class _CodedGraph(NamedTuple):
@@ -31,14 +30,29 @@ class _CodedGraph(NamedTuple):
     size: int
     edges: DataFrame
 
-    def byte_bound(self, columns: int) -> int:
-        """The most that a table of numbers can take if it has at most one row per node."""
-        return (self.size + 1) * 8 * (columns + 2)
+    @property
+    def node_bytes(self) -> int:
+        """The most that a table of numbers takes if it has at most one row per node."""
+        return (self.size + 1) * _NODE_BYTES
 
     def join_nodes(self, rows: DataFrame, per_node: DataFrame, key: str) -> DataFrame:
         """Join such a table, by broadcast if that bound allows it."""
-        sized = broadcast_if_small(per_node, self.byte_bound(len(per_node.columns)))
-        return spread_join(rows, sized, [key])
+        return sized_join(rows, per_node, [key], self.node_bytes)
+
+    @contextmanager
+    def iterating(self, edges: DataFrame, summed_by: str) -> Iterator["_CodedGraph"]:
+        """This graph with other `edges`, laid out for many iterations that sum them by one end.
+
+        If the node tables are broadcast, edges that lie by that end are never shuffled again.
+        No node is then too large for one task, since it has at most one edge per node.
+        """
+        edges = checkpointed(edges)
+        if fits_a_broadcast(edges.sparkSession, self.node_bytes):
+            edges = edges.repartition(max(edges.rdd.getNumPartitions(), 1), summed_by).persist()
+        try:
+            yield self._replace(edges=edges)
+        finally:
+            edges.unpersist()
 
 
 def _encode(nodes: DataFrame, edges: DataFrame) -> _CodedGraph:
@@ -88,29 +102,20 @@ def page_rank(
     edges passes its score to all nodes equally, so the scores always add up to 1.
     """
     graph = _encode(nodes, edges)
-    flows = checkpointed(_flows(graph, damping))
-    if fits_a_broadcast(nodes.sparkSession, graph.byte_bound(columns=2)):
-        # The scores will be broadcast, so flows that lie by target are never shuffled again. The
-        # same bound holds for the flows into any one node.
-        flows = flows.repartition("target").persist()
-    try:
-        scores, pooled = _iterate_scores(graph, flows, iterations)
-    finally:
-        flows.unpersist()
+    with graph.iterating(_flows(graph, damping), summed_by="target") as flowing:
+        scores, pooled = _iterate_scores(flowing, iterations)
     scored = graph.codes.join(scores.withColumnRenamed("source", "code"), "code", "left")
     score = F.zeroifnull("score") + pooled / max(graph.size, 1)
     return scored.select("node", score.alias("score"))
 
 
-def _iterate_scores(
-    graph: _CodedGraph, flows: DataFrame, iterations: int
-) -> tuple[DataFrame, float]:
+def _iterate_scores(graph: _CodedGraph, iterations: int) -> tuple[DataFrame, float]:
     """Start with everything in the pool; return each `source`'s last `score`, and the pool's."""
-    pool = flows.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
+    pool = graph.edges.sparkSession.range(_POOL, _POOL + 1, numPartitions=1)
     scores = pool.select("id", F.lit(1.0)).toDF("source", "score")
     inflow = F.sum(F.col("score") * F.col("share"))
     for done in range(1, iterations + 1):
-        received = graph.join_nodes(flows, scores, "source").groupBy("target").agg(inflow)
+        received = graph.join_nodes(graph.edges, scores, "source").groupBy("target").agg(inflow)
         scores = received.toDF("source", "score")
         if done % _ITERATIONS_PER_CHECKPOINT == 0 and done < iterations:
             scores = checkpointed(scores)
@@ -148,11 +153,17 @@ def communities(edges: DataFrame, max_iterations: int = 10, settled: float = 0.0
     graph = _encode(degrees, edges)
     # A loop without weight lets every node consider keeping its own label.
     links = graph.edges.union(graph.codes.select("code", "code", F.lit(0)))
-    graph = graph._replace(edges=checkpointed(links.hint("rebalance", "source")))
+    with graph.iterating(links, summed_by="source") as linked:
+        labels = _propagate(linked, totals["weight"] or 1, max_iterations, settled)
+    labelled = graph.codes.join(labels.select(F.col("source").alias("code"), "label"), "code")
+    return labelled.select("node", "degree", "label")
 
+
+def _propagate(graph: _CodedGraph, weight: float, max_iterations: int, settled: float) -> DataFrame:
+    """Start every node with a label of its own, and return each `source`'s last `label`."""
     degree, is_own = F.col("degree"), F.col("label") == F.col("own_label")
     others = F.col("volume") - F.when(is_own, degree).otherwise(0)
-    penalised_tie = F.col("tie") - degree / (totals["weight"] or 1) * others
+    penalised_tie = F.col("tie") - degree / weight * others
     labels = graph.codes.select("code", "degree", "code").toDF("source", "degree", "label")
     for done in range(max_iterations):
         # While all nodes are alone the penalty would pair off obscure ones, so hubs go first.
@@ -160,8 +171,7 @@ def communities(edges: DataFrame, max_iterations: int = 10, settled: float = 0.0
         labels, counts = measured(best, moves=F.count_if(~is_own))
         if counts["moves"] <= settled * graph.size:
             break
-    labelled = graph.codes.join(labels.select(F.col("source").alias("code"), "label"), "code")
-    return labelled.select("node", "degree", "label")
+    return labels
 
 
 def _best_labels(graph: _CodedGraph, labels: DataFrame, gain: Column) -> DataFrame:

@@ -71,9 +71,13 @@ def fits_a_broadcast(spark: SparkSession, byte_bound: int) -> bool:
     return byte_bound <= MAX_BROADCAST_BYTES and not is_switched_off
 
 
-def broadcast_if_small(rows: DataFrame, byte_bound: int) -> DataFrame:
-    """Mark `rows` for broadcast if `byte_bound` allows it; otherwise a join shuffles them.
+def sized_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], byte_bound: int
+) -> DataFrame:
+    """Join by broadcasting `other` if its `byte_bound` allows that, and by `spread_join` if not.
 
-    This is for rows whose size the caller has counted while Spark can only guess it.
+    This is for a table whose size the caller has counted while Spark can only guess it.
     """
-    return F.broadcast(rows) if fits_a_broadcast(rows.sparkSession, byte_bound) else rows
+    if fits_a_broadcast(rows.sparkSession, byte_bound):
+        return rows.join(F.broadcast(other), list(keys))
+    return spread_join(rows, other, keys)

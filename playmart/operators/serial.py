@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import ColumnOrName
+from playmart.operators.hot_keys import by_key_size
 from playmart.operators.joins import with_group_totals
 from playmart.scratch import checkpointed, written
 
@@ -35,20 +36,30 @@ def with_serial(
     return stamped.withColumn(name, F.expr(f"array({firsts})")[partition] + place).drop("_stamp")
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add each row's `position` in its group, from 1, and the `group_size`.
+def with_position(rows: DataFrame, key: str, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add each row's `position` among the rows of its `key`, from 1, and their `group_size`.
 
-    This is `row_number` for groups too large for one task: the rows are sorted in ranges, which
-    a large group simply spans several of.
+    This is `row_number` for groups of any size. Those too large for one task are sorted in
+    ranges, which a group simply spans several of.
     """
-    numbered = with_group_totals(
-        with_serial(rows, "_serial", order=[*keys, *order]),
-        keys,
-        F.min("_serial").alias("_first"),
-        F.count("*").alias("group_size"),
-    )
-    position = F.col("_serial") - F.col("_first") + 1
-    return numbered.withColumn("position", position).drop("_serial", "_first")
+
+    def in_one_task(groups: DataFrame) -> DataFrame:
+        group = Window.partitionBy(key).orderBy(*order)
+        whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        position, size = F.row_number().over(group), F.count("*").over(whole_group)
+        return groups.withColumns({"position": position.cast("bigint"), "group_size": size})
+
+    def in_ranges(groups: DataFrame) -> DataFrame:
+        numbered = with_group_totals(
+            with_serial(groups, "_serial", order=[key, *order]),
+            [key],
+            F.min("_serial").alias("_first"),
+            F.count("*").alias("group_size"),
+        )
+        position = F.col("_serial") - F.col("_first") + 1
+        return numbered.withColumn("position", position).drop("_serial", "_first")
+
+    return by_key_size(rows, key, ordinary=in_one_task, hot=in_ranges)
 
 
 def with_codes(rows: DataFrame, order: Sequence[ColumnOrName] = ()) -> DataFrame:

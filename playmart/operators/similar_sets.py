@@ -32,7 +32,7 @@ def similar_sets(rows: DataFrame, threshold: float, min_size: int = 1) -> DataFr
     members = rows.select("owner", "member").distinct()
     counted = checkpointed(with_group_totals(members, ["member"], F.count("*").alias("owners")))
     listed = checkpointed(
-        with_position(counted, ["owner"], ["owners", "member"])
+        with_position(counted, "owner", ["owners", "member"])
         .select("owner", "member", "position", F.col("group_size").alias("size"))
         .where(F.col("size") >= min_size)
     )

@@ -1,7 +1,8 @@
 """Turning folders of raw files into the landed tables that the reports and streams read.
 
-Millions of small files are slow to list and to open, so this is done once per file. The job can
-run as often as files arrive: it appends those that a table lacks and rewrites nothing.
+Millions of small files are slow to list and to open, which the landed tables spare every later
+job. Landing appends the files that a table lacks, so it is safe to repeat. It does read all files
+below its input root, so give each large delivery a root of its own.
 """
 
 from collections.abc import Callable

@@ -175,5 +175,5 @@ def answer_questions(store: Store, questions: Questions = STANDING_QUESTIONS) ->
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers)
     answer_columns = dict.fromkeys(name for serving in SERVING_TABLES for name in serving.answers)
     # A hit song can have too many listeners for a window over its question.
-    numbered = with_position(stacked, ["question"], ["place"])
+    numbered = with_position(stacked, "question", ["place"])
     return numbered.select("question", "position", *answer_columns)

@@ -1,14 +1,15 @@
 """Reports on how completely, how often and how late the feeds were delivered."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import instant, utc_date
 from playmart.functions.columns import total
 from playmart.functions.text import path_parts
+from playmart.operators.hot_keys import by_key_size
 from playmart.operators.ranking import last_per_key
 from playmart.operators.sequences import missing_ranges
 from playmart.schemas import EVENT_FIELDS, FILE_ORDER
@@ -47,13 +48,19 @@ def delivered_plays(events: DataFrame) -> DataFrame:
 
     The sum of `files` is what a load that removes repeats only within each file would keep.
     """
-    return (
-        complete_plays(events)
-        .groupBy(*EVENT_FIELDS)
-        .agg(F.count("*").alias("copies"), F.count_distinct("source_file").alias("files"))
-        .withColumn("ts", instant("ts"))
-        .withColumnRenamed("ts", "start_time")
+
+    def counted(plays: DataFrame, files: Column) -> DataFrame:
+        totals = F.count("*").alias("copies"), files.cast("bigint").alias("files")
+        return plays.groupBy(*EVENT_FIELDS).agg(*totals)
+
+    # A distinct count shuffles the wide rows twice; a set does not, but has to stay small.
+    distinct = by_key_size(
+        complete_plays(events),
+        "session_id",
+        ordinary=partial(counted, files=F.size(F.collect_set("source_file"))),
+        hot=partial(counted, files=F.count_distinct("source_file")),
     )
+    return distinct.withColumn("ts", instant("ts")).withColumnRenamed("ts", "start_time")
 
 
 def reconcile_feeds(json_events: DataFrame, csv_events: DataFrame) -> DataFrame:

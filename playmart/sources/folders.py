@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart.files import Folder, escape_glob
 from playmart.functions.columns import total
-from playmart.operators.joins import broadcast_if_small, spread_join
+from playmart.operators.joins import sized_join
 from playmart.schemas import LINE_FACTS
 from playmart.scratch import measured, written
 
@@ -61,7 +61,7 @@ def with_line_facts(scan: DataFrame, folder: str) -> DataFrame:
         bytes=total(F.octet_length("source_file") + _SPLIT_ROW_BYTES),
     )
     return (
-        spread_join(records, broadcast_if_small(shifts, size["bytes"]), _SPLIT)
+        sized_join(records, shifts, _SPLIT, size["bytes"])
         .withColumn("line_no", F.col("_row") + F.col("_shift"))
         .select(*LINE_FACTS, *scan.columns)
     )

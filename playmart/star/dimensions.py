@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import HOUR, Weekdays, calendar_fields, instant, utc_date
 from playmart.functions.columns import filled, floor_div
 from playmart.operators.joins import spread_join
-from playmart.operators.ranking import last_per_key
 from playmart.operators.sequences import runs_of
 from playmart.schemas import FILE_ORDER
 from playmart.star.plays import is_play
@@ -53,8 +52,7 @@ def level_periods(events: DataFrame) -> DataFrame:
     neither overlap nor leave gaps.
     """
     known = events.where(filled("user_id", "ts", "level"))
-    levels = last_per_key(known, ["user_id", "ts"], FILE_ORDER, ["level"])
-    return runs_of(levels, "user_id", "ts", "level", floor_div("ts", HOUR)).select(
+    return runs_of(known, "user_id", "ts", FILE_ORDER, "level", floor_div("ts", HOUR)).select(
         "user_id",
         F.col("run").alias("version"),
         "level",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import HOUR
 from playmart.functions.columns import ColumnOrName, filled, floor_div
 from playmart.functions.keys import fingerprint
-from playmart.operators.sequences import with_previous
+from playmart.operators.sequences import changes_of
 from playmart.schemas import EVENT_FIELDS
 
 # The page on which the player reports that a song starts.
@@ -54,13 +54,7 @@ def session_plays(events: DataFrame) -> DataFrame:
 def session_steps(plays: DataFrame, value: str) -> DataFrame:
     """The steps within sessions from one of the `session_plays` to the next with another `value`.
 
-    Returns `session_id`, the later play's `ts`, and the two values as `source` and `target`.
-    Plays go by time, then item number, then value. Repeated log rows add no steps.
+    Returns `session_id` and the two values as `source` and `target`. Plays go by time, then item
+    number, then value. Repeated log rows add no steps.
     """
-    order = ["ts", "item_in_session", "target"]
-    distinct = plays.withColumn("target", F.col(value)).select("session_id", *order).distinct()
-    return (
-        with_previous(distinct, ["session_id"], order, floor_div("ts", HOUR), ["target"])
-        .select("session_id", "ts", F.col("previous.target").alias("source"), "target")
-        .where("source <> target")
-    )
+    return changes_of(plays, "session_id", ["ts", "item_in_session"], value, floor_div("ts", HOUR))

@@ -8,12 +8,16 @@ from playmart.functions.clock import HOUR, instant
 from playmart.functions.columns import filled, total
 from playmart.operators.joins import overlay
 from playmart.scratch import spooled
+from playmart.session import session_settings
 from playmart.sinks.store import Store
 from playmart.sinks.table import Table
 from playmart.sources.json_feeds import parse_log
 from playmart.star.plays import is_play
 from playmart.streaming.runner import start_stream
 
+# The state is a row per hour or per file, and every partition of it costs a commit in each batch.
+STATE_PARTITIONS = 8
+
 HOURLY_ACTIVITY = Table(
     "hourly_activity",
     {
@@ -98,4 +102,6 @@ def _keep_current(
             writer.replace(table, overlay(writer.read(table.name), changed, table.key))
 
     store.create(table)
-    return start_stream(store, table.name, figures, upsert, every, output_mode="update")
+    # A stream keeps the settings that it was started with.
+    with session_settings(store.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+        return start_stream(store, table.name, figures, upsert, every, output_mode="update")

@@ -32,9 +32,10 @@ def start_stream(
     arrived and stops.
     """
     progress = f"stream/{name}"
+    # A handle of its own keeps a batch's unfinished changes from the caller's reads.
+    writer = Store(store.spark, store.location)
 
     def commit_batch(batch: DataFrame, number: int) -> None:
-        writer = Store(store.spark, store.location)
         with writer.transaction():
             applied = writer.mark(progress)
             if applied is None or number > applied:

@@ -2,7 +2,6 @@
 
 import math
 import os
-from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
 
@@ -74,19 +73,3 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     actual = [(name, kind.removesuffix("_ntz")) for name, kind in frame.dtypes]
     assert actual == expected, f"{actual} != {expected}"
     assert_same_rows(rows_of(frame), sql_rows(sql, data_dir))
-
-
-@contextmanager
-def spark_settings(spark, settings: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -4,9 +4,10 @@ import os
 
 import pytest
 
-from playmart.session import build_session
+from playmart.operators.hot_keys import HOT_ROWS_SETTING
+from playmart.session import build_session, session_settings
 from playmart.sinks.store import Store
-from tests.compare import NO_BROADCASTS, spark_settings
+from tests.compare import NO_BROADCASTS
 from tests.feeds import hostile_tables, write_landed
 
 _MADE_UP = {"hostile": hostile_tables, "empty": dict}
@@ -61,11 +62,12 @@ def data_dir(request, tmp_path_factory) -> str:
 
 
 @pytest.fixture(autouse=True)
-def hostile_data_is_never_broadcast(request):
-    """So one data set takes the joins of small tables, and the other those of very large ones."""
+def hostile_data_counts_as_large(request):
+    """So one data set takes the plans for small tables, and the other those for very large ones."""
     parameters = getattr(request.node, "callspec", None)
     if parameters and parameters.params.get("data_dir") == "hostile":
-        with spark_settings(request.getfixturevalue("spark"), NO_BROADCASTS):
+        as_if_large = {**NO_BROADCASTS, HOT_ROWS_SETTING: "30"}
+        with session_settings(request.getfixturevalue("spark"), as_if_large):
             yield
     else:
         yield

@@ -7,6 +7,7 @@ import pytest
 
 from playmart.analytics import estimates, expected_sql, queries
 from tests.compare import rows_of, sql_rows
+from tests.feeds import event, frame
 
 
 def assert_counts_are_close(estimated: list[tuple], exact: list[tuple]) -> None:
@@ -33,13 +34,21 @@ def test_summaries_stay_small_and_ignore_repeats_for_a_million_users(spark, stor
     )
     answers = []
     for rows in (events, events.union(events).repartition(5)):
-        estimates.write_daily_sketches(store, rows)
+        estimates.update_daily_sketches(store, rows)
         answers += rows_of(estimates.listeners_between(store, date(1970, 1, 2), date(1970, 1, 3)))
     assert answers[:2] == answers[2:] and answers[0] == ("all", pytest.approx(500_000, rel=0.05))
     sketches = store.read(estimates.DAILY_LISTENER_SKETCHES.name)
     assert sketches.selectExpr("max(length(users))").first()[0] < 70_000
 
 
+def test_summaries_take_in_later_deliveries(spark, store):
+    for users in ([1, 2], [2, 3]):
+        delivery = frame(spark, "log_events", [event(user_id=user) for user in users])
+        estimates.update_daily_sketches(store, delivery)
+    rolling = estimates.rolling_listeners(store)
+    assert rows_of(rolling, "segment", "listeners_28d") == [("all", 3), ("free", 3)]
+
+
 def test_listening_quantiles(spark, data_dir):
     exact = {row[:2]: row[2] for row in sql_rows(expected_sql.EXACT_DAILY_TOTALS, data_dir)}
     estimated = rows_of(queries.approx_listening_quantiles(spark, data_dir))

@@ -9,11 +9,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.operators import baskets, graphs, sequences
+from playmart.operators import baskets, graphs, hot_keys, sequences
 from playmart.operators.serial import with_position, with_serial
 from playmart.operators.similar_sets import similar_sets
 from playmart.operators.typos import join_within_one_edit
-from tests.compare import NO_BROADCASTS, assert_same_rows, rows_of, spark_settings
+from playmart.session import session_settings
+from tests.compare import NO_BROADCASTS, assert_same_rows, rows_of
 
 
 def table(spark, rows, *columns: str):
@@ -27,9 +28,26 @@ def grouped(pairs) -> dict:
     return sets
 
 
+def hot_beyond(spark, rows: int):
+    return session_settings(spark, {hot_keys.HOT_ROWS_SETTING: str(rows)})
+
+
+def test_every_row_takes_one_plan_even_if_too_many_keys_are_hot(spark, monkeypatch):
+    rows = table(spark, zip("aaaabbbccd"), "key")
+    monkeypatch.setattr(hot_keys, "_MAX_HOT_KEYS", 2)
+    with hot_beyond(spark, 1):
+        planned = hot_keys.by_key_size(
+            rows,
+            "key",
+            ordinary=lambda part: part.groupBy("key", F.lit(False).alias("hot")).count(),
+            hot=lambda part: part.groupBy("key", F.lit(True).alias("hot")).count(),
+        )
+    assert rows_of(planned) == [("a", True, 4), ("b", True, 3), ("c", False, 2), ("d", False, 1)]
+
+
 def test_serial_numbers_follow_the_order_across_partitions(spark):
     rows = spark.range(5000, numPartitions=7).selectExpr("id * 37 % 5000 AS value")
-    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ordered = with_serial(rows, "serial", 2**40, ["value"])
         unordered = with_serial(spark.range(100, numPartitions=10).where("id % 40 > 24"), "serial")
     assert rows_of(ordered) == [(value, 2**40 + value) for value in range(5000)]
@@ -44,8 +62,9 @@ def test_serial_numbers_stay_fixed_when_their_input_would_not(spark):
 
 def test_positions_run_across_partitions_within_each_group(spark):
     rows = spark.range(3000, numPartitions=5).selectExpr("least(id % 9, 2) AS key", "-id AS value")
-    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = with_position(rows, ["key"], ["value"])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with hot_beyond(spark, 333):
+            numbered = with_position(rows, "key", ["value"])
     assert rows_of(numbered, "key", "value", "position", "group_size") == [
         (key, value, position, len(values))
         for key, values in sorted(grouped(rows_of(rows)).items())
@@ -71,22 +90,24 @@ def test_missing_ranges_span_blocks(spark):
     assert rows_of(gaps) == [(1, 0, 1), (1, 4, 4094), (1, 4097, 19_999)]
 
 
-@pytest.mark.parametrize("block_size", [1, 7, 1000])
-def test_sequences_do_not_depend_on_the_blocks(spark, block_size):
+@pytest.mark.parametrize("block_size, hot_rows", [(1, 0), (7, 0), (1000, 0), (7, 100), (7, 1000)])
+def test_sequences_depend_neither_on_the_blocks_nor_on_what_is_hot(spark, block_size, hot_rows):
     rng = random.Random(block_size)
-    rows = sorted((k, t, rng.choice("aaab")) for k in range(4) for t in rng.sample(range(200), 60))
-    source, block = table(spark, rows, "key", "time", "value"), F.expr(f"time DIV {block_size}")
-    lagged, runs = [], []
+    keys = [key for key in range(4) for _ in range(40 * (key + 1))]
+    rows = sorted((key, rng.randrange(200), n, rng.choice("aaab")) for n, key in enumerate(keys))
+    changes, runs = [], []
     for key, own in itertools.groupby(rows, lambda row: row[0]):
-        own = list(own)
-        times = [time for _, time, _ in own]
-        lagged += [(key, time, before) for time, before in zip(times, [None, *times])]
-        starts = [next(run) for _, run in itertools.groupby(own, lambda row: row[2])]
-        ends = [time for _, time, _ in starts[1:]] + [None]
-        runs += [(key, v, n, t, end) for n, ((_, t, v), end) in enumerate(zip(starts, ends), 1)]
-    previous = sequences.with_previous(source, ["key"], ["time"], block, ["time"])
-    assert rows_of(previous.selectExpr("key", "time", "previous.time AS before")) == lagged
-    assert rows_of(sequences.runs_of(source, "key", "time", "value", block)) == sorted(runs)
+        timed = [(time, value) for _, time, _, value in own]
+        changes += [(key, a, b) for (_, a), (_, b) in itertools.pairwise(sorted(timed)) if a != b]
+        starts = [next(run) for _, run in itertools.groupby(dict(timed).items(), lambda r: r[1])]
+        ends = [time for time, _ in starts[1:]] + [None]
+        runs += [(key, v, n, t, end) for n, ((t, v), end) in enumerate(zip(starts, ends), 1)]
+    source = table(spark, rows, "key", "time", "line", "value")
+    block = F.expr(f"time DIV {block_size}")
+    with hot_beyond(spark, hot_rows):
+        found_changes = sequences.changes_of(source, "key", ["time"], "value", block)
+        found_runs = sequences.runs_of(source, "key", "time", ["line"], "value", block)
+    assert rows_of(found_changes) == sorted(changes) and rows_of(found_runs) == sorted(runs)
 
 
 def test_spans_merge_through_a_long_one(spark):
@@ -131,7 +152,7 @@ def test_page_rank_equals_the_matrix_iteration(spark, settings):
     for _ in range(7):
         scores = 0.15 / 6 + 0.85 * scores @ (flow / flow.sum(axis=1, keepdims=True))
     links = table(spark, edges, "source", "target", "weight")
-    with spark_settings(spark, settings):
+    with session_settings(spark, settings):
         ranked = graphs.page_rank(spark.range(6).toDF("node"), links, iterations=7)
     assert_same_rows(rows_of(ranked), list(enumerate(scores.tolist())))
 

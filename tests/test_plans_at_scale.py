@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from playmart.analytics import queries as analytics
 from playmart.operators import joins
 from playmart.operators.ranking import top_per_group
+from playmart.operators.sequences import changes_of
 from playmart.plans import serving
+from playmart.session import session_settings
 from playmart.sinks.load_modes import in_partitions_of
 from playmart.sinks.table import Table
 from playmart.sources.event_csv import parse_event_csv
 from playmart.sources.folders import read_lines
 from playmart.star.matching import first_match, song_lookup
-from tests.compare import NO_BROADCASTS, rows_of, spark_settings
+from tests.compare import NO_BROADCASTS, rows_of
 from tests.feeds import CSV_HEADER, csv_line, frame
 
 ROWS = 300_000
@@ -42,16 +44,16 @@ def plan_of(capsys):
 @pytest.fixture
 def hot_rows(spark):
     """Rows of which a third have the `key` 0, in a session that takes them for very many."""
-    with spark_settings(spark, LARGE_TABLES):
+    with session_settings(spark, LARGE_TABLES):
         rows = spark.range(ROWS, numPartitions=16)
         yield rows.selectExpr("IF(id % 3 = 0, 0, id % 5000) AS key", "xxhash64(id) AS value")
 
 
-def largest_share(rows: DataFrame) -> float:
+def largest_share(rows: DataFrame, of: int = ROWS) -> float:
     """The part of all rows that the busiest task holds."""
     sizes = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("value")).collect()
-    assert sum(size for _, size, _ in sizes) == ROWS
-    return max(size for _, size, _ in sizes) / ROWS
+    assert sum(size for _, size, _ in sizes) == of
+    return max(size for _, size, _ in sizes) / of
 
 
 def files_read(rows: DataFrame) -> int:
@@ -79,16 +81,22 @@ def test_a_hot_sort_key_is_written_by_many_tasks(hot_rows):
     assert largest_share(clustered.arrange(hot_rows)) < 0.1
 
 
+def test_a_hot_sequence_is_walked_by_many_tasks(hot_rows):
+    block = F.shiftright("value", 54)
+    steps = changes_of(hot_rows, "key", ["value"], "value", block)
+    assert largest_share(steps.withColumnRenamed("target", "value"), of=ROWS - 5000) < 0.1
+
+
 def test_top_lists_are_cut_before_the_shuffle(hot_rows, plan_of):
     assert ", 3, Partial" in plan_of(top_per_group(hot_rows, ["key"], ["value"], 3))
 
 
-def test_only_sizes_within_the_bound_are_broadcast(spark):
-    rows = spark.range(3)
-    assert joins.broadcast_if_small(rows, joins.MAX_BROADCAST_BYTES) is not rows
-    assert joins.broadcast_if_small(rows, joins.MAX_BROADCAST_BYTES + 1) is rows
-    with spark_settings(spark, NO_BROADCASTS):
-        assert joins.broadcast_if_small(rows, 1) is rows
+@pytest.mark.parametrize("threshold, excess", [("1", 0), ("1", 1), ("-1", 0)])
+def test_only_sizes_within_the_bound_are_broadcast(spark, plan_of, threshold, excess):
+    size = joins.MAX_BROADCAST_BYTES + excess
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        plan = plan_of(joins.sized_join(spark.range(9), spark.range(3), ["id"], size))
+    assert ("Broadcast" in plan) == (threshold != "-1" and not excess)
 
 
 def test_a_lookup_never_broadcasts_the_rows_however_small_they_look(spark, plan_of):
@@ -105,7 +113,7 @@ def test_filters_and_columns_reach_the_scan(spark, data_root, plan_of):
 
 def test_numbering_lines_does_not_shuffle_them(spark, tmp_path, plan_of):
     (tmp_path / "log.json").write_text("{}\n{}\n")
-    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         assert "hashpartitioning" not in plan_of(read_lines(spark, str(tmp_path)))
 
 

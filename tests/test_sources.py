@@ -7,11 +7,12 @@ import random
 from datetime import datetime
 
 from playmart.schemas import CSV_FIELDS
+from playmart.session import session_settings
 from playmart.sources import folders
 from playmart.sources.event_csv import parse_event_csv, read_event_csv
 from playmart.sources.json_feeds import parse_log, parse_songs
 from playmart.sources.rejects import rejected, usable
-from tests.compare import rows_of, spark_settings
+from tests.compare import rows_of
 from tests.feeds import CSV_HEADER, csv_line, frame, log_line, millis, song_file
 
 
@@ -101,7 +102,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     (folder / "a b+%41" / "big.json").write_text("\n".join(map(str, range(1, 3001))))
     (folder / "small.json").write_text("1\n\n3\n")
     (folder / "other.txt").write_text("1\n")
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = folders.read_lines(spark, str(folder), "*.json")
     assert rows_of(lines, "source_file", "line_no", "raw_text") == [
         *(("log_data/a b+%41/big.json", n, str(n)) for n in range(1, 3001)),

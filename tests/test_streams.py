@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playmart.session import session_settings
 from playmart.sinks.store import Store
 from playmart.sources.folders import stream_lines
 from playmart.streaming import expected_sql, loads, queries
-from tests.compare import assert_matches_sql, rows_of, spark_settings
+from tests.compare import assert_matches_sql, rows_of
 from tests.feeds import arrow_table, event, frame, hostile_tables, log_line, millis, song
 
 STREAMED = ("log_events", "log_lines", "song_records")
@@ -29,7 +30,7 @@ CASES = {
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
-    with spark_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield
 
 
