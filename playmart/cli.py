@@ -18,6 +18,7 @@ from playmart.commands import CHOICES, COMMANDS, QUERIES
 from playmart.plans.lake_export import ExportError
 from playmart.quality.checks import QualityError
 from playmart.session import build_session
+from playmart.sinks.constraints import ConstraintError
 from playmart.sinks.manifest import StoreError
 
 log = logging.getLogger("playmart")
@@ -36,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = COMMANDS[options.command]
     try:
         result = job(build_session(), *(_value(options, p) for p in _parameters(job)))
-    except (QualityError, ExportError, StoreError) as error:
+    except (ConstraintError, ExportError, QualityError, StoreError) as error:
         log.error("%s", error)
         return 1
     _present(result, options)

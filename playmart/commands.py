@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.analytics import queries as analytics_queries
 from playmart.analytics import star_reports
 from playmart.models import queries as model_queries
-from playmart.plans import dimension_loads, fact_loads, lake_export, resumable_load, serving
+from playmart.plans import (
+    checked_loads,
+    dimension_loads,
+    fact_loads,
+    lake_export,
+    resumable_load,
+    serving,
+)
 from playmart.plans import queries as load_queries
 from playmart.plans.csv_consolidation import consolidate_csv_folder
 from playmart.plans.hourly_refresh import refresh_star_from_folders
@@ -87,6 +94,32 @@ def resume(
     return resumable_load.loaded_file_report(store)
 
 
+def load_plays(spark: SparkSession, data_dir: str, location: str) -> None:
+    """Replace the fact, keeping the unmatched plays aside for a later repair."""
+    events, records = read_log_and_catalog(spark, data_dir)
+    fact_loads.load_keeping_unmatched(Store(spark, location), events, records)
+
+
+def repair(spark: SparkSession, data_dir: str, location: str) -> DataFrame:
+    """Move the plays kept aside that a new catalog delivery matches into the fact; show them."""
+    records = read_landed(spark, data_dir, "song_records")
+    return fact_loads.repair_fact(Store(spark, location), records)
+
+
+def enforce(spark: SparkSession, data_dir: str, location: str, strict: bool = False) -> None:
+    """Split songs and plays by the star's constraints; if strict, write nothing on a breach."""
+    store = Store(spark, location)
+    events, records = read_log_and_catalog(spark, data_dir)
+    with store.transaction():
+        checked_loads.load_checked_songs(store, records, strict)
+        checked_loads.load_checked_plays(store, events, strict)
+
+
+def gate(spark: SparkSession, data_dir: str) -> None:
+    """Fail unless a delivery passes the standard count checks."""
+    quality_queries.quality_gate(spark, data_dir, strict=True)
+
+
 def follow_logs(
     spark: SparkSession, song_folder: str, log_folder: str, location: str, every: str = ""
 ) -> None:
@@ -177,6 +210,10 @@ COMMANDS = {
     "append-plays": append_plays,
     "backfill": backfill,
     "resume": resume,
+    "load-plays": load_plays,
+    "repair": repair,
+    "enforce": enforce,
+    "gate": gate,
     "catch-up": catch_up,
     "query": run_query,
     "describe": describe,

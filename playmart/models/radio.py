@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import epoch_millis
+from playmart.functions.keys import fingerprint
 from playmart.models.evaluation import Evaluated, reported
-from playmart.operators.joins import lookup_join, spread_join
+from playmart.operators.graphs import recode
+from playmart.operators.joins import spread_join
 from playmart.operators.ranking import top_per_group
 from playmart.operators.serial import with_codes
 from playmart.scratch import checkpointed
@@ -32,8 +34,7 @@ def song_neighbours(events: DataFrame, count: int = 10) -> DataFrame:
     plays = _song_plays(events)
     songs = with_codes(plays.groupBy(*_SONG).count(), [F.desc("count"), *_SONG])
     seeds = songs.select(F.col("code").alias("source"), *_SONG)
-    steps = session_steps(lookup_join(plays, songs, _SONG), "code")
-    moves = checkpointed(steps.groupBy("source", "target").agg(F.count("*").alias("transitions")))
+    moves = checkpointed(_moves(plays, songs))
 
     favourites = _artist_favourites(spread_join(moves, seeds, ["source"]), count + 1)
     borrowed = spread_join(seeds, favourites, ["artist"]).where("source <> target")
@@ -60,6 +61,14 @@ def _song_plays(events: DataFrame) -> DataFrame:
     return session_plays(events).where("song <> ''")
 
 
+def _moves(plays: DataFrame, songs: DataFrame) -> DataFrame:
+    """The `transitions` from each `source` song straight to each `target`, both as codes."""
+    # The plays go by a digest of the song, so that only the counted moves have to be joined.
+    steps = session_steps(plays.withColumn("digest", fingerprint(_SONG)), "digest")
+    counted = steps.groupBy("source", "target").agg(F.count("*").alias("transitions"))
+    return recode(counted, songs.select(fingerprint(_SONG), "code"))
+
+
 def _artist_favourites(moves: DataFrame, count: int) -> DataFrame:
     """The songs that most often follow each artist, with their `share` of all that follow."""
     followers = moves.groupBy("artist", "target").agg(F.sum("transitions").alias("steps"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from playmart.analytics.artist_network import artist_affinity
 from playmart.functions.clock import epoch_millis
 from playmart.models.evaluation import Evaluated, reported
-from playmart.operators.joins import lookup_join, spread_join
+from playmart.operators.graphs import recode
+from playmart.operators.joins import spread_join
 from playmart.operators.ranking import top_per_group
 from playmart.operators.sequences import missing_ranges
 from playmart.operators.serial import with_serial
@@ -43,11 +44,11 @@ def recommend_artists(
     audiences = play_counts.groupBy("artist").count()
     ranks = written(with_serial(audiences, "rank", 0, [F.desc("count"), "artist"]).drop("count"))
     heard = spread_join(play_counts, ranks, ["artist"]).drop("artist")
-    past_plays = lookup_join(plays.where(is_past), ranks, ["artist"])
+    voters = _nearest(recode(artist_affinity(plays.where(is_past)), ranks), neighbours)
 
     voted, popular = in_parallel(
         events.sparkSession,
-        lambda: checkpointed(_best_voted(past_plays, heard, count, neighbours)),
+        lambda: checkpointed(_best_voted(voters, heard, count)),
         lambda: checkpointed(_most_popular_unheard(heard, ranks.count(), count)),
     )
     candidates = voted.join(popular, _KEY, "full").fillna(0.0, "score")
@@ -59,15 +60,18 @@ def recommend_artists(
     return reported("artist recommendations", lists, rates)
 
 
-def _best_voted(plays: DataFrame, heard: DataFrame, count: int, neighbours: int) -> DataFrame:
-    """Each user's unheard artists with the most votes from the artists that they have heard."""
-    affinity = artist_affinity(plays, artist="rank")
+def _nearest(affinity: DataFrame, neighbours: int) -> DataFrame:
+    """The `target` artists most often heard next to each `source`, with the tie's `strength`."""
     nearest = top_per_group(affinity, ["source"], [F.desc("weight"), "target"], neighbours)
     strength = F.col("weight") / (_SHRINKAGE + F.sum("weight").over(Window.partitionBy("source")))
-    voters = nearest.select(F.col("source").alias("rank"), "target", strength.alias("strength"))
+    return nearest.select("source", "target", strength.alias("strength"))
+
+
+def _best_voted(voters: DataFrame, heard: DataFrame, count: int) -> DataFrame:
+    """Each user's unheard artists with the most votes from the artists that they have heard."""
     vote = F.ceil(_VOTE_UNITS * F.col("strength") * F.log1p("count"))
     votes = (
-        spread_join(heard, voters, ["rank"])
+        spread_join(heard, voters.withColumnRenamed("source", "rank"), ["rank"])
         .groupBy("user_id", F.col("target").alias("rank"))
         .agg((F.sum(vote) / _VOTE_UNITS).alias("score"))
     )

@@ -57,10 +57,17 @@ class _CodedGraph(NamedTuple):
 
 def _encode(nodes: DataFrame, edges: DataFrame) -> _CodedGraph:
     codes = with_codes(nodes, ["node"])
+    coded = recode(edges.select("source", "target", "weight"), codes.select("node", "code"))
+    return _CodedGraph(codes, codes.count(), coded)
+
+
+def recode(edges: DataFrame, codes: DataFrame) -> DataFrame:
+    """Replace each edge's `source` and `target` by way of `codes`: rows of a node and its code."""
+    recoded = edges
     for end in ("source", "target"):
-        coded = spread_join(edges, codes.select(F.col("node").alias(end), "code"), [end])
-        edges = coded.drop(end).withColumnRenamed("code", end)
-    return _CodedGraph(codes, codes.count(), edges.select("source", "target", "weight"))
+        joined = spread_join(recoded, codes.toDF(end, "_code"), [end])
+        recoded = joined.drop(end).withColumnRenamed("_code", end)
+    return recoded.select(*edges.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

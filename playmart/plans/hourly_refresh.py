@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.clock import Weekdays
 from playmart.plans import staging
-from playmart.quality.checks import Check, run_checks
+from playmart.quality.checks import Check, QualityError, run_checks
 from playmart.sinks.store import Store
 from playmart.sources.folders import read_lines, read_whole_files
 from playmart.star import dimensions
@@ -64,7 +64,8 @@ def refresh_star(
     """
 
     def run(*steps: Step) -> None:
-        in_parallel(store.spark, *(retrying(step, retries, retry_delay_seconds) for step in steps))
+        attempts = (retrying(step, retries, retry_delay_seconds, (QualityError,)) for step in steps)
+        in_parallel(store.spark, *attempts)
 
     with store.transaction():
         store.reset(staging.STAGING_EVENTS, staging.STAGING_SONGS, *REFRESHED_STAR)
@@ -83,7 +84,7 @@ def refresh_star(
         )
         run(lambda: store.replace(TIME_WITH_TEXT, time_of_songplays(store.read(SONGPLAYS.name))))
         tables = {table.name: store.read(table.name) for table in REFRESHED_STAR}
-        run_checks(store.spark, tables, checks, strict=True)
+        run(lambda: run_checks(store.spark, tables, checks, strict=True))
 
 
 def time_of_songplays(songplays: DataFrame) -> DataFrame:

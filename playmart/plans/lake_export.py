@@ -99,10 +99,12 @@ def _song_records(song_files: DataFrame) -> DataFrame:
 
 
 def _write_songplays(store: Store, plays: DataFrame, records: DataFrame) -> None:
-    pairs = artist_matches(plays.where("user_id IS NOT NULL"), songs_by_artist_name(records))
-    # The task that writes a row also numbers it, so a retried task cannot repeat an id.
-    numbered = songplay_rows(pairs).withColumn("songplay_id", F.monotonically_increasing_id())
-    store.replace(SONGPLAYS_BY_MONTH, with_month(numbered))
+    # Once written the songs have a known size, so Spark cannot take the plays for the small side.
+    with spooled(songs_by_artist_name(records)) as songs:
+        pairs = artist_matches(plays.where("user_id IS NOT NULL"), songs)
+        # The task that writes a row also numbers it, so a retried task cannot repeat an id.
+        numbered = songplay_rows(pairs).withColumn("songplay_id", F.monotonically_increasing_id())
+        store.replace(SONGPLAYS_BY_MONTH, with_month(numbered))
 
 
 def _export(store: Store, **writes: Step) -> None:

@@ -3,7 +3,7 @@
 Each runs its job into a new scratch store and returns what the job wrote, read back.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial, reduce
 
@@ -24,6 +24,7 @@ from playmart.plans import (
 from playmart.plans.schema_reset import reset_star
 from playmart.plans.star_load import load_star
 from playmart.plans.warehouse_load import load_warehouse
+from playmart.schemas import EVENT_KEYS
 from playmart.scratch import spooled
 from playmart.sinks.constraints import read_verdicts
 from playmart.sinks.load_modes import load_table
@@ -112,10 +113,12 @@ def event_csv_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_consolidation.read_consolidated(store)
 
 
-def stage_log_json_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table of the JSON log."""
+def stage_log_json_mapped(
+    spark: SparkSession, data_dir: str, field_map: Mapping[str, str] = EVENT_KEYS
+) -> DataFrame:
+    """The staging table of the JSON log, filled through a map from JSON keys to columns."""
     store = Store.scratch(spark)
-    staging.stage_events(store, read_landed(spark, data_dir, "log_lines"))
+    staging.stage_events(store, read_landed(spark, data_dir, "log_lines"), field_map)
     return store.read(staging.STAGING_EVENTS.name)
 
 

@@ -1,9 +1,9 @@
 """Reports on how completely, how often and how late the feeds were delivered."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import instant, utc_date
@@ -15,6 +15,7 @@ from playmart.operators.sequences import missing_ranges
 from playmart.schemas import EVENT_FIELDS, FILE_ORDER
 from playmart.star.plays import complete_plays, play_rows
 
+_DELIVERED = [*EVENT_FIELDS, "copies", "files"]
 _ITEM_KEY = ["session_id", "item_in_session"]
 # A day's file arrives after the day has ended, so a delay of one day is still on time.
 _LATE_FROM_DAYS = 2
@@ -49,17 +50,22 @@ def delivered_plays(events: DataFrame) -> DataFrame:
     The sum of `files` is what a load that removes repeats only within each file would keep.
     """
 
-    def counted(plays: DataFrame, files: Column) -> DataFrame:
-        totals = F.count("*").alias("copies"), files.cast("bigint").alias("files")
-        return plays.groupBy(*EVENT_FIELDS).agg(*totals)
-
-    # A distinct count shuffles the wide rows twice; a set does not, but has to stay small.
-    distinct = by_key_size(
-        complete_plays(events),
-        "session_id",
-        ordinary=partial(counted, files=F.size(F.collect_set("source_file"))),
-        hot=partial(counted, files=F.count_distinct("source_file")),
-    )
+    def in_one_shuffle(plays: DataFrame) -> DataFrame:
+        # Sorting is fastest by a first column that is nearly unique.
+        copies = Window.partitionBy("ts", *EVENT_FIELDS).orderBy("source_file")
+        so_far = {
+            "copies": F.row_number().over(copies).cast("bigint"),
+            "files": F.dense_rank().over(copies).cast("bigint"),
+            "is_last": F.lead("source_file").over(copies).isNull(),
+        }
+        return complete_plays(plays).withColumns(so_far).where("is_last").select(*_DELIVERED)
+
+    def combined_first(plays: DataFrame) -> DataFrame:
+        totals = F.count("*").alias("copies"), F.count_distinct("source_file").alias("files")
+        return complete_plays(plays).groupBy(*EVENT_FIELDS).agg(*totals)
+
+    plays = play_rows(events, "session_id")
+    distinct = by_key_size(plays, "session_id", ordinary=in_one_shuffle, hot=combined_first)
     return distinct.withColumn("ts", instant("ts")).withColumnRenamed("ts", "start_time")
 
 

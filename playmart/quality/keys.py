@@ -9,6 +9,7 @@ from playmart.functions.clock import SECOND, instant
 from playmart.functions.columns import filled, floor_div
 from playmart.functions.keys import play_key
 from playmart.operators.joins import lookup_join, with_group_totals
+from playmart.scratch import written
 from playmart.star.plays import is_play, play_rows, with_event_key
 from playmart.star.tables import SONGS, USERS
 
@@ -84,7 +85,7 @@ def colliding_play_keys(events: DataFrame) -> DataFrame:
     seconds that are shared, and only their plays are compared in full.
     """
     plays = play_rows(events, "ts", "session_id").withColumn("second", floor_div("ts", SECOND))
-    shared_seconds = plays.groupBy("session_id", "second").count().where("count > 1")
+    shared_seconds = written(plays.groupBy("session_id", "second").count().where("count > 1"))
     suspects = lookup_join(with_event_key(plays), shared_seconds, ["session_id", "second"])
 
     with_millis = F.col("time_precision") == "millisecond"

@@ -1,5 +1,7 @@
 """The quality reports as queries on a folder of landed tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans.warehouse_load import load_warehouse
@@ -55,11 +57,16 @@ def star_sanity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return sanity_report(store, store.names())
 
 
-def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of the standard count checks on the typed tables."""
+def quality_gate(
+    spark: SparkSession,
+    data_dir: str,
+    checks: Sequence[Check] = LANDED_CHECKS,
+    strict: bool = False,
+) -> DataFrame:
+    """The outcome of count checks on the typed tables; if `strict`, a failure is an error."""
     names = ("stored_users", "log_events", "song_records")
     tables = {name: read_landed(spark, data_dir, name) for name in names}
-    return run_checks(spark, tables, LANDED_CHECKS)
+    return run_checks(spark, tables, checks, strict)
 
 
 def log_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,13 +24,20 @@ def in_parallel(spark: SparkSession, *steps: Step) -> list:
     return [future.result() for future in futures]
 
 
-def retrying(step: Step, retries: int, delay_seconds: float) -> Step:
-    """Wrap `step` so that it is tried again up to `retries` times; the last failure is raised."""
+def retrying(
+    step: Step, retries: int, delay_seconds: float, final: tuple[type[Exception], ...] = ()
+) -> Step:
+    """Wrap `step` so that it is tried again up to `retries` times; the last failure is raised.
+
+    Failures of the `final` kinds would only come again, and are raised at once.
+    """
 
     def attempt() -> Any:
         for retry in range(1, retries + 1):
             try:
                 return step()
+            except final:
+                raise
             except Exception:
                 log.warning("step failed; retry %d of %d follows", retry, retries, exc_info=True)
                 time.sleep(delay_seconds)

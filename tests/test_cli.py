@@ -11,7 +11,7 @@ from playmart.sources.expected_sql import EVENT_COLUMNS, READABLE_LOG, READABLE_
 from playmart.sources.landed import read_landed
 from playmart.streaming.expected_sql import LIVE_USERS
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
-from tests.feeds import log_line, song_file, write_raw_files
+from tests.feeds import event, log_line, song, song_file, write_landed, write_raw_files
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +108,24 @@ def test_a_load_is_refused_by_a_fact_of_another_kind(store, landed, caplog):
     assert "other columns" in caplog.text and store.read("songplays").count() == stored
 
 
+def test_a_later_delivery_repairs_the_fact(store, tmp_path_factory):
+    first = write_landed(tmp_path_factory.mktemp("first"), log_events=[event()])
+    second = write_landed(tmp_path_factory.mktemp("second"), song_records=[song()])
+    assert main(["load-plays", first, store.location]) == 0
+    assert rows_of(store.read("songplays")) == []
+    assert main(["repair", second, store.location]) == 0
+    assert rows_of(store.read("songplays"), "song_id") == [("S1",)]
+
+
+@pytest.mark.parametrize("user, status", [(1, 0), (None, 1)])
+def test_strict_commands_fail_on_a_play_without_a_user(store, tmp_path, user, status):
+    tables = {"song_records": [song()], "stored_users": [{"user_id": 1}]}
+    delivery = write_landed(tmp_path, log_events=[event(user_id=user)], **tables)
+    assert main(["gate", delivery]) == status
+    assert main(["enforce", "--strict", delivery, store.location]) == status
+    assert bool(store.names()) == (status == 0)
+
+
 def test_other_tools_can_read_the_listed_folders(spark, store, landed, capsys):
     main(["backfill", landed, store.location])
     main(["compact", store.location, "songplays"])

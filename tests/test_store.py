@@ -146,3 +146,7 @@ def test_a_step_is_retried_and_then_given_up(spark):
     assert in_parallel(spark, retrying(flaky, 3, 0), lambda: "other") == [4, "other"]
     with pytest.raises(OSError):
         in_parallel(spark, retrying(flaky, 2, 0))
+    attempts.clear()
+    with pytest.raises(OSError):
+        retrying(flaky, 3, 0, final=(OSError,))()
+    assert len(attempts) == 1
