@@ -1,6 +1,7 @@
 """The Spark session and the data sets that the tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
@@ -22,9 +23,9 @@ def pytest_addoption(parser):
 
 
 def pytest_generate_tests(metafunc):
-    if "data_dir" in metafunc.fixturenames:
+    if "data_set" in metafunc.fixturenames:
         names = metafunc.config.getoption("--data").split(",")
-        metafunc.parametrize("data_dir", names, indirect=True, scope="session")
+        metafunc.parametrize("data_set", names, scope="session")
 
 
 @pytest.fixture(scope="session")
@@ -55,21 +56,24 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, tmp_path_factory) -> str:
-    if request.param in _MADE_UP:
-        return write_landed(tmp_path_factory.mktemp(request.param), **_MADE_UP[request.param]())
-    return f"{request.getfixturevalue('data_root')}/{request.param}"
+def data_dir(request, tmp_path_factory, data_set) -> str:
+    if data_set in _MADE_UP:
+        return write_landed(tmp_path_factory.mktemp(data_set), **_MADE_UP[data_set]())
+    return f"{request.getfixturevalue('data_root')}/{data_set}"
+
+
+@pytest.fixture(scope="session")
+def data_settings(data_set) -> dict[str, str]:
+    """The hostile tables take the plans for very large data, and all others those for small."""
+    return {**NO_BROADCASTS, HOT_ROWS_SETTING: "30"} if data_set == "hostile" else {}
 
 
 @pytest.fixture(autouse=True)
-def hostile_data_counts_as_large(request):
-    """So one data set takes the plans for small tables, and the other those for very large ones."""
-    parameters = getattr(request.node, "callspec", None)
-    if parameters and parameters.params.get("data_dir") == "hostile":
-        as_if_large = {**NO_BROADCASTS, HOT_ROWS_SETTING: "30"}
-        with session_settings(request.getfixturevalue("spark"), as_if_large):
-            yield
-    else:
+def apply_data_settings(request):
+    with ExitStack() as stack:
+        if "data_set" in request.fixturenames:
+            spark, settings = map(request.getfixturevalue, ["spark", "data_settings"])
+            stack.enter_context(session_settings(spark, settings))
         yield
 
 

@@ -1,5 +1,7 @@
 """Every query with an exact result, compared with its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from playmart.analytics import expected_sql as analytics_sql
@@ -9,6 +11,8 @@ from playmart.plans import queries as plans
 from playmart.quality import expected_sql as quality_sql
 from playmart.quality import queries as quality
 from playmart.quality.checks import QualityError
+from playmart.scratch import checkpointed
+from playmart.session import session_settings
 from playmart.streaming import expected_sql as streaming_sql
 from playmart.streaming import queries as streaming
 from tests.compare import assert_matches_sql, rows_of, sql_rows
@@ -94,13 +98,33 @@ CASES = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, data_settings):
+    """The selected queries, run a few at a time since one alone leaves most cores idle."""
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    queries = dict.fromkeys(item.callspec.params["query"] for item in selected)
+
+    def compute(query):
+        return checkpointed(query(spark, data_dir))
+
+    with session_settings(spark, data_settings), ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compute, query) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
-def test_query_returns_what_its_sql_states(spark, data_dir, query):
+def test_query_returns_what_its_sql_states(results, data_dir, query):
     if query is plans.hourly_star_refresh and not sql_rows("FROM log_lines LIMIT 1", data_dir):
         with pytest.raises(QualityError, match="users_present"):
-            query(spark, data_dir)
+            results[query].result()
     else:
-        assert_matches_sql(query(spark, data_dir), CASES[query], data_dir)
+        assert_matches_sql(results[query].result(), CASES[query], data_dir)
+
+
+@pytest.mark.parametrize("query", [analytics.plays_per_user, analytics.song_plays_by_weekday])
+def test_counts_are_presented_highest_first(spark, data_root, query):
+    counts = [row[-1] for row in query(spark, f"{data_root}/sf0.001").collect()]
+    assert counts == sorted(counts, reverse=True) and counts[0] > counts[-1]
 
 
 def test_strict_load_numbers_its_plays_from_one_without_gaps(spark, data_dir):
