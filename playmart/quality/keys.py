@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import SECOND, instant
 from playmart.functions.columns import filled, floor_div
 from playmart.functions.keys import play_key
-from playmart.operators.joins import lookup_join, with_group_totals
-from playmart.scratch import written
+from playmart.operators.hot_keys import by_key_size
+from playmart.operators.joins import with_group_totals
 from playmart.star.plays import is_play, play_rows, with_event_key
 from playmart.star.tables import SONGS, USERS
 
@@ -81,12 +81,13 @@ def duplicate_songs(records: DataFrame) -> DataFrame:
 def colliding_play_keys(events: DataFrame) -> DataFrame:
     """The hashed play keys that different plays share, to the second and to the millisecond.
 
-    Nearly every play has its session's second to itself. A count over two columns finds the few
-    seconds that are shared, and only their plays are compared in full.
+    `play_count` counts a key's distinct plays, and `song_count` their titles.
     """
-    plays = play_rows(events, "ts", "session_id").withColumn("second", floor_div("ts", SECOND))
-    shared_seconds = written(plays.groupBy("session_id", "second").count().where("count > 1"))
-    suspects = lookup_join(with_event_key(plays), shared_seconds, ["session_id", "second"])
+    plays = with_event_key(play_rows(events, "ts", "session_id")).select(
+        "event_key", "session_id", "ts", "song", floor_div("ts", SECOND).alias("second")
+    )
+    # A hot session goes straight to the counts below, which merge its copies before any shuffle.
+    suspects = by_key_size(plays, "session_id", ordinary=_sharing_a_second, hot=lambda rows: rows)
 
     with_millis = F.col("time_precision") == "millisecond"
     whole_second = F.try_multiply("second", F.lit(SECOND))
@@ -110,3 +111,9 @@ def colliding_play_keys(events: DataFrame) -> DataFrame:
             "song_count",
         )
     )
+
+
+def _sharing_a_second(plays: DataFrame) -> DataFrame:
+    """Drop the plays that have their session's `second` to themselves, which nearly all do."""
+    in_second = F.count("*").over(Window.partitionBy("second", "session_id"))
+    return plays.withColumn("_rows", in_second).where("_rows > 1").drop("_rows")

@@ -15,7 +15,6 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.columns import ColumnOrName
 from playmart.functions.numbers import account_number
 from playmart.schemas import EVENT_KEYS, EVENT_TYPES, SONG_TYPES, ddl
 
@@ -31,27 +30,30 @@ _STRING_LITERAL = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
 
-def _parse_enveloped(text: ColumnOrName, record_type: str) -> Column:
-    """Parse a text inside an envelope that reveals whether it is exactly one value.
+def _parse_enveloped(text: Column, record_type: str) -> Column:
+    """Parse a text inside an array, which reveals whether it is exactly one value.
 
     On its own, `from_json` stops after the first object and ignores whatever follows it.
     """
-    envelope = F.concat(F.lit('{"records":['), text, F.lit('],"whole":true}'))
-    schema = f"records array<{record_type}>, whole boolean, malformed string"
-    return F.from_json(envelope, schema, _STRICT)
+    envelope = F.concat(F.lit('{"records":['), text, F.lit("]}"))
+    # A stray ']' would end the array early, while between braces it is a syntax error.
+    between_braces = F.concat(F.lit('{"record":'), text, F.lit("}"))
+    stays_inside = ~text.contains("]") | F.json_object_keys(between_braces).isNotNull()
+    schema = f"records array<{record_type}>, malformed string"
+    return F.from_json(F.when(stays_inside, envelope), schema, _STRICT)
 
 
 def _holds_one_record(envelope: Column) -> Column:
     """Whether the enveloped text was exactly one value of the wanted type."""
-    return envelope["malformed"].isNull() & envelope["whole"] & (F.size(envelope["records"]) == 1)
+    return envelope["malformed"].isNull() & (F.size(envelope["records"]) == 1)
 
 
-def _with_record(texts: DataFrame, text: ColumnOrName, record_type: str) -> DataFrame:
-    """Add `_record`: the parsed text, or null unless it is exactly one value of `record_type`."""
+def _with_record(texts: DataFrame, record_type: str) -> DataFrame:
+    """Add `_record`: `raw_text` parsed, or null unless it is exactly one value of that type."""
     envelope = F.col("_envelope")
     # Behind a generator the optimizer cannot copy the parse into every later filter.
     record = F.explode_outer(F.when(_holds_one_record(envelope), envelope["records"]))
-    parsed = texts.withColumn("_envelope", _parse_enveloped(text, record_type))
+    parsed = texts.withColumn("_envelope", _parse_enveloped(F.col("raw_text"), record_type))
     return parsed.select(*texts.columns, record.alias("_record"))
 
 
@@ -73,7 +75,7 @@ def parse_objects(
     )
     is_unreadable = F.expr(" OR ".join(["_record IS NULL", *overflows]))
     text = F.col("raw_text")
-    return _with_record(texts, text, f"struct<{ddl(key_types)}>").select(
+    return _with_record(texts, f"struct<{ddl(key_types)}>").select(
         *(name for name in texts.columns if name != "raw_text"),
         F.when(is_unreadable, _fault(text)).alias("reason"),
         F.when(is_unreadable, text).alias("raw_text"),
@@ -116,13 +118,13 @@ def with_member_types(texts: DataFrame) -> DataFrame:
     Lines of the same shape have equal arrays, which makes them cheap to count.
     """
     # Read as text, "1" and 1 look alike, so every string gets an 's' in front beforehand.
-    marked = F.regexp_replace("raw_text", _STRING_LITERAL, '"s$1"')
+    marked = texts.withColumn("raw_text", F.regexp_replace("raw_text", _STRING_LITERAL, '"s$1"'))
     first_characters = F.transform_values("_record", lambda _, value: F.substring(value, 1, 1))
     return (
-        _with_record(texts, marked, "map<string, string>")
+        _with_record(marked, "map<string, string>")
         .where("_record IS NOT NULL")
         .withColumn("members", F.map_entries(first_characters))
-        .drop("_record")
+        .drop("_record", "raw_text")
     )
 
 

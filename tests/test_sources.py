@@ -1,6 +1,7 @@
 """Reading and parsing the raw feeds. The damaged texts here are made up for the tests."""
 
 import csv
+import gzip
 import io
 import os
 import random
@@ -18,12 +19,16 @@ from tests.feeds import CSV_HEADER, csv_line, frame, log_line, millis, song_file
 
 def test_each_kind_of_unreadable_line_gets_its_reason(spark):
     reasons = {
-        None: [log_line(), "{}", ' {"ts": null} ', '{"x": {"ts": "no"}}', '{"TS": "no"}'],
+        None: [
+            *(log_line(), "{}", ' {"ts": null} ', '{"x": {"ts": "no"}}', '{"TS": "no"}'),
+            *('{"song": "]}"}', '{"tags": [[], {}]}'),
+        ],
         "blank": ["", " \t\r\n"],
         "not_json": [
             *("text", "null", "3", '""', "[{}]", '{"ts": 1', "{} x", "{}{}", "{},{}", "{}]}"),
             *("{'ts': 1}", '{"ts": 1,}', '{"length": NaN}', '{"ts": 01}', r'{"song": "\q"}'),
-            '{"ts": "soon", ',
+            *('{"ts": "soon", ', '{}],"x":[1', '{}],"whole":true} x', '],"records":[{}'),
+            *("{}}", "{}}]", "{}]", '{"tags": ['),
         ],
         "bad_type": [
             *('{"ts": "1"}', '{"ts": ""}', '{"ts": 1.5}', '{"ts": true}', '{"ts": [1]}'),
@@ -96,6 +101,20 @@ def test_csv_files_with_another_delimiter_and_two_headers(spark, tmp_path):
         assert rows_of(rejected(parsed), "line_no", "raw_text") == [(4, "a;b")]
 
 
+def test_windows_line_ends_byte_order_marks_and_gzip_are_read(spark, tmp_path):
+    def write(folder: str, name: str, *texts: str) -> str:
+        (tmp_path / folder).mkdir()
+        content = "\r\n".join(texts).encode("utf-8-sig")
+        (tmp_path / folder / name).write_bytes(gzip.compress(content))
+        return str(tmp_path / folder)
+
+    export = write("event_data", "a.csv.gz", CSV_HEADER, csv_line(), csv_line(user_id=2))
+    log = write("log_data", "a.json.gz", log_line(), log_line(user_id=2))
+    assert rows_of(usable(read_event_csv(spark, export)), "user_id") == [("1",), ("2",)]
+    events = usable(parse_log(folders.read_lines(spark, log)))
+    assert rows_of(events, "line_no", "user_id") == [(1, 1), (2, 2)]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     folder = tmp_path / "in [1] é" / "log_data"
     (folder / "a b+%41").mkdir(parents=True)
