@@ -23,6 +23,9 @@ from playmart.sinks.manifest import StoreError
 
 log = logging.getLogger("playmart")
 
+# The failures whose message says it all, so that no traceback is needed.
+_REFUSALS = (ConstraintError, ExportError, FileNotFoundError, QualityError, StoreError)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -37,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job = COMMANDS[options.command]
     try:
         result = job(build_session(), *(_value(options, p) for p in _parameters(job)))
-    except (ConstraintError, ExportError, QualityError, StoreError) as error:
+    except _REFUSALS as error:
         log.error("%s", error)
         return 1
     _present(result, options)

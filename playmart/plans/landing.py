@@ -27,10 +27,12 @@ def land_feeds(spark: SparkSession, input_root: str, data_dir: str) -> None:
     The raw tables keep every record. The typed tables get the readable ones, and all six tables
     exist afterwards, even if empty.
     """
+    jobs = {SONG_ROOT: _land_songs, LOG_ROOT: _land_logs, CSV_ROOT: _land_csv}
+    delivered = [root for root in jobs if Folder(spark, input_root).is_folder(root)]
+    if not delivered:
+        raise FileNotFoundError(f"{input_root} holds none of the folders {', '.join(jobs)}")
     for name, columns in LANDED_TABLES.items():
         Table(name, columns).empty(spark).write.mode("ignore").parquet(landed_path(data_dir, name))
-    jobs = {SONG_ROOT: _land_songs, LOG_ROOT: _land_logs, CSV_ROOT: _land_csv}
-    delivered = filter(Folder(spark, input_root).is_folder, jobs)
     in_parallel(
         spark, *(partial(jobs[root], spark, f"{input_root}/{root}", data_dir) for root in delivered)
     )

@@ -100,7 +100,7 @@ def stream_lines(
 
 
 def list_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """One row per file with its `byte_count`, from the listing alone: no file is opened."""
+    """List the files below a folder with their sizes and arrival times, opening none."""
     scan = tree_reader(spark, names).format("binaryFile").load(escape_glob(folder))
     files = with_file_facts(scan, folder)
     return files.select("source_file", F.col("length").alias("byte_count"), "landed_at")

@@ -73,6 +73,11 @@ def test_landing_keeps_every_record_once(spark, raw, landed, tmp_path):
     assert_matches_sql(staged, expected_sql.STAGED_CSV_EVENTS, landed)
 
 
+def test_landing_refuses_a_root_without_feeds(spark, tmp_path):
+    assert main(["land", str(tmp_path / "mistyped"), str(tmp_path / "landed")]) == 1
+    assert not (tmp_path / "landed").exists()
+
+
 def test_landing_and_following_pick_up_later_files(spark, store, tmp_path):
     songs, logs, data_dir = tmp_path / "song_data", tmp_path / "log_data", str(tmp_path / "landed")
     songs.mkdir()
