@@ -14,7 +14,7 @@ word needs one lookup, and the bits of a document are a plain sum over shards.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from playmart.functions.columns import total
 from playmart.llm.arrays import look_up, offsets_of, ranges, run_offsets, scrambled, to_lists
 from playmart.llm.packets import RECORDS_AT_ONCE, Records, addressed, opened, run_sums, summed
-from playmart.llm.rows import answered_in_lanes, pack, settled, unpack
+from playmart.llm.rows import answered_in_lanes, pack, settled, shipped, unpack
 from playmart.llm.texts import spaced_words, text_slices
 from playmart.operators.joins import spread_join
 
@@ -43,6 +43,7 @@ _OPENING = 0
 _BIT_UNIT = 2.0**-24
 _TRIGRAMS_PER_ROW = 1024
 _COUNTS = "address long, key array<long>, count array<long>"
+_ANSWERS = "address long, key array<long>, bits array<long>, words array<long>"
 _SUMS = "key long, bits long, words long"
 
 
@@ -145,10 +146,13 @@ def with_perplexity(
     crowded = settled(lanes.where("lanes > 1"))
     collectors = math.ceil(demand.agg(total("lookups")).first()[0] / lookups_per_task) + 1
     passes = min(passes, model.shards)
-    parts = [
-        settled(_bits(texts, model, crowded, _Share(model.shards, passes, part), collectors))
-        for part in range(passes)
-    ]
+    lower = shipped(documents.sparkSession, model.lower)
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        return _answers(asked, known, lower(), collectors)
+
+    shares = (_Share(model.shards, passes, part) for part in range(passes))
+    parts = [settled(_bits(texts, model, crowded, share, answer)) for share in shares]
     perplexity = F.pow(2.0, F.sum("bits") * _BIT_UNIT / F.sum("words")).alias("perplexity")
     scores = reduce(DataFrame.union, parts).groupBy("key").agg(perplexity)
     return unpack(spread_join(pack(documents, key=document), scores, ["key"], "left"), "perplexity")
@@ -170,7 +174,7 @@ class _Share:
 
 
 def _bits(
-    texts: DataFrame, model: TrigramModel, crowded: DataFrame, share: _Share, collectors: int
+    texts: DataFrame, model: TrigramModel, crowded: DataFrame, share: _Share, answer: Callable
 ) -> DataFrame:
     """Per document `key`, the `bits` and the number of the `words` that some shards score."""
     lookups = texts.mapInArrow(
@@ -180,15 +184,7 @@ def _bits(
         partial(_weights, share=share, discounts=model.discounts),
         "address long, key array<long>, weight array<double>",
     )
-    lower = model.lower
-    answers = answered_in_lanes(
-        lookups,
-        weights,
-        crowded,
-        spread_by=F.col("document")[0],
-        answer=lambda asked, known: _answers(asked, known, lower, collectors),
-        schema="address long, key array<long>, bits array<long>, words array<long>",
-    )
+    answers = answered_in_lanes(lookups, weights, crowded, F.col("document")[0], answer, _ANSWERS)
     return answers.groupBy("address").applyInArrow(_document_sums, _SUMS)
 
 

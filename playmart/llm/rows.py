@@ -4,9 +4,12 @@ Ids may be null or repeated, so a row is known by a digest of all its values. Wh
 is packed into one struct column, `row`, so that its column names cannot clash with working ones.
 """
 
+import pickle
 from collections.abc import Callable
 
 import pyarrow as pa
+import zstandard
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,6 +117,15 @@ def answered_in_lanes(
     return by_lane(asking, F.pmod(spread_by, count)).cogroup(copied).applyInArrow(answer, schema)
 
 
+def shipped[T](spark: SparkSession, value: T) -> Callable[[], T]:
+    """Broadcast a value of bounded size, compressed, and return the function that unpacks it.
+
+    A value in a closure is sent again for every job, and each copy stays on every executor's disk.
+    """
+    sent = spark.sparkContext.broadcast(zstandard.compress(cloudpickle.dumps(value)))
+    return lambda: pickle.loads(zstandard.decompress(sent.value))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
