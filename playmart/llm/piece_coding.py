@@ -31,8 +31,9 @@ from playmart.functions.columns import ColumnOrName, total
 from playmart.llm.arrays import from_lists, offsets_of, ranges, to_lists
 from playmart.llm.lattice import best_paths
 from playmart.llm.pieces import SPACE_MARK, PieceModel
-from playmart.llm.rows import clean_text, settled, unpack
+from playmart.llm.rows import SETTLING, clean_text, unpack
 from playmart.llm.texts import text_slices
+from playmart.scratch import spooled, written
 from playmart.session import session_settings
 
 BLOCK_BYTES = 2**25
@@ -43,7 +44,13 @@ MAX_WORD_CHARACTERS = 256
 _BLOCK_BITS, _WORD_BITS = 12, 28
 # A lattice task gets this many bytes of words, so its edges can be grouped without sorting them.
 _LATTICE_BYTES = 2**19
-_GROUP_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2**19)}
+_SETTINGS = {
+    **SETTLING,
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_LATTICE_BYTES),
+    # A task holds a whole block already, so it takes its texts in small batches.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
+_LEXICON_FIELDS = "place long, ids binary, sizes binary"
 _BLOCK_FIELDS = "place long, word string, ids array<int>, counts array<long>, numbers binary"
 # No model has this character, so the library starts a new word after it.
 _NONCHARACTER = "\U0010ffff"
@@ -63,13 +70,13 @@ def encode_pieces(
     fields = StructType.fromDDL(_BLOCK_FIELDS).add("rows", ArrayType(row_type))
     write_down = partial(_blocks, model=model, limit=block_bytes, schema=to_arrow_schema(fields))
     block = F.shiftright("place", _WORD_BITS).alias("block")
-    spool = settled(packed.mapInArrow(write_down, fields))
-
-    encoded = _through_lattice(spool.where("word IS NOT NULL").select(block, "place", "word"), model)
-    answers = encoded.union(spool.where("ids IS NOT NULL").select("place", "ids"))
-    by_block = answers.groupBy(block).applyInArrow(_lexicon, "place long, ids binary, sizes binary")
-    with session_settings(documents.sparkSession, _GROUP_IN_MEMORY):
-        lexicons = settled(by_block)
+    with session_settings(documents.sparkSession, _SETTINGS):
+        spool = written(packed.mapInArrow(write_down, fields))
+        words = spool.where("word IS NOT NULL").select(block, "place", "word")
+        with spooled(_through_lattice(words, model)) as paths:
+            found = paths.select(F.explode("places").alias("place"), "ids")
+            answers = found.union(spool.where("ids IS NOT NULL").select("place", "ids"))
+            lexicons = written(answers.groupBy(block).applyInArrow(_lexicon, _LEXICON_FIELDS))
 
     texts = spool.where("numbers IS NOT NULL").select("place", "rows", "counts", "numbers")
     # A block's lexicon has its first place, so it arrives just before its texts.
@@ -96,7 +103,7 @@ def decode_pieces(model: PieceModel, ids: ColumnOrName) -> Column:
 
 
 def _through_lattice(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The `ids` for each `place` of a `word` in a `block`."""
+    """The `ids` of each distinct `word` of a region, with the `places` that it has there."""
     blocks, size = words.agg(F.count_distinct("block"), total(F.octet_length("word"))).first()
     tasks = size // _LATTICE_BYTES + words.sparkSession.sparkContext.defaultParallelism
     region = F.pmod(F.hash("block"), F.lit(blocks // BLOCKS_PER_REGION + 1))
@@ -106,8 +113,7 @@ def _through_lattice(words: DataFrame, model: PieceModel) -> DataFrame:
         .groupBy("region", "word")
         .agg(F.collect_list("place").alias("places"))
     )
-    paths = best_paths(distinct, distinct.columns, model)
-    return paths.select(F.explode("places").alias("place"), "ids")
+    return best_paths(distinct, distinct.columns, model).select("places", "ids")
 
 
 def _blocks(
@@ -186,10 +192,18 @@ def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compressed(numbers: np.ndarray) -> bytes:
-    """Bytes of equal weight are laid side by side, as they are alike."""
-    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """A byte for each number, and then the large ones with bytes of equal weight side by side."""
+    small = np.minimum(numbers, 255).astype(np.uint8)
+    planes = numbers[numbers >= 255].astype("<i4").view(np.uint8).reshape(-1, 4).T
+    return b"".join(zstandard.compress(frame.tobytes(), 1) for frame in (small, *planes))
 
 
 def _expanded(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
-    return np.frombuffer(planes.T.tobytes(), "<i4")
+    frames = []
+    while data:
+        reader = zstandard.ZstdDecompressor().decompressobj()
+        frames.append(np.frombuffer(reader.decompress(data), np.uint8))
+        data = reader.unused_data
+    numbers = frames[0].astype(np.int32)
+    numbers[numbers == 255] = np.column_stack(frames[1:]).view("<i4").ravel()
+    return numbers

@@ -19,7 +19,7 @@ from playmart.operators.ranking import top_per_group
 from playmart.scratch import written
 from playmart.session import session_settings
 
-_SETTLING = {
+SETTLING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
@@ -133,5 +133,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def settled(rows: DataFrame) -> DataFrame:
     """Write `rows` compactly to the shared folder, and free the shuffle files behind them at once."""
-    with session_settings(rows.sparkSession, _SETTLING):
+    with session_settings(rows.sparkSession, SETTLING):
         return written(rows)
