@@ -4,6 +4,9 @@ Each stage takes (spark, docs, sf_dir), where `docs` is all that the stage befor
 `sf_dir` is the folder of the corpus tables. All but the last return the columns of `docs`.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.llm.language import keep_identified, train_languages
@@ -11,20 +14,39 @@ from playmart.llm.queries import checked_pieces, training_mix
 from playmart.llm.rows import settled
 from playmart.llm.simhash import drop_near_duplicates
 from playmart.llm.tables import read_table
+from playmart.llm.texts import SMALL_BATCHES
 from playmart.llm.toxicity import drop_toxic, train_toxicity
+from playmart.session import session_settings
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Set the session's Arrow batches small, and leave them so for writing the stage's result."""
+
+    @wraps(stage)
+    def tuned(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        for key, value in SMALL_BATCHES.items():
+            spark.conf.set(key, value)
+        return stage(spark, docs, sf_dir)
+
+    return tuned
 
 
+@_in_small_batches
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that reach their language's toxicity threshold."""
     labels = read_table(spark, sf_dir, "labels")
     return drop_toxic(docs, labels, train_toxicity(docs, labels))
 
 
+@_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose text is in none of the corpus's languages."""
     return keep_identified(docs, train_languages(docs))
 
 
+@_in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of close SimHash fingerprints."""
     return drop_near_duplicates(docs)
@@ -52,6 +74,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, through Parquet in the shared folder after each."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir))
+    with session_settings(spark, SMALL_BATCHES):
+        for _, stage in STAGES:
+            docs = settled(stage(spark, docs, sf_dir))
     return docs

@@ -32,7 +32,7 @@ from playmart.llm.arrays import from_lists, offsets_of, ranges, to_lists
 from playmart.llm.lattice import best_paths
 from playmart.llm.pieces import SPACE_MARK, PieceModel
 from playmart.llm.rows import SETTLING, clean_text, unpack
-from playmart.llm.texts import text_slices
+from playmart.llm.texts import SMALL_BATCHES, text_slices
 from playmart.scratch import spooled, written
 from playmart.session import session_settings
 
@@ -46,10 +46,10 @@ _BLOCK_BITS, _WORD_BITS = 12, 28
 _LATTICE_BYTES = 2**19
 _SETTINGS = {
     **SETTLING,
+    **SMALL_BATCHES,
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_LATTICE_BYTES),
-    # A task holds a whole block already, so it takes its texts in small batches.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
+_ROWS_PER_BATCH = 2**14
 _LEXICON_FIELDS = "place long, ids binary, sizes binary"
 _BLOCK_FIELDS = "place long, word string, ids array<int>, counts array<long>, numbers binary"
 # No model has this character, so the library starts a new word after it.
@@ -135,7 +135,10 @@ def _blocks(
                 break
         for columns in _block_columns(held, block << _WORD_BITS, model):
             missing = {field.name: pa.nulls(len(columns["place"]), field.type) for field in schema}
-            yield pa.record_batch(missing | columns)
+            yield from pa.table(missing | columns).to_batches(_ROWS_PER_BATCH)
+        # Workers outlive their tasks, and Arrow would keep a block's memory for good.
+        held.clear()
+        pa.default_memory_pool().release_unused()
 
 
 def _block_columns(held: list[tuple], first_place: int, model: PieceModel) -> Iterator[dict]:
@@ -173,9 +176,11 @@ def _ids_without_lattice(words: Iterable[str], model: PieceModel) -> Iterator[li
 
 
 def _lexicon(answers: pa.Table) -> pa.Table:
-    answers = answers.sort_by("place")
-    ids, sizes = map(_compressed, from_lists(answers["ids"]))
-    return pa.table({"place": answers["place"][:1], "ids": [ids], "sizes": [sizes]})
+    places, (ids, sizes) = answers["place"].to_numpy(), from_lists(answers["ids"])
+    order = np.argsort(places)
+    ids, sizes = ids[ranges(offsets_of(sizes)[order], sizes[order])], sizes[order]
+    columns = {"place": places.min(), "ids": _compressed(ids), "sizes": _compressed(sizes)}
+    return pa.Table.from_pylist([columns])
 
 
 def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from playmart.llm.arrays import portions, scrambled
 
 SLICE_BYTES = 2**20
+# Spark's default batches of 64 MB would only wait, in several copies, to be cut into slices.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 SPACE = 0x20
 # A word as `spaced_words` finds it, for Spark's own functions.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
