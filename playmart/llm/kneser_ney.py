@@ -55,7 +55,7 @@ class Discounts:
 
     @classmethod
     def estimate(cls, having: np.ndarray) -> "Discounts":
-        """From the number of n-grams `having` each count up to 4; halves where those are too few."""
+        """From the number of n-grams `having` each count up to 4; halves if those are too few."""
         with np.errstate(all="ignore"):
             scale, counts = having[1] / (having[1] + 2 * having[2]), np.arange(1, 4)
             amounts = counts - (counts + 1) * scale * having[2:5] / having[1:4]
@@ -221,7 +221,8 @@ def _counted_trigrams(batches: Iterator[pa.RecordBatch], shards: int) -> Iterato
 def _trigram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for counts in summed(opened(batches)):
         contexts = run_offsets(counts["key"] >> WORD_BITS)
-        offsets = np.union1d(contexts[run_offsets(contexts // _TRIGRAMS_PER_ROW)[:-1]], contexts[-1])
+        firsts = run_offsets(contexts // _TRIGRAMS_PER_ROW)[:-1]
+        offsets = np.union1d(contexts[firsts], contexts[-1])
         having = np.add.reduceat(counts["count"][:, None] == np.arange(5), offsets[:-1], dtype=int)
         lists = {name: to_lists(values, offsets) for name, values in counts.items()}
         yield pa.record_batch({**lists, "having": list(having)})
@@ -233,7 +234,7 @@ def _counted_endings(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator
 
 
 def _word_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per word: its pairs' `total` count, how many have count 1 to 5+, and the words `before` it."""
+    """Per word: its pairs' `total` count, how many count 1 to 5+, and the words `before` it."""
     for pairs in summed(opened(batches)):
         kinds = {f"n{kind}": np.minimum(pairs["count"], 5) == kind for kind in range(1, 6)}
         firsts = run_sums({"key": pairs["key"] >> WORD_BITS, "total": pairs["count"], **kinds})

@@ -85,7 +85,7 @@ class MultiIndex:
 
 
 def build_index(vectors: DataFrame, sample_size: int = 20_000) -> MultiIndex:
-    """Index all rows of `vec_id` and `embedding`, with centroids fitted on `sample_size` of them."""
+    """Index all rows of `vec_id` and `embedding`, fitting centroids on `sample_size` of them."""
     usable = _usable(vectors)
     count, longest = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
     dimension = max(longest or 0, 2)

@@ -21,7 +21,7 @@ _UNKNOWN, _ALONE = 0, 1
 
 @dataclass(frozen=True)
 class WordSplitter:
-    """Cuts texts between neighbouring characters that no piece joins, where every path has a border.
+    """Cuts texts between characters that no piece joins, where every path has a border.
 
     Characters that the model lacks stay together, as a word without any piece.
     """
@@ -32,7 +32,7 @@ class WordSplitter:
     @classmethod
     def of(cls, pieces: list[str]) -> "WordSplitter":
         """The splitter for a vocabulary."""
-        pairs = np.array([list(map(ord, pair)) for piece in pieces for pair in pairwise(piece)], int)
+        pairs = np.array([(ord(a), ord(b)) for piece in pieces for a, b in pairwise(piece)], int)
         joined = np.unique(pairs)
         classes = np.full(0x110000, _UNKNOWN, np.uint16)
         classes[[ord(piece) for piece in pieces if len(piece) == 1]] = _ALONE
@@ -61,7 +61,7 @@ class WordSplitter:
 class PieceModel:
     """A model file's `content`, its ordinary pieces as a `table`, and what decoding needs.
 
-    The table has each `piece` with its `piece_id` and `score`, and for BPE with its merge constraint.
+    The table has each `piece` with its `piece_id` and `score`, and for BPE its merge constraint.
     """
 
     content: bytes
@@ -89,7 +89,7 @@ class PieceModel:
 
 
 def load_pieces(path: str) -> PieceModel:
-    """Read a `.model` file; raise ValueError for BPE pieces that its merges do not build in order."""
+    """Read a `.model` file; raise ValueError if its merges do not build its pieces in order."""
     content = Path(path).read_bytes()
     processor = SentencePieceProcessor(model_proto=content)
     reserved = (processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused)

@@ -31,7 +31,7 @@ def trusted_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def judge_quality(
     documents: DataFrame, model: TrigramModel, keep_quantile: float = KEEP_QUANTILE
 ) -> DataFrame:
-    """Per row: `doc_id`, `lang`, `perplexity`, its language's `threshold`, and whether to `keep` it.
+    """Per row: `doc_id`, `lang`, `perplexity`, the language's `threshold` and whether to `keep` it.
 
     At least the share `keep_quantile` of a language's texts is kept, and ties stay together. Null
     is a language like any other. A text that is null or has no word has no perplexity and is not

@@ -50,7 +50,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.lit("rows").alias("law"),
     )
-    return assign_shards(written(records), SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
+    assigned = assign_shards(written(records), SHARDS)
+    return assigned.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

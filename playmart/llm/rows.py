@@ -76,7 +76,7 @@ def name_key(name: ColumnOrName) -> Column:
 
 
 def join_by_name(rows: DataFrame, per_name: DataFrame, name: str) -> DataFrame:
-    """Join a few numbers per language or source, null included, by broadcast if they measure small."""
+    """Join a few numbers per language or source, null too, by broadcast if they measure small."""
     lookup = written(per_name.withColumn("name_key", name_key(name)).drop(name))
     size = lookup.agg(total(F.octet_length("name_key") + _LOOKUP_ROW_BYTES)).first()[0]
     keyed = rows.withColumn("name_key", name_key(name))
@@ -132,6 +132,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def settled(rows: DataFrame) -> DataFrame:
-    """Write `rows` compactly to the shared folder, and free the shuffle files behind them at once."""
+    """Write `rows` compactly to the shared folder, and free their shuffle files at once."""
     with session_settings(rows.sparkSession, SETTLING):
         return written(rows)

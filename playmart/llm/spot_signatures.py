@@ -57,7 +57,7 @@ def spot_signatures(
     stopwords: Sequence[str] = STOPWORDS,
     chain_length: int = CHAIN_LENGTH,
 ) -> Column:
-    """The distinct 64-bit signatures of a text in ascending order, ignoring case and punctuation."""
+    """The sorted, distinct 64-bit signatures of a text, ignoring case and punctuation."""
     compute = partial(
         _signatures,
         anchors=folded_words(pa.array([" ".join(anchors)])).hashes(),
@@ -69,7 +69,8 @@ def spot_signatures(
 
 def as_hex(signatures: ColumnOrName) -> Column:
     """A set of signatures as one string, with 16 lowercase hex digits for each."""
-    return F.lower(F.array_join(F.transform(signatures, lambda one: F.lpad(F.hex(one), 16, "0")), ""))
+    digits = F.transform(signatures, lambda one: F.lpad(F.hex(one), 16, "0"))
+    return F.lower(F.array_join(digits, ""))
 
 
 def length_band(size: ColumnOrName, threshold: float = THRESHOLD) -> Column:
@@ -97,7 +98,9 @@ def jaccard(one: ColumnOrName, other: ColumnOrName, threshold: float = 0.0) -> C
     return F.when(may_reach, F.transform(F.array(F.size(F.array_union(one, other))), if_reached)[0])
 
 
-def compare_texts(rows: DataFrame, others: Sequence[str], threshold: float = THRESHOLD) -> DataFrame:
+def compare_texts(
+    rows: DataFrame, others: Sequence[str], threshold: float = THRESHOLD
+) -> DataFrame:
     """Fingerprint each row's `text`, and hold it against the texts in the columns `others`.
 
     Adds the text's `fingerprint` and `length_band`. For each other column x it adds

@@ -63,7 +63,8 @@ class CompiledTokenizer:
         kinds[np.searchsorted(characters, offsets[1:] - 1)] = Kind.END
         borders = np.append(characters[self.scanner.word_starts(kinds)], len(data))
         buffers = [None, pa.py_buffer(borders), pa.py_buffer(data)]
-        coded = pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers).dictionary_encode()
+        words = pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers)
+        coded = words.dictionary_encode()
         per_word = np.fromiter(map(self.merges.count, coded.dictionary.to_pylist()), np.int64)
         so_far = offsets_of(per_word[coded.indices.to_numpy()])
         # The space that ends each text was counted as a word of one token.

@@ -63,7 +63,7 @@ def prefix_scan(maps: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Scanner:
-    """The `kinds` of all code points, and per kind and state the `following` state and the `cuts`."""
+    """The `kinds` of all code points, and per kind and state the `following` state and `cuts`."""
 
     kinds: np.ndarray
     following: np.ndarray
@@ -144,7 +144,7 @@ class MergeTransducer:
         self._numbers = {self._states[0]: 0}
 
     def count(self, word: bytes) -> int:
-        """The sum of the counts on the word's transitions, and of what its last state holds back."""
+        """The counts on the word's transitions, plus what its last state holds back."""
         known, state, tokens = self._transitions.get, 0, 0
         for byte in word:
             if not (transition := known(state << 8 | byte)):

@@ -18,7 +18,7 @@ CLASHING = """
     row digest node root key _key_hash position salt size count score shard slot turn high low
     ticket target at weight step stratum draw ids place piece_ids perplexity own odd.name
 """.split()
-ODD_TEXTS = [None, "", " \t\n", "42 17.5 #!", "One", "ÄÖÜ İstanbul ǅ", "😀\x00  ", "漢字かな"]
+ODD_TEXTS = [None, "", " \t\n", "42 17.5 #!", "One", "ÄÖÜ İstanbul ǅ", "😀\x00\u00a0\u2028", "漢字かな"]
 
 _FIELDS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 

@@ -24,7 +24,8 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, corpus_dir):
     given, harmless, identified, unique, mixed, encoded = map(ids_of, tables)
 
     labels = dict(rows_of(read_table(spark, corpus_dir, "labels"), "doc_id", "toxic"))
-    assert sum((doc_id in harmless) == toxic for doc_id, toxic in labels.items()) < 0.02 * len(labels)
+    misjudged = sum((doc_id in harmless) == toxic for doc_id, toxic in labels.items())
+    assert misjudged < 0.02 * len(labels)
     assert identified <= harmless <= given and len(identified) > 0.97 * len(harmless)
     assert unique == ids_of(simhash_groups(tables[2]).where("doc_id = component_id")) < identified
     assert set(mixed) < set(unique) and set(mixed.values()) == {1, 2}
@@ -38,7 +39,7 @@ def test_stages_take_odd_and_empty_tables(spark, corpus_dir, name, stage):
     rows += [(None, prose(2), "en", None)] * 2 + [(6000, prose(3, lang="de"), "de", "b")] * 2
     documents = with_clashing_columns(corpus(spark, rows))
     result = written(stage(spark, documents, corpus_dir))
-    counts = {"toxicity": [13], "language_id": range(5, 9), "simhash_dedup": [9], "sentencepiece": [13]}
-    assert result.count() in counts.get(name, range(10, 21))
+    counts = {"language_id": range(5, 9), "simhash_dedup": [9], "source_mixing": range(10, 21)}
+    assert result.count() in counts.get(name, [len(rows)])
     assert name == "sentencepiece" or result.dtypes == documents.dtypes
     assert stage(spark, corpus(spark, []), corpus_dir).isEmpty()

@@ -22,7 +22,7 @@ def assert_even_and_gapless(assigned, shards: int, rows: int) -> None:
 def test_the_query_describes_and_balances_all_documents(spark, corpus_dir, given_documents):
     manifest = document_shards(spark, corpus_dir)
     texts = {doc_id: row["text"].encode() for doc_id, row in sorted(given_documents.items())}
-    expected = [(doc_id, len(text) + 8, zlib.crc32(text), "rows", None) for doc_id, text in texts.items()]
+    expected = [(key, len(text) + 8, zlib.crc32(text), "rows", None) for key, text in texts.items()]
     assert rows_of(manifest.drop("shard", "slot")) == expected
     assert_even_and_gapless(manifest, 24, len(texts))
     assert not runs_python(manifest)
@@ -58,7 +58,8 @@ def test_null_and_repeated_keys_overflow_evenly(spark):
     documents = with_clashing_columns(corpus(spark, rows))
     assigned = assign_shards(documents, 7)
     assert_even_and_gapless(assigned, 7, len(rows))
-    assert rows_of(assigned, "doc_id", "text", "turn") == rows_of(documents, "doc_id", "text", "turn")
+    passed_on = "doc_id", "text", "turn"
+    assert rows_of(assigned, *passed_on) == rows_of(documents, *passed_on)
     again = assign_shards(documents.repartition(5), 7)
     assert rows_of(again, "shard", "slot", "text") == rows_of(assigned, "shard", "slot", "text")
 

@@ -20,7 +20,8 @@ TEXTS = st.lists(st.none() | st.text() | st.text("aB ä\n\x0b,"), min_size=1, ma
 
 
 def listed(words: Words) -> list[list[str]]:
-    found = [words.data[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)]
+    data = words.data.tobytes()
+    found = [data[start:end].decode() for start, end in zip(words.starts, words.ends)]
     return [found[start:end] for start, end in zip(words.offsets, words.offsets[1:])]
 
 

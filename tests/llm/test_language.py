@@ -24,7 +24,8 @@ def model(spark):
 def steps_of(text: str) -> list[tuple[list[bytes], int]]:
     """Each byte of a text after its contexts, longest first."""
     data = b"    " + "".join(f"{word} " for word in regex.findall(r"\p{L}+", text.lower())).encode()
-    return [([data[start:at] for start in range(at - 4, at + 1)], data[at]) for at in range(4, len(data))]
+    places = range(4, len(data))
+    return [([data[start:at] for start in range(at - 4, at + 1)], data[at]) for at in places]
 
 
 def textbook_bits(training: list[str], text: str) -> float:
@@ -63,7 +64,7 @@ def test_held_out_documents_are_identified(spark, corpus_dir, given_documents):
 
 def test_odd_and_very_long_texts(spark, model):
     mostly_german = prose(1, 3000) + " " + prose(2, 500, "de") * 1000
-    documents = corpus(spark, enumerate([None, "", "12 #́", "x", mostly_german]))
+    documents = corpus(spark, enumerate([None, "", "12 #\u0301", "x", mostly_german]))
     found = documents.withColumn("found", identify_language(model, "text"))
     *letterless, single, long = rows_of(found, "doc_id", "found.lang", "found.score")
     assert letterless == [(doc_id, "und", 0.0) for doc_id in range(3)]
@@ -72,7 +73,8 @@ def test_odd_and_very_long_texts(spark, model):
 
 def test_the_filter_keeps_wanted_languages_and_scores_once(spark, model):
     rows = [(None, prose(70)), (1, prose(71)), (1, prose(71)), (2, prose(72, lang="es"))]
-    documents = with_clashing_columns(corpus(spark, [*rows, (3, None), (4, "1 2"), (5, "Никогда " * 9)]))
+    unknown = [(3, None), (4, "1 2"), (5, "Никогда " * 9)]
+    documents = with_clashing_columns(corpus(spark, rows + unknown))
     kept = keep_identified(documents, model)
     assert kept.dtypes == documents.dtypes
     assert executed_plan(kept).count("of_texts") == 1

@@ -63,7 +63,7 @@ def test_the_query_equals_the_simulation(spark, corpus_dir, given_documents):
 
 
 def test_a_hot_source_odd_texts_and_ties_over_many_ranges(spark):
-    sources = ["hot"] * 4 + [None, "", "Z", "￿", "😀"]
+    sources = ["hot"] * 4 + [None, "", "Z", "\uffff", "😀"]
     texts = [*ODD_TEXTS, "word " * 20_000, *(prose(seed, 40) for seed in range(1500))]
     rows = [(key, text, None, sources[key % 9]) for key, text in enumerate(texts)]
     rows.append((len(rows), "", None, "wordless"))

@@ -16,7 +16,8 @@ SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
 
 
 def vectors_of(spark, rows):
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA))
+    records = [dict(zip(SCHEMA.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, SCHEMA))
 
 
 def answers(result) -> list[tuple]:
@@ -46,7 +47,8 @@ def test_the_query_finds_nine_in_ten_true_neighbours(spark, data_root):
 
 def test_the_heap_visits_all_cells_by_summed_distance():
     random = np.random.default_rng(0)
-    books, query = Codebooks(random.normal(size=(7, 3)), random.normal(size=(5, 2))), random.normal(size=5)
+    books = Codebooks(random.normal(size=(7, 3)), random.normal(size=(5, 2)))
+    query = random.normal(size=5)
     summed = np.add.outer(books.first @ query[:3], books.second @ query[3:]).ravel()
     assert list(books.traverse(query)) == np.argsort(-summed).tolist()
 

@@ -25,7 +25,8 @@ def model():
 
 def assert_encodes_like_the_library(spark, model, rows, **options) -> None:
     encoded = encode_pieces(with_clashing_columns(corpus(spark, rows)), model, **options)
-    found = encoded.select("doc_id", "ids", "piece_ids", decode_pieces(model, "piece_ids").alias("back"))
+    decoded = decode_pieces(model, "piece_ids").alias("decoded")
+    found = encoded.select("doc_id", "ids", "piece_ids", decoded)
     library = model.processor()
     ids = [(doc_id, library.encode(text or "")) for doc_id, text in rows]
     assert_same_rows(rows_of(found), [(key, "ids", own, library.decode(own)) for key, own in ids])
@@ -34,7 +35,8 @@ def assert_encodes_like_the_library(spark, model, rows, **options) -> None:
 def test_the_query_equals_the_library_and_round_trips(spark, corpus_dir, given_documents, model):
     library = model.processor()
     ids = {doc_id: library.encode(row["text"]) for doc_id, row in given_documents.items()}
-    found = rows_of(document_pieces(spark, corpus_dir), "doc_id", "piece_ids", "n_pieces", "round_trips")
+    encoded = document_pieces(spark, corpus_dir)
+    found = rows_of(encoded, "doc_id", "piece_ids", "n_pieces", "round_trips")
     assert_same_rows(found, [(doc_id, own, len(own), True) for doc_id, own in ids.items()])
 
 
@@ -49,7 +51,8 @@ def test_odd_rows_and_very_long_texts_in_several_blocks(spark, model):
 def test_glued_pieces_of_the_whole_vocabulary(spark, model):
     pieces = model.table["piece"].to_pylist() * 2
     random.Random(0).shuffle(pieces)
-    texts = ["".join(pieces[at : at + 40]).replace("▁", "", at % 23) for at in range(0, len(pieces), 40)]
+    starts = range(0, len(pieces), 40)
+    texts = ["".join(pieces[at : at + 40]).replace("▁", "", at % 23) for at in starts]
     assert_encodes_like_the_library(spark, model, list(enumerate(texts)))
 
 
@@ -59,7 +62,8 @@ def test_a_unigram_model_takes_the_best_sum_of_scores(spark, model, tmp_path):
     (tmp_path / "unigram.model").write_bytes(content + AS_UNIGRAM)
     unigram = load_pieces(str(tmp_path / "unigram.model"))
     texts = [prose(seed, 20) for seed in range(100)]
-    assert not unigram.is_bpe and unigram.processor().encode(texts) != model.processor().encode(texts)
+    assert not unigram.is_bpe
+    assert unigram.processor().encode(texts) != model.processor().encode(texts)
     assert_encodes_like_the_library(spark, unigram, list(enumerate(texts)))
 
 
@@ -69,9 +73,10 @@ def test_tables_without_words(spark, model, rows):
 
 
 def test_decoding_skips_what_is_no_piece(spark, model):
-    ids = spark.sql("VALUES (0, NULL), (1, array(1, 261, NULL, -1, 99999, 2)), (2, array(258)) t(n, ids)")
+    values = "(0, NULL), (1, array(1, 261, NULL, -1, 99999, 2)), (2, array(258))"
+    ids = spark.sql(f"VALUES {values} AS rows(n, ids)")
     decoded = ids.select("n", decode_pieces(model, "ids").alias("text"))
-    assert rows_of(decoded) == [(0, None), (1, "t"), (2, "�")]
+    assert rows_of(decoded) == [(0, None), (1, "t"), (2, "\ufffd")]
 
 
 def test_edges_are_not_shuffled(spark, model):

@@ -32,7 +32,8 @@ class Textbook:
 
     def __init__(self, counts: Counter, order: int = 3):
         self.counts = counts
-        self.lower = Textbook(Counter(gram[1:] for gram in counts), order - 1) if order > 1 else None
+        continuations = Counter(gram[1:] for gram in counts)
+        self.lower = Textbook(continuations, order - 1) if order > 1 else None
         having = Counter(counts.values())
         scale = having[1] / (having[1] + 2 * having[2])
         self.discounts = [0, *(k - (k + 1) * scale * having[k + 1] / having[k] for k in (1, 2, 3))]
@@ -89,7 +90,8 @@ def test_the_query_keeps_good_documents_and_drops_junk(spark, data_root):
 
 
 def test_only_undisputed_labels_are_trusted(spark):
-    labels = spark.sql("VALUES (1, 1), (1, 1), (2, 1), (2, 0), (3, NULL), (NULL, 1) t(doc_id, quality)")
+    values = "(1, 1), (1, 1), (2, 1), (2, 0), (3, NULL), (NULL, 1)"
+    labels = spark.sql(f"VALUES {values} AS rows(doc_id, quality)")
     documents = corpus(spark, [(1, "a"), (2, "b"), (3, "c"), (None, "d")])
     assert rows_of(trusted_texts(documents, labels)) == [("a",)]
 

@@ -26,12 +26,14 @@ def fingerprint_of(text: str | None) -> int:
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     shingles = [words[start : start + 4] for start in range(max(len(words) - 3, 1)) if words]
     hashes = [xxhash.xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles]
-    return sum((2 * sum(one >> bit & 1 for one in hashes) > len(hashes)) << bit for bit in range(64))
+    votes = (sum(one >> bit & 1 for one in hashes) for bit in range(64))
+    return sum((2 * count > len(hashes)) << bit for bit, count in enumerate(votes))
 
 
 def components_of(ids: list, fingerprints: list[int], distance: int = 4) -> list:
     pairs = combinations(enumerate(fingerprints), 2)
-    return smallest_reachable(ids, ((i, j) for (i, a), (j, b) in pairs if (a ^ b).bit_count() <= distance))
+    links = ((i, j) for (i, a), (j, b) in pairs if (a ^ b).bit_count() <= distance)
+    return smallest_reachable(ids, links)
 
 
 def test_the_query_equals_brute_force(spark, corpus_dir, given_documents):

@@ -40,7 +40,8 @@ def test_no_link_is_lost_around_the_threshold(spark, threshold):
     documents = corpus(spark, rows)
     expected = classes_of_all_pairs(documents, threshold)
     assert 10 < len({class_id for _, class_id in expected}) < 300
-    assert_same_rows(rows_of(duplicate_classes(with_clashing_columns(documents), threshold)), expected)
+    found = duplicate_classes(with_clashing_columns(documents), threshold)
+    assert_same_rows(rows_of(found), expected)
 
 
 def test_texts_are_compared_by_their_chains(spark):

@@ -16,7 +16,7 @@ from playmart.llm.transducers import MergeTransducer, prefix_scan
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_clashing_columns
 
-TRICKY = "'''   \n\t \x1cstmdrvellA1½-é漢😀"
+TRICKY = "'''   \n\t\u00a0\x1cstmdrvellA1½-é漢😀"
 SPECIAL = "<|endoftext|>"
 
 
@@ -37,7 +37,7 @@ def count_of(library, text: str | None) -> int:
 def test_the_query_equals_the_library(spark, corpus_dir, given_documents, library):
     texts = {doc_id: row["text"] for doc_id, row in given_documents.items()}
     counts = {doc_id: count_of(library, text) for doc_id, text in texts.items()}
-    expected = [(key, len(texts[key].encode()), count, count > 512) for key, count in counts.items()]
+    expected = [(key, len(texts[key].encode()), n, n > 512) for key, n in counts.items()]
     assert_same_rows(rows_of(document_token_counts(spark, corpus_dir)), expected)
 
 
@@ -52,7 +52,8 @@ def test_any_text_counts_alike_whole_and_in_chunks(compiled, library, text, size
 
 def test_glued_tokens_of_the_whole_vocabulary(compiled, library):
     ids = random.Random(0).sample(range(50_256), 50_256)
-    texts = [library.decode(ids[at : at + 6]).replace(" ", "", at % 7) for at in range(0, len(ids), 6)]
+    starts = range(0, len(ids), 6)
+    texts = [library.decode(ids[at : at + 6]).replace(" ", "", at % 7) for at in starts]
     assert compiled.counts(pa.array(texts)).tolist() == [count_of(library, text) for text in texts]
 
 

@@ -39,7 +39,8 @@ def model(spark):
 def test_held_out_documents_are_classified(spark, data_root):
     folder = f"{data_root}/sf0.1"
     scored = document_toxicity(spark, folder)
-    assert scored.where("score BETWEEN 0 AND 1").count() == read_table(spark, folder, "documents").count()
+    documents = read_table(spark, folder, "documents")
+    assert scored.where("score BETWEEN 0 AND 1").count() == documents.count()
     judged = scored.where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
     counts = Counter(rows_of(judged, "toxic", "predicted"))
     assert 2 * counts[1, 1] / (2 * counts[1, 1] + counts[0, 1] + counts[1, 0]) > 0.9
@@ -80,7 +81,8 @@ def test_gradients_agree_with_finite_differences():
 
     (filters, biases, output), buckets, slopes = net.gradients(examples_of(texts), labels)
     found = [filters[-1, -1], biases[4], output[2], slopes[buckets == buckets[0], 1].sum()]
-    places = [(net.filters, (-1, -1)), (net.biases, 4), (net.output, 2), (net.embeddings, (buckets[0], 1))]
+    places = [(net.filters, (-1, -1)), (net.biases, 4), (net.output, 2)]
+    places.append((net.embeddings, (buckets[0], 1)))
     assert found == pytest.approx([slope(*place) for place in places], abs=1e-5)
 
 
