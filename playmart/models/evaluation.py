@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import ColumnOrName, as_column
+from playmart.reporting import report
 
 log = logging.getLogger(__name__)
 
@@ -20,8 +21,8 @@ class Evaluated:
 
 
 def reported(model: str, predictions: DataFrame, metrics: dict) -> Evaluated:
-    """Log a model's metrics and bundle them with its predictions."""
-    log.info("%s: %s", model, ", ".join(f"{name} = {value}" for name, value in metrics.items()))
+    """Report a model's metrics and bundle them with its predictions."""
+    report(log, f"{model}: " + ", ".join(f"{name} = {value}" for name, value in metrics.items()))
     return Evaluated(predictions, metrics)
 
 

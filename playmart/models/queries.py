@@ -1,4 +1,4 @@
-"""The models as queries on a folder of landed tables. Their held-out metrics go to the log."""
+"""The models as queries on a folder of landed tables. They report their held-out metrics."""
 
 from datetime import date
 
@@ -9,11 +9,12 @@ from playmart.sources.landed import read_landed
 
 
 def artist_recommendations(
-    spark: SparkSession, data_dir: str, learn_before: date = date(2019, 1, 1)
+    spark: SparkSession, data_dir: str, learn_before: date = date(2019, 1, 1), neighbours: int = 20
 ) -> DataFrame:
-    """Ten artists for each user that they have not heard yet."""
+    """Ten artists for each user that they have not heard yet, by each artist's `neighbours`."""
     events = read_landed(spark, data_dir, "log_events")
-    return recommendations.recommend_artists(events, learn_before).predictions
+    lists = recommendations.recommend_artists(events, learn_before, neighbours=neighbours)
+    return lists.predictions
 
 
 def upgrade_propensity(

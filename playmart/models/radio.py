@@ -5,6 +5,7 @@ as their popularity falls, which keeps the shuffles narrow and breaks ties towar
 """
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,22 +30,32 @@ def song_neighbours(events: DataFrame, count: int = 10) -> DataFrame:
 
     `transitions` is how often the neighbour came right after the song, and `score` estimates the
     chance that it does. Most songs have been followed too rarely to go by their own steps, so
-    these are blended with the favourites after any song of the same artist.
+    these are blended with what follows any song of the same artist. Where that gives too few, the
+    most played songs fill the list, with score 0.
     """
     plays = _song_plays(events)
     songs = with_codes(plays.groupBy(*_SONG).count(), [F.desc("count"), *_SONG])
     seeds = songs.select(F.col("code").alias("source"), *_SONG)
     moves = checkpointed(_moves(plays, songs))
 
-    favourites = _artist_favourites(spread_join(moves, seeds, ["source"]), count + 1)
-    borrowed = spread_join(seeds, favourites, ["artist"]).where("source <> target")
+    own_moves = spread_join(moves, seeds, ["source"])
+    shares = checkpointed(_follower_shares(own_moves))
+    # Beyond a song's own followers, only its artist's leading ones and the hits can make its list.
+    favourites = top_per_group(shares, ["artist"], [F.desc("share"), "target"], count + 1)
+    hits = [code for (code,) in songs.select("code").orderBy("code").take(count + 1)]
+    offers = [
+        spread_join(own_moves, shares, ["artist", "target"]),
+        spread_join(seeds, favourites, ["artist"]),
+        seeds.withColumn("target", F.explode(F.lit(hits).cast("array<bigint>"))),
+    ]
     candidates = (
-        moves.unionByName(borrowed.select("source", "target", "share"), allowMissingColumns=True)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), offers)
+        .where("source <> target")
         .fillna(0)
         .groupBy("source", "target")
         .agg(
             F.sum("transitions").alias("transitions"),
-            (F.sum("transitions") + _ARTIST_EVIDENCE * F.sum("share")).alias("evidence"),
+            (F.sum("transitions") + _ARTIST_EVIDENCE * F.max("share")).alias("evidence"),
         )
     )
     departures = moves.groupBy("source").agg(F.sum("transitions").alias("departures"))
@@ -69,12 +80,12 @@ def _moves(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return recode(counted, songs.select(fingerprint(_SONG), "code"))
 
 
-def _artist_favourites(moves: DataFrame, count: int) -> DataFrame:
-    """The songs that most often follow each artist, with their `share` of all that follow."""
+def _follower_shares(moves: DataFrame) -> DataFrame:
+    """Each song that follows an artist, with its `share` of all that follow."""
     followers = moves.groupBy("artist", "target").agg(F.sum("transitions").alias("steps"))
     totals = followers.groupBy("artist").agg(F.sum("steps").alias("all_steps"))
-    best = top_per_group(followers, ["artist"], [F.desc("steps"), "target"], count)
-    return best.join(totals, "artist").withColumn("share", F.col("steps") / F.col("all_steps"))
+    share = (F.col("steps") / F.col("all_steps")).alias("share")
+    return spread_join(followers, totals, ["artist"]).select("artist", "target", share)
 
 
 def evaluate_radio(events: DataFrame, learn_before: date, count: int = 10) -> Evaluated:

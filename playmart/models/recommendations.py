@@ -6,7 +6,7 @@ keeps the shuffles narrow, and makes the holes in a user's ranks their most popu
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.analytics.artist_network import artist_affinity
@@ -62,9 +62,11 @@ def recommend_artists(
 
 def _nearest(affinity: DataFrame, neighbours: int) -> DataFrame:
     """The `target` artists most often heard next to each `source`, with the tie's `strength`."""
-    nearest = top_per_group(affinity, ["source"], [F.desc("weight"), "target"], neighbours)
-    strength = F.col("weight") / (_SHRINKAGE + F.sum("weight").over(Window.partitionBy("source")))
-    return nearest.select("source", "target", strength.alias("strength"))
+    ties = checkpointed(affinity)
+    totals = ties.groupBy("source").agg(F.sum("weight").alias("total_weight"))
+    nearest = top_per_group(ties, ["source"], [F.desc("weight"), "target"], neighbours)
+    strength = F.col("weight") / (_SHRINKAGE + F.col("total_weight"))
+    return nearest.join(totals, "source").select("source", "target", strength.alias("strength"))
 
 
 def _best_voted(voters: DataFrame, heard: DataFrame, count: int) -> DataFrame:

@@ -14,11 +14,13 @@ from playmart.star.plays import distinct_events, play_rows
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
 
 
-def listener_segments(events: DataFrame, segments: int = 4, seed: int = 1) -> Evaluated:
+def listener_segments(
+    events: DataFrame, segments: int = 4, seed: int = 1, max_iterations: int = 500
+) -> Evaluated:
     """Cluster users by k-means on the shares of their plays in each part of the day.
 
     Every user weighs the same, however much they play. The metric is the part of the variance
-    between users that the segments explain.
+    between users that the segments explain. Raises RuntimeError if the centres never settle.
     """
     day_part = (utc_hour("ts") / 6).cast("int").alias("day_part")
     in_part = {name: F.col("day_part") == index for index, name in enumerate(DAY_PARTS)}
@@ -33,7 +35,10 @@ def listener_segments(events: DataFrame, segments: int = 4, seed: int = 1) -> Ev
         return reported("listener segments", alike, {"explained_variance": None})
 
     points = shares.withColumn("features", array_to_vector(F.array(*DAY_PARTS)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
+    k_means = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=1e-3)
+    model = k_means.setPredictionCol("segment").fit(points)
+    if model.summary.numIter >= max_iterations:
+        raise RuntimeError(f"the segments were still moving after {max_iterations} iterations")
     explained = 1 - model.summary.trainingCost / overall["scatter"]
     assigned = model.transform(points).drop("features")
     return reported("listener segments", assigned, {"explained_variance": explained})

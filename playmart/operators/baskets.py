@@ -2,8 +2,10 @@
 
 Input rows are (`basket`, `item`). Items too rare to qualify are removed first. In an ordinary
 basket the remaining items meet directly, at most `ORDINARY_BASKET` of them, so the work stays
-proportional to the input. A larger basket is never expanded like that: it is only probed for the
-pairs that can still be in the result. The limit changes the plan and never the answer.
+proportional to the input. A larger basket is probed for the pairs that can still be in the
+result. Where many large baskets overlap, those can be most of their pairs, so the work does grow
+with the square of their size; it is then cut into tiles that spread over all tasks. The limit
+changes the plan and never the answer.
 """
 
 from functools import reduce
@@ -129,7 +131,11 @@ def _pair_occurrences(groups: _Groups, min_shared: int, best: int | None = None)
     )
     if groups.large is None:
         return direct
-    candidates = direct.drop("basket").union(_large_only_pairs(groups.large, min_shared, best))
+    in_large, met = groups.large.select("item").distinct(), direct
+    for side in ("item", "partner"):
+        met = spread_join(met, in_large.toDF(side), [side], "left_semi")
+    only_large = _large_only_pairs(groups.large, min_shared, best)
+    candidates = met.select("item", "partner").union(only_large)
     probes = spread_join(candidates.distinct(), groups.large, ["item"])
     found = spread_join(probes, _as_partners(groups.large), [*_GROUP, "partner"])
     return direct.union(checkpointed(found.select(*direct.columns)))
@@ -149,5 +155,21 @@ def _large_only_pairs(large: DataFrame, min_shared: int, best: int | None) -> Da
         twins = large.groupBy("item").agg(set_fingerprint("basket").alias("baskets"))
         leaders = top_per_group(twins, ["baskets"], ["item"], best + 1)
         partners = spread_join(remaining, leaders.select("item"), ["item"])
-    pairs = spread_join(remaining, _as_partners(partners), _GROUP).where("item <> partner")
+    pairs = tiled_pairs(remaining, partners).where("item <> partner")
     return pairs.select(F.least("item", "partner"), F.greatest("item", "partner"))
+
+
+def tiled_pairs(members: DataFrame, partners: DataFrame, tile: int = ORDINARY_BASKET) -> DataFrame:
+    """Each of the `members` with each of the `partners` in its group, whose `size` both carry.
+
+    A tile joins about `tile` of the former with as many of the latter. The number of tasks is
+    fixed, because Spark would size them by their few input rows and not by their pairs.
+    """
+    blocks = F.ceil(F.col("size") / tile)
+    own, every = F.pmod(F.xxhash64("item"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    keys = [*_GROUP, "across", "down"]
+    filled_columns = partners.select(*_GROUP, own.alias("down")).distinct()
+    left = spread_join(members.select(*_GROUP, "item", own.alias("across")), filled_columns, _GROUP)
+    right = partners.select(*_GROUP, every, own, "item").toDF(*keys, "partner")
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)

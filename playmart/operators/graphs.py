@@ -4,6 +4,7 @@ Neighbours are never gathered into lists, so a node of any degree is fine. The i
 checkpointed, so plans stay short and losing an executor costs at most a few of them.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -21,6 +22,7 @@ _ITERATIONS_PER_CHECKPOINT = 4
 _POOL = -1
 # The most that a row of any table of numbers per node takes.
 _NODE_BYTES = 48
+_ROUNDING = 1e-9
 
 
 class _CodedGraph(NamedTuple):
@@ -147,13 +149,13 @@ def _flows(graph: _CodedGraph, damping: float) -> DataFrame:
     return from_nodes.unionByName(from_pool.withColumn("source", F.lit(_POOL)))
 
 
-def communities(edges: DataFrame, max_iterations: int = 10, settled: float = 0.02) -> DataFrame:
+def communities(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
     """Group the nodes of a weighted graph that lists every edge in both directions.
 
     Returns (`node`, `degree`, `label`). This is label propagation under a modularity penalty
     (Barber and Clark, 2009): a node takes the label that it is tied to most beyond what that
     label's size alone would give, which keeps hubs from drawing everything into one group. It
-    ends once at most the share `settled` of the nodes still move.
+    ends when modularity stops rising, and raises RuntimeError if that takes over `max_iterations`.
     """
     edges, totals = measured(edges, weight=F.sum("weight"))
     degrees = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
@@ -161,24 +163,28 @@ def communities(edges: DataFrame, max_iterations: int = 10, settled: float = 0.0
     # A loop without weight lets every node consider keeping its own label.
     links = graph.edges.union(graph.codes.select("code", "code", F.lit(0)))
     with graph.iterating(links, summed_by="source") as linked:
-        labels = _propagate(linked, totals["weight"] or 1, max_iterations, settled)
+        labels = _propagate(linked, totals["weight"] or 1, max_iterations)
     labelled = graph.codes.join(labels.select(F.col("source").alias("code"), "label"), "code")
     return labelled.select("node", "degree", "label")
 
 
-def _propagate(graph: _CodedGraph, weight: float, max_iterations: int, settled: float) -> DataFrame:
-    """Start every node with a label of its own, and return each `source`'s last `label`."""
+def _propagate(graph: _CodedGraph, weight: float, max_iterations: int) -> DataFrame:
+    """Start every node with a label of its own, and return each `source`'s best `label`."""
     degree, is_own = F.col("degree"), F.col("label") == F.col("own_label")
     others = F.col("volume") - F.when(is_own, degree).otherwise(0)
     penalised_tie = F.col("tie") - degree / weight * others
     labels = graph.codes.select("code", "degree", "code").toDF("source", "degree", "label")
+    modularity = total(F.col("own_tie") - degree / weight * F.col("own_volume")) / weight
+    best, highest = labels, -math.inf
     for done in range(max_iterations):
         # While all nodes are alone the penalty would pair off obscure ones, so hubs go first.
-        best = _best_labels(graph, labels, penalised_tie if done else F.col("tie"))
-        labels, counts = measured(best, moves=F.count_if(~is_own))
-        if counts["moves"] <= settled * graph.size:
-            break
-    return labels
+        moved = _best_labels(graph, labels, penalised_tie if done else F.col("tie"))
+        # An iteration measures the labels that it starts from.
+        following, start = measured(moved, modularity=modularity)
+        if start["modularity"] <= highest + _ROUNDING:
+            return best
+        best, highest, labels = labels, start["modularity"] if done else highest, following
+    raise RuntimeError(f"modularity was still rising after {max_iterations} iterations")
 
 
 def _best_labels(graph: _CodedGraph, labels: DataFrame, gain: Column) -> DataFrame:
@@ -194,6 +200,9 @@ def _best_labels(graph: _CodedGraph, labels: DataFrame, gain: Column) -> DataFra
         graph.join_nodes(ties, sized.toDF("source", "own_label", "own_volume", "degree"), "source")
         # Two lone nodes would swap labels for ever, so a lone node only joins a larger group.
         .where("own_volume > degree OR (volume, label) >= (own_volume, own_label)")
-        .groupBy("source", "degree", "own_label")
-        .agg(F.max_by("label", F.struct(gain, "volume", "label")).alias("label"))
+        .groupBy("source", "degree", "own_label", "own_volume")
+        .agg(
+            F.max_by("label", F.struct(gain, "volume", "label")).alias("label"),
+            total("tie", where=F.col("label") == F.col("own_label")).alias("own_tie"),
+        )
     )

@@ -20,14 +20,15 @@ Plan = Callable[[DataFrame], DataFrame]
 
 
 def by_key_size(rows: DataFrame, key: str, ordinary: Plan, hot: Plan) -> DataFrame:
-    """Apply `hot` to the rows of the most frequent non-null keys, and `ordinary` to the rest.
+    """Apply `hot` to the rows of the most frequent keys, null too, and `ordinary` to the rest.
 
     Both must give the same result. Only `ordinary` may send all rows of a key to one task.
     """
     hot_keys = _largest_keys(rows, key)
     if not hot_keys:
         return ordinary(rows)
-    is_hot = F.col(key).isin(hot_keys)
+    listed = F.col(key).isin([value for value in hot_keys if value is not None])
+    is_hot = F.when(F.isnull(key), None in hot_keys).otherwise(listed)
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 

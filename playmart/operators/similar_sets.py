@@ -1,5 +1,9 @@
 """Finding all pairs of similar sets without comparing all pairs.
 
+`likely_similar_sets` joins on MinHash bands (Broder, 1997), so unlike sets almost never meet
+however small the universe of members is. It misses a few pairs close to the threshold.
+
+`similar_sets` misses none, but slows down when even the rarest members have many owners.
 List every set with its rarest members first. Two sets that overlap enough must then share members
 near the start of both lists, so only those rare members are joined on, and members that nearly
 everyone has never bring two sets together. This is the filter of Xiao et al., "Efficient
@@ -9,6 +13,8 @@ et al. (2012) do. It loses no pair, and every candidate is verified on the whole
 A set stays spread over rows from start to end, so sets of any size take part in full.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +27,38 @@ from playmart.scratch import checkpointed
 _EVIDENCE = 0.1
 # Keeps a bound that is a whole number from being rounded up by floating-point error.
 _SLACK = 1e-6
+HASHES_PER_BAND = 4
+
+
+def likely_similar_sets(
+    rows: DataFrame, threshold: float, min_size: int = 1, recall: float = 0.98
+) -> DataFrame:
+    """Like `similar_sets`, finding a pair at the threshold with the chance `recall`, others better.
+
+    Every pair returned qualifies, and its figures are exact.
+    """
+    members = rows.select("owner", "member").distinct()
+    sized = with_group_totals(members, ["owner"], F.count("*").alias("size"))
+    listed = checkpointed(sized.where(F.col("size") >= min_size))
+    candidates = band_collisions(listed, threshold, recall).distinct()
+    return _verified(candidates, listed, threshold)
+
+
+def band_collisions(listed: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """The sets `a` and `b` with their sizes, once for each band in which all MinHashes agree."""
+    miss = max(1 - threshold**HASHES_PER_BAND, _SLACK)
+    bands = F.explode(F.sequence(F.lit(1), F.lit(math.ceil(math.log(1 - recall, miss)))))
+    least = (F.min(F.xxhash64("digest", "band", F.lit(row))) for row in range(HASHES_PER_BAND))
+    keyed = checkpointed(
+        listed.select("owner", "size", F.xxhash64("member").alias("digest"))
+        .withColumn("band", bands)
+        .groupBy("owner", "size", "band")
+        .agg(F.xxhash64(*least).alias("bucket"))
+        .drop("band")
+    )
+    sides = keyed.toDF("a", "size_a", "bucket"), keyed.toDF("b", "size_b", "bucket")
+    pairs = spread_join(*sides, ["bucket"]).where("(size_a, a) < (size_b, b)")
+    return pairs.where(F.col("size_a") + _SLACK >= threshold * F.col("size_b")).drop("bucket")
 
 
 def similar_sets(rows: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
@@ -36,9 +74,11 @@ def similar_sets(rows: DataFrame, threshold: float, min_size: int = 1) -> DataFr
         .select("owner", "member", "position", F.col("group_size").alias("size"))
         .where(F.col("size") >= min_size)
     )
-    probes = spread_join(
-        _candidates(listed, threshold), listed.select(F.col("owner").alias("a"), "member"), ["a"]
-    )
+    return _verified(_candidates(listed, threshold), listed, threshold)
+
+
+def _verified(candidates: DataFrame, listed: DataFrame, threshold: float) -> DataFrame:
+    probes = spread_join(candidates, listed.select(F.col("owner").alias("a"), "member"), ["a"])
     either = F.col("size_a") + F.col("size_b") - F.col("shared")
     return (
         spread_join(probes, listed.select(F.col("owner").alias("b"), "member"), ["b", "member"])

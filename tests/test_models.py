@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from playmart.analytics import artist_network
 from playmart.models import expected_sql, forecast, next_month, queries, radio
+from playmart.models.evaluation import reported
 from playmart.models.recommendations import recommend_artists
 from playmart.models.release_years import estimate_years
+from playmart.models.segments import listener_segments
 from playmart.sources.landed import read_landed
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.feeds import event, frame, millis
@@ -174,15 +176,46 @@ def test_radio_lists_are_ranked_and_never_repeat_their_seed(spark, data_dir):
     for seed, entries in lists.items():
         positions, followers, scores = zip(*entries)
         assert positions == tuple(range(1, len(set(followers) - {seed}) + 1))
-        assert len(entries) <= 10 and list(scores) == sorted(scores, reverse=True)
-        assert 0 < sum(scores) <= 1 + 1e-9
+        assert len(entries) == min(10, len(lists) - 1)
+        assert list(scores) == sorted(scores, reverse=True) and sum(scores) <= 1 + 1e-9
+
+
+def test_radio_scores_are_the_whole_blend(spark):
+    order = [(f"a{n % 3}", f"s{n}") for n in np.random.default_rng(0).integers(40, size=400)]
+    plays = [event(artist=a, song=s, ts=ts) for ts, (a, s) in enumerate(order)]
+    moves = Counter((a, b) for a, b in zip(order, order[1:]) if a != b)
+
+    def score(seed: tuple, follower: tuple) -> float:
+        after_artist = [b for a, b in moves.elements() if a[0] == seed[0]]
+        borrowed = 100 * after_artist.count(follower) / len(after_artist)
+        return (moves[seed, follower] + borrowed) / (sum(moves[seed, b] for b in set(order)) + 100)
+
+    expected = [
+        (seed[1], position, value)
+        for seed in set(order)
+        for scores in [sorted(score(seed, other) for other in set(order) - {seed})]
+        for position, value in enumerate(scores[:-11:-1], start=1)
+    ]
+    lists = radio.song_neighbours(frame(spark, "log_events", plays))
+    assert_same_rows(rows_of(lists, "song", "position", "score"), expected)
+
+
+def test_metrics_are_shown_without_any_logging_setup(spark, capsys, caplog):
+    with caplog.at_level("WARNING", "playmart"):
+        reported("model", spark.range(0), {"error": 0.5})
+    assert "model: error = 0.5" in capsys.readouterr().err
+
+
+def test_segments_that_do_not_settle_are_refused(events):
+    with pytest.raises(RuntimeError, match="still moving"):
+        listener_segments(events, max_iterations=1)
 
 
 def test_radio_follows_the_direction_of_play(spark):
     order = [("Ada", "Tide"), ("Bo", "Ebb"), ("Cy", "Flow")]
     plays = [event(artist=a, song=s, ts=ts) for ts, (a, s) in enumerate(order)] * 2
     lists = radio.song_neighbours(frame(spark, "log_events", plays))
-    assert rows_of(lists, "song", "next_song", "transitions") == [
+    assert rows_of(lists.where("score > 0"), "song", "next_song", "transitions") == [
         ("Ebb", "Flow", 1),
         ("Tide", "Ebb", 1),
     ]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators import baskets, graphs, hot_keys, sequences
 from playmart.operators.serial import with_position, with_serial
-from playmart.operators.similar_sets import similar_sets
+from playmart.operators.similar_sets import band_collisions, similar_sets
 from playmart.operators.typos import join_within_one_edit
 from playmart.session import session_settings
 from tests.compare import NO_BROADCASTS, assert_same_rows, rows_of
@@ -129,6 +129,26 @@ def test_every_text_within_one_edit_is_found(spark):
     assert set(rows_of(join_within_one_edit(left, "a", right, "b", []))) == expected
 
 
+@pytest.mark.parametrize("nulls, others", [(5, 2), (6, 2), (2, 6), (6, 6)])
+def test_null_keys_are_kept_on_both_sides_of_the_hot_limit(spark, nulls, others):
+    rows = table(spark, zip([None] * nulls + ["a"] * others + ["b"]), "key")
+    with hot_beyond(spark, 5):
+        planned = hot_keys.by_key_size(
+            rows,
+            "key",
+            ordinary=lambda part: part.groupBy("key", F.lit(False).alias("hot")).count(),
+            hot=lambda part: part.groupBy("key", F.lit(True).alias("hot")).count(),
+        )
+    expected = [(None, nulls > 5, nulls), ("a", others > 5, others), ("b", False, 1)]
+    assert rows_of(planned) == expected
+
+
+def test_communities_that_do_not_settle_are_refused(spark):
+    edges = table(spark, [(0, 1, 1), (1, 0, 1)], "source", "target", "weight")
+    with pytest.raises(RuntimeError, match="still rising"):
+        graphs.communities(edges, max_iterations=2)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(1).sample(range(2000), 2000)
     rising = range(3000, 3500)
@@ -208,6 +228,33 @@ def test_frequent_sets_are_exact_for_any_basket_limit(spark, ordinary_basket):
     assert rows_of(found) == sorted(entry for entry in counts.items() if entry[1] >= 4)
 
 
+def test_many_overlapping_large_baskets_stay_exact_and_spread_over_tasks(spark):
+    rng, sizes = random.Random(8), [600, *range(260, 370, 10)]
+    rows = [(b, item, n) for b, n in enumerate(sizes) for item in rng.sample(range(700), n)]
+    held, expected = grouped((item, basket) for basket, item, _ in rows), []
+    for item, own in held.items():
+        shared = ((p, other) for p, other in held.items() if p != item and len(own & other) >= 2)
+        best = sorted((-len(own & other) / len(own | other), p) for p, other in shared)[:3]
+        expected += [(item, position, p) for position, (_, p) in enumerate(best, start=1)]
+    members = table(spark, rows, "basket", "item", "size").withColumn("stem", F.lit(0))
+    found = baskets.most_similar_items(members, 3, 2)
+    assert rows_of(found, "item", "position", "partner") == sorted(expected)
+
+    with session_settings(spark, {**NO_BROADCASTS, "spark.sql.shuffle.partitions": "32"}):
+        pairs = baskets.tiled_pairs(members, members, tile=64)
+        loads = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == sum(size**2 for size in sizes) and max(loads) < 0.06 * sum(loads)
+
+
+@pytest.mark.parametrize("owners", [1000, 2000, 4000])
+def test_bands_bring_few_sets_together_on_a_fixed_universe(spark, owners):
+    """Joining on members would give 450 rows per owner for the smallest number already."""
+    rows = spark.range(30 * owners).selectExpr(
+        "id DIV 30 AS owner", "pmod(xxhash64(id), 1000) AS member", "30 AS size"
+    )
+    assert band_collisions(rows, threshold=0.4, recall=0.98).count() < owners
+
+
 def test_two_huge_baskets_are_not_expanded_into_pairs(spark):
     rows = spark.range(200_000).selectExpr("id % 2 AS basket", "id DIV 2 AS item")
     found = baskets.most_similar_items(rows, 2, 2).groupBy("partner", "similarity").count()
