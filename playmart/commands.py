@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.analytics import queries as analytics_queries
 from playmart.analytics import star_reports
+from playmart.files import escape_glob
 from playmart.models import queries as model_queries
 from playmart.plans import (
     checked_loads,
@@ -20,11 +21,14 @@ from playmart.plans import (
     lake_export,
     resumable_load,
     serving,
+    upkeep,
 )
 from playmart.plans import queries as load_queries
 from playmart.plans.csv_consolidation import consolidate_csv_folder
 from playmart.plans.hourly_refresh import refresh_star_from_folders
+from playmart.plans.incremental_load import load_delivery
 from playmart.plans.landing import land_feeds
+from playmart.plans.log_archive import archive_log_folder
 from playmart.plans.schema_reset import reset_star
 from playmart.plans.star_load import load_star_from_folders
 from playmart.plans.warehouse_load import load_warehouse_from_folders
@@ -33,6 +37,7 @@ from playmart.quality import queries as quality_queries
 from playmart.quality.accounting import check_foreign_keys
 from playmart.quality.profiling import column_profile
 from playmart.sinks import load_modes
+from playmart.sinks.manifest import StoreError
 from playmart.sinks.store import Store
 from playmart.sources import folders
 from playmart.sources.json_feeds import parse_songs
@@ -75,6 +80,37 @@ def upsert_users(spark: SparkSession, data_dir: str, location: str) -> DataFrame
     return dimension_loads.upsert_users(Store(spark, location), events).groupBy("action").count()
 
 
+def add_delivery(spark: SparkSession, number: str, data_dir: str, location: str) -> dict[str, int]:
+    """Add a numbered delivery of songs and logs to the star, once."""
+    feeds = read_log_and_catalog(spark, data_dir)
+    return load_delivery(Store(spark, location), int(number), *feeds)
+
+
+def erase(
+    spark: SparkSession, id_file: str, location: str, tables: str = "users,songplays"
+) -> None:
+    """Erase the users listed in a text file, an id per line; fail while old files are left."""
+    ids = spark.read.csv(escape_glob(id_file), "user_id bigint", mode="FAILFAST")
+    if left := upkeep.erase_users(Store(spark, location), tables.split(","), ids):
+        raise StoreError(f"the tables are rewritten; to finish, remove {' '.join(left)}")
+
+
+def tidy(
+    spark: SparkSession,
+    location: str,
+    table: str,
+    sort_column: str,
+    target_bytes: int = upkeep.TARGET_FILE_BYTES,
+) -> list[str]:
+    """Rewrite the partitions of a table whose files are small or out of order."""
+    return upkeep.compact_partitions(Store(spark, location), table, sort_column, target_bytes)
+
+
+def resolved(spark: SparkSession, location: str) -> DataFrame:
+    """Show the fact rows that have both a song and an artist."""
+    return inspection.resolved_plays(read_star(Store(spark, location)).songplays)
+
+
 def append_plays(spark: SparkSession, data_dir: str, location: str) -> None:
     """Append all matched plays to the fact, continuing its serial key."""
     fact_loads.append_with_serial(Store(spark, location), *read_log_and_catalog(spark, data_dir))
@@ -172,8 +208,10 @@ def run_query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
 
 
 def table_folders(spark: SparkSession, location: str, table: str) -> list[str]:
-    """List the folders that hold a table's current rows, for other tools to read."""
-    return Store(spark, location).folders(table)
+    """Fold pending upserts into a table and list its folders, for other tools to read."""
+    store = Store(spark, location)
+    store.fold_changes(table)
+    return store.folders(table)
 
 
 def unused_folders(spark: SparkSession, location: str) -> list[str]:
@@ -199,12 +237,15 @@ COMMANDS = {
     "refresh": refresh_star_from_folders,
     "export-songs": lake_export.export_songs_from_root,
     "export-logs": lake_export.export_logs_from_root,
+    "publish": lake_export.publish_lake_from_root,
+    "archive": archive_log_folder,
     "consolidate": consolidate_csv_folder,
     "serve": serving.serve_from_folder,
     "look-up": look_up,
     "drop-serving": drop_serving,
     "follow-logs": follow_logs,
     "land": land_feeds,
+    "add-delivery": add_delivery,
     "merge-catalog": merge_catalog,
     "upsert-users": upsert_users,
     "append-plays": append_plays,
@@ -223,6 +264,9 @@ COMMANDS = {
     "folders": table_folders,
     "unused": unused_folders,
     "compact": compact,
+    "tidy": tidy,
+    "erase": erase,
+    "resolved": resolved,
     "files": folders.list_files,
     "explore": explore,
 }

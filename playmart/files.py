@@ -75,6 +75,25 @@ class Folder:
         found = self._glob(pattern)
         return self._relative(found[-1], pattern) if found else None
 
+    def filled_files(self, pattern: str) -> dict[str, int]:
+        """The files with content that match a glob pattern, and when each changed, in epoch ms."""
+        found = (status for status in self._glob(pattern) if status.isFile() and status.getLen())
+        return {self._relative(status, pattern): status.getModificationTime() for status in found}
+
+    def size(self, relative: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._system.getContentSummary(self._path(relative)).getLength()
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder; raise OSError if the target exists or the rename fails."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target} in {self.location}")
+
+    def remove_own(self, relative: str) -> None:
+        """Remove a subfolder that the caller has created under a random name in this run."""
+        self._system.delete(self._path(relative), True)
+
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._system.open(self._path(relative))) as stream:

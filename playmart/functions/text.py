@@ -25,6 +25,13 @@ def region_of(location: ColumnOrName) -> Column:
     return F.when(location.contains(",") & (tail != ""), tail).otherwise("unknown")
 
 
+def plain_path(url: ColumnOrName) -> Column:
+    """The path of a file's URL, without scheme, host or escapes."""
+    encoded = F.regexp_replace(url, "^[^:]+:(//[^/]*)?", "")
+    # In a path, unlike in a web form, '+' does not stand for a space.
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def path_depth(path: ColumnOrName) -> Column:
     """The number of folders in a relative path."""
     return F.size(F.split(path, "/")) - 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart.schemas import camel_case
 from playmart.scratch import spooled
-from playmart.sinks.store import Store
+from playmart.sinks.exports import ExportFolder
 from playmart.sinks.table import Table
 from playmart.sources.event_csv import CSV_DIALECT, read_event_csv
 from playmart.sources.rejects import REJECT_COLUMNS, rejected, rejects_table
@@ -42,17 +42,17 @@ CONSOLIDATED_EVENTS = Table(
 
 def consolidate_csv_folder(spark: SparkSession, csv_folder: str, location: str) -> dict[str, int]:
     """Merge the CSV files below a folder into one data set of the rows that name an artist."""
-    return consolidate_events(Store(spark, location), read_event_csv(spark, csv_folder))
+    return consolidate_events(ExportFolder(spark, location), read_event_csv(spark, csv_folder))
 
 
-def consolidate_events(store: Store, records: DataFrame) -> dict[str, int]:
+def consolidate_events(output: ExportFolder, records: DataFrame) -> dict[str, int]:
     """Replace the consolidated CSV data set: a header on each part, and every field quoted.
 
     Values stay the text they were, junk included. Malformed records are set aside. Returns the
     number of files that held records, of records read and of records written.
     """
     is_kept = F.isnull("reason") & F.isnotnull("artist")
-    with spooled(records.select(*REJECT_COLUMNS, *KEPT_FIELDS)) as parsed, store.transaction():
+    with spooled(records.select(*REJECT_COLUMNS, *KEPT_FIELDS)) as parsed:
         kept = parsed.where(is_kept).select(*KEPT_FIELDS).toDF(*CONSOLIDATED_EVENTS.columns)
         counts = parsed.agg(
             F.count_distinct("source_file").alias("files_read"),
@@ -60,15 +60,15 @@ def consolidate_events(store: Store, records: DataFrame) -> dict[str, int]:
             F.count_if(is_kept).alias("records_written"),
         )
         report, *_ = in_parallel(
-            store.spark,
+            output.spark,
             lambda: counts.first().asDict(),
-            lambda: store.replace(CONSOLIDATED_EVENTS, kept),
-            lambda: store.replace(rejects_table(CONSOLIDATED_EVENTS.name), rejected(parsed)),
+            lambda: output.replace(CONSOLIDATED_EVENTS, kept),
+            lambda: output.replace(rejects_table(CONSOLIDATED_EVENTS.name), rejected(parsed)),
         )
     log.info("kept %(records_written)d of %(records_read)d records in %(files_read)d files", report)
     return report
 
 
-def read_consolidated(store: Store) -> DataFrame:
+def read_consolidated(output: ExportFolder) -> DataFrame:
     """Read the consolidated CSV files back, under the event fields' column names."""
-    return store.read(CONSOLIDATED_EVENTS.name).toDF(*KEPT_FIELDS)
+    return output.read(CONSOLIDATED_EVENTS).toDF(*KEPT_FIELDS)

@@ -47,6 +47,9 @@ def upsert_users(store: Store, events: DataFrame) -> DataFrame:
     A new user gets the names of their first play. A stored user changes only in level, to that
     of their last play by event time. Returns the merged table with each user's `action`:
     'inserted', 'updated' or 'unchanged'.
+
+    The table keeps no times, so events older than an earlier merge's do overwrite its levels. For
+    deliveries that may come late, use `incremental_load.load_delivery`.
     """
     stored = stored_rows(store, USERS).alias("stored")
     seen = dimensions.current_users(complete_plays(events)).alias("seen")

@@ -282,3 +282,113 @@ verdicts AS (
         THEN 'duplicate_key' END) AS reason
     FROM faults)
 SELECT source_file, song_id, reason IS NULL AS accepted, reason FROM verdicts"""
+
+_DELIVERY = "1 + (landed_at >= '2018-12-01')::int + (landed_at >= '2019-01-01')::int"
+
+INCREMENTAL_STAR = f"""
+WITH records AS (
+    SELECT *, {_DELIVERY} AS known_from FROM song_records
+    WHERE song_id IS NOT NULL AND title IS NOT NULL AND duration IS NOT NULL
+      AND artist_id IS NOT NULL AND artist_name IS NOT NULL),
+songs AS (
+    SELECT song_id, title, artist_id, year, duration, known_from FROM records
+    QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY known_from, source_file) = 1),
+artists AS (
+    SELECT artist_id, first(artist_name ORDER BY known_from, source_file) AS artist_name
+    FROM records GROUP BY 1),
+logged AS (SELECT *, {_DELIVERY} AS delivery FROM log_events WHERE {IS_COMPLETE_PLAY}),
+plays AS (
+    SELECT *, row_number() OVER () AS play
+    FROM (SELECT DISTINCT delivery, source_file, {EVENT_COLUMNS} FROM logged)),
+seen AS (
+    SELECT user_id, last(level ORDER BY ts, item_in_session, source_file, line_no) AS current_level,
+           first(last_name ORDER BY delivery, ts, item_in_session, source_file, line_no) AS name
+    FROM logged GROUP BY 1)
+SELECT delivery, epoch_ms(ts) AS start_time, user_id, session_id, plays.level, song_id, artist_id,
+       year, IF(kept.user_id IS NULL, name, kept.last_name) AS last_name, current_level
+FROM plays JOIN (FROM songs JOIN artists USING (artist_id))
+       ON {IS_EXACT_MATCH} AND known_from <= delivery
+     JOIN seen USING (user_id) LEFT JOIN stored_users AS kept USING (user_id)
+QUALIFY row_number() OVER (PARTITION BY play ORDER BY song_id) = 1"""
+
+REPUBLISHED_LAKE = f"""
+WITH songs AS {_LAKE_SONGS},
+plays AS (
+    SELECT *, year(epoch_ms(ts))::int AS y, month(epoch_ms(ts))::int AS m FROM {READABLE_LOG}
+    WHERE page = 'NextSong' AND regexp_full_match(source_file, 'log_data(/[^/]*){{3}}'))
+SELECT *, count(*) AS row_count FROM (
+    SELECT 'time' AS table_name, y AS year, m AS month FROM plays
+    UNION ALL SELECT 'songplays', y, m FROM plays JOIN songs ON artist = artist_name
+              WHERE user_id IS NOT NULL
+    UNION ALL SELECT 'songs', year, NULL FROM songs
+    UNION ALL SELECT 'artists', NULL, NULL FROM songs WHERE landed_at < '2018-12-01'
+    UNION ALL SELECT 'users', NULL, NULL FROM plays WHERE landed_at < '2018-12-01')
+GROUP BY ALL"""
+
+ARCHIVED_LINES = f"""
+SELECT source_file, line_no, page, ts,
+    IF(json_type(doc, 'appVersion') = 'VARCHAR', doc ->> 'appVersion', NULL) AS app_version,
+    IF(json_type(doc, 'offline') = 'BOOLEAN', (doc ->> 'offline') = 'true', NULL) AS offline,
+    IF(json_type(doc, '$.trial.page') = 'VARCHAR', doc ->> '$.trial.page', NULL) AS trial_page,
+    IF(json_type(doc, '$.trial.arm') LIKE '%BIGINT',
+       TRY_CAST(doc ->> '$.trial.arm' AS bigint), NULL) AS trial_arm,
+    IF(json_type(doc, 'tags') = 'ARRAY', list_transform(
+        json_extract(doc, '$.tags[*]'),
+        lambda tag: IF(json_type(tag) = 'VARCHAR', tag ->> '$', NULL)), NULL) AS tags
+FROM (SELECT *, TRY_CAST(raw_text AS JSON) AS doc FROM {READABLE_LOG})"""
+
+_EVENT_MONTH = "coalesce(strftime(epoch_ms(ts), '%Y-%m'), 'undated')"
+
+ERASURE_RECEIPT = f"""
+WITH active AS (
+    SELECT user_id FROM log_events WHERE epoch_ms(ts) >= '2019-01-01' AND user_id IS NOT NULL),
+marked AS (
+    SELECT *, user_id IS NOT NULL AND user_id NOT IN (FROM active) AS erased FROM (
+        SELECT 'users' AS table_name, 'all' AS period, user_id FROM stored_users
+        UNION ALL SELECT 'events', {_EVENT_MONTH}, user_id FROM log_events))
+SELECT table_name, period, count(*) AS rows_before, count(*) FILTER (NOT erased) AS rows_after,
+       count(DISTINCT user_id) FILTER (erased) AS users_erased
+FROM marked GROUP BY ALL"""
+
+RECLAIMED_ROWS = f"""
+WITH plays AS (
+    SELECT {EVENT_COLUMNS}, count(*) AS copies FROM log_events
+    WHERE page = 'NextSong' AND ts IS NOT NULL GROUP BY ALL)
+SELECT position, action, action <> 'drop' AS table_exists,
+       coalesce(n, 0)::bigint AS live_rows, live_rows AS disk_rows
+FROM (
+    SELECT 1 AS position, 'load' AS action, sum(copies) AS n FROM plays
+    UNION ALL SELECT 2, 'replace_month', sum(IF({_EVENT_MONTH} = '2018-12', 1, copies)) FROM plays
+    UNION ALL SELECT 3, 'truncate', 0
+    UNION ALL SELECT 4, 'reload', count(*) FROM plays
+    UNION ALL SELECT 5, 'drop', 0)"""
+
+EVENT_MONTHS = f"""
+SELECT {_EVENT_MONTH} AS month, count(*) AS row_count, count(DISTINCT source_file) AS source_files,
+       epoch_ms(min(ts)) AS first_event, epoch_ms(max(ts)) AS last_event
+FROM log_events GROUP BY 1"""
+
+SORT_KEY_RANGES = f"""
+WITH keyed AS (
+    SELECT 'users' AS table_name, first_name AS sort_value FROM (
+        SELECT DISTINCT user_id, first_name, last_name, gender, level FROM log_events
+        WHERE user_id IS NOT NULL)
+    UNION ALL SELECT DISTINCT 'time', strftime(epoch_ms(ts), '%Y-%m-%d %H:%M:%S.%g')
+              FROM log_events WHERE ts IS NOT NULL
+    UNION ALL SELECT 'songs', title FROM (
+        SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_records
+        WHERE song_id IS NOT NULL AND title IS NOT NULL AND duration IS NOT NULL)
+    UNION ALL SELECT 'artists', name FROM (
+        SELECT DISTINCT {_ARTIST_COLUMNS} FROM song_records
+        WHERE artist_id IS NOT NULL AND artist_name IS NOT NULL))
+SELECT table_name, sort_value, last_position - n + 1 AS first_position, last_position FROM (
+    SELECT *, (sum(n) OVER (PARTITION BY table_name ORDER BY sort_value NULLS LAST))::bigint
+              AS last_position
+    FROM (SELECT *, count(*) AS n FROM keyed GROUP BY ALL))"""
+
+RESOLVED_SONGPLAYS_WITHOUT_IDS = f"""
+SELECT {FACT_COLUMNS} FROM {DISTINCT_EVENTS} JOIN (
+    FROM song_records QUALIFY row_number() OVER (
+        PARTITION BY title, artist_name, duration ORDER BY song_id NULLS LAST, source_file) = 1)
+    ON {IS_EXACT_MATCH}
+WHERE {IS_USER_PLAY} AND song_id IS NOT NULL AND artist_id IS NOT NULL"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.clock import instant
 from playmart.operators.joins import unseen
+from playmart.operators.ranking import first_per_key
 from playmart.operators.serial import with_serial
 from playmart.schemas import EVENT_TYPES, FILE_ORDER
 from playmart.scratch import spooled
@@ -17,7 +18,14 @@ from playmart.sinks.load_modes import merge_partitions
 from playmart.sinks.store import Store
 from playmart.sinks.table import Table
 from playmart.star.facts import FACT_FIELDS, songplay_rows, with_month
-from playmart.star.matching import MATCH_KEY, SONG_IDS, first_match, matched_plays, song_lookup
+from playmart.star.matching import (
+    MATCH_KEY,
+    SONG_IDS,
+    as_logged,
+    first_match,
+    matched_plays,
+    song_lookup,
+)
 from playmart.star.plays import distinct_events, play_rows
 from playmart.star.tables import MONTHLY_SONGPLAYS, PLAY_COLUMNS, SONGPLAYS
 from playmart.steps import in_parallel
@@ -39,11 +47,11 @@ def append_with_serial(store: Store, events: DataFrame, records: DataFrame) -> N
     rows = songplay_rows(matched, *ARRIVAL_ORDER)
     with store.transaction():
         store.require_same_shape(SONGPLAYS)
-        first_id = _greatest_songplay_id(store) + 1
+        first_id = greatest_songplay_id(store) + 1
         store.append(SONGPLAYS, with_serial(rows, "songplay_id", first_id, ARRIVAL_ORDER))
 
 
-def _greatest_songplay_id(store: Store) -> int:
+def greatest_songplay_id(store: Store) -> int:
     """Ids rise from load to load, so only the latest load that has rows needs to be read."""
     for load in reversed(store.loads(SONGPLAYS.name)):
         (greatest,) = store.read_load(SONGPLAYS, load).agg(F.max("songplay_id")).first()
@@ -76,6 +84,20 @@ def load_keeping_unmatched(store: Store, events: DataFrame, records: DataFrame)
     store.split(timed, MATCHED_PLAYS, UNMATCHED_PLAYS, F.isnull("song_id"))
 
 
+def load_all_plays(store: Store, events: DataFrame, records: DataFrame) -> None:
+    """Replace the fact by all distinct plays, with null ids where they match no record.
+
+    Here a record may also lack an id, but one without a song id wins only if all others do too.
+    """
+    candidates = as_logged(records, *SONG_IDS, "source_file")
+    ranked = candidates.withColumn("is_nameless", F.isnull("song_id"))
+    lookup = first_per_key(ranked, MATCH_KEY, ["is_nameless", "song_id", "source_file"], SONG_IDS)
+    plays = distinct_events(play_rows(events, "ts", "user_id"), *MATCH_KEY, *FACT_FIELDS)
+    rows = songplay_rows(first_match(plays, lookup, "left"))
+    # The task that writes a row also numbers it, so a retried task cannot repeat an id.
+    store.replace(SONGPLAYS, rows.withColumn("songplay_id", F.monotonically_increasing_id()))
+
+
 def repair_fact(store: Store, new_records: DataFrame) -> DataFrame:
     """Move the waiting plays that a new catalog delivery matches into the fact; return them.
 

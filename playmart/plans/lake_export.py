@@ -1,12 +1,13 @@
 """The data lake export: the feeds as Parquet tables, with nothing merged or made distinct.
 
 Under the input root, songs lie in `song_data/X/Y/Z/` and logs in `log_data/yyyy/mm/`. Files at
-any other depth, such as resent copies in subfolders, are left out.
+any other depth, such as resent copies in subfolders, are left out. Each table lies at
+`<output root>/<table>`, where any Parquet reader can open it.
 """
 
 import logging
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import Weekdays
 from playmart.functions.text import lies_below
 from playmart.scratch import spooled
-from playmart.sinks.store import Store
-from playmart.sources.folders import LOG_ROOT, SONG_ROOT, read_lines, read_whole_files
+from playmart.sinks.exports import ExportFolder
+from playmart.sinks.store import TableExistsError
+from playmart.sources.folders import LOG_ROOT, SONG_ROOT, read_at_depth
 from playmart.sources.json_feeds import parse_log, parse_songs
 from playmart.sources.rejects import usable
 from playmart.star.dimensions import artist_rows, song_rows, time_rows, user_rows
@@ -47,18 +49,49 @@ def export_songs_from_root(
     spark: SparkSession, input_root: str, output_root: str, artist_folders: bool = False
 ) -> None:
     """Turn the song files under `input_root` into a lake's songs and artists tables."""
-    song_files = read_whole_files(spark, f"{input_root}/{SONG_ROOT}")
-    export_songs(Store(spark, output_root), song_files, artist_folders)
+    song_files = _song_files(spark, input_root)
+    export_songs(ExportFolder(spark, output_root), song_files, artist_folders)
 
 
 def export_logs_from_root(spark: SparkSession, input_root: str, output_root: str) -> None:
     """Turn the logs under `input_root` into a lake's users, time and songplays tables."""
-    song_files = read_whole_files(spark, f"{input_root}/{SONG_ROOT}")
-    log_lines = read_lines(spark, f"{input_root}/{LOG_ROOT}")
-    export_logs(Store(spark, output_root), song_files, log_lines)
+    song_files = _song_files(spark, input_root)
+    log_lines = _log_lines(spark, input_root)
+    export_logs(ExportFolder(spark, output_root), song_files, log_lines)
 
 
-def export_songs(store: Store, song_files: DataFrame, artist_folders: bool = False) -> None:
+def publish_lake_from_root(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
+    """Export all five tables, also over an earlier export, and count what then lies there."""
+    lake = ExportFolder(spark, output_root)
+    publish_lake(lake, _song_files(spark, input_root), _log_lines(spark, input_root))
+    return lake_contents(lake)
+
+
+def publish_lake(lake: ExportFolder, song_files: DataFrame, log_lines: DataFrame) -> list[str]:
+    """Export the songs and then the logs. Returns the tables that were refused as existing."""
+    refused = []
+    for export in (export_songs, partial(export_logs, log_lines=log_lines)):
+        try:
+            export(lake, song_files)
+        except ExportError as error:
+            if not all(isinstance(cause, TableExistsError) for cause in error.failures.values()):
+                raise
+            refused += error.failures
+    return refused
+
+
+def lake_contents(lake: ExportFolder) -> DataFrame:
+    """The `row_count` in the files of each table, by the `year` and `month` folders that it has."""
+    counts = (
+        lake.read(table)
+        .groupBy(F.lit(table.name).alias("table_name"), *table.partition_by)
+        .agg(F.count("*").alias("row_count"))
+        for table in (SONGPLAYS_BY_MONTH, TIME_BY_MONTH, SONGS_BY_YEAR, USERS, ARTISTS)
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts)
+
+
+def export_songs(lake: ExportFolder, song_files: DataFrame, artist_folders: bool = False) -> None:
     """Write one songs row and one artists row per readable file.
 
     Songs replace earlier output. They lie in year folders, clustered by artist; a folder for
@@ -70,13 +103,13 @@ def export_songs(store: Store, song_files: DataFrame, artist_folders: bool = Fal
     songs_table = SONGS_IN_ARTIST_FOLDERS if artist_folders else SONGS_BY_YEAR
     with spooled(parsed) as records:
         _export(
-            store,
-            songs=lambda: store.replace(songs_table, song_rows(records)),
-            artists=lambda: store.write_once(ARTISTS, artist_rows(records)),
+            lake,
+            songs=lambda: lake.replace(songs_table, song_rows(records)),
+            artists=lambda: lake.write_once(ARTISTS, artist_rows(records)),
         )
 
 
-def export_logs(store: Store, song_files: DataFrame, log_lines: DataFrame) -> None:
+def export_logs(lake: ExportFolder, song_files: DataFrame, log_lines: DataFrame) -> None:
     """Write a users and a time row per play, and a fact row per play and song of its artist.
 
     Time and songplays lie in month folders and replace earlier output. Users are written once
@@ -87,27 +120,35 @@ def export_logs(store: Store, song_files: DataFrame, log_lines: DataFrame) -> No
     events = usable(parse_log(lines, text_columns=["page", *fields]))
     with spooled(play_rows(events).select(*fields)) as plays:
         _export(
-            store,
-            songplays=lambda: _write_songplays(store, plays, _song_records(song_files)),
-            users=lambda: store.write_once(USERS, user_rows(plays)),
-            time=lambda: store.replace(TIME_BY_MONTH, time_rows(plays, Weekdays.SUNDAY_1)),
+            lake,
+            songplays=lambda: _write_songplays(lake, plays, _song_records(song_files)),
+            users=lambda: lake.write_once(USERS, user_rows(plays)),
+            time=lambda: lake.replace(TIME_BY_MONTH, time_rows(plays, Weekdays.SUNDAY_1)),
         )
 
 
+def _song_files(spark: SparkSession, input_root: str) -> DataFrame:
+    return read_at_depth(spark, f"{input_root}/{SONG_ROOT}", SONG_DEPTH, whole=True)
+
+
+def _log_lines(spark: SparkSession, input_root: str) -> DataFrame:
+    return read_at_depth(spark, f"{input_root}/{LOG_ROOT}", LOG_DEPTH, whole=False)
+
+
 def _song_records(song_files: DataFrame) -> DataFrame:
     return usable(parse_songs(song_files.where(lies_below("source_file", SONG_ROOT, SONG_DEPTH))))
 
 
-def _write_songplays(store: Store, plays: DataFrame, records: DataFrame) -> None:
+def _write_songplays(lake: ExportFolder, plays: DataFrame, records: DataFrame) -> None:
     # Once written the songs have a known size, so Spark cannot take the plays for the small side.
     with spooled(songs_by_artist_name(records)) as songs:
         pairs = artist_matches(plays.where("user_id IS NOT NULL"), songs)
         # The task that writes a row also numbers it, so a retried task cannot repeat an id.
         numbered = songplay_rows(pairs).withColumn("songplay_id", F.monotonically_increasing_id())
-        store.replace(SONGPLAYS_BY_MONTH, with_month(numbered))
+        lake.replace(SONGPLAYS_BY_MONTH, with_month(numbered))
 
 
-def _export(store: Store, **writes: Step) -> None:
+def _export(lake: ExportFolder, **writes: Step) -> None:
     """Try every write, so that one failure does not hold back the others, then report."""
     failures = {}
 
@@ -118,6 +159,6 @@ def _export(store: Store, **writes: Step) -> None:
             log.error("table %s was not exported: %s", name, error)
             failures[name] = error
 
-    in_parallel(store.spark, *(partial(attempt, name) for name in writes))
+    in_parallel(lake.spark, *(partial(attempt, name) for name in writes))
     if failures:
         raise ExportError(failures) from next(iter(failures.values()))

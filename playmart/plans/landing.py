@@ -1,7 +1,7 @@
 """Turning folders of raw files into the landed tables that the reports and streams read.
 
 Millions of small files are slow to list and to open, which the landed tables spare every later
-job. Landing appends the files that a table lacks, so it is safe to repeat. It does read all files
+job. Landing appends what a table lacks, so it is safe to stop and repeat. It does read all files
 below its input root, so give each large delivery a root of its own.
 """
 
@@ -11,7 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.files import Folder
-from playmart.operators.joins import spread_join
+from playmart.operators.joins import unseen
+from playmart.schemas import FILE_ORDER
 from playmart.sinks.table import Table
 from playmart.sources.event_csv import as_csv_lines, read_event_csv
 from playmart.sources.folders import CSV_ROOT, LOG_ROOT, SONG_ROOT, read_lines, read_whole_files
@@ -39,30 +40,34 @@ def land_feeds(spark: SparkSession, input_root: str, data_dir: str) -> None:
 
 
 def _land_songs(spark: SparkSession, folder: str, data_dir: str) -> None:
-    _append_new_files(read_whole_files(spark, folder), data_dir, "song_files")
+    _append_absent(read_whole_files(spark, folder), data_dir, "song_files")
     files = read_landed(spark, data_dir, "song_files")
-    _append_new_files(files, data_dir, "song_records", parse_songs)
+    _append_absent(files, data_dir, "song_records", parse_songs)
 
 
 def _land_logs(spark: SparkSession, folder: str, data_dir: str) -> None:
-    _append_new_files(read_lines(spark, folder), data_dir, "log_lines")
+    _append_absent(read_lines(spark, folder), data_dir, "log_lines")
     lines = read_landed(spark, data_dir, "log_lines")
-    _append_new_files(lines, data_dir, "log_events", parse_log)
+    _append_absent(lines, data_dir, "log_events", parse_log)
 
 
 def _land_csv(spark: SparkSession, folder: str, data_dir: str) -> None:
     records = read_event_csv(spark, folder, header_records=0)
-    _append_new_files(as_csv_lines(records), data_dir, "event_csv_lines")
+    _append_absent(as_csv_lines(records), data_dir, "event_csv_lines")
 
 
-def _append_new_files(
+def _append_absent(
     texts: DataFrame,
     data_dir: str,
     name: str,
     parse: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Append the texts of the files that a table lacks, or their readable records if parsed."""
-    known = read_landed(texts.sparkSession, data_dir, name).select("source_file").distinct()
-    new = spread_join(texts, known, ["source_file"], "left_anti")
+    """Append the texts that a table lacks, or their readable records if parsed.
+
+    Lines are compared one by one, so a file that a stopped run landed in part gets its rest.
+    """
+    key = [column for column in FILE_ORDER if column in LANDED_TABLES[name]]
+    opened = texts.where("raw_text IS NOT NULL")
+    new = unseen(opened, read_landed(texts.sparkSession, data_dir, name), key)
     rows = usable(parse(new)) if parse else new
     rows.select(*LANDED_TABLES[name]).write.mode("append").parquet(landed_path(data_dir, name))

@@ -10,38 +10,49 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.clock import epoch_millis, utc_text, year_and_month
+from playmart.operators.joins import spread_join
 from playmart.plans import (
     checked_loads,
     csv_consolidation,
     dimension_loads,
     fact_loads,
     hourly_refresh,
+    incremental_load,
     lake_export,
+    log_archive,
     resumable_load,
     serving,
     staging,
+    upkeep,
 )
 from playmart.plans.schema_reset import reset_star
 from playmart.plans.star_load import load_star
-from playmart.plans.warehouse_load import load_warehouse
-from playmart.schemas import EVENT_KEYS
-from playmart.scratch import spooled
+from playmart.plans.warehouse_load import load_warehouse, write_dimensions
+from playmart.quality.inspection import resolved_plays
+from playmart.schemas import EVENT_KEYS, EVENT_TYPES
+from playmart.scratch import spooled, written
 from playmart.sinks.constraints import read_verdicts
-from playmart.sinks.load_modes import load_table
+from playmart.sinks.exports import ExportFolder
+from playmart.sinks.load_modes import load_table, stored_rows
 from playmart.sinks.store import Store
+from playmart.sinks.table import Table
 from playmart.sources.event_csv import parse_event_csv
 from playmart.sources.json_feeds import parse_log, parse_songs
 from playmart.sources.landed import delivered, read_json_feeds, read_landed, read_log_and_catalog
+from playmart.sources.literals import literal_rows
 from playmart.sources.rejects import usable
 from playmart.star import dimensions
 from playmart.star.facts import hash_keyed_songplays
-from playmart.star.tables import ARTISTS, BY_MONTH, SONGPLAYS, SONGS, USERS
+from playmart.star.plays import play_rows
+from playmart.star.tables import ARTISTS, BY_MONTH, MONTH_COLUMNS, SONGPLAYS, SONGS, TIME, USERS
 from playmart.steps import in_parallel
 
 # The delivery dates at which the incremental queries go from one load to the next.
 DECEMBER = date(2018, 12, 1)
 JANUARY = date(2019, 1, 1)
 MID_JANUARY = date(2019, 1, 15)
+THREE_DELIVERIES = ((None, DECEMBER), (DECEMBER, JANUARY), (JANUARY, None))
 
 
 def _csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,25 +103,148 @@ def hourly_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(SONGPLAYS.name)
 
 
+def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact with its songs and users, after adding three deliveries to the stored users."""
+    store = Store.scratch(spark)
+    store.replace(USERS, read_landed(spark, data_dir, "stored_users"))
+    feeds = read_log_and_catalog(spark, data_dir)
+    for number, days in enumerate(THREE_DELIVERIES, start=1):
+        incremental_load.load_delivery(store, number, *(delivered(feed, *days) for feed in feeds))
+    songs = store.read(SONGS.name).select("song_id", "year")
+    level = F.col("level").alias("current_level")
+    users = store.read(USERS.name).select("user_id", "last_name", level)
+    with_songs = spread_join(store.read(SONGPLAYS.name), songs, ["song_id"])
+    return spread_join(with_songs, users, ["user_id"]).select(
+        *("delivery", "start_time", "user_id", "session_id", "level"),
+        *("song_id", "artist_id", "year", "last_name", "current_level"),
+    )
+
+
 def lake_song_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's songs and artists tables, stacked."""
-    store = Store.scratch(spark)
-    lake_export.export_songs(store, read_landed(spark, data_dir, "song_files"))
-    return _stacked("table_name", songs=store.read(SONGS.name), artists=store.read(ARTISTS.name))
+    lake = ExportFolder.scratch(spark)
+    lake_export.export_songs(lake, read_landed(spark, data_dir, "song_files"))
+    return _stacked("table_name", songs=lake.read(SONGS), artists=lake.read(ARTISTS))
 
 
 def lake_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake's songplays table."""
-    store = Store.scratch(spark)
-    lake_export.export_logs(store, *read_json_feeds(spark, data_dir))
-    return store.read(SONGPLAYS.name)
+    lake = ExportFolder.scratch(spark)
+    lake_export.export_logs(lake, *read_json_feeds(spark, data_dir))
+    return lake.read(lake_export.SONGPLAYS_BY_MONTH)
+
+
+def lake_republish(spark: SparkSession, data_dir: str, cutoff: date = DECEMBER) -> DataFrame:
+    """The rows in each lake folder after publishing the files before `cutoff`, and then all."""
+    lake, feeds = ExportFolder.scratch(spark), read_json_feeds(spark, data_dir)
+    for before in (cutoff, None):
+        lake_export.publish_lake(lake, *(delivered(feed, before=before) for feed in feeds))
+    return lake_export.lake_contents(lake)
 
 
 def event_csv_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consolidated CSV data set."""
+    output = ExportFolder.scratch(spark)
+    csv_consolidation.consolidate_events(output, _csv_records(spark, data_dir))
+    return csv_consolidation.read_consolidated(output)
+
+
+def log_archive_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Some old and some newer keys of every archived line, after three loads."""
+    store, lines = Store.scratch(spark), read_landed(spark, data_dir, "log_lines")
+    for days in THREE_DELIVERIES:
+        log_archive.archive_lines(store, delivered(lines, *days))
+    keys, typed = ("appVersion", "offline", "trial", "tags"), log_archive.typed_value
+    version, offline, trial, tags = log_archive.logged_values(store, *keys)
+    elements = F.try_variant_get(tags, "$", "array<variant>")
+    return store.read(log_archive.ARCHIVE.name).select(
+        *("source_file", "line_no", "page", "ts"),
+        typed(version, "string").alias("app_version"),
+        typed(offline, "boolean").alias("offline"),
+        typed(trial, "string", "$.page").alias("trial_page"),
+        typed(trial, "bigint", "$.arm").alias("trial_arm"),
+        F.transform(elements, lambda tag: typed(tag, "string")).alias("tags"),
+    )
+
+
+def user_data_erasure(
+    spark: SparkSession, data_dir: str, active_since: date = JANUARY
+) -> DataFrame:
+    """The receipt for erasing the users without an event from `active_since` on."""
+    store, events = Store.scratch(spark), read_landed(spark, data_dir, "log_events")
+    store.replace(USERS, read_landed(spark, data_dir, "stored_users"))
+    store.replace(upkeep.EVENTS, upkeep.with_event_month(events))
+
+    def stored() -> DataFrame:
+        users = store.read(USERS.name).select("user_id", F.lit("all").alias("period"))
+        logged = store.read(upkeep.EVENTS.name).select("user_id", F.col("month").alias("period"))
+        return _stacked("table_name", users=users, events=logged)
+
+    def counted(when: str) -> DataFrame:
+        counts = F.count("*").alias(f"rows_{when}"), F.count_distinct("user_id").alias(when)
+        return stored().groupBy("table_name", "period").agg(*counts)
+
+    before = written(counted("before"))
+    active = events.where(F.col("ts") >= epoch_millis(active_since)).select("user_id").distinct()
+    dormant = stored().select("user_id").distinct().join(active, "user_id", "left_anti")
+    upkeep.erase_users(store, [USERS.name, upkeep.EVENTS.name], dormant)
+    receipt = before.join(counted("after"), ["table_name", "period"], "left").fillna(0)
+    erased = (F.col("before") - F.col("after")).alias("users_erased")
+    return receipt.select("table_name", "period", "rows_before", "rows_after", erased)
+
+
+def store_space_reclaim(spark: SparkSession, data_dir: str, month: date = DECEMBER) -> DataFrame:
+    """The rows of a table of plays and those on disk, after each of five ways to change it."""
+    store = Store.scratch(spark, keep_versions=0)
+    table = Table("plays", {**EVENT_TYPES, **MONTH_COLUMNS}, partition_by=BY_MONTH)
+    logged = play_rows(read_landed(spark, data_dir, "log_events"), "ts")
+    plays = logged.select(*EVENT_TYPES).withColumns(year_and_month("ts"))
+    of_month = plays.where((F.col("year") == month.year) & (F.col("month") == month.month))
+    actions = {
+        "load": lambda: store.replace(table, plays),
+        "replace_month": lambda: store.replace_partitions(table, of_month.distinct()),
+        "truncate": lambda: store.reset(table),
+        "reload": lambda: store.replace(table, plays.distinct()),
+        "drop": lambda: store.drop(table),
+    }
+    measures = []
+    for position, (action, apply) in enumerate(actions.items(), start=1):
+        apply()
+        exists, live = table.name in store.names(), stored_rows(store, table).count()
+        measures.append((position, action, exists, live, *upkeep.disk_use(store, table.name)))
+    counts = dict.fromkeys(["live_rows", "disk_rows", "disk_bytes"], "bigint")
+    types = {"position": "int", "action": "string", "table_exists": "boolean", **counts}
+    return literal_rows(spark, measures, types)
+
+
+def event_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month of the event table, with its data files before and after compacting it."""
+    store = Store.scratch(spark, keep_versions=0)
+    upkeep.append_by_file(store, read_landed(spark, data_dir, "log_events"))
+    before = written(upkeep.event_months(store).selectExpr("month", "files AS files_before"))
+    upkeep.compact_partitions(store, upkeep.EVENTS.name, "ts")
+    return upkeep.event_months(store).join(before, "month").selectExpr(
+        "* EXCEPT (files, bytes)", "files AS files_after", "bytes AS bytes_after"
+    )
+
+
+def dimension_sort_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each value of its sort key lies in the four sorted dimensions."""
+    store = Store.scratch(spark)
+    events, records = read_log_and_catalog(spark, data_dir)
+    artists = dimensions.distinct_artists(records).where("name IS NOT NULL")
+    write_dimensions(store, events, records, artists)
+    ranges = {name: upkeep.stored_ranges(store, name) for name in store.names()}
+    as_text = utc_text(F.unix_millis("sort_value"), with_millis=True)
+    ranges[TIME.name] = ranges[TIME.name].withColumn("sort_value", as_text)
+    return _stacked("table_name", **ranges)
+
+
+def songplays_resolved_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows with both catalog ids in a fact that also keeps the unmatched plays."""
     store = Store.scratch(spark)
-    csv_consolidation.consolidate_events(store, _csv_records(spark, data_dir))
-    return csv_consolidation.read_consolidated(store)
+    fact_loads.load_all_plays(store, *read_log_and_catalog(spark, data_dir))
+    return resolved_plays(store.read(SONGPLAYS.name))
 
 
 def stage_log_json_mapped(

@@ -26,6 +26,7 @@ from playmart.sources.rejects import REJECT_COLUMNS, reject_unless, rejected, re
 from playmart.steps import in_parallel
 
 BUCKETS = 8
+ROWS_PER_BUCKET = 20_000_000
 _TYPES = {**EVENT_TYPES, "length": "decimal(18,5)", "bucket": "int"}
 
 
@@ -113,12 +114,13 @@ def load_serving_tables(
 
     Records overwrite stored rows of equal key, so loading the same files again changes nothing.
     Malformed records and those without a usable key are set aside. A new table gets `buckets`
-    folders, and an existing one keeps the number it has.
+    folders, or more if its rows call for that, and an existing one keeps the number it has.
     """
     fields = {name for t in tables for name in [*t.table.key, *t.answers, t.user_field]}
     heard = records.where("reason IS NOT NULL OR artist IS NOT NULL")
     typed = with_numbers(heard.withColumn("account", account_number("user_id")), _TYPES["length"])
     with spooled(typed.select(*REJECT_COLUMNS, *sorted(fields))) as parsed, store.transaction():
+        buckets = max(buckets, parsed.count() // ROWS_PER_BUCKET)
         in_parallel(store.spark, *(partial(_load, store, t, parsed, buckets) for t in tables))
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import filled
-from playmart.operators.joins import spread_join
 from playmart.operators.serial import with_serial
 from playmart.plans.staging import quarantine_json
 from playmart.scratch import spooled
@@ -20,15 +19,13 @@ from playmart.sources.json_feeds import parse_log, parse_songs
 from playmart.sources.rejects import reject_unless, usable
 from playmart.star.dimensions import artist_rows, current_users, song_rows, time_rows
 from playmart.star.facts import FACT_FIELDS, songplay_rows
-from playmart.star.matching import SONG_IDS, matched_plays, song_lookup
+from playmart.star.matching import COMPLETE_SONG, SONG_IDS, defined_song_lookup, matched_plays
 from playmart.star.plays import complete_plays, distinct_events
 from playmart.star.tables import ARTISTS, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS
 from playmart.steps import in_parallel
 
 log = logging.getLogger(__name__)
 
-_COMPLETE_SONG = ("song_id", "title", "duration", "artist_id", "artist_name")
-
 
 def load_star_from_folders(
     spark: SparkSession, song_folder: str, log_folder: str, location: str
@@ -47,7 +44,7 @@ def load_star(store: Store, song_files: DataFrame, log_lines: DataFrame) -> dict
     is_json_file = F.col("source_file").endswith(".json")
     parsed_songs = parse_songs(song_files.where(is_json_file))
     with (
-        spooled(reject_unless(parsed_songs, filled(*_COMPLETE_SONG), "incomplete")) as songs,
+        spooled(reject_unless(parsed_songs, filled(*COMPLETE_SONG), "incomplete")) as songs,
         spooled(parse_log(log_lines.where(is_json_file))) as events,
         store.transaction(),
     ):
@@ -76,7 +73,7 @@ def rebuild_star(store: Store, events: DataFrame, records: DataFrame) -> None:
         store.reset(*STAR_TABLES)
         in_parallel(
             store.spark,
-            lambda: _load_catalog_and_fact(store, records.where(filled(*_COMPLETE_SONG)), plays),
+            lambda: _load_catalog_and_fact(store, records.where(filled(*COMPLETE_SONG)), plays),
             lambda: store.append(USERS, current_users(plays)),
             lambda: store.append(TIME, time_rows(distinct_events(plays, "source_file", "ts"))),
         )
@@ -93,8 +90,6 @@ def _load_catalog_and_fact(store: Store, records: DataFrame, plays: DataFrame) -
         lambda: insert_absent(store, SONGS, song_rows(records, *order), order),
         lambda: insert_absent(store, ARTISTS, artist_rows(records, *order), order),
     )
-    names = store.read(ARTISTS.name).select("artist_id", F.col("name").alias("artist_name"))
-    defined = spread_join(store.read(SONGS.name), names, ["artist_id"])
-    lookup = song_lookup(defined, order=["song_id"])
+    lookup = defined_song_lookup(store.read(SONGS.name), store.read(ARTISTS.name))
     once_per_file = matched_plays(plays, lookup, "source_file", *SONG_IDS, *FACT_FIELDS)
     store.append(SONGPLAYS, with_serial(songplay_rows(once_per_file), "songplay_id"))

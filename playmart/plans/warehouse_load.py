@@ -4,6 +4,8 @@ It asks little of the data, since an event only has to name an artist in the cat
 the fact has a row for every song of that artist, and an id can have several dimension rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions.clock import Weekdays
@@ -18,6 +20,14 @@ from playmart.star.matching import artist_matches, identified, songs_by_artist_n
 from playmart.star.tables import ARTISTS, PLAY_COLUMNS, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS
 from playmart.steps import in_parallel
 
+# Sorted within and across their files, so that a search for a range of the key skips the rest.
+SORTED_DIMENSIONS = (
+    USERS.variant(sort_by=["first_name"]),
+    SONGS.variant(sort_by=["title"]),
+    ARTISTS.variant(sort_by=["name"]),
+    TIME.variant(sort_by=["start_time"]),
+)
+
 
 def load_warehouse_from_folders(
     spark: SparkSession, song_folder: str, log_folder: str, location: str
@@ -45,18 +55,31 @@ def load_warehouse(store: Store, song_files: DataFrame, log_lines: DataFrame) ->
         )
         events = staging.read_staged_events(store)
         records = store.read(staging.STAGING_SONGS.name)
-        songs = dimensions.song_rows(records).where(filled(*SONGS.key, *SONGS.required))
-        times = events.where("ts IS NOT NULL").select("ts").distinct()
+        artists = dimensions.artists_by_listener_location(records, events)
         in_parallel(
             store.spark,
             lambda: store.append(SONGPLAYS, artist_songplays(events, records)),
-            lambda: store.append(USERS, dimensions.user_profiles(events)),
-            lambda: store.append(SONGS, songs.distinct()),
-            lambda: store.append(ARTISTS, dimensions.artists_by_listener_location(records, events)),
-            lambda: store.append(TIME, dimensions.time_rows(times, Weekdays.SUNDAY_0)),
+            lambda: write_dimensions(store, events, records, artists),
         )
 
 
+def write_dimensions(
+    store: Store, events: DataFrame, records: DataFrame, artists: DataFrame
+) -> None:
+    """Replace the four dimensions by their distinct rows, each in the order of its sort key."""
+    times = events.where("ts IS NOT NULL").select("ts").distinct()
+    songs = dimensions.song_rows(records).where(filled(*SONGS.key, *SONGS.required))
+    rows = {
+        USERS.name: dimensions.user_profiles(events),
+        SONGS.name: songs.distinct(),
+        ARTISTS.name: artists,
+        TIME.name: dimensions.time_rows(times, Weekdays.SUNDAY_0),
+    }
+    writes = (partial(store.replace, table, rows[table.name]) for table in SORTED_DIMENSIONS)
+    with store.transaction():
+        in_parallel(store.spark, *writes)
+
+
 def artist_songplays(events: DataFrame, records: DataFrame) -> DataFrame:
     """The distinct pairs of an event and a song of its artist, numbered from 0 in time order.
 

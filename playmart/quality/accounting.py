@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from playmart.functions.columns import filled, total
 from playmart.operators.ranking import first_per_key
 from playmart.schemas import EVENT_FIELDS
-from playmart.star.matching import first_match, song_lookup
+from playmart.star.dimensions import artist_rows, song_rows
+from playmart.star.matching import COMPLETE_SONG, defined_song_lookup, first_match, song_lookup
 from playmart.star.plays import is_play, with_event_key
-from playmart.star.tables import SONGS, Star
+from playmart.star.tables import ARTISTS, SONGS, Star
 
 # The column by which the fact refers to each dimension.
 _FOREIGN_KEYS = {
@@ -21,11 +22,14 @@ _FOREIGN_KEYS = {
 }
 
 
-def account_for_rows(events: DataFrame, records: DataFrame) -> DataFrame:
+def account_for_rows(events: DataFrame, records: DataFrame, strict: bool = False) -> DataFrame:
     """Per log file, where its lines go on the way to the fact, to explain a load that looks small.
 
     Every line is in exactly one of: `other_pages`, plays that are `incomplete`, `copies` of a
     play in the same file, `unmatched` plays, and plays that are `stored`.
+
+    A play may match any record, as in the resumable load. If `strict`, only the record that defines
+    each id counts, as in the strict full load.
     """
     fate = (
         F.when(~is_play().eqNullSafe(True), "other_pages")
@@ -34,8 +38,10 @@ def account_for_rows(events: DataFrame, records: DataFrame) -> DataFrame:
     )
     is_whole_play = F.col("fate") == "play"
     lines = with_event_key(events).withColumn("fate", fate)
+    lookup = _strict_lookup(records) if strict else song_lookup(records)
     return (
-        first_match(lines, song_lookup(records), "left")
+        first_match(lines.where(is_whole_play), lookup, "left")
+        .unionByName(lines.where(~is_whole_play), allowMissingColumns=True)
         .groupBy(
             "source_file",
             "fate",
@@ -55,6 +61,14 @@ def account_for_rows(events: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _strict_lookup(records: DataFrame) -> DataFrame:
+    complete, order = records.where(filled(*COMPLETE_SONG)), ["source_file"]
+    return defined_song_lookup(
+        first_per_key(song_rows(complete, *order), SONGS.key, order, SONGS.attributes),
+        first_per_key(artist_rows(complete, *order), ARTISTS.key, order, ARTISTS.attributes),
+    )
+
+
 def ignored_song_changes(stored_records: DataFrame, new_records: DataFrame) -> DataFrame:
     """What a new delivery says differently about songs that are stored already.
 

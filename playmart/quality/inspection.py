@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import filled, total
+from playmart.reporting import report
 from playmart.scratch import checkpointed
 from playmart.sinks.store import Store
 from playmart.sources.literals import literal_rows
@@ -57,6 +58,14 @@ def preview(store: Store, name: str, count: int = 5) -> DataFrame:
     return store.read(name).orderBy(*(table.key or table.columns)).limit(count)
 
 
+def resolved_plays(songplays: DataFrame) -> DataFrame:
+    """The rows of any fact table that have both catalog ids; reports how many of all they are."""
+    is_resolved = filled("song_id", "artist_id")
+    rows, resolved = songplays.agg(F.count("*"), F.count_if(is_resolved)).first()
+    report(log, f"{resolved} of {rows} songplays have a song and an artist")
+    return songplays.where(is_resolved)
+
+
 def sanity_report(store: Store, names: Sequence[str]) -> DataFrame:
     """Check each table against its declaration, to see whether a load can be trusted.
 
@@ -66,22 +75,22 @@ def sanity_report(store: Store, names: Sequence[str]) -> DataFrame:
     Faults are logged as warnings, never raised, and a preview of each table is logged with them.
     """
     counts = reduce(DataFrame.union, (_count_faults(store, name) for name in names))
-    report, *_ = in_parallel(
+    checked, *_ = in_parallel(
         store.spark,
         lambda: checkpointed(counts),
         *(partial(_log_preview, store, name) for name in names),
     )
-    for table in report.collect():
+    for table in checked.collect():
         for fault in _FAULT_COUNTS:
             if table[fault]:
                 log.warning("table %s has %s = %d", table.table_name, fault, table[fault])
         if not table.types_ok:
             log.warning("table %s has a column of a type that is not allowed", table.table_name)
-    return report
+    return checked
 
 
 def _log_preview(store: Store, name: str) -> None:
-    log.info("first rows of %s: %s", name, preview(store, name).collect())
+    report(log, f"first rows of {name}: {preview(store, name).collect()}")
 
 
 def _count_faults(store: Store, name: str) -> DataFrame:

@@ -5,16 +5,22 @@ Each is one commit, and all but a plain append can be repeated without changing
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import overlay, unseen
+from playmart.functions.clock import HOUR
+from playmart.functions.columns import floor_div
+from playmart.operators.joins import unseen
 from playmart.operators.ranking import first_per_key, last_per_key
 from playmart.scratch import spooled
 from playmart.sinks.store import Store
 from playmart.sinks.table import Table
 
+_MAX_HOURS = 10_000
+_MAX_TIME_RANGES = 16
+
 
 def load_table(store: Store, table: Table, rows: DataFrame, mode: str = "append") -> None:
     """Add `rows` to the table in mode 'append', or make them its content in mode 'truncate'."""
@@ -52,6 +58,24 @@ def _side_by_side(
         yield store.read(table.name).where(in_partitions_of(table, new)), new
 
 
+def at_times_of(table: Table, rows: DataFrame) -> Column:
+    """A filter that lets a scan of `table` skip the row groups outside the hours of `rows`.
+
+    It has a few ranges at most, so rows at very scattered times make it skip less.
+    """
+    time, is_timestamp = F.col(table.timed_by), table.columns[table.timed_by] == "timestamp"
+    millis = F.unix_millis(time) if is_timestamp else time
+    hours = rows.where(time.isNotNull()).groupBy(floor_div(millis, HOUR))
+    spans = sorted(row[1:] for row in hours.agg(F.min(millis), F.max(millis)).take(_MAX_HOURS + 1))
+    if len(spans) > _MAX_HOURS:
+        return F.lit(True)
+    by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    found, as_time = time.isNull(), F.timestamp_millis if is_timestamp else F.lit
+    for first, end in pairwise(sorted({0, *by_gap[:_MAX_TIME_RANGES], len(spans)})):
+        found |= time.between(as_time(F.lit(spans[first][0])), as_time(F.lit(spans[end - 1][1])))
+    return found
+
+
 def append_unseen(store: Store, table: Table, rows: DataFrame) -> str:
     """Append those of `rows`, which have no key twice, whose keys a partitioned table lacks.
 
@@ -59,6 +83,8 @@ def append_unseen(store: Store, table: Table, rows: DataFrame) -> str:
     searched. Returns the name of the load, from which the added rows can be read.
     """
     with _side_by_side(store, table, rows) as (stored, new):
+        if table.timed_by and store.loads(table.name):
+            stored = stored.where(at_times_of(table, new))
         return store.append(table, unseen(new, stored, table.key))
 
 
@@ -68,10 +94,9 @@ def insert_absent(store: Store, table: Table, rows: DataFrame, order: Sequence[s
     return store.append(table, firsts.join(stored_rows(store, table), list(table.key), "left_anti"))
 
 
-def overwrite_by_key(store: Store, table: Table, rows: DataFrame, order: Sequence[str]) -> str:
+def overwrite_by_key(store: Store, table: Table, rows: DataFrame, order: Sequence[str]) -> None:
     """Write the last row, by `order`, of each key over the stored row of that key, if any."""
-    latest = last_per_key(rows, table.key, order, table.attributes)
-    return store.replace(table, overlay(stored_rows(store, table), latest, table.key))
+    store.upsert(table, last_per_key(rows, table.key, order, table.attributes))
 
 
 def merge_partitions(

@@ -8,7 +8,7 @@ from playmart.sinks.table import Table
 
 
 class StoreError(Exception):
-    """A store refused a request and is unchanged."""
+    """A store refused a request, or could not finish it."""
 
 
 class ConcurrentWriteError(StoreError):

@@ -3,27 +3,36 @@
 Spark's overwrite deletes a table before writing it, and its append can be seen half done. So
 every write here is a plain Spark write into a fresh folder, `<table>/load=<id>/`, and counts only
 once a manifest lists that folder. A job that stops at any point leaves the earlier tables
-readable, and a DataFrame that was read keeps its rows whatever is committed later.
+readable. Tables that other tools open at a fixed path belong in an `ExportFolder` instead.
 
-Nothing is ever deleted: replacing or dropping a table only stops listing its folders, and
-`unused_folders` names them for the operator. A store takes one writing job at a time.
+Replaced rows stay on disk for some versions of their table, so that running readers keep them. Then
+those that this process wrote are removed, and `unused_folders` names the others for the operator.
+A store takes one writing job at a time.
 """
 
 import copy
 import threading
-import time
-import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.files import Folder, escape_glob
-from playmart.schemas import ddl
+from playmart.functions.text import plain_path
+from playmart.operators.joins import overlay
+from playmart.operators.ranking import last_per_key
 from playmart.scratch import scratch_folder
 from playmart.sinks.manifest import Manifest, StoreError, latest_manifest, publish_manifest
+from playmart.sinks.retention import load_of, own_loads
 from playmart.sinks.table import Table
 
+KEEP_VERSIONS = 2
+# Beyond this many loads, `merge_small_loads` has work to do.
+MAX_LOADS = 8
+# Changed rows are kept beside their table until they have this share of its bytes.
+_MAX_CHANGED_SHARE = 0.25
+
 
 class TableExistsError(StoreError):
     """A table that may be written only once is there already."""
@@ -37,9 +46,12 @@ class TableMismatchError(StoreError, ValueError):
     """Rows cannot be added to a table that was stored with other columns or folders."""
 
 
-def _load_of(folder: str) -> str:
-    """'songs/load=1' of 'songs/load=1/year=1999'."""
-    return "/".join(folder.split("/")[:2])
+def _changes_of(name: str) -> str:
+    return f"{name}__changes"
+
+
+def _changes_table(table: Table) -> Table:
+    return Table(_changes_of(table.name), {**table.columns, "change_no": "bigint"}, table.key)
 
 
 def _partition_of(folder: str) -> str:
@@ -50,18 +62,19 @@ def _partition_of(folder: str) -> str:
 class Store:
     """The tables at one location."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, location: str, keep_versions: int = KEEP_VERSIONS):
+        self.spark, self.keep_versions = spark, keep_versions
         self._root = Folder(spark, location)
         self.location = self._root.location
+        self._own = own_loads(self.location)
         self._committed = Manifest()
         self._pending: Manifest | None = None
         self._lock = threading.RLock()
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Store":
+    def scratch(cls, spark: SparkSession, keep_versions: int = KEEP_VERSIONS) -> "Store":
         """A new, empty store in the session's shared scratch folder."""
-        return cls(spark, scratch_folder(spark, "store"))
+        return cls(spark, scratch_folder(spark, "store"), keep_versions)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -83,7 +96,25 @@ class Store:
     def _commit(self, manifest: Manifest) -> None:
         manifest.version += 1
         publish_manifest(self._root, manifest)
-        self._committed = manifest
+        before, self._committed = self._committed, manifest
+        for name, folders in before.folders.items():
+            listed = manifest.folders.get(name, [])
+            if replaced := self._unlisted(before.tables[name], folders, listed):
+                self._own.retire(name, replaced)
+        self.expire(*before.folders, keep_versions=self.keep_versions)
+
+    def expire(self, *names: str, keep_versions: int) -> None:
+        """Remove what this process wrote for the tables' earlier versions, but for the latest."""
+        for name in (*names, *map(_changes_of, names)):
+            self._own.expire(self._root, name, keep_versions)
+
+    def _unlisted(self, table: Table, folders: list[str], listed: list[str]) -> list[str]:
+        """The whole loads and the single partitions among `folders` that are not `listed`."""
+        in_use, found = set(map(load_of, listed)), set()
+        for folder in set(folders) - set(listed):
+            load = load_of(folder)
+            found.update(self._partition_folders(table, folder) if load in in_use else [load])
+        return sorted(found - set(listed) - in_use)
 
     def _manifest(self) -> Manifest:
         with self._lock:
@@ -99,7 +130,8 @@ class Store:
 
     def names(self) -> list[str]:
         """The names of the tables in the store."""
-        return sorted(self._manifest().tables)
+        tables = self._manifest().tables
+        return sorted(tables.keys() - map(_changes_of, tables))
 
     def definition(self, name: str) -> Table:
         """A table's declaration as the store recorded it."""
@@ -115,35 +147,70 @@ class Store:
             raise TableMismatchError(f"stored table {table.name!r} has other columns or folders")
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold a table's current rows, for readers outside this library."""
-        return [f"{self.location}/{folder}" for folder in self._manifest().folders.get(name, [])]
+        """The folders of a table's rows; after an `upsert`, call `fold_changes` first."""
+        return [f"{self.location}/{folder}" for folder in self._listed(name)]
+
+    def _listed(self, name: str) -> list[str]:
+        return self._manifest().folders.get(name, [])
 
     def loads(self, name: str) -> list[str]:
         """The writes that a table's current rows came from, oldest first."""
-        return list(dict.fromkeys(map(_load_of, self._manifest().folders.get(name, []))))
+        return list(dict.fromkeys(map(load_of, self._listed(name))))
 
-    def unused_folders(self) -> list[str]:
-        """The loads that no table lists: replaced, dropped, or left behind by a stopped job."""
-        in_use = {load for name in self.names() for load in self.loads(name)}
-        found = self._root.matching("*/load=*")
-        return [f"{self.location}/{load}" for load in found if load not in in_use]
+    def unused_folders(self, *names: str) -> list[str]:
+        """The loads and partitions of these tables, or of all, that are on disk but not in use."""
+        tables, unused = self._manifest().tables, []
+        for load in self._root.matching("*/load=*"):
+            name = load.partition("/")[0]
+            if not names or name in (*names, *map(_changes_of, names)):
+                unused += self._unlisted(tables.get(name), [load], self._listed(name))
+        return [f"{self.location}/{folder}" for folder in unused]
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows."""
-        return self._scan(self.definition(name), self.folders(name))
+        with self._lock:
+            table, folders = self.definition(name), dict(self._manifest().folders)
+        rows, changes = self._scan(table, folders.get(name, [])), _changes_table(table)
+        if changes.name not in folders:
+            return rows
+        changed = self._scan(changes, folders[changes.name])
+        latest = last_per_key(changed, table.key, ["change_no"], table.attributes)
+        return overlay(rows, latest, table.key).select(*table.columns)
 
     def read_load(self, table: Table, load: str) -> DataFrame:
         """The rows of one write, named by what that write returned."""
-        return self._scan(table, [f"{self.location}/{load}"])
+        return self._scan(table, [load])
+
+    def read_files(self, name: str) -> DataFrame:
+        """The rows in a table's own Parquet files, with where they lie.
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        That is their `_file`, its `_bytes`, their `_row` in it from 0, and their partition both
+        as the folder names `_partition` and as the JSON text `_values`, which filters can prune by.
+        """
+        table = self.definition(name)
+        path = plain_path("_metadata.file_path")
+        levels = "/".join(["[^/]*"] * len(table.partition_by))
+        values = F.to_json(F.struct(*table.partition_by)) if table.partition_by else F.lit("{}")
+        places = {
+            "_file": (path, "string"),
+            "_bytes": (F.col("_metadata.file_size"), "bigint"),
+            "_row": (F.col("_metadata.row_index"), "bigint"),
+            "_partition": (F.regexp_extract(path, rf"({levels})/[^/]*\z", 1), "string"),
+            "_values": (values, "string"),
+        }
+        if not self._listed(name):
+            return table.variant({key: kind for key, (_, kind) in places.items()}).empty(self.spark)
+        extra = (column.alias(key) for key, (column, _) in places.items())
+        return self._scan(table, self._listed(name), *extra)
+
+    def _scan(self, table: Table, folders: list[str], *extra: Column) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
-        reader = self.spark.read.format(table.format).schema(ddl(table.columns))
+        reader = table.reader(self.spark)
         if table.partition_by:
             reader = reader.option("basePath", f"{self.location}/{table.name}")
-        rows = reader.options(**table.options).load([escape_glob(folder) for folder in folders])
-        return rows.select(*table.columns) if table.partition_by else rows
+        paths = [escape_glob(f"{self.location}/{folder}") for folder in folders]
+        return reader.load(paths).select(*table.columns, *extra)
 
     def register_views(self) -> None:
         """Make every table, as it is now, a temporary view under its name for `spark.sql`."""
@@ -174,8 +241,19 @@ class Store:
         """Drop the tables where they exist."""
         with self._editing() as manifest:
             for table in tables:
-                manifest.tables.pop(table.name, None)
-                manifest.folders.pop(table.name, None)
+                for name in (table.name, _changes_of(table.name)):
+                    manifest.tables.pop(name, None)
+                    manifest.folders.pop(name, None)
+
+    def redeclare(self, table: Table) -> None:
+        """Create a table, or give it another layout or more columns, null in its stored rows."""
+        with self._editing() as manifest:
+            stored = manifest.tables.get(table.name, table)
+            if not table.can_share_files_with(stored.variant({**table.columns, **stored.columns})):
+                raise TableMismatchError(f"stored table {table.name!r} has other columns")
+            manifest.tables[table.name] = table
+            if _changes_of(table.name) in manifest.tables:
+                self.redeclare(_changes_table(table))
 
     def reset(self, *tables: Table) -> None:
         """Drop the tables and create them empty."""
@@ -194,9 +272,61 @@ class Store:
     def replace(self, table: Table, rows: DataFrame) -> str:
         """Make `rows` a table's only content, and return the name of this load."""
         load = self._write(table, rows)
-        self._list(table, [load])
+        with self._editing():
+            self.drop(table)
+            self._list(table, [load])
         return load
 
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Write `rows`, which have no key twice, over the stored rows of their keys.
+
+        They are appended beside the table and laid over it when it is read. The table is rewritten
+        only when they have grown to a fair part of it, so an upsert costs about what it brings.
+        """
+        self.require_same_shape(table)
+        changes = _changes_table(table)
+        with self.transaction():
+            if not self._listed(table.name):
+                self.replace(table, rows)
+                return
+            self.set_mark(changes.name, number := (self.mark(changes.name) or 0) + 1)
+            self.append(changes, rows.withColumn("change_no", F.lit(number)))
+            changed, stored = (self._bytes(self._listed(one.name)) for one in (changes, table))
+            if changed > _MAX_CHANGED_SHARE * stored:
+                self.fold_changes(table.name)
+            self.merge_small_loads(changes.name)
+
+    def fold_changes(self, name: str) -> None:
+        """Rewrite a table with the rows that upserts have left beside it, if there are any."""
+        if self._listed(_changes_of(name)):
+            self.replace(self.definition(name), self.read(name))
+
+    def merge_small_loads(self, name: str) -> None:
+        """Merge a table's latest loads if it has many, leaving the much larger ones before them.
+
+        A row is rewritten only when its load grows by a good factor, so a few times in all.
+        """
+        if len(loads := self.loads(name)) <= MAX_LOADS:
+            return
+        listed, merged, size = self._listed(name), [], 0
+        for count, load in enumerate(reversed(loads)):
+            folders = [folder for folder in listed if load_of(folder) == load]
+            if (own := self._bytes(folders)) > 2 * size and count:
+                break
+            merged, size = folders + merged, size + own
+        if len(set(map(load_of, merged))) > 1:
+            table = self.definition(name)
+            rows = self._scan(table, merged)
+            if table.timed_by:
+                gathered = rows.repartitionByRange(*table.partition_by, table.timed_by, *table.key)
+            else:
+                gathered = rows.hint("rebalance", *table.partition_by)
+            kept = [folder for folder in listed if folder not in merged]
+            self._list(table, [*kept, self._write(table, gathered)])
+
+    def _bytes(self, folders: list[str]) -> int:
+        return sum(map(self._root.size, folders))
+
     def write_once(self, table: Table, rows: DataFrame) -> str:
         """Write a new table; refuse if it exists, even as another tool's files, leaving it intact.
 
@@ -208,14 +338,16 @@ class Store:
             raise TableExistsError(f"table {table.name!r} exists in {self.location}")
         return self.replace(table, rows)
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> str:
-        """Replace the partitions that occur in `rows`; the files of the others stay in use."""
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, emptied: Collection[str] = ()
+    ) -> str:
+        """Replace the partitions that occur in `rows` or are named in `emptied`, and no others."""
         if not table.partition_by:
             raise ValueError(f"table {table.name!r} has no partitions")
         self.require_same_shape(table)
         load = self._write(table, rows)
         fresh = self._partition_folders(table, load)
-        replaced = set(map(_partition_of, fresh))
+        replaced = {*map(_partition_of, fresh), *emptied}
         with self._editing() as manifest:
             kept = [
                 folder
@@ -231,19 +363,17 @@ class Store:
         columns = {**main.columns, **aside.columns, "aside": "boolean"}
         both = Table(main.name, columns, partition_by=["aside"])
         load = self._write(both, rows.withColumn("aside", goes_aside.eqNullSafe(True)))
+        set_aside = self._own.new_load(aside.name)
+        if self._root.exists(f"{load}/aside=true"):
+            self._root.move(f"{load}/aside=true", set_aside)
         with self._editing():
+            self.drop(main, aside)
             self._list(main, self._root.matching(f"{load}/aside=false"))
-            self._list(aside, self._root.matching(f"{load}/aside=true"))
+            self._list(aside, self._root.matching(set_aside))
 
     def _write(self, table: Table, rows: DataFrame) -> str:
-        stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-        load = f"{table.name}/load={stamp}-{uuid.uuid4().hex[:12]}"
-        table.arrange(table.conform(rows)).write.save(
-            f"{self.location}/{load}",
-            format=table.format,
-            partitionBy=list(table.partition_by) or None,
-            **table.options,
-        )
+        load = self._own.new_load(table.name)
+        table.write(rows, f"{self.location}/{load}")
         return load
 
     def _list(self, table: Table, folders: list[str]) -> None:

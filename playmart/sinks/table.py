@@ -3,9 +3,11 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.schemas import ddl
+
 
 @dataclass(frozen=True)
 class Table:
@@ -22,6 +24,8 @@ class Table:
         rebalance: Whether a write first shuffles each folder's rows together. That pays for
             narrow rows in many folders, where every task would leave a tiny file in each.
         sort_by: The columns that rows are clustered by, so that filters skip most row groups.
+        timed_by: A column of event time that a key always has the same value of. Files are kept
+            in its order, so that a search for some keys reads only their hours.
         format: The Spark data source that reads and writes the files, with its `options`.
     """
 
@@ -33,6 +37,7 @@ class Table:
     partition_by: Sequence[str] = ()
     rebalance: bool = False
     sort_by: Sequence[str] = ()
+    timed_by: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -69,5 +74,19 @@ class Table:
         if self.sort_by:
             # The input partition breaks ties, so that a range can end inside a hot value.
             tagged = rows.withColumn("_origin", F.spark_partition_id())
-            return tagged.orderBy(*self.partition_by, *self.sort_by, "_origin").drop("_origin")
-        return rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
+            order = [*self.partition_by, *map(F.asc_nulls_last, self.sort_by), "_origin"]
+            return tagged.orderBy(*order).drop("_origin")
+        rows = rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
+        if self.timed_by:
+            return rows.sortWithinPartitions(*self.partition_by, self.timed_by)
+        return rows
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write `rows` in this table's columns and layout to a folder that does not exist yet."""
+        self.arrange(self.conform(rows)).write.save(
+            path, format=self.format, partitionBy=list(self.partition_by) or None, **self.options
+        )
+
+    def reader(self, spark: SparkSession) -> DataFrameReader:
+        """A reader of this table's files."""
+        return spark.read.format(self.format).schema(ddl(self.columns)).options(**self.options)

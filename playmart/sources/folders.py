@@ -1,23 +1,29 @@
 """Folders of raw files, read into the same shape as the landed tables.
 
 `source_file` starts with the name of the folder that was read, as in `log_data/2018/11/a.json`,
-and `landed_at` is the file's modification time. Spark lists neither empty files nor those whose
-names start with '.' or '_'.
+and `landed_at` is the file's modification time.
+
+Spark's readers pass over empty files and cannot open those whose names start with '.' or '_'. So
+that neither goes missing unnoticed, an empty song file is read as an empty text, and a hidden
+file gives one row with a null text, which the parsers set aside as 'hidden'.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from fnmatch import fnmatchcase
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.files import Folder, escape_glob
 from playmart.functions.columns import total
+from playmart.functions.text import path_depth, plain_path
 from playmart.operators.joins import sized_join
 from playmart.schemas import LINE_FACTS
-from playmart.scratch import measured, written
+from playmart.scratch import measured
+from playmart.sources.literals import literal_rows
 
 # The folders in which the three raw feeds arrive, below one input root.
 SONG_ROOT, LOG_ROOT, CSV_ROOT = "song_data", "log_data", "event_data"
 
-_SCHEME_AND_HOST = "^[^:]+:(//[^/]*)?"
 _SPLIT = ("source_file", "_split")
 # What the row of a split takes besides its file name.
 _SPLIT_ROW_BYTES = 48
@@ -30,15 +36,45 @@ def tree_reader(spark: SparkSession, names: str = "*") -> DataFrameReader:
 
 def with_file_facts(scan: DataFrame, folder: str) -> DataFrame:
     """Add `source_file` and `landed_at` to a scan of the files below `folder`."""
-    parent, _, _ = Folder(scan.sparkSession, folder).absolute_path().rpartition("/")
-    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    # In a path, unlike in a web form, '+' does not stand for a space.
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return scan.select(
-        F.substr(path, F.lit(len(parent) + 2)).alias("source_file"),
-        F.convert_timezone(None, F.lit("UTC"), modified).alias("landed_at"),
-        "*",
+    source = _source_file(scan.sparkSession, folder, "_metadata.file_path")
+    return scan.select(source, _landed_at(F.col("_metadata.file_modification_time")), "*")
+
+
+def _source_file(spark: SparkSession, folder: str, url: str) -> Column:
+    parent, _, _ = Folder(spark, folder).absolute_path().rpartition("/")
+    return F.substr(plain_path(url), F.lit(len(parent) + 2)).alias("source_file")
+
+
+def _landed_at(modified: Column) -> Column:
+    return F.convert_timezone(None, F.lit("UTC"), modified.cast("timestamp_ntz")).alias("landed_at")
+
+
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The same rows, from files that are cut at the same places in every job that reads them."""
+    spark, rows = scan.sparkSession, scan._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
+
+
+def _passed_over(scan: DataFrame, folder: str, names: str) -> DataFrame:
+    """The file facts of the empty and the hidden files, with an empty and a null `raw_text`."""
+    spark, root = scan.sparkSession, Folder(scan.sparkSession, folder)
+    # Spark's listing has the empty files too, and it stays in the JVM.
+    urls = F.explode(F.lit(scan._jdf.inputFiles())).alias("url")
+    listed = spark.range(1, numPartitions=1).select(urls).select(_source_file(spark, folder, "url"))
+    empty = listed.join(list_files(spark, folder, names), "source_file", "left_anti")
+
+    deepest = listed.agg(F.max(path_depth("source_file"))).first()[0] or 1
+    top = root.absolute_path().rpartition("/")[2]
+    hidden = [
+        (f"{top}/{path}", modified)
+        for depth in range(deepest + 1)
+        for path, modified in root.filled_files("*/" * depth + "[_.]*").items()
+        if fnmatchcase(path.rpartition("/")[2], names)
+    ]
+    unopened = literal_rows(spark, hidden, {"source_file": "string", "modified": "bigint"})
+    # The listing has no times, so an empty file counts as landed when it is noticed.
+    return empty.select("*", _landed_at(F.current_timestamp()), F.lit("").alias("raw_text")).union(
+        unopened.select("source_file", _landed_at(F.timestamp_millis("modified")), F.lit(None))
     )
 
 
@@ -47,12 +83,12 @@ def with_line_facts(scan: DataFrame, folder: str) -> DataFrame:
 
     A large file is read in many splits. Each split counts its own records, and the sizes of
     the splits before it turn these counts into line numbers, so no task needs a whole file.
-    The records are written out first, because a second scan might cut the files elsewhere.
+    That takes one more scan, and no copy of the records.
     """
     stamped = scan.withColumns(
         {"_split": F.col("_metadata.file_block_start"), "_row": F.monotonically_increasing_id()}
     )
-    records = written(with_file_facts(stamped, folder))
+    records = _with_fixed_splits(with_file_facts(stamped, folder))
     last_line = F.sum("_size").over(Window.partitionBy("source_file").orderBy("_split"))
     shifts, size = measured(
         records.groupBy(*_SPLIT)
@@ -70,13 +106,28 @@ def with_line_facts(scan: DataFrame, folder: str) -> DataFrame:
 def read_lines(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     """One row per line of each text file: the line facts and `raw_text`."""
     scan = tree_reader(spark, names).schema("raw_text string").text(escape_glob(folder))
-    return with_line_facts(scan, folder)
+    hidden = _passed_over(scan, folder, names).where("raw_text IS NULL")
+    return with_line_facts(scan, folder).unionByName(hidden.withColumn("line_no", F.lit(1)))
 
 
 def read_whole_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
     """One row per text file: the file facts and `raw_text`."""
     reader = tree_reader(spark, names).schema("raw_text string")
-    return with_file_facts(reader.text(escape_glob(folder), wholetext=True), folder)
+    scan = reader.text(escape_glob(folder), wholetext=True)
+    return with_file_facts(scan, folder).union(_passed_over(scan, folder, names))
+
+
+def read_at_depth(spark: SparkSession, folder: str, depth: int, whole: bool) -> DataFrame:
+    """The file facts and `raw_text` of each line, or `whole` file, exactly `depth` folders down.
+
+    No other file is opened, and lines are not numbered.
+    """
+    pattern = escape_glob(folder) + "/*" * depth
+    scan = tree_reader(spark).schema("raw_text string").text(pattern, wholetext=whole)
+    # A filter on the path is applied to the listing, and drops what lies above or below.
+    wanted = Folder(spark, folder).absolute_path().count("/") + depth + 1
+    at_depth = scan.where(path_depth(plain_path("_metadata.file_path")) == wanted)
+    return with_file_facts(at_depth, folder)
 
 
 def read_unknown_json(spark: SparkSession, folder: str, names: str = "*.json") -> DataFrame:

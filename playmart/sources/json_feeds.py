@@ -3,6 +3,7 @@
 Parsing drops nothing. Every text keeps its file facts and gets a `reason`, null if it is
 readable and otherwise one of:
 
+* 'hidden': null, which stands for a file that Spark cannot open because of its name;
 * 'blank': empty, or only white space;
 * 'not_json': not exactly one well-formed JSON object;
 * 'bad_type': a numeric field holds neither null nor a bare number that fits its type.
@@ -61,7 +62,8 @@ def _fault(text: Column) -> Column:
     """Why a text is unreadable. Only those few texts pay for this second parse."""
     untyped = _parse_enveloped(text, "struct<_ string>")
     is_object = _holds_one_record(untyped) & F.get(untyped["records"], 0).isNotNull()
-    return F.when(text.rlike(_BLANK), "blank").when(is_object, "bad_type").otherwise("not_json")
+    has_no_content = F.when(text.isNull(), "hidden").when(text.rlike(_BLANK), "blank")
+    return has_no_content.when(is_object, "bad_type").otherwise("not_json")
 
 
 def parse_objects(

@@ -32,15 +32,19 @@ def user_profiles(events: DataFrame) -> DataFrame:
 
 
 def current_users(plays: DataFrame) -> DataFrame:
-    """One row per user, with the names and gender of their first play and their last level."""
+    """One row per user, with the names and gender of their first play and their last level.
+
+    `level_from` is the place of that last play in the order of plays.
+    """
     place = F.struct(*PLAY_ORDER)
     return (
         plays.groupBy("user_id")
         .agg(
             F.min_by(F.struct(*USER_IDENTITY), place).alias("identity"),
             F.max_by("level", place).alias("level"),
+            F.max(place).alias("level_from"),
         )
-        .select("user_id", "identity.*", "level")
+        .select("user_id", "identity.*", "level", "level_from")
     )
 
 

@@ -24,6 +24,8 @@ from playmart.star.plays import play_rows, with_event_key
 
 MATCH_KEY = ("artist", "song", "length")
 SONG_IDS = ("song_id", "artist_id")
+# What a record needs to define a song and its artist in the strict loads.
+COMPLETE_SONG = ("song_id", "title", "duration", "artist_id", "artist_name")
 
 
 class Lengths(Enum):
@@ -58,6 +60,12 @@ def song_lookup(
     return first_per_key(candidates, MATCH_KEY, order, values)
 
 
+def defined_song_lookup(songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """A `song_lookup` of dimensions with one row per id, in which the smallest song id wins."""
+    names = artists.select("artist_id", F.col("name").alias("artist_name"))
+    return song_lookup(spread_join(songs, names, ["artist_id"]), order=["song_id"])
+
+
 def first_match(plays: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
     """Give each play its one song from `song_lookup`. A 'left' join keeps unmatched plays."""
     if how == "inner":

@@ -83,6 +83,7 @@ MONTHLY_SONGPLAYS = Table(
     key=["event_key"],
     required=SONGPLAYS.required,
     partition_by=BY_MONTH,
+    timed_by="start_time",
 )
 
 

@@ -6,17 +6,15 @@ change plays that landed from `WAIT_DAYS` before it on, so only those weeks are
 """
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.columns import filled
-from playmart.operators.joins import overlay, spread_join
+from playmart.operators.joins import spread_join
 from playmart.schemas import EVENT_TYPES, FILE_FACTS, FILE_ORDER, LINE_FACTS
 from playmart.scratch import spooled
-from playmart.sinks.load_modes import merge_partitions
 from playmart.sinks.store import Store
 from playmart.sinks.table import Table
 from playmart.star.matching import MATCH_KEY, SONG_IDS, as_logged, identified
@@ -89,8 +87,8 @@ def _add_records(store: Store, records: DataFrame) -> None:
     (first_day,) = records.agg(F.min("record.landed_at").cast("date")).first()
     if first_day is None:
         return
-    catalog = store.read(EARLIEST_RECORDS.name).unionByName(records)
-    store.replace(EARLIEST_RECORDS, _earliest(catalog))
+    rivals = store.read(EARLIEST_RECORDS.name).join(records, list(MATCH_KEY), "left_semi")
+    store.upsert(EARLIEST_RECORDS, _earliest(rivals.unionByName(records)))
     if not store.folders(PLAY_MATCHES.name):
         return
     still_open = F.col("week") > first_day - timedelta(days=WAIT_DAYS, weeks=1)
@@ -100,7 +98,7 @@ def _add_records(store: Store, records: DataFrame) -> None:
         .where("record IS NULL OR offer < record")
         .withColumn("record", F.col("offer"))
     )
-    merge_partitions(store, PLAY_MATCHES, improved, partial(overlay, key=PLAY_MATCHES.key))
+    store.upsert(PLAY_MATCHES, improved)
 
 
 def _add_plays(store: Store, plays: DataFrame) -> None:

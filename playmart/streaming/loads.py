@@ -27,6 +27,7 @@ DISTINCT_EVENTS = Table(
     {"event_key": FINGERPRINT_TYPE, **EVENT_TYPES, **MONTH_COLUMNS},
     key=["event_key"],
     partition_by=BY_MONTH,
+    timed_by="ts",
 )
 
 # The places in the log of the events that a user's names and level came from. They are null for
@@ -39,7 +40,7 @@ def start_event_dedup(store: Store, events: DataFrame, every: str | None = None)
     """Append the first copy of every event to the table of distinct events.
 
     A copy has the time of its original, however late it comes. So a batch is compared only with
-    the stored keys of its own months, and the rest of the table is not opened.
+    the stored keys of its own hours, and the rest of the table is not read.
     """
 
     def append_first_copies(writer: Store, batch: DataFrame) -> None:
@@ -69,7 +70,7 @@ def start_songplays_load(
             in_parallel(
                 writer.spark,
                 lambda: append_unseen(writer, MONTHLY_SONGPLAYS, songplays),
-                lambda: writer.append(aside, rejected(parsed).distinct()),
+                lambda: writer.append(aside, rejected(parsed)),
             )
 
     store.create(MONTHLY_SONGPLAYS, aside)
@@ -98,10 +99,12 @@ def _merge_users(store: Store, sightings: DataFrame) -> None:
     # Inside a struct a null place is compared, as the smallest, instead of being skipped.
     earliest = F.min_by(F.struct(*USER_IDENTITY, "names_from"), F.struct("names_from"))
     latest = F.max_by(F.struct("level", "level_from"), F.struct("level_from"))
-    merged = (
-        sightings.unionByName(store.read(LIVE_USERS.name), allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(earliest.alias("earliest"), latest.alias("latest"))
-        .select("user_id", "earliest.*", "latest.*")
-    )
-    store.replace(LIVE_USERS, merged.withColumn("level_as_of", instant("level_from.ts")))
+
+    def merged(rows: DataFrame) -> DataFrame:
+        ends = rows.groupBy("user_id").agg(earliest.alias("earliest"), latest.alias("latest"))
+        return ends.select("user_id", "earliest.*", "latest.*")
+
+    with spooled(merged(sightings)) as seen:
+        stored = store.read(LIVE_USERS.name).join(seen, "user_id", "left_semi")
+        changed = merged(seen.unionByName(stored, allowMissingColumns=True))
+        store.upsert(LIVE_USERS, changed.withColumn("level_as_of", instant("level_from.ts")))

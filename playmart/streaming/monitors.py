@@ -16,7 +16,7 @@ from playmart.star.plays import is_play
 from playmart.streaming.runner import start_stream
 
 # The state is a row per hour or per file, and every partition of it costs a commit in each batch.
-STATE_PARTITIONS = 8
+STATE_PARTITIONS_SETTING, STATE_PARTITIONS = "spark.playmart.statePartitions", 8
 
 HOURLY_ACTIVITY = Table(
     "hourly_activity",
@@ -103,5 +103,6 @@ def _keep_current(
 
     store.create(table)
     # A stream keeps the settings that it was started with.
-    with session_settings(store.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+    partitions = store.spark.conf.get(STATE_PARTITIONS_SETTING, str(STATE_PARTITIONS))
+    with session_settings(store.spark, {"spark.sql.shuffle.partitions": partitions}):
         return start_stream(store, table.name, figures, upsert, every, output_mode="update")

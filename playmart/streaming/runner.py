@@ -2,8 +2,8 @@
 
 No event may be dropped for being late, so these streams have no watermark, and whatever they
 remember they remember for good. Memory that grows with the traffic is therefore kept in the
-store's tables, of which a batch reads only the weeks or months that it touches. Spark's own
-state holds only the small aggregates per hour and per file.
+store's tables. A batch writes only its own rows to them, and small loads are merged as they pile
+up. Spark's own state holds only the small aggregates per hour and per file.
 """
 
 from collections.abc import Callable
@@ -33,13 +33,17 @@ def start_stream(
     """
     progress = f"stream/{name}"
     # A handle of its own keeps a batch's unfinished changes from the caller's reads.
-    writer = Store(store.spark, store.location)
+    writer = Store(store.spark, store.location, store.keep_versions)
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         with writer.transaction():
             applied = writer.mark(progress)
             if applied is None or number > applied:
+                before = {table: writer.loads(table) for table in writer.names()}
                 apply_batch(writer, batch)
+                for table, loads in before.items():
+                    if writer.loads(table) != loads:
+                        writer.merge_small_loads(table)
                 writer.set_mark(progress, number)
             else:
                 # Computing a replayed batch is what rebuilds the state of its aggregations.

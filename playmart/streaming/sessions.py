@@ -1,8 +1,8 @@
 """Listening sessions, cut from each user's stream of plays at long pauses.
 
 Spark's own session window would drop late plays and send all plays of a shared account to one
-task. Here the sessions are a table in week folders. A batch merges its plays into the weeks it
-touches, and sessions that run past the end of a week are joined up when the table is read.
+task. Here a batch appends the stretches of listening that it brings, in week folders, and
+stretches that belong to one session are joined up when the table is read.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from playmart.functions.clock import MINUTE, instant, utc_week_start
 from playmart.functions.columns import floor_div, total
 from playmart.functions.keys import FINGERPRINT_TYPE
 from playmart.operators.sequences import merge_spans
-from playmart.sinks.load_modes import append_unseen, merge_partitions
+from playmart.sinks.load_modes import append_unseen
 from playmart.sinks.store import Store
 from playmart.sinks.table import Table
 from playmart.star.plays import play_rows, with_event_key
@@ -34,6 +34,7 @@ COUNTED_PLAYS = Table(
     key=["event_key"],
     partition_by=["week"],
     rebalance=True,
+    timed_by="ts",
 )
 WEEKLY_SESSIONS = Table(
     "weekly_sessions",
@@ -45,7 +46,6 @@ WEEKLY_SESSIONS = Table(
         "listening_seconds": "double",
         "week": "date",
     },
-    key=["user_id", "starts"],
     partition_by=["week"],
     rebalance=True,
 )
@@ -66,9 +66,6 @@ def start_listening_sessions(
 
 
 def _merge_plays(store: Store, plays: DataFrame) -> None:
-    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return merge_spans(stored.unionByName(new), ["user_id", "week"], MAX_PAUSE, _SUMS)
-
     first_copies = append_unseen(store, COUNTED_PLAYS, plays.distinct())
     # Plays in one half-hour slot are always one session, so a user has 336 slots a week at most.
     slots = (
@@ -81,7 +78,7 @@ def _merge_plays(store: Store, plays: DataFrame) -> None:
             total("length").alias("listening_seconds"),
         )
     )
-    merge_partitions(store, WEEKLY_SESSIONS, slots, merge)
+    store.append(WEEKLY_SESSIONS, merge_spans(slots, ["user_id", "week"], MAX_PAUSE, _SUMS))
 
 
 def read_listening_sessions(store: Store) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from playmart.operators.hot_keys import HOT_ROWS_SETTING
 from playmart.session import build_session, session_settings
+from playmart.sinks.exports import ExportFolder
 from playmart.sinks.store import Store
 from tests.compare import NO_BROADCASTS
 from tests.feeds import hostile_tables, write_landed
@@ -52,6 +53,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -77,6 +80,11 @@ def apply_data_settings(request):
         yield
 
 
+@pytest.fixture
+def lake(spark, tmp_path) -> ExportFolder:
+    return ExportFolder(spark, str(tmp_path / "lake"))
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -6,6 +6,7 @@ import pytest
 
 from playmart.analytics import expected_sql as analytics_sql
 from playmart.analytics import queries as analytics
+from playmart.analytics.artist_network import similar_listeners
 from playmart.plans import expected_sql as plans_sql
 from playmart.plans import queries as plans
 from playmart.quality import expected_sql as quality_sql
@@ -13,6 +14,7 @@ from playmart.quality import queries as quality
 from playmart.quality.checks import QualityError
 from playmart.scratch import checkpointed
 from playmart.session import session_settings
+from playmart.sources.landed import read_landed
 from playmart.streaming import expected_sql as streaming_sql
 from playmart.streaming import queries as streaming
 from tests.compare import assert_matches_sql, rows_of, sql_rows
@@ -44,6 +46,11 @@ CASES = {
     plans.songplays_catalog_repair: plans_sql.REPAIRED_SONGPLAYS,
     plans.songplay_constraint_split: plans_sql.PLAY_VERDICTS,
     plans.song_constraint_split: plans_sql.SONG_VERDICTS,
+    plans.star_incremental_load: plans_sql.INCREMENTAL_STAR,
+    plans.lake_republish: plans_sql.REPUBLISHED_LAKE,
+    plans.log_archive_evolution: plans_sql.ARCHIVED_LINES,
+    plans.user_data_erasure: plans_sql.ERASURE_RECEIPT,
+    plans.dimension_sort_layout: plans_sql.SORT_KEY_RANGES,
     quality.star_sanity_report: quality_sql.STAR_SANITY,
     quality.quality_gate: quality_sql.CHECK_OUTCOMES,
     quality.log_column_profile: quality_sql.EVENT_COLUMN_PROFILE,
@@ -86,7 +93,6 @@ CASES = {
     analytics.session_artist_sets: analytics_sql.FREQUENT_ARTIST_SETS,
     analytics.artist_transition_rank: analytics_sql.TRANSITION_RANK,
     analytics.approx_heavy_songs: analytics_sql.HEAVY_SONGS,
-    analytics.approx_similar_listeners: analytics_sql.EXACT_SIMILAR_LISTENERS,
     streaming.stream_songplays_load: streaming_sql.LIVE_SONGPLAYS,
     streaming.stream_users_upsert: streaming_sql.LIVE_USERS,
     streaming.stream_event_dedup: streaming_sql.FIRST_COPIES,
@@ -135,9 +141,37 @@ def test_strict_load_numbers_its_plays_from_one_without_gaps(spark, data_dir):
     assert ids == list(range(1, len(ids) + 1))
 
 
-def test_lake_export_gives_its_plays_unique_ids(spark, data_dir):
-    songplays = plans.lake_log_export(spark, data_dir)
-    expected = plans_sql.LAKE_SONGPLAYS_WITHOUT_IDS
+def test_similar_listeners_are_nearly_all_found_and_exact(spark, data_dir):
+    expected = analytics_sql.EXACT_SIMILAR_LISTENERS
+    events = read_landed(spark, data_dir, "log_events")
+    assert_matches_sql(similar_listeners(events, exact=True), expected, data_dir)
+    pairs = set(sql_rows(expected, data_dir))
+    found = rows_of(analytics.approx_similar_listeners(spark, data_dir))
+    assert found == sorted(pairs & set(found)) and len(found) >= int(0.9 * len(pairs))
+
+
+def test_no_replaced_row_stays_on_disk(spark, data_dir):
+    measures = plans.store_space_reclaim(spark, data_dir)
+    assert_matches_sql(measures.drop("disk_bytes"), plans_sql.RECLAIMED_ROWS, data_dir)
+    assert measures.where("(disk_rows > 0) <> (disk_bytes > 0)").isEmpty()
+
+
+def test_compaction_leaves_one_file_for_a_small_month(spark, data_dir):
+    months = plans.event_table_compaction(spark, data_dir)
+    assert_matches_sql(months.select(months.columns[:5]), plans_sql.EVENT_MONTHS, data_dir)
+    assert months.where("files_before < source_files OR files_after <> 1").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "load, expected",
+    [
+        (plans.lake_log_export, plans_sql.LAKE_SONGPLAYS_WITHOUT_IDS),
+        (plans.songplays_resolved_preview, plans_sql.RESOLVED_SONGPLAYS_WITHOUT_IDS),
+    ],
+    ids=["lake", "resolved"],
+)
+def test_plays_get_unique_ids(spark, data_dir, load, expected):
+    songplays = load(spark, data_dir)
     assert_matches_sql(songplays.drop("songplay_id"), expected, data_dir)
     ids = [number for (number,) in rows_of(songplays, "songplay_id")]
     assert len(set(ids) - {None}) == len(ids)

@@ -7,6 +7,7 @@ import pytest
 from playmart.cli import main
 from playmart.plans import expected_sql, queries
 from playmart.plans.csv_consolidation import read_consolidated
+from playmart.plans.lake_export import SONGPLAYS_BY_MONTH
 from playmart.sources.expected_sql import EVENT_COLUMNS, READABLE_LOG, READABLE_SONGS
 from playmart.sources.landed import read_landed
 from playmart.streaming.expected_sql import LIVE_USERS
@@ -42,18 +43,47 @@ def test_star_loads_from_folders(store, raw, landed, command, expected, ignored)
     assert main(["check", store.location]) == 0
 
 
-def test_lake_export_reports_a_refused_table(store, raw, landed):
-    assert main(["export-logs", raw, store.location]) == 0
-    assert [main(["export-songs", raw, store.location]) for _ in range(2)] == [0, 1]
-    songplays = store.read("songplays").drop("songplay_id")
+def test_lake_export_reports_a_refused_table(spark, lake, raw, landed):
+    assert main(["export-logs", raw, lake.location]) == 0
+    assert [main(["export-songs", raw, lake.location]) for _ in range(2)] == [0, 1]
+    assert main(["publish", raw, lake.location]) == 0
+    songplays = lake.read(SONGPLAYS_BY_MONTH).drop("songplay_id")
     assert_matches_sql(songplays, expected_sql.LAKE_SONGPLAYS_WITHOUT_IDS, landed)
 
 
-def test_csv_jobs_from_a_folder(spark, store, raw, landed, tmp_path, capsys):
-    assert main(["consolidate", f"{raw}/event_data", store.location]) == 0
+def test_empty_and_hidden_files_are_counted_and_quarantined(store, tmp_path, capsys):
+    songs, logs = tmp_path / "song_data", tmp_path / "log_data"
+    files = {"A/a.json": song_file(), "A/e m.json": "", "A/_b.json": song_file(), "_SUCCESS": ""}
+    (songs / "A").mkdir(parents=True)
+    logs.mkdir()
+    for name, text in files.items():
+        (songs / name).write_text(text)
+    for name in ("day.json", ".night.json"):
+        (logs / name).write_text(log_line())
+    assert main(["load-star", str(songs), str(logs), store.location]) == 0
+    assert json.loads(capsys.readouterr().out) == {"song_files": 3, "log_files": 2}
+    assert rows_of(store.read("json_quarantine"), "source_file", "reason") == [
+        ("log_data/.night.json", "hidden"),
+        ("song_data/A/_b.json", "hidden"),
+        ("song_data/A/e m.json", "blank"),
+    ]
+
+
+def test_a_delivery_is_added_inspected_and_erased(store, raw, landed, tmp_path):
+    assert main(["add-delivery", "1", landed, store.location]) == 0
+    assert main(["archive", f"{raw}/log_data", store.location]) == 0
+    assert main(["resolved", store.location]) == 0
+    user = store.read("songplays").first()["user_id"]
+    (tmp_path / "ids.txt").write_text(f"{user}\n")
+    assert main(["erase", str(tmp_path / "ids.txt"), store.location]) == 0
+    assert store.read("songplays").where(f"user_id = {user}").isEmpty()
+
+
+def test_csv_jobs_from_a_folder(spark, store, lake, raw, landed, tmp_path, capsys):
+    assert main(["consolidate", f"{raw}/event_data", lake.location]) == 0
     kept = sql_rows(expected_sql.CONSOLIDATED_EVENTS, landed)
     assert json.loads(capsys.readouterr().out)["records_written"] == len(kept)
-    assert_matches_sql(read_consolidated(store), expected_sql.CONSOLIDATED_EVENTS, landed)
+    assert_matches_sql(read_consolidated(lake), expected_sql.CONSOLIDATED_EVENTS, landed)
     answers = str(tmp_path / "answers")
     assert main(["--output", answers, "serve", f"{raw}/event_data", store.location]) == 0
     assert_matches_sql(spark.read.parquet(answers), expected_sql.STANDING_ANSWERS, landed)

@@ -5,6 +5,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from playmart.plans import csv_consolidation, hourly_refresh, lake_export, queries, serving
 from playmart.plans.star_load import load_star
@@ -13,7 +14,7 @@ from playmart.quality.checks import QualityError
 from playmart.quality.inspection import describe_store
 from playmart.sinks.store import Store, TableExistsError
 from playmart.sources.event_csv import parse_event_csv
-from playmart.star.tables import STAR_TABLES, USERS
+from playmart.star.tables import SONGS, STAR_TABLES, USERS
 from tests.compare import rows_of
 from tests.feeds import CSV_HEADER, csv_line, frame, log_line, millis, song_file
 
@@ -95,6 +96,8 @@ def test_warehouse_load_keeps_distinct_rows(store, feeds):
     assert rows_of(store.read("songs"), "song_id") == [("S0",), ("S1",), ("S2",), ("S2",)]
     assert rows_of(store.read("artists")) == [("A1", "Ada", "Town, QB", 2.0, -3.0)]
     assert rows_of(store.read("time"), "start_time", "weekday") == [(SUNDAY, 0), (MONDAY, 1)]
+    sort_keys = [store.definition(name).sort_by for name in ("users", "songs", "artists", "time")]
+    assert sort_keys == [["first_name"], ["title"], ["name"], ["start_time"]]
     for staged in ("staging_events", "staging_songs"):
         assert (store.read(staged).count(), store.read(f"{staged}_rejects").count()) == (5, 1)
 
@@ -127,45 +130,73 @@ def test_a_refresh_that_fails_its_checks_leaves_the_last_one(store, feeds):
     assert store.read("songplays").count() == 8
 
 
-def test_lake_songs_are_replaced_and_artists_refused(store, feeds):
+def test_refreshes_keep_only_the_latest_versions_and_foreign_files(spark, tmp_path, feeds):
+    store = Store(spark, str(tmp_path), keep_versions=1)
+    foreign = tmp_path / "songplays" / "load=theirs" / "notes.txt"
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("not written by the store")
+    for _ in range(5):
+        hourly_refresh.refresh_star(store, *feeds)
+    assert [len(list(tmp_path.glob(f"{name}/load=2*"))) for name in store.names()] == [2] * 9
+    assert foreign.exists() and store.read("songplays").count() == 8
+
+
+def opened(lake, name: str):
+    """An exported table as any other tool would read it."""
+    return lake.spark.read.parquet(f"{lake.location}/{name}")
+
+
+def test_lake_songs_are_replaced_and_artists_refused(lake, feeds):
     songs, _ = feeds
-    lake_export.export_songs(store, songs)
+    lake_export.export_songs(lake, songs)
     with pytest.raises(lake_export.ExportError) as report:
-        lake_export.export_songs(store, songs.limit(1), artist_folders=True)
+        lake_export.export_songs(lake, songs.limit(1), artist_folders=True)
     assert {name: type(e) for name, e in report.value.failures.items()} == {
         "artists": TableExistsError
     }
-    assert (store.read("songs").count(), store.read("artists").count()) == (1, 4)
-    assert "/year=1999/artist_id=A1/" in store.read("songs").inputFiles()[0]
+    assert (opened(lake, "songs").count(), opened(lake, "artists").count()) == (1, 4)
+    assert set(opened(lake, "songs").columns) == set(SONGS.columns)
+    assert "/songs/year=1999/artist_id=A1/" in opened(lake, "songs").inputFiles()[0]
 
 
-def test_lake_time_and_plays_are_replaced_and_users_refused(store, feeds):
+def test_lake_time_and_plays_are_replaced_and_users_refused(lake, feeds):
     songs, lines = feeds
-    lake_export.export_logs(store, songs, lines)
+    lake_export.export_logs(lake, songs, lines)
     with pytest.raises(lake_export.ExportError, match="users"):
-        lake_export.export_logs(store, songs, lines.where("line_no < 3"))
-    assert store.read("users").count() == 4 and store.read("songplays").count() == 6
-    assert rows_of(store.read("time"), "start_time", "weekday") == [(SUNDAY, 1), (MONDAY, 2)]
+        lake_export.export_logs(lake, songs, lines.where("line_no < 3"))
+    assert opened(lake, "users").count() == 4 and opened(lake, "songplays").count() == 6
+    assert rows_of(opened(lake, "time"), "start_time", "weekday") == [(SUNDAY, 1), (MONDAY, 2)]
     for name in ("time", "songplays"):
-        assert any("/year=2018/month=12/" in path for path in store.read(name).inputFiles())
+        files = opened(lake, name).inputFiles()
+        assert any(f"/{name}/year=2018/month=12/" in path for path in files)
+    assert lake_export.publish_lake(lake, songs, lines.where("line_no = 2")) == ["users"]
+    assert rows_of(opened(lake, "time"), "month") == [(11,)]
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, lake):
+    users = frame(spark, "stored_users", [{"user_id": 1}])
+    lake.replace(USERS, users)
+    with pytest.raises(Exception, match="lost"):
+        lake.replace(USERS, users.repartition(2).withColumn("level", F.raise_error("lost")))
+    assert rows_of(opened(lake, "users"), "user_id") == [(1,)]
 
 
 def csv_records(spark, *texts: str):
     return parse_event_csv(frame(spark, "event_csv_lines", [CSV_HEADER, *texts]))
 
 
-def test_consolidated_csv_quotes_everything_and_keeps_every_character(spark, store):
+def test_consolidated_csv_quotes_everything_and_keeps_every_character(spark, lake):
     title = ' a "b",\r\nc\\ null '
     records = csv_records(spark, csv_line(song=title, gender=None), csv_line(artist=None), "a,b")
-    csv_consolidation.consolidate_events(store, records)
-    report = csv_consolidation.consolidate_events(store, records)
+    csv_consolidation.consolidate_events(lake, records)
+    report = csv_consolidation.consolidate_events(lake, records)
     assert report == {"files_read": 1, "records_read": 3, "records_written": 1}
-    assert rows_of(csv_consolidation.read_consolidated(store), "song", "gender") == [(title, None)]
-    (folder,) = store.folders("consolidated_events")
+    assert rows_of(csv_consolidation.read_consolidated(lake), "song", "gender") == [(title, None)]
+    folder = f"{lake.location}/consolidated_events"
     written = max((path.read_bytes().decode() for path in Path(folder).glob("*.csv")), key=len)
     assert written.startswith('"artist","firstName","gender","itemInSession",')
     assert '\n"Ada","Kim","","0","Roe","200.4",' in written
-    assert rows_of(store.read("consolidated_events_rejects"), "raw_text") == [("a,b",)]
+    assert rows_of(opened(lake, "consolidated_events_rejects"), "raw_text") == [("a,b",)]
 
 
 def test_serving_tables_answer_from_the_last_write(spark, store):

@@ -6,6 +6,7 @@ import io
 import os
 import random
 from datetime import datetime
+from pathlib import Path
 
 from playmart.schemas import CSV_FIELDS
 from playmart.session import session_settings
@@ -129,6 +130,24 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     ]
 
 
+def test_numbering_lines_leaves_no_copy_of_them(spark, tmp_path):
+    (tmp_path / "log.json").write_text("{}\n{}\n")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rows-*"))
+    assert folders.read_lines(spark, str(tmp_path)).count() == 2
+    assert set(shared.glob("*/rows-*")) == before
+
+
+def test_files_at_other_depths_are_not_opened(spark, tmp_path):
+    deep = tmp_path / "log_data" / "2018" / "11" / "resent"
+    deep.mkdir(parents=True)
+    (deep.parent / "a.json").write_text("1\n2")
+    for folder in (deep, deep.parent.parent):
+        (folder / "broken.gz").write_text("reading this would fail")
+    lines = folders.read_at_depth(spark, str(tmp_path / "log_data"), 2, whole=False)
+    assert rows_of(lines.drop("landed_at")) == [("log_data/2018/11/a.json", text) for text in "12"]
+
+
 def test_files_are_listed_and_read_whole(spark, tmp_path):
     path = tmp_path / "song_data" / "A" / "one.json"
     path.parent.mkdir(parents=True)

@@ -1,4 +1,4 @@
-"""The store's promises: whole commits, stable reads, and no file ever deleted."""
+"""The store's promises: whole commits, stable reads, and only its own files ever deleted."""
 
 from pathlib import Path
 
@@ -108,6 +108,7 @@ def test_split_sends_every_row_to_one_table(spark, store):
     store.split(rows, PLAIN, aside, F.col("value") == "b")
     assert rows_of(store.read("plain")) == [(1, "a"), (3, None)]
     assert rows_of(store.read("aside")) == [(2, "b")]
+    assert spark.read.parquet(f"{store.location}/plain").count() == 2
     store.split(rows, PLAIN, aside, F.lit(False))
     assert store.read("plain").count() == 3 and store.read("aside").count() == 0
 

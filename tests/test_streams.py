@@ -57,7 +57,7 @@ def test_shuffled_arrivals_and_crashes_change_nothing(spark, tmp_path, monkeypat
     for part, after_commit in enumerate([False, True]):
 
         def crash_at_this_batch(store, state):
-            is_due = part in state.marks.values()
+            is_due = part in (at for name, at in state.marks.items() if name.startswith("stream/"))
             if after_commit or not is_due:
                 commit(store, state)
             if is_due:
@@ -91,6 +91,6 @@ def test_the_fact_loads_from_a_folder_of_raw_log_files(spark, store, tmp_path):
         loads.start_songplays_load(store, lines, catalog).awaitTermination()
     assert rows_of(store.read("songplays"), "user_id", "month") == [(1, 11), (2, 11)]
     assert rows_of(store.read("songplays_rejects"), "source_file", "raw_text") == [
-        (f"log_data/2018/{user}.json", "{") for user in (1, 2)
+        (f"log_data/2018/{user}.json", "{") for user in (1, 1, 2, 2)
     ]
     assert not list(Path(store.location).glob("_streams/*/state")), "no state grows with the plays"
