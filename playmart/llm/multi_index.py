@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.arrays import from_lists, offsets_of, owners_of, portions, ranges, run_offsets
 from playmart.llm.rows import answered_in_lanes
-from playmart.llm.sampling import bounded_sample
+from playmart.llm.sampling import sample_rows
 from playmart.operators.ranking import top_per_group
 from playmart.scratch import written
 
@@ -39,6 +39,7 @@ QUERIES_PER_TASK = 512
 _ENTRIES_PER_CELL = 16
 _LLOYD_STEPS = 15
 _SCORES_AT_ONCE = 2**22
+_PROBES = "address long, vec_id long, vector array<double>, cells array<int>"
 _FOUND = "query_id long, vec_id long, cell int, score double"
 
 
@@ -89,7 +90,7 @@ def build_index(vectors: DataFrame, sample_size: int = 20_000) -> MultiIndex:
     usable = _usable(vectors)
     count, longest = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
     dimension = max(longest or 0, 2)
-    sample = bounded_sample(usable.select("vector"), F.lit(""), F.col("vector"), sample_size)
+    sample = sample_rows(usable.select("vector"), F.col("vector"), sample_size)
     points = _matrix(sample.toArrow()["vector"], dimension) if count else np.zeros((1, dimension))
     centroids = min(math.isqrt(count // _ENTRIES_PER_CELL) + 1, MAX_CENTROIDS)
     codebooks = Codebooks(*(_k_means(half, centroids) for half in np.array_split(points, 2, 1)))
@@ -125,7 +126,7 @@ def search(
     counted = entries.groupBy("cell").count().toArrow()
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
 
-    trials = bounded_sample(asked, F.lit(""), F.col("vector"), trial_queries).toArrow()
+    trials = sample_rows(asked, F.col("vector"), trial_queries).toArrow()
     depths = _depths_of_true_neighbours(codebooks, sizes, entries, trials, k)
     depth = int(np.quantile(depths, recall, method="higher"))
 
@@ -139,9 +140,9 @@ def search(
     probe = partial(
         _probes, codebooks=codebooks, sizes=sizes, depth=depth, k=k, shard_rows=shard_rows
     )
-    probes = written(
-        asked.mapInArrow(probe, "address long, vec_id long, vector array<double>, cells array<int>")
-    )
+    # Queries are few bytes and much work, so they are dealt out by their number.
+    spread = asked.repartition(asked.count() // QUERIES_PER_TASK + 1, "vec_id", "vector")
+    probes = written(spread.mapInArrow(probe, _PROBES))
     return _best(_rerank(probes, sharded, codebooks.dimension, k), k).select(
         "query_id",
         F.col("position").alias("rank"),

@@ -9,6 +9,17 @@ from playmart.llm.rows import join_by_name
 _OVERSAMPLING = 2.0
 
 
+def sample_rows(rows: DataFrame, key: Column, count: int) -> DataFrame:
+    """At most `count` rows, one per `key`: those with the smallest hashes, in every run."""
+    drawn = (
+        rows.select(F.struct("*").alias("row"), _draw(key))
+        .where(F.col("draw") * rows.count() <= _OVERSAMPLING * count)
+        .groupBy("draw")
+        .agg(F.min("row").alias("row"))
+    )
+    return drawn.orderBy("draw").limit(count).select("row.*")
+
+
 def bounded_sample(
     rows: DataFrame, stratum: Column, key: Column, budget: int, size: Column | None = None
 ) -> DataFrame:
@@ -20,7 +31,7 @@ def bounded_sample(
     sized = rows.select(
         F.struct("*").alias("row"),
         stratum.cast("string").alias("stratum"),
-        (F.xxhash64(F.lit("sample"), key) / 2.0**64 + 0.5).alias("draw"),
+        _draw(key),
         (F.lit(1) if size is None else size).alias("size"),
     ).where(F.col("size") <= budget)
     totals = sized.groupBy("stratum").agg(F.sum("size").alias("available"))
@@ -32,3 +43,7 @@ def bounded_sample(
     )
     so_far = F.sum("one.size").over(Window.partitionBy("stratum").orderBy("draw"))
     return drawn.withColumn("so_far", so_far).where(F.col("so_far") <= budget).select("one.row.*")
+
+
+def _draw(key: Column) -> Column:
+    return (F.xxhash64(F.lit("sample"), key) / 2.0**64 + 0.5).alias("draw")
