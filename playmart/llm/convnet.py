@@ -107,7 +107,7 @@ def fit(examples: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: in
     """
     random = np.random.default_rng(seed)
     net = ConvNet(
-        embeddings=random.normal(0, 0.01, (BUCKETS, DIMENSION)).astype(np.float32),
+        embeddings=0.01 * random.standard_normal((BUCKETS, DIMENSION), np.float32),
         filters=(random.normal(0, 0.1, _TAPS.shape) * _TAPS).astype(np.float32),
         biases=np.zeros(len(_TAPS)),
         output=np.zeros(len(_TAPS) + 1),

@@ -16,11 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import ColumnOrName, total
-from playmart.llm.arrays import to_lists
-from playmart.llm.convnet import FEATURES, ConvNet, fit, hashed_features
+from playmart.llm.convnet import ConvNet, fit, hashed_features
 from playmart.llm.rows import clean_text, join_by_name, pack, row_digest, unpack
 from playmart.llm.sampling import bounded_sample
-from playmart.llm.texts import text_function
+from playmart.llm.texts import text_function, text_slices
 from playmart.operators.joins import spread_join
 from playmart.scratch import written
 
@@ -47,12 +46,15 @@ def train_toxicity(
     texts = documents.select("doc_id", clean_text("text").alias("text"))
     labelled = written(texts.join(F.broadcast(chosen), "doc_id").select("toxic", "text"))
     sample = bounded_sample(labelled, label, text, sample_bytes, F.octet_length(text) + 1)
-    features = text_function(_flat_features, "array<int>")(text)
-    table = sample.select("toxic", F.xxhash64(label, text), features).toArrow()
-    toxic, draw, flat = table.columns
-    order = np.argsort(draw.to_numpy())
-    examples = [flat[index].values.to_numpy().reshape(-1, FEATURES) for index in order]
-    return fit(examples, toxic.to_numpy()[order], steps)
+    table = sample.withColumn("draw", F.xxhash64(label, text)).toArrow().sort_by("draw")
+    examples = []
+    for part in text_slices(table["text"]):
+        features, offsets = hashed_features(table["text"][part].combine_chunks())
+        examples += np.split(features, offsets[1:-1])
+    toxic = table["toxic"].to_numpy().copy()
+    del table
+    pa.default_memory_pool().release_unused()
+    return fit(examples, toxic, steps)
 
 
 def toxicity_score(model: ConvNet, text: ColumnOrName) -> Column:
@@ -109,8 +111,3 @@ def calibrate(
 def _one_label_each(labels: DataFrame) -> DataFrame:
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
     return known.groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic"))
-
-
-def _flat_features(texts: pa.Array) -> pa.Array:
-    features, offsets = hashed_features(texts)
-    return to_lists(features.ravel(), offsets * FEATURES)
