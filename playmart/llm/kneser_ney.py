@@ -184,7 +184,9 @@ def _bits(
         partial(_weights, share=share, discounts=model.discounts),
         "address long, key array<long>, weight array<double>",
     )
-    answers = answered_in_lanes(lookups, weights, crowded, F.col("document")[0], answer, _ANSWERS)
+    # A retried task may cut its packets elsewhere, but still sends each lookup to the same lane.
+    sent = lookups.withColumn("origin", F.spark_partition_id())
+    answers = answered_in_lanes(sent, weights, crowded, F.col("origin"), answer, _ANSWERS)
     return answers.groupBy("address").applyInArrow(_document_sums, _SUMS)
 
 
