@@ -160,7 +160,7 @@ def keep_identified(
     documents: DataFrame,
     model: LanguageModel,
     languages: Sequence[str] | None = None,
-    min_score: float = 0.5,
+    min_score: float = 0.9,
     max_bits_per_byte: float = 8.0,
 ) -> DataFrame:
     """The rows whose text is in one of the `languages`, by default in any learned one.
