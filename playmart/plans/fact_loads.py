@@ -44,8 +44,8 @@ def append_with_serial(store: Store, events: DataFrame, records: DataFrame) -> N
     Ids follow the order of arrival and continue from the stored maximum without a gap.
     """
     matched = first_match(play_rows(events, "ts", "user_id"), song_lookup(records))
-    rows = songplay_rows(matched, *ARRIVAL_ORDER)
-    with store.transaction():
+    # Spooled, so that sampling for the sort does not scan and match the log a second time.
+    with spooled(songplay_rows(matched, *ARRIVAL_ORDER)) as rows, store.transaction():
         store.require_same_shape(SONGPLAYS)
         first_id = greatest_songplay_id(store) + 1
         store.append(SONGPLAYS, with_serial(rows, "songplay_id", first_id, ARRIVAL_ORDER))
