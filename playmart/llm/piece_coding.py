@@ -14,6 +14,7 @@ pieces. Folding takes time in the square of a word's length, so the rare unbroke
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from itertools import chain
 
@@ -27,13 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
+from playmart.files import Folder, escape_glob
 from playmart.functions.columns import ColumnOrName, total
 from playmart.llm.arrays import from_lists, offsets_of, ranges, to_lists
 from playmart.llm.lattice import best_paths
 from playmart.llm.pieces import SPACE_MARK, PieceModel
 from playmart.llm.rows import SETTLING, clean_text, unpack
 from playmart.llm.texts import SMALL_BATCHES, text_slices
-from playmart.scratch import spooled, written
+from playmart.scratch import scratch_folder, spooled, written
 from playmart.session import session_settings
 
 BLOCK_BYTES = 2**25
@@ -47,6 +49,8 @@ _LATTICE_BYTES = 2**19
 _SETTINGS = {
     **SETTLING,
     **SMALL_BATCHES,
+    # With a writer open for words and one for texts, Spark need not sort them apart.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_LATTICE_BYTES),
 }
 _ROWS_PER_BATCH = 2**14
@@ -70,13 +74,13 @@ def encode_pieces(
     fields = StructType.fromDDL(_BLOCK_FIELDS).add("rows", ArrayType(row_type))
     write_down = partial(_blocks, model=model, limit=block_bytes, schema=to_arrow_schema(fields))
     block = F.shiftright("place", _WORD_BITS).alias("block")
-    with session_settings(documents.sparkSession, _SETTINGS):
-        spool = written(packed.mapInArrow(write_down, fields))
-        words = spool.where("word IS NOT NULL").select(block, "place", "word")
-        with spooled(_through_lattice(words, model)) as paths:
-            found = paths.select(F.explode("places").alias("place"), "ids")
-            answers = found.union(spool.where("ids IS NOT NULL").select("place", "ids"))
-            lexicons = written(answers.groupBy(block).applyInArrow(_lexicon, _LEXICON_FIELDS))
+    with session_settings(documents.sparkSession, _SETTINGS), ExitStack() as until_looked_up:
+        with _written_apart(packed.mapInArrow(write_down, fields)) as (words, spool):
+            lattices = _through_lattice(words.select(block, "place", "word"), model)
+            paths = until_looked_up.enter_context(spooled(lattices))
+        found = paths.select(F.explode("places").alias("place"), "ids")
+        answers = found.union(spool.where("ids IS NOT NULL").select("place", "ids"))
+        lexicons = written(answers.groupBy(block).applyInArrow(_lexicon, _LEXICON_FIELDS))
 
     texts = spool.where("numbers IS NOT NULL").select("place", "rows", "counts", "numbers")
     # A block's lexicon has its first place, so it arrives just before its texts.
@@ -102,6 +106,24 @@ def decode_pieces(model: PieceModel, ids: ColumnOrName) -> Column:
     return F.regexp_replace(text, r"\A ", "") if adds_a_space else text
 
 
+@contextmanager
+def _written_apart(rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Write the rows with a `word` for the length of the block, and the others to stay."""
+    spark = rows.sparkSession
+    folder = Folder(spark, scratch_folder(spark, "blocks"))
+    marked = rows.withColumn("is_word", F.isnotnull("word"))
+    marked.write.partitionBy("is_word").parquet(folder.location)
+
+    def read(part: str) -> DataFrame:
+        paths = [escape_glob(f"{folder.location}/{found}") for found in folder.matching(part)]
+        return spark.read.schema(rows.schema).parquet(*paths)
+
+    try:
+        yield read("is_word=true"), read("is_word=false")
+    finally:
+        folder.remove_own("is_word=true")
+
+
 def _through_lattice(words: DataFrame, model: PieceModel) -> DataFrame:
     """The `ids` of each distinct `word` of a region, with the `places` that it has there."""
     blocks, size = words.agg(F.count_distinct("block"), total(F.octet_length("word"))).first()
