@@ -13,6 +13,7 @@ from playmart.functions.columns import total
 from playmart.operators.joins import spread_join
 from playmart.operators.serial import with_serial
 from playmart.scratch import spooled
+from playmart.sinks.manifest import StoreError
 from playmart.sinks.store import Store
 from playmart.sinks.table import Table
 from playmart.sources.folders import list_files, tree_reader
@@ -21,6 +22,7 @@ from playmart.sources.landed import LANDED_TABLES
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 2**20
+_MAX_PASSES = 5
 EVENTS = Table("events", {**LANDED_TABLES["log_events"], "month": "string"}, partition_by=["month"])
 
 
@@ -48,7 +50,9 @@ def compact_partitions(
     declared, rewritten = store.definition(name), set()
     table = declared.variant(sort_by=(), rebalance=False, timed_by=None)
     store.fold_changes(name)
-    while sizes := _untidy_partitions(store.read_files(name), sort_column, target_bytes):
+    for _ in range(_MAX_PASSES):
+        if not (sizes := _untidy_partitions(store.read_files(name), sort_column, target_bytes)):
+            return sorted(rewritten)
         rows = store.read_files(name).withColumn("_origin", F.spark_partition_id())
         parts = (
             rows.where(F.col("_values") == values).repartitionByRange(
@@ -63,7 +67,7 @@ def compact_partitions(
             )
             store.redeclare(declared)
         rewritten |= set(sizes)
-    return sorted(rewritten)
+    raise StoreError(f"the files of {name!r} stay too small; does a setting limit their size?")
 
 
 def _untidy_partitions(rows: DataFrame, sort_column: str, target_bytes: int) -> dict[str, int]:
