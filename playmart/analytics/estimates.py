@@ -108,10 +108,10 @@ def heavy_songs(events: DataFrame, one_in: int = 1000) -> DataFrame:
     """The songs that take at least one in `one_in` of all play rows.
 
     Every task adds up its own rows before the shuffle, which makes exact counts cheap enough to
-    serve as the estimate.
+    serve as the estimate. The total comes from the same shuffle, so the log is read once.
     """
     plays = play_rows(events, "artist", "song")
     counts = plays.groupBy("artist", "song").agg(F.count("*").alias("estimated_plays"))
-    return counts.withColumn("total_plays", plays.groupBy().count().scalar()).where(
+    return counts.withColumn("total_plays", counts.agg(F.sum("estimated_plays")).scalar()).where(
         F.col("estimated_plays") * one_in >= F.col("total_plays")
     )

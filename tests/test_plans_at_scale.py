@@ -111,6 +111,12 @@ def test_filters_and_columns_reach_the_scan(spark, data_root, plan_of):
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<page:string,ts:bigint,user_id:bigint>"]
 
 
+def test_heavy_songs_and_their_total_share_one_scan(spark, data_root, plan_of):
+    heavy = analytics.approx_heavy_songs(spark, f"{data_root}/sf0.001")
+    heavy.collect()
+    assert "ReusedExchange" in plan_of(heavy)
+
+
 def test_numbering_lines_does_not_shuffle_them(spark, tmp_path, plan_of):
     (tmp_path / "log.json").write_text("{}\n{}\n")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
