@@ -3,6 +3,8 @@
 If two fingerprints differ in at most k bits and are cut into k // 2 + 1 segments, one segment
 differs in at most one bit. Such segments become equal when that bit is made a wildcard, so an
 equality join on one-wildcard variants finds every link (Zhang et al., "HmSearch", 2013).
+For an even k, the last segment is equal whenever all others differ in two bits or more. It then
+needs no variants, and gives some of its bits to the others, which makes chance matches rarer.
 
 Copies share a fingerprint and are searched once. Variants are made per distinct segment value, so
 each matches at most one other. The fingerprints of a crowded value are cut into blocks, pairs of
@@ -86,11 +88,10 @@ def close_links(
     """(`source`, `target`) links that connect all values of `node` within `max_distance` bits."""
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be from 0 to {_BITS - 1}, not {max_distance}")
-    count = max_distance // 2 + 1
-    borders = [_BITS * index // count for index in range(count + 1)]
+    borders, varied = segment_layout(max_distance)
     postings = settled(_postings(fingerprints.select("node").distinct(), borders, block_size))
     values = postings.select("segment", "value", "size", "blocks").distinct()
-    pairs = _close_values(values, borders)
+    pairs = _close_values(values, borders, varied)
     # Within one value, a block meets only itself and the later blocks.
     first_right = F.when(F.col("left_value") == F.col("right_value"), F.col("left_block"))
     for side, first in (("left", F.lit(0)), ("right", F.zeroifnull(first_right))):
@@ -102,6 +103,14 @@ def close_links(
     return settled(pairs.select("left", "right").mapInArrow(verify, "source long, target long"))
 
 
+def segment_layout(max_distance: int) -> tuple[list[int], int]:
+    """The bits at which segments border, and how many of them, from the first, need variants."""
+    count, varied = max_distance // 2 + 1, (max_distance + 1) // 2
+    # Variants let w bits match w + 1 values, as if the segment were log2(w + 1) bits shorter.
+    spared = (_BITS // count).bit_length() * (count - varied)
+    return [(_BITS + spared) * index // count for index in range(count)] + [_BITS], varied
+
+
 def _postings(nodes: DataFrame, borders: list[int], block_size: int) -> DataFrame:
     """The `nodes` that have each `value` in each `segment`, in blocks of about `block_size`."""
     masks = np.array([2**high - 2**low for low, high in pairwise(borders)], np.uint64)
@@ -118,12 +127,14 @@ def _postings(nodes: DataFrame, borders: list[int], block_size: int) -> DataFram
     )
 
 
-def _close_values(values: DataFrame, borders: list[int]) -> DataFrame:
-    """The pairs of values of a segment that are equal, or equal but for one bit."""
+def _close_values(values: DataFrame, borders: list[int], varied: int) -> DataFrame:
+    """The pairs of a segment's values that are equal or, in the `varied` ones, one bit apart."""
     border = F.lit(borders)
     bits = F.sequence(border[F.col("segment")], border[F.col("segment") + 1] - 1)
-    variants = values.withColumn("wildcard", F.explode(bits)).withColumn(
-        "variant", F.expr("value & ~shiftleft(1L, wildcard)")
+    variants = (
+        values.where(F.col("segment") < varied)
+        .withColumn("wildcard", F.explode(bits))
+        .withColumn("variant", F.expr("value & ~shiftleft(1L, wildcard)"))
     )
     key = ["segment", "wildcard", "variant"]
     zeros = variants.where("value = variant").select(*key, F.col("blocks").alias("left_blocks"))

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, pairwise, product
 
 import pyarrow as pa
 import pytest
@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from playmart.llm.queries import simhash_components
-from playmart.llm.simhash import close_links, drop_near_duplicates, simhash_groups
+from playmart.llm.simhash import close_links, drop_near_duplicates, segment_layout, simhash_groups
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -65,6 +65,19 @@ def test_no_link_is_lost_in_crowded_segments(spark, distance):
     assert smallest_reachable(signed, found) == components_of(signed, list(values), distance)
 
 
+@pytest.mark.parametrize("distance", [2, 4])
+def test_a_link_is_found_however_its_bits_spread_over_the_segments(spark, distance):
+    pick, pairs = random.Random(distance), []
+    segments = [range(*span) for span in pairwise(segment_layout(distance)[0])]
+    spreads = product(range(distance + 1), repeat=len(segments))
+    for spread in [one for one in spreads if 0 < sum(one) <= distance] * 30:
+        flips = [bit for bits, count in zip(segments, spread) for bit in pick.sample(bits, count)]
+        value = pick.getrandbits(64)
+        pairs.append(sorted([value - 2**63, (value ^ sum(1 << bit for bit in flips)) - 2**63]))
+    nodes = spark.createDataFrame(pa.table({"node": [node for pair in pairs for node in pair]}))
+    assert set(rows_of(close_links(nodes, distance), "target", "source")) == set(map(tuple, pairs))
+
+
 def test_a_dense_group_is_not_expanded_into_pairs(spark):
     links = close_links(spark.range(2048).toDF("node"), max_distance=4)
     assert 2047 <= links.count() < 20 * 2048
