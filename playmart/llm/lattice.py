@@ -10,9 +10,8 @@ are only the order of its merges, and summing them would give other ids than the
 the survivor is the longest edge that its merge constraint admits after the earlier survivors.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,27 +22,44 @@ from playmart.llm.pieces import PieceModel
 def best_paths(words: DataFrame, keys: Sequence[str], model: PieceModel) -> DataFrame:
     """The `keys` and the piece `ids` of each `word`, all of whose characters must be pieces.
 
-    If the words are already partitioned by some of their keys, no edge is shuffled. The piece
-    table is broadcast, since a model's vocabulary is fixed.
+    If the words are already partitioned by some of their keys, no edge is shuffled.
+    """
+    edge = F.struct("stop", "start", "piece_id", *edge_facts(model))
+    lattices = (
+        edges_of(words, model, first_stop=F.lit(1))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    )
+    path = F.aggregate("edges", F.slice("edges", 1, 0), viterbi_step(model), _walk_back)
+    return lattices.select(*keys, path.alias("ids"))
+
+
+def edges_of(words: DataFrame, model: PieceModel, first_stop: Column) -> DataFrame:
+    """Join each `word` with the pieces from a `start` in it to a `stop` of `first_stop` or more.
+
+    The piece table is broadcast, since a model's vocabulary is fixed.
     """
     pieces = words.sparkSession.createDataFrame(model.table)
-    longest = pc.max(pc.utf8_length(model.table["piece"])).as_py()
     stop, start, piece = F.col("stop"), F.col("start"), F.col("piece")
+    starts = F.sequence(F.greatest(stop - model.longest, F.lit(0)), stop - 1)
     substring = F.substring("word", start + 1, stop - start)
     # A number is a much faster join key than a text, which `between` keeps from becoming one.
     is_piece = (F.xxhash64(substring) == F.xxhash64(piece)) & substring.between(piece, piece)
-    facts = CONSTRAINT_FIELDS if model.is_bpe else ["score"]
-    edge = F.struct("stop", "start", "piece_id", *facts)
-    lattices = (
-        words.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(F.sequence(F.greatest(stop - longest, F.lit(0)), stop - 1)))
+    return (
+        words.withColumn("stop", F.explode(F.sequence(first_stop, F.length("word"))))
+        .withColumn("start", F.explode(starts))
         .join(F.broadcast(pieces), is_piece)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     )
-    step = _merge_step if model.is_bpe else _unigram_step
-    path = F.aggregate("edges", F.slice("edges", 1, 0), step, _walk_back)
-    return lattices.select(*keys, path.alias("ids"))
+
+
+def edge_facts(model: PieceModel) -> Sequence[str]:
+    """The columns of the piece table by which a survivor is chosen."""
+    return CONSTRAINT_FIELDS if model.is_bpe else ["score"]
+
+
+def viterbi_step(model: PieceModel) -> Callable[[Column, Column], Column]:
+    """The function from the survivors so far and the next edge to the survivors after it."""
+    return _merge_step if model.is_bpe else _unigram_step
 
 
 def _merge_step(survivors: Column, edge: Column) -> Column:

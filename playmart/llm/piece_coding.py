@@ -9,8 +9,7 @@ Most words of a corpus are repeats, so a lattice is built per distinct word:
 3. The ids return to their blocks, where they take the place of the word numbers.
 
 The ids are those of the `sentencepiece` library. Characters that the model lacks become byte
-pieces. Folding takes time in the square of a word's length, so the rare unbroken run of more than
-`MAX_WORD_CHARACTERS` is encoded whole by the library instead.
+pieces. The lattice of a very long word is folded in stretches, which gives the same path.
 """
 
 from collections.abc import Iterable, Iterator
@@ -32,6 +31,7 @@ from playmart.files import Folder, escape_glob
 from playmart.functions.columns import ColumnOrName, total
 from playmart.llm.arrays import from_lists, offsets_of, ranges, to_lists
 from playmart.llm.lattice import best_paths
+from playmart.llm.long_runs import STRETCH_CHARACTERS, run_paths
 from playmart.llm.pieces import SPACE_MARK, PieceModel
 from playmart.llm.rows import SETTLING, clean_text, unpack
 from playmart.llm.texts import SMALL_BATCHES, text_slices
@@ -40,7 +40,6 @@ from playmart.session import session_settings
 
 BLOCK_BYTES = 2**25
 BLOCKS_PER_REGION = 256
-MAX_WORD_CHARACTERS = 256
 
 # A word's `place` is its partition, its block in that partition and its number in that block.
 _BLOCK_BITS, _WORD_BITS = 12, 28
@@ -56,8 +55,6 @@ _SETTINGS = {
 _ROWS_PER_BATCH = 2**14
 _LEXICON_FIELDS = "place long, ids binary, sizes binary"
 _BLOCK_FIELDS = "place long, word string, ids array<int>, counts array<long>, numbers binary"
-# No model has this character, so the library starts a new word after it.
-_NONCHARACTER = "\U0010ffff"
 
 
 def encode_pieces(
@@ -126,7 +123,9 @@ def _written_apart(rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
 
 def _through_lattice(words: DataFrame, model: PieceModel) -> DataFrame:
     """The `ids` of each distinct `word` of a region, with the `places` that it has there."""
-    blocks, size = words.agg(F.count_distinct("block"), total(F.octet_length("word"))).first()
+    is_long = F.length("word") > STRETCH_CHARACTERS
+    measures = F.count_distinct("block"), total(F.octet_length("word")), F.count_if(is_long)
+    blocks, size, long_words = words.agg(*measures).first()
     tasks = size // _LATTICE_BYTES + words.sparkSession.sparkContext.defaultParallelism
     region = F.pmod(F.hash("block"), F.lit(blocks // BLOCKS_PER_REGION + 1))
     distinct = (
@@ -135,7 +134,12 @@ def _through_lattice(words: DataFrame, model: PieceModel) -> DataFrame:
         .groupBy("region", "word")
         .agg(F.collect_list("place").alias("places"))
     )
-    return best_paths(distinct, distinct.columns, model).select("places", "ids")
+    paths = best_paths(distinct.where(~is_long), distinct.columns, model).select("places", "ids")
+    if not long_words:
+        return paths
+    # Sorted, so that a retried task gives a run the same key.
+    runs = distinct.where(is_long).select(F.sort_array("places").alias("places"), "word")
+    return paths.union(run_paths(runs, ["places"], model, tasks))
 
 
 def _blocks(
@@ -180,21 +184,18 @@ def _block_columns(held: list[tuple], first_place: int, model: PieceModel) -> It
         }
 
     words, places = merged.dictionary.take(by_frequency), first_place + np.arange(len(by_frequency))
-    fits = model.splitter.knows(words) & (pc.utf8_length(words).to_numpy() <= MAX_WORD_CHARACTERS)
-    yield {"place": places[fits], "word": words.filter(fits)}
-    ids = _ids_without_lattice(words.filter(~fits).to_pylist(), model)
-    yield {"place": places[~fits], "ids": pa.array(ids, pa.list_(pa.int32()))}
+    is_known = model.splitter.knows(words)
+    yield {"place": places[is_known], "word": words.filter(is_known)}
+    ids = _byte_ids(words.filter(~is_known).to_pylist(), model)
+    yield {"place": places[~is_known], "ids": pa.array(ids, pa.list_(pa.int32()))}
 
 
-def _ids_without_lattice(words: Iterable[str], model: PieceModel) -> Iterator[list[int]]:
+def _byte_ids(words: Iterable[str], model: PieceModel) -> Iterator[list[int]]:
+    """The byte pieces of each word, or one unknown piece if the model has no byte pieces."""
     processor = model.processor()
-    lead = len(processor.encode(_NONCHARACTER))
     for word in words:
-        if model.splitter.knows(pa.array([word[0]]))[0]:
-            yield processor.encode(_NONCHARACTER + word)[lead:]
-        else:
-            ids = processor.piece_to_id([f"<0x{byte:02X}>" for byte in word.encode()])
-            yield ids[:1] if processor.is_unknown(ids[0]) else ids
+        ids = processor.piece_to_id([f"<0x{byte:02X}>" for byte in word.encode()])
+        yield ids[:1] if processor.is_unknown(ids[0]) else ids
 
 
 def _lexicon(answers: pa.Table) -> pa.Table:

@@ -69,6 +69,11 @@ class PieceModel:
     table: pa.Table
     splitter: WordSplitter
 
+    @property
+    def longest(self) -> int:
+        """The number of characters of the longest piece."""
+        return pc.max(pc.utf8_length(self.table["piece"])).as_py()
+
     def processor(self) -> SentencePieceProcessor:
         """The library's view of the model."""
         return SentencePieceProcessor(model_proto=self.content)

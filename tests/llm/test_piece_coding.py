@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.llm.lattice import best_paths
+from playmart.llm.long_runs import run_paths
 from playmart.llm.piece_coding import decode_pieces, encode_pieces
 from playmart.llm.pieces import load_pieces
 from playmart.llm.queries import PIECE_MODEL, document_pieces
@@ -48,6 +49,22 @@ def test_odd_rows_and_very_long_texts_in_several_blocks(spark, model):
     assert_encodes_like_the_library(spark, model, rows, block_bytes=2**19)
 
 
+def test_unbroken_runs_of_any_length(spark, model):
+    lengths = [*range(250, 260), *range(508, 530), 5000]
+    repeats = [lead + unit * count for lead in ("", "b") for unit in "a-= о" for count in lengths]
+    repeats += ["a" * 2000 + "b" + "a" * 2000, "ana" * 900, " " * 3000 + "=" * 3000]
+    genes = ["".join(random.Random(count).choices("ACGT", k=count)) for count in [*lengths, 10**5]]
+    assert_encodes_like_the_library(spark, model, list(enumerate(repeats + genes + genes[:3])))
+
+
+def test_stretches_of_any_size_give_the_path_of_the_whole_word(spark, model):
+    texts = ["".join(random.Random(count).choices("aaaeinst", k=count)) for count in range(1, 150)]
+    words = corpus(spark, enumerate(texts)).select("doc_id", F.col("text").alias("word"))
+    whole = rows_of(best_paths(words, ["doc_id"], model))
+    for stretch in (1, 37):
+        assert_same_rows(rows_of(run_paths(words, ["doc_id"], model, 3, stretch)), whole)
+
+
 def test_glued_pieces_of_the_whole_vocabulary(spark, model):
     pieces = model.table["piece"].to_pylist() * 2
     random.Random(0).shuffle(pieces)
@@ -62,6 +79,7 @@ def test_a_unigram_model_takes_the_best_sum_of_scores(spark, model, tmp_path):
     (tmp_path / "unigram.model").write_bytes(content + AS_UNIGRAM)
     unigram = load_pieces(str(tmp_path / "unigram.model"))
     texts = [prose(seed, 20) for seed in range(100)]
+    texts += ["".join(random.Random(count).choices("aeinst", k=count)) for count in (257, 600)]
     assert not unigram.is_bpe
     assert unigram.processor().encode(texts) != model.processor().encode(texts)
     assert_encodes_like_the_library(spark, unigram, list(enumerate(texts)))
