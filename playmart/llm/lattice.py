@@ -1,65 +1,103 @@
 """The best path through a word's pieces, in Spark's own functions.
 
 Every substring up to the length of the longest piece is joined with the piece table. The matches
-are the edges of the word's lattice. They are grouped by word and folded by `aggregate` in the
-order of their ends, keeping one survivor per position (Viterbi). A second fold walks back along
-the survivors.
+are the edges of the word's lattice. They are grouped by word, as one number each, and folded by
+`aggregate` in the order of their ends, keeping one survivor per position (Viterbi). A second fold
+walks back along the survivors.
 
 For a unigram model the survivor is the edge with the best sum of scores. The scores of a BPE model
 are only the order of its merges, and summing them would give other ids than the model's. There
 the survivor is the longest edge that its merge constraint admits after the earlier survivors.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.merges import CONSTRAINT_FIELDS
 from playmart.llm.pieces import PieceModel
 
+# An edge's `code` has its stop, its start and its piece id, so codes sort in the order of the fold.
+_STOP_SHIFT, _START_SHIFT = 48, 32
+
 
 def best_paths(words: DataFrame, keys: Sequence[str], model: PieceModel) -> DataFrame:
     """The `keys` and the piece `ids` of each `word`, all of whose characters must be pieces.
 
     If the words are already partitioned by some of their keys, no edge is shuffled.
     """
-    edge = F.struct("stop", "start", "piece_id", *edge_facts(model))
-    lattices = (
-        edges_of(words, model, first_stop=F.lit(1))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    )
-    path = F.aggregate("edges", F.slice("edges", 1, 0), viterbi_step(model), _walk_back)
-    return lattices.select(*keys, path.alias("ids"))
+    survivors = folded(F.col("codes"), no_survivors(model), model)
+    lattices = lattices_of(words, keys, model, first_stop=F.lit(1))
+    ids = _walk_back(F.col("survivors")).alias("ids")
+    return lattices.withColumn("survivors", survivors).select(*keys, ids)
 
 
-def edges_of(words: DataFrame, model: PieceModel, first_stop: Column) -> DataFrame:
-    """Join each `word` with the pieces from a `start` in it to a `stop` of `first_stop` or more.
+def lattices_of(
+    words: DataFrame, keys: Sequence[str], model: PieceModel, first_stop: Column
+) -> DataFrame:
+    """The `keys` of each `word`, and the sorted `codes` of its edges from `first_stop` on.
 
     The piece table is broadcast, since a model's vocabulary is fixed.
     """
-    pieces = words.sparkSession.createDataFrame(model.table)
+    pieces = words.sparkSession.createDataFrame(model.table.select(["piece", "piece_id"]))
     stop, start, piece = F.col("stop"), F.col("start"), F.col("piece")
     starts = F.sequence(F.greatest(stop - model.longest, F.lit(0)), stop - 1)
     substring = F.substring("word", start + 1, stop - start)
     # A number is a much faster join key than a text, which `between` keeps from becoming one.
     is_piece = (F.xxhash64(substring) == F.xxhash64(piece)) & substring.between(piece, piece)
+    span = F.shiftleft(stop.cast("long"), _STOP_SHIFT - _START_SHIFT) + start
+    code = F.shiftleft(span, _START_SHIFT) + F.col("piece_id")
     return (
         words.withColumn("stop", F.explode(F.sequence(first_stop, F.length("word"))))
         .withColumn("start", F.explode(starts))
         .join(F.broadcast(pieces), is_piece)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(code)).alias("codes"))
     )
 
 
-def edge_facts(model: PieceModel) -> Sequence[str]:
+def edge_fields(code: Column) -> dict[str, Column]:
+    """The `stop`, `start` and `piece_id` of the edge with this code."""
+    return {
+        "stop": F.shiftright(code, _STOP_SHIFT).cast("int"),
+        "start": F.shiftright(code.bitwiseAND(2**_STOP_SHIFT - 1), _START_SHIFT).cast("int"),
+        "piece_id": code.bitwiseAND(2**_START_SHIFT - 1).cast("int"),
+    }
+
+
+def no_survivors(model: PieceModel) -> Column:
+    """What the fold of a word starts from."""
+    facts = ", ".join(f"{name}: {kind}" for name, kind in _fact_types(model).items())
+    edge_type = f"struct<code: long, stop: int, start: int, piece_id: int, {facts}>"
+    return F.array().cast(f"array<{edge_type}>")
+
+
+def folded(codes: Column, survivors: Column, model: PieceModel) -> Column:
+    """The `survivors` so far, followed by those among the edges with these `codes`."""
+
+    def unpacked(code: Column) -> Column:
+        edge = {"code": code, **edge_fields(code)}
+        for name, kind in _fact_types(model).items():
+            edge[name] = F.get(_by_piece_id(model, name).cast(f"array<{kind}>"), edge["piece_id"])
+        return F.struct(*(value.alias(name) for name, value in edge.items()))
+
+    step = _merge_step if model.is_bpe else _unigram_step
+    return F.aggregate(F.transform(codes, unpacked), survivors, step)
+
+
+def _fact_types(model: PieceModel) -> dict[str, str]:
     """The columns of the piece table by which a survivor is chosen."""
-    return CONSTRAINT_FIELDS if model.is_bpe else ["score"]
+    return dict.fromkeys(CONSTRAINT_FIELDS, "int") if model.is_bpe else {"score": "double"}
 
 
-def viterbi_step(model: PieceModel) -> Callable[[Column, Column], Column]:
-    """The function from the survivors so far and the next edge to the survivors after it."""
-    return _merge_step if model.is_bpe else _unigram_step
+def _by_piece_id(model: PieceModel, name: str) -> Column:
+    ids, known = model.table["piece_id"].to_numpy(), model.table[name].to_numpy()
+    values = np.zeros(ids.max() + 1, known.dtype)
+    values[ids] = known
+    # One text, since a literal per piece would be a call into the JVM for each.
+    return F.split(F.lit(",".join(map(str, values.tolist()))), ",")
 
 
 def _merge_step(survivors: Column, edge: Column) -> Column:

@@ -8,20 +8,16 @@ The stretches of a run are joined with the piece table in many tasks, equal ones
 edges meet again as one number each, and only one stretch at a time is unpacked.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.lattice import edge_facts, edges_of, viterbi_step
+from playmart.llm.lattice import edge_fields, folded, lattices_of, no_survivors
 from playmart.llm.pieces import PieceModel
 
 STRETCH_CHARACTERS = 256
 
-# An edge's `code` has its stop, its start and its piece id, so codes sort in the order of the fold.
-_STOP_SHIFT, _START_SHIFT = 48, 32
-
 
 def run_paths(
     runs: DataFrame,
@@ -35,15 +31,8 @@ def run_paths(
     The `keys` tell the words apart and travel with every edge, so they should not hold the word.
     """
     stretches = _stretches(runs, keys, model.longest, max(stretch, model.longest), tasks)
-    code = (
-        F.shiftleft(F.col("stop").cast("long"), _STOP_SHIFT)
-        + F.shiftleft(F.col("start").cast("long"), _START_SHIFT)
-        + F.col("piece_id")
-    )
     lattices = (
-        edges_of(stretches, model, first_stop=F.col("lead") + 1)
-        .groupBy(*stretches.columns)
-        .agg(F.sort_array(F.collect_list(code)).alias("codes"))
+        lattices_of(stretches, stretches.columns, model, first_stop=F.col("lead") + 1)
         .repartition(tasks, *keys)
         .groupBy(*keys)
         .agg(F.collect_list(F.struct("turns", "codes")).alias("stretches"))
@@ -74,13 +63,12 @@ def _survivors(stretches: Column, model: PieceModel) -> Column:
 
     A stretch that ends in the survivors it began with is `steady`: its repeats need no fold.
     """
-    unpacked = _unpacker(model)
 
     def turns_of(stretch: Column, index: Column) -> Column:
         return F.transform(stretch["turns"], lambda turn: _struct(turn=turn, index=index))
 
     def advance(state: Column, turn: Column) -> Column:
-        def hand_over(survivors: Column) -> Column:
+        def hand_over(_: Column, survivors: Column) -> Column:
             own = F.slice(survivors["code"], F.size(state["recent"]) + 1, F.size(survivors))
             recent = F.slice(survivors, -model.longest, model.longest)
             return _struct(
@@ -89,15 +77,14 @@ def _survivors(stretches: Column, model: PieceModel) -> Column:
                 done=F.concat(F.array(F.reverse(own)), state["done"]),
             )
 
-        edges = F.transform(F.get(stretches, turn["index"])["codes"], unpacked)
-        folded = F.aggregate(edges, state["recent"], viterbi_step(model), hand_over)
+        codes = F.get(stretches, turn["index"])["codes"]
+        # As the argument of a lambda, the fold is computed once however often it is used.
+        advanced = F.aggregate(F.array(folded(codes, state["recent"], model)), state, hand_over)
         repeated = state.withField("done", F.concat(F.slice(state["done"], 1, 1), state["done"]))
-        return F.when(turn["index"] == state["steady"], repeated).otherwise(folded)
+        return F.when(turn["index"] == state["steady"], repeated).otherwise(advanced)
 
     in_order = F.sort_array(F.flatten(F.transform(stretches, turns_of)))
-    nothing = _struct(
-        recent=F.transform(_empty("long"), unpacked), steady=F.lit(-1), done=_empty("array<long>")
-    )
+    nothing = _struct(recent=no_survivors(model), steady=F.lit(-1), done=_empty("array<long>"))
     return F.aggregate(in_order, nothing, advance)["done"]
 
 
@@ -105,7 +92,7 @@ def _walk_back(survivors: Column) -> Column:
     """Take the last survivor, skip those that end inside it, and so on to the start of the run."""
 
     def visit(path: Column, code: Column) -> Column:
-        edge = _fields(code)
+        edge = edge_fields(code)
         taken = _struct(
             skip=edge["stop"] - edge["start"] - 1,
             ids=F.concat(F.array(edge["piece_id"]), path["ids"]),
@@ -123,32 +110,6 @@ def _walk_back(survivors: Column) -> Column:
     return F.flatten(F.aggregate(survivors, at_the_end, retreat)["ids"])
 
 
-def _unpacker(model: PieceModel) -> Callable[[Column], Column]:
-    """The function from a code to its edge, with what the fold has to know of its piece."""
-    ids, by_id = model.table["piece_id"].to_numpy(), {}
-    for fact in edge_facts(model):
-        known = model.table[fact]
-        values = np.zeros(ids.max() + 1, known.to_numpy().dtype)
-        values[ids] = known.to_numpy()
-        listed = F.split(F.lit(",".join(map(str, values.tolist()))), ",")
-        by_id[fact] = listed.cast("array<int>" if model.is_bpe else "array<double>")
-
-    def unpacked(code: Column) -> Column:
-        edge = _fields(code)
-        facts = {fact: F.get(values, edge["piece_id"]) for fact, values in by_id.items()}
-        return _struct(code=code, **edge, **facts)
-
-    return unpacked
-
-
-def _fields(code: Column) -> dict[str, Column]:
-    return {
-        "stop": F.shiftright(code, _STOP_SHIFT).cast("int"),
-        "start": F.shiftright(code.bitwiseAND(2**_STOP_SHIFT - 1), _START_SHIFT).cast("int"),
-        "piece_id": code.bitwiseAND(2**_START_SHIFT - 1).cast("int"),
-    }
-
-
 def _struct(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
