@@ -1,50 +1,60 @@
-"""An interpolated modified Kneser-Ney trigram model whose counts stay sharded on the cluster.
+"""Training an interpolated modified Kneser-Ney trigram model whose counts stay on the cluster.
 
-The model is that of Chen and Goodman (1998), over all trusted text and without pruning. Words are
-what stands between white space, hashed into 2^21 slots. That bounds the tables with a row per word,
-which are the only ones to be broadcast, and the followers of any context.
-
-With T(u, v) the count of a context and M(u, v) the part of it that the discounts take away,
+The model is that of Chen and Goodman (1998), over all trusted text, with no pruning and no limit
+to the vocabulary. With T(u, v) the `total` count of a context and M(u, v) the `spare` part of it
+that the discounts take away,
 
     P(w | u, v) = M(u, v) / T(u, v) * (discounted count(u, v, w) / M(u, v) + P(w | v)).
 
-Counts are summed in the shard of (u, v), where T and M are known, and looked up in the shard of
-(v, w), where P(w | v) is known. That shard also supplies the first factor of the next word. So a
-word needs one lookup, and the bits of a document are a plain sum over shards.
+Counts are summed in the shard of (u, v), where T and M are then known. Only crowded pairs are
+spread over all shards. Their sums and the statistics of the common words are all that is collected
+and broadcast, and there is a limit to the number of both. Other words stay in a table.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import total
-from playmart.llm.arrays import look_up, offsets_of, ranges, run_offsets, scrambled, to_lists
-from playmart.llm.packets import RECORDS_AT_ONCE, Records, addressed, opened, run_sums, summed
-from playmart.llm.rows import answered_in_lanes, pack, settled, shipped, unpack
-from playmart.llm.texts import spaced_words, text_slices
-from playmart.operators.joins import spread_join
+from playmart.llm.arrays import run_offsets
+from playmart.llm.packets import RECORDS_AT_ONCE, Records, addressed, summed, taken
+from playmart.llm.rows import settled, shipped
+from playmart.llm.texts import sliced_rows, spaced_words
+from playmart.llm.trigrams import (
+    CONTEXT,
+    ENDING,
+    MAX_RANK,
+    PACKED,
+    Sharding,
+    Vocabulary,
+    as_trigrams,
+    commonest,
+    key_of,
+    opened_trigrams,
+    packed,
+)
 
-WORD_BITS = 21
 SHARD_BYTES = 3 * 2**20
-LOOKUPS_PER_TASK = 2**22
-PASSES = 5
-
-_SLOTS = 2**WORD_BITS
-_WORD, _PAIR = _SLOTS - 1, _SLOTS**2 - 1
-# Slot 0 stands for the borders of a text, and the trigram of three borders opens it.
-_OPENING = 0
-# Bits are summed as whole multiples of this, so that no sum depends on its order.
-_BIT_UNIT = 2.0**-24
+COMMON_WORDS = 2**20
+CROWDED_PAIRS = 2**16
+# The lowest order is uniform over the trusted words and this many others.
+UNSEEN_WORDS = 2**21
+# What is known of a word: its probability at the first order, and T and M of it as a context.
+WORD_STATISTICS = ["unigram", "total", "spare"]
+
+# A pair that comes less often than this in a slice of text is no candidate for being crowded.
+_CROWDED_IN_SLICE = 4
 _TRIGRAMS_PER_ROW = 1024
-_COUNTS = "address long, key array<long>, count array<long>"
-_ANSWERS = "address long, key array<long>, bits array<long>, words array<long>"
-_SUMS = "key long, bits long, words long"
+_KEY_COUNTS = "key long, count long"
+_PACKED_COUNTS = f"{PACKED}, count array<long>"
+_WORD_COUNTS = "key long, total long, n1 long, n2 long, n3 long, n4 long, n5 long, before long"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -54,11 +64,13 @@ class Discounts:
     amounts: tuple[float, float, float, float]
 
     @classmethod
-    def estimate(cls, having: np.ndarray) -> "Discounts":
+    def estimate(cls, rows: DataFrame, having: Callable[[int], Column]) -> "Discounts":
         """From the number of n-grams `having` each count up to 4; halves if those are too few."""
+        counts = np.arange(1, 4)
+        grams = np.array(rows.agg(*(total(having(count)) for count in range(1, 5))).first())
         with np.errstate(all="ignore"):
-            scale, counts = having[1] / (having[1] + 2 * having[2]), np.arange(1, 4)
-            amounts = counts - (counts + 1) * scale * having[2:5] / having[1:4]
+            scale = grams[0] / (grams[0] + 2 * grams[1])
+            amounts = counts - (counts + 1) * scale * grams[1:] / grams[:-1]
         is_usable = ((amounts > 0) & (amounts < counts)).all()
         return cls((0.0, *(amounts if is_usable else counts / 2).tolist()))
 
@@ -68,249 +80,179 @@ class Discounts:
 
 
 @dataclass(frozen=True)
-class LowerOrders:
-    """Per word slot: its `unigram` probability, and its `total` and `spare` count as a context."""
+class WordSummary:
+    """The `WORD_STATISTICS` of the `common` words by rank and of any `unseen` one.
 
-    discounts: Discounts
-    unigram: np.ndarray
-    total: np.ndarray
-    spare: np.ndarray
+    `discounts` are those of the second order.
+    """
 
-    def probabilities(self, pairs: np.ndarray, continuations: np.ndarray) -> np.ndarray:
-        """P(w | v) of pairs that have been seen after this many different words."""
-        kept, context = continuations - self.discounts.of(continuations), pairs >> WORD_BITS
-        return (kept + self.spare[context] * self.unigram[pairs & _WORD]) / self.total[context]
+    common: np.ndarray
+    unseen: np.ndarray
+    discounts: Discounts
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The trigram `counts` as lists of whole contexts, and all that is derived from them."""
+    """The trigram `counts`, packed by context, and all that is derived from them.
+
+    `crowded` has, by rising `key`, the `total`, `spare` and `continuations` of the crowded pairs.
+    `rare_words` has the `WORD_STATISTICS` of each `word` that the `summary` lacks.
+    """
 
+    vocabulary: Callable[[], Vocabulary]
+    sharding: Sharding
     counts: DataFrame
-    shards: int
     discounts: Discounts
-    lower: LowerOrders
+    crowded: Callable[[], Records]
+    summary: WordSummary
+    rare_words: DataFrame
 
 
-def word_slots(hashes: np.ndarray) -> np.ndarray:
-    """The slots of the words with these hashes."""
-    return (hashes % np.uint64(_SLOTS - 1)).astype(np.int64) + 1
-
-
-def train_trigrams(trusted: DataFrame, shard_bytes: int = SHARD_BYTES) -> TrigramModel:
+def train_trigrams(
+    trusted: DataFrame,
+    shard_bytes: int = SHARD_BYTES,
+    common_words: int = COMMON_WORDS,
+    crowded_pairs: int = CROWDED_PAIRS,
+) -> TrigramModel:
     """Count every `text`, repeats too, into one shard per `shard_bytes` of text.
 
+    At most `common_words` and `crowded_pairs` are broadcast; no probability depends on how many.
     Texts without a word add nothing, and a model of no text finds all words equally likely.
     """
-    texts = trusted.select("text")
+    if common_words > MAX_RANK:
+        raise ValueError(f"at most {MAX_RANK} words can be common, not {common_words}")
+    spark, texts = trusted.sparkSession, trusted.select("text")
+    common = commonest(texts.mapInArrow(_counted_words, _KEY_COUNTS), common_words)
+    vocabulary = shipped(spark, Vocabulary(common))
+    pairs = texts.mapInArrow(partial(_frequent_pairs, vocabulary=vocabulary), _KEY_COUNTS)
     shards = texts.agg(total(F.octet_length("text"))).first()[0] // shard_bytes + 1
+    sharding = Sharding(shards, commonest(pairs, crowded_pairs))
+
+    count = partial(_counted_trigrams, vocabulary=vocabulary, sharding=sharding)
     counts = settled(
-        texts.mapInArrow(partial(_counted_trigrams, shards=shards), _COUNTS)
+        texts.mapInArrow(count, f"address long, {_PACKED_COUNTS}")
         .groupBy("address")
-        .applyInArrow(_trigram_rows, "key array<long>, count array<long>, having array<long>")
+        .applyInArrow(_trigram_rows, f"{_PACKED_COUNTS}, having array<long>")
     )
-    having = counts.agg(*(total(F.col("having")[count]) for count in range(5))).first()
-    kinds = "total long, n1 long, n2 long, n3 long, n4 long, n5 long, before long"
-    per_word = (
-        counts.select("key")
-        .mapInArrow(partial(_counted_endings, shards=shards), _COUNTS)
-        .groupBy("address")
-        .applyInArrow(_word_statistics, f"key long, {kinds}")
-    )
-    sums = per_word.groupBy("key").agg(*(F.sum(name).alias(name) for name in per_word.columns[1:]))
-    lower = _lower_orders(settled(sums))
-    return TrigramModel(counts, shards, Discounts.estimate(np.array(having)), lower)
-
-
-def with_perplexity(
-    documents: DataFrame,
-    model: TrigramModel,
-    passes: int = PASSES,
-    lookups_per_task: int = LOOKUPS_PER_TASK,
-) -> DataFrame:
-    """Add the `perplexity` per word of each whole text, its end included; null if it has no word.
-
-    The shards are joined in `passes` parts. Each part reads the texts again and frees its shuffle
-    files, so more passes take less disk. A shard with more than `lookups_per_task` lookups is
-    copied to several tasks. Equal texts get exactly equal results. Sums find their document by a
-    64-bit hash of id and text; two rows that shared one would get their joint perplexity.
-    """
-    document = F.xxhash64("doc_id", "text")
-    texts = documents.select(document.alias("document"), "text")
-    demand = settled(
-        texts.mapInArrow(partial(_demand, shards=model.shards), "address long, lookups long")
-        .groupBy("address")
-        .agg(F.sum("lookups").alias("lookups"))
+    discounts = Discounts.estimate(counts, lambda count: F.col("having")[count])
+    crowded = shipped(spark, _crowded_sums(counts, sharding, discounts))
+    summary, rare_words = _word_statistics(_word_counts(counts, sharding), len(common))
+    return TrigramModel(vocabulary, sharding, counts, discounts, crowded, summary, rare_words)
+
+
+def _sums_by_key(rows: DataFrame) -> DataFrame:
+    return settled(rows.groupBy("key").agg(*(F.sum(name).alias(name) for name in rows.columns[1:])))
+
+
+def _crowded_sums(counts: DataFrame, sharding: Sharding, discounts: Discounts) -> Records:
+    """What a single shard knows of other pairs, added up over all shards for the crowded ones."""
+
+    def shares(batches: Batches) -> Iterator[Records]:
+        for trigrams in opened_trigrams(batches):
+            for pair, is_context in ((CONTEXT, 1), (ENDING, 0)):
+                keys = key_of(trigrams["words"][:, pair])
+                is_crowded = sharding.is_crowded(keys)
+                seen = trigrams["count"][is_crowded]
+                yield {
+                    "key": keys[is_crowded],
+                    "total": seen * is_context,
+                    "spare": discounts.of(seen) * is_context,
+                    "continuations": np.full_like(seen, 1 - is_context),
+                }
+
+    partial_sums = counts.drop("having").mapInArrow(
+        lambda batches: map(pa.record_batch, summed(shares(batches))),
+        "key long, total long, spare double, continuations long",
     )
-    lanes = demand.select("address", F.ceil(F.col("lookups") / lookups_per_task).alias("lanes"))
-    crowded = settled(lanes.where("lanes > 1"))
-    collectors = math.ceil(demand.agg(total("lookups")).first()[0] / lookups_per_task) + 1
-    passes = min(passes, model.shards)
-    lower = shipped(documents.sparkSession, model.lower)
-
-    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
-        return _answers(asked, known, lower(), collectors)
+    sums = _sums_by_key(partial_sums).toArrow().sort_by("key")
+    return {name: sums[name].to_numpy() for name in sums.column_names}
 
-    shares = (_Share(model.shards, passes, part) for part in range(passes))
-    parts = [settled(_bits(texts, model, crowded, share, answer)) for share in shares]
-    perplexity = F.pow(2.0, F.sum("bits") * _BIT_UNIT / F.sum("words")).alias("perplexity")
-    scores = reduce(DataFrame.union, parts).groupBy("key").agg(perplexity)
-    return unpack(spread_join(pack(documents, key=document), scores, ["key"], "left"), "perplexity")
 
+def _word_counts(counts: DataFrame, sharding: Sharding) -> DataFrame:
+    """Per word: its pairs' `total` count, how many count 1 to 5+, and the words `before` it.
 
-@dataclass(frozen=True)
-class _Share:
-    """The shards that one of several passes joins."""
-
-    shards: int
-    passes: int
-    part: int
-
-    def send(self, records: Records, pairs: np.ndarray) -> pa.RecordBatch:
-        """Packets of those records whose pairs belong to these shards."""
-        addresses = _shard_of(pairs, self.shards)
-        own = np.flatnonzero(addresses % self.passes == self.part)
-        return addressed({name: values[own] for name, values in records.items()}, addresses[own])
-
-
-def _bits(
-    texts: DataFrame, model: TrigramModel, crowded: DataFrame, share: _Share, answer: Callable
-) -> DataFrame:
-    """Per document `key`, the `bits` and the number of the `words` that some shards score."""
-    lookups = texts.mapInArrow(
-        partial(_lookups, share=share), "address long, key array<long>, document array<long>"
-    )
-    weights = model.counts.select("key", "count").mapInArrow(
-        partial(_weights, share=share, discounts=model.discounts),
-        "address long, key array<long>, weight array<double>",
+    The count of a pair is here the number of different words that it has been seen after.
+    """
+    endings = counts.select("key", "rare").mapInArrow(
+        partial(_counted_endings, sharding=sharding), f"address long, {_PACKED_COUNTS}"
     )
-    # A retried task may cut its packets elsewhere, but still sends each lookup to the same lane.
-    sent = lookups.withColumn("origin", F.spark_partition_id())
-    answers = answered_in_lanes(sent, weights, crowded, F.col("origin"), answer, _ANSWERS)
-    return answers.groupBy("address").applyInArrow(_document_sums, _SUMS)
-
-
-def _shard_of(pairs: np.ndarray, shards: int) -> np.ndarray:
-    return ((scrambled(pairs.view(np.uint64)) >> 32) * np.uint64(shards) >> 32).astype(np.uint32)
+    return _sums_by_key(endings.groupBy("address").applyInArrow(_words_of_pairs, _WORD_COUNTS))
+
+
+def _word_statistics(words: DataFrame, ranks: int) -> tuple[WordSummary, DataFrame]:
+    """The summary of the words with one of the `ranks`, and the table of all others."""
+    second = Discounts.estimate(words, lambda count: F.col(f"n{count}"))
+    spare = sum(F.col(f"n{count}") * second.amounts[min(count, 3)] for count in range(1, 6))
+    before = F.col("before")
+    first = Discounts.estimate(words, lambda count: (before == count).cast("int"))
+    discount = F.lit(list(first.amounts))[F.least(before, F.lit(3)).cast("int")]
+    known, pairs, discounted = words.agg(F.count("*"), total(before), total(discount)).first()
+    floor = (discounted / pairs if pairs else 1) / (known + UNSEEN_WORDS)
+    unigram = (before - discount) / max(pairs, 1) + floor
+    narrow = [column.cast("float") for column in (unigram, F.col("total"), spare)]
+    statistics = words.select("key", *narrow).toDF("word", *WORD_STATISTICS)
+
+    unseen = np.array([floor, 1, 1], np.float32)
+    common = np.tile(unseen, (ranks + 1, 1))
+    codes, *columns = statistics.where("word >= 0").toArrow().columns
+    common[codes.to_numpy()] = np.stack([column.to_numpy() for column in columns], axis=1)
+    return WordSummary(common, unseen, second), statistics.where("word < 0")
+
+
+def _tallied(parts: Iterator[Records]) -> Iterator[Records]:
+    ones = ({**part, "count": np.ones_like(part["key"])} for part in parts)
+    return summed(ones, limit=RECORDS_AT_ONCE)
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The trigrams of the texts from their openings to their ends, and how many each text has."""
-    words = spaced_words(texts)
-    starts = offsets_of(words.counts + 3)
-    slots = np.zeros(starts[-1] + 1, np.int64)
-    slots[ranges(starts[:-1] + 3, words.counts)] = word_slots(words.hashes())
-    sizes = np.where(words.counts > 0, words.counts + 2, 0)
-    keys = slots[:-2] << 2 * WORD_BITS | slots[1:-1] << WORD_BITS | slots[2:]
-    return keys[ranges(starts[:-1], sizes)], sizes
+def _keyed(trigrams: np.ndarray) -> Records:
+    return {"key": key_of(trigrams), "words": trigrams}
 
 
-def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
+def _counted_words(batches: Batches) -> Batches:
+    hashes = (spaced_words(rows["text"]).hashes() for rows in sliced_rows(batches))
+    return map(pa.record_batch, _tallied({"key": some.view(np.int64)} for some in hashes))
 
 
-def _tallied(keys: Iterator[np.ndarray]) -> Iterator[Records]:
-    ones = ({"key": some, "count": np.ones(len(some), np.int64)} for some in keys)
-    return summed(ones, limit=RECORDS_AT_ONCE)
+def _frequent_pairs(batches: Batches, vocabulary: Callable[[], Vocabulary]) -> Batches:
+    read = vocabulary().trigrams
+    for rows in sliced_rows(batches):
+        keys, counts = np.unique(key_of(read(rows["text"])[0][:, ENDING]), return_counts=True)
+        yield pa.record_batch({"key": keys, "count": counts}).filter(counts >= _CROWDED_IN_SLICE)
 
 
-def _counted_trigrams(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    trigrams = (_trigrams(rows["text"])[0] for rows in _sliced(batches))
-    for counts in _tallied(keys[keys != _OPENING] for keys in trigrams):
-        yield addressed(counts, _shard_of(counts["key"] >> WORD_BITS, shards))
+def _counted_trigrams(
+    batches: Batches, vocabulary: Callable[[], Vocabulary], sharding: Sharding
+) -> Batches:
+    read = vocabulary().trigrams
+    found = (_keyed(read(rows["text"])[0]) for rows in sliced_rows(batches))
+    # The three borders that open a text have the key 0, and predict nothing.
+    for counts in _tallied(taken(some, np.flatnonzero(some["key"])) for some in found):
+        yield addressed(counts, sharding.by_pair(counts["words"], CONTEXT), packed)
 
 
 def _trigram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for counts in summed(opened(batches)):
-        contexts = run_offsets(counts["key"] >> WORD_BITS)
+    """A shard's counts in rows that never part a context, and how many are `having` 0 to 4."""
+    for counts in summed(opened_trigrams(batches)):
+        keys = key_of(counts["words"][:, CONTEXT])
+        order = np.argsort(keys, kind="stable")
+        counts, contexts = taken(counts, order), run_offsets(keys[order])
         firsts = run_offsets(contexts // _TRIGRAMS_PER_ROW)[:-1]
         offsets = np.union1d(contexts[firsts], contexts[-1])
         having = np.add.reduceat(counts["count"][:, None] == np.arange(5), offsets[:-1], dtype=int)
-        lists = {name: to_lists(values, offsets) for name, values in counts.items()}
-        yield pa.record_batch({**lists, "having": list(having)})
-
-
-def _counted_endings(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    for counts in _tallied(trigrams["key"] & _PAIR for trigrams in opened(batches)):
-        yield addressed(counts, _shard_of(counts["key"], shards))
-
-
-def _word_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per word: its pairs' `total` count, how many count 1 to 5+, and the words `before` it."""
-    for pairs in summed(opened(batches)):
-        kinds = {f"n{kind}": np.minimum(pairs["count"], 5) == kind for kind in range(1, 6)}
-        firsts = run_sums({"key": pairs["key"] >> WORD_BITS, "total": pairs["count"], **kinds})
-        words, before = np.unique(pairs["key"] & _WORD, return_counts=True)
-        yield pa.record_batch({**firsts, "before": np.zeros_like(firsts["key"])})
-        nothing = dict.fromkeys(firsts, np.zeros_like(words))
-        yield pa.record_batch({**nothing, "key": words, "before": before})
-
-
-def _lower_orders(words: DataFrame) -> LowerOrders:
-    having = words.agg(F.lit(0), *(total(f"n{count}") for count in range(1, 5))).first()
-    discounts = Discounts.estimate(np.array(having))
-    spare = sum(F.col(f"n{count}") * discounts.amounts[min(count, 3)] for count in range(1, 6))
-    narrow = [column.cast("float") for column in (F.col("total"), spare, F.col("before"))]
-    slots, *columns = words.select(F.col("key").cast("int"), *narrow).toArrow().columns
-    totals, spares, before = dense = np.zeros((3, _SLOTS), np.float32)
-    dense[:, slots.to_numpy()] = [column.to_numpy() for column in columns]
-
-    before = before.astype(np.int64)
-    taken = Discounts.estimate(np.bincount(np.minimum(before, 5), minlength=5)).of(before)
-    shares = before - taken + (taken.sum() or 1) / _SLOTS
-    is_unseen = totals == 0
-    unigram = (shares / shares.sum()).astype(np.float32)
-    return LowerOrders(discounts, unigram, totals + is_unseen, spares + is_unseen)
-
-
-def _demand(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    for rows in _sliced(batches):
-        addresses = _shard_of(_trigrams(rows["text"])[0] & _PAIR, shards)
-        found, lookups = np.unique(addresses, return_counts=True)
-        yield pa.record_batch({"address": found.astype(np.int64), "lookups": lookups})
-
-
-def _lookups(batches: Iterator[pa.RecordBatch], share: _Share) -> Iterator[pa.RecordBatch]:
-    for rows in _sliced(batches):
-        keys, sizes = _trigrams(rows["text"])
-        documents = np.repeat(rows["document"].to_numpy(), sizes)
-        yield share.send({"key": keys, "document": documents}, keys & _PAIR)
-
-
-def _weights(
-    batches: Iterator[pa.RecordBatch], share: _Share, discounts: Discounts
-) -> Iterator[pa.RecordBatch]:
-    """Per trigram its discounted count over M, and under each context's complement its M over T."""
-    for trigrams in opened(batches):
-        keys, counts, taken = trigrams["key"], trigrams["count"], discounts.of(trigrams["count"])
-        sums = {"total": counts, "spare": taken, "size": np.ones_like(counts)}
-        contexts = run_sums({"key": keys >> WORD_BITS, **sums})
-        own = (counts - taken) / np.repeat(contexts["spare"], contexts["size"])
-        backoff = contexts["spare"] / contexts["total"]
-        yield share.send({"key": keys, "weight": own}, keys & _PAIR)
-        yield share.send({"key": ~contexts["key"], "weight": backoff}, contexts["key"])
-
-
-def _answers(asked: pa.Table, known: pa.Table, lower: LowerOrders, collectors: int) -> pa.Table:
-    """Join the lookups of one shard with its weights, and send the sums back by document."""
-    nothing = np.zeros(0, np.int64)
-    table = next(summed(opened(known.to_batches())), {"key": nothing, "weight": nothing * 1.0})
-    keys, weights = table["key"], table["weight"]
-    endings, continuations = np.unique(keys[keys >= 0] & _PAIR, return_counts=True)
-
-    def scored(lookups: Records) -> Records:
-        wanted, places = np.unique(lookups["key"], return_inverse=True)
-        pairs, is_word = wanted & _PAIR, wanted != _OPENING
-        shorter = lower.probabilities(pairs, look_up(endings, continuations, pairs))
-        factor = np.where(is_word, look_up(keys, weights, wanted) + shorter, 1.0)
-        bits = -np.log2(factor * look_up(keys, weights, ~pairs, 1.0)) / _BIT_UNIT
-        bits, words = bits.round().astype(np.int64)[places], is_word[places].astype(np.int64)
-        return run_sums({"key": lookups["document"], "bits": bits, "words": words})
-
-    unasked = dict.fromkeys(["key", "bits", "words"], nothing)
-    sums = next(summed(map(scored, opened(asked.to_batches()))), unasked)
-    return pa.table(addressed(sums, sums["key"] % collectors))
-
-
-def _document_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield from map(pa.record_batch, summed(opened(batches)))
+        yield pa.record_batch({**packed(counts, offsets), "having": list(having)})
+
+
+def _counted_endings(batches: Batches, sharding: Sharding) -> Batches:
+    endings = (as_trigrams(some["words"][:, ENDING]) for some in opened_trigrams(batches))
+    for counts in _tallied(map(_keyed, endings)):
+        yield addressed(counts, sharding.of_keys(counts["key"]), packed)
+
+
+def _words_of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pairs in summed(opened_trigrams(batches)):
+        (_, first, second), counts = pairs["words"].T, pairs["count"]
+        none = np.zeros_like(counts)
+        kinds = {f"n{kind}": np.minimum(counts, 5) == kind for kind in range(1, 6)}
+        leading = {"key": first, "total": counts, **kinds, "before": none}
+        following = {**dict.fromkeys(leading, none), "key": second, "before": none + 1}
+        yield from map(pa.record_batch, summed([leading, following]))

@@ -1,11 +1,11 @@
 """Shuffling very many small records as few rows.
 
-A packet is a row with an `address` and lists of equal length, among them `key`. One row per record
-would cost several times the record itself, in shuffle bytes and in time.
+A packet is a row with an `address` and some lists, among them `key` with one value per record. One
+row per record would cost several times the record itself, in shuffle bytes and in time.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +18,22 @@ Records = dict[str, np.ndarray]
 RECORDS_AT_ONCE = 2**19
 
 
-def addressed(records: Records, addresses: np.ndarray) -> pa.RecordBatch:
+def taken(records: Records, places: np.ndarray) -> Records:
+    """The records at these places."""
+    return {name: values.take(places, axis=0) for name, values in records.items()}
+
+
+def as_lists(records: Records, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """The columns of rows that each hold the records from one offset to the next."""
+    return {name: to_lists(values, offsets) for name, values in records.items()}
+
+
+def addressed(records: Records, addresses: np.ndarray, pack: Callable = as_lists) -> pa.RecordBatch:
     """One packet for each of the addresses, with its records in their order."""
     narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
     offsets = run_offsets(narrow[order])
-    lists = {name: to_lists(values[order], offsets) for name, values in records.items()}
+    lists = pack(taken(records, order), offsets)
     return pa.record_batch({"address": narrow[order[offsets[:-1]]].astype(np.int64), **lists})
 
 
@@ -53,15 +63,14 @@ def summed(parts: Iterable[Records], limit: float = math.inf) -> Iterator[Record
 
 
 def run_sums(records: Records) -> Records:
-    """Add up neighbouring records of equal keys."""
+    """Add up neighbouring records of equal keys, keeping any `words` that a key stands for."""
     starts = run_offsets(records["key"])[:-1]
     return {
-        name: values[starts] if name == "key" else np.add.reduceat(values, starts)
+        name: values[starts] if name in ("key", "words") else np.add.reduceat(values, starts)
         for name, values in records.items()
     }
 
 
 def _merged(parts: list[Records]) -> Records:
     records = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-    order = np.argsort(records["key"])
-    return run_sums({name: values[order] for name, values in records.items()})
+    return run_sums(taken(records, np.argsort(records["key"])))

@@ -8,7 +8,8 @@ on score lower than others as good.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.kneser_ney import TrigramModel, with_perplexity
+from playmart.llm.kneser_ney import TrigramModel
+from playmart.llm.perplexity import with_perplexity
 from playmart.llm.rows import join_by_name, settled
 from playmart.operators.joins import sized_join
 

@@ -37,6 +37,11 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return portions(sizes + _TEXT_OVERHEAD, limit)
 
 
+def sliced_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into the `text_slices` of their column `text`."""
+    return (batch[part] for batch in batches for part in text_slices(batch["text"]))
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str, limit: int = SLICE_BYTES
 ) -> Callable[..., Column]:

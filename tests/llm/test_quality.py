@@ -1,16 +1,20 @@
 """Sharded Kneser-Ney against the textbook recursion, and the filter on held-out labels."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from playmart.llm.kneser_ney import WORD_BITS, train_trigrams, with_perplexity, word_slots
+from playmart.llm.kneser_ney import UNSEEN_WORDS, train_trigrams
+from playmart.llm.perplexity import with_perplexity
 from playmart.llm.quality import judge_quality, trusted_texts
 from playmart.llm.queries import document_quality
 from playmart.llm.tables import read_table
-from playmart.llm.texts import spaced_words
+from playmart.llm.texts import SPACED_WORD
+from playmart.llm.trigrams import CONTEXT, ENDING, commonest
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_clashing_columns
 
@@ -23,8 +27,8 @@ def model(spark):
 
 
 def trigrams_of(text: str | None) -> list[tuple]:
-    slots = [0, 0, *word_slots(spaced_words(pa.array([text], pa.string())).hashes()).tolist(), 0]
-    return list(zip(slots, slots[1:], slots[2:])) if len(slots) > 3 else []
+    words = ["", "", *re.findall(SPACED_WORD, text or ""), ""]
+    return list(zip(words, words[1:], words[2:])) if len(words) > 3 else []
 
 
 class Textbook:
@@ -46,7 +50,8 @@ class Textbook:
         return self.discounts[min(count, 3)]
 
     def probability(self, gram: tuple) -> float:
-        lower = self.lower.probability(gram[1:]) if self.lower else 2.0**-WORD_BITS
+        uniform = 1 / (len(self.counts) + UNSEEN_WORDS)
+        lower = self.lower.probability(gram[1:]) if self.lower else uniform
         if gram[:-1] not in self.spare:
             return lower
         kept = self.counts[gram] - self.discount(self.counts[gram])
@@ -72,6 +77,38 @@ def test_perplexities_are_the_textbook_ones(spark, model, passes, lookups_per_ta
     assert found[0][2] == found[11][2]
 
 
+@pytest.mark.parametrize("common_words, crowded_pairs", [(0, 0), (40, 5)])
+def test_what_is_broadcast_does_not_change_a_perplexity(spark, common_words, crowded_pairs):
+    textbook = Textbook(Counter(gram for text in TRUSTED for gram in trigrams_of(text)))
+    small = train_trigrams(corpus(spark, enumerate(TRUSTED)), 10_000, common_words, crowded_pairs)
+    assert len(small.summary.common) <= common_words + 1
+    assert len(small.sharding.crowded) <= crowded_pairs
+    documents = corpus(spark, [(seed, prose(seed)) for seed in range(60, 90)])
+    for text, found in rows_of(with_perplexity(documents, small, 2), "text", "perplexity"):
+        assert found == pytest.approx(textbook.perplexity(text), rel=1e-5)
+
+
+def test_a_large_vocabulary_keeps_words_apart_and_spreads_their_one_context(spark):
+    def listing(first: int) -> str:
+        return " ".join(f"item number n{first + place}" for place in range(1000))
+
+    listed = corpus(spark, [(first, listing(first)) for first in range(0, 300_000, 1000)])
+    large = train_trigrams(listed, shard_bytes=600_000)
+    unseen = corpus(spark, [(key, f"item number m{key}") for key in range(500)])
+    assert len(set(rows_of(with_perplexity(unseen, large, 1), "perplexity"))) == 1
+    trigrams, _ = large.vocabulary().trigrams(pa.array([listing(0)]))
+    for pair in (CONTEXT, ENDING):
+        loads = np.bincount(large.sharding.by_pair(trigrams, pair))
+        assert loads.max() < 1.5 * len(trigrams) / large.sharding.shards
+
+
+def test_the_commonest_keys_stay_within_their_limit(spark):
+    values = "(7L, 5), (8L, 4), (8L, 5), (9L, 2), (6L, 2), (5L, 1)"
+    counts = spark.sql(f"VALUES {values} AS rows(key, count)")
+    assert commonest(counts, 3).tolist() == [8, 7]
+    assert commonest(counts, 9).tolist() == [8, 7, 6, 9]
+
+
 def test_each_language_keeps_its_own_best_and_ties_stay_together(spark, model):
     rows = [(key, prose(-key, key, lang), lang) for lang in ("en", "de") for key in range(10, 30)]
     rows += [(key, "all alike") for key in range(5)] + [(1, None, "xx")]
@@ -100,4 +137,4 @@ def test_empty_tables(spark):
     untrained = train_trigrams(corpus(spark, []))
     assert judge_quality(corpus(spark, []), untrained).isEmpty()
     scored = with_perplexity(corpus(spark, [(1, "any words")]), untrained)
-    assert scored.first()["perplexity"] == pytest.approx(2**WORD_BITS)
+    assert scored.first()["perplexity"] == pytest.approx(UNSEEN_WORDS)
