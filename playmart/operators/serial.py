@@ -40,7 +40,7 @@ def with_position(rows: DataFrame, key: str, order: Sequence[ColumnOrName]) -> D
     """Add each row's `position` among the rows of its `key`, from 1, and their `group_size`.
 
     This is `row_number` for groups of any size. Those too large for one task are sorted in
-    ranges, which a group simply spans several of.
+    ranges, which a group simply spans several of. Null is a key like any other.
     """
 
     def in_one_task(groups: DataFrame) -> DataFrame:
@@ -51,13 +51,14 @@ def with_position(rows: DataFrame, key: str, order: Sequence[ColumnOrName]) -> D
 
     def in_ranges(groups: DataFrame) -> DataFrame:
         numbered = with_group_totals(
-            with_serial(groups, "_serial", order=[key, *order]),
-            [key],
+            # Inside a struct a null key joins like any other.
+            with_serial(groups, "_serial", order=[key, *order]).withColumn("_group", F.struct(key)),
+            ["_group"],
             F.min("_serial").alias("_first"),
             F.count("*").alias("group_size"),
         )
         position = F.col("_serial") - F.col("_first") + 1
-        return numbered.withColumn("position", position).drop("_serial", "_first")
+        return numbered.withColumn("position", position).drop("_serial", "_first", "_group")
 
     return by_key_size(rows, key, ordinary=in_one_task, hot=in_ranges)
 

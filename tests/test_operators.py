@@ -143,6 +143,24 @@ def test_null_keys_are_kept_on_both_sides_of_the_hot_limit(spark, nulls, others)
     assert rows_of(planned) == expected
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: with_position(rows, "key", ["time"]),
+        lambda rows: sequences.changes_of(rows, "key", ["time"], "value", F.expr("time DIV 4")),
+        lambda rows: sequences.runs_of(rows, "key", "time", ["tie"], "value", F.expr("time DIV 4")),
+    ],
+    ids=["with_position", "changes_of", "runs_of"],
+)
+def test_a_hot_null_key_gets_the_rows_of_an_ordinary_one(spark, operator):
+    values = [(key, time, 0, time // 3 % 2) for key in (None, "a") for time in range(12)]
+    rows = table(spark, values, "key", "time", "tie", "value")
+    ordinary = rows_of(operator(rows))
+    assert sum(key is None for key, *_ in ordinary) == len(ordinary) / 2 > 0
+    with hot_beyond(spark, 5):
+        assert rows_of(operator(rows)) == ordinary
+
+
 def test_communities_that_do_not_settle_are_refused(spark):
     edges = table(spark, [(0, 1, 1), (1, 0, 1)], "source", "target", "weight")
     with pytest.raises(RuntimeError, match="still rising"):
