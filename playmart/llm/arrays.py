@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# 2^64 divided by the golden ratio, the multiplier of Fibonacci hashing.
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of the lists with these sizes begins, and where the last one ends."""
@@ -47,6 +50,45 @@ def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing=0)
     return np.where(keys[places] == wanted, values[places], missing)
 
 
+class KeyIndex:
+    """A hash table with linear probing that finds many 64-bit `keys` at once."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys, self._bits = keys, (4 * len(keys) + 1).bit_length()
+        self._places = np.full(2**self._bits, -1, np.int32)
+        # Backwards, because the last of several assignments to a slot stays.
+        waiting, slots = np.arange(len(keys))[::-1], self._slots(keys)[::-1]
+        while len(waiting):
+            is_free = self._places.take(slots) < 0
+            self._places[slots[is_free]] = waiting[is_free]
+            lost = np.flatnonzero(self._places.take(slots) != waiting)
+            waiting, slots = waiting[lost], (slots[lost] + 1) % len(self._places)
+
+    def __len__(self) -> int:
+        return len(self.keys)
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self.keys,)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The first place of each `wanted` key, or -1."""
+        slots = self._slots(wanted)
+        places = self._places.take(slots).astype(np.int64)
+        if not len(self):
+            return places
+        wrong = np.flatnonzero((self.keys.take(places) != wanted) & (places >= 0))
+        slots = slots[wrong]
+        while len(wrong):
+            slots += 1
+            places[wrong] = found = self._places.take(slots, mode="wrap")
+            again = np.flatnonzero((self.keys.take(found) != wanted[wrong]) & (found >= 0))
+            wrong, slots = wrong[again], slots[again]
+        return places
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * _GOLDEN_RATIO >> 64 - self._bits).view(np.int64)
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Spread unsigned 64-bit numbers evenly, with the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from playmart.functions.columns import total
 from playmart.llm.arrays import run_offsets
 from playmart.llm.packets import RECORDS_AT_ONCE, Records, addressed, summed, taken
 from playmart.llm.rows import settled, shipped
-from playmart.llm.texts import sliced_rows, spaced_words
+from playmart.llm.texts import sliced_rows, spaced_word_hashes
 from playmart.llm.trigrams import (
     CONTEXT,
     ENDING,
@@ -37,6 +38,7 @@ from playmart.llm.trigrams import (
     key_of,
     opened_trigrams,
     packed,
+    predicts,
 )
 
 SHARD_BYTES = 3 * 2**20
@@ -209,7 +211,7 @@ def _keyed(trigrams: np.ndarray) -> Records:
 
 
 def _counted_words(batches: Batches) -> Batches:
-    hashes = (spaced_words(rows["text"]).hashes() for rows in sliced_rows(batches))
+    hashes = (spaced_word_hashes(rows["text"])[0] for rows in sliced_rows(batches))
     return map(pa.record_batch, _tallied({"key": some.view(np.int64)} for some in hashes))
 
 
@@ -224,9 +226,8 @@ def _counted_trigrams(
     batches: Batches, vocabulary: Callable[[], Vocabulary], sharding: Sharding
 ) -> Batches:
     read = vocabulary().trigrams
-    found = (_keyed(read(rows["text"])[0]) for rows in sliced_rows(batches))
-    # The three borders that open a text have the key 0, and predict nothing.
-    for counts in _tallied(taken(some, np.flatnonzero(some["key"])) for some in found):
+    windows = (read(rows["text"])[0] for rows in sliced_rows(batches))
+    for counts in _tallied(_keyed(some.compress(predicts(some), axis=0)) for some in windows):
         yield addressed(counts, sharding.by_pair(counts["words"], CONTEXT), packed)
 
 
@@ -250,9 +251,9 @@ def _counted_endings(batches: Batches, sharding: Sharding) -> Batches:
 
 def _words_of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in summed(opened_trigrams(batches)):
-        (_, first, second), counts = pairs["words"].T, pairs["count"]
-        none = np.zeros_like(counts)
-        kinds = {f"n{kind}": np.minimum(counts, 5) == kind for kind in range(1, 6)}
-        leading = {"key": first, "total": counts, **kinds, "before": none}
-        following = {**dict.fromkeys(leading, none), "key": second, "before": none + 1}
-        yield from map(pa.record_batch, summed([leading, following]))
+        places, words = pd.factorize(pairs["words"][:, ENDING].ravel())
+        first, second, counts = places[::2], places[1::2], pairs["count"]
+        per_word = partial(np.bincount, minlength=len(words))
+        kinds = {f"n{kind}": per_word(first[np.minimum(counts, 5) == kind]) for kind in range(1, 6)}
+        totals = per_word(first, counts).astype(np.int64)
+        yield pa.record_batch({"key": words, "total": totals, **kinds, "before": per_word(second)})

@@ -20,7 +20,11 @@ RECORDS_AT_ONCE = 2**19
 
 def taken(records: Records, places: np.ndarray) -> Records:
     """The records at these places."""
-    return {name: values.take(places, axis=0) for name, values in records.items()}
+    return {
+        # `take` is faster than indexing, but would first copy all of a view.
+        name: values.take(places, axis=0) if values.flags.c_contiguous else values[places]
+        for name, values in records.items()
+    }
 
 
 def as_lists(records: Records, offsets: np.ndarray) -> dict[str, pa.Array]:

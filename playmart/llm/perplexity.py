@@ -12,15 +12,14 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.columns import total
-from playmart.llm.arrays import from_lists, look_up, to_lists
+from playmart.llm.arrays import KeyIndex, from_lists, look_up, run_offsets
 from playmart.llm.kneser_ney import WORD_STATISTICS, Batches, Discounts, TrigramModel, WordSummary
-from playmart.llm.packets import Records, addressed, opened, run_sums, summed, taken
+from playmart.llm.packets import Records, addressed, as_lists, opened, run_sums, summed, taken
 from playmart.llm.rows import answered_in_lanes, pack, settled, shipped, unpack
 from playmart.llm.texts import sliced_rows
 from playmart.llm.trigrams import (
@@ -33,6 +32,7 @@ from playmart.llm.trigrams import (
     key_of,
     opened_trigrams,
     packed,
+    predicts,
     unpacked,
 )
 from playmart.operators.joins import spread_join
@@ -43,7 +43,10 @@ PASSES = 5
 
 # Bits are summed as whole multiples of this, so that no sum depends on its order.
 _BIT_UNIT = 2.0**-24
-_DEMAND = "address long, lookups long, rare array<long>"
+_DEMAND = "address long, key array<long>, asker array<long>, lookups long"
+_WORDS = "address long, word array<long>, " + ", ".join(
+    f"{name} array<float>" for name in WORD_STATISTICS
+)
 _LOOKUPS = f"address long, {PACKED}, document array<long>"
 _WEIGHTS = f"address long, {PACKED}, weight array<float>, is_context array<boolean>"
 _ANSWERS = "address long, key array<long>, bits array<long>, scored array<long>"
@@ -65,9 +68,8 @@ def with_perplexity(
     """
     document = F.xxhash64("doc_id", "text")
     texts = documents.select(document.alias("document"), "text")
-    demand, rare_words = _needs_of_shards(texts, model)
-    lanes = demand.select("address", F.ceil(F.col("lookups") / lookups_per_task).alias("lanes"))
-    busy = settled(lanes.where("lanes > 1"))
+    demand, rare_words = _needs_of_shards(texts, model, lookups_per_task)
+    busy = _busy_shards(demand, "lookups", lookups_per_task)
     collectors = math.ceil(demand.agg(total("lookups")).first()[0] / lookups_per_task) + 1
     passes = min(passes, model.sharding.shards)
     summary, crowded = shipped(documents.sparkSession, model.summary), model.crowded
@@ -80,7 +82,8 @@ def with_perplexity(
         settled(_bits(texts, model, _known(model, rare_words, share), busy, share, answer))
         for share in shares
     ]
-    perplexity = F.pow(2.0, F.sum("bits") * _BIT_UNIT / F.sum("scored")).alias("perplexity")
+    bits_per_word = F.try_divide(F.sum("bits") * _BIT_UNIT, F.sum("scored"))
+    perplexity = F.pow(2.0, bits_per_word).alias("perplexity")
     scores = reduce(DataFrame.union, parts).groupBy("key").agg(perplexity)
     return unpack(spread_join(pack(documents, key=document), scores, ["key"], "left"), "perplexity")
 
@@ -105,11 +108,10 @@ class _Table:
 
     def __init__(self, missing: float, *parts: tuple[np.ndarray, np.ndarray]):
         keys, values = map(np.concatenate, zip(*parts))
-        is_first = ~pd.Index(keys).duplicated()
-        self._keys, self._values = pd.Index(keys[is_first]), np.append(values[is_first], missing)
+        self._keys, self._values = KeyIndex(keys), np.append(values, missing)
 
     def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
-        return self._values[self._keys.get_indexer(wanted)]
+        return self._values[self._keys.find(wanted)]
 
 
 class _Shard:
@@ -129,20 +131,22 @@ class _Shard:
         self._continuations = _Table(0, (crowded["key"], crowded["continuations"]), endings)
         self._discounts = summary.discounts
 
-        rare = known.select(["word", *WORD_STATISTICS]).drop_null()
-        words, *statistics = (column.to_numpy() for column in rare.columns)
+        words, *statistics = (from_lists(known[name])[0] for name in ["word", *WORD_STATISTICS])
         self._rare_places = _Table(-1, (words, len(summary.common) + np.arange(len(words))))
         rows = [summary.common, np.stack(statistics, axis=1), summary.unseen]
         self._unigram, self._total, self._spare = np.vstack(rows).T
 
     def bits(self, lookups: Records) -> np.ndarray:
-        """What each trigram adds to the code length of its text."""
+        """What each trigram adds to the code length of its text.
+
+        The last one, which ends in two borders, adds the first factor of the text's first word.
+        """
         endings = lookups["words"][:, ENDING]
         pairs, (context, word) = key_of(endings), map(self._places, endings.T)
         seen = self._continuations[pairs]
         kept = seen - self._discounts.of(seen)
         shorter = (kept + self._spare[context] * self._unigram[word]) / self._total[context]
-        factor = np.where(lookups["key"] != 0, self._weights[lookups["key"]] + shorter, 1.0)
+        factor = np.where(predicts(lookups["words"]), self._weights[lookups["key"]] + shorter, 1.0)
         return -np.log2(factor * self._backoffs[pairs])
 
     def _places(self, codes: np.ndarray) -> np.ndarray:
@@ -151,23 +155,35 @@ class _Shard:
         return places
 
 
-def _needs_of_shards(texts: DataFrame, model: TrigramModel) -> tuple[DataFrame, DataFrame]:
-    """The number of `lookups` per `address`, and the rare words that they ask about."""
+def _needs_of_shards(
+    texts: DataFrame, model: TrigramModel, per_task: int
+) -> tuple[DataFrame, DataFrame]:
+    """The number of `lookups` per `address`, and packets of the rare words that they ask about."""
     count = partial(_demand, vocabulary=model.vocabulary, sharding=model.sharding)
-    with spooled(texts.select("text").mapInArrow(count, _DEMAND)) as demand:
-        asked = demand.select("address", F.explode("rare").alias("word")).distinct()
-        return (
-            settled(demand.groupBy("address").agg(F.sum("lookups").alias("lookups"))),
-            settled(asked.join(model.rare_words.hint("merge"), "word")),
-        )
+    words = model.rare_words.mapInArrow(partial(_word_packets, sharding=model.sharding), _WORDS)
+    with spooled(texts.select("text").mapInArrow(count, _DEMAND)) as asked:
+        sums = F.sum("lookups").alias("lookups"), F.sum(F.size("key")).alias("requests")
+        demand = settled(asked.groupBy("address").agg(*sums))
+        busy = _busy_shards(demand, "requests", per_task)
+        requests = asked.where("lookups = 0").withColumn("origin", F.spark_partition_id())
+        answers = answered_in_lanes(requests, words, busy, F.col("origin"), _word_answers, _WORDS)
+        return demand, settled(answers)
+
+
+def _busy_shards(demand: DataFrame, load: str, per_task: int) -> DataFrame:
+    lanes = demand.select("address", F.ceil(F.col(load) / per_task).alias("lanes"))
+    return settled(lanes.where("lanes > 1"))
 
 
 def _known(model: TrigramModel, rare_words: DataFrame, share: _Share) -> DataFrame:
-    """The packets of weights and the rows of rare words for the shards of one pass."""
+    """The packets of weights and those of rare words for the shards of one pass."""
     weigh = partial(_weights, share=share, discounts=model.discounts, crowded=model.crowded)
     words = rare_words.where(F.col("address") % share.passes == share.part)
     weights = model.counts.drop("having").mapInArrow(weigh, _WEIGHTS)
-    return weights.unionByName(words, allowMissingColumns=True)
+    both = weights.unionByName(words, allowMissingColumns=True)
+    # Spark turns long runs of null lists into Arrow far more slowly than empty ones.
+    lists = (F.coalesce(name, F.array()).alias(name) for name in both.columns[1:])
+    return both.select("address", *lists)
 
 
 def _bits(
@@ -191,12 +207,29 @@ def _demand(batches: Batches, vocabulary: Callable[[], Vocabulary], sharding: Sh
     for rows in sliced_rows(batches):
         trigrams, _ = read(rows["text"])
         addresses, endings = sharding.by_pair(trigrams, ENDING), trigrams[:, ENDING]
-        found, lookups = np.unique(addresses, return_counts=True)
         asking, side = np.nonzero(endings < 0)
-        order = np.argsort(addresses[asking])
-        offsets = np.append(np.searchsorted(addresses[asking][order], found), len(order))
-        rare = to_lists(endings[asking, side][order], offsets)
-        yield pa.record_batch({"address": found.astype(np.int64), "lookups": lookups, "rare": rare})
+        rare = {"key": endings[asking, side], "asker": addresses[asking].astype(np.int64)}
+        requests = addressed(rare, sharding.of_keys(rare["key"]))
+        yield requests.append_column("lookups", pa.repeat(0, len(requests)))
+        found, lookups = np.unique(addresses, return_counts=True)
+        no_words = as_lists(rare, np.zeros(len(found) + 1, np.int64))
+        yield pa.record_batch({"address": found.astype(np.int64), **no_words, "lookups": lookups})
+
+
+def _word_packets(batches: Batches, sharding: Sharding) -> Batches:
+    for batch in batches:
+        words = {name: batch[name].to_numpy() for name in batch.column_names}
+        yield addressed(words, sharding.of_keys(words["word"]))
+
+
+def _word_answers(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """Send each of the `known` words once to every shard that has `asked` for it."""
+    words = {name: from_lists(known[name])[0] for name in ["word", *WORD_STATISTICS]}
+    wanted, askers = (from_lists(asked[name])[0] for name in ("key", "asker"))
+    places, span = KeyIndex(words["word"]).find(wanted), len(words["word"]) + 1
+    matches = np.sort((askers * span + places)[places >= 0])
+    askers, places = np.divmod(matches[run_offsets(matches)[:-1]], span)
+    return pa.table(addressed(taken(words, places), askers))
 
 
 def _lookups(batches: Batches, vocabulary: Callable[[], Vocabulary], share: _Share) -> Batches:
@@ -231,7 +264,7 @@ def _answers(asked: pa.Table, shard: _Shard, collectors: int) -> pa.Table:
 
     def sums_of(lookups: Records) -> Records:
         bits = (shard.bits(lookups) / _BIT_UNIT).round().astype(np.int64)
-        scored = (lookups["key"] != 0).astype(np.int64)
+        scored = predicts(lookups["words"]).astype(np.int64)
         return run_sums({"key": lookups["document"], "bits": bits, "scored": scored})
 
     unasked = dict.fromkeys(["key", "bits", "scored"], np.zeros(0, np.int64))

@@ -98,7 +98,14 @@ class Words:
 def spaced_words(texts: pa.Array) -> Words:
     """Whatever stands between ASCII white space, unchanged."""
     data, offsets = terminated_bytes(texts)
-    return _words(data, offsets, (data != SPACE) & ((data < 0x09) | (data > 0x0D)))
+    return _words(data, offsets, _is_visible(data))
+
+
+def spaced_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and the counts of `spaced_words`, without copying the words."""
+    data, offsets = terminated_bytes(texts)
+    starts, ends = _runs(_is_visible(data))
+    return span_hashes(data, starts, ends), np.diff(np.searchsorted(ends, offsets))
 
 
 def folded_words(texts: pa.Array, characters: str = r"[\p{L}\p{M}\p{N}]") -> Words:
@@ -122,9 +129,17 @@ def _members(characters: str, limit: int) -> np.ndarray:
     return members
 
 
-def _words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Words:
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    return (data != SPACE) & ((data < 0x09) | (data > 0x0D))
+
+
+def _runs(in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
-    starts, ends = edges[::2], edges[1::2]
+    return edges[::2], edges[1::2]
+
+
+def _words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> Words:
+    starts, ends = _runs(in_word)
     spaced, kept = data.copy(), in_word.copy()
     spaced[ends], kept[ends] = SPACE, True
     new_ends = np.cumsum(ends - starts + 1) - 1

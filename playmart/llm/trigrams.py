@@ -11,15 +11,15 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.arrays import offsets_of, ranges, scrambled, to_lists
+from playmart.llm.arrays import KeyIndex, offsets_of, scrambled, to_lists
 from playmart.llm.packets import Records, as_lists, opened
 from playmart.llm.rows import settled
-from playmart.llm.texts import spaced_words
+from playmart.llm.texts import spaced_word_hashes
 
 # The columns of a trigram (u, v, w) that make its two pairs.
 CONTEXT, ENDING = slice(0, 2), slice(1, 3)
@@ -39,22 +39,18 @@ _STEPS_PER_DOUBLING = 16
 class Vocabulary:
     """The hashes of the `common` words, in the order of their ranks from 1."""
 
-    common: pd.Index
+    common: KeyIndex
 
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The trigrams of the texts, and how many each has; none if it has no word.
+        """All windows of three codes, with two borders between the texts, and how many per text.
 
-        The first trigram of a text is three borders, and its last one ends in a border.
+        The last one of a text ends in two borders and predicts nothing. The matrix is a view.
         """
-        words = spaced_words(texts)
-        hashes = words.hashes().view(np.int64)
-        ranks = self.common.get_indexer(hashes) + 1
-        starts = offsets_of(words.counts + 3)
-        codes = np.zeros(starts[-1] + 1, np.int64)
-        codes[ranges(starts[:-1] + 3, words.counts)] = np.where(ranks > 0, ranks, hashes | _SIGN)
-        sizes = np.where(words.counts > 0, words.counts + 2, 0)
-        places = ranges(starts[:-1], sizes)
-        return np.stack([codes[shift:].take(places) for shift in range(3)], axis=1), sizes
+        hashes, counts = spaced_word_hashes(texts)
+        codes = self.common.find(hashes.view(np.int64)) + 1
+        rare = np.flatnonzero(codes == 0)
+        codes[rare] = hashes[rare].view(np.int64) | _SIGN
+        return sliding_window_view(np.insert(codes, offsets_of(counts).repeat(2), 0), 3), counts + 2
 
 
 @dataclass(frozen=True)
@@ -62,7 +58,7 @@ class Sharding:
     """A number of `shards`, and the keys of the pairs that are too `crowded` to lie in one."""
 
     shards: int
-    crowded: pd.Index
+    crowded: KeyIndex
 
     def of_keys(self, keys: np.ndarray) -> np.ndarray:
         """The shard of each key."""
@@ -71,12 +67,12 @@ class Sharding:
 
     def is_crowded(self, pairs: np.ndarray) -> np.ndarray:
         """Which of these keys are those of crowded pairs."""
-        return self.crowded.get_indexer(pairs) >= 0
+        return self.crowded.find(pairs) >= 0
 
     def by_pair(self, trigrams: np.ndarray, pair: slice) -> np.ndarray:
         """The shard of each trigram's `pair`. The trigrams of a crowded pair go to all shards."""
         pairs = key_of(trigrams[:, pair])
-        return self.of_keys(np.where(self.is_crowded(pairs), key_of(trigrams), pairs))
+        return self.of_keys(pairs + key_of(trigrams) * self.is_crowded(pairs))
 
 
 def key_of(words: np.ndarray) -> np.ndarray:
@@ -84,6 +80,11 @@ def key_of(words: np.ndarray) -> np.ndarray:
     return reduce(lambda key, word: key * _KEY_BASE + word, words.T)
 
 
+def predicts(trigrams: np.ndarray) -> np.ndarray:
+    """Which trigrams end in a word, or in the border right after one."""
+    return (trigrams[:, 1] | trigrams[:, 2]) != 0
+
+
 def as_trigrams(pairs: np.ndarray) -> np.ndarray:
     """Pairs with a border in front, so that they can be packed."""
     return np.pad(pairs, [(0, 0), (1, 0)])
@@ -116,7 +117,7 @@ def opened_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
     return map(unpacked, opened(batches))
 
 
-def commonest(counts: DataFrame, limit: int) -> pd.Index:
+def commonest(counts: DataFrame, limit: int) -> KeyIndex:
     """At most `limit` values of `key`: those whose `count` adds up to most, and to more than 1.
 
     A histogram gives the least count that fits, so that no other key is sorted or collected.
@@ -129,4 +130,4 @@ def commonest(counts: DataFrame, limit: int) -> pd.Index:
     fitting = [row["step"] for row, keys in zip(histogram, so_far) if keys <= limit]
     chosen = stepped.where(F.col("step").isin(fitting)).toArrow()
     ranked = chosen.sort_by([("step", "descending"), ("key", "ascending")])
-    return pd.Index(ranked["key"].to_numpy())
+    return KeyIndex(ranked["key"].to_numpy())

@@ -10,13 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from playmart.llm.arrays import KeyIndex
 from playmart.llm.packets import addressed, opened, summed
 from playmart.llm.rows import salted_lookup
 from playmart.llm.sampling import bounded_sample
-from playmart.llm.texts import SPACED_WORD, Words, folded_words, spaced_words
+from playmart.llm.texts import SPACED_WORD, Words, folded_words, spaced_word_hashes, spaced_words
 from tests.compare import rows_of
 
 TEXTS = st.lists(st.none() | st.text() | st.text("aB ä\n\x0b,"), min_size=1, max_size=5)
+KEYS = st.lists(st.integers(-9, 9) | st.integers(-(2**63), 2**63 - 1))
 
 
 def listed(words: Words) -> list[list[str]]:
@@ -66,3 +68,18 @@ def test_a_salted_lookup_is_a_join(spark):
     lookup = spark.range(700).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     joined = salted_lookup(rows, lookup, "key", spread_by="id")
     assert rows_of(joined, "id", "value") == [(one, -min(one, 600)) for one in range(900)]
+
+
+@settings(deadline=None)
+@given(KEYS, KEYS)
+def test_an_index_finds_the_first_place_of_every_key(keys, others):
+    found = KeyIndex(np.array(keys, np.int64)).find(np.array(keys + others, np.int64))
+    assert found.tolist() == [keys.index(key) if key in keys else -1 for key in keys + others]
+
+
+@settings(deadline=None)
+@given(TEXTS)
+def test_words_hash_alike_whether_copied_or_not(texts):
+    column = pa.array(texts, pa.string())
+    words, (hashes, counts) = spaced_words(column), spaced_word_hashes(column)
+    assert (hashes.tolist(), counts.tolist()) == (words.hashes().tolist(), words.counts.tolist())

@@ -105,8 +105,8 @@ def test_a_large_vocabulary_keeps_words_apart_and_spreads_their_one_context(spar
 def test_the_commonest_keys_stay_within_their_limit(spark):
     values = "(7L, 5), (8L, 4), (8L, 5), (9L, 2), (6L, 2), (5L, 1)"
     counts = spark.sql(f"VALUES {values} AS rows(key, count)")
-    assert commonest(counts, 3).tolist() == [8, 7]
-    assert commonest(counts, 9).tolist() == [8, 7, 6, 9]
+    assert commonest(counts, 3).keys.tolist() == [8, 7]
+    assert commonest(counts, 9).keys.tolist() == [8, 7, 6, 9]
 
 
 def test_each_language_keeps_its_own_best_and_ties_stay_together(spark, model):
