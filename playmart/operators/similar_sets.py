@@ -1,7 +1,9 @@
 """Finding all pairs of similar sets without comparing all pairs.
 
 `likely_similar_sets` joins on MinHash bands (Broder, 1997), so unlike sets almost never meet
-however small the universe of members is. It misses a few pairs close to the threshold.
+however small the universe of members is. It misses a few pairs close to the threshold. A band
+that only popular members decide holds a fixed share of all sets, so in such a crowded bucket sets
+meet only if they also share a rare member, as all similar ones do.
 
 `similar_sets` misses none, but slows down when even the rarest members have many owners.
 List every set with its rarest members first. Two sets that overlap enough must then share members
@@ -10,7 +12,7 @@ everyone has never bring two sets together. This is the filter of Xiao et al., "
 Similarity Joins for Near Duplicate Detection" (2008), asking for several shared members as Wang
 et al. (2012) do. It loses no pair, and every candidate is verified on the whole sets.
 
-A set stays spread over rows from start to end, so sets of any size take part in full.
+No row holds more than a bounded piece of a set, so sets of any size take part in full.
 """
 
 import math
@@ -18,9 +20,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.keys import set_fingerprint
 from playmart.operators.joins import spread_join, with_group_totals
 from playmart.operators.serial import with_position
-from playmart.scratch import checkpointed
+from playmart.operators.sizing import task_count
+from playmart.scratch import checkpointed, measured
 
 # Two sets are compared if they share this part of the smaller one among their rarest members.
 # Asking for more would prune better, but would also join on more common members.
@@ -28,6 +32,10 @@ _EVIDENCE = 0.1
 # Keeps a bound that is a whole number from being rounded up by floating-point error.
 _SLACK = 1e-6
 HASHES_PER_BAND = 4
+# Up to this many sets of a bucket all meet. The limit changes the plan and never the answer.
+ORDINARY_BUCKET = 16
+_MEMBERS_PER_PIECE = 4096
+_HASH_BYTES = 8
 
 
 def likely_similar_sets(
@@ -45,20 +53,76 @@ def likely_similar_sets(
 
 
 def band_collisions(listed: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """The sets `a` and `b` with their sizes, once for each band in which all MinHashes agree."""
+    """The sets `a` and `b`, with their sizes, that agree in a band and may be similar.
+
+    A pair can be listed several times.
+    """
     miss = max(1 - threshold**HASHES_PER_BAND, _SLACK)
-    bands = F.explode(F.sequence(F.lit(1), F.lit(math.ceil(math.log(1 - recall, miss)))))
-    least = (F.min(F.xxhash64("digest", "band", F.lit(row))) for row in range(HASHES_PER_BAND))
-    keyed = checkpointed(
+    keyed = checkpointed(_buckets(listed, math.ceil(math.log(1 - recall, miss))))
+    filled = keyed.groupBy("bucket").agg(F.count("*").alias("sets")).where("sets > 1")
+    shared, found = measured(spread_join(keyed, filled, ["bucket"]), most=F.max("sets"))
+    is_crowded = F.col("sets") > ORDINARY_BUCKET
+    smaller = larger = shared.where(~is_crowded).select(*keyed.columns)
+    if (found["most"] or 0) > ORDINARY_BUCKET:
+        split = _split_by_rare_members(shared.where(is_crowded), listed, threshold)
+        earliest = split.where(_can_be_rarest(2 * threshold / (1 + threshold)))
+        smaller = smaller.union(earliest.drop("position"))
+        larger = larger.union(split.drop("position"))
+    sides = smaller.toDF("a", "size_a", "bucket"), larger.toDF("b", "size_b", "bucket")
+    pairs = spread_join(*sides, ["bucket"]).where("(size_a, a) < (size_b, b)")
+    return pairs.where(F.col("size_a") + _SLACK >= threshold * F.col("size_b")).drop("bucket")
+
+
+def _buckets(listed: DataFrame, bands: int) -> DataFrame:
+    """Each `owner` and `size` with one `bucket` per band: a digest of the band's MinHashes.
+
+    A set is gathered before it is hashed, so only those of several pieces shuffle partial minima.
+    """
+    piece = F.pmod("digest", F.ceil(F.col("size") / _MEMBERS_PER_PIECE))
+    tasks = task_count(listed.sparkSession, listed.count() * bands * _HASH_BYTES)
+    pieces = checkpointed(
         listed.select("owner", "size", F.xxhash64("member").alias("digest"))
-        .withColumn("band", bands)
+        .withColumn("piece", piece)
+        .repartition(tasks, "owner", "piece")
+        .groupBy("owner", "size", "piece")
+        .agg(F.collect_list("digest").alias("digests"))
+    )
+
+    def least(row: int) -> Column:
+        return F.array_min(F.transform("digests", lambda one: F.xxhash64(one, "band", F.lit(row))))
+
+    minima = {f"least_{row}": least(row) for row in range(HASHES_PER_BAND)}
+    banded = pieces.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    hashed, is_whole = banded.withColumns(minima), F.col("size") <= _MEMBERS_PER_PIECE
+    merged = (
+        hashed.where(~is_whole)
         .groupBy("owner", "size", "band")
-        .agg(F.xxhash64(*least).alias("bucket"))
-        .drop("band")
+        .agg(*(F.min(name).alias(name) for name in minima))
     )
-    sides = keyed.toDF("a", "size_a", "bucket"), keyed.toDF("b", "size_b", "bucket")
-    pairs = spread_join(*sides, ["bucket"]).where("(size_a, a) < (size_b, b)")
-    return pairs.where(F.col("size_a") + _SLACK >= threshold * F.col("size_b")).drop("bucket")
+    whole = hashed.where(is_whole).select(*merged.columns)
+    return whole.union(merged).select("owner", "size", F.xxhash64(*minima).alias("bucket"))
+
+
+def _can_be_rarest(part: float) -> Column:
+    """Whether a member can be the first that its set shares, if it shares at least this `part`."""
+    return F.col("position") <= F.col("size") * (1 - part) + 1 + _SLACK
+
+
+def _split_by_rare_members(crowded: DataFrame, listed: DataFrame, threshold: float) -> DataFrame:
+    """Replace each set's `bucket` by one for every member that can be the rarest it shares.
+
+    Similar sets share `threshold` of the members of either, so they still meet. Of buckets that
+    hold the very same sets, as those of copies do, one is enough.
+    """
+    contents = crowded.groupBy("bucket").agg(set_fingerprint("owner").alias("content"))
+    different = contents.groupBy("content").agg(F.min("bucket").alias("bucket"))
+    kept = checkpointed(spread_join(crowded, different, ["bucket"]).select("owner", "bucket"))
+    members = spread_join(listed, kept.select("owner").distinct(), ["owner"])
+    counted = checkpointed(with_group_totals(members, ["member"], F.count("*").alias("owners")))
+    rarest = with_position(counted, "owner", ["owners", "member"]).where(_can_be_rarest(threshold))
+    narrower = F.xxhash64("bucket", "member").alias("bucket")
+    split = spread_join(rarest, kept, ["owner"]).select("owner", "size", narrower, "position")
+    return checkpointed(split)
 
 
 def similar_sets(rows: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
