@@ -5,9 +5,8 @@ as their popularity falls, which keeps the shuffles narrow and breaks ties towar
 """
 
 from datetime import date
-from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import epoch_millis
@@ -23,6 +22,8 @@ from playmart.star.plays import session_plays, session_steps
 _SONG = ["artist", "song"]
 # What usually follows a song's artist counts as much as this many plays of the song itself.
 _ARTIST_EVIDENCE = 100
+# Offers sort best first, as `lack` is their evidence negated.
+_OFFERS = "array<struct<lack:double,target:bigint,transitions:bigint>>"
 
 
 def song_neighbours(events: DataFrame, count: int = 10) -> DataFrame:
@@ -41,33 +42,47 @@ def song_neighbours(events: DataFrame, count: int = 10) -> DataFrame:
     own_moves = spread_join(moves, seeds, ["source"])
     shares = checkpointed(_follower_shares(own_moves))
     # Beyond a song's own followers, only its artist's leading ones and the hits can make its list.
-    favourites = top_per_group(shares, ["artist"], [F.desc("share"), "target"], count + 1)
+    own = _best_offers(spread_join(own_moves, shares, ["artist", "target"]), "source", count)
+    favourites = _best_offers(shares.withColumn("transitions", F.lit(0)), "artist", count + 1)
     hits = [code for (code,) in songs.select("code").orderBy("code").take(count + 1)]
-    offers = [
-        spread_join(own_moves, shares, ["artist", "target"]),
-        spread_join(seeds, favourites, ["artist"]),
-        seeds.withColumn("target", F.explode(F.lit(hits).cast("array<bigint>"))),
-    ]
-    candidates = (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), offers)
-        .where("source <> target")
-        .fillna(0)
-        .groupBy("source", "target")
-        .agg(
-            F.sum("transitions").alias("transitions"),
-            (F.sum("transitions") + _ARTIST_EVIDENCE * F.max("share")).alias("evidence"),
-        )
+    fillers = F.transform(
+        F.lit(hits).cast("array<bigint>"), lambda hit: F.struct(F.lit(0), hit, F.lit(0))
     )
     departures = moves.groupBy("source").agg(F.sum("transitions").alias("departures"))
-    best = top_per_group(candidates, ["source"], [F.desc("evidence"), "target"], count)
-    best = best.join(departures, "source", "left").join(seeds, "source")
+    lists = seeds.join(own.toDF("source", "own"), "source", "left")
+    lists = lists.join(departures, "source", "left")
+    lists = spread_join(lists, favourites.toDF("artist", "favourites"), ["artist"], "left")
+    # The three short lists are merged within the song's row, so no task holds all their offers.
+    offers = _merged(F.col("own"), F.col("favourites"), fillers)
+    others = F.filter(offers, lambda offer: offer["target"] != F.col("source"))
+    ranked = F.posexplode(F.slice(F.sort_array(others), 1, count)).alias("place", "offer")
+    best = lists.select(*_SONG, "departures", ranked).selectExpr(
+        *_SONG, "departures", "place + 1 AS position", "offer.*"
+    )
     neighbours = songs.select("code", *_SONG).toDF("target", "next_artist", "next_song")
-    score = F.col("evidence") / (F.zeroifnull("departures") + _ARTIST_EVIDENCE)
+    score = F.abs("lack") / (F.zeroifnull("departures") + _ARTIST_EVIDENCE)
     return spread_join(best, neighbours, ["target"]).select(
         *_SONG, "position", "next_artist", "next_song", "transitions", score.alias("score")
     )
 
 
+def _best_offers(followers: DataFrame, key: str, count: int) -> DataFrame:
+    """Each `key` with an array of the `count` followers that have the most evidence."""
+    evidence = F.col("transitions") + _ARTIST_EVIDENCE * F.col("share")
+    best = top_per_group(followers.withColumn("lack", -evidence), [key], ["lack", "target"], count)
+    return best.groupBy(key).agg(F.collect_list(F.struct("lack", "target", "transitions")))
+
+
+def _merged(*lists: Column) -> Column:
+    """The offers of all lists, null ones being empty, and of each target only the first."""
+    first = F.coalesce(lists[0].cast(_OFFERS), F.array().cast(_OFFERS))
+    if len(lists) == 1:
+        return first
+    taken = first["target"]
+    later = F.filter(_merged(*lists[1:]), lambda offer: ~F.array_contains(taken, offer["target"]))
+    return F.concat(first, later)
+
+
 def _song_plays(events: DataFrame) -> DataFrame:
     return session_plays(events).where("song <> ''")
 
