@@ -6,24 +6,34 @@ proportional to the input. A larger basket is probed for the pairs that can stil
 result. Where many large baskets overlap, those can be most of their pairs, so the work does grow
 with the square of their size; it is then cut into tiles that spread over all tasks. The limit
 changes the plan and never the answer.
+
+Most pairs occur once, so shuffling them to be counted would cost far more than the baskets. An
+item travels with its `partners` in a basket as one array instead, and the task that receives the
+item spells out its pairs and counts them.
 """
 
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.functions.columns import total
 from playmart.functions.keys import set_fingerprint
-from playmart.operators.joins import spread_join
+from playmart.operators.hot_keys import Plan, by_key_size
+from playmart.operators.joins import spread_join, with_group_totals
 from playmart.operators.ranking import top_per_group
 from playmart.operators.serial import with_codes
-from playmart.scratch import checkpointed, measured
+from playmart.operators.sizing import task_count
+from playmart.scratch import checkpointed, measured, written
 
 ORDINARY_BASKET = 256
 
 # Items meet within a basket, and only if they extend the same smaller set, their `stem`.
 _GROUP = ["basket", "stem"]
+_PAIR = ["partner", "item", "stem"]
+# What a pair takes in memory while it is counted.
+_PAIR_BYTES = 80
 
 
 class _Groups(NamedTuple):
@@ -31,6 +41,14 @@ class _Groups(NamedTuple):
 
     ordinary: DataFrame
     large: DataFrame | None
+    ordinary_pairs: int
+
+
+class _Meetings(NamedTuple):
+    """Rows of a group, an `item` and some of its later `partners`, and their number of pairs."""
+
+    rows: DataFrame
+    pairs: int
 
 
 def most_similar_items(
@@ -42,8 +60,8 @@ def most_similar_items(
     `min_shared` baskets. Ties go to the smaller partner.
     """
     codes, members = _encode(rows, min_shared)
-    occurrences = _pair_occurrences(_by_size(members, ordinary_basket), min_shared, count)
-    pairs = _count_pairs(occurrences, min_shared)
+    meetings = _meetings(_by_size(members, ordinary_basket), min_shared, count)
+    pairs = _count_pairs(meetings, min_shared)
     for side in ("item", "partner"):
         names = {"code": side, "name": f"{side}_name", "support": f"{side}_support"}
         pairs = spread_join(pairs, codes.withColumnsRenamed(names), [side])
@@ -61,22 +79,24 @@ def frequent_item_sets(
 ) -> DataFrame:
     """The sorted sets of 2 to `max_size` `items` that are `shared` by `min_shared` or more baskets.
 
-    Sets grow an item at a time (Zaki's Eclat, 2000). Every frequent pair becomes an item of the
-    next level, where two of them with the same stem make a set that is one item larger.
+    Sets grow an item at a time (Zaki's Eclat, 2000). The first item of every frequent pair joins
+    the stem of the next level, where two of its partners make a set that is one item larger.
     """
     codes, members = _encode(rows, min_shared)
     groups = _by_size(members, ordinary_basket)
-    sets = codes.select("code", F.array("name").alias("items"))
     levels = []
     for size in range(2, max_size + 1):
-        occurrences = _pair_occurrences(groups, min_shared)
-        sets = with_codes(_with_items(_count_pairs(occurrences, min_shared), sets))
-        levels.append(sets.select("items", "shared"))
+        meetings = _meetings(groups, min_shared)
         if size < max_size:
-            frequent = spread_join(occurrences, sets, ["item", "partner"])
-            members = frequent.select("basket", "item", "code").toDF(*_GROUP, "item")
+            frequent = checkpointed(_frequent_occurrences(meetings, min_shared))
+            pairs = frequent.select(*_PAIR, "shared").distinct()
+            members = frequent.select("basket", F.array_append("stem", F.col("item")), "partner")
             # Groups only shrink, so once none is large there is no need to measure them again.
-            groups = _by_size(members, None if groups.large is None else ordinary_basket)
+            limit = None if groups.large is None else ordinary_basket
+            groups = _by_size(members.toDF(*_GROUP, "item"), limit)
+        else:
+            pairs = _count_pairs(meetings, min_shared)
+        levels.append(_named_sets(checkpointed(pairs), codes, size))
     return reduce(DataFrame.union, levels)
 
 
@@ -85,16 +105,19 @@ def _encode(rows: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
     named = checkpointed(rows.select("basket", F.col("item").alias("name")).distinct())
     supports = named.groupBy("name").agg(F.count("*").alias("support"))
     codes = with_codes(supports.where(F.col("support") >= min_shared), ["support", "name"])
-    members = spread_join(named, codes, ["name"]).select("basket", F.lit(0), "code")
+    no_stem = F.array().cast("array<bigint>")
+    members = spread_join(named, codes, ["name"]).select("basket", no_stem, "code")
     return codes, members.toDF(*_GROUP, "item")
 
 
-def _with_items(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add `items`: the union of the two `sets` that each pair's codes stand for."""
-    for side in ("item", "partner"):
-        pairs = spread_join(pairs, sets.select("code", "items").toDF(side, f"in_{side}"), [side])
-    items = F.sort_array(F.array_union("in_item", "in_partner"))
-    return pairs.select("item", "partner", "shared", items.alias("items"))
+def _named_sets(pairs: DataFrame, codes: DataFrame, size: int) -> DataFrame:
+    """The sorted names of the `size` `items` in each pair and its stem, beside `shared`."""
+    sets = pairs.select(F.concat("stem", F.array("item", "partner")).alias("codes"), "shared")
+    names = [f"name_{place}" for place in range(size)]
+    for place, name in enumerate(names):
+        lookup = codes.select("code", F.col("name").alias(name))
+        sets = spread_join(sets.withColumn("code", F.col("codes")[place]), lookup, ["code"])
+    return sets.select(F.sort_array(F.array(*names)).alias("items"), "shared")
 
 
 def _by_size(members: DataFrame, ordinary_size: int | None) -> _Groups:
@@ -107,38 +130,75 @@ def _by_size(members: DataFrame, ordinary_size: int | None) -> _Groups:
             sized = checkpointed(spread_join(members, oversized, _GROUP, "left"))
             members, large = sized.where("size IS NULL"), sized.where("size IS NOT NULL")
     arrays = members.groupBy(*_GROUP).agg(F.sort_array(F.collect_list("item")).alias("items"))
-    return _Groups(checkpointed(arrays.where(F.size("items") > 1)), large)
+    size = F.size("items").cast("bigint")
+    ordinary, found = measured(arrays.where(size > 1), both_ways=total(size * (size - 1)))
+    return _Groups(ordinary, large, found["both_ways"] // 2)
 
 
-def _count_pairs(occurrences: DataFrame, min_shared: int) -> DataFrame:
-    counted = occurrences.groupBy("item", "partner").agg(F.count("*").alias("shared"))
+def _count_pairs(meetings: _Meetings, min_shared: int) -> DataFrame:
+    """The pairs that are `shared` by enough baskets."""
+
+    def counted(occurrences: DataFrame) -> DataFrame:
+        return occurrences.groupBy(*_PAIR, "head").agg(F.count("*").alias("shared"))
+
+    return _by_item(meetings, counted, counted).where(F.col("shared") >= min_shared)
+
+
+def _frequent_occurrences(meetings: _Meetings, min_shared: int) -> DataFrame:
+    """Like `_count_pairs`, with a row for each `basket` of a pair."""
+    shared = F.count("*").over(Window.partitionBy(*_PAIR, "head"))
+    counted = _by_item(
+        meetings,
+        gathered=lambda occurrences: occurrences.withColumn("shared", shared),
+        hot=lambda occurrences: with_group_totals(occurrences, _PAIR, F.count("*").alias("shared")),
+    )
     return counted.where(F.col("shared") >= min_shared)
 
 
+def _by_item(meetings: _Meetings, gathered: Plan, hot: Plan) -> DataFrame:
+    """Spell out each `partner` and apply one of two plans that give the same result.
+
+    The rows for `gathered` are partitioned by `head`, a hash of stem and item. Those of the items
+    that are in too many baskets for one task stay spread, and take the `hot` plan.
+    """
+    tasks = task_count(meetings.rows.sparkSession, meetings.pairs * _PAIR_BYTES)
+    planned = by_key_size(
+        meetings.rows.withColumn("head", F.xxhash64("stem", "item")),
+        "head",
+        ordinary=lambda rows: gathered(_occurrences(rows.repartition(tasks, "head"))),
+        hot=lambda rows: hot(_occurrences(rows)),
+    )
+    return planned.drop("head")
+
+
+def _occurrences(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("partner", F.explode("partners")).drop("partners")
+
+
 def _as_partners(members: DataFrame) -> DataFrame:
     return members.select(*_GROUP, F.col("item").alias("partner"))
 
 
-def _pair_occurrences(groups: _Groups, min_shared: int, best: int | None = None) -> DataFrame:
-    """(`basket`, `item`, `partner`) with item < partner, complete for every pair that it lists.
+def _meetings(groups: _Groups, min_shared: int, best: int | None = None) -> _Meetings:
+    """The baskets in which items meet their later partners, complete for every pair listed.
 
     It lists all pairs in at least `min_shared` baskets or, if `best` is given, those of them
     that can be among an item's `best` most similar partners.
     """
-    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
-    direct = groups.ordinary.select("*", F.posexplode("items").alias("place", "item")).select(
-        "basket", "item", F.explode(later_items).alias("partner")
-    )
+    all_but_last = F.posexplode(F.slice("items", 1, F.size("items") - 1)).alias("place", "item")
+    later_items = F.slice("items", F.col("place") + 2, F.size("items")).alias("partners")
+    direct = groups.ordinary.select("*", all_but_last).select(*_GROUP, "item", later_items)
     if groups.large is None:
-        return direct
-    in_large, met = groups.large.select("item").distinct(), direct
-    for side in ("item", "partner"):
-        met = spread_join(met, in_large.toDF(side), [side], "left_semi")
-    only_large = _large_only_pairs(groups.large, min_shared, best)
-    candidates = met.select("item", "partner").union(only_large)
-    probes = spread_join(candidates.distinct(), groups.large, ["item"])
-    found = spread_join(probes, _as_partners(groups.large), [*_GROUP, "partner"])
-    return direct.union(checkpointed(found.select(*direct.columns)))
+        return _Meetings(direct, groups.ordinary_pairs)
+    in_large = written(groups.large.select("item", "stem").distinct())
+    met = _occurrences(spread_join(direct, in_large, ["item", "stem"], "left_semi"))
+    met = spread_join(met, in_large.toDF("partner", "stem"), ["partner", "stem"], "left_semi")
+    candidates = met.select(*_PAIR).union(_large_only_pairs(groups.large, min_shared, best))
+    probes = spread_join(candidates.distinct(), groups.large, ["item", "stem"])
+    probed = spread_join(probes, _as_partners(groups.large), [*_GROUP, "partner"])
+    singles = probed.select(*_GROUP, "item", F.array("partner").alias("partners"))
+    singles, found = measured(singles, pairs=F.count("*"))
+    return _Meetings(direct.union(singles), groups.ordinary_pairs + found["pairs"])
 
 
 def _large_only_pairs(large: DataFrame, min_shared: int, best: int | None) -> DataFrame:
@@ -148,15 +208,15 @@ def _large_only_pairs(large: DataFrame, min_shared: int, best: int | None) -> Da
     `min_shared` - 1 largest. And of items that lie in exactly the same large baskets, those with
     the least support, that is the smallest codes, make the best partners for everyone.
     """
-    largest = top_per_group(large, ["item"], [F.desc("size"), "basket"], min_shared - 1)
-    remaining = checkpointed(large.join(largest, ["basket", "item"], "left_anti"))
+    largest = top_per_group(large, ["item", "stem"], [F.desc("size"), "basket"], min_shared - 1)
+    remaining = checkpointed(large.join(largest, [*_GROUP, "item"], "left_anti"))
     partners = remaining
     if best is not None:
         twins = large.groupBy("item").agg(set_fingerprint("basket").alias("baskets"))
         leaders = top_per_group(twins, ["baskets"], ["item"], best + 1)
         partners = spread_join(remaining, leaders.select("item"), ["item"])
     pairs = tiled_pairs(remaining, partners).where("item <> partner")
-    return pairs.select(F.least("item", "partner"), F.greatest("item", "partner"))
+    return pairs.select(F.greatest("item", "partner"), F.least("item", "partner"), "stem")
 
 
 def tiled_pairs(members: DataFrame, partners: DataFrame, tile: int = ORDINARY_BASKET) -> DataFrame:
