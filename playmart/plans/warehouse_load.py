@@ -7,10 +7,12 @@ the fact has a row for every song of that artist, and an id can have several dim
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.functions.clock import Weekdays
-from playmart.functions.columns import filled
+from playmart.functions.columns import filled, total
 from playmart.operators.serial import with_serial
+from playmart.operators.sizing import task_count
 from playmart.plans import staging
 from playmart.sinks.store import Store
 from playmart.sources.folders import read_lines, read_whole_files
@@ -27,6 +29,8 @@ SORTED_DIMENSIONS = (
     ARTISTS.variant(sort_by=["name"]),
     TIME.variant(sort_by=["start_time"]),
 )
+# What a fact row takes in memory, apart from its texts.
+_FACT_ROW_BYTES = 128
 
 
 def load_warehouse_from_folders(
@@ -85,11 +89,25 @@ def artist_songplays(events: DataFrame, records: DataFrame) -> DataFrame:
 
     Repeats are removed on both sides before the join multiplies them. The pairs are shuffled
     only once: ranges of time serve to find the last repeats, to number and to lay out the rows.
+    An event's pairs compress to almost nothing, so the ranges are sized by their plain bytes.
     """
     attributed = events.where(filled("ts", "user_id", "session_id", "artist"))
-    pairs = artist_matches(
-        attributed.select("artist", *FACT_FIELDS).distinct(),
-        songs_by_artist_name(identified(records)).distinct(),
-    )
-    by_time = songplay_rows(pairs).repartitionByRange(*PLAY_COLUMNS).distinct()
+    songs = songs_by_artist_name(identified(records)).distinct()
+    pairs = artist_matches(attributed.select("artist", *FACT_FIELDS).distinct(), songs)
+    ranges = task_count(events.sparkSession, _pair_bytes(attributed, songs))
+    by_time = songplay_rows(pairs).repartitionByRange(ranges, *PLAY_COLUMNS).distinct()
     return with_serial(by_time.sortWithinPartitions(*PLAY_COLUMNS), "songplay_id", start=0)
+
+
+def _pair_bytes(events: DataFrame, songs: DataFrame) -> int:
+    """What the fact rows of all pairs would take in memory, from sums per artist."""
+
+    def per_artist(rows: DataFrame, side: str, *texts: str) -> DataFrame:
+        text_bytes = F.sum(F.octet_length(F.concat_ws("", *texts))).alias(f"{side}_bytes")
+        return rows.groupBy("artist").agg(F.count("*").alias(f"{side}s"), text_bytes)
+
+    sides = per_artist(events, "event", "level", "location", "user_agent").join(
+        per_artist(songs, "song", "song_id", "artist_id"), "artist"
+    )
+    texts = F.expr("songs * event_bytes + events * song_bytes")
+    return sides.agg(total(F.expr("events * songs") * _FACT_ROW_BYTES + texts)).first()[0]
