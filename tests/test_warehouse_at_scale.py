@@ -1,13 +1,16 @@
 """How the warehouse load shares its fact rows among tasks."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from playmart.operators.sizing import TASK_BYTES_SETTING
-from playmart.plans.warehouse_load import artist_songplays
+from playmart.plans.warehouse_load import artist_songplays, load_warehouse
+from playmart.schemas import SONG_TYPES
 from playmart.session import session_settings
 from tests.compare import rows_of
-from tests.feeds import event, frame, song
+from tests.feeds import event, frame, log_line, song
 
 
 @pytest.mark.parametrize("plays", [200, 800])
@@ -19,3 +22,15 @@ def test_a_task_gets_no_more_fact_rows_as_the_log_grows(spark, plays):
     assert max(count for _, count in fact.groupBy(F.spark_partition_id()).count().collect()) < 2000
     numbers = [number for *_, number in rows_of(fact, "start_time", "song_id", "songplay_id")]
     assert numbers == list(range(20 * plays))
+
+
+def test_the_load_writes_its_fact_in_bounded_ranges_of_time(spark, store):
+    records = (song(song_id=f"s{number}") for number in range(20))
+    files = [json.dumps({name: record[name] for name in SONG_TYPES}) for record in records]
+    lines = [log_line(ts=ts, user_agent="x" * 800) for ts in range(300)]
+    with session_settings(spark, {TASK_BYTES_SETTING: "1000000"}):
+        load_warehouse(store, frame(spark, "song_files", files), frame(spark, "log_lines", lines))
+    stored = store.read_files("songplays")
+    assert max(count for _, count in stored.groupBy("_file").count().collect()) < 2000
+    numbers = [number for *_, number in rows_of(stored, "_file", "_row", "songplay_id")]
+    assert numbers == list(range(6000))
