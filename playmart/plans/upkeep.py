@@ -1,6 +1,8 @@
 """Keeping stored tables in order: compacting their files, erasing users, measuring their space."""
 
 import logging
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
@@ -11,10 +13,10 @@ from playmart.files import Folder, escape_glob
 from playmart.functions.clock import instant, utc_month
 from playmart.functions.columns import total
 from playmart.operators.joins import spread_join
-from playmart.operators.serial import with_serial
 from playmart.scratch import spooled
+from playmart.session import session_settings
 from playmart.sinks.manifest import StoreError
-from playmart.sinks.store import Store
+from playmart.sinks.store import UNSORTED_WRITES, Store
 from playmart.sinks.table import Table
 from playmart.sources.folders import list_files, tree_reader
 from playmart.sources.landed import LANDED_TABLES
@@ -22,6 +24,14 @@ from playmart.sources.landed import LANDED_TABLES
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 2**20
+# The stored bytes that one task sorts. In memory they take about twelve times as much.
+SORTED_PIECE_BYTES = 16 * 2**20
+# Each piece is a scan in one plan, so beyond this many they get larger instead.
+_MAX_PIECES = 1024
+# Without this Spark would run a union of single partitions as one task.
+_SEPARATE_TASKS = {"spark.sql.unionOutputPartitioning": "false"}
+# Log files that lie in smaller fragments than this are gathered before they are written.
+_MIN_FRAGMENT_ROWS = 5_000
 _MAX_PASSES = 5
 EVENTS = Table("events", {**LANDED_TABLES["log_events"], "month": "string"}, partition_by=["month"])
 
@@ -32,10 +42,17 @@ def with_event_month(events: DataFrame) -> DataFrame:
 
 
 def append_by_file(store: Store, events: DataFrame) -> None:
-    """Append events with data files of their own for each log file, as daily loads leave them."""
-    files = with_serial(events.select("source_file").distinct(), "task", start=0)
-    numbered = spread_join(with_event_month(events), files, ["source_file"])
-    store.append(EVENTS, numbered.repartitionById(max(files.count(), 1), F.col("task").cast("int")))
+    """Append events with data files of their own for each log file, as daily loads leave them.
+
+    A task writes the rows that it has read. They are shuffled only if that would leave tiny files.
+    """
+    fragments = events.groupBy("source_file", F.spark_partition_id()).count()
+    count, files, rows = fragments.agg(
+        F.count("*"), F.count_distinct("source_file"), total("count")
+    ).first()
+    if count > files and rows < count * _MIN_FRAGMENT_ROWS:
+        events = events.repartition("source_file")
+    store.append_apart(EVENTS, with_event_month(events), F.col("source_file"))
 
 
 def compact_partitions(
@@ -53,31 +70,66 @@ def compact_partitions(
     for _ in range(_MAX_PASSES):
         if not (sizes := _untidy_partitions(store.read_files(name), sort_column, target_bytes)):
             return sorted(rewritten)
-        rows = store.read_files(name).withColumn("_origin", F.spark_partition_id())
-        parts = (
-            rows.where(F.col("_values") == values).repartitionByRange(
-                max(round(size / target_bytes), 1), sort_column, "_origin"
-            )
-            for values, size in sizes.items()
-        )
-        ranged = reduce(DataFrame.union, parts)
         with store.transaction():
-            store.replace_partitions(
-                table, ranged.sortWithinPartitions(*table.partition_by, sort_column)
-            )
+            _rewrite_sorted(store, table, sort_column, sizes, target_bytes)
             store.redeclare(declared)
         rewritten |= set(sizes)
     raise StoreError(f"the files of {name!r} stay too small; does a setting limit their size?")
 
 
+def _rewrite_sorted(
+    store: Store, table: Table, sort_column: str, sizes: dict[str, int], target_bytes: int
+) -> None:
+    """Replace the partitions of these `sizes`. Large files are sorted in pieces, to avoid spill."""
+    files = {values: max(round(size / target_bytes), 1) for values, size in sizes.items()}
+    largest = max(size / files[values] for values, size in sizes.items())
+    affordable = max(_MAX_PIECES // sum(files.values()), 1)
+    pieces = min(math.ceil(largest / SORTED_PIECE_BYTES), affordable)
+    rows = store.read_files(table.name).withColumn("_origin", F.spark_partition_id())
+    parts = (
+        rows.where(F.col("_values") == values).repartitionByRange(
+            count * pieces, sort_column, "_origin"
+        )
+        for values, count in files.items()
+    )
+    ranged = reduce(DataFrame.union, parts)
+    if pieces == 1:
+        in_order = ranged.sortWithinPartitions(*table.partition_by, sort_column)
+        store.replace_partitions(table, in_order)
+        return
+    numbered = ranged.sortWithinPartitions(sort_column).select(
+        *table.columns, "_values", F.spark_partition_id().alias("_piece")
+    )
+    settings = UNSORTED_WRITES | _SEPARATE_TASKS
+    with spooled(numbered) as spool, session_settings(store.spark, settings):
+        store.replace_partitions(table, _chained(spool, files))
+
+
+def _chained(spool: DataFrame, files: dict[str, int]) -> DataFrame:
+    """One task for each of a partition's `files`, which reads neighbouring pieces in order."""
+    file_name, pieces = F.col("_metadata.file_name"), defaultdict(list)
+    listed = spool.select("_values", "_piece", file_name).distinct().collect()
+    for values, _, name in sorted(listed):
+        pieces[values].append(spool.where(file_name == name))
+    chains = defaultdict(list)
+    for values, own in pieces.items():
+        for place, piece in enumerate(own):
+            chains[values, place * files[values] // len(own)].append(piece)
+    tasks = (reduce(DataFrame.union, chain).coalesce(1) for chain in chains.values())
+    return reduce(DataFrame.union, tasks)
+
+
 def _untidy_partitions(rows: DataFrame, sort_column: str, target_bytes: int) -> dict[str, int]:
+    # Rows are sorted by a hash of their file, whose path would be most of their size.
+    rows = rows.withColumn("_file", F.xxhash64("_file"))
     value = F.struct(F.col(sort_column).alias("value"))
     falls = F.lag(value).over(Window.partitionBy("_file").orderBy("_row")) > value
     files = (
-        rows.select("_values", "_file", "_bytes", value.alias("value"), falls.alias("falls"))
-        .groupBy("_values", "_file", "_bytes")
+        rows.select("_file", value.alias("value"), falls.alias("falls"))
+        .groupBy("_file")
         .agg(F.min("value"), F.max("value"), F.max("falls"))
-        .toDF("_values", "_file", "_bytes", "low", "high", "falls")
+        .toDF("_file", "low", "high", "falls")
+        .join(rows.select("_values", "_file", "_bytes").distinct(), "_file")
     )
     in_order = Window.partitionBy("_values").orderBy("low", "high")
     overlaps = F.lag("high").over(in_order) > F.col("low")

@@ -23,6 +23,7 @@ from playmart.functions.text import plain_path
 from playmart.operators.joins import overlay
 from playmart.operators.ranking import last_per_key
 from playmart.scratch import scratch_folder
+from playmart.session import session_settings
 from playmart.sinks.manifest import Manifest, StoreError, latest_manifest, publish_manifest
 from playmart.sinks.retention import load_of, own_loads
 from playmart.sinks.table import Table
@@ -32,6 +33,8 @@ KEEP_VERSIONS = 2
 MAX_LOADS = 8
 # Changed rows are kept beside their table until they have this share of its bytes.
 _MAX_CHANGED_SHARE = 0.25
+# A task then writes to this many folders side by side before it sorts its rows by folder.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "100"}
 
 
 class TableExistsError(StoreError):
@@ -269,6 +272,20 @@ class Store:
             self._list(table, [*manifest.folders.get(table.name, []), load])
         return load
 
+    def append_apart(self, table: Table, rows: DataFrame, label: Column) -> None:
+        """Add rows in one pass and one commit, as a load of its own for each text `label`."""
+        self.require_same_shape(table)
+        parted = table.variant({"_apart": "string"}, partition_by=["_apart", *table.partition_by])
+        with session_settings(self.spark, UNSORTED_WRITES):
+            whole = self._write(parted, rows.withColumn("_apart", F.md5(label)))
+        folders = self._root.matching(f"{whole}/_apart=*")
+        loads = [self._own.new_load(table.name) for _ in folders]
+        for folder, load in zip(folders, loads):
+            self._root.move(folder, load)
+        self._root.remove_own(whole)
+        with self._editing() as manifest:
+            self._list(table, [*manifest.folders.get(table.name, []), *loads])
+
     def replace(self, table: Table, rows: DataFrame) -> str:
         """Make `rows` a table's only content, and return the name of this load."""
         load = self._write(table, rows)
