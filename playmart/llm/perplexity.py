@@ -8,7 +8,7 @@ shards. The statistics of rare words are joined beforehand to the shards that wi
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -21,7 +21,7 @@ from playmart.llm.arrays import KeyIndex, from_lists, look_up, run_offsets
 from playmart.llm.kneser_ney import WORD_STATISTICS, Batches, Discounts, TrigramModel, WordSummary
 from playmart.llm.packets import Records, addressed, as_lists, opened, run_sums, summed, taken
 from playmart.llm.rows import answered_in_lanes, pack, settled, shipped, unpack
-from playmart.llm.texts import sliced_rows
+from playmart.llm.texts import SMALL_BATCHES, sliced_rows
 from playmart.llm.trigrams import (
     CONTEXT,
     ENDING,
@@ -37,12 +37,15 @@ from playmart.llm.trigrams import (
 )
 from playmart.operators.joins import spread_join
 from playmart.scratch import spooled
+from playmart.session import session_settings
 
 LOOKUPS_PER_TASK = 2**22
 PASSES = 5
 
 # Bits are summed as whole multiples of this, so that no sum depends on its order.
 _BIT_UNIT = 2.0**-24
+# Odd, so that it keeps all bits of a tag.
+_TAG_FACTOR = np.uint8(157)
 _DEMAND = "address long, key array<long>, asker array<long>, lookups long"
 _WORDS = "address long, word array<long>, " + ", ".join(
     f"{name} array<float>" for name in WORD_STATISTICS
@@ -68,20 +71,24 @@ def with_perplexity(
     """
     document = F.xxhash64("doc_id", "text")
     texts = documents.select(document.alias("document"), "text")
-    demand, rare_words = _needs_of_shards(texts, model, lookups_per_task)
+    passes = min(passes, model.sharding.shards)
+    of_one_pass = replace(model.sharding, shards=math.ceil(model.sharding.shards / passes))
+    routes = _Routes(model.vocabulary, of_one_pass, passes)
+    with session_settings(documents.sparkSession, SMALL_BATCHES):
+        demand, rare_words = _needs_of_shards(texts, model, routes, lookups_per_task)
     busy = _busy_shards(demand, "lookups", lookups_per_task)
     collectors = math.ceil(demand.agg(total("lookups")).first()[0] / lookups_per_task) + 1
-    passes = min(passes, model.sharding.shards)
     summary, crowded = shipped(documents.sparkSession, model.summary), model.crowded
 
     def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
         return _answers(asked, _Shard(known, summary(), crowded()), collectors)
 
-    shares = (_Share(model.sharding, passes, part) for part in range(passes))
-    parts = [
-        settled(_bits(texts, model, _known(model, rare_words, share), busy, share, answer))
-        for share in shares
-    ]
+    shares = (_Share(routes, part) for part in range(passes))
+    with session_settings(documents.sparkSession, SMALL_BATCHES):
+        parts = [
+            settled(_bits(texts, _known(model, rare_words, share), busy, share, answer))
+            for share in shares
+        ]
     bits_per_word = F.try_divide(F.sum("bits") * _BIT_UNIT, F.sum("scored"))
     perplexity = F.pow(2.0, bits_per_word).alias("perplexity")
     scores = reduce(DataFrame.union, parts).groupBy("key").agg(perplexity)
@@ -89,18 +96,48 @@ def with_perplexity(
 
 
 @dataclass(frozen=True)
-class _Share:
-    """The shards that one of several passes joins."""
+class _Routes:
+    """The pass and the shard of a trigram's ending; `sharding` deals within one pass.
 
+    The pass follows from one byte of each of the two words, so every pass sets the trigrams of the
+    others aside before it does any costly work on them.
+    """
+
+    vocabulary: Callable[[], Vocabulary]
     sharding: Sharding
     passes: int
+
+    def ending_tags(self, words: np.ndarray) -> Iterator[np.ndarray]:
+        """The tags of the last two columns of `words`."""
+        return map(self.vocabulary().tags, words.T[-2:])
+
+    def parts(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The pass of the endings with these tags."""
+        return (first * _TAG_FACTOR + second).astype(np.uint32) * self.passes >> 8
+
+    def addresses(self, trigrams: np.ndarray, parts: np.ndarray | int) -> np.ndarray:
+        """The shard of each trigram, given its pass."""
+        return self.sharding.by_pair(trigrams, ENDING) * self.passes + parts
+
+
+@dataclass(frozen=True)
+class _Share:
+    """The shards that one of several passes joins."""
+
+    routes: _Routes
     part: int
 
-    def send(self, records: Records) -> pa.RecordBatch:
-        """Packets of those records whose last two `words` belong to these shards."""
-        addresses = self.sharding.by_pair(records["words"], ENDING)
-        own = np.flatnonzero(addresses % self.passes == self.part)
-        return addressed(taken(records, own), addresses[own], packed)
+    def choose(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The places of this pass's endings among those with these tags."""
+        return np.flatnonzero(self.routes.parts(first, second) == self.part)
+
+    def own(self, records: Records) -> Records:
+        """Those records whose last two `words` belong to these shards."""
+        return taken(records, self.choose(*self.routes.ending_tags(records["words"])))
+
+    def send(self, own: Records) -> pa.RecordBatch:
+        """Packets of records that all belong to these shards."""
+        return addressed(own, self.routes.addresses(own["words"], self.part), packed)
 
 
 class _Table:
@@ -156,10 +193,10 @@ class _Shard:
 
 
 def _needs_of_shards(
-    texts: DataFrame, model: TrigramModel, per_task: int
+    texts: DataFrame, model: TrigramModel, routes: _Routes, per_task: int
 ) -> tuple[DataFrame, DataFrame]:
     """The number of `lookups` per `address`, and packets of the rare words that they ask about."""
-    count = partial(_demand, vocabulary=model.vocabulary, sharding=model.sharding)
+    count = partial(_demand, routes=routes, sharding=model.sharding)
     words = model.rare_words.mapInArrow(partial(_word_packets, sharding=model.sharding), _WORDS)
     with spooled(texts.select("text").mapInArrow(count, _DEMAND)) as asked:
         sums = F.sum("lookups").alias("lookups"), F.sum(F.size("key")).alias("requests")
@@ -178,7 +215,7 @@ def _busy_shards(demand: DataFrame, load: str, per_task: int) -> DataFrame:
 def _known(model: TrigramModel, rare_words: DataFrame, share: _Share) -> DataFrame:
     """The packets of weights and those of rare words for the shards of one pass."""
     weigh = partial(_weights, share=share, discounts=model.discounts, crowded=model.crowded)
-    words = rare_words.where(F.col("address") % share.passes == share.part)
+    words = rare_words.where(F.col("address") % share.routes.passes == share.part)
     weights = model.counts.drop("having").mapInArrow(weigh, _WEIGHTS)
     both = weights.unionByName(words, allowMissingColumns=True)
     # Spark turns long runs of null lists into Arrow far more slowly than empty ones.
@@ -187,26 +224,22 @@ def _known(model: TrigramModel, rare_words: DataFrame, share: _Share) -> DataFra
 
 
 def _bits(
-    texts: DataFrame,
-    model: TrigramModel,
-    known: DataFrame,
-    busy: DataFrame,
-    share: _Share,
-    answer: Callable,
+    texts: DataFrame, known: DataFrame, busy: DataFrame, share: _Share, answer: Callable
 ) -> DataFrame:
     """Per document `key`, the `bits` and the number of the words that some shards have `scored`."""
-    ask = partial(_lookups, vocabulary=model.vocabulary, share=share)
+    ask = partial(_lookups, share=share)
     # A retried task may cut its packets elsewhere, but still sends each lookup to the same lane.
     sent = texts.mapInArrow(ask, _LOOKUPS).withColumn("origin", F.spark_partition_id())
     answers = answered_in_lanes(sent, known, busy, F.col("origin"), answer, _ANSWERS)
     return answers.groupBy("address").applyInArrow(_document_sums, _SUMS)
 
 
-def _demand(batches: Batches, vocabulary: Callable[[], Vocabulary], sharding: Sharding) -> Batches:
-    read = vocabulary().trigrams
+def _demand(batches: Batches, routes: _Routes, sharding: Sharding) -> Batches:
+    read = routes.vocabulary().trigrams
     for rows in sliced_rows(batches):
         trigrams, _ = read(rows["text"])
-        addresses, endings = sharding.by_pair(trigrams, ENDING), trigrams[:, ENDING]
+        endings = trigrams[:, ENDING]
+        addresses = routes.addresses(trigrams, routes.parts(*routes.ending_tags(endings)))
         asking, side = np.nonzero(endings < 0)
         rare = {"key": endings[asking, side], "asker": addresses[asking].astype(np.int64)}
         requests = addressed(rare, sharding.of_keys(rare["key"]))
@@ -232,10 +265,10 @@ def _word_answers(asked: pa.Table, known: pa.Table) -> pa.Table:
     return pa.table(addressed(taken(words, places), askers))
 
 
-def _lookups(batches: Batches, vocabulary: Callable[[], Vocabulary], share: _Share) -> Batches:
-    read = vocabulary().trigrams
+def _lookups(batches: Batches, share: _Share) -> Batches:
+    read = share.routes.vocabulary().some_trigrams
     for rows in sliced_rows(batches):
-        words, sizes = read(rows["text"])
+        words, sizes = read(rows["text"], share.choose)
         yield share.send({"words": words, "document": rows["document"].to_numpy().repeat(sizes)})
 
 
@@ -251,11 +284,16 @@ def _weights(
     overall = crowded()
     for trigrams in opened_trigrams(batches):
         words, counts = trigrams["words"], trigrams["count"]
-        own = {"total": counts, "spare": discounts.of(counts), "size": np.ones_like(counts)}
-        contexts = run_sums({"key": key_of(words[:, CONTEXT]), "words": words[:, CONTEXT], **own})
-        spare = look_up(overall["key"], overall["spare"], contexts["key"], contexts["spare"])
-        yield sent(words, (counts - own["spare"]) / spare.repeat(contexts["size"]), False)
-        whole = taken(contexts, np.flatnonzero(~share.sharding.is_crowded(contexts["key"])))
+        keys, spare = key_of(words[:, CONTEXT]), discounts.of(counts)
+        runs = run_offsets(keys)
+        in_context = np.add.reduceat(spare, runs[:-1]).repeat(np.diff(runs))
+        own = share.own({"words": words, "key": keys, "kept": counts - spare, "spare": in_context})
+        own_spare = look_up(overall["key"], overall["spare"], own["key"], own["spare"])
+        yield sent(own["words"], own["kept"] / own_spare, False)
+        pairs = {"key": keys, "words": words[:, CONTEXT], "total": counts, "spare": spare}
+        contexts = run_sums(share.own(pairs))
+        is_crowded = share.routes.sharding.is_crowded(contexts["key"])
+        whole = taken(contexts, np.flatnonzero(~is_crowded))
         yield sent(as_trigrams(whole["words"]), whole["spare"] / whole["total"], True)
 
 

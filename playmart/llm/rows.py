@@ -121,9 +121,16 @@ def shipped[T](spark: SparkSession, value: T) -> Callable[[], T]:
     """Broadcast a value of bounded size, compressed, and return the function that unpacks it.
 
     A value in a closure is sent again for every job, and each copy stays on every executor's disk.
+    A worker unpacks the value once and keeps it with the broadcast, so callers must not change it.
     """
     sent = spark.sparkContext.broadcast(zstandard.compress(cloudpickle.dumps(value)))
-    return lambda: pickle.loads(zstandard.decompress(sent.value))
+
+    def unpacked() -> T:
+        if not hasattr(sent, "unpacked"):
+            sent.unpacked = pickle.loads(zstandard.decompress(sent.value))
+        return sent.unpacked
+
+    return unpacked
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

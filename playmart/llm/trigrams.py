@@ -6,9 +6,9 @@ rank for a common word, and for any other its hash, made negative. Ranks only ma
 to shuffle. Which words and pairs count as common or crowded never changes a result.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -47,10 +47,39 @@ class Vocabulary:
         The last one of a text ends in two borders and predicts nothing. The matrix is a view.
         """
         hashes, counts = spaced_word_hashes(texts)
-        codes = self.common.find(hashes.view(np.int64)) + 1
+        codes = _with_borders(self._codes(hashes.view(np.int64)), counts)
+        return sliding_window_view(codes, 3), counts + 2
+
+    def some_trigrams(self, texts: pa.Array, choose: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """Like `trigrams`, at the places that `choose` gives for the `tags` of the last two words.
+
+        Words outside these windows are not looked up.
+        """
+        hashes, counts = spaced_word_hashes(texts)
+        hashes = _with_borders(hashes.view(np.int64), counts)
+        tags = hashes.astype(np.uint8)
+        places = choose(tags[1:-1], tags[2:])
+        words = np.stack([hashes[step:].take(places) for step in range(3)], axis=1).ravel()
+        codes = self._codes(words) * (words != 0)
+        return codes.reshape(-1, 3), np.diff(np.searchsorted(places, offsets_of(counts + 2)))
+
+    def tags(self, codes: np.ndarray) -> np.ndarray:
+        """The last byte of each word's hash, and 0 for a border."""
+        return self._common_tags.take(codes, mode="clip") | np.minimum(codes, 0).astype(np.uint8)
+
+    @cached_property
+    def _common_tags(self) -> np.ndarray:
+        return np.insert(self.common.keys.astype(np.uint8), 0, 0)
+
+    def _codes(self, hashes: np.ndarray) -> np.ndarray:
+        codes = self.common.find(hashes) + 1
         rare = np.flatnonzero(codes == 0)
-        codes[rare] = hashes[rare].view(np.int64) | _SIGN
-        return sliding_window_view(np.insert(codes, offsets_of(counts).repeat(2), 0), 3), counts + 2
+        codes[rare] = hashes[rare] | _SIGN
+        return codes
+
+
+def _with_borders(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.insert(words, offsets_of(counts).repeat(2), 0)
 
 
 @dataclass(frozen=True)

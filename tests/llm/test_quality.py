@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from playmart.llm.arrays import KeyIndex
 from playmart.llm.kneser_ney import UNSEEN_WORDS, train_trigrams
 from playmart.llm.perplexity import with_perplexity
 from playmart.llm.quality import judge_quality, trusted_texts
@@ -102,6 +103,23 @@ def test_a_large_vocabulary_keeps_words_apart_and_spreads_their_one_context(spar
         assert loads.max() < 1.5 * len(trigrams) / large.sharding.shards
 
 
+def test_a_pass_looks_up_only_the_words_of_its_own_trigrams(model, monkeypatch):
+    vocabulary, texts = model.vocabulary(), pa.array([*ODD_TEXTS, *map(prose, range(60, 90))])
+    assert model.vocabulary() is vocabulary
+    trigrams, sizes = vocabulary.trigrams(texts)
+
+    def choose(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return np.flatnonzero((first + second) % 5 == 1)
+
+    places = choose(*map(vocabulary.tags, trigrams[:, ENDING].T))
+    looked_up, find = [], KeyIndex.find
+    monkeypatch.setattr(KeyIndex, "find", lambda *given: looked_up.extend(given[1]) or find(*given))
+    chosen, chosen_sizes = vocabulary.some_trigrams(texts, choose)
+    owners = np.arange(len(texts))
+    assert chosen.tolist() == trigrams[places].tolist() and len(looked_up) == chosen.size > 0
+    assert owners.repeat(chosen_sizes).tolist() == owners.repeat(sizes)[places].tolist()
+
+
 def test_the_commonest_keys_stay_within_their_limit(spark):
     values = "(7L, 5), (8L, 4), (8L, 5), (9L, 2), (6L, 2), (5L, 1)"
     counts = spark.sql(f"VALUES {values} AS rows(key, count)")
