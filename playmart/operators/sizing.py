@@ -5,18 +5,60 @@ or that multiply inside the task, take many times as much once they are sorted o
 """
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from playmart.functions.columns import total
+from playmart.session import session_with
 
 # The session setting for the plain bytes that one task should hold, and its default.
 TASK_BYTES_SETTING = "spark.playmart.taskBytes"
 TASK_BYTES = 64 * 2**20
 # Less than this is not worth a task, even if cores are idle.
 _MIN_TASK_BYTES = 4 * 2**20
+# What a field takes in memory, apart from its text.
+_FIELD_BYTES = 8
+# The compressed sizes by which Spark cuts scans, shuffles and the hot keys of joins into tasks.
+_PIECE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+)
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# A join multiplies a hot key's rows, so its task is split well before five times the median size.
+_EARLY_SPLITS = {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
 
 
 def task_count(spark: SparkSession, plain_bytes: int) -> int:
     """The number of tasks among which to share rows that take `plain_bytes` in memory."""
-    per_task = int(spark.conf.get(TASK_BYTES_SETTING, str(TASK_BYTES)))
     busy_cores = min(spark.sparkContext.defaultParallelism, plain_bytes // _MIN_TASK_BYTES)
-    return max(math.ceil(plain_bytes / per_task), busy_cores, 1)
+    return max(math.ceil(plain_bytes / _task_bytes(spark)), busy_cores, 1)
+
+
+def sized_session(tables: Sequence[DataFrame], stored_bytes: int) -> SparkSession:
+    """A session that scans and shuffles `tables` in tasks of a bounded plain size.
+
+    Spark's size limits are scaled by how far the tables were compressed into their `stored_bytes`.
+    Read the tables again in the returned session for its limits to apply.
+    """
+    spark = tables[0].sparkSession
+    plain_bytes = reduce(DataFrame.union, map(_row_bytes, tables)).agg(total("bytes")).first()[0]
+    if plain_bytes <= _task_bytes(spark):
+        return spark
+    tasks = task_count(spark, plain_bytes)
+    pieces = dict.fromkeys(_PIECE_SETTINGS, str(math.ceil(stored_bytes / tasks)))
+    partitions = max(tasks, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    return session_with(spark, {**pieces, **_EARLY_SPLITS, _SHUFFLE_PARTITIONS: str(partitions)})
+
+
+def _task_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_BYTES_SETTING, str(TASK_BYTES)))
+
+
+def _row_bytes(rows: DataFrame) -> DataFrame:
+    """What each row takes in memory, as `bytes`."""
+    texts = (f"nvl(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "string")
+    fields = f"{_FIELD_BYTES * len(rows.columns)}L"
+    return rows.selectExpr(f"{' + '.join([fields, *texts])} AS bytes")

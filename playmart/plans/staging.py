@@ -6,7 +6,7 @@ rejects table.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.clock import instant
@@ -20,13 +20,18 @@ from playmart.sources.rejects import REJECT_COLUMNS, rejected, rejects_table, wi
 
 _WHOLE = "decimal(18,0)"
 _ROUNDED_SONG_FIELDS = ("artist_latitude", "artist_longitude", "duration")
+# One task reads a whole row group, and by default that is millions of these repetitive rows.
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "100000"}
 
 STAGING_EVENTS = Table(
     "staging_events",
     {**EVENT_TYPES, "length": _WHOLE, "registration": "timestamp", "ts": "timestamp"},
+    options=_SMALL_ROW_GROUPS,
 )
 STAGING_SONGS = Table(
-    "staging_songs", {**SONG_TYPES, **dict.fromkeys(_ROUNDED_SONG_FIELDS, _WHOLE)}
+    "staging_songs",
+    {**SONG_TYPES, **dict.fromkeys(_ROUNDED_SONG_FIELDS, _WHOLE)},
+    options=_SMALL_ROW_GROUPS,
 )
 STAGING_EVENT_CSV = Table(
     "staging_event_csv",
@@ -67,9 +72,9 @@ def stage_csv_events(store: Store, records: DataFrame) -> None:
     stage(store, STAGING_EVENT_CSV, with_numbers(records))
 
 
-def read_staged_events(store: Store) -> DataFrame:
+def read_staged_events(store: Store, session: SparkSession | None = None) -> DataFrame:
     """The staged events with `ts` back in epoch milliseconds, as the star's builders take it."""
-    return store.read(STAGING_EVENTS.name).withColumn("ts", F.unix_millis("ts"))
+    return store.read(STAGING_EVENTS.name, session).withColumn("ts", F.unix_millis("ts"))
 
 
 def quarantine_json(store: Store, events: DataFrame, songs: DataFrame) -> None:

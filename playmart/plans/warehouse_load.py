@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.functions.clock import Weekdays
 from playmart.functions.columns import filled, total
 from playmart.operators.serial import with_serial
-from playmart.operators.sizing import task_count
+from playmart.operators.sizing import sized_session, task_count
 from playmart.plans import staging
 from playmart.sinks.store import Store
 from playmart.sources.folders import read_lines, read_whole_files
@@ -57,8 +57,7 @@ def load_warehouse(store: Store, song_files: DataFrame, log_lines: DataFrame) ->
             lambda: staging.stage_events(store, log_lines),
             lambda: staging.stage_songs(store, song_files),
         )
-        events = staging.read_staged_events(store)
-        records = store.read(staging.STAGING_SONGS.name)
+        events, records = _read_staged(store)
         artists = dimensions.artists_by_listener_location(records, events)
         in_parallel(
             store.spark,
@@ -67,6 +66,13 @@ def load_warehouse(store: Store, song_files: DataFrame, log_lines: DataFrame) ->
         )
 
 
+def _read_staged(store: Store) -> tuple[DataFrame, DataFrame]:
+    """The staged events and songs, such that every step on them runs in tasks of bounded size."""
+    names = (staging.STAGING_EVENTS.name, staging.STAGING_SONGS.name)
+    sized = sized_session([store.read(name) for name in names], sum(map(store.stored_bytes, names)))
+    return staging.read_staged_events(store, sized), store.read(staging.STAGING_SONGS.name, sized)
+
+
 def write_dimensions(
     store: Store, events: DataFrame, records: DataFrame, artists: DataFrame
 ) -> None:

@@ -1,9 +1,10 @@
 """The Spark session and its settings."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these settings; they only make the jobs cheaper to run.
 RECOMMENDED_SETTINGS = {
@@ -44,3 +45,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with other `settings`, which jobs that run beside it do not see."""
+    # Unlike `newSession` a clone keeps the other settings, and the listeners behind `observe`.
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a `session_with` these settings."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    database = spark.conf.get("spark.sql.globalTempDatabase")
+    rows.createGlobalTempView(view)
+    try:
+        return session_with(spark, settings).table(f"{database}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -23,7 +23,7 @@ from playmart.functions.text import plain_path
 from playmart.operators.joins import overlay
 from playmart.operators.ranking import last_per_key
 from playmart.scratch import scratch_folder
-from playmart.session import session_settings
+from playmart.session import session_settings, with_settings
 from playmart.sinks.manifest import Manifest, StoreError, latest_manifest, publish_manifest
 from playmart.sinks.retention import load_of, own_loads
 from playmart.sinks.table import Table
@@ -156,6 +156,10 @@ class Store:
     def _listed(self, name: str) -> list[str]:
         return self._manifest().folders.get(name, [])
 
+    def stored_bytes(self, name: str) -> int:
+        """The size of the files in a table's `folders`."""
+        return self._bytes(self._listed(name))
+
     def loads(self, name: str) -> list[str]:
         """The writes that a table's current rows came from, oldest first."""
         return list(dict.fromkeys(map(load_of, self._listed(name))))
@@ -169,14 +173,15 @@ class Store:
                 unused += self._unlisted(tables.get(name), [load], self._listed(name))
         return [f"{self.location}/{folder}" for folder in unused]
 
-    def read(self, name: str) -> DataFrame:
-        """A table's current rows."""
+    def read(self, name: str, session: SparkSession | None = None) -> DataFrame:
+        """A table's current rows, in the store's session unless another is given."""
         with self._lock:
             table, folders = self.definition(name), dict(self._manifest().folders)
-        rows, changes = self._scan(table, folders.get(name, [])), _changes_table(table)
+        rows = self._scan(table, folders.get(name, []), session=session)
+        changes = _changes_table(table)
         if changes.name not in folders:
             return rows
-        changed = self._scan(changes, folders[changes.name])
+        changed = self._scan(changes, folders[changes.name], session=session)
         latest = last_per_key(changed, table.key, ["change_no"], table.attributes)
         return overlay(rows, latest, table.key).select(*table.columns)
 
@@ -206,10 +211,13 @@ class Store:
         extra = (column.alias(key) for key, (column, _) in places.items())
         return self._scan(table, self._listed(name), *extra)
 
-    def _scan(self, table: Table, folders: list[str], *extra: Column) -> DataFrame:
+    def _scan(
+        self, table: Table, folders: list[str], *extra: Column, session: SparkSession | None = None
+    ) -> DataFrame:
+        spark = session or self.spark
         if not folders:
-            return table.empty(self.spark)
-        reader = table.reader(self.spark)
+            return table.empty(spark)
+        reader = table.reader(spark)
         if table.partition_by:
             reader = reader.option("basePath", f"{self.location}/{table.name}")
         paths = [escape_glob(f"{self.location}/{folder}") for folder in folders]
@@ -376,10 +384,15 @@ class Store:
         return load
 
     def split(self, rows: DataFrame, main: Table, aside: Table, goes_aside: Column) -> None:
-        """Replace two unpartitioned tables in one pass, each row going to exactly one of them."""
+        """Replace two unpartitioned tables in one pass, each row going to exactly one of them.
+
+        A task writes to both side by side, so it holds no rows back to sort them by table.
+        """
         columns = {**main.columns, **aside.columns, "aside": "boolean"}
-        both = Table(main.name, columns, partition_by=["aside"])
-        load = self._write(both, rows.withColumn("aside", goes_aside.eqNullSafe(True)))
+        both = Table(main.name, columns, partition_by=["aside"], options=main.options)
+        marked = rows.withColumn("aside", goes_aside.eqNullSafe(True))
+        # Splits run beside other writes, which must not see this setting come and go.
+        load = self._write(both, with_settings(marked, UNSORTED_WRITES))
         set_aside = self._own.new_load(aside.name)
         if self._root.exists(f"{load}/aside=true"):
             self._root.move(f"{load}/aside=true", set_aside)

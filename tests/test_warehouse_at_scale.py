@@ -1,16 +1,27 @@
-"""How the warehouse load shares its fact rows among tasks."""
+"""How the warehouse load shares its rows among tasks."""
 
 import json
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from playmart.operators.sizing import TASK_BYTES_SETTING
+from playmart.plans.staging import stage_events
 from playmart.plans.warehouse_load import artist_songplays, load_warehouse
 from playmart.schemas import SONG_TYPES
 from playmart.session import session_settings
-from tests.compare import rows_of
+from tests.compare import NO_BROADCASTS, rows_of
 from tests.feeds import event, frame, log_line, song
+from tests.tasks import recorded_tasks
+
+# As with very large tables, Spark has no idle cores for which to make its tasks smaller.
+BUSY_CORES = {
+    **NO_BROADCASTS,
+    "spark.sql.files.minPartitionNum": "1",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 @pytest.mark.parametrize("plays", [200, 800])
@@ -34,3 +45,34 @@ def test_the_load_writes_its_fact_in_bounded_ranges_of_time(spark, store):
     assert max(count for _, count in stored.groupBy("_file").count().collect()) < 2000
     numbers = [number for *_, number in rows_of(stored, "_file", "_row", "songplay_id")]
     assert numbers == list(range(6000))
+
+
+def test_staging_holds_no_rows_in_memory(spark, store, tmp_path):
+    # The cut-off lines are made up for the test.
+    texts = [log_line(ts=ts) if ts % 4 else '{"artist":' for ts in range(400)]
+    settings, seen = spark.conf.getAll, Observation()
+    lines = frame(spark, "log_lines", texts).observe(seen, F.count("*").alias("lines"))
+    with recorded_tasks(spark, tmp_path) as tasks:
+        stage_events(store, lines)
+    assert max(task.memory for task in tasks) == 0
+    assert store.read("staging_events").count() == 300
+    assert store.read("staging_events_rejects").count() == 100
+    assert spark.conf.getAll == settings and seen.get == {"lines": 400}
+
+
+def test_no_task_of_the_load_holds_the_whole_log_of_a_hot_artist(spark, store, tmp_path):
+    plays = 300_000
+    before, after = log_line(ts=123456789).split("123456789")
+    lines = spark.range(plays, numPartitions=1).select(
+        F.lit("log.json").alias("source_file"),
+        F.col("id").alias("line_no"),
+        F.concat(F.lit(before), F.col("id").cast("string"), F.lit(after)).alias("raw_text"),
+    )
+    files = frame(spark, "song_files", [json.dumps({name: song()[name] for name in SONG_TYPES})])
+    settings = {**BUSY_CORES, TASK_BYTES_SETTING: "5000000"}
+    with session_settings(spark, settings), recorded_tasks(spark, tmp_path) as tasks:
+        load_warehouse(store, files, lines)
+    assert max(task.rows for task in tasks if task.memory) < plays / 2
+    assert store.read("time").count() == plays
+    fact = store.read("songplays")
+    assert fact.count() == fact.where("songplay_id = unix_millis(start_time)").count() == plays
